@@ -1,0 +1,43 @@
+"""Assembling the security master from the firm's securities and the vendor's."""
+
+from pyspark.sql import DataFrame
+
+from fundmill.operators.matching import Level, best_match, level_name
+
+# The public identifiers, most trusted first.
+LEVELS = (
+    Level("BANK_LOAN_ID", "bank_loan_id"),
+    Level("CUSIP", "cusip"),
+    Level("ISIN", "isin"),
+    Level("TICKER_TYPE", "ticker", scope="security_type"),
+)
+IDENTIFIER_COLUMNS = tuple(level.column for level in LEVELS)
+
+# What assembly adds to a security: the grade of its match, and where its identifiers came from.
+MATCH_GRADE = ("match_status", "match_key", "match_confidence")
+MATCH_ORIGIN = ("wso_security_id", *(f"own_{column}" for column in IDENTIFIER_COLUMNS))
+
+
+def with_best_match(own: DataFrame, market: DataFrame) -> DataFrame:
+    """The firm's securities, each with the least market security at its first matching level."""
+    return best_match(own, "_bronze_record_id", market, ["wso_security_id", *IDENTIFIER_COLUMNS], LEVELS)
+
+
+def assemble(own: DataFrame, market: DataFrame) -> DataFrame:
+    """Match every security, grade the match and fill in the identifiers that the firm lacks.
+
+    The firm's own values always win. A CUSIP should name one instrument, so a match on one that
+    several market securities carry is graded AMBIGUOUS. Tickers get reused and earn less confidence.
+    """
+    decided_by = level_name(LEVELS)
+    ambiguous = f"{decided_by} = 'CUSIP' AND holders > 1"
+    return with_best_match(own, market).selectExpr(
+        *(f"coalesce({c}, match.{c}) AS {c}" if c in IDENTIFIER_COLUMNS else c for c in own.columns),
+        f"""CASE WHEN level IS NULL THEN 'UNMATCHED' WHEN {ambiguous} THEN 'AMBIGUOUS'
+            ELSE 'MATCHED' END AS match_status""",
+        f"CASE WHEN {ambiguous} THEN 'CUSIP_AMBIGUOUS' ELSE {decided_by} END AS match_key",
+        f"""CASE WHEN {ambiguous} THEN 'LOW' WHEN {decided_by} = 'TICKER_TYPE' THEN 'MEDIUM'
+            WHEN level IS NOT NULL THEN 'HIGH' END AS match_confidence""",
+        "match.wso_security_id",
+        *(f"{column} AS own_{column}" for column in IDENTIFIER_COLUMNS),
+    )

@@ -1,0 +1,37 @@
+"""Running a stream into a warehouse."""
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
+
+from fundmill.warehouse.store import Warehouse
+
+# A backlog is taken in micro-batches of about this size, so that a failure repeats little work.
+MICRO_BATCH_BYTES = 256 * 2**30
+
+
+def follow(
+    stream: DataFrame,
+    warehouse: Warehouse,
+    name: str,
+    store: Callable[[DataFrame], None],
+    interval: str | None = None,
+    output_mode: str = "append",
+) -> None:
+    """Pass each micro-batch to ``store``, until the stream is drained or, with an interval, stopped.
+
+    Progress is checkpointed inside the warehouse under ``name``. The last micro-batch is offered
+    again after a crash, so ``store`` must publish in one change and be idempotent.
+    """
+    trigger = {"processingTime": interval} if interval else {"availableNow": True}
+    query = (
+        stream.writeStream.foreachBatch(lambda rows, _: store(rows))
+        .outputMode(output_mode)
+        .option("checkpointLocation", f"{warehouse.root}/_checkpoints/{name}")
+        .trigger(**trigger)
+        .start()
+    )
+    try:
+        query.awaitTermination()
+    finally:
+        query.stop()

@@ -1,0 +1,46 @@
+"""Small control files on whatever file system holds a warehouse."""
+
+import re
+from uuid import uuid4
+
+from pyspark.sql import SparkSession
+
+
+class ControlFolder:
+    """A folder of small JSON files that are written once and never changed."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        context = spark.sparkContext
+        self.path = path
+        self._path_of = getattr(context._jvm, "org.apache.hadoop.fs.Path")
+        self._folder = self._path_of(path)
+        self._pattern = self._path_of(re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path) + "/*.json")
+        self._files = self._folder.getFileSystem(context._jsc.hadoopConfiguration())
+
+    def last_name(self) -> str | None:
+        """The greatest file name, or None if the folder is empty or missing."""
+        in_order = self._files.globStatus(self._pattern)
+        return in_order[-1].getPath().getName() if in_order else None
+
+    def read(self, name: str) -> str:
+        """The text of a file."""
+        stream = self._files.open(self._path_of(self._folder, name))
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def create(self, name: str, text: str) -> bool:
+        """Make a file appear with its whole text at once. Returns False if the name is taken."""
+        draft = self._path_of(self._folder, f".{uuid4().hex}")
+        stream = self._files.create(draft, False)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+        target = self._path_of(self._folder, name)
+        if not self._files.exists(target) and self._files.rename(draft, target):
+            return True
+        if not self._files.exists(target):
+            raise OSError(f"cannot create {self.path}/{name}")
+        return False

@@ -1,0 +1,34 @@
+"""Working space that every executor can reach."""
+
+import re
+import tempfile
+from functools import cache
+from uuid import uuid4
+
+from pyspark.sql import DataFrame, SparkSession
+
+from fundmill.warehouse.segment import Segment, write_segment
+
+
+@cache
+def _local_root() -> str:
+    return tempfile.mkdtemp(prefix="fundmill-")
+
+
+def scratch_folder(spark: SparkSession, purpose: str) -> str:
+    """The path of a new folder under ``spark.checkpoint.dir``.
+
+    Only a local session may leave that setting out. Results read these folders lazily, so they are
+    left to the same clean-up as the cluster's checkpoints.
+    """
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not root:
+        if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+        root = _local_root()
+    return f"{root.rstrip('/')}/fundmill/{purpose}-{uuid4().hex}"
+
+
+def materialize(rows: DataFrame, purpose: str, **metrics: str) -> Segment:
+    """Write intermediate rows to shared storage, which cuts their lineage and outlives executors."""
+    return write_segment(rows, scratch_folder(rows.sparkSession, purpose), **metrics)
