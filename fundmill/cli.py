@@ -4,17 +4,15 @@ A command's options are the parameters of the function behind it.
 """
 
 import argparse
-import importlib
 import inspect
 import logging
-import pkgutil
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
 from decimal import Decimal
 from typing import get_args
 
 import fundmill
-from fundmill.commands import COMMANDS
+from fundmill.commands import all_commands
 from fundmill.session import build_session
 
 _READERS = {
@@ -43,12 +41,9 @@ def _add_parameters(parser: argparse.ArgumentParser, function: Callable) -> None
 
 def build_parser() -> argparse.ArgumentParser:
     """A parser with one subcommand per function marked as a command."""
-    for module in pkgutil.walk_packages(fundmill.__path__, "fundmill."):
-        importlib.import_module(module.name)
-
     parser = argparse.ArgumentParser(prog="fundmill", description=fundmill.__doc__)
     commands = parser.add_subparsers(dest="command", required=True, metavar="command")
-    for name, function in sorted(COMMANDS.items()):
+    for name, function in sorted(all_commands().items()):
         description = inspect.getdoc(function)
         subparser = commands.add_parser(name, help=description.splitlines()[0], description=description)
         _add_parameters(subparser, function)
@@ -62,7 +57,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     arguments = vars(build_parser().parse_args(argv))
     name, save, show = (arguments.pop(key) for key in ("command", "save", "show"))
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
-    result = COMMANDS[name](build_session(f"fundmill {name}"), **arguments)
+    result = all_commands()[name](build_session(f"fundmill {name}"), **arguments)
     if save:
         result.write.parquet(save)
     else:

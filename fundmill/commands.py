@@ -1,13 +1,27 @@
 """The jobs and reports that the command line offers."""
 
+import importlib
+import pkgutil
 from collections.abc import Callable
+from typing import TypeVar
 
 from pyspark.sql import DataFrame
 
-COMMANDS: dict[str, Callable[..., DataFrame]] = {}
+import fundmill
 
+Function = TypeVar("Function", bound=Callable[..., DataFrame])
 
-def command[Function: Callable[..., DataFrame]](function: Function) -> Function:
+_commands: dict[str, Callable[..., DataFrame]] = {}
+
+
+def command(function: Function) -> Function:
     """Offer a function of ``(spark, input folder, ...)`` on the command line under its own name."""
-    COMMANDS[function.__name__] = function
+    _commands[function.__name__] = function
     return function
+
+
+def all_commands() -> dict[str, Callable[..., DataFrame]]:
+    """Every command of the package, by name."""
+    for module in pkgutil.walk_packages(fundmill.__path__, "fundmill."):
+        importlib.import_module(module.name)
+    return dict(_commands)

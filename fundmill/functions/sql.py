@@ -4,7 +4,7 @@ from collections.abc import Iterable, Mapping
 from datetime import UTC, date, datetime
 from decimal import Decimal
 
-type Scalar = str | int | Decimal | date | datetime | None
+Scalar = str | int | Decimal | date | datetime | None
 
 
 def literal(value: Scalar) -> str:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from fundmill.commands import command
 from fundmill.defaults import REPORTING_DATE
 from fundmill.functions.sql import literal
-from fundmill.operators.conform import SilverTable, records_of, valid_rows
+from fundmill.operators.conform import SilverTable, valid_rows
 from fundmill.operators.dedup import first_per_key
 from fundmill.operators.joins import skew_join, with_children
 from fundmill.operators.ordering import versions
@@ -98,8 +98,7 @@ def look_through_exposure(spark: SparkSession, data_dir: str, as_of: date = REPO
 @command
 def entity_history(spark: SparkSession, raw_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Rebuild and publish the dated versions of every entity from its valid deliveries."""
-    records = records_of(ENTITY, RawSource(spark, raw_dir).read(ENTITY.source))
-    valid = valid_rows(ENTITY, records, {}, "_ingested_at")
+    valid = valid_rows(ENTITY, RawSource(spark, raw_dir).read(ENTITY.source), {}, latest_only=False)
     one_per_instant = first_per_key(valid, [ENTITY.key, "_ingested_at"], "_bronze_record_id DESC")
     history = versions(one_per_instant, ENTITY.key, "_ingested_at", list(ENTITY.attributes))
     return Warehouse(spark, warehouse_dir).replace(ENTITY_HISTORY, history)

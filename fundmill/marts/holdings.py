@@ -34,4 +34,6 @@ def holdings_mark_to_market(spark: SparkSession, data_dir: str) -> DataFrame:
         .selectExpr("wso_security_id", "price_date AS day", "price_date", "price_close", "currency")
     )
     priced = as_of_join(skew_join(holdings, matched, SECURITY.key, "left"), "as_of_date", closes, ["wso_security_id"])
-    return priced.selectExpr("* EXCEPT (wso_security_id)", "double(held_quantity) * double(price_close) AS market_value")
+    return priced.selectExpr(
+        "* EXCEPT (wso_security_id)", "double(held_quantity) * double(price_close) AS market_value"
+    )

@@ -36,4 +36,6 @@ def position_size_model(
     history = sizes.where(f"as_of_date < {literal(score_from)}")
     model = NestedMeans.train(Warehouse(spark, warehouse_dir), SIZE_MODEL, history, "log_size", _PRIORS)
     scored = model.predict(sizes.where(f"as_of_date >= {literal(score_from)}"), "predicted_log_size")
-    return scored.selectExpr(*POSITION_GRAIN, "log_size", "predicted_log_size", "log_size - predicted_log_size AS residual")
+    return scored.selectExpr(
+        *POSITION_GRAIN, "log_size", "predicted_log_size", "log_size - predicted_log_size AS residual"
+    )

@@ -18,7 +18,8 @@ WITH batches AS (
     WHERE contract_status IN ('ACTIVE', 'DEPRECATED')
 )
 SELECT batches.raw_table, _batch_id, row_count, contract_id,
-    CAST(len(list_distinct([c FOR c IN agreed_columns IF NOT list_contains(present, c)])) AS INTEGER) AS missing_columns,
+    CAST(len(list_distinct([c FOR c IN agreed_columns IF NOT list_contains(present, c)])) AS INTEGER)
+        AS missing_columns,
     CASE WHEN len(agreed_types) = 0 THEN 0
         WHEN len(agreed_types) > 0 THEN len([t FOR t IN record_types IF NOT list_contains(agreed_types, t)])
         END AS unknown_type_rows,
@@ -29,4 +30,6 @@ FROM batches
 JOIN headers USING (raw_table)
 LEFT JOIN terms ON terms.raw_table = batches.raw_table
     AND effective_date <= began AND coalesce(expiration_date, DATE 'infinity') > began
-QUALIFY row_number() OVER (PARTITION BY batches.raw_table, _batch_id ORDER BY contract_version DESC, contract_id DESC) = 1
+QUALIFY row_number() OVER (
+    PARTITION BY batches.raw_table, _batch_id ORDER BY contract_version DESC, contract_id DESC
+) = 1

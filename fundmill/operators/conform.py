@@ -11,7 +11,7 @@ from fundmill.operators.dedup import first_per_key
 from fundmill.operators.joins import skew_join
 from fundmill.sources.schemas import RawTable
 
-LATEST_FIRST = "_ingested_at DESC, _record_id DESC"
+LATEST_FIRST = "_ingested_at DESC, _bronze_record_id DESC"
 
 
 @dataclass(frozen=True)
@@ -54,7 +54,7 @@ class SilverTable:
         return {**self.keys, **self.attributes}
 
 
-type Parents = Mapping[SilverTable, DataFrame]
+Parents = Mapping[SilverTable, DataFrame]
 
 
 def found(parent: SilverTable) -> str:
@@ -80,12 +80,12 @@ def latest_records(table: SilverTable, raw: DataFrame, *within: str) -> DataFram
     keys = list(table.keys.values())
     incomplete = " OR ".join(f"({key}) IS NULL" for key in keys)
     groups = [*keys, *within, f"CASE WHEN {incomplete} THEN _record_id END"]
-    return first_per_key(records_of(table, raw), groups, LATEST_FIRST)
+    return first_per_key(records_of(table, raw), groups, "_ingested_at DESC, _record_id DESC")
 
 
 def clean(table: SilverTable, records: DataFrame, *more: str) -> DataFrame:
-    """Raw rows as conformed columns, followed by ``_bronze_record_id`` and ``more`` expressions."""
-    return records.selectExpr(*aliased(table.columns), "_record_id AS _bronze_record_id", *more)
+    """Raw rows as conformed columns, then ``_bronze_record_id``, ``_ingested_at`` and ``more`` expressions."""
+    return records.selectExpr(*aliased(table.columns), "_record_id AS _bronze_record_id", "_ingested_at", *more)
 
 
 def examine(table: SilverTable, records: DataFrame, parents: Parents) -> DataFrame:
@@ -100,7 +100,7 @@ def examine(table: SilverTable, records: DataFrame, parents: Parents) -> DataFra
         records = skew_join(referring, known, "_parent", "left").drop("_parent")
     markers = [_marker(parent) for parent in table.parents]
     raw = f"struct({', '.join(table.source.payload)}) AS _raw"
-    cleaned = clean(table, records, *aliased(table.source_ids), "_batch_id", "_ingested_at", raw, *markers)
+    cleaned = clean(table, records, *aliased(table.source_ids), "_batch_id", raw, *markers)
     failed = names_where({rule.code: rule.fails_when for rule in table.rules})
     return cleaned.selectExpr("*", f"{failed} AS _failed_rules").selectExpr(
         f"* EXCEPT ({', '.join(['_raw', *markers])})",
@@ -108,15 +108,19 @@ def examine(table: SilverTable, records: DataFrame, parents: Parents) -> DataFra
     )
 
 
-def valid_rows(table: SilverTable, records: DataFrame, parents: Parents, *more: str) -> DataFrame:
+def valid_rows(table: SilverTable, raw: DataFrame, parents: Parents, *, latest_only: bool) -> DataFrame:
     """The cleaned rows that :func:`examine` finds valid, for readers that need no reasons.
 
-    Rules become filters and parents become semi-joins, which Spark can prune and reorder. A parent
-    left out of ``parents`` is not looked up: the caller is about to join it anyway.
+    With ``latest_only``, a row must also be the latest of its key. No payload has to be kept here, so
+    rows are cleaned before the shuffle, and a column that only the rules need never enters it. A
+    parent left out of ``parents`` is not looked up: the caller is about to join it anyway.
     """
     markers = {_marker(parent): table.columns[parent.key] for parent in table.parents}
     passes = " AND ".join(f"({rule.fails_when}) IS NOT TRUE" for rule in table.rules)
-    rows = clean(table, records, *more, *aliased(markers)).where(passes).drop(*markers)
+    rows = clean(table, records_of(table, raw), *aliased(markers)).selectExpr("*", f"{passes} AS _passes")
+    if latest_only:
+        rows = first_per_key(rows, list(table.keys), LATEST_FIRST)
+    rows = rows.where("_passes").drop("_passes", *markers)
     for parent, known in parents.items():
         rows = skew_join(rows, known, parent.key, "left_semi")
     return rows

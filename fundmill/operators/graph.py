@@ -91,6 +91,8 @@ def _leaders(edges: DataFrame, seed: int) -> DataFrame:
 
     nearest = (
         edges.selectExpr("explode(array(src, dst)) AS node", f"least({ranked('src')}, {ranked('dst')}) AS best")
+        # Stated for both uses below, so that Spark finds them equal and shuffles once.
+        .where("node IS NOT NULL")
         .groupBy("node")
         .agg(F.expr("min(best).member AS component"))
     )

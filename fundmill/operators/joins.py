@@ -6,6 +6,8 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fundmill.functions.sql import aliased
+
 _join_numbers = count()
 
 
@@ -24,12 +26,13 @@ def skew_join(
     prevents the sharing without changing the result.
     """
     keys = [keys] if isinstance(keys, str) else keys
-    key_hash = f"xxhash64({', '.join(keys)}, '{next(_join_numbers)}')"
-    compared = {"_right_hash": key_hash, **{f"_right_{key}": key for key in keys}}
+    salt, left_types = f"'{next(_join_numbers)}'", dict(left.dtypes)
+    # Equal numbers of different widths hash differently, so both sides are hashed in the left types.
+    right_hash = f"xxhash64({', '.join(f'try_cast({key} AS {left_types[key]})' for key in keys)}, {salt})"
+    compared = {"_right_hash": right_hash, **{f"_right_{key}": key for key in keys}}
     carried = [] if how in ("left_semi", "left_anti") else [f"* EXCEPT ({', '.join(keys)})"]
-    right = right.selectExpr(*(f"{value} AS {name}" for name, value in compared.items()), *carried)
-    condition = " AND ".join([*(f"{value} = {name}" for name, value in compared.items()), f"({also})"])
-    joined = left.join(right, F.expr(condition), how)
+    equal = [f"xxhash64({', '.join(keys)}, {salt}) = _right_hash", *(f"{key} = _right_{key}" for key in keys)]
+    joined = left.join(right.selectExpr(*aliased(compared), *carried), F.expr(" AND ".join([*equal, f"({also})"])), how)
     return joined.drop(*compared) if carried else joined
 
 

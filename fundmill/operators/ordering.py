@@ -48,7 +48,9 @@ def versions(rows: DataFrame, key: str, time: str, content: Sequence[str], chunk
     """
     in_chunk = f"(PARTITION BY {key}, _chunk ORDER BY {time})"
     starts = (
-        rows.selectExpr(key, time, *content, f"{row_hash(content)} AS _hash", f"unix_seconds({time}) DIV {chunk_seconds} AS _chunk")
+        rows.selectExpr(
+            key, time, *content, f"{row_hash(content)} AS _hash", f"unix_seconds({time}) DIV {chunk_seconds} AS _chunk"
+        )
         .selectExpr("*", f"_hash <=> lag(_hash) OVER {in_chunk} AS _repeats")
         .where("NOT _repeats")
         .selectExpr("*", f"row_number() OVER {in_chunk} AS _place", f"lead({time}) OVER {in_chunk} AS _next")

@@ -46,7 +46,7 @@ def backfill(load: Load, table: SilverTable) -> DataFrame:
         "batches",
     ).read()
 
-    with load.log.run(JOB_CODES[table], table.name, "REBUILD") as run, load.warehouse.change(table.name) as change:
+    with load.log.change(JOB_CODES[table], table.name, "REBUILD") as (change, run):
         prepared = silver_load.prepare(table, latest_records(table, raw, "_batch_id"), load.read_silver, run)
         acted = _with_actions(table, skew_join(prepared, batches.drop("rows_raw"), "_batch_id", "left"))
         written = silver_load.sort_out(change, run, table, acted, routes={"superseded": "NOT _final"})

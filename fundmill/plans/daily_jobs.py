@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from fundmill.operators.conform import SilverTable
 from fundmill.plans import gold, silver
 
-type Table = SilverTable | gold.GoldTable | gold.Summary
+Table = SilverTable | gold.GoldTable | gold.Summary
 
 
 @dataclass(frozen=True)

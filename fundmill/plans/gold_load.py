@@ -8,7 +8,7 @@ from fundmill.operators.joins import skew_join
 from fundmill.plans import gold
 from fundmill.plans.daily_jobs import JOB_CODES
 from fundmill.quality.allocations import allocation_violations, warn_of_violations
-from fundmill.warehouse.merge import Merged, append_missing, upsert
+from fundmill.warehouse.merge import Merged, append, missing_rows, upsert
 from fundmill.warehouse.runlog import Run, RunLog
 from fundmill.warehouse.store import Change, Warehouse
 
@@ -18,6 +18,8 @@ def merge_gold_table(change: Change, run: Run, table: gold.GoldTable) -> Merged
     warehouse = change.warehouse
     run.rows_read = warehouse.row_count(table.source.name)
     rows = warehouse.read(table.source.name).selectExpr(*aliased(table.columns))
+    if table.update_when is None:
+        rows = missing_rows(warehouse, table.name, rows, table.keys)
     for parent in table.parents:
         members = warehouse.read(parent.name).selectExpr(*parent.keys, parent.surrogate)
         rows = skew_join(rows, members, parent.keys)
@@ -30,7 +32,7 @@ def merge_gold_table(change: Change, run: Run, table: gold.GoldTable) -> Merged
         f"{literal(run.run_id)} AS _created_run_id",
     ]
     if table.update_when is None:
-        run.rows_inserted = append_missing(change, table.name, rows.selectExpr(*columns), table.keys, table.surrogate)
+        run.rows_inserted = append(change, table.name, rows.selectExpr(*columns), table.surrogate)
         return None
 
     columns += [

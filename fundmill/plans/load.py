@@ -113,7 +113,7 @@ class Load:
     def _load(self, table: Table, raw_rows: str) -> Loaded:
         if isinstance(table, Summary):
             return Loaded(rebuild_positions(self.warehouse, self.log))
-        with self.log.run(JOB_CODES[table], table.name, "MERGE") as run, self.warehouse.change(table.name) as change:
+        with self.log.change(JOB_CODES[table], table.name, "MERGE") as (change, run):
             if isinstance(table, GoldTable):
                 merged = merge_gold_table(change, run, table)
             else:

@@ -222,7 +222,12 @@ def position_summary_load(spark: SparkSession, raw_dir: str, warehouse_dir: str
         StoredTables(warehouse)
         .allocations()
         .selectExpr(
-            "position_fact_key", *gold.POSITION_GRAIN, "position_type", *silver.AMOUNTS, silver.TEAM.key, "allocation_pct"
+            "position_fact_key",
+            *gold.POSITION_GRAIN,
+            "position_type",
+            *silver.AMOUNTS,
+            silver.TEAM.key,
+            "allocation_pct",
         )
     )
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from fundmill.functions.hashing import row_hash
 from fundmill.functions.sql import literal
-from fundmill.operators.conform import SilverTable, examine
+from fundmill.operators.conform import LATEST_FIRST, SilverTable, examine
 from fundmill.operators.dedup import first_per_key
 from fundmill.plans.silver import MARKET_SECURITY, SECURITY
 from fundmill.securities.assembly import MATCH_GRADE, MATCH_ORIGIN, assemble
@@ -14,7 +14,7 @@ from fundmill.warehouse.quarantine import Sorted, set_rejects_aside
 from fundmill.warehouse.runlog import Run
 from fundmill.warehouse.store import Change
 
-type ReadSilver = Callable[[SilverTable], DataFrame]
+ReadSilver = Callable[[SilverTable], DataFrame]
 
 
 def depends_on(table: SilverTable) -> tuple[SilverTable, ...]:
@@ -42,7 +42,7 @@ def prepare(table: SilverTable, records: DataFrame, read: ReadSilver, run: Run)
 def drop_superseded(table: SilverTable, prepared: DataFrame) -> DataFrame:
     """Of prepared rows that were not deduplicated, the latest valid one per key and all rejected ones."""
     rejected_alone = "CASE WHEN _failed_rules <> '' THEN _bronze_record_id END"
-    return first_per_key(prepared, [*table.keys, rejected_alone], "_ingested_at DESC, _bronze_record_id DESC")
+    return first_per_key(prepared, [*table.keys, rejected_alone], LATEST_FIRST)
 
 
 def sort_out(

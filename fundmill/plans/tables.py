@@ -116,19 +116,15 @@ class DerivedTables(Tables):
         self.raw = raw
         self._accepted: dict[SilverTable, DataFrame] = {}
 
-    def latest(self, table: SilverTable) -> DataFrame:
-        """The raw rows that a load of the table examines."""
-        return latest_records(table, self.raw.read(table.source))
-
     def accepted(self, table: SilverTable) -> DataFrame:
         """The valid rows of a table. Securities are not yet matched with market data."""
         if table not in self._accepted:
-            self._accepted[table] = valid_rows(table, self.latest(table), self._parents(*table.parents))
+            self._accepted[table] = self._latest_valid(table, *table.parents)
         return self._accepted[table]
 
     def examined(self, table: SilverTable) -> DataFrame:
         """The valid and the rejected rows of a table, with the rules that each one fails."""
-        return examine(table, self.latest(table), self._parents(*table.parents))
+        return examine(table, latest_records(table, self.raw.read(table.source)), self._parents(*table.parents))
 
     @cached_property
     def resolved_securities(self) -> DataFrame:
@@ -141,6 +137,9 @@ class DerivedTables(Tables):
     def for_reuse(self, rows: DataFrame) -> DataFrame:
         return materialize(rows, "derived").read()
 
+    def _latest_valid(self, table: SilverTable, *parents: SilverTable) -> DataFrame:
+        return valid_rows(table, self.raw.read(table.source), self._parents(*parents), latest_only=True)
+
     def _parents(self, *parents: SilverTable) -> dict[SilverTable, DataFrame]:
         return {parent: self.accepted(parent) for parent in parents}
 
@@ -149,7 +148,7 @@ class DerivedTables(Tables):
         return assemble(rows, self.accepted(MARKET_SECURITY)) if table is SECURITY else rows
 
     def own_securities(self) -> DataFrame:
-        return self.accepted(SECURITY)
+        return self.accepted(SECURITY).drop("_ingested_at")
 
     def quarantine(self) -> DataFrame:
         return union_all(
@@ -167,7 +166,7 @@ class DerivedTables(Tables):
 
     def facts(self, *security_columns: str) -> DataFrame:
         # One join on the security stands for three: validating it, resolving it and describing it.
-        transactions = valid_rows(TRANSACTION, self.latest(TRANSACTION), self._parents(PORTFOLIO, ENTITY))
+        transactions = self._latest_valid(TRANSACTION, PORTFOLIO, ENTITY)
         securities = self.resolved_securities.selectExpr(SECURITY.key, *security_columns)
         return skew_join(transactions.selectExpr(*aliased(gold.TRANSACTION.columns)), securities, SECURITY.key)
 

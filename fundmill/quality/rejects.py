@@ -23,14 +23,18 @@ from fundmill.sources.raw import in_batch, ingested_before
 from fundmill.sources.schemas import text_schema
 from fundmill.warehouse.merge import DELIVERED_LATER, upsert
 from fundmill.warehouse.quarantine import ENTRY_COLUMNS, QUARANTINE, resolve_entries
+from fundmill.warehouse.runlog import RunLog
 from fundmill.warehouse.scratch import materialize
+from fundmill.warehouse.store import Warehouse
+
+STEWARD_JOB = "STEWARDSHIP"
 
 
 def record_rejects(load: Load, tables: Sequence[SilverTable], batch_id: str | None = None) -> DataFrame:
     """Quarantine the rows that loading the tables would reject, and return those tables' entries."""
 
     def validate(table: SilverTable) -> None:
-        with load.log.run(JOB_CODES[table], table.name, "VALIDATE") as run, load.warehouse.change(table.name) as change:
+        with load.log.change(JOB_CODES[table], table.name, "VALIDATE") as (change, run):
             records = latest_records(table, load.raw.read(table.source).where(in_batch(batch_id)))
             rejected = silver_load.prepare(table, records, load.read_silver, run).where("_failed_rules <> ''")
             silver_load.sort_out(change, run, table, rejected)
@@ -98,7 +102,7 @@ def retry_rejects(load: Load, table: SilverTable) -> DataFrame:
     REPROCESSED. Returns every retried row with the rules it failed at first and fails still.
     """
     warehouse = load.warehouse
-    with load.log.run(JOB_CODES[table], table.name, "REPLAY") as run, warehouse.change(table.name) as change:
+    with load.log.change(JOB_CODES[table], table.name, "REPLAY") as (change, run):
         pending = warehouse.read(QUARANTINE).where(
             f"source_table = {literal(table.name)} AND resolution_status = 'PENDING'"
         )
@@ -141,3 +145,13 @@ def quarantine_replay(
     if not load.warehouse.has(silver.TRANSACTION.name):
         Load(load.raw.where(ingested_before(period_start)), load.warehouse).run([silver.TRANSACTION])
     return retry_rejects(load, silver.TRANSACTION)
+
+
+@command
+def quarantine_resolve(spark: SparkSession, warehouse_dir: str, condition: str, status: str, notes: str) -> DataFrame:
+    """Close the pending entries that meet an SQL condition as RESOLVED or REJECTED, and summarise all."""
+    warehouse = Warehouse(spark, warehouse_dir)
+    with RunLog(warehouse).change(STEWARD_JOB, QUARANTINE, "RESOLVE") as (change, run):
+        decided = warehouse.read(QUARANTINE).where("resolution_status = 'PENDING'").where(condition)
+        run.rows_updated = resolve_entries(change, run, decided, status, notes)
+    return quarantine_summary(spark, warehouse_dir)

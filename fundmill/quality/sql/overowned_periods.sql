@@ -1,5 +1,6 @@
 WITH stakes AS (
-    SELECT 'ENTITY' AS owned_type, entity_enterprise_key AS owned_enterprise_key, ownership_pct, effective_date, end_date
+    SELECT 'ENTITY' AS owned_type, entity_enterprise_key AS owned_enterprise_key,
+        ownership_pct, effective_date, end_date
     FROM conform_portfolio_entity_ownership
     UNION ALL SELECT 'ASSET', asset_enterprise_key, ownership_pct, effective_date, end_date
     FROM conform_entity_asset_ownership
@@ -8,7 +9,9 @@ WITH stakes AS (
     UNION SELECT owned_type, owned_enterprise_key, end_date FROM stakes WHERE end_date IS NOT NULL
 ), totals AS (
     SELECT owned_type, owned_enterprise_key, on_day,
-        coalesce(sum(ownership_pct) FILTER (effective_date <= on_day AND (end_date IS NULL OR end_date > on_day)), 0) AS pct
+        coalesce(sum(ownership_pct) FILTER (
+            effective_date <= on_day AND (end_date IS NULL OR end_date > on_day)
+        ), 0) AS pct
     FROM turning_days JOIN stakes USING (owned_type, owned_enterprise_key)
     GROUP BY owned_type, owned_enterprise_key, on_day
 ), ends AS (

@@ -24,7 +24,11 @@ def resolved_names(keys: DataFrame) -> DataFrame:
         .groupBy("key_name")
         .agg(F.expr("min(struct(source_system_id, key_id)) AS meant"), F.expr("count(1) AS candidate_count"))
         .selectExpr(
-            "key_name", "meant.key_id", "meant.source_system_id", "candidate_count", "candidate_count > 1 AS is_ambiguous"
+            "key_name",
+            "meant.key_id",
+            "meant.source_system_id",
+            "candidate_count",
+            "candidate_count > 1 AS is_ambiguous",
         )
     )
 
@@ -73,7 +77,9 @@ def crosswalk_translate_keys(spark: SparkSession, raw_dir: str, registry_dir: st
     )
     # There are no more places in use than the raw tables have columns.
     rules = materialize(
-        skew_join(mappings, places, "from_key_id"), "prefix-rules", used="collect_set(concat(raw_table, '.', raw_column))"
+        skew_join(mappings, places, "from_key_id"),
+        "prefix-rules",
+        used="collect_set(concat(raw_table, '.', raw_column))",
     )
 
     raw = RawSource(spark, raw_dir)

@@ -108,7 +108,9 @@ def security_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     tables = open_tables(spark, data_dir)
     internal = tables.own_securities().selectExpr("'INTERNAL' AS side", f"{SECURITY.key} AS record_key", *_MATCHED_ON)
-    market = tables.silver(MARKET_SECURITY).selectExpr("'MARKET' AS side", "wso_security_id AS record_key", *_MATCHED_ON)
+    market = tables.silver(MARKET_SECURITY).selectExpr(
+        "'MARKET' AS side", "wso_security_id AS record_key", *_MATCHED_ON
+    )
     named = internal.unionByName(market).selectExpr("*", "concat(side, ':', record_key) AS node")
     records = tables.for_reuse(named)
 

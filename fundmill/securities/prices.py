@@ -16,7 +16,9 @@ def successive_closes(prices: DataFrame) -> DataFrame:
     series = "(PARTITION BY wso_security_id ORDER BY price_date)"
     return (
         prices.where(f"price_close IS NOT NULL AND {is_business_day('price_date')}")
-        .selectExpr("wso_security_id", "price_date", "price_close", f"{business_day_number('price_date')} AS day_number")
+        .selectExpr(
+            "wso_security_id", "price_date", "price_close", f"{business_day_number('price_date')} AS day_number"
+        )
         .selectExpr(
             "*",
             f"lead(price_date) OVER {series} AS next_date",

@@ -11,7 +11,8 @@ WITH snapshots (edition, cutoff) AS (
         PARTITION BY edition, wso_security_id ORDER BY _ingested_at DESC, _bronze_record_id DESC
     ) = 1
 ), agreements AS (
-    SELECT edition, security_enterprise_key, wso_security_id, 1 AS tier FROM own JOIN market USING (edition, bank_loan_id)
+    SELECT edition, security_enterprise_key, wso_security_id, 1 AS tier
+    FROM own JOIN market USING (edition, bank_loan_id)
     UNION ALL SELECT edition, security_enterprise_key, wso_security_id, 2 FROM own JOIN market USING (edition, cusip)
     UNION ALL SELECT edition, security_enterprise_key, wso_security_id, 3 FROM own JOIN market USING (edition, isin)
     UNION ALL SELECT edition, security_enterprise_key, wso_security_id, 4

@@ -1,6 +1,7 @@
 WITH RECURSIVE records AS (
     SELECT *, side || ':' || record_key AS node FROM (
-        SELECT 'INTERNAL' AS side, security_enterprise_key AS record_key, bank_loan_id, cusip, isin, ticker, security_type
+        SELECT 'INTERNAL' AS side, security_enterprise_key AS record_key,
+            bank_loan_id, cusip, isin, ticker, security_type
         FROM own_securities
         UNION ALL SELECT 'MARKET', wso_security_id, bank_loan_id, cusip, isin, ticker, security_type
         FROM conform_market_security

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fundmill.functions.sql import literal
 from fundmill.sources.schemas import RawTable
+from fundmill.warehouse.files import is_file
 from fundmill.warehouse.store import Warehouse
 
 ALL_ROWS = "true"
@@ -73,10 +74,9 @@ class RawSource:
 
     def stream(self, table: RawTable, max_bytes_per_trigger: int) -> DataFrame:
         """A raw Parquet table as a stream of its files, however late they arrive."""
-        return (
-            self.spark.readStream.schema(table.schema)
-            .options(maxBytesPerTrigger=max_bytes_per_trigger, maxFileAge="36500d")
-            # As a pattern, the path may name a single file as well as a directory.
-            .parquet(f"{self.folder}/{{{table.name}}}.parquet")
-            .where(self.condition)
-        )
+        path = f"{self.folder}/{table.name}.parquet"
+        if is_file(self.spark, path):
+            # A stream follows a directory or a pattern, so a single file is named by a pattern.
+            path = f"{self.folder}/{{{table.name}}}.parquet"
+        reader = self.spark.readStream.options(maxBytesPerTrigger=max_bytes_per_trigger, maxFileAge="36500d")
+        return reader.schema(table.schema).parquet(path).where(self.condition)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from fundmill.commands import command
 from fundmill.functions.dates import utc_date
 from fundmill.functions.parsing import as_date
-from fundmill.operators.conform import valid_rows
+from fundmill.operators.conform import LATEST_FIRST, valid_rows
 from fundmill.operators.dedup import first_per_key
 from fundmill.plans.load import Load
 from fundmill.plans.silver import PORTFOLIO, TRANSACTION
@@ -33,7 +33,7 @@ def _exchange_contributions(change: Change, valid: DataFrame) -> DataFrame:
     offered = valid.selectExpr(
         key, "_ingested_at", "_bronze_record_id", f"struct({', '.join(_GROUP)}, transaction_amount_usd) AS added"
     )
-    latest = first_per_key(offered, [key], "_ingested_at DESC, _bronze_record_id DESC")
+    latest = first_per_key(offered, [key], LATEST_FIRST)
     latest = write_segment(latest, warehouse.new_folder(CONTRIBUTIONS))
     if not warehouse.has(CONTRIBUTIONS):
         return change.append(CONTRIBUTIONS, latest).read().selectExpr("added", "if(false, added, NULL) AS withdrawn")
@@ -96,7 +96,7 @@ def stream_position_totals(
 
     def store(records: DataFrame) -> None:
         parents = {parent: read_parent(parent) for parent in TRANSACTION.parents}
-        update_totals(load.warehouse, valid_rows(TRANSACTION, records, parents, "_ingested_at"))
+        update_totals(load.warehouse, valid_rows(TRANSACTION, records, parents, latest_only=False))
 
     follow(load.raw.stream(TRANSACTION.source, micro_batch_bytes), load.warehouse, PORTFOLIO_TOTALS, store, interval)
     return load.warehouse.read(PORTFOLIO_TOTALS).selectExpr(

@@ -6,16 +6,27 @@ from uuid import uuid4
 from pyspark.sql import SparkSession
 
 
+def _located(spark: SparkSession, path: str):
+    """Hadoop's path class, the path as one of those, and the file system that holds it."""
+    context = spark.sparkContext
+    path_of = getattr(context._jvm, "org.apache.hadoop.fs.Path")
+    located = path_of(path)
+    return path_of, located, located.getFileSystem(context._jsc.hadoopConfiguration())
+
+
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether a path names a single file, rather than a folder or nothing."""
+    _, located, files = _located(spark, path)
+    return files.exists(located) and files.getFileStatus(located).isFile()
+
+
 class ControlFolder:
     """A folder of small JSON files that are written once and never changed."""
 
     def __init__(self, spark: SparkSession, path: str):
-        context = spark.sparkContext
         self.path = path
-        self._path_of = getattr(context._jvm, "org.apache.hadoop.fs.Path")
-        self._folder = self._path_of(path)
+        self._path_of, self._folder, self._files = _located(spark, path)
         self._pattern = self._path_of(re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path) + "/*.json")
-        self._files = self._folder.getFileSystem(context._jsc.hadoopConfiguration())
 
     def last_name(self) -> str | None:
         """The greatest file name, or None if the folder is empty or missing."""

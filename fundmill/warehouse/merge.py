@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fundmill.functions.sql import aliased
+from fundmill.warehouse.scratch import materialize
 from fundmill.warehouse.segment import Segment, write_segment
-from fundmill.warehouse.store import Change
+from fundmill.warehouse.store import Change, Warehouse
 
 CONTENT_DIFFERS = "new._row_hash <> old._row_hash"
 DELIVERED_LATER = "(new._ingested_at, new._bronze_record_id) > (old._ingested_at, old._bronze_record_id)"
@@ -47,7 +48,7 @@ def upsert(
     """
     offered = _frame(rows)
     if not change.warehouse.has(table):
-        inserted = _append(change, table, rows, surrogate)
+        inserted = append(change, table, rows, surrogate)
         return Merged(inserted, 0, offered.selectExpr(*keys, "'INSERT' AS action"))
 
     stored = near_keys(change.warehouse.read(table), rows, keys)
@@ -74,18 +75,37 @@ def upsert(
     return Merged(inserted, segment.row_count - inserted, actions)
 
 
-def append_missing(
-    change: Change, table: str, rows: DataFrame | Segment, keys: Sequence[str], surrogate: str | None = None
-) -> int:
+def append_missing(change: Change, table: str, rows: DataFrame | Segment, keys: Sequence[str]) -> int:
     """Append the rows whose key the table lacks, leaving stored rows untouched. Returns how many."""
-    if change.warehouse.has(table):
-        if isinstance(rows, Segment) and not rows.row_count:
-            return 0
-        stored = near_keys(change.warehouse.read(table), rows, keys).selectExpr(*keys)
-        offered = _frame(rows)
-        missing = offered.join(stored, list(keys), "left_anti").selectExpr(*offered.columns)
-        rows = missing.hint("rebalance", *keys)
-    return _append(change, table, rows, surrogate)
+    return append(change, table, missing_rows(change.warehouse, table, rows, keys))
+
+
+def missing_rows(
+    warehouse: Warehouse, table: str, rows: DataFrame | Segment, keys: Sequence[str]
+) -> DataFrame | Segment:
+    """The rows whose key a table lacks; all of them, as they are, if there is no such table yet.
+
+    Rows of unknown number are often a whole history of which little is new. So only their keys are
+    compared with the table's, and the other columns are then fetched for the missing keys alone.
+    """
+    if not warehouse.has(table) or (isinstance(rows, Segment) and not rows.row_count):
+        return rows
+    offered, stored = _frame(rows), near_keys(warehouse.read(table), rows, keys).selectExpr(*keys)
+    if isinstance(rows, Segment):
+        missing = offered.join(stored, list(keys), "left_anti")
+    else:
+        wanted = materialize(offered.selectExpr(*keys).join(stored, list(keys), "left_anti"), "missing-keys")
+        missing = near_keys(offered, wanted, keys).join(wanted.read(), list(keys), "left_semi")
+    return missing.selectExpr(*offered.columns).hint("rebalance", *keys)
+
+
+def append(change: Change, table: str, rows: DataFrame | Segment, surrogate: str | None = None) -> int:
+    """Append rows, giving each an unused key in the column ``surrogate``, if any. Returns how many."""
+    if surrogate:
+        numbered = _frame(rows).selectExpr(f"{_unused_key(change, table)} AS {surrogate}", "*")
+        rows = write_segment(numbered, change.warehouse.new_folder(table), last_key=f"max({surrogate})")
+        _remember_last_key(change, table, rows)
+    return change.append(table, rows).row_count
 
 
 def near_keys(stored: DataFrame, rows: DataFrame | Segment, keys: Sequence[str]) -> DataFrame:
@@ -105,14 +125,6 @@ def _frame(rows: DataFrame | Segment) -> DataFrame:
     return rows.read() if isinstance(rows, Segment) else rows
 
 
-def _append(change: Change, table: str, rows: DataFrame | Segment, surrogate: str | None) -> int:
-    if surrogate:
-        numbered = _frame(rows).selectExpr(f"{_unused_key(change, table)} AS {surrogate}", "*")
-        rows = write_segment(numbered, change.warehouse.new_folder(table), last_key=f"max({surrogate})")
-        _remember_last_key(change, table, rows)
-    return change.append(table, rows).row_count
-
-
 def last_key_mark(table: str) -> str:
     """The name of the mark that holds the greatest surrogate key a table ever had."""
     return f"{table}.last_key"

@@ -14,7 +14,7 @@ from fundmill.functions.sql import literal
 from fundmill.operators.dedup import first_per_key
 from fundmill.warehouse.files import ControlFolder
 from fundmill.warehouse.segment import scan
-from fundmill.warehouse.store import Warehouse
+from fundmill.warehouse.store import Change, Warehouse
 
 _SCHEMA = """
     run_id STRING, job_code STRING, target_layer STRING, target_table STRING, operation STRING,
@@ -56,6 +56,7 @@ class RunLog:
     """
 
     def __init__(self, warehouse: Warehouse, load_id: str | None = None):
+        self.warehouse = warehouse
         self.spark = warehouse.spark
         self.load_id = load_id
         self._events = ControlFolder(self.spark, f"{warehouse.root}/audit/run_events")
@@ -79,6 +80,12 @@ class RunLog:
             run.end_time = datetime.now(UTC)
             self._record(run)
 
+    @contextmanager
+    def change(self, job_code: str, table: str, operation: str) -> Iterator[tuple[Change, Run]]:
+        """A logged run that changes one table. It succeeds only once the change is published."""
+        with self.run(job_code, table, operation) as run, self.warehouse.change(table) as change:
+            yield change, run
+
     def is_empty(self) -> bool:
         """Whether no run was ever logged."""
         return self._events.last_name() is None

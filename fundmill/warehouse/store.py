@@ -32,6 +32,10 @@ MAX_PATCHED_SHARE = 0.5
 _publishing = threading.Lock()
 
 
+class MissingTableError(LookupError):
+    """A table was read that the warehouse has never published."""
+
+
 class ConcurrentChangeError(RuntimeError):
     """Another job published a table while this one was changing it. Running again is safe."""
 
@@ -146,7 +150,7 @@ class Warehouse:
     def _entry(self, table: str) -> _Table:
         entry = self._catalog().tables.get(table)
         if entry is None:
-            raise LookupError(f"the warehouse {self.root} has no table {table}")
+            raise MissingTableError(f"the warehouse {self.root} has no table {table}")
         return entry
 
     def _paths(self, folders: dict[str, int]) -> list[str]:

@@ -1,0 +1,31 @@
+"""Looking after a warehouse's files."""
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+
+from fundmill.commands import command
+from fundmill.warehouse.store import Warehouse
+
+
+@command
+def warehouse_folders(spark: SparkSession, warehouse_dir: str) -> DataFrame:
+    """List the folders that each table consists of.
+
+    The jobs never delete anything. A data folder that is not listed, and is older than the longest
+    running job, is left over from a replaced state or a failed run, and can be expired.
+    """
+    warehouse = Warehouse(spark, warehouse_dir)
+    listed = [
+        {"table_name": table, "folder": path} for table in warehouse.tables() for path in warehouse.folders(table)
+    ]
+    return spark.createDataFrame(
+        pa.Table.from_pylist(listed, pa.schema({"table_name": pa.string(), "folder": pa.string()}))
+    )
+
+
+@command
+def compact_table(spark: SparkSession, warehouse_dir: str, table: str) -> DataFrame:
+    """Rewrite a table that many small loads have built up as one folder of evenly sized files."""
+    warehouse = Warehouse(spark, warehouse_dir)
+    warehouse.compact(table)
+    return warehouse.read(table)

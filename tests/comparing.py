@@ -39,3 +39,11 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
         if not actual[name].equals(expected[name]):
             for number, pair in enumerate(zip(actual[name].to_pylist(), expected[name].to_pylist(), strict=True)):
                 assert _same(*pair), [rows.slice(number, 1).to_pylist() for rows in (actual, expected)]
+
+
+def values(rows: DataFrame, *columns: str) -> list:
+    """The sorted values of one expression, or the sorted tuples of several or of all columns."""
+    table = (rows.selectExpr(*columns) if columns else rows).toArrow()
+    found = list(zip(*(column.to_pylist() for column in table.columns), strict=True))
+    found.sort(key=lambda row: [(value is not None, value) for value in row])
+    return [row[0] for row in found] if table.num_columns == 1 else found
