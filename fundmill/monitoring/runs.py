@@ -97,6 +97,35 @@ def job_sla_report(spark: SparkSession, log_dir: str, now: datetime = REPORTING_
     )
 
 
+@command
+def table_health_report(
+    spark: SparkSession, log_dir: str, rules_dir: str | None = None, now: datetime = REPORTING_TIME
+) -> DataFrame:
+    """Report per table how its loads went, how long ago one last succeeded, and how many rules guard it."""
+    loads = (
+        read_run_log(spark, log_dir)
+        .groupBy("target_table")
+        .agg(
+            F.expr("count(1) AS run_count"),
+            F.expr("count_if(status = 'FAILED') AS failed_count"),
+            F.expr("max_by(status, struct(start_time, run_id)) AS last_status"),
+            F.expr("max(end_time) FILTER (WHERE status = 'SUCCEEDED') AS last_success"),
+            F.expr("try_divide(sum(rows_quarantined), sum(rows_read)) AS quarantine_rate"),
+        )
+    )
+    rules = read_input(spark, rules_dir or log_dir, "quality_rules").where("is_active").groupBy("target_table").count()
+    return (
+        loads.selectExpr("*", "concat(substring_index(target_table, '.', 1), '.*') AS layer")
+        .join(rules.toDF("target_table", "own_rules"), "target_table", "left")
+        .join(rules.toDF("layer", "layer_rules"), "layer", "left")
+        .selectExpr(
+            *loads.columns,
+            f"{minutes_between('last_success', literal(now))} AS minutes_since_success",
+            "coalesce(own_rules, 0) + coalesce(layer_rules, 0) AS active_rules",
+        )
+    )
+
+
 def append_executions(warehouse: Warehouse, runs: DataFrame) -> int:
     """Append the runs that the execution log lacks, and set aside those of unknown jobs.
 

@@ -17,6 +17,8 @@ from fundmill.operators.joins import skew_join
 
 IDENTIFIER = ("identifier_value", "identifier_scope", "level")
 
+_IS_PRESENT = "identifier_value IS NOT NULL AND identifier_scope IS NOT NULL"
+
 
 @dataclass(frozen=True)
 class Level:
@@ -42,14 +44,13 @@ def _identifier(number: int, level: Level) -> str:
     return f"struct({number} AS level, {level.column} AS identifier_value, {scope} AS identifier_scope)"
 
 
-def _identifier_list(levels: Sequence[Level]) -> str:
-    entries = (f"CASE WHEN {level.is_present} THEN {_identifier(n, level)} END" for n, level in enumerate(levels))
-    return f"array_compact(array({', '.join(entries)}))"
+def _each_identifier(levels: Sequence[Level]) -> str:
+    return f"inline(array({', '.join(_identifier(number, level) for number, level in enumerate(levels))}))"
 
 
 def identifiers(records: DataFrame, levels: Sequence[Level], *columns: str) -> DataFrame:
     """One row per record and identifier it has: the record's ``columns`` and the ``IDENTIFIER``."""
-    return records.selectExpr(*columns, f"inline({_identifier_list(levels)})")
+    return records.selectExpr(*columns, _each_identifier(levels)).where(_IS_PRESENT)
 
 
 def best_match(
@@ -66,7 +67,8 @@ def best_match(
         .groupBy(*IDENTIFIER)
         .agg(F.expr("min(other) AS match"), F.expr("count(1) AS holders"))
     )
-    wishes = records.selectExpr("*", f"inline_outer({_identifier_list(levels)})")
+    has_none = f"NOT ({' OR '.join(level.is_present for level in levels)})"
+    wishes = records.selectExpr("*", _each_identifier(levels)).where(f"{_IS_PRESENT} OR level = 0 AND {has_none}")
     answered = skew_join(wishes, offers, IDENTIFIER, "left")
     best = first_per_key(answered, [record_id], "holders IS NULL, level")
     return best.selectExpr(*records.columns, "CASE WHEN holders > 0 THEN level END AS level", "holders", "match")

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundmill.commands import command
+from fundmill.functions.sql import aliased
 from fundmill.operators.conform import SilverTable, latest_records, records_of
 from fundmill.operators.joins import skew_join
 from fundmill.operators.sets import union_all
@@ -20,16 +21,17 @@ def _with_actions(table: SilverTable, prepared: DataFrame) -> DataFrame:
     A key has at most one row per batch here, so no window is larger than the number of deliveries.
     """
     keys = ", ".join(table.keys)
-    rejected_alone = "CASE WHEN _failed_rules <> '' THEN _bronze_record_id END"
-    of_key = f"PARTITION BY xxhash64({keys}), {keys}, {rejected_alone}"
-    previous = f"lag(_row_hash) OVER ({of_key} ORDER BY _batch_order)"
-    acted = prepared.selectExpr("*", f"{previous} AS _previous").selectExpr(
-        "* EXCEPT (_previous)",
-        """CASE WHEN _previous IS NULL THEN 'INSERT' WHEN _previous <> _row_hash THEN 'UPDATE'
-           ELSE 'UNCHANGED' END AS _action""",
-    )
+    groups = {"_key_hash": f"xxhash64({keys})", "_alone": silver_load.REJECTED_ALONE}
+    of_key = f"PARTITION BY _key_hash, {keys}, _alone"
+    action = "CASE WHEN _previous IS NULL THEN 'INSERT' WHEN _previous <> _row_hash THEN 'UPDATE' ELSE 'UNCHANGED' END"
     last_write = f"max(CASE WHEN _action <> 'UNCHANGED' THEN _batch_order END) OVER ({of_key})"
-    return acted.selectExpr("* EXCEPT (_batch_order)", f"_batch_order = {last_write} AS _final")
+    return (
+        prepared.selectExpr("*", *aliased(groups))
+        .selectExpr("*", f"lag(_row_hash) OVER ({of_key} ORDER BY _batch_order) AS _previous")
+        .selectExpr("*", f"{action} AS _action")
+        .selectExpr("*", f"_batch_order = {last_write} AS _final")
+        .drop("_batch_order", "_previous", *groups)
+    )
 
 
 def backfill(load: Load, table: SilverTable) -> DataFrame:

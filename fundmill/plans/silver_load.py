@@ -16,6 +16,9 @@ from fundmill.warehouse.store import Change
 
 ReadSilver = Callable[[SilverTable], DataFrame]
 
+# Added to a key, this makes every rejected row a group of its own.
+REJECTED_ALONE = "CASE WHEN _failed_rules <> '' THEN _bronze_record_id END"
+
 
 def depends_on(table: SilverTable) -> tuple[SilverTable, ...]:
     """The tables that are read to conform this one."""
@@ -41,8 +44,7 @@ def prepare(table: SilverTable, records: DataFrame, read: ReadSilver, run: Run)
 
 def drop_superseded(table: SilverTable, prepared: DataFrame) -> DataFrame:
     """Of prepared rows that were not deduplicated, the latest valid one per key and all rejected ones."""
-    rejected_alone = "CASE WHEN _failed_rules <> '' THEN _bronze_record_id END"
-    return first_per_key(prepared, [*table.keys, rejected_alone], LATEST_FIRST)
+    return first_per_key(prepared, [*table.keys, REJECTED_ALONE], LATEST_FIRST)
 
 
 def sort_out(

@@ -5,13 +5,14 @@ quarantine what it lacks and return its entries for their tables, one per row an
 """
 
 from collections.abc import Sequence
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundmill.commands import command
-from fundmill.defaults import PERIOD_START
+from fundmill.defaults import PERIOD_START, REPORTING_DATE
+from fundmill.functions.dates import utc_date
 from fundmill.functions.sql import literal, one_of
 from fundmill.operators.conform import SilverTable, latest_records
 from fundmill.plans import silver, silver_load
@@ -95,6 +96,26 @@ def quarantine_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@command
+def quarantine_backlog(
+    spark: SparkSession, data_dir: str, as_of: date = REPORTING_DATE, escalate_after_days: int = 90
+) -> DataFrame:
+    """Count per table the rejected rows that still wait for a steward, and those that are overdue."""
+    waiting = (
+        open_tables(spark, data_dir)
+        .quarantine()
+        .where("resolution_status = 'PENDING'")
+        .groupBy("source_table", "_bronze_record_id")
+        .agg(F.expr(f"datediff({literal(as_of)}, {utc_date('min(_ingested_at)')}) AS age_days"))
+    )
+    return waiting.groupBy("source_table").agg(
+        F.expr("count(1) AS pending_rows"),
+        F.expr(f"count_if(age_days > {escalate_after_days}) AS overdue_rows"),
+        F.expr("avg(age_days) AS mean_age_days"),
+        F.expr("max(age_days) AS max_age_days"),
+    )
+
+
 def retry_rejects(load: Load, table: SilverTable) -> DataFrame:
     """Validate a table's pending rejects again, from their payloads and against today's parents.
 

@@ -11,6 +11,8 @@ from fundmill.commands import command
 from fundmill.defaults import REPORTING_DATE
 from fundmill.functions.sql import literal
 from fundmill.operators.sets import union_all
+from fundmill.registry.definitions import RETENTION_POLICIES
+from fundmill.registry.lookups import retention_of_table
 from fundmill.session import in_parallel
 from fundmill.sources.raw import RawSource, ingested_before
 from fundmill.sources.schemas import RAW_TABLES, TRANSACTIONS, RawTable
@@ -20,9 +22,9 @@ from fundmill.warehouse.store import Warehouse
 
 @dataclass(frozen=True)
 class Retention:
-    """The ages in days above which a row is archived and purged. Without the second it is never purged."""
+    """The ages in days above which a row is archived and purged. None means never."""
 
-    archive_after_days: int
+    archive_after_days: int | None
     purge_after_days: int | None = None
 
 
@@ -30,6 +32,17 @@ class Retention:
 RAW_RETENTION = {table: Retention(180) if table is TRANSACTIONS else Retention(60, 180) for table in RAW_TABLES}
 
 
+def policies_in_force(warehouse: Warehouse) -> dict[RawTable, Retention]:
+    """Each raw table's active policy from the warehouse's registry, or else the standard one."""
+    if not warehouse.has(RETENTION_POLICIES.name):
+        return RAW_RETENTION
+    policies = dict(RAW_RETENTION)
+    for table in RAW_TABLES:
+        if row := retention_of_table(warehouse.read(RETENTION_POLICIES.name), table.bronze_name).first():
+            policies[table] = Retention(row.archive_after_days, row.purge_after_days)
+    return policies
+
+
 def archive_of(table: RawTable) -> str:
     """The name of a raw table's archive in a warehouse."""
     return f"archive.{table.name}"
@@ -48,14 +61,15 @@ def raw_retention_sweep(
     raw_dir: str,
     warehouse_dir: str | None = None,
     run_date: date = REPORTING_DATE,
-    policies: Mapping[RawTable, Retention] = RAW_RETENTION,
+    policies: Mapping[RawTable, Retention] | None = None,
 ) -> DataFrame:
     """Split the raw tables by age into live and archived rows, and count what is kept, archived and purged.
 
     The live table and the archive are published together. Purged rows are written nowhere, and no
-    input file is touched.
+    input file is touched. Without ``policies``, those in force in the warehouse apply.
     """
     raw, warehouse = RawSource(spark, raw_dir), Warehouse(spark, warehouse_dir)
+    policies = policies or policies_in_force(warehouse)
 
     def sweep(table: RawTable) -> DataFrame:
         purge = _older_than(policies[table].purge_after_days, run_date)

@@ -50,7 +50,8 @@ def hold_and_release(warehouse: Warehouse, arrivals: DataFrame) -> None:
             _judged(transactions, known).where(f"NOT {_WAS_KNOWN}")
         )
         # A micro-batch that is offered again brings rows which are stored already.
-        change.patch(HELD_TRANSACTIONS, verdicts.distinct(), ["_record_id"], deleted=_WAS_KNOWN)
+        verdicts = verdicts.distinct().selectExpr("*", f"{_WAS_KNOWN} AS _deleted")
+        change.patch(HELD_TRANSACTIONS, verdicts, ["_record_id"])
 
 
 @command

@@ -79,7 +79,7 @@ def update_totals(warehouse: Warehouse, valid: DataFrame) -> None:
             .join(stored.alias("old"), list(_GROUP), "left")
             .selectExpr(*_GROUP, *(f"delta.{name} + coalesce(old.{name}, 0) AS {name}" for name in _MEASURES))
         )
-        change.patch(PORTFOLIO_TOTALS, totals, _GROUP, deleted="transaction_count = 0")
+        change.patch(PORTFOLIO_TOTALS, totals.selectExpr("*", "transaction_count = 0 AS _deleted"), _GROUP)
 
 
 @command

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from fundmill.functions.sql import aliased
 from fundmill.warehouse.scratch import materialize
-from fundmill.warehouse.segment import Segment, write_segment
+from fundmill.warehouse.segment import Segment, write_routed, write_segment
 from fundmill.warehouse.store import Change, Warehouse
 
 CONTENT_DIFFERS = "new._row_hash <> old._row_hash"
@@ -59,20 +59,21 @@ def upsert(
 
     values = {column: f"new.{column}" for column in offered.columns}
     values |= {column: f"if({is_new}, new.{column}, old.{column})" for column in preserve}
-    metrics = {"inserted": "count_if(_inserted)"}
-    if surrogate:
-        values[surrogate] = f"old.{surrogate}"
-    changed = pairs.where(f"{is_new} OR ({update_when})").selectExpr(*aliased(values), f"{is_new} AS _inserted")
-    changed = changed.hint("rebalance", *keys)
+    values["_route"] = f"if({is_new}, 'inserted', 'updated')"
+    changed, metrics = pairs.where(f"{is_new} OR ({update_when})"), {}
     if surrogate:
+        changed = changed.selectExpr(*aliased(values), f"old.{surrogate}").hint("rebalance", *keys)
         changed = changed.withColumn(surrogate, F.expr(f"coalesce({surrogate}, {_unused_key(change, table)})"))
         metrics["last_key"] = f"max({surrogate})"
-    segment = change.patch(table, changed, keys, **metrics)
-    _remember_last_key(change, table, segment)
+    else:
+        changed = changed.selectExpr(*aliased(values))
 
-    inserted = segment.metrics["inserted"]
+    written = write_routed(changed, change.warehouse.new_folder(table), ["inserted", "updated"], **metrics)
+    updated = change.patch(table, written["updated"], keys)
+    inserted = change.append(table, written["inserted"])
+    _remember_last_key(change, table, inserted)
     actions = pairs.selectExpr(*(f"new.{key}" for key in keys), f"{action} AS action")
-    return Merged(inserted, segment.row_count - inserted, actions)
+    return Merged(inserted.row_count, updated.row_count, actions)
 
 
 def append_missing(change: Change, table: str, rows: DataFrame | Segment, keys: Sequence[str]) -> int:

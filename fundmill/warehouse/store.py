@@ -5,8 +5,8 @@ only once a numbered JSON file in ``_catalog`` lists that folder under a table's
 publishes any number of tables together. A reader sees a finished state or the one before, and a
 DataFrame keeps showing the state in which it was opened.
 
-A daily change does not rewrite a table: the changed rows are kept as a *patch* that hides the
-earlier rows with the same key, until patches have grown enough to be worth folding in.
+A daily change does not rewrite a table. New rows are one more folder, and changed rows are a *patch*
+that hides the earlier rows with the same key, until patches have grown enough to be worth folding in.
 """
 
 import json
@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from fundmill.operators.dedup import first_per_key
+from fundmill.operators.sets import union_all
 from fundmill.warehouse.files import ControlFolder
 from fundmill.warehouse.scratch import scratch_folder
 from fundmill.warehouse.segment import Segment, scan, write_segment
@@ -48,7 +49,6 @@ class _Table:
     base: dict[str, int] = field(default_factory=dict)
     patches: dict[str, int] = field(default_factory=dict)
     keys: Sequence[str] = ()
-    last_patch: int = 0
 
 
 @dataclass(frozen=True)
@@ -157,9 +157,13 @@ class Warehouse:
         return [f"{self.root}/{folder}" for folder in folders]
 
     def _patches(self, entry: _Table) -> DataFrame:
-        schema = StructType.fromJson(entry.schema).add("_deleted", "boolean").add("_patch", "long")
-        patches = scan(self.spark, schema, self._paths(entry.patches))
-        return first_per_key(patches, entry.keys, "_patch DESC") if len(entry.patches) > 1 else patches
+        """The last patch of every patched key."""
+        schema = StructType.fromJson(entry.schema).add("_deleted", "boolean")
+        patches = [scan(self.spark, schema, [path]) for path in self._paths(entry.patches)]
+        if len(patches) == 1:
+            return patches[0]
+        numbered = union_all(patch.selectExpr("*", f"{number} AS _patch") for number, patch in enumerate(patches))
+        return first_per_key(numbered, entry.keys, "_patch DESC").drop("_patch")
 
     def _rows(self, entry: _Table) -> DataFrame:
         schema = StructType.fromJson(entry.schema)
@@ -167,7 +171,7 @@ class Warehouse:
         if not entry.patches:
             return base
         patched_keys = scan(self.spark, schema, self._paths(entry.patches)).selectExpr(*entry.keys)
-        patched = self._patches(entry).where("NOT _deleted").drop("_deleted", "_patch")
+        patched = self._patches(entry).where("_deleted IS NOT TRUE").drop("_deleted")
         return patched.unionByName(base.join(patched_keys, list(entry.keys), "left_anti"))
 
 
@@ -196,20 +200,15 @@ class Change:
         self.edits.append((table, edit))
         return segment
 
-    def patch(
-        self, table: str, rows: DataFrame, keys: Sequence[str], deleted: str = "false", **metrics: str
-    ) -> Segment:
+    def patch(self, table: str, rows: DataFrame | Segment, keys: Sequence[str]) -> Segment:
         """Insert or overwrite rows of an existing table by their unique, non-null ``keys``.
 
-        Rows that meet the condition ``deleted`` remove their key from the table instead.
+        A row with a true ``_deleted`` column removes its key instead. Other columns that the table
+        lacks stay in the returned segment only.
         """
-        before = self.warehouse._entry(table)
-        number = before.last_patch + 1
-        marked = rows.selectExpr("*", f"{deleted} AS _deleted", f"{number}L AS _patch")
-        segment = write_segment(marked, self.warehouse.new_folder(table), **metrics)
+        before, segment = self.warehouse._entry(table), self._written(table, rows)
         if segment.row_count:
-            patches = {**before.patches, **self._listed(segment)}
-            after = replace(before, patches=patches, keys=list(keys), last_patch=number)
+            after = replace(before, patches={**before.patches, **self._listed(segment)}, keys=list(keys))
             self._swap(table, before, self._tidied(table, after))
         return segment
 

@@ -81,7 +81,8 @@ def test_a_failed_load_stops_and_its_restart_finishes_the_rest(spark, raw, wareh
         full_load(spark, raw.path, warehouse.root, load_id="monday")
     assert not {silver.SECURITY.name, silver.TRANSACTION.name, gold.SECURITY.name} & set(warehouse.tables())
     assert warehouse.has(silver.MARKET_SECURITY.name)
-    assert values(RunLog(warehouse).read().where("status <> 'SUCCEEDED'"), "target_table", "status", "error_message") == [
+    unsuccessful = RunLog(warehouse).read().where("status <> 'SUCCEEDED'")
+    assert values(unsuccessful, "target_table", "status", "error_message") == [
         (silver.SECURITY.name, "FAILED", "storage went away")
     ]
 

@@ -7,11 +7,13 @@ from datetime import date
 import pytest
 
 from fundmill.plans.conform_jobs import conform_asset
+from fundmill.registry.changes import upsert_registry
+from fundmill.registry.definitions import RETENTION_POLICIES
 from fundmill.sources.allow_list import extraction_filter_apply
 from fundmill.sources.databases import extract_database
 from fundmill.sources.landing import REJECTED_DELIVERIES, land_csv, land_files
 from fundmill.sources.raw import RawSource
-from fundmill.sources.retention import Retention, archive_of, raw_retention_sweep
+from fundmill.sources.retention import RAW_RETENTION, Retention, archive_of, policies_in_force, raw_retention_sweep
 from fundmill.sources.schemas import ASSETS, TRANSACTIONS
 from fundmill.warehouse.runlog import RunLog
 from tests.comparing import assert_same_rows, values
@@ -151,3 +153,9 @@ def test_retention_archives_each_row_once_as_it_ages(spark, raw, warehouse):
     assert sweep(raw.path, date(2025, 1, 10)) == sweep(raw.path, date(2025, 1, 10)) == [["1", "2"], ["3", "4"]]
     assert sweep(warehouse.root, date(2025, 1, 11)) == [["1", "2", "3"], ["4"]]
     assert RawSource(spark, raw.path).read(ASSETS).count() == 5
+
+
+def test_a_registered_retention_policy_overrides_the_standard_one(warehouse, frame):
+    columns = "target_table STRING, layer STRING, archive_after_days INT"
+    upsert_registry(warehouse, RETENTION_POLICIES, frame(columns, [(ASSETS.bronze_name, "BRONZE", 10)]))
+    assert policies_in_force(warehouse) == RAW_RETENTION | {ASSETS: Retention(10)}

@@ -57,8 +57,9 @@ def test_patches_behave_like_a_dictionary_through_tidying(spark, warehouse, fram
     folder_counts = []
     for step in range(1, 8):
         changes = {key: chance.choice([step, step, None]) for key in chance.sample(range(10, 20), 3)}
+        patch = frame("k INT, v INT", changes.items()).selectExpr("*", "v IS NULL AS _deleted")
         with warehouse.change(TABLE) as change:
-            change.patch(TABLE, frame("k INT, v INT", changes.items()), ["k"], deleted="v IS NULL")
+            change.patch(TABLE, patch, ["k"])
         expected = {key: value for key, value in (expected | changes).items() if value is not None}
         assert values(warehouse.read(TABLE)) == sorted(expected.items())
         folder_counts.append(len(warehouse.folders(TABLE)))
