@@ -7,7 +7,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fundmill.warehouse.segment import Segment, write_segment
+from fundmill.files.segment import Segment, write_segment
 
 
 @cache

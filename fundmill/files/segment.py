@@ -1,21 +1,20 @@
 """Folders of Parquet files that are written once and never changed."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from typing import Any, Self
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from fundmill.functions.sql import aliased, literal
+from fundmill.functions.sql import aliased, ddl, literal, quoted
 
 
-def scan(spark: SparkSession, schema: StructType, paths: Sequence[str]) -> DataFrame:
-    """The rows in any number of Parquet folders, none included."""
+def scan(spark: SparkSession, columns: Mapping[str, str], paths: Sequence[str]) -> DataFrame:
+    """The rows in any number of Parquet folders, none included. ``columns`` maps names to SQL types."""
     if paths:
-        return spark.read.schema(schema).parquet(*paths)
-    nulls = [f"CAST(NULL AS {column.dataType.simpleString()}) AS `{column.name}`" for column in schema]
+        return spark.read.schema(ddl(columns)).parquet(*paths)
+    nulls = [f"CAST(NULL AS {sql_type}) AS {quoted(name)}" for name, sql_type in columns.items()]
     return spark.range(1).selectExpr(*nulls).where("false")
 
 
@@ -25,17 +24,17 @@ class Segment:
 
     spark: SparkSession
     path: str
-    schema: StructType
+    columns: dict[str, str]
     row_count: int
     metrics: dict[str, Any] = field(default_factory=dict)
 
     def read(self) -> DataFrame:
         """The rows. Spark knows their size, and needs no lineage to recover them."""
-        return scan(self.spark, self.schema, [self.path] if self.row_count else [])
+        return scan(self.spark, self.columns, [self.path] if self.row_count else [])
 
     def only(self, columns: Iterable[str]) -> Self:
         """The same files, seen with fewer columns."""
-        return replace(self, schema=StructType([self.schema[column] for column in columns]))
+        return replace(self, columns={name: self.columns[name] for name in columns})
 
 
 def _write(rows: DataFrame, path: str, metrics: dict[str, str], *partition_by: str) -> dict[str, Any]:
@@ -49,15 +48,15 @@ def _write(rows: DataFrame, path: str, metrics: dict[str, str], *partition_by: s
 def write_segment(rows: DataFrame, path: str, **metrics: str) -> Segment:
     """Write rows to a new folder, computing the SQL aggregates ``metrics`` on the way."""
     seen = _write(rows, path, {**metrics, "_rows": "count(1)"})
-    return Segment(rows.sparkSession, path, rows.schema, seen["_rows"], seen)
+    return Segment(rows.sparkSession, path, dict(rows.dtypes), seen["_rows"], seen)
 
 
 def write_routed(rows: DataFrame, path: str, routes: Sequence[str], **metrics: str) -> dict[str, Segment]:
     """Write one segment per value of the column ``_route``, computing the rows only once."""
     counts = {f"_rows_{route}": f"count_if(_route = {literal(route)})" for route in routes}
     seen = _write(rows, path, {**metrics, **counts}, "_route")
-    schema = StructType([column for column in rows.schema if column.name != "_route"])
+    columns = {name: sql_type for name, sql_type in rows.dtypes if name != "_route"}
     return {
-        route: Segment(rows.sparkSession, f"{path}/_route={route}", schema, seen[f"_rows_{route}"], seen)
+        route: Segment(rows.sparkSession, f"{path}/_route={route}", columns, seen[f"_rows_{route}"], seen)
         for route in routes
     }

@@ -44,12 +44,22 @@ def as_integer(column: str, sql_type: str = "INT") -> str:
     return f"try_cast(CASE WHEN {_looks_like(column, _INTEGER)} THEN {column} END AS {sql_type})"
 
 
-def json_strings(column: str, path: str = "$") -> str:
-    """The different strings of the JSON list at ``path``; empty if there is no readable list."""
-    entries = f"try_variant_get(try_parse_json({column}), '{path}', 'array<string>')"
-    return f"coalesce(array_distinct(array_compact({entries})), array())"
+def _json_value(column: str, field: str | None, sql_type: str) -> str:
+    """A whole JSON text, or one field of it.
 
+    Spark ignores whatever follows a complete value. So the text is read as the first entry of a
+    list, and counts only if a marker comes right after it.
+    """
+    listed = f"""try_parse_json(concat('[', {column}, ', "end"]'))"""
+    value = f"try_variant_get({listed}, '$[0]{f'.{field}' if field else ''}', '{sql_type}')"
+    return f"CASE WHEN try_variant_get({listed}, '$[1]', 'string') = 'end' THEN {value} END"
 
-def json_number(column: str, path: str) -> str:
-    """The JSON number at ``path`` as a double; null if there is none."""
-    return f"try_variant_get(try_parse_json({column}), '{path}', 'double')"
+
+def json_strings(column: str, field: str | None = None) -> str:
+    """The different strings of a JSON list, or of the list in an object's field; empty if there is none."""
+    return f"array_distinct(array_compact(coalesce({_json_value(column, field, 'array<string>')}, array())))"
+
+
+def json_number(column: str, field: str) -> str:
+    """The number in a JSON object's field, as a double; null if there is none."""
+    return _json_value(column, field, "double")

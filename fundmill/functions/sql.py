@@ -29,6 +29,11 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def ddl(columns: Mapping[str, str]) -> str:
+    """A schema from a mapping of column names to SQL types."""
+    return ", ".join(f"{quoted(name)} {sql_type}" for name, sql_type in columns.items())
+
+
 def one_of(column: str, values: Iterable[Scalar]) -> str:
     """True if the column equals any of the values."""
     listed = ", ".join(map(literal, values))

@@ -8,6 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundmill.commands import command
+from fundmill.files.control import ControlFolder
+from fundmill.files.scratch import scratch_folder
+from fundmill.files.segment import write_segment
 from fundmill.functions.dates import month_of
 from fundmill.functions.hashing import percent_bucket, portable_digest
 from fundmill.functions.sql import literal, mapped
@@ -15,9 +18,6 @@ from fundmill.operators.sets import union_all
 from fundmill.plans import gold
 from fundmill.plans.silver import AMOUNTS, ASSET, TRANSACTION
 from fundmill.plans.tables import open_tables
-from fundmill.warehouse.files import ControlFolder
-from fundmill.warehouse.scratch import scratch_folder
-from fundmill.warehouse.segment import write_segment
 from fundmill.warehouse.store import ConcurrentChangeError
 
 # How much attention, in percent, an audit gives to each transaction type.

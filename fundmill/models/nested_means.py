@@ -7,8 +7,8 @@ from typing import Self
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fundmill.files.segment import write_segment
 from fundmill.operators.joins import skew_join
-from fundmill.warehouse.segment import write_segment
 from fundmill.warehouse.store import Warehouse
 
 

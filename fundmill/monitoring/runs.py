@@ -10,13 +10,13 @@ from pyspark.sql import functions as F
 
 from fundmill.commands import command
 from fundmill.defaults import PERIOD_START, REPORTING_TIME
+from fundmill.files.segment import write_routed
 from fundmill.functions.dates import minutes_between, seconds_between, utc_date
 from fundmill.functions.sql import literal, mapped
 from fundmill.plans.daily_jobs import DAILY_JOBS
 from fundmill.sources.raw import read_input
 from fundmill.warehouse.merge import append_missing
 from fundmill.warehouse.runlog import RunLog
-from fundmill.warehouse.segment import write_routed
 from fundmill.warehouse.store import Warehouse
 
 SWEPT_RUN_LOG = "audit.etl_run_log"
@@ -60,7 +60,8 @@ def stale_run_cleanup(
 ) -> DataFrame:
     """Mark as FAILED the runs that a crash has left RUNNING for more than ``minutes``.
 
-    The whole updated log is published as a table. A warehouse's own log is corrected in place too.
+    The whole updated log is published as a table in ``warehouse_dir``. If the log is that warehouse's
+    own, it is corrected in place too.
     """
     message = f"Marked as failed by stale run cleanup after {minutes} minutes"
     closed = {"status": "FAILED", "end_time": now, "error_message": message}
@@ -70,11 +71,10 @@ def stale_run_cleanup(
         *(f"if({is_stale}, {literal(closed[c])}, {c}) AS {c}" if c in closed else c for c in runs.columns),
         f"{is_stale} AS was_stale",
     )
-    swept = Warehouse(spark, warehouse_dir).replace(SWEPT_RUN_LOG, swept)
-
-    own_log = RunLog(Warehouse(spark, log_dir))
-    if not own_log.is_empty():
-        own_log.abandon(swept.where("was_stale"), now, message)
+    warehouse = Warehouse(spark, warehouse_dir)
+    swept = warehouse.replace(SWEPT_RUN_LOG, swept)
+    if warehouse.root == Warehouse(spark, log_dir).root:
+        RunLog(warehouse).abandon(swept.where("was_stale"), now, message)
     return swept.selectExpr("run_id", "status", "start_time", "end_time", "error_message", "was_stale")
 
 

@@ -5,9 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fundmill.files.scratch import materialize
 from fundmill.operators.joins import skew_join
 from fundmill.operators.sets import union_all
-from fundmill.warehouse.scratch import materialize
 
 
 def _first_hops(edges: DataFrame, *more: str) -> DataFrame:

@@ -9,8 +9,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fundmill.files.scratch import materialize
 from fundmill.functions.hashing import row_hash
-from fundmill.warehouse.scratch import materialize
 
 
 def with_range_number(rows: DataFrame, column: str, name: str) -> DataFrame:

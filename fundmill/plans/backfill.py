@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundmill.commands import command
+from fundmill.files.scratch import materialize
 from fundmill.functions.sql import aliased
 from fundmill.operators.conform import SilverTable, latest_records, records_of
 from fundmill.operators.joins import skew_join
@@ -12,7 +13,6 @@ from fundmill.plans import silver_load
 from fundmill.plans.daily_jobs import JOB_CODES
 from fundmill.plans.load import Load
 from fundmill.plans.silver import TRANSACTION
-from fundmill.warehouse.scratch import materialize
 
 
 def _with_actions(table: SilverTable, prepared: DataFrame) -> DataFrame:
@@ -53,7 +53,7 @@ def backfill(load: Load, table: SilverTable) -> DataFrame:
         acted = _with_actions(table, skew_join(prepared, batches.drop("rows_raw"), "_batch_id", "left"))
         written = silver_load.sort_out(change, run, table, acted, routes={"superseded": "NOT _final"})
         final = written.accepted
-        change.replace(table.name, final.only(c for c in final.schema.names if c not in ("_action", "_final")))
+        change.replace(table.name, final.only(c for c in final.columns if c not in ("_action", "_final")))
         run.rows_inserted = final.row_count
 
     rejected = written.entries.read().select("_batch_id", "_bronze_record_id").distinct()

@@ -2,13 +2,14 @@
 
 from contextlib import ExitStack
 
+from fundmill.files.segment import Segment
 from fundmill.functions.hashing import row_hash
 from fundmill.functions.sql import aliased, literal
+from fundmill.operators.allocations import allocation_violations, warn_of_violations
 from fundmill.operators.joins import skew_join
 from fundmill.plans import gold
 from fundmill.plans.daily_jobs import JOB_CODES
-from fundmill.quality.allocations import allocation_violations, warn_of_violations
-from fundmill.warehouse.merge import Merged, append, missing_rows, upsert
+from fundmill.warehouse.merge import Merged, append, missing_rows, rebuild, upsert
 from fundmill.warehouse.runlog import Run, RunLog
 from fundmill.warehouse.store import Change, Warehouse
 
@@ -54,31 +55,35 @@ def merge_gold_table(change: Change, run: Run, table: gold.GoldTable) -> Merged
     return merged
 
 
-def rebuild_positions(warehouse: Warehouse, log: RunLog) -> Run:
+def rebuild_positions(log: RunLog) -> Run:
     """Replace the positions and their team allocations from the stored facts, both or neither."""
     summary, job_code = gold.POSITION, JOB_CODES[gold.POSITION]
+    # The bridge's run starts only once the positions are written, and both runs end after publication.
+    with ExitStack() as runs, log.warehouse.change(summary.name, summary.bridge) as change:
+        run = runs.enter_context(log.run(job_code, summary.name, "REBUILD"))
+        positions = _replace_positions(change, run, summary)
+        bridge_run = runs.enter_context(log.run(job_code, summary.bridge, "REBUILD"))
+        _replace_allocations(change, bridge_run, summary, positions)
+    return run
 
-    def stored_rows(table: str) -> int:
-        return warehouse.row_count(table) if warehouse.has(table) else 0
 
-    with ExitStack() as runs:
-        run = runs.enter_context(log.run(job_code, summary.name, "REBUILD"))
-        with warehouse.change(summary.name, summary.bridge) as change:
-            surrogates = [parent.surrogate for parent in summary.facts.parents]
-            summed = gold.summarize_positions(warehouse.read(summary.facts.name), *surrogates)
-            numbered = summed.selectExpr("monotonically_increasing_id() + 1 AS position_fact_key", "*")
-            positions = change.replace(summary.name, numbered)
-            run.rows_read, run.rows_inserted = stored_rows(summary.facts.name), positions.row_count
-            run.rows_deleted = stored_rows(summary.name)
+def _replace_positions(change: Change, run: Run, summary: gold.Summary) -> Segment:
+    surrogates = [parent.surrogate for parent in summary.facts.parents]
+    summed = gold.summarize_positions(change.warehouse.read(summary.facts.name), *surrogates)
+    positions = rebuild(change, summary.name, summed, [*gold.POSITION_GRAIN, *surrogates], "position_fact_key")
+    _count_rebuild(change.warehouse, run, change.warehouse.row_count(summary.facts.name), positions)
+    return positions
 
-            bridge_run = runs.enter_context(log.run(job_code, summary.bridge, "REBUILD"))
-            team = [gold.TEAM.surrogate, *gold.TEAM.keys]
-            teams = warehouse.read(summary.securities.name).selectExpr("security_key", *team)
-            allocated = skew_join(positions.read(), teams, "security_key")
-            bridge = change.replace(
-                summary.bridge, allocated.selectExpr("position_fact_key", *team, gold.WHOLE_ALLOCATION)
-            )
-            bridge_run.rows_read, bridge_run.rows_inserted = positions.row_count, bridge.row_count
-            bridge_run.rows_deleted = stored_rows(summary.bridge)
-            bridge_run.note = warn_of_violations(allocation_violations(bridge.read(), ["position_fact_key"]).count())
-    return run
+
+def _replace_allocations(change: Change, run: Run, summary: gold.Summary, positions: Segment) -> None:
+    team = [gold.TEAM.surrogate, *gold.TEAM.keys]
+    teams = change.warehouse.read(summary.securities.name).selectExpr("security_key", *team)
+    allocated = skew_join(positions.read(), teams, "security_key")
+    bridge = change.replace(summary.bridge, allocated.selectExpr("position_fact_key", *team, gold.WHOLE_ALLOCATION))
+    _count_rebuild(change.warehouse, run, positions.row_count, bridge)
+    run.note = warn_of_violations(allocation_violations(bridge.read(), ["position_fact_key"]).count(), "positions")
+
+
+def _count_rebuild(warehouse: Warehouse, run: Run, rows_read: int, written: Segment) -> None:
+    run.rows_read, run.rows_inserted = rows_read, written.row_count
+    run.rows_deleted = warehouse.row_count(run.target_table) if warehouse.has(run.target_table) else 0

@@ -19,7 +19,7 @@ from fundmill.plans.gold_load import merge_gold_table, rebuild_positions
 from fundmill.plans.silver import SILVER_TABLES
 from fundmill.plans.tables import DerivedTables
 from fundmill.sources.raw import ALL_ROWS, RawSource
-from fundmill.warehouse.merge import upsert
+from fundmill.warehouse.merge import CHANGED_SINCE, upsert
 from fundmill.warehouse.runlog import Run, RunLog
 from fundmill.warehouse.store import Warehouse
 
@@ -46,7 +46,8 @@ class Load:
     """Loads tables from a raw source into a warehouse, logging a run for each.
 
     Loading is idempotent, so a failed load can simply be started again. Given the same ``load_id``,
-    it also skips the tables that the earlier attempt finished.
+    it also skips the tables that the earlier attempt finished. An old batch that is loaded again never
+    overwrites what later ones stored.
     """
 
     def __init__(self, raw: RawSource, warehouse: Warehouse, load_id: str | None = None):
@@ -112,7 +113,7 @@ class Load:
 
     def _load(self, table: Table, raw_rows: str) -> Loaded:
         if isinstance(table, Summary):
-            return Loaded(rebuild_positions(self.warehouse, self.log))
+            return Loaded(rebuild_positions(self.log))
         with self.log.change(JOB_CODES[table], table.name, "MERGE") as (change, run):
             if isinstance(table, GoldTable):
                 merged = merge_gold_table(change, run, table)
@@ -120,7 +121,7 @@ class Load:
                 records = latest_records(table, self.raw.read(table.source).where(raw_rows))
                 prepared = silver_load.prepare(table, records, self.read_silver, run)
                 accepted = silver_load.sort_out(change, run, table, prepared).accepted
-                merged = upsert(change, table.name, accepted, list(table.keys))
+                merged = upsert(change, table.name, accepted, list(table.keys), update_when=CHANGED_SINCE)
                 run.rows_inserted, run.rows_updated = merged.inserted, merged.updated
         return Loaded(run, merged and merged.actions)
 

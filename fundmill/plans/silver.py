@@ -6,7 +6,7 @@ from fundmill.functions.parsing import as_date, as_decimal, as_integer, as_times
 from fundmill.functions.sql import one_of
 from fundmill.functions.text import code, enterprise_key, is_blank, trimmed, trimmed_or_null
 from fundmill.operators.conform import Rule, SilverTable, found
-from fundmill.securities.assembly import IDENTIFIER_COLUMNS, MATCH_GRADE
+from fundmill.plans.security_assembly import IDENTIFIER_COLUMNS, MATCH_GRADE
 from fundmill.sources import schemas
 
 # The kinds of security that the firm may hold.

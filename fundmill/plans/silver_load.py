@@ -8,8 +8,8 @@ from fundmill.functions.hashing import row_hash
 from fundmill.functions.sql import literal
 from fundmill.operators.conform import LATEST_FIRST, SilverTable, examine
 from fundmill.operators.dedup import first_per_key
+from fundmill.plans.security_assembly import MATCH_GRADE, MATCH_ORIGIN, assemble
 from fundmill.plans.silver import MARKET_SECURITY, SECURITY
-from fundmill.securities.assembly import MATCH_GRADE, MATCH_ORIGIN, assemble
 from fundmill.warehouse.quarantine import Sorted, set_rejects_aside
 from fundmill.warehouse.runlog import Run
 from fundmill.warehouse.store import Change

@@ -10,11 +10,13 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fundmill.files.scratch import materialize
 from fundmill.functions.sql import aliased, literal
 from fundmill.operators.conform import SilverTable, examine, latest_records, valid_rows
 from fundmill.operators.joins import skew_join
 from fundmill.operators.sets import union_all
 from fundmill.plans import gold
+from fundmill.plans.security_assembly import IDENTIFIER_COLUMNS, MATCH_GRADE, assemble
 from fundmill.plans.silver import (
     ENTITY,
     MARKET_SECURITY,
@@ -25,10 +27,8 @@ from fundmill.plans.silver import (
     TRANSACTION,
     published_columns,
 )
-from fundmill.securities.assembly import IDENTIFIER_COLUMNS, MATCH_GRADE, assemble
 from fundmill.sources.raw import RawSource
 from fundmill.warehouse.quarantine import ENTRY_KEY, QUARANTINE
-from fundmill.warehouse.scratch import materialize
 from fundmill.warehouse.store import Warehouse
 
 

@@ -1,42 +1,14 @@
-"""Checks that the shares in which a position is allocated to teams add up to 1. They only warn."""
+"""Checking allocations of positions to teams that change over time."""
 
-import logging
-from collections.abc import Sequence
 from decimal import Decimal
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from fundmill.functions.sql import literal
+from fundmill.files.scratch import materialize
+from fundmill.operators.allocations import TOLERANCE, misses_one, warn_of_violations
 from fundmill.operators.timelines import as_of_join, running_totals, totals_in_force
 from fundmill.plans.gold import POSITION_GRAIN
 from fundmill.plans.silver import ENTITY, TEAM
-from fundmill.warehouse.scratch import materialize
-
-TOLERANCE = Decimal("0.001")
-
-logger = logging.getLogger(__name__)
-
-
-def _misses_one(tolerance: Decimal) -> str:
-    return f"abs(total_allocation - 1) > {literal(tolerance)}"
-
-
-def warn_of_violations(count: int) -> str | None:
-    """Log a warning if any positions are misallocated, and return its text."""
-    if not count:
-        return None
-    message = f"The team allocations of {count} positions do not add up to 1"
-    logger.warning(message)
-    return message
-
-
-def allocation_violations(
-    allocations: DataFrame, position_key: Sequence[str], tolerance: Decimal = TOLERANCE
-) -> DataFrame:
-    """The positions whose rows' ``allocation_pct`` miss 1, with their ``total_allocation``."""
-    totals = allocations.groupBy(*position_key).agg(F.expr("sum(allocation_pct) AS total_allocation"))
-    return totals.where(_misses_one(tolerance))
 
 
 def check_dated_allocations(positions: DataFrame, shares: DataFrame, tolerance: Decimal = TOLERANCE) -> DataFrame:
@@ -53,6 +25,6 @@ def check_dated_allocations(positions: DataFrame, shares: DataFrame, tolerance:
         ENTITY.key, "day", "team_count", "CAST(total AS DECIMAL(18, 4)) AS total_allocation"
     )
     allocated = as_of_join(positions.selectExpr(*POSITION_GRAIN), "as_of_date", timeline, [ENTITY.key])
-    violations = materialize(allocated.where(f"team_count > 0 AND {_misses_one(tolerance)}"), "misallocated")
-    warn_of_violations(violations.row_count)
+    violations = materialize(allocated.where(f"team_count > 0 AND {misses_one(tolerance)}"), "misallocated")
+    warn_of_violations(violations.row_count, "positions")
     return violations.read()

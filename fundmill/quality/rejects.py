@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 
 from fundmill.commands import command
 from fundmill.defaults import PERIOD_START, REPORTING_DATE
+from fundmill.files.scratch import materialize
 from fundmill.functions.dates import utc_date
-from fundmill.functions.sql import literal, one_of
+from fundmill.functions.sql import ddl, literal, one_of
 from fundmill.operators.conform import SilverTable, latest_records
 from fundmill.plans import silver, silver_load
 from fundmill.plans.daily_jobs import JOB_CODES
@@ -21,11 +22,10 @@ from fundmill.plans.load import Load
 from fundmill.plans.tables import open_tables
 from fundmill.session import in_parallel
 from fundmill.sources.raw import in_batch, ingested_before
-from fundmill.sources.schemas import text_schema
+from fundmill.sources.schemas import text_columns
 from fundmill.warehouse.merge import DELIVERED_LATER, upsert
 from fundmill.warehouse.quarantine import ENTRY_COLUMNS, QUARANTINE, resolve_entries
 from fundmill.warehouse.runlog import RunLog
-from fundmill.warehouse.scratch import materialize
 from fundmill.warehouse.store import Warehouse
 
 STEWARD_JOB = "STEWARDSHIP"
@@ -129,7 +129,7 @@ def retry_rejects(load: Load, table: SilverTable) -> DataFrame:
         )
         records = (
             pending.dropDuplicates(["_bronze_record_id"])
-            .withColumn("payload", F.from_json("raw_payload", text_schema(*table.source.payload)))
+            .withColumn("payload", F.from_json("raw_payload", ddl(text_columns(*table.source.payload))))
             .selectExpr("_bronze_record_id AS _record_id", "_batch_id", "_ingested_at", "payload.*")
         )
         retried = materialize(silver_load.prepare(table, records, load.read_silver, run), "retried").read()

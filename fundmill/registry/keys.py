@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundmill.commands import command
+from fundmill.files.scratch import materialize
 from fundmill.functions.parsing import json_strings
 from fundmill.functions.sql import literal, one_of, quoted
 from fundmill.functions.text import replace_prefix
@@ -11,7 +12,6 @@ from fundmill.operators.joins import skew_join
 from fundmill.operators.sets import union_all
 from fundmill.sources import schemas
 from fundmill.sources.raw import RawSource, read_input
-from fundmill.warehouse.scratch import materialize
 
 # The firm's own systems. The market vendor's ids are matched, not translated.
 TRANSLATED_TABLES = (schemas.ENTERPRISE, schemas.ENTITIES, schemas.ASSETS, schemas.SECURITIES, schemas.TRANSACTIONS)
@@ -58,8 +58,7 @@ def crosswalk_translate_keys(spark: SparkSession, raw_dir: str, registry_dir: st
     its values are counted before they meet the rules.
     """
     text_columns = {
-        table: [column.name for column in table.schema if column.dataType.typeName() == "string"]
-        for table in TRANSLATED_TABLES
+        table: [name for name, sql_type in table.columns.items() if sql_type == "string"] for table in TRANSLATED_TABLES
     }
     is_text_column = " OR ".join(
         f"raw_table = {literal(table.name)} AND {one_of('raw_column', columns)}"

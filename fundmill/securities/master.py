@@ -9,9 +9,9 @@ from fundmill.defaults import PERIOD_START
 from fundmill.operators.diff import snapshot_diff
 from fundmill.operators.joins import skew_join
 from fundmill.operators.matching import IDENTIFIER, candidate_counts, identifiers, level_name
+from fundmill.plans.security_assembly import IDENTIFIER_COLUMNS, LEVELS, with_best_match
 from fundmill.plans.silver import MARKET_SECURITY, SECURITY
 from fundmill.plans.tables import DerivedTables, open_tables
-from fundmill.securities.assembly import IDENTIFIER_COLUMNS, LEVELS, with_best_match
 from fundmill.session import in_parallel
 from fundmill.sources.raw import RawSource, ingested_before
 from fundmill.warehouse.store import Warehouse

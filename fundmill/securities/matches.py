@@ -11,9 +11,9 @@ from fundmill.operators.graph import connected_components
 from fundmill.operators.joins import skew_join
 from fundmill.operators.matching import IDENTIFIER, candidate_pairs, identifiers, level_name
 from fundmill.operators.ordering import rank_in_chunks, with_range_number
+from fundmill.plans.security_assembly import IDENTIFIER_COLUMNS, LEVELS
 from fundmill.plans.silver import MARKET_SECURITY, SECURITY, TRANSACTION
 from fundmill.plans.tables import open_tables
-from fundmill.securities.assembly import IDENTIFIER_COLUMNS, LEVELS
 
 _MATCHED_ON = (*IDENTIFIER_COLUMNS, "security_type")
 

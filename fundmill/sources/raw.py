@@ -7,9 +7,9 @@ from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fundmill.functions.sql import literal
+from fundmill.files.control import is_file
+from fundmill.functions.sql import ddl, literal
 from fundmill.sources.schemas import RawTable
-from fundmill.warehouse.files import is_file
 from fundmill.warehouse.store import Warehouse
 
 ALL_ROWS = "true"
@@ -63,7 +63,7 @@ class RawSource:
         if self._landed.has(table.bronze_name):
             rows = self._landed.read(table.bronze_name)
         else:
-            rows = self.spark.read.schema(table.schema).parquet(f"{self.folder}/{table.name}.parquet")
+            rows = self.spark.read.schema(ddl(table.columns)).parquet(f"{self.folder}/{table.name}.parquet")
         return rows if self.condition == ALL_ROWS else rows.where(self.condition)
 
     def read_as_stored(self, table: RawTable) -> DataFrame:
@@ -79,4 +79,4 @@ class RawSource:
             # A stream follows a directory or a pattern, so a single file is named by a pattern.
             path = f"{self.folder}/{{{table.name}}}.parquet"
         reader = self.spark.readStream.options(maxBytesPerTrigger=max_bytes_per_trigger, maxFileAge="36500d")
-        return reader.schema(table.schema).parquet(path).where(self.condition)
+        return reader.schema(ddl(table.columns)).parquet(path).where(self.condition)

@@ -2,20 +2,12 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql.types import StringType, StructField, StructType, TimestampType
+_INGEST_COLUMNS = {"_record_id": "string", "_batch_id": "string", "_ingested_at": "timestamp", "_source_file": "string"}
 
 
-def text_schema(*columns: str) -> StructType:
-    """A schema of nullable text columns."""
-    return StructType([StructField(column, StringType()) for column in columns])
-
-
-_INGEST_FIELDS = (
-    StructField("_record_id", StringType()),
-    StructField("_batch_id", StringType()),
-    StructField("_ingested_at", TimestampType()),
-    StructField("_source_file", StringType()),
-)
+def text_columns(*names: str) -> dict[str, str]:
+    """Column names, each with the SQL type of text."""
+    return dict.fromkeys(names, "string")
 
 
 @dataclass(frozen=True)
@@ -32,9 +24,9 @@ class RawTable:
         return f"bronze.{self.name}"
 
     @property
-    def schema(self) -> StructType:
-        """Four columns that describe the delivery, then the payload."""
-        return StructType([*_INGEST_FIELDS, *text_schema(*self.payload)])
+    def columns(self) -> dict[str, str]:
+        """The declared schema: four columns that describe the delivery, then the payload."""
+        return {**_INGEST_COLUMNS, **text_columns(*self.payload)}
 
     @property
     def delivered_columns(self) -> tuple[str, ...]:
@@ -42,14 +34,14 @@ class RawTable:
         return ("_record_id", "_batch_id", *self.payload)
 
 
-def _columns(names: str) -> tuple[str, ...]:
+def _names(names: str) -> tuple[str, ...]:
     return tuple(names.split())
 
 
 ENTERPRISE = RawTable(
     "src_enterprise_raw",
     source_system_id=1,
-    payload=_columns("""
+    payload=_names("""
         _record_type
         investment_team_id team_name team_short_name start_date stop_date
         portfolio_group_id pg_name pg_short_name pg_description pg_team_ref vintage_year strategy
@@ -60,7 +52,7 @@ ENTERPRISE = RawTable(
 ENTITIES = RawTable(
     "src_entity_mgmt_raw",
     source_system_id=2,
-    payload=_columns("""
+    payload=_names("""
         _record_type
         entity_id entity_name entity_short_name entity_legal_name entity_type entity_status
         incorporation_jurisdiction incorporation_date
@@ -70,7 +62,7 @@ ENTITIES = RawTable(
 ASSETS = RawTable(
     "src_asset_mgmt_raw",
     source_system_id=3,
-    payload=_columns("""
+    payload=_names("""
         asset_id asset_name asset_short_name asset_legal_name asset_type asset_subtype asset_status
         location_country location_region acquisition_date
         last_valuation_date last_valuation_amount last_valuation_currency
@@ -79,7 +71,7 @@ ASSETS = RawTable(
 SECURITIES = RawTable(
     "src_security_mgmt_raw",
     source_system_id=4,
-    payload=_columns("""
+    payload=_names("""
         security_id security_type security_group security_name security_status
         team_ref entity_ref asset_ref bank_loan_id cusip isin ticker
     """),
@@ -87,7 +79,7 @@ SECURITIES = RawTable(
 TRANSACTIONS = RawTable(
     "src_txn_mgmt_raw",
     source_system_id=5,
-    payload=_columns("""
+    payload=_names("""
         transaction_id portfolio_id entity_id security_id as_of_date
         transaction_type transaction_category transaction_status
         amount_portfolio amount_local amount_usd fx_rate quantity order_id order_date order_status
@@ -96,7 +88,7 @@ TRANSACTIONS = RawTable(
 MARKET = RawTable(
     "src_ws_online_raw",
     source_system_id=6,
-    payload=_columns("""
+    payload=_names("""
         _record_type
         wso_security_id security_type security_name bank_loan_id cusip isin ticker
         exchange currency wso_status last_updated

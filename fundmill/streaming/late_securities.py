@@ -4,12 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundmill.commands import command
+from fundmill.files.segment import write_segment
 from fundmill.operators.joins import skew_join
 from fundmill.plans.silver import SECURITY, TRANSACTION
 from fundmill.sources.raw import RawSource
-from fundmill.streaming.follow import MICRO_BATCH_BYTES, follow
+from fundmill.warehouse.follow import MICRO_BATCH_BYTES, follow
 from fundmill.warehouse.merge import upsert
-from fundmill.warehouse.segment import write_segment
 from fundmill.warehouse.store import Warehouse
 
 HELD_TRANSACTIONS = "silver.held_transactions"

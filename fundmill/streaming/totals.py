@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundmill.commands import command
+from fundmill.files.segment import write_segment
 from fundmill.functions.dates import utc_date
 from fundmill.functions.parsing import as_date
 from fundmill.operators.conform import LATEST_FIRST, valid_rows
@@ -12,9 +13,8 @@ from fundmill.plans.load import Load
 from fundmill.plans.silver import PORTFOLIO, TRANSACTION
 from fundmill.sources.raw import RawSource
 from fundmill.streaming.conform import parent_reader
-from fundmill.streaming.follow import MICRO_BATCH_BYTES, follow
+from fundmill.warehouse.follow import MICRO_BATCH_BYTES, follow
 from fundmill.warehouse.merge import DELIVERED_LATER, near_keys, upsert
-from fundmill.warehouse.segment import write_segment
 from fundmill.warehouse.store import Change, Warehouse
 
 PORTFOLIO_TOTALS = "gold.portfolio_daily_totals"
@@ -138,5 +138,5 @@ def stream_delivery_monitor(
             days = write_segment(changed_days, warehouse.new_folder(DELIVERY_MONITOR))
             upsert(change, DELIVERY_MONITOR, days, ["ingest_date"], update_when="true")
 
-    follow(daily, warehouse, DELIVERY_MONITOR, store, interval, output_mode="update")
+    follow(daily, warehouse, DELIVERY_MONITOR, store, interval, output_mode="update", max_state_partitions=8)
     return warehouse.read(DELIVERY_MONITOR)

@@ -1,14 +1,17 @@
 """Running a stream into a warehouse."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from fundmill.warehouse.store import Warehouse
 
 # A backlog is taken in micro-batches of about this size, so that a failure repeats little work.
 MICRO_BATCH_BYTES = 256 * 2**30
 
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 
 def follow(
     stream: DataFrame,
@@ -17,21 +20,38 @@ def follow(
     store: Callable[[DataFrame], None],
     interval: str | None = None,
     output_mode: str = "append",
+    max_state_partitions: int | None = None,
 ) -> None:
     """Pass each micro-batch to ``store``, until the stream is drained or, with an interval, stopped.
 
     Progress is checkpointed inside the warehouse under ``name``. The last micro-batch is offered
-    again after a crash, so ``store`` must publish in one change and be idempotent.
+    again after a crash, so ``store`` must publish in one change and be idempotent. A stream with little
+    state can limit the partitions it is kept in, each of which costs a file per micro-batch.
     """
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    query = (
+    writer = (
         stream.writeStream.foreachBatch(lambda rows, _: store(rows))
         .outputMode(output_mode)
         .option("checkpointLocation", f"{warehouse.root}/_checkpoints/{name}")
         .trigger(**trigger)
-        .start()
     )
+    # The query takes a copy of the session's settings when it starts.
+    with _shuffle_partitions_at_most(stream.sparkSession, max_state_partitions):
+        query = writer.start()
     try:
         query.awaitTermination()
     finally:
         query.stop()
+
+
+@contextmanager
+def _shuffle_partitions_at_most(spark: SparkSession, limit: int | None) -> Iterator[None]:
+    usual = int(spark.conf.get(_SHUFFLE_PARTITIONS))
+    if limit is None or usual <= limit:
+        yield
+        return
+    spark.conf.set(_SHUFFLE_PARTITIONS, limit)
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_PARTITIONS, usual)

@@ -6,13 +6,15 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fundmill.files.scratch import materialize
+from fundmill.files.segment import Segment, write_routed, write_segment
 from fundmill.functions.sql import aliased
-from fundmill.warehouse.scratch import materialize
-from fundmill.warehouse.segment import Segment, write_routed, write_segment
 from fundmill.warehouse.store import Change, Warehouse
 
+# Conditions under which an offered row overwrites the stored one.
 CONTENT_DIFFERS = "new._row_hash <> old._row_hash"
 DELIVERED_LATER = "(new._ingested_at, new._bronze_record_id) > (old._ingested_at, old._bronze_record_id)"
+CHANGED_SINCE = f"{CONTENT_DIFFERS} AND ({DELIVERED_LATER} OR new._bronze_record_id = old._bronze_record_id)"
 
 # Up to this many counted keys are sent to every executor, to spare a stored table its shuffle.
 MAX_BROADCAST_KEYS = 1_000_000
@@ -109,6 +111,18 @@ def append(change: Change, table: str, rows: DataFrame | Segment, surrogate: str
     return change.append(table, rows).row_count
 
 
+def rebuild(change: Change, table: str, rows: DataFrame, keys: Sequence[str], surrogate: str) -> Segment:
+    """Replace a table's rows. A key that it held before keeps its ``surrogate``; others get unused ones."""
+    warehouse, columns, number = change.warehouse, rows.columns, _unused_key(change, table)
+    if warehouse.has(table):
+        rows = rows.join(warehouse.read(table).selectExpr(*keys, surrogate), list(keys), "left")
+        number = f"coalesce({surrogate}, {number})"
+    numbered = rows.selectExpr(f"{number} AS {surrogate}", *columns)
+    written = write_segment(numbered, warehouse.new_folder(table), last_key=f"max({surrogate})")
+    _remember_last_key(change, table, written)
+    return change.replace(table, written)
+
+
 def near_keys(stored: DataFrame, rows: DataFrame | Segment, keys: Sequence[str]) -> DataFrame:
     """At least those stored rows that share a key with ``rows``.
 

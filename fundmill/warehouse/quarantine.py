@@ -5,10 +5,10 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from fundmill.files.segment import Segment, write_routed
 from fundmill.functions.sql import literal, mapped
 from fundmill.warehouse.merge import append_missing
 from fundmill.warehouse.runlog import Run
-from fundmill.warehouse.segment import Segment, write_routed
 from fundmill.warehouse.store import Change
 
 QUARANTINE = "silver.quarantine"

@@ -8,20 +8,19 @@ from datetime import UTC, datetime
 from uuid import uuid4
 
 from pyspark.sql import DataFrame
-from pyspark.sql.types import StructType
 
-from fundmill.functions.sql import literal
+from fundmill.files.control import ControlFolder
+from fundmill.files.segment import scan
+from fundmill.functions.sql import ddl, literal
 from fundmill.operators.dedup import first_per_key
-from fundmill.warehouse.files import ControlFolder
-from fundmill.warehouse.segment import scan
 from fundmill.warehouse.store import Change, Warehouse
 
-_SCHEMA = """
-    run_id STRING, job_code STRING, target_layer STRING, target_table STRING, operation STRING,
-    rows_read BIGINT, rows_inserted BIGINT, rows_updated BIGINT, rows_deleted BIGINT,
-    rows_rejected BIGINT, rows_quarantined BIGINT, start_time TIMESTAMP, end_time TIMESTAMP,
-    status STRING, error_message STRING, executed_by STRING, load_id STRING, note STRING
-"""
+_COLUMNS = {
+    **dict.fromkeys(("run_id", "job_code", "target_layer", "target_table", "operation"), "string"),
+    **{f"rows_{what}": "bigint" for what in ("read", "inserted", "updated", "deleted", "rejected", "quarantined")},
+    **dict.fromkeys(("start_time", "end_time"), "timestamp"),
+    **dict.fromkeys(("status", "error_message", "executed_by", "load_id", "note"), "string"),
+}
 
 
 @dataclass
@@ -93,8 +92,8 @@ class RunLog:
     def read(self) -> DataFrame:
         """One row per run, in its latest state."""
         if self.is_empty():
-            return scan(self.spark, StructType.fromDDL(_SCHEMA), [])
-        events = self.spark.read.json(self._events.path, _SCHEMA, recursiveFileLookup=True)
+            return scan(self.spark, _COLUMNS, [])
+        events = self.spark.read.json(self._events.path, ddl(_COLUMNS), recursiveFileLookup=True)
         return first_per_key(events, ["run_id"], "status = 'SUCCEEDED' DESC, end_time DESC NULLS LAST")
 
     def abandon(self, runs: DataFrame, now: datetime, message: str) -> None:

@@ -11,20 +11,19 @@ that hides the earlier rows with the same key, until patches have grown enough t
 
 import json
 import threading
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field, replace
 from typing import Any
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
+from fundmill.files.control import ControlFolder
+from fundmill.files.scratch import scratch_folder
+from fundmill.files.segment import Segment, scan, write_segment
 from fundmill.operators.dedup import first_per_key
 from fundmill.operators.sets import union_all
-from fundmill.warehouse.files import ControlFolder
-from fundmill.warehouse.scratch import scratch_folder
-from fundmill.warehouse.segment import Segment, scan, write_segment
 
 # Patches are combined beyond this number, and folded into the table beyond this share of its rows.
 MAX_PATCHES = 16
@@ -45,7 +44,7 @@ class ConcurrentChangeError(RuntimeError):
 class _Table:
     """A catalog entry. ``base`` and ``patches`` map folders below the root to their row counts."""
 
-    schema: dict
+    columns: dict[str, str]
     base: dict[str, int] = field(default_factory=dict)
     patches: dict[str, int] = field(default_factory=dict)
     keys: Sequence[str] = ()
@@ -111,9 +110,16 @@ class Warehouse:
         change = Change(self)
         yield change
         with _publishing:
+            # An attempt fails only if another process has just taken the next number.
             while not self._publish(change, owned, started_from):
                 continue
 
+    def create_if_missing(self, table: str, columns: Mapping[str, str]) -> None:
+        """Publish an empty table with these columns and SQL types, unless it exists."""
+        if not self.has(table):
+            with self.change() as change:
+                change.append(table, Segment(self.spark, self.new_folder(table), dict(columns), 0))
+
     def replace(self, table: str, rows: DataFrame) -> DataFrame:
         """Publish rows as a table's whole content and return the stored table."""
         with self.change(table) as change:
@@ -136,7 +142,10 @@ class Warehouse:
         number = current.number + 1
         owned_in = {**current.owned_in, **dict.fromkeys(owned, number)}
         following = _Catalog(number, tables, owned_in, {**current.marks, **change.marks})
-        return self._catalogs.create(f"{number:012}.json", json.dumps(asdict(following)))
+        if not self._catalogs.create(f"{number:012}.json", json.dumps(asdict(following))):
+            return False
+        self._last_seen = following
+        return True
 
     def _catalog(self) -> _Catalog:
         catalog = self._last_seen
@@ -158,19 +167,18 @@ class Warehouse:
 
     def _patches(self, entry: _Table) -> DataFrame:
         """The last patch of every patched key."""
-        schema = StructType.fromJson(entry.schema).add("_deleted", "boolean")
-        patches = [scan(self.spark, schema, [path]) for path in self._paths(entry.patches)]
+        columns = {**entry.columns, "_deleted": "boolean"}
+        patches = [scan(self.spark, columns, [path]) for path in self._paths(entry.patches)]
         if len(patches) == 1:
             return patches[0]
         numbered = union_all(patch.selectExpr("*", f"{number} AS _patch") for number, patch in enumerate(patches))
         return first_per_key(numbered, entry.keys, "_patch DESC").drop("_patch")
 
     def _rows(self, entry: _Table) -> DataFrame:
-        schema = StructType.fromJson(entry.schema)
-        base = scan(self.spark, schema, self._paths(entry.base))
+        base = scan(self.spark, entry.columns, self._paths(entry.base))
         if not entry.patches:
             return base
-        patched_keys = scan(self.spark, schema, self._paths(entry.patches)).selectExpr(*entry.keys)
+        patched_keys = scan(self.spark, entry.columns, self._paths(entry.patches)).selectExpr(*entry.keys)
         patched = self._patches(entry).where("_deleted IS NOT TRUE").drop("_deleted")
         return patched.unionByName(base.join(patched_keys, list(entry.keys), "left_anti"))
 
@@ -186,7 +194,7 @@ class Change:
     def replace(self, table: str, rows: DataFrame | Segment) -> Segment:
         """Make the rows the table's whole content."""
         segment = self._written(table, rows)
-        self.edits.append((table, lambda _: _Table(segment.schema.jsonValue(), self._listed(segment))))
+        self.edits.append((table, lambda _: _Table(segment.columns, self._listed(segment))))
         return segment
 
     def append(self, table: str, rows: DataFrame | Segment) -> Segment:
@@ -194,7 +202,7 @@ class Change:
         segment = self._written(table, rows)
 
         def edit(entry: _Table | None) -> _Table:
-            entry = entry or _Table(segment.schema.jsonValue())
+            entry = entry or _Table(segment.columns)
             return replace(entry, base={**entry.base, **self._listed(segment)})
 
         self.edits.append((table, edit))

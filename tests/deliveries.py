@@ -106,9 +106,11 @@ class RawFolder:
             self._write(table, rows)
 
     def _write(self, table: RawTable, rows: list[dict]) -> None:
-        types = {name: pa.string() for name in table.schema.names} | {"_ingested_at": pa.timestamp("us", "UTC")}
-        file = f"{self.path}/{table.name}.parquet/{next(self._numbers):04}.parquet"
-        pq.write_table(pa.Table.from_pylist(rows, pa.schema(types)), file)
+        types = {name: pa.string() for name in table.columns} | {"_ingested_at": pa.timestamp("us", "UTC")}
+        # Hidden until it is complete, because a stream may be watching.
+        draft = Path(self.path, f"{table.name}.parquet", ".draft")
+        pq.write_table(pa.Table.from_pylist(rows, pa.schema(types)), draft)
+        draft.rename(draft.with_name(f"{next(self._numbers):04}.parquet"))
 
 
 def moment(text: str) -> datetime:

@@ -1,6 +1,7 @@
 """Every job and report whose result plain SQL can state, compared with that SQL on odd tables."""
 
 import inspect
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -15,7 +16,7 @@ COMMANDS = all_commands()
 STATED = sorted(COMMANDS.keys() & statements().keys())
 REPORTS = [name for name in STATED if "data_dir" in inspect.signature(COMMANDS[name]).parameters]
 
-# Columns whose values are open, so that SQL cannot state them.
+# Like surrogate keys, these have values that SQL cannot state.
 FREE_TEXT = {"raw_payload", "failure_detail"}
 
 
@@ -31,13 +32,26 @@ def loaded_dir(spark, odd_dir, tmp_path_factory) -> str:
     return folder
 
 
+@pytest.fixture(scope="module")
+def results(spark, odd_dir, request):
+    """The results of the selected commands, which run a few at a time because each leaves cores idle."""
+
+    def result(name: str):
+        rows = COMMANDS[name](spark, odd_dir)
+        surrogates = [column for column, kind in rows.dtypes if column.endswith("_key") and kind == "bigint"]
+        return rows.drop(*surrogates, *FREE_TEXT).toArrow()
+
+    selected = [test.callspec.params["name"] for test in request.session.items if "results" in test.fixturenames]
+    pool = ThreadPoolExecutor(4)
+    yield {name: pool.submit(result, name) for name in selected}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", STATED)
-def test_result_equals_plain_sql(name, spark, odd_dir, database):
+def test_result_equals_plain_sql(name, results, database):
     expected = database.sql(plain_sql(name)).to_arrow_table()
-    actual = COMMANDS[name](spark, odd_dir)
-    surrogates = {column for column, kind in actual.dtypes if column.endswith("_key") and kind == "bigint"}
     assert expected.num_rows > 0
-    assert_same_rows(actual.drop(*surrogates, *FREE_TEXT), expected)
+    assert_same_rows(results[name].result(), expected)
 
 
 @pytest.mark.parametrize("name", REPORTS)

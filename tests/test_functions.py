@@ -45,7 +45,7 @@ def test_reading_raw_text(kind, frame):
 def test_json_lists_give_their_different_strings(frame):
     expected = {
         '["a", null, "a", " A"]': ["a", " A"],
-        **dict.fromkeys(['["a', '"a"', '{"a": 1}', "null", "", None], []),
+        **dict.fromkeys(['["a', '["a"] x', '["a"]]', '["a"], ["b"]', '"a"', '{"a": 1}', "null", "", None], []),
     }
     assert dict(values(frame("x STRING", [(x,) for x in expected]), "x", parsing.json_strings("x"))) == expected
 

@@ -4,7 +4,7 @@ import pytest
 
 from fundmill.plans import gold, gold_load, silver, silver_load
 from fundmill.plans.backfill import backfill
-from fundmill.plans.conform_jobs import conform_asset, conform_transaction
+from fundmill.plans.conform_jobs import conform_asset, conform_security, conform_transaction
 from fundmill.plans.load import Load
 from fundmill.plans.load_jobs import full_load, load_status, position_summary_load, transaction_daily_load
 from fundmill.plans.period_loads import entity_dimension_reload, with_missed_corrections
@@ -22,14 +22,14 @@ def fail(*_):
     raise OSError("storage went away")
 
 
-def test_a_batch_merges_only_what_it_changes(spark, raw, warehouse):
+def test_a_batch_merges_only_what_it_changes_and_never_goes_back(spark, raw, warehouse):
     raw.deliver("2025-01-01", asset(1), asset(2), asset(3))
     raw.deliver(
         "2025-01-02", asset(1, asset_type=" land "), asset(2, asset_name="Pier"), asset(3, asset_name=""), asset(4)
     )
     first = conform_asset(spark, raw.path, warehouse.root, batch_id="2025-01-01")
-    for _ in range(2):
-        conform_asset(spark, raw.path, warehouse.root, batch_id="2025-01-02")
+    for batch in ("2025-01-02", "2025-01-02", "2025-01-01"):
+        conform_asset(spark, raw.path, warehouse.root, batch_id=batch)
 
     assert values(first, "asset_name") == ["Site 1", "Site 2", "Site 3"]
     assert values(warehouse.read(silver.ASSET.name), "src_asset_id", "asset_name", "_batch_id") == [
@@ -39,10 +39,17 @@ def test_a_batch_merges_only_what_it_changes(spark, raw, warehouse):
         ("SAM-A-4", "Site 4", "2025-01-02"),
     ]
     runs = values(RunLog(warehouse).read(), "start_time", "rows_read", "rows_inserted", "rows_updated", "rows_rejected")
-    assert [counts for _, *counts in runs] == [[3, 3, 0, 0], [4, 1, 1, 1], [4, 0, 0, 1]]
+    assert [counts for _, *counts in runs] == [[3, 3, 0, 0], [4, 1, 1, 1], [4, 0, 0, 1], [3, 0, 0, 0]]
     assert values(warehouse.read(QUARANTINE), "failed_rule", "_batch_id") == [("ASSET_NAME_NOT_EMPTY", "2025-01-02")]
 
 
+def test_new_market_data_updates_a_security_that_was_not_delivered_again(spark, raw, warehouse):
+    raw.deliver("2025-01-01", security(1, isin="I"))
+    conform_security(spark, raw.path, warehouse.root)
+    raw.deliver("2025-01-02", market_security(1, isin="I", cusip="C"))
+    assert values(conform_security(spark, raw.path, warehouse.root), "cusip", "match_status") == [("C", "MATCHED")]
+
+
 def test_rows_without_a_key_are_all_quarantined_and_decisions_on_them_last(spark, raw, warehouse):
     raw.deliver("2025-01-01", asset(1, asset_id="?"), asset(2, asset_id="?"), asset(3, asset_type=""))
     load = Load.between(spark, raw.path, warehouse.root)
@@ -99,8 +106,8 @@ def test_a_failed_load_stops_and_its_restart_finishes_the_rest(spark, raw, wareh
 
 def test_facts_are_only_appended_and_positions_replaced_all_or_nothing(spark, raw, warehouse, monkeypatch):
     raw.deliver("2025-01-01", *MASTERS, transaction(1, "100"))
-    position_summary_load(spark, raw.path, warehouse.root)
-    raw.deliver("2025-01-02", transaction(1, "150"), transaction(2, "5"))
+    (key,) = values(position_summary_load(spark, raw.path, warehouse.root), "position_fact_key")
+    raw.deliver("2025-01-02", transaction(1, "150"), transaction(2, "5"), transaction(3, "7", as_of_date="2020-01-01"))
     transaction_daily_load(spark, raw.path, warehouse.root, batch_id="2025-01-02")
     facts = values(
         with_missed_corrections(warehouse),
@@ -108,13 +115,14 @@ def test_facts_are_only_appended_and_positions_replaced_all_or_nothing(spark, ra
         "transaction_amount_usd",
         "missed_correction",
     )
-    assert [fact[1:] for fact in facts] == [(100, True), (5, False)]
+    assert facts[0][1:] == (100, True) and {fact[1:] for fact in facts[1:]} == {(5, False), (7, False)}
 
     with monkeypatch.context() as broken, pytest.raises(OSError, match="storage went away"):
         broken.setattr(gold_load, "allocation_violations", fail)
         position_summary_load(spark, raw.path, warehouse.root)
     assert values(StoredTables(warehouse).allocations(), "transaction_amount_usd") == [100]
-    assert values(position_summary_load(spark, "not read", warehouse.root), "transaction_amount_usd") == [105]
+    rebuilt = position_summary_load(spark, "not read", warehouse.root)
+    assert values(rebuilt, "transaction_amount_usd", f"sign(position_fact_key - {key})") == [(7, 1), (105, 0)]
 
 
 def test_the_mark_rises_only_after_a_stored_merge(spark, raw, warehouse, monkeypatch):

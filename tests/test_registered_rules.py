@@ -6,9 +6,10 @@ from decimal import Decimal
 import duckdb
 import pytest
 
+from fundmill.operators.allocations import allocation_violations
 from fundmill.operators.expectations import Expectation
 from fundmill.plain_sql import plain_sql
-from fundmill.quality.allocations import allocation_violations, check_dated_allocations
+from fundmill.quality.allocations import check_dated_allocations
 from fundmill.quality.registered_rules import (
     bronze_rule_results,
     enforce,

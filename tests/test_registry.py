@@ -1,15 +1,15 @@
 import json
 
 import pytest
-from pyspark.sql.types import StructType
 
 from fundmill.registry import definitions, lookups
-from fundmill.registry.changes import CHANGE_LOG, REJECTED_CHANGES, retire_from_registry, upsert_registry
+from fundmill.registry.changes import CHANGE_LOG, REJECTED_CHANGES, Decision, retire_from_registry, upsert_registry
 from fundmill.registry.definitions import CROSSWALK, EXTRACTION_FILTERS, JOB_STEPS, JOBS, KEYS, SOURCE_SYSTEMS
 from tests.comparing import values
 from tests.deliveries import moment
 
-MONDAY, TUESDAY = moment("2025-01-06"), moment("2025-01-07")
+MONDAY = Decision(moment("2025-01-06"))
+TUESDAY = Decision(moment("2025-01-07"), rationale="Sold off", approved_by="committee")
 
 
 @pytest.fixture
@@ -20,10 +20,10 @@ def systems(frame):
 
 
 @pytest.mark.parametrize("name", definitions.REGISTRIES)
-def test_definitions_name_only_their_own_columns(name, spark):
+def test_definitions_name_only_their_own_columns(name):
     registry = definitions.REGISTRIES[name]
     named = {*registry.natural_key, *registry.defaults, *registry.retired, *registry.preferred}
-    assert named <= set(StructType.fromDDL(registry.ddl).names)
+    assert named <= set(registry.columns)
     assert all(reference.parent.known_by for reference in registry.references)
 
 
@@ -36,13 +36,13 @@ def test_changes_by_name_are_resolved_applied_once_or_rejected(warehouse, frame)
         "from_key_name STRING, to_key_name STRING, mapping_type STRING, sent INT",
         [("id", "code", "1:1", 1), ("id", "code", "N:1", 2), ("code", "id", "1:N", 1), ("id", "gone", "1:1", 1)],
     )
-    first = upsert_registry(warehouse, CROSSWALK, changes, "sent DESC", MONDAY)
-    again = upsert_registry(warehouse, CROSSWALK, changes, "sent DESC", TUESDAY)
+    first = upsert_registry(warehouse, CROSSWALK, changes, MONDAY, "sent DESC")
+    again = upsert_registry(warehouse, CROSSWALK, changes, TUESDAY, "sent DESC")
 
     shown = "from_key_id", "to_key_id", "mapping_type", "mapping_confidence", "is_active", "action"
     assert values(first, *shown) == [(2, 3, "N:1", "EXACT", True, "INSERT"), (3, 2, "1:N", "EXACT", True, "INSERT")]
     assert values(again, "crosswalk_id", "from_key_id") == values(first, "crosswalk_id", "from_key_id")
-    assert values(again, "action", "created_at", "updated_at") == [("UPDATE", MONDAY, TUESDAY)] * 2
+    assert values(again, "action", "created_at", "updated_at") == [("UPDATE", MONDAY.made_at, TUESDAY.made_at)] * 2
     assert values(warehouse.read(REJECTED_CHANGES), "failed_column", "failed_name") == [("to_key_name", "gone")]
     assert values(warehouse.read(CHANGE_LOG), "action") == ["INSERT", "INSERT"]
 
@@ -53,25 +53,28 @@ def test_retiring_a_filter_keeps_it_and_logs_the_decision(warehouse, frame, syst
         "system_code STRING, filter_type STRING, filter_value STRING",
         [("ERP", "GROUP", "Ports"), ("ERP", "GROUP", "Farms")],
     )
-    upsert_registry(warehouse, EXTRACTION_FILTERS, filters, now=MONDAY)
+    upsert_registry(warehouse, EXTRACTION_FILTERS, filters, MONDAY)
     ports = filters.where("filter_value = 'Ports'")
     retired = retire_from_registry(warehouse, EXTRACTION_FILTERS, ports.union(ports), TUESDAY)
 
     assert values(retired, "filter_value", "is_active", "updated_at", "action") == [
-        ("Farms", True, MONDAY, "KEPT"),
-        ("Ports", False, TUESDAY, "RETIRE"),
+        ("Farms", True, MONDAY.made_at, "KEPT"),
+        ("Ports", False, TUESDAY.made_at, "RETIRE"),
     ]
-    assert values(retire_from_registry(warehouse, EXTRACTION_FILTERS, ports), "action") == ["KEPT", "UNCHANGED"]
-    (states,) = values(warehouse.read(CHANGE_LOG).where("action <> 'INSERT'"), "previous_state", "new_state")
+    again = retire_from_registry(warehouse, EXTRACTION_FILTERS, ports, TUESDAY)
+    assert values(again, "action") == ["KEPT", "UNCHANGED"]
+    logged = warehouse.read(CHANGE_LOG).where("action <> 'INSERT'")
+    assert values(logged, "rationale", "approved_by") == [("Sold off", "committee")]
+    (states,) = values(logged, "previous_state", "new_state")
     assert [json.loads(state)["is_active"] for state in states] == [True, False]
 
 
 def test_steps_are_deleted_and_their_ids_never_used_again(warehouse, frame):
     warehouse.replace(JOBS.name, frame("job_id BIGINT, job_code STRING, is_active BOOLEAN", [(1, "NIGHTLY", True)]))
     step = frame("job_code STRING, step_sequence BIGINT", [("NIGHTLY", 1)])
-    (first_id,) = values(upsert_registry(warehouse, JOB_STEPS, step), "step_id")
-    assert values(retire_from_registry(warehouse, JOB_STEPS, step)) == []
-    assert values(upsert_registry(warehouse, JOB_STEPS, step), "step_id") > [first_id]
+    (first_id,) = values(upsert_registry(warehouse, JOB_STEPS, step, MONDAY), "step_id")
+    assert values(retire_from_registry(warehouse, JOB_STEPS, step, MONDAY)) == []
+    assert values(upsert_registry(warehouse, JOB_STEPS, step, MONDAY), "step_id") > [first_id]
 
 
 def listed(rows, column: str) -> list:

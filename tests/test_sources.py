@@ -7,7 +7,7 @@ from datetime import date
 import pytest
 
 from fundmill.plans.conform_jobs import conform_asset
-from fundmill.registry.changes import upsert_registry
+from fundmill.registry.changes import Decision, upsert_registry
 from fundmill.registry.definitions import RETENTION_POLICIES
 from fundmill.sources.allow_list import extraction_filter_apply
 from fundmill.sources.databases import extract_database
@@ -76,7 +76,7 @@ def test_json_lands_unchanged_and_once(spark, warehouse, records, tmp_path):
         landed = land_files(spark, str(inbox), warehouse.root, ASSETS.name)
 
     assert values(landed, *COLUMNS) == records
-    assert landed.schema.simpleString() == ASSETS.schema.simpleString()
+    assert landed.dtypes == list(ASSETS.columns.items())
     assert landed.where("_source_file LIKE '%tuesday.json' AND _ingested_at IS NOT NULL").count() == 200
     assert rejected(warehouse) == [
         ("monday.json", "MALFORMED_LINE", '{"_record_id": "cut'),
@@ -157,5 +157,5 @@ def test_retention_archives_each_row_once_as_it_ages(spark, raw, warehouse):
 
 def test_a_registered_retention_policy_overrides_the_standard_one(warehouse, frame):
     columns = "target_table STRING, layer STRING, archive_after_days INT"
-    upsert_registry(warehouse, RETENTION_POLICIES, frame(columns, [(ASSETS.bronze_name, "BRONZE", 10)]))
+    upsert_registry(warehouse, RETENTION_POLICIES, frame(columns, [(ASSETS.bronze_name, "BRONZE", 10)]), Decision())
     assert policies_in_force(warehouse) == RAW_RETENTION | {ASSETS: Retention(10)}

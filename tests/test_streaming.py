@@ -1,5 +1,7 @@
 """The streams, stopped and resumed between deliveries that come in an unhelpful order."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -8,7 +10,7 @@ from fundmill.commands import all_commands
 from fundmill.plain_sql import plain_sql
 from fundmill.streaming.conform import stream_conform_transactions
 from fundmill.streaming.late_securities import stream_late_security_release
-from fundmill.streaming.totals import stream_position_totals
+from fundmill.streaming.totals import DELIVERY_MONITOR, stream_delivery_monitor, stream_position_totals
 from fundmill.warehouse.quarantine import QUARANTINE
 from fundmill.warehouse.store import Warehouse
 from tests.comparing import assert_same_rows, connect, values
@@ -82,3 +84,31 @@ def test_held_transactions_follow_ingest_times_and_not_the_order_of_reading(spar
     raw.deliver("2025-02-01", security(1))
     raw.deliver("2025-01-10", security(2))
     assert held() == [("SEC-1", moment("2025-02-01"), "REPROCESSED")]
+
+
+def test_a_stream_with_an_interval_runs_on_and_keeps_its_state_in_few_partitions(spark, raw, warehouse):
+    def stored_counts() -> list[int]:
+        return values(warehouse.read(DELIVERY_MONITOR), "row_count") if warehouse.has(DELIVERY_MONITOR) else []
+
+    def await_rows(expected: int) -> None:
+        deadline = time.monotonic() + 120
+        while stored_counts() != [expected]:
+            assert time.monotonic() < deadline and not running.done()
+            time.sleep(0.2)
+
+    wide = spark.newSession()
+    wide.conf.set("spark.sql.shuffle.partitions", 5000)
+    raw.deliver("2025-01-01 09:00", transaction(1))
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(stream_delivery_monitor, wide, raw.path, warehouse.root, interval="200 milliseconds")
+        try:
+            await_rows(1)
+            raw.deliver("2025-01-01 08:00", transaction(2))
+            await_rows(2)
+        finally:
+            for query in wide.streams.active:
+                query.processAllAvailable()
+                query.stop()
+    assert values(running.result(), "row_count") == [2]
+    assert len(list(Path(warehouse.root).glob("_checkpoints/*/state/0/[0-9]*"))) == 8
+    assert wide.conf.get("spark.sql.shuffle.partitions") == "5000"

@@ -4,10 +4,10 @@ import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
+from fundmill.files.segment import write_segment
 from fundmill.warehouse import merge, store
 from fundmill.warehouse.merge import append, append_missing, missing_rows, upsert
 from fundmill.warehouse.runlog import RunLog
-from fundmill.warehouse.segment import write_segment
 from fundmill.warehouse.store import ConcurrentChangeError, MissingTableError, Warehouse
 from fundmill.warehouse.upkeep import compact_table, warehouse_folders
 from tests.comparing import values
