@@ -31,7 +31,8 @@ def replace_prefix(column: str, old: str, new: str) -> str:
 
 def enterprise_key(column: str, system: str, kind: str) -> str:
     """A source system's key as an enterprise key: ``STM-SEC-42`` is ``SEC-42``, all else is null."""
-    return replace_prefix(column, literal(f"{system}-{kind}-"), literal(f"{kind}-"))
+    prefix = literal(f"{system}-{kind}-")
+    return f"CASE WHEN startswith({column}, {prefix}) THEN substr({column}, {len(system) + 2}) END"
 
 
 def is_canonical_key(column: str, kind: str) -> str:

@@ -115,12 +115,14 @@ def valid_rows(table: SilverTable, raw: DataFrame, parents: Parents, *, latest_o
     rows are cleaned before the shuffle, and a column that only the rules need never enters it. A
     parent left out of ``parents`` is not looked up: the caller is about to join it anyway.
     """
-    markers = {_marker(parent): table.columns[parent.key] for parent in table.parents}
     passes = " AND ".join(f"({rule.fails_when}) IS NOT TRUE" for rule in table.rules)
-    rows = clean(table, records_of(table, raw), *aliased(markers)).selectExpr("*", f"{passes} AS _passes")
+    for parent in table.parents:
+        # Naming a parent is enough for now; the semi-joins below see to it that it exists.
+        passes = passes.replace(_marker(parent), parent.key)
+    rows = clean(table, records_of(table, raw)).selectExpr("*", f"{passes} AS _passes")
     if latest_only:
         rows = first_per_key(rows, list(table.keys), LATEST_FIRST)
-    rows = rows.where("_passes").drop("_passes", *markers)
+    rows = rows.where("_passes").drop("_passes")
     for parent, known in parents.items():
         rows = skew_join(rows, known, parent.key, "left_semi")
     return rows

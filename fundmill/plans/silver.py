@@ -303,7 +303,7 @@ TRANSACTION = SilverTable(
         Rule("TXN_PORTFOLIO_EXISTS", _names_unknown(PORTFOLIO), _not_in(PORTFOLIO)),
         Rule("TXN_ENTITY_EXISTS", _names_unknown(ENTITY), _not_in(ENTITY)),
         Rule("TXN_SECURITY_EXISTS", _names_unknown(SECURITY), _not_in(SECURITY)),
-        Rule("TXN_AMOUNT_PRESENT", f"coalesce({', '.join(AMOUNTS)}) IS NULL", "No amount is readable"),
+        Rule("TXN_AMOUNT_PRESENT", f"coalesce({', '.join(reversed(AMOUNTS))}) IS NULL", "No amount is readable"),
         Rule("TXN_DATE_VALID", "as_of_date IS NULL", "The business date is missing or unreadable"),
         Rule("TXN_TYPE_NOT_NULL", "transaction_type IS NULL", "The transaction has no type"),
         Rule("TXN_STATUS_NOT_NULL", "transaction_status IS NULL", "The transaction has no status"),

@@ -203,6 +203,8 @@ class Change:
 
         def edit(entry: _Table | None) -> _Table:
             entry = entry or _Table(segment.columns)
+            if differing := entry.columns.items() ^ segment.columns.items():
+                raise ValueError(f"new rows of {table} differ from the stored ones in {sorted(differing)}")
             return replace(entry, base={**entry.base, **self._listed(segment)})
 
         self.edits.append((table, edit))

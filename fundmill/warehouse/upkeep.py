@@ -2,24 +2,34 @@
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fundmill.commands import command
 from fundmill.warehouse.store import Warehouse
 
 
+def _data_folder(path: str) -> str:
+    """The part of a path that names a data folder below the warehouse's root."""
+    return rf"regexp_extract({path}, r'([^/]+/[^/]+/[0-9a-f]{{32}}(/_route=\w+)?)(/[^/]+\.parquet)?$')"
+
+
 @command
 def warehouse_folders(spark: SparkSession, warehouse_dir: str) -> DataFrame:
-    """List the folders that each table consists of.
+    """List the folders of data files with their size, their age and the table they belong to.
 
-    The jobs never delete anything. A data folder that is not listed, and is older than the longest
-    running job, is left over from a replaced state or a failed run, and can be expired.
+    The jobs never delete anything. A folder without a table is left from a replaced state or a failed
+    run, or is still being written. It can be expired when no job or reader is running.
     """
     warehouse = Warehouse(spark, warehouse_dir)
-    listed = [
-        {"table_name": table, "folder": path} for table in warehouse.tables() for path in warehouse.folders(table)
-    ]
-    return spark.createDataFrame(
-        pa.Table.from_pylist(listed, pa.schema({"table_name": pa.string(), "folder": pa.string()}))
+    owners = {path: table for table in warehouse.tables() for path in warehouse.folders(table)}
+    listed = pa.table({"path": pa.array(owners, pa.string()), "table_name": pa.array(owners.values(), pa.string())})
+    in_use = spark.createDataFrame(listed).selectExpr(f"{_data_folder('path')} AS folder", "table_name")
+    return (
+        spark.read.load(warehouse.root, "binaryFile", recursiveFileLookup=True, pathGlobFilter="*.parquet")
+        .groupBy(F.expr(f"{_data_folder('path')} AS folder"))
+        .agg(F.expr("count(1) AS files"), F.expr("sum(length) AS bytes"), F.expr("max(modificationTime) AS written_at"))
+        .where("folder <> ''")
+        .join(in_use, "folder", "left")
     )
 
 

@@ -11,16 +11,21 @@ from fundmill.operators.expectations import Expectation
 from fundmill.plain_sql import plain_sql
 from fundmill.quality.allocations import check_dated_allocations
 from fundmill.quality.registered_rules import (
+    CHECKED_TRANSACTIONS,
+    FatalRuleError,
     bronze_rule_results,
     enforce,
     rule_results,
     silver_rule_results,
     transaction_rule_enforcement,
 )
+from fundmill.registry.changes import Decision, upsert_registry
+from fundmill.registry.definitions import QUALITY_RULES
 from fundmill.sources.schemas import RAW_TABLES
 from fundmill.warehouse.quarantine import QUARANTINE
 from fundmill.warehouse.runlog import RunLog
 from tests.comparing import connect, values
+from tests.deliveries import MASTERS, transaction
 
 BRONZE = {table.bronze_name: f"FROM {table.name}" for table in RAW_TABLES}
 SILVER = {
@@ -140,6 +145,19 @@ def test_a_fatal_failure_withholds_the_publication(warehouse, things):
     assert values(RunLog(warehouse).read(), "status") == ["FAILED", "SUCCEEDED"]
 
 
+def test_a_fatal_failure_can_be_made_an_error(spark, raw, warehouse, frame):
+    raw.deliver("2025-01-01", *MASTERS, transaction(1, "-5"))
+    fatal = frame(
+        "rule_code STRING, target_table STRING, rule_expression STRING, severity STRING",
+        [("POSITIVE", "silver.*", "transaction_amount_usd > 0", "EXPECT_OR_FAIL")],
+    )
+    upsert_registry(warehouse, QUALITY_RULES, fatal, Decision())
+    with pytest.raises(FatalRuleError):
+        transaction_rule_enforcement(spark, raw.path, warehouse.root, warehouse.root, raise_on_fail=True)
+    assert values(warehouse.read(QUARANTINE), "failed_rule") == ["POSITIVE"]
+    assert not warehouse.has(CHECKED_TRANSACTIONS)
+
+
 def test_allocations_may_miss_one_by_the_tolerance(frame):
     shares = [(1, "0.3333"), (1, "0.6657"), (2, "0.9989"), (3, "0.5"), (3, "0.5011")]
     allocations = frame("id INT, allocation_pct DECIMAL(5, 4)", [(key, Decimal(share)) for key, share in shares])

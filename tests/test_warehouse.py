@@ -4,7 +4,7 @@ import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
-from fundmill.files.segment import write_segment
+from fundmill.files.segment import write_routed, write_segment
 from fundmill.warehouse import merge, store
 from fundmill.warehouse.merge import append, append_missing, missing_rows, upsert
 from fundmill.warehouse.runlog import RunLog
@@ -41,6 +41,13 @@ def test_the_second_of_two_jobs_on_one_table_is_refused(spark, warehouse):
     assert values(warehouse.read(TABLE)) == [0, 1]
 
 
+def test_rows_with_other_columns_are_refused(spark, warehouse):
+    warehouse.replace(TABLE, spark.range(1))
+    with pytest.raises(ValueError, match="extra"), warehouse.change(TABLE) as change:
+        change.append(TABLE, spark.range(1).selectExpr("id", "1 AS extra"))
+    assert values(warehouse.read(TABLE)) == [0]
+
+
 def test_rows_appended_by_another_job_survive_a_patch(spark, warehouse, frame):
     warehouse.replace(TABLE, frame("k INT, v INT", [(1, 0)]))
     with warehouse.change() as slower:
@@ -67,7 +74,19 @@ def test_patches_behave_like_a_dictionary_through_tidying(spark, warehouse, fram
 
     assert values(compact_table(spark, warehouse.root, TABLE)) == sorted(expected.items())
     assert warehouse.row_count(TABLE) == len(expected)
-    assert values(warehouse_folders(spark, warehouse.root), "table_name") == [TABLE]
+
+
+def test_folders_are_listed_with_the_table_that_still_uses_them(spark, warehouse):
+    warehouse.replace(TABLE, spark.range(3))
+    routed = spark.range(2).selectExpr("id", "if(id = 0, 'kept', 'spare') AS _route")
+    with warehouse.change(TABLE) as change:
+        change.replace(TABLE, write_routed(routed, warehouse.new_folder(OTHER), ["kept", "spare"])["kept"])
+    listing = warehouse_folders(spark, warehouse.root)
+    assert values(listing, "regexp_replace(folder, '[0-9a-f]{32}', '*')", "table_name") == [
+        ("silver/others/*/_route=kept", TABLE),
+        ("silver/others/*/_route=spare", None),
+        ("silver/things/*", None),
+    ]
 
 
 @pytest.mark.parametrize("broadcast_limit", [0, merge.MAX_BROADCAST_KEYS])
