@@ -3,7 +3,15 @@ import json
 import pytest
 
 from fundmill.registry import definitions, lookups
-from fundmill.registry.changes import CHANGE_LOG, REJECTED_CHANGES, Decision, retire_from_registry, upsert_registry
+from fundmill.registry.changes import (
+    CHANGE_LOG,
+    REJECTED_CHANGES,
+    Decision,
+    registry_retire,
+    registry_upsert,
+    retire_from_registry,
+    upsert_registry,
+)
 from fundmill.registry.definitions import CROSSWALK, EXTRACTION_FILTERS, JOB_STEPS, JOBS, KEYS, SOURCE_SYSTEMS
 from tests.comparing import values
 from tests.deliveries import moment
@@ -77,6 +85,19 @@ def test_steps_are_deleted_and_their_ids_never_used_again(warehouse, frame):
     assert values(upsert_registry(warehouse, JOB_STEPS, step, MONDAY), "step_id") > [first_id]
 
 
+def test_a_contract_is_registered_and_retired_from_a_file(spark, warehouse, frame, systems, tmp_path):
+    warehouse.replace(SOURCE_SYSTEMS.name, systems)
+    upsert_registry(warehouse, JOBS, frame("system_code STRING, job_code STRING", [("ERP", "NIGHTLY")]), MONDAY)
+    contracts = [("ERP", "NIGHTLY", 1), ("ERP", "UNHEARD_OF", 1), ("CRM", "NIGHTLY", 2)]
+    path = str(tmp_path / "contracts")
+    frame("system_code STRING, job_code STRING, contract_version INT", contracts).write.parquet(path)
+
+    for job, status in [(registry_upsert, "ACTIVE"), (registry_retire, "RETIRED")]:
+        stored = job(spark, path, warehouse.root, "meta.data_contracts")
+        assert values(stored, "job_code", "contract_version", "contract_status") == [("NIGHTLY", 1, status)]
+    assert values(warehouse.read(REJECTED_CHANGES), "failed_name") == ["CRM", "UNHEARD_OF"]
+
+
 def listed(rows, column: str) -> list:
     return [row[column] for row in rows.collect()]
 
