@@ -46,12 +46,15 @@ def follow(
 
 @contextmanager
 def _shuffle_partitions_at_most(spark: SparkSession, limit: int | None) -> Iterator[None]:
-    usual = int(spark.conf.get(_SHUFFLE_PARTITIONS))
-    if limit is None or usual <= limit:
+    if limit is None or int(spark.conf.get(_SHUFFLE_PARTITIONS)) <= limit:
         yield
         return
+    configured = spark.conf.get(_SHUFFLE_PARTITIONS, None)
     spark.conf.set(_SHUFFLE_PARTITIONS, limit)
     try:
         yield
     finally:
-        spark.conf.set(_SHUFFLE_PARTITIONS, usual)
+        if configured is None:
+            spark.conf.unset(_SHUFFLE_PARTITIONS)
+        else:
+            spark.conf.set(_SHUFFLE_PARTITIONS, configured)
