@@ -7,10 +7,10 @@ from typing import TypeVar
 
 from pyspark.sql import DataFrame
 
-import fundmill
-
 Function = TypeVar("Function", bound=Callable[..., DataFrame])
 
+_PACKAGES = "marts models monitoring plans quality registry securities sources streaming warehouse".split()
+
 _commands: dict[str, Callable[..., DataFrame]] = {}
 
 
@@ -21,7 +21,9 @@ def command(function: Function) -> Function:
 
 
 def all_commands() -> dict[str, Callable[..., DataFrame]]:
-    """Every command of the package, by name."""
-    for module in pkgutil.walk_packages(fundmill.__path__, "fundmill."):
-        importlib.import_module(module.name)
+    """Every command of the warehouse, by name."""
+    for name in _PACKAGES:
+        package = importlib.import_module(f"fundmill.{name}")
+        for module in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
+            importlib.import_module(module.name)
     return dict(_commands)

@@ -20,6 +20,12 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return files.exists(located) and files.getFileStatus(located).isFile()
 
 
+def file_size(spark: SparkSession, path: str) -> int:
+    """The length of a single file in bytes."""
+    _, located, files = _located(spark, path)
+    return files.getFileStatus(located).getLen()
+
+
 class ControlFolder:
     """A folder of small JSON files that are written once and never changed."""
 

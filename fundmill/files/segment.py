@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from fundmill.functions.sql import aliased, ddl, literal, quoted
 
+MAX_BROADCAST_BYTES = 64 << 20
+
 
 def scan(spark: SparkSession, columns: Mapping[str, str], paths: Sequence[str]) -> DataFrame:
     """The rows in any number of Parquet folders, none included. ``columns`` maps names to SQL types."""
@@ -32,6 +34,10 @@ class Segment:
         """The rows. Spark knows their size, and needs no lineage to recover them."""
         return scan(self.spark, self.columns, [self.path] if self.row_count else [])
 
+    def join_side(self, row_bytes: float) -> DataFrame:
+        """The rows, to be broadcast if at ``row_bytes`` each they are few enough, and else shuffled."""
+        return F.broadcast(self.read()) if self.row_count * row_bytes <= MAX_BROADCAST_BYTES else self.read()
+
     def only(self, columns: Iterable[str]) -> Self:
         """The same files, seen with fewer columns."""
         return replace(self, columns={name: self.columns[name] for name in columns})
@@ -41,7 +47,7 @@ def _write(rows: DataFrame, path: str, metrics: dict[str, str], *partition_by: s
     # Observed in the writing stage itself, where Spark counts a retried task only once.
     observation = Observation()
     observed = rows.observe(observation, *map(F.expr, aliased(metrics)))
-    observed.write.partitionBy(*partition_by).parquet(path)
+    observed.write.partitionBy(*partition_by).parquet(path, compression="zstd")
     return observation.get
 
 
