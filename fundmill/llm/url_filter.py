@@ -19,7 +19,7 @@ from fundmill.llm.corpus import balanced_sample
 GRAM_LENGTHS = (3, 4, 5)
 
 _HOST_AND_PATH = "'://([^/?#]*)([^?#]*)'"
-_URL_PARTS = (
+URL_PARTS = (
     f"translate(regexp_extract(coalesce(url, ''), {_HOST_AND_PATH}, 1), '{ascii_uppercase}', '{ascii_lowercase}') AS host",
     f"regexp_extract(coalesce(url, ''), {_HOST_AND_PATH}, 2) AS path",
 )
@@ -73,7 +73,7 @@ def train_url_model(
     0, and the model blocks nothing.
     """
     sample = balanced_sample(labelled.select("url", "blocked").dropna(), "blocked", ["url"], max_examples)
-    featured = sample.selectExpr("blocked", *_URL_PARTS).selectExpr("blocked", _features(buckets))
+    featured = sample.selectExpr("blocked", *URL_PARTS).selectExpr("blocked", _features(buckets))
     stored = materialize(featured, "url-examples", blocked="count_if(blocked)")
     weights = ahead = [0.0] * buckets
     if not stored.row_count:
@@ -113,7 +113,7 @@ def judge_urls(pages: DataFrame, rules: Sequence[UrlRule], model: UrlModel, bloc
     ]
     by_rule = mapped("rule", {rule.name: rule.verdict for rule in reversed(rules)})
     return (
-        pages.selectExpr("page_id", *_URL_PARTS)
+        pages.selectExpr("page_id", *URL_PARTS)
         .selectExpr("*", f"coalesce({', '.join([*fitting, 'string(NULL)'])}) AS rule", _features(len(model.weights)))
         .withColumn("block_probability", model.block_probability(F.col("features")))
         .withColumn("verdict", F.expr(f"coalesce({by_rule}, if(block_probability > {block_above}, 'block', 'allow'))"))
