@@ -78,8 +78,8 @@ def peak_entropy(run: str, characters: CharacterClass) -> str:
     step = let(
         {
             "move": f"struct(symbols[i] AS enters, coalesce(get(symbols, i - {width}), -1) AS leaves)",
-            "new_mass": f"""state.mass + CASE WHEN move.enters = move.leaves THEN 0 ELSE
-                {gain}[state.counts[move.enters]] - coalesce({gain}[get(state.counts, move.leaves) - 1], 0) END""",
+            "new_mass": f"""state.mass + if(move.enters = move.leaves, 0, {gain}[state.counts[move.enters]]
+                - if(move.leaves < 0, 0, {gain}[state.counts[move.leaves] - 1]))""",
         },
         f"""struct(
             transform(state.counts, (n, symbol) -> n + int(symbol = move.enters) - int(symbol = move.leaves)) AS counts,
