@@ -42,9 +42,10 @@ def balanced_sample(rows: DataFrame, label: str, identity: Sequence[str], max_ro
     sizes = dict(labelled.groupBy(label).count().limit(max_rows + 1).collect())
     if len(sizes) > max_rows:
         raise ValueError(f"{max_rows} rows cannot show every value of {label}")
-    shares, left = {}, max_rows
-    for value, size in sorted(sizes.items(), key=lambda item: (item[1], item[0])):
-        taken = min(size, left / (len(sizes) - len(shares)))
-        shares[value], left = taken / size, left - taken
-    draw = F.expr(f"shiftrightunsigned(xxhash64({', '.join(identity)}), 11) / {2**53}D")
-    return labelled.where(draw < F.expr(mapped(label, shares))).orderBy(draw, label).limit(max_rows)
+    quota, left = 0.0, max_rows
+    for served, size in enumerate(sorted(sizes.values())):
+        quota = min(size, left / (len(sizes) - served))
+        left -= quota
+    # A row's expected place among those of its label, were they sorted by hash.
+    place = F.expr(f"shiftrightunsigned(xxhash64({', '.join(identity)}), 11) / {2**53}D * {mapped(label, sizes)}")
+    return labelled.where(place < quota).orderBy(place, label).limit(max_rows)
