@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 Function = TypeVar("Function", bound=Callable[..., DataFrame])
 
-_PACKAGES = "marts models monitoring plans quality registry securities sources streaming warehouse".split()
+_PACKAGES = "marts models monitoring plans quality registry securities sources streaming".split()
 
 _commands: dict[str, Callable[..., DataFrame]] = {}
 

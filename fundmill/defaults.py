@@ -1,10 +1,10 @@
 """Default dates of the jobs.
 
-No result depends on the wall clock, so a rerun gives the same answer. These are the values that
-apply when a caller passes none; a scheduled job passes its own.
+Business dates never come from the wall clock, so a rerun gives the same answer. These are the values
+that apply when a caller passes none; a scheduled job passes its own.
 """
 
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime
 
 # The close of the current reporting period.
 REPORTING_TIME = datetime(2025, 12, 31, 8, tzinfo=UTC)
@@ -12,3 +12,9 @@ REPORTING_DATE = REPORTING_TIME.date()
 
 # The start of that period: what came before is history, what comes after is new.
 PERIOD_START = datetime(2025, 7, 1, tzinfo=UTC)
+
+# The day of that period whose deliveries were handed in after all others.
+LATE_DELIVERY_DAY = date(2025, 12, 2)
+
+# The next dates on which old facts are due to be archived.
+SWEEP_DATES = (date(2027, 5, 15), date(2030, 5, 15))

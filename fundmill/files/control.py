@@ -1,6 +1,5 @@
 """Small control files on whatever file system holds a warehouse."""
 
-import re
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -27,37 +26,50 @@ def file_size(spark: SparkSession, path: str) -> int:
 
 
 class ControlFolder:
-    """A folder of small JSON files that are written once and never changed."""
+    """A folder of small text files, each of which a reader sees either whole or not at all."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = path
-        self._path_of, self._folder, self._files = _located(spark, path)
-        self._pattern = self._path_of(re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path) + "/*.json")
+        self._context = spark.sparkContext
+        self._path_of, self._folder, files = _located(spark, path)
+        self._scheme = files.getUri().getScheme()
+        # The local file system keeps checksums in a second file, which cannot be replaced in the same step.
+        self._files = files.getRawFileSystem() if self._scheme == "file" else files
 
-    def last_name(self) -> str | None:
-        """The greatest file name, or None if the folder is empty or missing."""
-        in_order = self._files.globStatus(self._pattern)
-        return in_order[-1].getPath().getName() if in_order else None
+    def exists(self, name: str = ".") -> bool:
+        """Whether the folder, or something in it, exists. Nothing is listed."""
+        return self._files.exists(self._path_of(self._folder, name))
 
-    def read(self, name: str) -> str:
-        """The text of a file."""
+    def read(self, name: str) -> str | None:
+        """The text of a file, or None if there is none."""
+        if not self.exists(name):
+            return None
         stream = self._files.open(self._path_of(self._folder, name))
         try:
             return bytes(stream.readAllBytes()).decode()
         finally:
             stream.close()
 
-    def create(self, name: str, text: str) -> bool:
-        """Make a file appear with its whole text at once. Returns False if the name is taken."""
-        draft = self._path_of(self._folder, f".{uuid4().hex}")
-        stream = self._files.create(draft, False)
+    def write(self, name: str, text: str) -> None:
+        """Create a file or replace its text. Object stores do that at once; elsewhere a draft is renamed."""
+        draft = f".{uuid4().hex}" if self._scheme in ("file", "hdfs", "viewfs") else name
+        stream = self._files.create(self._path_of(self._folder, draft), True)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        target = self._path_of(self._folder, name)
-        if not self._files.exists(target) and self._files.rename(draft, target):
-            return True
-        if not self._files.exists(target):
-            raise OSError(f"cannot create {self.path}/{name}")
-        return False
+        if draft == name:
+            return
+        if self._scheme == "file" or not self.exists(name):
+            self.rename(draft, name)
+            return
+        hadoop = self._context._jvm.org.apache.hadoop.fs
+        options = self._context._gateway.new_array(hadoop.Options.Rename, 1)
+        options[0] = hadoop.Options.Rename.OVERWRITE
+        files = hadoop.FileContext.getFileContext(self._files.getUri(), self._files.getConf())
+        files.rename(self._path_of(self._folder, draft), self._path_of(self._folder, name), options)
+
+    def rename(self, name: str, new_name: str) -> None:
+        """Give a file or subfolder another name."""
+        if not self._files.rename(self._path_of(self._folder, name), self._path_of(self._folder, new_name)):
+            raise OSError(f"cannot rename {self.path}/{name} to {new_name}")

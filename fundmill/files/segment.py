@@ -11,24 +11,34 @@ from fundmill.functions.sql import aliased, ddl, literal, quoted
 
 MAX_BROADCAST_BYTES = 64 << 20
 
+# Rows that have this column are written to one subfolder for each of its values.
+PART = "_part"
+
 
 def scan(spark: SparkSession, columns: Mapping[str, str], paths: Sequence[str]) -> DataFrame:
     """The rows in any number of Parquet folders, none included. ``columns`` maps names to SQL types."""
     if paths:
-        return spark.read.schema(ddl(columns)).parquet(*paths)
+        return spark.read.schema(ddl(columns)).parquet(*paths, recursiveFileLookup=True)
     nulls = [f"CAST(NULL AS {sql_type}) AS {quoted(name)}" for name, sql_type in columns.items()]
     return spark.range(1).selectExpr(*nulls).where("false")
 
 
 @dataclass(frozen=True)
 class Segment:
-    """Written rows, with their number and any other ``metrics`` observed during the write."""
+    """Written rows, with their number, any other ``metrics`` observed during the write, and their ``parts``."""
 
     spark: SparkSession
     path: str
     columns: dict[str, str]
     row_count: int
     metrics: dict[str, Any] = field(default_factory=dict)
+    parts: Sequence[str] = ()
+
+    @property
+    def folders(self) -> dict[str, str]:
+        """The folders that hold rows, each with its part, which is '' if there are none."""
+        by_part = {f"{self.path}/{PART}={part}": part for part in self.parts}
+        return (by_part or {self.path: ""}) if self.row_count else {}
 
     def read(self) -> DataFrame:
         """The rows. Spark knows their size, and needs no lineage to recover them."""
@@ -43,26 +53,30 @@ class Segment:
         return replace(self, columns={name: self.columns[name] for name in columns})
 
 
-def _write(rows: DataFrame, path: str, metrics: dict[str, str], *partition_by: str) -> dict[str, Any]:
+def _write(rows: DataFrame, path: str, folders: dict[str, str], metrics: dict[str, str]) -> list[Segment]:
+    """Write the rows, and return a segment for each of ``folders``, which maps paths to conditions on the rows."""
+    types = dict(rows.dtypes)
+    layout = [column for column in ("_route", PART) if types.pop(column, None)]
+    for number, belongs in enumerate(folders.values()):
+        metrics[f"_rows_{number}"] = f"count_if({belongs})"
+        if PART in layout:
+            metrics[f"_parts_{number}"] = f"collect_set(CASE WHEN {belongs} THEN {PART} END)"
     # Observed in the writing stage itself, where Spark counts a retried task only once.
     observation = Observation()
-    observed = rows.observe(observation, *map(F.expr, aliased(metrics)))
-    observed.write.partitionBy(*partition_by).parquet(path, compression="zstd")
-    return observation.get
+    rows.observe(observation, *map(F.expr, aliased(metrics))).write.partitionBy(*layout).parquet(path, compression="zstd")
+    seen = observation.get
+    return [
+        Segment(rows.sparkSession, folder, types, seen[f"_rows_{number}"], seen, sorted(seen.get(f"_parts_{number}", ())))
+        for number, folder in enumerate(folders)
+    ]
 
 
 def write_segment(rows: DataFrame, path: str, **metrics: str) -> Segment:
     """Write rows to a new folder, computing the SQL aggregates ``metrics`` on the way."""
-    seen = _write(rows, path, {**metrics, "_rows": "count(1)"})
-    return Segment(rows.sparkSession, path, dict(rows.dtypes), seen["_rows"], seen)
+    return _write(rows, path, {path: "true"}, metrics)[0]
 
 
 def write_routed(rows: DataFrame, path: str, routes: Sequence[str], **metrics: str) -> dict[str, Segment]:
     """Write one segment per value of the column ``_route``, computing the rows only once."""
-    counts = {f"_rows_{route}": f"count_if(_route = {literal(route)})" for route in routes}
-    seen = _write(rows, path, {**metrics, **counts}, "_route")
-    columns = {name: sql_type for name, sql_type in rows.dtypes if name != "_route"}
-    return {
-        route: Segment(rows.sparkSession, f"{path}/_route={route}", columns, seen[f"_rows_{route}"], seen)
-        for route in routes
-    }
+    folders = {f"{path}/_route={route}": f"_route = {literal(route)}" for route in routes}
+    return dict(zip(routes, _write(rows, path, folders, metrics), strict=True))

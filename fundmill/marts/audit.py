@@ -1,6 +1,7 @@
 """What outside auditors receive: a full extract with control totals, and a repeatable sample."""
 
-import json
+from dataclasses import replace
+from datetime import date
 from decimal import Decimal
 from uuid import uuid4
 
@@ -18,7 +19,8 @@ from fundmill.operators.sets import union_all
 from fundmill.plans import gold
 from fundmill.plans.silver import AMOUNTS, ASSET, TRANSACTION
 from fundmill.plans.tables import open_tables
-from fundmill.warehouse.store import ConcurrentChangeError
+
+CURRENT_EXPORT = "current"
 
 # How much attention, in percent, an audit gives to each transaction type.
 SAMPLE_WEIGHTS = {"BUY": 30, "FEE": 20, "SELL": 15, "DIVIDEND": 15, "REVALUATION": 10, "INTEREST": 10}
@@ -31,26 +33,25 @@ def _export_by_month(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(dated.schema).parquet(path)
 
 
-def current_export(spark: SparkSession, export_dir: str) -> str | None:
-    """The folder of the latest complete export, or None if there is none."""
-    pointers = ControlFolder(spark, export_dir)
-    latest = pointers.last_name()
-    return latest and f"{export_dir}/{json.loads(pointers.read(latest))['folder']}"
-
-
 @command
-def auditor_extract(spark: SparkSession, data_dir: str, export_dir: str | None = None) -> DataFrame:
+def auditor_extract(
+    spark: SparkSession,
+    data_dir: str,
+    export_dir: str | None = None,
+    first_day: date = date.min,
+    last_day: date = date.max,
+) -> DataFrame:
     """Export both facts to monthly Parquet folders, with a manifest of totals read back from the files.
 
     Positions are summed from the exported transactions, so the two always describe the same moment.
-    An export replaces the one before only when it is complete: the highest-numbered JSON file in
-    ``export_dir`` names the current one.
+    The export appears as ``<export_dir>/current`` once it is complete. The one that it replaces is kept
+    under a name that starts with an underscore, which Parquet readers skip.
     """
-    export_dir = export_dir or scratch_folder(spark, "auditor-extract")
-    name = f"export-{uuid4().hex}"
-    folder = f"{export_dir}/{name}"
+    exports = ControlFolder(spark, export_dir or scratch_folder(spark, "auditor-extract"))
+    draft = f"_draft-{uuid4().hex}"
+    folder = f"{exports.path}/{draft}"
 
-    facts = open_tables(spark, data_dir).facts().selectExpr(*gold.TRANSACTION.columns)
+    facts = open_tables(spark, data_dir, first_day, last_day).facts().selectExpr(*gold.TRANSACTION.columns)
     facts = _export_by_month(facts, f"{folder}/{gold.TRANSACTION.name}")
     positions = gold.summarize_positions(facts).selectExpr(*gold.POSITION_GRAIN, "position_type", *AMOUNTS)
     positions = _export_by_month(positions, f"{folder}/{gold.POSITION.name}")
@@ -67,11 +68,10 @@ def auditor_extract(spark: SparkSession, data_dir: str, export_dir: str | None =
     )
     manifest = write_segment(totals, f"{folder}/manifest")
 
-    pointers = ControlFolder(spark, export_dir)
-    number = int((pointers.last_name() or "0").removesuffix(".json")) + 1
-    if not pointers.create(f"{number:06}.json", json.dumps({"folder": name})):
-        raise ConcurrentChangeError(f"another export to {export_dir} finished at the same time")
-    return manifest.read()
+    if exports.exists(CURRENT_EXPORT):
+        exports.rename(CURRENT_EXPORT, f"_replaced-{uuid4().hex}")
+    exports.rename(draft, CURRENT_EXPORT)
+    return replace(manifest, path=f"{exports.path}/{CURRENT_EXPORT}/manifest").read()
 
 
 @command

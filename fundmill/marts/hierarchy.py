@@ -7,14 +7,17 @@ from pyspark.sql import functions as F
 
 from fundmill.commands import command
 from fundmill.defaults import REPORTING_DATE
+from fundmill.files.scratch import materialize
 from fundmill.functions.sql import literal
 from fundmill.operators.conform import SilverTable, valid_rows
 from fundmill.operators.dedup import first_per_key
-from fundmill.operators.joins import skew_join, with_children
+from fundmill.operators.joins import fan_out_join, skew_join, with_children
 from fundmill.operators.ordering import versions
 from fundmill.operators.timelines import in_force_on, not_ended_by
+from fundmill.plans import gold
 from fundmill.plans.silver import ASSET, ASSET_STAKE, ENTITY, FUND, PORTFOLIO, PORTFOLIO_STAKE, TEAM
 from fundmill.plans.tables import Tables, open_tables
+from fundmill.session import in_parallel
 from fundmill.sources.raw import RawSource
 from fundmill.warehouse.store import Warehouse
 
@@ -24,8 +27,10 @@ _TERMS = ("ownership_pct", "effective_date", "end_date")
 
 
 def _open_stakes(tables: Tables, stakes: SilverTable, as_of: date, include_future: bool) -> DataFrame:
+    """The stakes that count on a day. The caller's joins drop those whose owner or owned is unknown."""
     counts = not_ended_by if include_future else in_force_on
-    return tables.silver(stakes).where(counts(literal(as_of))).selectExpr(*(p.key for p in stakes.parents), *_TERMS)
+    pair = (parent.key for parent in stakes.parents)
+    return tables.unresolved(stakes).where(counts(literal(as_of))).selectExpr(*pair, *_TERMS)
 
 
 @command
@@ -36,13 +41,13 @@ def investment_hierarchy(
     tables = open_tables(spark, data_dir)
     fund_columns = ("portfolio_group_name", "vintage_year", "strategy", "fund_status")
     entity_columns = ("entity_name", "entity_type", "entity_status")
-    funds = tables.describe(tables.silver(FUND), TEAM, "investment_team_name").selectExpr(
-        TEAM.key, "investment_team_name", FUND.key, *fund_columns
-    )
-    portfolios = skew_join(tables.silver(PORTFOLIO), funds, FUND.key)
-    stakes = tables.describe(_open_stakes(tables, PORTFOLIO_STAKE, as_of, include_future), ENTITY, *entity_columns)
-    return with_children(portfolios, stakes, PORTFOLIO.key).selectExpr(
-        *funds.columns, PORTFOLIO.key, "portfolio_name", ENTITY.key, *_TERMS, *entity_columns
+    teams = tables.members(gold.TEAM, "investment_team_name")
+    funds = skew_join(tables.members(gold.FUND, *fund_columns), teams, TEAM.key)
+    portfolios = skew_join(tables.members(gold.PORTFOLIO, "portfolio_name"), funds, FUND.key)
+    stakes = _open_stakes(tables, PORTFOLIO_STAKE, as_of, include_future)
+    stakes = skew_join(stakes, tables.members(gold.ENTITY, *entity_columns), ENTITY.key)
+    return with_children(*in_parallel(spark, tables.for_reuse, [portfolios, stakes]), PORTFOLIO.key).selectExpr(
+        *teams.columns, FUND.key, *fund_columns, PORTFOLIO.key, "portfolio_name", ENTITY.key, *_TERMS, *entity_columns
     )
 
 
@@ -52,9 +57,8 @@ def entity_asset_hierarchy(
 ) -> DataFrame:
     """Show every entity with each stake in an asset that has not ended, and the whole asset's valuation."""
     tables = open_tables(spark, data_dir)
-    stakes = tables.describe(
-        _open_stakes(tables, ASSET_STAKE, as_of, include_future),
-        ASSET,
+    assets = tables.members(
+        gold.ASSET,
         "asset_name",
         "asset_type",
         "asset_subtype",
@@ -63,8 +67,9 @@ def entity_asset_hierarchy(
         "last_valuation_amount",
         "last_valuation_currency",
     )
-    entities = tables.silver(ENTITY).selectExpr(ENTITY.key, "entity_name", "entity_type")
-    return with_children(entities, stakes, ENTITY.key)
+    stakes = skew_join(_open_stakes(tables, ASSET_STAKE, as_of, include_future), assets, ASSET.key)
+    entities = tables.members(gold.ENTITY, "entity_name", "entity_type")
+    return with_children(*in_parallel(spark, tables.for_reuse, [entities, stakes]), ENTITY.key)
 
 
 @command
@@ -76,19 +81,21 @@ def look_through_exposure(spark: SparkSession, data_dir: str, as_of: date = REPO
     tables = open_tables(spark, data_dir)
 
     def shares(stakes: SilverTable, name: str) -> DataFrame:
-        pair = [parent.key for parent in stakes.parents]
+        owner, pair = stakes.parents[0], [parent.key for parent in stakes.parents]
         in_force = _open_stakes(tables, stakes, as_of, include_future=False)
-        return first_per_key(in_force, pair, "effective_date DESC").selectExpr(*pair, f"ownership_pct AS {name}")
+        newest = first_per_key(in_force, pair, "effective_date DESC").selectExpr(*pair, f"ownership_pct AS {name}")
+        return materialize(skew_join(newest, tables.silver(owner), owner.key, "left_semi"), "shares").read()
 
     indirect = (
-        skew_join(shares(PORTFOLIO_STAKE, "of_entity"), shares(ASSET_STAKE, "of_asset"), ENTITY.key)
+        fan_out_join(shares(PORTFOLIO_STAKE, "of_entity"), shares(ASSET_STAKE, "of_asset"), [ENTITY.key])
         .groupBy(PORTFOLIO.key, ASSET.key)
         .agg(
             F.expr("count(1) AS entity_count"),
             F.expr("CAST(sum(of_entity * of_asset) AS DECIMAL(18, 8)) AS look_through_pct"),
         )
     )
-    return tables.describe(indirect, ASSET, "last_valuation_amount", "last_valuation_currency").selectExpr(
+    assets = tables.members(gold.ASSET, "last_valuation_amount", "last_valuation_currency")
+    return skew_join(indirect, assets, ASSET.key).selectExpr(
         *indirect.columns,
         "CAST(look_through_pct * last_valuation_amount AS DECIMAL(28, 2)) AS exposure_amount",
         "last_valuation_currency",

@@ -8,9 +8,16 @@ from fundmill.operators.timelines import as_of_join, running_totals
 from fundmill.plans.silver import PORTFOLIO, PRICE, SECURITY
 from fundmill.plans.tables import open_tables
 
+HOLDER = (PORTFOLIO.key, SECURITY.key)
 SETTLED_TRADE = "transaction_status = 'SETTLED' AND transaction_type IN ('BUY', 'SELL')"
 
 
+def daily_holdings(facts: DataFrame, **also: str) -> DataFrame:
+    """What each portfolio has ``held`` of each security after each ``day`` of settled trades, and ``also`` other sums."""
+    trades = facts.where(f"{SETTLED_TRADE} AND quantity IS NOT NULL").withColumnRenamed("as_of_date", "day")
+    return running_totals(trades, HOLDER, held="if(transaction_type = 'BUY', quantity, -quantity)", **also)
+
+
 @command
 def holdings_mark_to_market(spark: SparkSession, data_dir: str) -> DataFrame:
     """Track each portfolio's holding of each security on its trading days, valued at the last known close.
@@ -18,10 +25,8 @@ def holdings_mark_to_market(spark: SparkSession, data_dir: str) -> DataFrame:
     Only a security with an unambiguous market match has a price. Values are in the price's currency.
     """
     tables = open_tables(spark, data_dir)
-    holder = [PORTFOLIO.key, SECURITY.key]
-    trades = tables.facts().where(f"{SETTLED_TRADE} AND quantity IS NOT NULL").withColumnRenamed("as_of_date", "day")
-    holdings = running_totals(trades, holder, held="if(transaction_type = 'BUY', quantity, -quantity)").selectExpr(
-        *holder,
+    holdings = daily_holdings(tables.facts()).selectExpr(
+        *HOLDER,
         "day AS as_of_date",
         "CAST(held_change AS DECIMAL(38, 6)) AS net_quantity",
         "CAST(held AS DECIMAL(38, 6)) AS held_quantity",

@@ -1,5 +1,7 @@
 """Marts of the daily positions."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -8,8 +10,8 @@ from fundmill.functions.sql import one_of
 from fundmill.operators.dedup import top_per_key
 from fundmill.operators.joins import skew_join
 from fundmill.operators.timelines import as_of_join, newest_in_force
-from fundmill.plans.gold import POSITION_GRAIN
-from fundmill.plans.silver import ASSET, ENTITY, FUND, PORTFOLIO, PORTFOLIO_STAKE, SECURITY, TEAM
+from fundmill.plans import gold
+from fundmill.plans.silver import AMOUNTS, ASSET, ENTITY, FUND, PORTFOLIO, PORTFOLIO_STAKE, SECURITY, TEAM
 from fundmill.plans.tables import open_tables
 
 # The transaction types behind each column of the cash flow report.
@@ -22,43 +24,36 @@ CASH_FLOWS = {
 
 
 @command
-def position_detail(spark: SparkSession, data_dir: str) -> DataFrame:
+def position_detail(
+    spark: SparkSession, data_dir: str, first_day: date = date.min, last_day: date = date.max
+) -> DataFrame:
     """Show every position with its portfolio, fund and entity, and its security's asset and team.
 
     The dimensions are joined among themselves first, so the positions take three joins and not six.
+    Each join both proves that a parent exists and describes it.
     """
-    tables = open_tables(spark, data_dir)
-    portfolios = tables.describe(tables.silver(PORTFOLIO), FUND, "portfolio_group_name", "vintage_year").selectExpr(
-        PORTFOLIO.key, "portfolio_name", "portfolio_group_name", "vintage_year"
-    )
-    securities = tables.describe(tables.silver(SECURITY), ASSET, "asset_name", "asset_type")
-    securities = tables.describe(securities, TEAM, "investment_team_name").selectExpr(
-        SECURITY.key,
-        "security_type",
-        "security_group",
-        "security_name",
-        "bank_loan_id",
-        "cusip",
-        "asset_name",
-        "asset_type",
-        "investment_team_name",
-    )
-    positions = tables.positions().selectExpr(
-        *POSITION_GRAIN,
-        "position_type",
-        "transaction_amount_usd",
-        "transaction_amount_local",
-        "transaction_amount_portfolio",
-    )
-    positions = skew_join(positions, portfolios, PORTFOLIO.key, "left")
-    positions = tables.describe(positions, ENTITY, "entity_name", "entity_type")
-    return skew_join(positions, securities, SECURITY.key, "left")
+    tables = open_tables(spark, data_dir, first_day, last_day)
+    funds = tables.members(gold.FUND, "portfolio_group_name", "vintage_year")
+    funds = skew_join(funds, tables.members(gold.TEAM), TEAM.key, "left_semi").drop(TEAM.key)
+    portfolios = skew_join(tables.members(gold.PORTFOLIO, "portfolio_name"), funds, FUND.key).drop(FUND.key)
+
+    securities = tables.members(gold.SECURITY, "security_type", "security_group", "security_name", "bank_loan_id", "cusip")
+    securities = skew_join(securities, tables.members(gold.ENTITY), ENTITY.key, "left_semi")
+    securities = skew_join(securities, tables.members(gold.ASSET, "asset_name", "asset_type"), ASSET.key)
+    securities = skew_join(securities, tables.members(gold.TEAM, "investment_team_name"), TEAM.key)
+
+    positions = tables.unresolved_positions().selectExpr(*gold.POSITION_GRAIN, "position_type", *reversed(AMOUNTS))
+    positions = skew_join(positions, portfolios, PORTFOLIO.key)
+    positions = skew_join(positions, tables.members(gold.ENTITY, "entity_name", "entity_type"), ENTITY.key)
+    return skew_join(positions, securities.drop(TEAM.key, ENTITY.key, ASSET.key), SECURITY.key)
 
 
 @command
-def position_by_team(spark: SparkSession, data_dir: str) -> DataFrame:
+def position_by_team(
+    spark: SparkSession, data_dir: str, first_day: date = date.min, last_day: date = date.max
+) -> DataFrame:
     """Sum each day's positions per team name, plain and weighted by allocation; like-named teams merge."""
-    tables = open_tables(spark, data_dir)
+    tables = open_tables(spark, data_dir, first_day, last_day)
     # A position is allocated to one team, so counting allocations counts different positions.
     per_team = (
         tables.allocations()
@@ -84,9 +79,9 @@ def position_by_team(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_positions_by_team(spark: SparkSession, data_dir: str, count: int = 10) -> DataFrame:
     """List each team's largest positions by absolute dollar amount."""
     sized = open_tables(spark, data_dir).allocations().where("transaction_amount_usd IS NOT NULL")
-    largest_first = ", ".join(["abs(transaction_amount_usd) DESC", *POSITION_GRAIN])
+    largest_first = ", ".join(["abs(transaction_amount_usd) DESC", *gold.POSITION_GRAIN])
     top = top_per_key(sized, [TEAM.key], largest_first, count, "position_rank")
-    return top.selectExpr(TEAM.key, "position_rank", *POSITION_GRAIN, "transaction_amount_usd")
+    return top.selectExpr(TEAM.key, "position_rank", *gold.POSITION_GRAIN, "transaction_amount_usd")
 
 
 @command
@@ -98,7 +93,7 @@ def position_ownership_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = open_tables(spark, data_dir)
     pair = [PORTFOLIO.key, ENTITY.key]
     ownership = newest_in_force(tables.silver(PORTFOLIO_STAKE), pair, "ownership_pct")
-    positions = tables.positions().selectExpr(*POSITION_GRAIN, "transaction_amount_usd")
+    positions = tables.positions().selectExpr(*gold.POSITION_GRAIN, "transaction_amount_usd")
     return as_of_join(positions, "as_of_date", ownership, pair).selectExpr(
         *positions.columns, "coalesce(in_force, 0) AS stakes_in_force", "ownership_pct", "effective_date"
     )

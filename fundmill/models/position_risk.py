@@ -1,4 +1,4 @@
-"""The daily market risk of positions: value at risk from each security's learned volatility."""
+"""The daily market risk of holdings: value at risk from each security's learned volatility."""
 
 from datetime import date
 from statistics import NormalDist
@@ -7,14 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundmill.commands import command
+from fundmill.functions.dates import business_day_number
 from fundmill.functions.sql import literal
+from fundmill.marts.holdings import HOLDER, daily_holdings
 from fundmill.models.nested_means import NestedMeans
 from fundmill.models.position_size import FIRST_SCORED_DAY
 from fundmill.operators.joins import skew_join
-from fundmill.plans.gold import POSITION_GRAIN
 from fundmill.plans.silver import MARKET_SECURITY, PRICE, SECURITY
 from fundmill.plans.tables import Tables, open_tables
-from fundmill.securities.prices import successive_closes
 from fundmill.warehouse.store import Warehouse
 
 VOLATILITY_MODEL = "models.daily_variance"
@@ -24,21 +24,45 @@ _PRIORS = {"security_type": 20, "wso_security_id": 20}
 
 
 def daily_returns(tables: Tables) -> DataFrame:
-    """The log returns of market securities from one business day to the next, dated by the second.
+    """Every step from one close of a market security to its next, as a ``log_return`` per business day.
 
-    A close that doubles or halves overnight is taken for a pricing error and gives no return.
+    Variance grows in proportion to time, so a step of n business days is divided by the root of n.
+    Weekly and monthly series thus count like daily ones. A weekend close belongs to the Friday before.
     """
+    series = "OVER (PARTITION BY wso_security_id ORDER BY price_date)"
+    day = business_day_number("date_sub(price_date, greatest(weekday(price_date) - 4, 0))")
+    step = f"(ln(price_close) - lag(ln(price_close)) {series}) / sqrt(greatest({day} - lag({day}) {series}, 1))"
     returns = (
-        successive_closes(tables.silver(PRICE).where("price_close > 0"))
-        .where("next_day_number = day_number + 1 AND next_close < 2 * price_close AND price_close < 2 * next_close")
-        .selectExpr("wso_security_id", "next_date AS return_date", "ln(next_close) - ln(price_close) AS log_return")
+        tables.silver(PRICE)
+        .where("price_close > 0")
+        .selectExpr("wso_security_id", "price_date AS return_date", f"{step} AS log_return")
+        .where("log_return IS NOT NULL")
     )
     return tables.describe(returns, MARKET_SECURITY, "security_type")
 
 
-def _train(warehouse: Warehouse, returns: DataFrame, score_from: date) -> NestedMeans:
-    history = returns.where(f"return_date < {literal(score_from)}")
-    return NestedMeans.train(warehouse, VOLATILITY_MODEL, history, "log_return * log_return", _PRIORS)
+def _train(warehouse: Warehouse, returns: DataFrame, score_from: date, robustness: float) -> NestedMeans:
+    """Learn variances from all earlier steps, by a winsorised mean.
+
+    A step counts as at most ``robustness`` times its security's median move, so that one misprinted
+    close does not outweigh years of history. Infinity gives the plain mean.
+    """
+    usual = "median(nullif(abs(log_return), 0)) OVER (PARTITION BY wso_security_id)"
+    history = returns.where(f"return_date < {literal(score_from)}").selectExpr(
+        "*", f"least(abs(log_return), double('{robustness}') * {usual}) AS move"
+    )
+    return NestedMeans.train(warehouse, VOLATILITY_MODEL, history, "move * move", _PRIORS)
+
+
+def _volatilities(tables: Tables, model: NestedMeans) -> DataFrame:
+    """Each of the firm's securities with its ``variance``. A matched one is looked up as the vendor describes it."""
+    matched = tables.matches().where("match_status = 'MATCHED'").selectExpr(SECURITY.key, "wso_security_id")
+    own = tables.own_securities().selectExpr(SECURITY.key, "security_type AS own_type")
+    described = skew_join(own, tables.describe(matched, MARKET_SECURITY, "security_type"), SECURITY.key, "left")
+    looked_up = described.withColumn("security_type", F.expr("if(wso_security_id IS NULL, own_type, security_type)"))
+    return model.predict(looked_up, "variance").selectExpr(
+        SECURITY.key, "own_type AS security_type", "variance", "estimated_by"
+    )
 
 
 @command
@@ -48,44 +72,54 @@ def position_risk_model(
     warehouse_dir: str | None = None,
     score_from: date = FIRST_SCORED_DAY,
     confidence: float = 0.99,
+    robustness: float = 10.0,
 ) -> DataFrame:
-    """Learn volatilities from prices before ``score_from``, save them, and score the later positions.
+    """Learn volatilities from prices before ``score_from``, save them, and score the holdings of later trading days.
 
-    ``value_at_risk_usd`` is the one-day loss that a position stays within with probability
-    ``confidence``, and ``expected_shortfall_usd`` the mean loss beyond it, for normal returns. A
-    security without a sure market match or daily prices takes the volatility of its type.
+    A holding is what settled purchases and sales leave, valued at that day's dollar price per unit;
+    fees and income carry no market risk. ``value_at_risk_usd`` is the one-day loss that it stays within
+    with probability ``confidence``, and ``expected_shortfall_usd`` the mean loss beyond it, for normal
+    returns. A security without a sure market match or prices takes the volatility of its type.
     """
     tables = open_tables(spark, data_dir)
-    model = _train(Warehouse(spark, warehouse_dir), daily_returns(tables), score_from)
+    model = _train(Warehouse(spark, warehouse_dir), daily_returns(tables), score_from, robustness)
 
-    matched = tables.matches().where("match_status = 'MATCHED'").selectExpr(SECURITY.key, "wso_security_id")
-    positions = tables.positions("security_type").where(f"as_of_date >= {literal(score_from)}")
-    scored = model.predict(skew_join(positions, matched, SECURITY.key, "left"), "variance")
+    priced_units = "CASE WHEN transaction_amount_usd IS NOT NULL THEN abs(double(quantity)) END"
+    holdings = daily_holdings(tables.facts(), usd="abs(double(transaction_amount_usd))", units=priced_units)
+    unit_price = "coalesce(try_divide(usd_change, units_change), try_divide(usd, units))"
+    exposures = holdings.where(f"day >= {literal(score_from)}").selectExpr("*", f"abs(held) * {unit_price} AS exposure_usd")
 
     quantile = NormalDist().inv_cdf(confidence)
     tail_mean = NormalDist().pdf(quantile) / (1 - confidence)
-    return scored.selectExpr(
-        *POSITION_GRAIN,
+    return skew_join(exposures, _volatilities(tables, model), SECURITY.key).selectExpr(
+        *HOLDER,
+        "day AS as_of_date",
         "security_type",
-        "abs(transaction_amount_usd) AS exposure_usd",
+        "held AS held_quantity",
+        "exposure_usd",
         "sqrt(variance) AS daily_volatility",
         "estimated_by",
-        f"abs(transaction_amount_usd) * sqrt(variance) * {quantile!r}D AS value_at_risk_usd",
-        f"abs(transaction_amount_usd) * sqrt(variance) * {tail_mean!r}D AS expected_shortfall_usd",
+        f"exposure_usd * sqrt(variance) * {quantile!r}D AS value_at_risk_usd",
+        f"exposure_usd * sqrt(variance) * {tail_mean!r}D AS expected_shortfall_usd",
     )
 
 
 @command
 def risk_model_backtest(
-    spark: SparkSession, data_dir: str, score_from: date = FIRST_SCORED_DAY, confidence: float = 0.99
+    spark: SparkSession,
+    data_dir: str,
+    score_from: date = FIRST_SCORED_DAY,
+    confidence: float = 0.99,
+    robustness: float = 10.0,
 ) -> DataFrame:
     """Count per security type how often returns that the risk model never saw fell below its limit.
 
-    A well calibrated model has a ``breach_rate`` near one minus ``confidence``.
+    Every later return counts at its full size. A well calibrated model has a ``breach_rate`` near
+    one minus ``confidence``.
     """
     tables = open_tables(spark, data_dir)
     returns = tables.for_reuse(daily_returns(tables))
-    model = _train(Warehouse(spark), returns, score_from)
+    model = _train(Warehouse(spark), returns, score_from, robustness)
     breach = f"log_return < -sqrt(variance) * {NormalDist().inv_cdf(confidence)!r}D"
     return (
         model.predict(returns.where(f"return_date >= {literal(score_from)}"), "variance")

@@ -1,9 +1,11 @@
 """Reports on a run log, and its upkeep.
 
 A ``log_dir`` is a warehouse, whose own log is then used, or a folder with ``etl_run_log.parquet``.
+Unless it is given, ``now`` is the clock's time for a warehouse's live log, and the close of the
+reporting period for an exported one.
 """
 
-from datetime import datetime
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,9 +34,14 @@ def read_run_log(spark: SparkSession, log_dir: str) -> DataFrame:
     return read_input(spark, log_dir, "etl_run_log") if own_log.is_empty() else own_log.read()
 
 
+def _time_of_log(spark: SparkSession, log_dir: str) -> datetime:
+    return REPORTING_TIME if RunLog(Warehouse(spark, log_dir)).is_empty() else datetime.now(UTC)
+
+
 @command
-def recent_runs(spark: SparkSession, log_dir: str, now: datetime = REPORTING_TIME) -> DataFrame:
+def recent_runs(spark: SparkSession, log_dir: str, now: datetime | None = None) -> DataFrame:
     """List all runs with their durations; an unfinished run has lasted until ``now``."""
+    now = now or _time_of_log(spark, log_dir)
     return read_run_log(spark, log_dir).selectExpr(
         "run_id",
         "job_code",
@@ -55,7 +62,7 @@ def stale_run_cleanup(
     spark: SparkSession,
     log_dir: str,
     warehouse_dir: str | None = None,
-    now: datetime = REPORTING_TIME,
+    now: datetime | None = None,
     minutes: int = 120,
 ) -> DataFrame:
     """Mark as FAILED the runs that a crash has left RUNNING for more than ``minutes``.
@@ -63,6 +70,7 @@ def stale_run_cleanup(
     The whole updated log is published as a table in ``warehouse_dir``. If the log is that warehouse's
     own, it is corrected in place too.
     """
+    now = now or _time_of_log(spark, log_dir)
     message = f"Marked as failed by stale run cleanup after {minutes} minutes"
     closed = {"status": "FAILED", "end_time": now, "error_message": message}
     is_stale = f"status = 'RUNNING' AND {minutes_between('start_time', literal(now))} > {minutes}"
@@ -79,8 +87,9 @@ def stale_run_cleanup(
 
 
 @command
-def job_sla_report(spark: SparkSession, log_dir: str, now: datetime = REPORTING_TIME) -> DataFrame:
+def job_sla_report(spark: SparkSession, log_dir: str, now: datetime | None = None) -> DataFrame:
     """Report per job, account and day how long the load took, what failed, and whether it was too slow."""
+    now = now or _time_of_log(spark, log_dir)
     elapsed = seconds_between("min(start_time)", f"max(coalesce(end_time, {literal(now)}))")
     allowed = mapped("job_code", {job.code: job.sla_minutes for job in DAILY_JOBS})
     return (
@@ -99,9 +108,10 @@ def job_sla_report(spark: SparkSession, log_dir: str, now: datetime = REPORTING_
 
 @command
 def table_health_report(
-    spark: SparkSession, log_dir: str, rules_dir: str | None = None, now: datetime = REPORTING_TIME
+    spark: SparkSession, log_dir: str, rules_dir: str | None = None, now: datetime | None = None
 ) -> DataFrame:
     """Report per table how its loads went, how long ago one last succeeded, and how many rules guard it."""
+    now = now or _time_of_log(spark, log_dir)
     loads = (
         read_run_log(spark, log_dir)
         .groupBy("target_table")
@@ -134,7 +144,7 @@ def append_executions(warehouse: Warehouse, runs: DataFrame) -> int:
     """
     loads = f"{EXECUTION_LOG}.loads"
     job_id = mapped("job_code", JOB_IDS)
-    with warehouse.change(EXECUTION_LOG) as change:
+    with warehouse.change() as change:
         change.marks[loads] = warehouse.mark(loads, 0) + 1
         entries = runs.selectExpr(
             "*",

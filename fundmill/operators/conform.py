@@ -100,7 +100,7 @@ def examine(table: SilverTable, records: DataFrame, parents: Parents) -> DataFra
         records = skew_join(referring, known, "_parent", "left").drop("_parent")
     markers = [_marker(parent) for parent in table.parents]
     raw = f"struct({', '.join(table.source.payload)}) AS _raw"
-    cleaned = clean(table, records, *aliased(table.source_ids), "_batch_id", raw, *markers)
+    cleaned = clean(table, records, *aliased(table.source_ids), "_batch_id", "_source_file", raw, *markers)
     failed = names_where({rule.code: rule.fails_when for rule in table.rules})
     return cleaned.selectExpr("*", f"{failed} AS _failed_rules").selectExpr(
         f"* EXCEPT ({', '.join(['_raw', *markers])})",

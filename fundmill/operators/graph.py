@@ -6,43 +6,46 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fundmill.files.scratch import materialize
-from fundmill.operators.joins import skew_join
+from fundmill.operators.joins import fan_out_join, skew_join
 from fundmill.operators.sets import union_all
 
 
-def _first_hops(edges: DataFrame, *more: str) -> DataFrame:
-    return edges.selectExpr("src AS origin", "dst AS reached", "array(label) AS labels", *more)
+def _first_hops(edges: DataFrame, starts: DataFrame | None, *more: str) -> DataFrame:
+    hops = edges.selectExpr("src AS origin", "dst AS reached", "array(label) AS labels", *more)
+    return hops if starts is None else skew_join(hops, starts, "origin", "left_semi")
 
 
 def _next_hops(routes: DataFrame, edges: DataFrame, condition: str, more: Sequence[str] = ()) -> DataFrame:
     onward = edges.selectExpr("src AS reached", "dst", "label")
-    return skew_join(routes, onward, "reached", also=condition).selectExpr(
+    return fan_out_join(routes, onward, ["reached"], also=condition).selectExpr(
         "origin", "dst AS reached", "concat(labels, array(label)) AS labels", *more
     )
 
 
-def walks(edges: DataFrame, max_hops: int, *, revisit: bool) -> DataFrame:
+def walks(edges: DataFrame, max_hops: int, starts: DataFrame | None = None, *, revisit: bool) -> DataFrame:
     """All routes of up to ``max_hops`` directed edges: ``origin``, ``reached`` and the edges' ``labels``.
 
-    Unless ``revisit`` is set, no route visits a node twice.
+    Routes begin at every node, or only at the ``origin`` of each row of ``starts``. Unless ``revisit``
+    is set, no route visits a node twice.
     """
-    routes = _first_hops(edges if revisit else edges.where("src <> dst"), "array(src, dst) AS visited")
+    edges = materialize(edges if revisit else edges.where("src <> dst"), "edges").read()
     allowed = "true" if revisit else "NOT array_contains(visited, dst)"
-    by_length = [routes]
-    for _ in range(max_hops - 1):
-        by_length.append(_next_hops(by_length[-1], edges, allowed, ["concat(visited, array(dst)) AS visited"]))
+    by_length = [_first_hops(edges, starts, "array(src, dst) AS visited")]
+    for length in range(2, max_hops + 1):
+        longer = _next_hops(by_length[-1], edges, allowed, ["concat(visited, array(dst)) AS visited"])
+        by_length.append(longer if length == max_hops else materialize(longer, "routes").read())
     return union_all(by_length).drop("visited")
 
 
-def shortest_routes(edges: DataFrame, max_hops: int) -> DataFrame:
+def shortest_routes(edges: DataFrame, max_hops: int, starts: DataFrame | None = None) -> DataFrame:
     """One shortest route of up to ``max_hops`` edges per connected pair, in the form of :func:`walks`.
 
-    A breadth-first search from all nodes at once. Only one route per pair is ever extended, so the
+    A breadth-first search from all starts at once. Only one route per pair is ever extended, so the
     work follows the number of pairs and not of routes. Among equals the least labels win.
     """
     links = edges.where("src <> dst").groupBy("src", "dst").agg(F.expr("min(label) AS label"))
     links = materialize(links, "links").read()
-    found = [_first_hops(links)]
+    found = [_first_hops(links, starts)]
     for _ in range(max_hops - 1):
         frontier = materialize(
             _next_hops(found[-1], links, "dst <> origin")

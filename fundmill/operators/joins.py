@@ -6,8 +6,12 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fundmill.files.scratch import materialize
 from fundmill.functions.sql import aliased
 
+# A many-to-many join gives one task about this many pairs of a key.
+PAIRS_PER_CELL = 250_000
+
 _join_numbers = count()
 
 
@@ -36,6 +40,46 @@ def skew_join(
     return joined.drop(*compared) if carried else joined
 
 
+def fan_out_join(left: DataFrame, right: DataFrame, keys: Sequence[str], also: str = "true") -> DataFrame:
+    """An inner :func:`skew_join` for keys that repeat on both sides. Both inputs are read more than once.
+
+    Such a key can be small as input and huge as output, which adaptive execution does not see. So the
+    rows per key are counted, and the pairs of a hot key are laid out as a grid: a left row joins one
+    row of cells, a right row one column, and each pair meets in exactly one cell.
+    """
+    keys = list(keys)
+    sides = left.selectExpr(*keys, "1 AS _left").unionByName(right.selectExpr(*keys, "0 AS _left"))
+    sizes = sides.groupBy(*keys).agg(F.expr("double(sum(_left)) AS _lefts"), F.expr("count_if(_left = 0) AS _rights"))
+    partitions = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # Square cells copy the fewest rows, and a few cells per partition are enough to even out the load.
+    grids = (
+        sizes.where(f"_lefts * _rights > {PAIRS_PER_CELL}")
+        .selectExpr("*", f"least(_lefts * _rights / {PAIRS_PER_CELL}, {8 * partitions}) AS _cells")
+        .selectExpr("*", "int(ceil(least(sqrt(_cells * _lefts / _rights), _cells))) AS _height")
+        .selectExpr(*keys, "_height", "int(ceil(_cells / _height)) AS _width")
+    )
+    hot = materialize(grids, "hot-keys")
+    if not hot.row_count:
+        return skew_join(left, right, keys, also=also)
+
+    def in_cells(rows: DataFrame, own: str, other: str) -> DataFrame:
+        return (
+            skew_join(rows, hot.read(), keys)
+            .selectExpr(
+                *rows.columns,
+                f"pmod(hash({', '.join(rows.columns)}), {own}) AS {own}_at",
+                f"explode(sequence(0, {other} - 1)) AS {other}_at",
+            )
+            # A stated number of partitions keeps Spark from merging these small inputs into one task.
+            .repartition(partitions, *cell)
+        )
+
+    cell = [*keys, "_height_at", "_width_at"]
+    spread = in_cells(left, "_height", "_width").join(in_cells(right, "_width", "_height"), cell).where(also)
+    calm_left, calm_right = (skew_join(rows, hot.read(), keys, "left_anti") for rows in (left, right))
+    return skew_join(calm_left, calm_right, keys, also=also).unionByName(spread)
+
+
 def with_children(parents: DataFrame, children: DataFrame, key: str) -> DataFrame:
     """A left join from unique parents to their children, of which one parent may have very many.
 

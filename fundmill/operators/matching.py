@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from fundmill.functions.sql import mapped
 from fundmill.operators.dedup import first_per_key
-from fundmill.operators.joins import skew_join
+from fundmill.operators.joins import fan_out_join, skew_join
 
 IDENTIFIER = ("identifier_value", "identifier_scope", "level")
 
@@ -78,7 +78,7 @@ def candidate_pairs(
     records: DataFrame, record_id: str, others: DataFrame, other_columns: Sequence[str], levels: Sequence[Level]
 ) -> DataFrame:
     """Every pair of a record and another that agree at some level, with the first such ``level``."""
-    agreeing = skew_join(
+    agreeing = fan_out_join(
         identifiers(records, levels, record_id), identifiers(others, levels, *other_columns), IDENTIFIER
     )
     return agreeing.groupBy(record_id, *other_columns).agg(F.expr("min(level) AS level"))

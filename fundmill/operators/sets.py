@@ -19,6 +19,30 @@ def count_rows(tables: Mapping[str, DataFrame], column: str = "row_count") -> Da
     ones = union_all(
         rows.selectExpr(f"{literal(name)} AS table_name", "1L AS weight") for name, rows in tables.items()
     )
-    names = ", ".join(map(literal, tables))
-    zeros = ones.sparkSession.sql(f"SELECT explode(array({names})) AS table_name, 0L AS weight")
-    return ones.unionByName(zeros).groupBy("table_name").agg(F.sum("weight").alias(column))
+    return ones.unionByName(_zeros(ones, tables)).groupBy("table_name").agg(F.sum("weight").alias(column))
+
+
+def table_totals(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Like :func:`count_rows`, with the first and last business date and the dollars of the tables that have them."""
+
+    def measures(name: str, rows: DataFrame) -> DataFrame:
+        day, usd = (column if column in rows.columns else "NULL" for column in ("as_of_date", "transaction_amount_usd"))
+        return rows.selectExpr(
+            f"{literal(name)} AS table_name", "1L AS weight", f"date({day}) AS day", f"CAST({usd} AS DECIMAL(28, 4)) AS usd"
+        )
+
+    ones = union_all(measures(name, rows) for name, rows in tables.items())
+    return (
+        ones.unionByName(_zeros(ones, tables), allowMissingColumns=True)
+        .groupBy("table_name")
+        .agg(
+            F.expr("sum(weight) AS row_count"),
+            F.expr("min(day) AS first_date"),
+            F.expr("max(day) AS last_date"),
+            F.expr("sum(usd) AS total_usd"),
+        )
+    )
+
+
+def _zeros(ones: DataFrame, names: Iterable[str]) -> DataFrame:
+    return ones.sparkSession.sql(f"SELECT explode(array({', '.join(map(literal, names))})) AS table_name, 0L AS weight")

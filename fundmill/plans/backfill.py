@@ -13,6 +13,8 @@ from fundmill.plans import silver_load
 from fundmill.plans.daily_jobs import JOB_CODES
 from fundmill.plans.load import Load
 from fundmill.plans.silver import TRANSACTION
+from fundmill.warehouse.merge import LAST_SEEN
+from fundmill.warehouse.quarantine import close_accepted
 
 
 def _with_actions(table: SilverTable, prepared: DataFrame) -> DataFrame:
@@ -30,6 +32,7 @@ def _with_actions(table: SilverTable, prepared: DataFrame) -> DataFrame:
         .selectExpr("*", f"lag(_row_hash) OVER ({of_key} ORDER BY _batch_order) AS _previous")
         .selectExpr("*", f"{action} AS _action")
         .selectExpr("*", f"_batch_order = {last_write} AS _final")
+        .withColumn(LAST_SEEN, F.expr(f"max({LAST_SEEN}) OVER ({of_key})"))
         .drop("_batch_order", "_previous", *groups)
     )
 
@@ -54,6 +57,7 @@ def backfill(load: Load, table: SilverTable) -> DataFrame:
         written = silver_load.sort_out(change, run, table, acted, routes={"superseded": "NOT _final"})
         final = written.accepted
         change.replace(table.name, final.only(c for c in final.columns if c not in ("_action", "_final")))
+        close_accepted(change, run, final)
         run.rows_inserted = final.row_count
 
     rejected = written.entries.read().select("_batch_id", "_bronze_record_id").distinct()

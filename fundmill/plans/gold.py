@@ -20,7 +20,7 @@ class GoldTable:
     """A table that takes those rows of its ``source`` whose ``parents`` are all in their dimensions.
 
     ``update_when`` compares the offered row ``new`` with the stored row ``old``. None makes the
-    table insert-only.
+    table insert-only. ``lineage`` maps further columns, which say where a row came from, to the source's.
     """
 
     name: str
@@ -29,6 +29,7 @@ class GoldTable:
     parents: tuple["GoldTable", ...] = ()
     update_when: str | None = CONTENT_DIFFERS
     renamed: Mapping[str, str] = field(default_factory=dict)
+    lineage: Mapping[str, str] = field(default_factory=dict)
 
     @property
     def keys(self) -> list[str]:
@@ -43,7 +44,7 @@ class GoldTable:
 
 @dataclass(frozen=True, eq=False)
 class Summary:
-    """A summary of ``facts`` and its allocation to teams, which are always rebuilt together."""
+    """A summary of ``facts`` and its allocation to teams, which always change together."""
 
     name: str
     bridge: str
@@ -75,6 +76,7 @@ TRANSACTION = GoldTable(
     (PORTFOLIO, ENTITY, SECURITY),
     update_when=None,
     renamed={"stm_transaction_id": "source_system_transaction_id"},
+    lineage={"source_system_transaction_type": "transaction_type", "_bronze_record_id": "_bronze_record_id"},
 )
 POSITION = Summary("gold.position_fact", "gold.position_team_bridge", TRANSACTION, SECURITY)
 

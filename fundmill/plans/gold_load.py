@@ -1,89 +1,112 @@
-"""Loading gold tables from the stored silver tables."""
+"""Loading dimensions, bridges and facts from the stored silver tables.
 
-from contextlib import ExitStack
+A load takes only the silver rows that changed since the last one. Rows whose parent has no surrogate
+key yet are kept in a waiting table, and are offered again when that parent arrives. So what a load
+shuffles follows the size of the delivery, and not that of the warehouse.
+"""
 
-from fundmill.files.segment import Segment
+from pyspark.sql import DataFrame
+
+from fundmill.files.scratch import materialize
+from fundmill.files.segment import Segment, write_routed
 from fundmill.functions.hashing import row_hash
 from fundmill.functions.sql import aliased, literal
-from fundmill.operators.allocations import allocation_violations, warn_of_violations
+from fundmill.operators.dedup import first_per_key
 from fundmill.operators.joins import skew_join
-from fundmill.plans import gold
-from fundmill.plans.daily_jobs import JOB_CODES
-from fundmill.warehouse.merge import Merged, append, missing_rows, rebuild, upsert
-from fundmill.warehouse.runlog import Run, RunLog
-from fundmill.warehouse.store import Change, Warehouse
+from fundmill.operators.sets import union_all
+from fundmill.plans.gold import GoldTable
+from fundmill.warehouse.layout import partition_of, partitioned, waiting_for
+from fundmill.warehouse.merge import (
+    as_frame,
+    missing_rows,
+    near_keys,
+    remember_last_key,
+    remove_keys,
+    unused_key,
+    upsert,
+)
+from fundmill.warehouse.runlog import Run
+from fundmill.warehouse.store import Change
+from fundmill.warehouse.versions import has_unread, mark_read, take_unread
 
 
-def merge_gold_table(change: Change, run: Run, table: gold.GoldTable) -> Merged | None:
-    """Resolve the parents of a table's silver rows to surrogate keys, and merge or append the rows."""
-    warehouse = change.warehouse
-    run.rows_read = warehouse.row_count(table.source.name)
-    rows = warehouse.read(table.source.name).selectExpr(*aliased(table.columns))
-    if table.update_when is None:
-        rows = missing_rows(warehouse, table.name, rows, table.keys)
-    for parent in table.parents:
-        members = warehouse.read(parent.name).selectExpr(*parent.keys, parent.surrogate)
-        rows = skew_join(rows, members, parent.keys)
+def merge_gold_table(change: Change, run: Run, table: GoldTable) -> DataFrame:
+    """Merge or append the changed and the released rows. Returns the ``action`` taken on each loadable key."""
+    warehouse, waiting_table = change.warehouse, waiting_for(table.name)
+    first_load = not warehouse.has(table.name)
+    parents = [parent.name for parent in table.parents]
+    columns = {**table.columns, **table.lineage}
+    offered = take_unread(change, table.name, table.source.name).selectExpr(*aliased(columns))
+    mark_read(change, table.name, *parents)
 
-    columns = [
-        *table.columns,
-        *(parent.surrogate for parent in table.parents),
-        f"{table.source.source.source_system_id} AS source_system_key",
-        f"{literal(run.start_time)} AS created_date",
-        f"{literal(run.run_id)} AS _created_run_id",
-    ]
-    if table.update_when is None:
-        run.rows_inserted = append(change, table.name, rows.selectExpr(*columns), table.surrogate)
-        return None
+    run.rows_read = 0
+    if not first_load:
+        due = any(has_unread(warehouse, table.name, name) for name in (table.source.name, *parents))
+        if not due or not (offered := _with_released(change, table, offered)).row_count:
+            return as_frame(offered).selectExpr(*table.keys, "'UNCHANGED' AS action")
+        run.rows_read = offered.row_count
+        remove_keys(change, waiting_table, offered, table.keys)
+
+    ready, waiting = _resolve(change, run, table, offered)
+    if parents:
+        change.append(waiting_table, waiting.only(columns))
+    if first_load:
+        run.rows_read = ready.row_count + waiting.row_count
+    if first_load or table.update_when is None:
+        remember_last_key(change, table.name, ready)
+        run.rows_inserted = change.append(table.name, ready).row_count
+        return ready.read().selectExpr(*table.keys, "'INSERT' AS action")
 
-    columns += [
-        f"{row_hash(table.source.attributes)} AS _row_hash",
-        f"{literal(run.start_time)} AS modified_date",
-        f"{literal(run.executed_by)} AS modified_by",
-        f"{literal(run.run_id)} AS _run_id",
-    ]
     merged = upsert(
         change,
         table.name,
-        rows.selectExpr(*columns),
+        ready.only(column for column in ready.columns if column != table.surrogate),
         table.keys,
         update_when=table.update_when,
         preserve=("created_date", "_created_run_id"),
         surrogate=table.surrogate,
     )
-    run.rows_inserted, run.rows_updated = merged.inserted, merged.updated
-    return merged
-
+    run.rows_inserted, run.rows_updated = merged.inserted.row_count, merged.updated.row_count
+    return merged.actions
 
-def rebuild_positions(log: RunLog) -> Run:
-    """Replace the positions and their team allocations from the stored facts, both or neither."""
-    summary, job_code = gold.POSITION, JOB_CODES[gold.POSITION]
-    # The bridge's run starts only once the positions are written, and both runs end after publication.
-    with ExitStack() as runs, log.warehouse.change(summary.name, summary.bridge) as change:
-        run = runs.enter_context(log.run(job_code, summary.name, "REBUILD"))
-        positions = _replace_positions(change, run, summary)
-        bridge_run = runs.enter_context(log.run(job_code, summary.bridge, "REBUILD"))
-        _replace_allocations(change, bridge_run, summary, positions)
-    return run
-
-
-def _replace_positions(change: Change, run: Run, summary: gold.Summary) -> Segment:
-    surrogates = [parent.surrogate for parent in summary.facts.parents]
-    summed = gold.summarize_positions(change.warehouse.read(summary.facts.name), *surrogates)
-    positions = rebuild(change, summary.name, summed, [*gold.POSITION_GRAIN, *surrogates], "position_fact_key")
-    _count_rebuild(change.warehouse, run, change.warehouse.row_count(summary.facts.name), positions)
-    return positions
 
+def _with_released(change: Change, table: GoldTable, changed: DataFrame) -> Segment:
+    """The changed rows, and the waiting rows of other keys that name a parent which is new since the last load."""
+    offers = [changed.selectExpr("*", "false AS _waited")]
+    for parent in table.parents:
+        if has_unread(change.warehouse, table.name, parent.name) and change.warehouse.folders(waiting_for(table.name)):
+            members = take_unread(change, table.name, parent.name).selectExpr(*parent.keys)
+            released = near_keys(change.warehouse.read(waiting_for(table.name)), materialize(members, "keys"), parent.keys)
+            offers.append(released.selectExpr("*", "true AS _waited"))
+    latest = first_per_key(union_all(offers), table.keys, "_waited") if len(offers) > 1 else offers[0]
+    return materialize(latest.drop("_waited"), "offered")
 
-def _replace_allocations(change: Change, run: Run, summary: gold.Summary, positions: Segment) -> None:
-    team = [gold.TEAM.surrogate, *gold.TEAM.keys]
-    teams = change.warehouse.read(summary.securities.name).selectExpr("security_key", *team)
-    allocated = skew_join(positions.read(), teams, "security_key")
-    bridge = change.replace(summary.bridge, allocated.selectExpr("position_fact_key", *team, gold.WHOLE_ALLOCATION))
-    _count_rebuild(change.warehouse, run, positions.row_count, bridge)
-    run.note = warn_of_violations(allocation_violations(bridge.read(), ["position_fact_key"]).count(), "positions")
 
+def _resolve(change: Change, run: Run, table: GoldTable, offered: DataFrame | Segment) -> tuple[Segment, Segment]:
+    """Write the rows as gold rows in one pass: those whose parents all have surrogate keys, and the others."""
+    warehouse = change.warehouse
+    rows = as_frame(offered if table.update_when else missing_rows(warehouse, table.name, offered, table.keys))
+    for parent in table.parents:
+        members = near_keys(warehouse.read(parent.name), offered, parent.keys)
+        rows = skew_join(rows, members.selectExpr(*parent.keys, parent.surrogate), parent.keys, "left")
 
-def _count_rebuild(warehouse: Warehouse, run: Run, rows_read: int, written: Segment) -> None:
-    run.rows_read, run.rows_inserted = rows_read, written.row_count
-    run.rows_deleted = warehouse.row_count(run.target_table) if warehouse.has(run.target_table) else 0
+    resolved = " AND ".join(f"{parent.surrogate} IS NOT NULL" for parent in table.parents) or "true"
+    added = {
+        "source_system_key": table.source.source.source_system_id,
+        "created_date": literal(run.start_time),
+        "_created_run_id": literal(run.run_id),
+        "_version": run.version,
+        "_route": f"if({resolved}, 'ready', 'waiting')",
+    }
+    if table.update_when:
+        added |= {
+            "_row_hash": row_hash(table.source.attributes),
+            "modified_date": literal(run.start_time),
+            "modified_by": literal(run.executed_by),
+            "_run_id": literal(run.run_id),
+        }
+    rows, metrics = partitioned(rows, partition_of(table.name)).selectExpr("*", *aliased(added)), {}
+    if table.surrogate:
+        rows = rows.selectExpr(f"{unused_key(change, table.name)} AS {table.surrogate}", "*")
+        metrics["last_key"] = f"max({table.surrogate})"
+    return tuple(write_routed(rows, warehouse.new_folder(table.name), ["ready", "waiting"], **metrics).values())

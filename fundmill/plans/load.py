@@ -4,24 +4,28 @@ from collections.abc import Iterable
 from concurrent.futures import Future, ThreadPoolExecutor, wait
 from dataclasses import dataclass
 from datetime import UTC, datetime
+from graphlib import TopologicalSorter
 from threading import Event
 from uuid import uuid4
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from fundmill.files.scratch import materialize
+from fundmill.files.segment import Segment
 from fundmill.functions.sql import literal
 from fundmill.operators.conform import SilverTable, latest_records
 from fundmill.plans import silver_load
 from fundmill.plans.daily_jobs import JOB_CODES, Table
 from fundmill.plans.gold import GOLD_TABLES, GoldTable, Summary
-from fundmill.plans.gold_load import merge_gold_table, rebuild_positions
-from fundmill.plans.silver import SILVER_TABLES
+from fundmill.plans.gold_load import merge_gold_table
+from fundmill.plans.position_load import update_positions
 from fundmill.plans.tables import DerivedTables
 from fundmill.sources.raw import ALL_ROWS, RawSource
-from fundmill.warehouse.merge import CHANGED_SINCE, upsert
+from fundmill.warehouse.quarantine import close_accepted
 from fundmill.warehouse.runlog import Run, RunLog
-from fundmill.warehouse.store import Warehouse
+from fundmill.warehouse.store import Change, Warehouse
+from fundmill.warehouse.versions import mark_read
 
 
 @dataclass(frozen=True)
@@ -32,16 +36,6 @@ class Loaded:
     actions: DataFrame | None = None
 
 
-def _depends_on(table: Table) -> tuple[Table, ...]:
-    match table:
-        case GoldTable():
-            return (table.source, *table.parents)
-        case Summary():
-            return (table.facts, table.securities)
-        case _:
-            return silver_load.depends_on(table)
-
-
 class Load:
     """Loads tables from a raw source into a warehouse, logging a run for each.
 
@@ -77,7 +71,7 @@ class Load:
         """
         for table in reversed(GOLD_TABLES):
             if table in wanted:
-                missing = (need for need in _depends_on(table) if not self.warehouse.has(need.name))
+                missing = (need for need in self.depends_on(table) if not self.warehouse.has(need.name))
                 wanted = dict.fromkeys(missing, ALL_ROWS) | wanted
         finished = self._resume() if self._resumable else set()
         failed = Event()
@@ -92,15 +86,35 @@ class Load:
                 failed.set()
                 raise
 
+        needs = {table: [need for need in self.depends_on(table) if need in wanted] for table in wanted}
         loads: dict[Table, Future] = {}
         with ThreadPoolExecutor(len(wanted) or 1) as pool:
-            for table in (*SILVER_TABLES, *GOLD_TABLES):
-                if table in wanted and table.name not in finished:
-                    earlier = [loads[need] for need in _depends_on(table) if need in loads]
+            for table in TopologicalSorter(needs).static_order():
+                if table.name not in finished:
+                    earlier = [loads[need] for need in needs[table] if need in loads]
                     task = inheritable_thread_target(self.warehouse.spark)(load_after)
                     loads[table] = pool.submit(task, earlier, table)
         return {table: load.result() for table, load in loads.items()}
 
+    def depends_on(self, table: Table) -> tuple[Table, ...]:
+        """The tables that must be loaded before this one."""
+        match table:
+            case GoldTable():
+                return (table.source, *table.parents)
+            case Summary():
+                return (table.facts, table.securities)
+            case _:
+                return silver_load.depends_on(table)
+
+    def accept(self, change: Change, run: Run, table: SilverTable, raw_rows: str) -> Segment:
+        """Examine the latest raw row of each key, quarantine the rejected ones and write the others."""
+        records, read = latest_records(table, self.raw.read(table.source).where(raw_rows)), self.read_silver
+        if raw_rows != ALL_ROWS and self.warehouse.has(table.name) and silver_load.depends_on(table):
+            # A delivery is usually small, and then the stored tables that it refers to need no shuffle.
+            delivered = materialize(records, "delivered")
+            records, read = delivered.read(), silver_load.narrowed(read, table, delivered)
+        return silver_load.sort_out(change, run, table, silver_load.prepare(table, records, read, run)).accepted
+
     def read_silver(self, table: SilverTable) -> DataFrame:
         """A table to validate against: the stored one, or else one conformed from all raw rows."""
         if self.warehouse.has(table.name):
@@ -113,17 +127,15 @@ class Load:
 
     def _load(self, table: Table, raw_rows: str) -> Loaded:
         if isinstance(table, Summary):
-            return Loaded(rebuild_positions(self.log))
+            return Loaded(update_positions(self.log))
         with self.log.change(JOB_CODES[table], table.name, "MERGE") as (change, run):
             if isinstance(table, GoldTable):
-                merged = merge_gold_table(change, run, table)
-            else:
-                records = latest_records(table, self.raw.read(table.source).where(raw_rows))
-                prepared = silver_load.prepare(table, records, self.read_silver, run)
-                accepted = silver_load.sort_out(change, run, table, prepared).accepted
-                merged = upsert(change, table.name, accepted, list(table.keys), update_when=CHANGED_SINCE)
-                run.rows_inserted, run.rows_updated = merged.inserted, merged.updated
-        return Loaded(run, merged and merged.actions)
+                return Loaded(run, merge_gold_table(change, run, table))
+            if not self.warehouse.has(table.name):
+                mark_read(change, table.name, *(other.name for other in silver_load.depends_on(table)))
+            accepted = self.accept(change, run, table, raw_rows)
+            close_accepted(change, run, accepted)
+            return Loaded(run, silver_load.store(change, run, table, accepted).actions)
 
     def _resume(self) -> set[str]:
         """Close the runs that a crashed attempt left open, and return the tables it finished."""

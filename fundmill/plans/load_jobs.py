@@ -17,6 +17,7 @@ from fundmill.operators.sets import count_rows, union_all
 from fundmill.plans import daily_jobs, gold, silver
 from fundmill.plans.daily_jobs import Table
 from fundmill.plans.load import Load
+from fundmill.plans.position_load import rebuild_positions, update_positions
 from fundmill.plans.tables import StoredTables
 from fundmill.sources.raw import in_batch
 from fundmill.warehouse.quarantine import QUARANTINE
@@ -212,14 +213,19 @@ def transaction_daily_load(
 
 
 @command
-def position_summary_load(spark: SparkSession, raw_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def position_summary_load(
+    spark: SparkSession, raw_dir: str, warehouse_dir: str | None = None, changes_only: bool = False
+) -> DataFrame:
     """Rebuild the daily positions from the stored facts, and return them with their team allocation.
 
-    ``raw_dir`` is read only if the warehouse doesn't hold the facts yet.
+    ``changes_only`` gives the same tables for less work: it sums only the positions that have new
+    facts. ``raw_dir`` is read only if the warehouse doesn't hold the facts yet.
     """
-    warehouse = _loaded(daily_jobs.POSITION.tables, spark, raw_dir, warehouse_dir, None).warehouse
+    load = Load.between(spark, raw_dir, warehouse_dir)
+    load.run(table for table in load.depends_on(gold.POSITION) if not load.warehouse.has(table.name))
+    (update_positions if changes_only else rebuild_positions)(load.log)
     return (
-        StoredTables(warehouse)
+        StoredTables(load.warehouse)
         .allocations()
         .selectExpr(
             "position_fact_key",

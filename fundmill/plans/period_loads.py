@@ -101,7 +101,8 @@ def ownership_bridge_merge(
 
     def stakes(label: str, bridge: gold.GoldTable) -> DataFrame:
         owner, owned = bridge.parents
-        delivered = second[bridge].actions.join(second[bridge.source].actions, bridge.keys, "left_semi")
+        passed = second[bridge.source].actions.drop("action")
+        delivered = passed.join(second[bridge].actions, bridge.keys, "left").fillna({"action": "UNCHANGED"})
         return (
             load.warehouse.read(bridge.name)
             .join(delivered, bridge.keys, "left")
@@ -128,12 +129,11 @@ def with_missed_corrections(warehouse: Warehouse) -> DataFrame:
     security outside the dimension could not have been loaded, and does not count.
     """
     values = "struct(as_of_date, transaction_status, transaction_amount_usd)"
-    loadable = skew_join(
-        warehouse.read(silver.TRANSACTION.name), warehouse.read(gold.SECURITY.name), silver.SECURITY.key, "left_semi"
-    )
+    transactions = warehouse.read_with_archive(silver.TRANSACTION.name)
+    loadable = skew_join(transactions, warehouse.read(gold.SECURITY.name), silver.SECURITY.key, "left_semi")
     current = loadable.selectExpr("stm_transaction_id AS source_system_transaction_id", f"{values} AS current")
     return (
-        warehouse.read(gold.TRANSACTION.name)
+        warehouse.read_with_archive(gold.TRANSACTION.name)
         .join(current, "source_system_transaction_id", "left")
         .selectExpr("* EXCEPT (current)", f"current IS NOT NULL AND current <> {values} AS missed_correction")
     )

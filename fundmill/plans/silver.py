@@ -296,6 +296,7 @@ TRANSACTION = SilverTable(
         "order_date": as_date("order_date"),
         "order_status": code("order_status"),
     },
+    source_ids={"src_portfolio_id": "portfolio_id", "src_entity_id": "entity_id", "src_security_id": "security_id"},
     parents=(PORTFOLIO, ENTITY, SECURITY),
     rules=(
         *_key_required("stm_transaction_id"),

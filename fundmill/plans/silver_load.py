@@ -3,13 +3,17 @@
 from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from fundmill.files.segment import Segment
 from fundmill.functions.hashing import row_hash
 from fundmill.functions.sql import literal
 from fundmill.operators.conform import LATEST_FIRST, SilverTable, examine
 from fundmill.operators.dedup import first_per_key
-from fundmill.plans.security_assembly import MATCH_GRADE, MATCH_ORIGIN, assemble
+from fundmill.operators.sets import union_all
+from fundmill.plans.security_assembly import IDENTIFIER_COLUMNS, MATCH_GRADE, MATCH_ORIGIN, assemble
 from fundmill.plans.silver import MARKET_SECURITY, SECURITY
+from fundmill.warehouse.merge import CHANGED_SINCE, DELIVERY, LAST_SEEN, Merged, near_keys, upsert
 from fundmill.warehouse.quarantine import Sorted, set_rejects_aside
 from fundmill.warehouse.runlog import Run
 from fundmill.warehouse.store import Change
@@ -25,21 +29,39 @@ def depends_on(table: SilverTable) -> tuple[SilverTable, ...]:
     return (MARKET_SECURITY,) if table is SECURITY else table.parents
 
 
+def narrowed(read: ReadSilver, table: SilverTable, records: Segment) -> ReadSilver:
+    """A reader that leaves out rows which none of the raw ``records`` can refer to or match, if these are few."""
+
+    def read_near(other: SilverTable) -> DataFrame:
+        rows = read(other)
+        if table is not SECURITY:
+            return near_keys(rows, records, [other.key], [table.columns[other.key]])
+        sharing = (near_keys(rows.dropna(subset=c), records, [c], [table.columns[c]]) for c in IDENTIFIER_COLUMNS)
+        return union_all(sharing).dropDuplicates([other.key])
+
+    return read_near
+
+
 def prepare(table: SilverTable, records: DataFrame, read: ReadSilver, run: Run) -> DataFrame:
     """Raw rows as the rows to store, with their row hash and lineage and the rules they fail."""
     rows = examine(table, records, {parent: read(parent) for parent in table.parents})
-    content = list(table.attributes)
     if table is SECURITY:
         rows = assemble(rows, read(MARKET_SECURITY))
-        content += [*MATCH_GRADE, *MATCH_ORIGIN]
-    return rows.selectExpr(
-        "*",
-        f"{row_hash(content)} AS _row_hash",
-        f"{table.source.source_system_id} AS _source_system_id",
-        f"{literal(run.run_id)} AS _run_id",
-        f"{literal(run.start_time)} AS _conformed_at",
-        f"{literal(run.executed_by)} AS _conformed_by",
-    )
+    return stamped(table, rows.selectExpr("*", f"{DELIVERY} AS {LAST_SEEN}"), run)
+
+
+def stamped(table: SilverTable, rows: DataFrame, run: Run) -> DataFrame:
+    """Conformed rows with the hash of their content and the run that writes them."""
+    content = [*table.attributes, *((*MATCH_GRADE, *MATCH_ORIGIN) if table is SECURITY else ())]
+    stamps = {
+        "_row_hash": row_hash(content),
+        "_source_system_id": literal(table.source.source_system_id),
+        "_run_id": literal(run.run_id),
+        "_version": literal(run.version),
+        "_conformed_at": literal(run.start_time),
+        "_conformed_by": literal(run.executed_by),
+    }
+    return rows.withColumns({name: F.expr(value) for name, value in stamps.items()})
 
 
 def drop_superseded(table: SilverTable, prepared: DataFrame) -> DataFrame:
@@ -52,3 +74,10 @@ def sort_out(
 ) -> Sorted:
     """Quarantine the prepared rows that fail a rule of the table, and write the others."""
     return set_rejects_aside(change, run, prepared, {rule.code: rule.detail for rule in table.rules}, routes)
+
+
+def store(change: Change, run: Run, table: SilverTable, accepted: Segment, update_when: str = CHANGED_SINCE) -> Merged:
+    """Upsert accepted rows, none of which takes the place of a later delivery, and count them in ``run``."""
+    merged = upsert(change, table.name, accepted, list(table.keys), update_when=update_when)
+    run.rows_inserted, run.rows_updated = merged.inserted.row_count, merged.updated.row_count
+    return merged

@@ -6,6 +6,7 @@ columns that the report needs, and nothing is written.
 """
 
 from abc import ABC, abstractmethod
+from datetime import date
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -33,7 +34,17 @@ from fundmill.warehouse.store import Warehouse
 
 
 class Tables(ABC):
-    """The silver layer and the gold facts, linked by enterprise keys."""
+    """The silver layer and the gold facts, linked by enterprise keys.
+
+    Facts and positions are those of the days in ``period``, both ends included.
+    """
+
+    period = (date.min, date.max)
+
+    def _in_period(self, rows: DataFrame) -> DataFrame:
+        if self.period == Tables.period:
+            return rows
+        return rows.where("as_of_date BETWEEN {} AND {}".format(*map(literal, self.period)))
 
     def silver(self, table: SilverTable) -> DataFrame:
         """A conformed table."""
@@ -51,6 +62,22 @@ class Tables(ABC):
         """Rows made from these tables, in a form that is cheap to read more than once."""
         return rows
 
+    def unresolved(self, table: SilverTable) -> DataFrame:
+        """A conformed table for a caller that inner-joins all its parents, and so may hold rows that lack one."""
+        return self.silver(table)
+
+    def unresolved_positions(self) -> DataFrame:
+        """The positions for a caller that inner-joins all three dimensions, likewise."""
+        return self.positions()
+
+    def members(self, dimension: gold.GoldTable, *columns: str) -> DataFrame:
+        """The key, the parents' keys and some columns of a dimension, as of :meth:`unresolved`."""
+        parents = (parent.source.key for parent in dimension.parents)
+        return self._dimension(dimension).selectExpr(*dimension.keys, *parents, *columns)
+
+    def _dimension(self, dimension: gold.GoldTable) -> DataFrame:
+        return self.unresolved(dimension.source)
+
     @abstractmethod
     def _conformed(self, table: SilverTable) -> DataFrame:
         """A conformed table, with whatever lineage columns it has."""
@@ -77,13 +104,16 @@ class Tables(ABC):
 
 
 class StoredTables(Tables):
-    """The tables of a loaded warehouse."""
+    """The tables of a loaded warehouse, archived rows included. Months outside the period are not opened."""
 
     def __init__(self, warehouse: Warehouse):
         self.warehouse = warehouse
 
     def _conformed(self, table: SilverTable) -> DataFrame:
-        return self.warehouse.read(table.name)
+        return self.warehouse.read_with_archive(table.name)
+
+    def _dimension(self, dimension: gold.GoldTable) -> DataFrame:
+        return self.warehouse.read(dimension.name if self.warehouse.has(dimension.name) else dimension.source.name)
 
     def own_securities(self) -> DataFrame:
         columns = (f"own_{c} AS {c}" if c in IDENTIFIER_COLUMNS else c for c in SECURITY.columns)
@@ -99,10 +129,14 @@ class StoredTables(Tables):
         return self._described(gold.POSITION.name, security_columns)
 
     def allocations(self) -> DataFrame:
-        return self.positions().join(self.warehouse.read(gold.POSITION.bridge), "position_fact_key")
+        bridge = self._dated(gold.POSITION.bridge).drop("as_of_date", "security_key")
+        return self.positions().join(bridge, "position_fact_key")
+
+    def _dated(self, table: str) -> DataFrame:
+        return self._in_period(self.warehouse.read_with_archive(table, self.warehouse.months(table, *self.period)))
 
     def _described(self, table: str, security_columns: tuple[str, ...]) -> DataFrame:
-        rows = self.warehouse.read(table)
+        rows = self._dated(table)
         if not security_columns:
             return rows
         securities = self.warehouse.read(gold.SECURITY.name).selectExpr("security_key", *security_columns)
@@ -137,6 +171,12 @@ class DerivedTables(Tables):
     def for_reuse(self, rows: DataFrame) -> DataFrame:
         return materialize(rows, "derived").read()
 
+    def unresolved(self, table: SilverTable) -> DataFrame:
+        return self._latest_valid(table) if table.parents else self.silver(table)
+
+    def unresolved_positions(self) -> DataFrame:
+        return gold.summarize_positions(self._in_period(self.unresolved(TRANSACTION)))
+
     def _latest_valid(self, table: SilverTable, *parents: SilverTable) -> DataFrame:
         return valid_rows(table, self.raw.read(table.source), self._parents(*parents), latest_only=True)
 
@@ -166,7 +206,7 @@ class DerivedTables(Tables):
 
     def facts(self, *security_columns: str) -> DataFrame:
         # One join on the security stands for three: validating it, resolving it and describing it.
-        transactions = self._latest_valid(TRANSACTION, PORTFOLIO, ENTITY)
+        transactions = self._in_period(self._latest_valid(TRANSACTION, PORTFOLIO, ENTITY))
         securities = self.resolved_securities.selectExpr(SECURITY.key, *security_columns)
         return skew_join(transactions.selectExpr(*aliased(gold.TRANSACTION.columns)), securities, SECURITY.key)
 
@@ -177,9 +217,9 @@ class DerivedTables(Tables):
         return self.positions(TEAM.key).selectExpr("*", gold.WHOLE_ALLOCATION)
 
 
-def open_tables(spark: SparkSession, folder: str) -> Tables:
+def open_tables(spark: SparkSession, folder: str, first_day: date = date.min, last_day: date = date.max) -> Tables:
     """The stored tables if the folder is a loaded warehouse, else those derived from its raw tables."""
     warehouse = Warehouse(spark, folder)
-    if warehouse.has(QUARANTINE):
-        return StoredTables(warehouse)
-    return DerivedTables(RawSource(spark, folder))
+    tables = StoredTables(warehouse) if warehouse.has(QUARANTINE) else DerivedTables(RawSource(spark, folder))
+    tables.period = (first_day, last_day)
+    return tables

@@ -3,9 +3,11 @@
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fundmill.commands import command
 from fundmill.operators.conform import SilverTable
+from fundmill.plans.catch_up import catch_up
 from fundmill.plans.daily_jobs import Table
 from fundmill.plans.load import Load, Loaded
 from fundmill.plans.silver import SILVER_TABLES
@@ -53,9 +55,13 @@ def load_new_rows(load: Load, tables: Iterable[SilverTable]) -> dict[Table, Load
 
 @command
 def silver_incremental_load(spark: SparkSession, raw_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Bring all silver tables up to date from their high-water marks, and report what changed."""
+    """Bring all silver tables up to date from their high-water marks, and report what changed.
+
+    Earlier rows follow what came late: securities are matched again with changed market data, and
+    rejected rows are loaded once their parent has arrived.
+    """
     load = Load.between(spark, raw_dir, warehouse_dir)
     load_new_rows(load, SILVER_TABLES)
-    return load.runs().selectExpr(
-        "target_table AS table_name", "rows_read", "rows_inserted", "rows_updated", "rows_rejected"
-    )
+    catch_up(load)
+    counts = (F.sum(f"rows_{what}").alias(f"rows_{what}") for what in ("read", "inserted", "updated", "rejected"))
+    return load.runs().groupBy(F.col("target_table").alias("table_name")).agg(*counts)

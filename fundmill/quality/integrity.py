@@ -8,6 +8,14 @@ from fundmill.plans import gold
 from fundmill.plans.load import Load
 from fundmill.quality.registered_rules import rule_results
 
+# The tables whose rows are told apart by several columns together.
+_COMPOSITE_KEYS = {
+    gold.PORTFOLIO_STAKE.name: ("portfolio_key", "entity_key", "effective_date"),
+    gold.ASSET_STAKE.name: ("entity_key", "asset_key", "effective_date"),
+    gold.POSITION.name: gold.POSITION_GRAIN,
+    gold.POSITION.bridge: ("position_fact_key", "investment_team_key"),
+}
+
 
 def _unique(column: str) -> Expectation:
     return Expectation(f"{column.upper()}_UNIQUE", "UNIQUENESS", column, "", "EXPECT_OR_FAIL")
@@ -42,6 +50,8 @@ def star_constraints() -> dict[str, list[Expectation]]:
         _refers("position_fact_key", gold.POSITION.name),
         _refers(gold.TEAM.surrogate, gold.TEAM.name),
     ]
+    for name in _COMPOSITE_KEYS:
+        constraints[name].append(_unique("composite_key"))
     return constraints
 
 
@@ -53,4 +63,9 @@ def gold_integrity_check(spark: SparkSession, raw_dir: str, warehouse_dir: str |
     """
     load = Load.between(spark, raw_dir, warehouse_dir)
     load.run(table for table in gold.GOLD_TABLES if not load.warehouse.has(table.name))
-    return rule_results(spark, star_constraints(), load.warehouse.read)
+
+    def read(name: str) -> DataFrame:
+        composite = [f"struct({', '.join(_COMPOSITE_KEYS[name])}) AS composite_key"] if name in _COMPOSITE_KEYS else []
+        return load.warehouse.read_with_archive(name).selectExpr("*", *composite)
+
+    return rule_results(spark, star_constraints(), read)

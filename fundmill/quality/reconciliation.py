@@ -8,12 +8,15 @@ from pyspark.sql import functions as F
 from fundmill.commands import command
 from fundmill.functions.dates import month_of
 from fundmill.functions.sql import literal
+from fundmill.operators.conform import clean, latest_records
 from fundmill.operators.joins import skew_join
 from fundmill.operators.sets import union_all
-from fundmill.plans.gold import POSITION_GRAIN
-from fundmill.plans.silver import ASSET, ENTITY, SECURITY, TEAM, TRANSACTION
-from fundmill.plans.tables import DerivedTables, open_tables
+from fundmill.plans import gold
+from fundmill.plans.silver import AMOUNTS, ASSET, ENTITY, SECURITY, TEAM, TRANSACTION
+from fundmill.plans.tables import DerivedTables, StoredTables, open_tables
 from fundmill.sources.raw import RawSource
+from fundmill.warehouse.layout import waiting_for
+from fundmill.warehouse.quarantine import QUARANTINE, quarantined_records
 
 
 @command
@@ -43,36 +46,58 @@ def gold_unresolved_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _derived_layers(tables: DerivedTables) -> dict[str, DataFrame]:
+    resolved = tables.resolved_securities.selectExpr(SECURITY.key, "true AS resolved")
+    traced = skew_join(tables.examined(TRANSACTION), resolved, SECURITY.key, "left").selectExpr(
+        *gold.POSITION_GRAIN,
+        *AMOUNTS,
+        "CASE WHEN _failed_rules <> '' THEN 'rejected' WHEN resolved THEN 'fact' ELSE 'unresolved' END AS fate",
+    )
+    traced = tables.for_reuse(traced)
+    fates = {fate: traced.where(f"fate = '{fate}'") for fate in ("rejected", "unresolved", "fact")}
+    return {"source": traced, **fates, "position": gold.summarize_positions(fates["fact"])}
+
+
+def _stored_layers(tables: StoredTables, raw: RawSource | None) -> dict[str, DataFrame]:
+    warehouse, accepted = tables.warehouse, tables.silver(TRANSACTION)
+
+    def latest(records: DataFrame) -> DataFrame:
+        return clean(TRANSACTION, latest_records(TRANSACTION, records)).drop("_ingested_at")
+
+    entries = warehouse.read(QUARANTINE, [TRANSACTION.name]).where("resolution_status IN ('PENDING', 'REJECTED')")
+    rejected = latest(quarantined_records(entries, TRANSACTION.source)).join(accepted, TRANSACTION.key, "left_anti")
+    return {
+        "source": latest(raw.read(TRANSACTION.source)) if raw else accepted.unionByName(rejected),
+        "rejected": rejected,
+        "unresolved": warehouse.read(waiting_for(gold.TRANSACTION.name)),
+        "fact": tables.facts(),
+        "position": tables.positions(),
+    }
+
+
 @command
-def layer_reconciliation(spark: SparkSession, raw_dir: str) -> DataFrame:
+def layer_reconciliation(spark: SparkSession, data_dir: str, raw_dir: str | None = None) -> DataFrame:
     """Follow the delivered transactions and their dollars through the layers, month by month.
 
     Each transaction is rejected, or reaches silver but has an unresolved security, or becomes a
-    fact; the facts then make up the positions. One pass over the raw rows gives all five totals.
+    fact; the facts then make up the positions. In a warehouse every layer is totalled from its own
+    stored table, so a loss between two of them shows as a difference. The source is then ``raw_dir``,
+    or without it, what silver and the quarantine hold. For a raw folder, this is what a load would give.
     """
-    tables = DerivedTables(RawSource(spark, raw_dir))
-    resolved = tables.resolved_securities.selectExpr(SECURITY.key, "true AS resolved")
-    traced = skew_join(tables.examined(TRANSACTION), resolved, SECURITY.key, "left").selectExpr(
-        *POSITION_GRAIN,
-        "transaction_amount_usd",
-        "CASE WHEN _failed_rules <> '' THEN 'rejected' WHEN resolved THEN 'fact' ELSE 'unresolved' END AS fate",
-    )
-    groups = traced.groupBy(*POSITION_GRAIN, "fate").agg(
-        F.expr("count(1) AS transactions"), F.expr("sum(transaction_amount_usd) AS usd")
+    tables = open_tables(spark, data_dir)
+    if isinstance(tables, StoredTables):
+        layers = _stored_layers(tables, RawSource(spark, raw_dir) if raw_dir else None)
+    else:
+        layers = _derived_layers(tables)
+    month = f"coalesce({month_of('as_of_date')}, 'UNDATED') AS month"
+    stacked = union_all(
+        rows.selectExpr(f"'{layer}' AS layer", month, "transaction_amount_usd AS usd") for layer, rows in layers.items()
     )
-    layers = {
-        "source": ("true", "transactions"),
-        "rejected": ("fate = 'rejected'", "transactions"),
-        "unresolved": ("fate = 'unresolved'", "transactions"),
-        "fact": ("fate = 'fact'", "transactions"),
-        "position": ("fate = 'fact'", "1"),
-    }
     totals = []
-    for layer, (belongs, size) in layers.items():
-        totals.append(f"sum(if({belongs}, {size}, 0)) AS {layer}_count")
-        totals.append(f"coalesce(sum(CASE WHEN {belongs} THEN usd END), 0) AS {layer}_usd")
-    month = F.expr(f"coalesce({month_of('as_of_date')}, 'UNDATED') AS month")
-    return groups.groupBy(month).agg(*map(F.expr, totals))
+    for layer in layers:
+        totals.append(f"count_if(layer = '{layer}') AS {layer}_count")
+        totals.append(f"coalesce(sum(usd) FILTER (WHERE layer = '{layer}'), 0) AS {layer}_usd")
+    return stacked.groupBy("month").agg(*map(F.expr, totals))
 
 
 @command

@@ -1,7 +1,7 @@
 """Recording, summarising and retrying rejected rows.
 
 The ``quarantine_*_rows`` jobs validate deliveries without loading them. They add to the shared
-quarantine what it lacks and return its entries for their tables, one per row and failed rule.
+quarantine what it lacks and return its pending entries for their tables, one per row and failed rule.
 """
 
 from collections.abc import Sequence
@@ -12,19 +12,18 @@ from pyspark.sql import functions as F
 
 from fundmill.commands import command
 from fundmill.defaults import PERIOD_START, REPORTING_DATE
-from fundmill.files.scratch import materialize
 from fundmill.functions.dates import utc_date
-from fundmill.functions.sql import ddl, literal, one_of
+from fundmill.functions.sql import literal
 from fundmill.operators.conform import SilverTable, latest_records
+from fundmill.operators.sets import union_all
 from fundmill.plans import silver, silver_load
+from fundmill.plans.catch_up import retry_rejects
 from fundmill.plans.daily_jobs import JOB_CODES
 from fundmill.plans.load import Load
 from fundmill.plans.tables import open_tables
 from fundmill.session import in_parallel
 from fundmill.sources.raw import in_batch, ingested_before
-from fundmill.sources.schemas import text_columns
-from fundmill.warehouse.merge import DELIVERED_LATER, upsert
-from fundmill.warehouse.quarantine import ENTRY_COLUMNS, QUARANTINE, resolve_entries
+from fundmill.warehouse.quarantine import ENTRY_COLUMNS, QUARANTINE, pending_entries, resolve_entries
 from fundmill.warehouse.runlog import RunLog
 from fundmill.warehouse.store import Warehouse
 
@@ -32,7 +31,7 @@ STEWARD_JOB = "STEWARDSHIP"
 
 
 def record_rejects(load: Load, tables: Sequence[SilverTable], batch_id: str | None = None) -> DataFrame:
-    """Quarantine the rows that loading the tables would reject, and return those tables' entries."""
+    """Quarantine the rows that loading the tables would reject, and return those tables' pending entries."""
 
     def validate(table: SilverTable) -> None:
         with load.log.change(JOB_CODES[table], table.name, "VALIDATE") as (change, run):
@@ -42,8 +41,7 @@ def record_rejects(load: Load, tables: Sequence[SilverTable], batch_id: str | No
             run.rows_read = None
 
     in_parallel(load.warehouse.spark, validate, tables)
-    of_tables = one_of("source_table", (table.name for table in tables))
-    return load.warehouse.read(QUARANTINE).where(of_tables).selectExpr(*ENTRY_COLUMNS)
+    return union_all(pending_entries(load.warehouse, table.name) for table in tables).selectExpr(*ENTRY_COLUMNS)
 
 
 @command
@@ -116,44 +114,6 @@ def quarantine_backlog(
     )
 
 
-def retry_rejects(load: Load, table: SilverTable) -> DataFrame:
-    """Validate a table's pending rejects again, from their payloads and against today's parents.
-
-    Rows that pass now are upserted, unless the table holds a later version, and their entries become
-    REPROCESSED. Returns every retried row with the rules it failed at first and fails still.
-    """
-    warehouse = load.warehouse
-    with load.log.change(JOB_CODES[table], table.name, "REPLAY") as (change, run):
-        pending = warehouse.read(QUARANTINE).where(
-            f"source_table = {literal(table.name)} AND resolution_status = 'PENDING'"
-        )
-        records = (
-            pending.dropDuplicates(["_bronze_record_id"])
-            .withColumn("payload", F.from_json("raw_payload", ddl(text_columns(*table.source.payload))))
-            .selectExpr("_bronze_record_id AS _record_id", "_batch_id", "_ingested_at", "payload.*")
-        )
-        retried = materialize(silver_load.prepare(table, records, load.read_silver, run), "retried").read()
-
-        recovered = retried.where("_failed_rules = ''")
-        latest = silver_load.drop_superseded(table, recovered).drop("_failed_rules", "_payload")
-        merged = upsert(change, table.name, latest, list(table.keys), update_when=DELIVERED_LATER)
-        closed = pending.join(recovered, "_bronze_record_id", "left_semi")
-        resolve_entries(change, run, closed, "REPROCESSED", "Passed all rules when retried")
-        run.rows_inserted, run.rows_updated = merged.inserted, merged.updated
-
-    # A row has one entry per rule at most, so these lists are short.
-    first_rules = pending.groupBy("_bronze_record_id").agg(
-        F.expr("array_join(sort_array(collect_set(failed_rule)), ',') AS first_rules")
-    )
-    return retried.join(first_rules, "_bronze_record_id").selectExpr(
-        *table.keys,
-        "_bronze_record_id",
-        "first_rules",
-        "_failed_rules AS remaining_rules",
-        "if(_failed_rules = '', 'REPROCESSED', 'PENDING') AS resolution_status",
-    )
-
-
 @command
 def quarantine_replay(
     spark: SparkSession, raw_dir: str, warehouse_dir: str | None = None, period_start: datetime = PERIOD_START

@@ -1,5 +1,7 @@
 """Finding registered keys by name or alias, and translating their values by the crosswalk."""
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -50,53 +52,62 @@ def key_alias_lookup(spark: SparkSession, registry_dir: str) -> DataFrame:
     return skew_join(aliases, aliases.groupBy("alias").agg(F.expr("count(1) AS keys_sharing")), "alias")
 
 
-@command
-def crosswalk_translate_keys(spark: SparkSession, raw_dir: str, registry_dir: str | None = None) -> DataFrame:
-    """Translate every different source key in the raw tables by the crosswalk's prefix rules.
+def key_named(wanted: str | int | None) -> str:
+    """The condition that a registered key has this name or id; with None, any key."""
+    return "true" if wanted is None else f"{literal(str(wanted))} IN (key_name, string(key_id))"
 
-    The registries say which columns to read. Each table is scanned once, for those columns only, and
-    its values are counted before they meet the rules.
-    """
-    text_columns = {
-        table: [name for name, sql_type in table.columns.items() if sql_type == "string"] for table in TRANSLATED_TABLES
-    }
-    is_text_column = " OR ".join(
-        f"raw_table = {literal(table.name)} AND {one_of('raw_column', columns)}"
-        for table, columns in text_columns.items()
-    )
-    places = (
-        read_input(spark, registry_dir or raw_dir, "key_registry")
-        .where(is_text_column)
-        .selectExpr("key_id AS from_key_id", "raw_table", "raw_column")
-    )
-    mappings = (
-        read_input(spark, registry_dir or raw_dir, "key_crosswalk")
-        .where("is_active AND strip_prefix IS NOT NULL AND add_prefix IS NOT NULL")
-        .selectExpr("crosswalk_id", "from_key_id", "strip_prefix", "add_prefix")
-    )
-    # There are no more places in use than the raw tables have columns.
-    rules = materialize(
-        skew_join(mappings, places, "from_key_id"),
-        "prefix-rules",
-        used="collect_set(concat(raw_table, '.', raw_column))",
-    )
 
-    raw = RawSource(spark, raw_dir)
+def _text_columns(table: schemas.RawTable) -> list[str]:
+    return [name for name, sql_type in table.columns.items() if sql_type == "string"]
+
+
+def located_keys(keys: DataFrame) -> DataFrame:
+    """The registered keys whose ``raw_table`` and ``raw_column`` name a text column of the firm's own sources."""
+    places = (f"raw_table = {literal(t.name)} AND {one_of('raw_column', _text_columns(t))}" for t in TRANSLATED_TABLES)
+    return keys.where(" OR ".join(places))
+
+
+def prefix_mappings(spark: SparkSession, registry_dir: str) -> DataFrame:
+    """The active mappings that have a translation rule."""
+    mappings = read_input(spark, registry_dir, "key_crosswalk")
+    return mappings.where("is_active AND strip_prefix IS NOT NULL AND add_prefix IS NOT NULL")
+
+
+def counted_values(raw: RawSource, columns: Collection[str]) -> DataFrame:
+    """Each ``source_value`` of the columns, given as ``table.column``, with its ``row_count``; one scan per table."""
 
     def values(table: schemas.RawTable) -> DataFrame:
-        used = [column for column in text_columns[table] if f"{table.name}.{column}" in rules.metrics["used"]]
+        used = [column for column in _text_columns(table) if f"{table.name}.{column}" in columns]
         cells = ", ".join(f"{literal(column)}, {quoted(column)}" for column in used)
         return raw.read(table).selectExpr(
             f"{literal(table.name)} AS raw_table",
             f"explode(CAST(map({cells}) AS MAP<STRING, STRING>)) AS (raw_column, source_value)",
         )
 
-    counted = (
+    return (
         union_all(map(values, TRANSLATED_TABLES))
         .where("source_value IS NOT NULL")
         .groupBy("raw_table", "raw_column", "source_value")
         .agg(F.expr("count(1) AS row_count"))
     )
+
+
+@command
+def crosswalk_translate_keys(spark: SparkSession, raw_dir: str, registry_dir: str | None = None) -> DataFrame:
+    """Translate every different source key in the raw tables by the crosswalk's prefix rules.
+
+    The registries say which columns to read. Each table is scanned once, for those columns only, and
+    its values are counted before they meet the rules.
+    """
+    keys = located_keys(read_input(spark, registry_dir or raw_dir, "key_registry"))
+    places = keys.selectExpr("key_id AS from_key_id", "raw_table", "raw_column")
+    # There are no more places in use than the raw tables have columns.
+    rules = materialize(
+        skew_join(prefix_mappings(spark, registry_dir or raw_dir), places, "from_key_id"),
+        "prefix-rules",
+        used="collect_set(concat(raw_table, '.', raw_column))",
+    )
+    counted = counted_values(RawSource(spark, raw_dir), rules.metrics["used"])
     return skew_join(counted, rules.read(), ["raw_table", "raw_column"]).selectExpr(
         "crosswalk_id",
         "source_value",

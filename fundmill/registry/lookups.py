@@ -29,11 +29,16 @@ def rules_of_table(rules: DataFrame, table: str, include_inactive: bool = False)
     return applying.orderBy(F.desc("severity"), "rule_code")
 
 
+def contracts_of_job(contracts: DataFrame, job_code: str | None = None, include_inactive: bool = False) -> DataFrame:
+    """The data contracts of one job, or of all."""
+    of_job = contracts if job_code is None else contracts.where(f"job_code = {literal(job_code)}")
+    return of_job if include_inactive else of_job.where("contract_status = 'ACTIVE'")
+
+
 def active_contracts(contracts: DataFrame, systems: DataFrame, job_code: str | None = None) -> DataFrame:
     """The active contracts of one job or of all, with their system's code, newest version first."""
-    of_job = "true" if job_code is None else f"job_code = {literal(job_code)}"
     return (
-        contracts.where(f"contract_status = 'ACTIVE' AND {of_job}")
+        contracts_of_job(contracts, job_code)
         .join(systems.select("source_system_id", "system_code"), "source_system_id")
         .orderBy("job_code", F.desc("contract_version"))
     )
@@ -46,5 +51,5 @@ def consumers_of_table(consumers: DataFrame, table: str, include_inactive: bool
 
 
 def retention_of_table(policies: DataFrame, table: str) -> DataFrame:
-    """The retention policy in force for a table."""
-    return policies.where(f"is_active AND target_table = {literal(table)}")
+    """The retention policy in force for a table, if any: of the active ones, that with the greatest id."""
+    return policies.where(f"is_active AND target_table = {literal(table)}").orderBy(F.desc("policy_id")).limit(1)

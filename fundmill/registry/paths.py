@@ -1,10 +1,14 @@
-"""Routes by which one key translates into another, along the active mappings of the crosswalk."""
+"""Routes by which one key translates into another, along the active mappings of the crosswalk.
+
+``start_key`` and ``end_key`` are a key's name or id. With a start, only its routes are ever followed.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from fundmill.commands import command
 from fundmill.operators.graph import shortest_routes, walks
 from fundmill.operators.joins import skew_join
+from fundmill.registry.keys import key_named
 from fundmill.sources.raw import read_input
 from fundmill.warehouse.store import Warehouse
 
@@ -20,24 +24,47 @@ def _active_mappings(spark: SparkSession, registry_dir: str) -> DataFrame:
     )
 
 
+def _chosen(spark: SparkSession, registry_dir: str, key: str | None, column: str) -> DataFrame | None:
+    if key is None:
+        return None
+    return read_input(spark, registry_dir, "key_registry").where(key_named(key)).selectExpr(f"key_id AS {column}")
+
+
+def _ending_at(routes: DataFrame, registry_dir: str, end_key: str | None) -> DataFrame:
+    ends = _chosen(routes.sparkSession, registry_dir, end_key, "reached")
+    return routes if ends is None else skew_join(routes, ends, "reached", "left_semi")
+
+
+def listed_ids(ids: str) -> str:
+    """An array of ids as text like ``[12,7]``."""
+    return f"concat('[', array_join(CAST({ids} AS ARRAY<STRING>), ','), ']')"
+
+
 def _as_paths(routes: DataFrame) -> DataFrame:
     return routes.selectExpr(
         "origin AS from_key_id",
         "reached AS to_key_id",
         "size(labels) AS hop_count",
-        "concat('[', array_join(CAST(labels AS ARRAY<STRING>), ','), ']') AS path_crosswalk_ids",
+        f"{listed_ids('labels')} AS path_crosswalk_ids",
     )
 
 
 @command
-def key_path_walks(spark: SparkSession, registry_dir: str, max_hops: int = MAX_HOPS) -> DataFrame:
+def key_path_walks(
+    spark: SparkSession,
+    registry_dir: str,
+    max_hops: int = MAX_HOPS,
+    start_key: str | None = None,
+    end_key: str | None = None,
+) -> DataFrame:
     """Spell out, by key name, every route that leads away from a registered key, cycles included."""
     keys = read_input(spark, registry_dir, "key_registry")
     mappings = _active_mappings(spark, registry_dir).select("src", "dst")
     for end in ("src", "dst"):
         mappings = skew_join(mappings, keys.selectExpr(f"key_id AS {end}", f"key_name AS {end}_name"), end)
     named = mappings.selectExpr("src", "dst", "struct(src_name, dst_name) AS label")
-    return walks(named, max_hops, revisit=True).selectExpr(
+    routes = walks(named, max_hops, _chosen(spark, registry_dir, start_key, "origin"), revisit=True)
+    return _ending_at(routes, registry_dir, end_key).selectExpr(
         "origin AS start_key_id",
         "reached AS end_key_id",
         "size(labels) AS hop",
@@ -46,17 +73,30 @@ def key_path_walks(spark: SparkSession, registry_dir: str, max_hops: int = MAX_H
 
 
 @command
-def key_paths_between(spark: SparkSession, registry_dir: str, max_hops: int = MAX_HOPS) -> DataFrame:
+def key_paths_between(
+    spark: SparkSession,
+    registry_dir: str,
+    max_hops: int = MAX_HOPS,
+    start_key: str | None = None,
+    end_key: str | None = None,
+) -> DataFrame:
     """List every chain of mappings that connects two keys without visiting a key twice."""
-    return _as_paths(walks(_active_mappings(spark, registry_dir), max_hops, revisit=False))
+    starts = _chosen(spark, registry_dir, start_key, "origin")
+    routes = walks(_active_mappings(spark, registry_dir), max_hops, starts, revisit=False)
+    return _as_paths(_ending_at(routes, registry_dir, end_key))
 
 
 @command
 def key_shortest_paths(
-    spark: SparkSession, registry_dir: str, warehouse_dir: str | None = None, max_hops: int = MAX_HOPS
+    spark: SparkSession,
+    registry_dir: str,
+    warehouse_dir: str | None = None,
+    max_hops: int = MAX_HOPS,
+    start_key: str | None = None,
+    end_key: str | None = None,
 ) -> DataFrame:
     """Publish one shortest route for every connected pair of keys, using two-way mappings both ways."""
     forward = _active_mappings(spark, registry_dir)
     backward = forward.where("bidirectional").selectExpr("dst AS src", "src AS dst", "label", "bidirectional")
-    routes = shortest_routes(forward.unionByName(backward), max_hops)
-    return Warehouse(spark, warehouse_dir).replace(SHORTEST_PATHS, _as_paths(routes))
+    routes = shortest_routes(forward.unionByName(backward), max_hops, _chosen(spark, registry_dir, start_key, "origin"))
+    return Warehouse(spark, warehouse_dir).replace(SHORTEST_PATHS, _as_paths(_ending_at(routes, registry_dir, end_key)))

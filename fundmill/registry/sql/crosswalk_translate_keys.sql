@@ -1,19 +1,8 @@
-WITH cells AS (
-    SELECT raw_table, raw_column, source_value, count(*) AS row_count
-    FROM (
-        SELECT 'src_enterprise_raw' AS raw_table, * FROM src_enterprise_raw
-        UNION ALL BY NAME SELECT 'src_entity_mgmt_raw' AS raw_table, * FROM src_entity_mgmt_raw
-        UNION ALL BY NAME SELECT 'src_asset_mgmt_raw' AS raw_table, * FROM src_asset_mgmt_raw
-        UNION ALL BY NAME SELECT 'src_security_mgmt_raw' AS raw_table, * FROM src_security_mgmt_raw
-        UNION ALL BY NAME SELECT 'src_txn_mgmt_raw' AS raw_table, * FROM src_txn_mgmt_raw
-    ) UNPIVOT (source_value FOR raw_column IN (COLUMNS(* EXCLUDE (raw_table, _ingested_at))))
-    GROUP BY ALL
-)
 SELECT crosswalk_id, source_value, raw_table, raw_column,
     CASE WHEN starts_with(source_value, strip_prefix)
         THEN add_prefix || substr(source_value, length(strip_prefix) + 1) END AS enterprise_key,
     row_count
 FROM key_crosswalk
 JOIN key_registry ON key_id = from_key_id
-JOIN cells USING (raw_table, raw_column)
+JOIN counted_raw_values USING (raw_table, raw_column)
 WHERE key_crosswalk.is_active AND strip_prefix IS NOT NULL AND add_prefix IS NOT NULL

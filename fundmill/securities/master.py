@@ -57,7 +57,7 @@ def security_assembly_market_wins(spark: SparkSession, data_dir: str, warehouse_
     """Publish a security master in which market identifiers win and ambiguous matches go to review."""
     tables = open_tables(spark, data_dir)
     own, market = in_parallel(spark, tables.for_reuse, [tables.own_securities(), tables.silver(MARKET_SECURITY)])
-    with Warehouse(spark, warehouse_dir).change(STRICT_MASTER, MATCH_REVIEW) as change:
+    with Warehouse(spark, warehouse_dir).change() as change:
         master = change.replace(STRICT_MASTER, assemble_strictly(own, market)).read()
         change.replace(MATCH_REVIEW, review_list(master.where("match_status = 'AMBIGUOUS'"), market))
     return master.selectExpr(

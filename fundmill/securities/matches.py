@@ -30,7 +30,8 @@ def security_match_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = open_tables(spark, data_dir)
     market = tables.silver(MARKET_SECURITY).selectExpr("wso_security_id", *_MATCHED_ON)
     market = with_range_number(market, "wso_security_id", "id_range")
-    pairs = candidate_pairs(tables.own_securities(), SECURITY.key, market, ["wso_security_id", "id_range"], LEVELS)
+    own = tables.for_reuse(tables.own_securities().selectExpr(SECURITY.key, *_MATCHED_ON))
+    pairs = candidate_pairs(own, SECURITY.key, market, ["wso_security_id", "id_range"], LEVELS)
     return rank_in_chunks(pairs, [SECURITY.key], ["level", "id_range"], "wso_security_id").selectExpr(
         SECURITY.key,
         "wso_security_id",

@@ -4,13 +4,16 @@ from dataclasses import dataclass, replace
 from datetime import datetime
 from functools import cached_property
 from typing import Self
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
 from fundmill.files.control import is_file
+from fundmill.files.segment import Segment, write_segment
 from fundmill.functions.sql import ddl, literal
 from fundmill.sources.schemas import RawTable
-from fundmill.warehouse.store import Warehouse
+from fundmill.warehouse.merge import as_frame, missing_rows
+from fundmill.warehouse.store import Change, Warehouse
 
 ALL_ROWS = "true"
 
@@ -38,6 +41,17 @@ def read_input(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def land_records(change: Change, table: RawTable, records: DataFrame) -> int:
+    """Append records to a bronze table, in a folder of the kind that streams follow. Returns how many."""
+    folder = f"{change.warehouse.folder_of(table.bronze_name)}/arrived-{uuid4().hex}"
+    return change.append(table.bronze_name, write_segment(records, folder)).row_count
+
+
+def land_new_records(change: Change, table: RawTable, records: Segment) -> int:
+    """Like :func:`land_records`, for those whose ``_record_id`` the table has never held."""
+    return land_records(change, table, as_frame(missing_rows(change.warehouse, table.bronze_name, records, ["_record_id"])))
+
+
 @dataclass(frozen=True)
 class RawSource:
     """The raw tables in a folder, limited to the rows that meet ``condition``.
@@ -73,9 +87,14 @@ class RawSource:
         return self.spark.read.parquet(f"{self.folder}/{table.name}.parquet").where(self.condition)
 
     def stream(self, table: RawTable, max_bytes_per_trigger: int) -> DataFrame:
-        """A raw Parquet table as a stream of its files, however late they arrive."""
+        """A raw table as a stream of its files, however late they arrive.
+
+        Landed records come at least once: twice if landing crashed between writing and publishing them.
+        """
         path = f"{self.folder}/{table.name}.parquet"
-        if is_file(self.spark, path):
+        if self._landed.has(table.bronze_name):
+            path = f"{self._landed.folder_of(table.bronze_name)}/arrived-*"
+        elif is_file(self.spark, path):
             # A stream follows a directory or a pattern, so a single file is named by a pattern.
             path = f"{self.folder}/{{{table.name}}}.parquet"
         reader = self.spark.readStream.options(maxBytesPerTrigger=max_bytes_per_trigger, maxFileAge="36500d")

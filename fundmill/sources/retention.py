@@ -16,6 +16,7 @@ from fundmill.registry.lookups import retention_of_table
 from fundmill.session import in_parallel
 from fundmill.sources.raw import RawSource, ingested_before
 from fundmill.sources.schemas import RAW_TABLES, TRANSACTIONS, RawTable
+from fundmill.warehouse.layout import archive_of
 from fundmill.warehouse.merge import append_missing
 from fundmill.warehouse.store import Warehouse
 
@@ -43,11 +44,6 @@ def policies_in_force(warehouse: Warehouse) -> dict[RawTable, Retention]:
     return policies
 
 
-def archive_of(table: RawTable) -> str:
-    """The name of a raw table's archive in a warehouse."""
-    return f"archive.{table.name}"
-
-
 def _older_than(days: int | None, run_date: date) -> str:
     """An age as a plain bound on the ingest time, by which the scan can skip whole files."""
     if days is None:
@@ -74,9 +70,10 @@ def raw_retention_sweep(
     def sweep(table: RawTable) -> DataFrame:
         purge = _older_than(policies[table].purge_after_days, run_date)
         archive = _older_than(policies[table].archive_after_days, run_date)
-        with warehouse.change(table.bronze_name, archive_of(table)) as change:
+        with warehouse.change() as change:
             rows = raw.read(table)
-            append_missing(change, archive_of(table), rows.where(f"{archive} AND NOT {purge}"), ["_record_id"])
+            aged = rows.where(f"{archive} AND NOT {purge}")
+            append_missing(change, archive_of(table.bronze_name), aged, ["_record_id"])
             change.replace(table.bronze_name, rows.where(f"NOT {archive} AND NOT {purge}"))
         action = f"CASE WHEN {purge} THEN 'PURGE' WHEN {archive} THEN 'ARCHIVE' ELSE 'KEEP' END"
         return rows.selectExpr(f"{literal(table.name)} AS raw_table", f"{action} AS action", "_ingested_at")

@@ -9,7 +9,7 @@ from fundmill.operators.joins import skew_join
 from fundmill.plans.silver import SECURITY, TRANSACTION
 from fundmill.sources.raw import RawSource
 from fundmill.warehouse.follow import MICRO_BATCH_BYTES, follow
-from fundmill.warehouse.merge import upsert
+from fundmill.warehouse.merge import overwrite_keys, upsert
 from fundmill.warehouse.store import Warehouse
 
 HELD_TRANSACTIONS = "silver.held_transactions"
@@ -36,7 +36,7 @@ def hold_and_release(warehouse: Warehouse, arrivals: DataFrame) -> None:
     key = SECURITY.key
     transactions = arrivals.where("is_transaction").selectExpr("_record_id", key, "_ingested_at AS held_at")
     securities = arrivals.where("NOT is_transaction").groupBy(key).agg(F.expr("min(_ingested_at) AS known_at"))
-    with warehouse.change(HELD_TRANSACTIONS, KNOWN_SECURITIES) as change:
+    with warehouse.change() as change:
         seen = write_segment(securities, warehouse.new_folder(KNOWN_SECURITIES))
         upsert(change, KNOWN_SECURITIES, seen, [key], update_when="new.known_at < old.known_at")
         if not warehouse.has(HELD_TRANSACTIONS):
@@ -50,8 +50,7 @@ def hold_and_release(warehouse: Warehouse, arrivals: DataFrame) -> None:
             _judged(transactions, known).where(f"NOT {_WAS_KNOWN}")
         )
         # A micro-batch that is offered again brings rows which are stored already.
-        verdicts = verdicts.distinct().selectExpr("*", f"{_WAS_KNOWN} AS _deleted")
-        change.patch(HELD_TRANSACTIONS, verdicts, ["_record_id"])
+        overwrite_keys(change, HELD_TRANSACTIONS, verdicts.distinct(), ["_record_id"], f"NOT {_WAS_KNOWN}")
 
 
 @command

@@ -4,17 +4,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundmill.commands import command
+from fundmill.files.scratch import materialize
 from fundmill.files.segment import write_segment
 from fundmill.functions.dates import utc_date
 from fundmill.functions.parsing import as_date
-from fundmill.operators.conform import LATEST_FIRST, valid_rows
+from fundmill.operators.conform import valid_rows
 from fundmill.operators.dedup import first_per_key
 from fundmill.plans.load import Load
 from fundmill.plans.silver import PORTFOLIO, TRANSACTION
 from fundmill.sources.raw import RawSource
 from fundmill.streaming.conform import parent_reader
 from fundmill.warehouse.follow import MICRO_BATCH_BYTES, follow
-from fundmill.warehouse.merge import DELIVERED_LATER, near_keys, upsert
+from fundmill.warehouse.merge import DELIVERED_LATER, DELIVERY, LAST_SEEN, near_keys, overwrite_keys, upsert
 from fundmill.warehouse.store import Change, Warehouse
 
 PORTFOLIO_TOTALS = "gold.portfolio_daily_totals"
@@ -31,13 +32,13 @@ def _exchange_contributions(change: Change, valid: DataFrame) -> DataFrame:
     """Store what each transaction now contributes; return what was ``added`` and ``withdrawn``."""
     warehouse, key = change.warehouse, TRANSACTION.key
     offered = valid.selectExpr(
-        key, "_ingested_at", "_bronze_record_id", f"struct({', '.join(_GROUP)}, transaction_amount_usd) AS added"
+        key, f"{DELIVERY} AS {LAST_SEEN}", f"struct({', '.join(_GROUP)}, transaction_amount_usd) AS added"
     )
-    latest = first_per_key(offered, [key], LATEST_FIRST)
-    latest = write_segment(latest, warehouse.new_folder(CONTRIBUTIONS))
+    latest = first_per_key(offered, [key], f"{LAST_SEEN} DESC")
     if not warehouse.has(CONTRIBUTIONS):
         return change.append(CONTRIBUTIONS, latest).read().selectExpr("added", "if(false, added, NULL) AS withdrawn")
 
+    latest = materialize(latest, "contributions")
     stored = near_keys(warehouse.read(CONTRIBUTIONS), latest, [key])
     newer = (
         latest.read()
@@ -46,7 +47,7 @@ def _exchange_contributions(change: Change, valid: DataFrame) -> DataFrame:
         .where(f"old.{key} IS NULL OR {DELIVERED_LATER}")
         .selectExpr("new.*", "old.added AS withdrawn")
     )
-    return change.patch(CONTRIBUTIONS, newer, [key]).read()
+    return overwrite_keys(change, CONTRIBUTIONS, newer, [key]).read()
 
 
 def update_totals(warehouse: Warehouse, valid: DataFrame) -> None:
@@ -55,7 +56,7 @@ def update_totals(warehouse: Warehouse, valid: DataFrame) -> None:
     A correction withdraws what its transaction contributed before. Contributions and totals are
     published together, so rows that were applied once find nothing left to change.
     """
-    with warehouse.change(PORTFOLIO_TOTALS, CONTRIBUTIONS) as change:
+    with warehouse.change() as change:
         deltas = (
             _exchange_contributions(change, valid)
             .selectExpr("stack(2, added, 1, withdrawn, -1) AS (entry, sign)")
@@ -68,10 +69,10 @@ def update_totals(warehouse: Warehouse, valid: DataFrame) -> None:
                 F.expr("CAST(coalesce(sum(sign * transaction_amount_usd), 0) AS DECIMAL(38, 4)) AS amount_sum"),
             )
         )
-        deltas = write_segment(deltas, warehouse.new_folder(PORTFOLIO_TOTALS))
         if not warehouse.has(PORTFOLIO_TOTALS):
             change.append(PORTFOLIO_TOTALS, deltas)
             return
+        deltas = materialize(deltas, "deltas")
         stored = near_keys(warehouse.read(PORTFOLIO_TOTALS), deltas, _GROUP)
         totals = (
             deltas.read()
@@ -79,7 +80,7 @@ def update_totals(warehouse: Warehouse, valid: DataFrame) -> None:
             .join(stored.alias("old"), list(_GROUP), "left")
             .selectExpr(*_GROUP, *(f"delta.{name} + coalesce(old.{name}, 0) AS {name}" for name in _MEASURES))
         )
-        change.patch(PORTFOLIO_TOTALS, totals.selectExpr("*", "transaction_count = 0 AS _deleted"), _GROUP)
+        overwrite_keys(change, PORTFOLIO_TOTALS, totals, _GROUP, keep_when="transaction_count > 0")
 
 
 @command
@@ -134,7 +135,7 @@ def stream_delivery_monitor(
     )
 
     def store(changed_days: DataFrame) -> None:
-        with warehouse.change(DELIVERY_MONITOR) as change:
+        with warehouse.change() as change:
             days = write_segment(changed_days, warehouse.new_folder(DELIVERY_MONITOR))
             upsert(change, DELIVERY_MONITOR, days, ["ingest_date"], update_when="true")
 

@@ -1,20 +1,29 @@
-"""Upserts and insert-only appends, with surrogate keys that survive reloads."""
+"""Upserts, appends and removals by key, with surrogate keys that survive reloads.
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+Archived rows count as stored: they are not added again, and return to the live table if they change.
+"""
+
+from collections.abc import Collection, Sequence
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fundmill.files.scratch import materialize
 from fundmill.files.segment import Segment, write_routed, write_segment
-from fundmill.functions.sql import aliased
+from fundmill.functions.sql import aliased, literal
+from fundmill.operators.sets import union_all
+from fundmill.warehouse.layout import partition_of, partitioned
 from fundmill.warehouse.store import Change, Warehouse
 
+# The latest accepted delivery of a key. Unlike the row's lineage, it also moves when nothing changed.
+LAST_SEEN = "_last_seen"
+DELIVERY = "struct(_ingested_at AS ingested_at, _bronze_record_id AS record_id)"
+
 # Conditions under which an offered row overwrites the stored one.
 CONTENT_DIFFERS = "new._row_hash <> old._row_hash"
-DELIVERED_LATER = "(new._ingested_at, new._bronze_record_id) > (old._ingested_at, old._bronze_record_id)"
-CHANGED_SINCE = f"{CONTENT_DIFFERS} AND ({DELIVERED_LATER} OR new._bronze_record_id = old._bronze_record_id)"
+DELIVERED_LATER = f"new.{LAST_SEEN} > old.{LAST_SEEN}"
+CHANGED_SINCE = f"{CONTENT_DIFFERS} AND new.{LAST_SEEN} >= old.{LAST_SEEN}"
 
 # Up to this many counted keys are sent to every executor, to spare a stored table its shuffle.
 MAX_BROADCAST_KEYS = 1_000_000
@@ -22,65 +31,90 @@ MAX_BROADCAST_KEYS = 1_000_000
 
 @dataclass(frozen=True)
 class Merged:
-    """The outcome of an upsert.
+    """The outcome of an upsert: the rows that were ``inserted`` and ``updated``.
 
     ``actions`` has the key of every offered row and its ``action``: INSERT, UPDATE or UNCHANGED. It
     costs nothing unless it is read.
     """
 
-    inserted: int
-    updated: int
+    inserted: Segment
+    updated: Segment
     actions: DataFrame
 
 
 def upsert(
     change: Change,
     table: str,
-    rows: DataFrame | Segment,
+    rows: Segment,
     keys: Sequence[str],
     *,
     update_when: str = CONTENT_DIFFERS,
     preserve: Sequence[str] = (),
     surrogate: str | None = None,
+    within: Collection[str] | None = None,
 ) -> Merged:
-    """Insert new keys and overwrite stored rows that meet ``update_when``; write nothing else.
+    """Insert new keys and overwrite stored rows that meet ``update_when``, rewriting only their partitions.
 
     ``rows`` has at most one row per key. ``update_when`` compares the offered row ``new`` with the
-    stored row ``old``. An update leaves the ``preserve`` columns and the ``surrogate`` key alone.
+    stored row ``old``. An update leaves the ``preserve`` columns and the ``surrogate`` key alone. If
+    the keys are known to lie ``within`` some partitions, no others are searched.
     """
-    offered = _frame(rows)
-    if not change.warehouse.has(table):
+    warehouse, offered = change.warehouse, rows.read()
+    if not warehouse.has(table) or not rows.row_count:
         inserted = append(change, table, rows, surrogate)
-        return Merged(inserted, 0, offered.selectExpr(*keys, "'INSERT' AS action"))
+        return Merged(inserted, replace(inserted, row_count=0), offered.selectExpr(*keys, "'INSERT' AS action"))
 
-    stored = near_keys(change.warehouse.read(table), rows, keys)
+    stored = near_keys(_with_homes(warehouse, table, within), rows, keys)
     same_key = " AND ".join(f"new.{key} = old.{key}" for key in keys)
     pairs = offered.alias("new").join(stored.alias("old"), F.expr(same_key), "left")
-    is_new = f"old.{keys[0]} IS NULL"
+    is_new = "old._home IS NULL"
     action = f"CASE WHEN {is_new} THEN 'INSERT' WHEN {update_when} THEN 'UPDATE' ELSE 'UNCHANGED' END"
+    seen_again = DELIVERED_LATER if LAST_SEEN in rows.columns else "false"
 
-    values = {column: f"new.{column}" for column in offered.columns}
+    values = {column: f"new.{column}" for column in rows.columns}
     values |= {column: f"if({is_new}, new.{column}, old.{column})" for column in preserve}
-    values["_route"] = f"if({is_new}, 'inserted', 'updated')"
-    changed, metrics = pairs.where(f"{is_new} OR ({update_when})"), {}
+    values |= {surrogate: f"old.{surrogate}"} if surrogate else {}
+    changed = pairs.where(f"{action} <> 'UNCHANGED' OR {seen_again}")
+    changed = partitioned(changed.selectExpr(*aliased(values), "_home", f"{action} AS _route"), partition_of(table))
+    metrics = {"homes": "collect_set(_home)"}
     if surrogate:
-        changed = changed.selectExpr(*aliased(values), f"old.{surrogate}").hint("rebalance", *keys)
-        changed = changed.withColumn(surrogate, F.expr(f"coalesce({surrogate}, {_unused_key(change, table)})"))
+        changed = changed.withColumn(surrogate, F.expr(f"coalesce({surrogate}, {unused_key(change, table)})"))
         metrics["last_key"] = f"max({surrogate})"
-    else:
-        changed = changed.selectExpr(*aliased(values))
+    routes = ["INSERT", "UPDATE", "UNCHANGED"]
+    inserted, updated, seen = write_routed(changed, warehouse.new_folder(table), routes, **metrics).values()
 
-    written = write_routed(changed, change.warehouse.new_folder(table), ["inserted", "updated"], **metrics)
-    updated = change.patch(table, written["updated"], keys)
-    inserted = change.append(table, written["inserted"])
-    _remember_last_key(change, table, inserted)
+    for place, partitions in _by_place(updated.metrics["homes"]).items():
+        change.rewrite(place, partitions, lambda old: _restamped(_without(old, updated, keys), seen, keys))
+    remember_last_key(change, table, inserted)
     actions = pairs.selectExpr(*(f"new.{key}" for key in keys), f"{action} AS action")
-    return Merged(inserted.row_count, updated.row_count, actions)
+    return Merged(change.append(table, inserted.only(values)), change.append(table, updated.only(values)), actions)
+
+
+def remove_keys(change: Change, table: str, doomed: Segment, keys: Sequence[str]) -> None:
+    """Take the rows with any of these keys out of a table, rewriting only the partitions that have some."""
+    if doomed.row_count and change.warehouse.has(table):
+        stored = near_keys(_with_homes(change.warehouse, table), doomed, keys)
+        for place, partitions in _by_place(stored.selectExpr("collect_set(_home)").first()[0]).items():
+            change.rewrite(place, partitions, lambda old: _without(old, doomed, keys))
+
+
+def overwrite_keys(
+    change: Change, table: str, rows: DataFrame | Segment, keys: Sequence[str], keep_when: str = "true"
+) -> Segment:
+    """Put rows in the place of the stored ones with their keys. A row that fails ``keep_when`` only removes.
+
+    Columns that the table lacks stay in the returned segment alone.
+    """
+    rows = rows if isinstance(rows, Segment) else materialize(rows, "overwrites")
+    columns = change.warehouse.read(table, ()).columns if change.warehouse.has(table) else rows.columns
+    remove_keys(change, table, rows, keys)
+    change.append(table, rows.read().where(keep_when).select(*columns))
+    return rows
 
 
 def append_missing(change: Change, table: str, rows: DataFrame | Segment, keys: Sequence[str]) -> int:
     """Append the rows whose key the table lacks, leaving stored rows untouched. Returns how many."""
-    return append(change, table, missing_rows(change.warehouse, table, rows, keys))
+    return change.append(table, missing_rows(change.warehouse, table, rows, keys)).row_count
 
 
 def missing_rows(
@@ -93,7 +127,7 @@ def missing_rows(
     """
     if not warehouse.has(table) or (isinstance(rows, Segment) and not rows.row_count):
         return rows
-    offered, stored = _frame(rows), near_keys(warehouse.read(table), rows, keys).selectExpr(*keys)
+    offered, stored = as_frame(rows), near_keys(warehouse.read_with_archive(table), rows, keys).selectExpr(*keys)
     if isinstance(rows, Segment):
         missing = offered.join(stored, list(keys), "left_anti")
     else:
@@ -102,41 +136,32 @@ def missing_rows(
     return missing.selectExpr(*offered.columns).hint("rebalance", *keys)
 
 
-def append(change: Change, table: str, rows: DataFrame | Segment, surrogate: str | None = None) -> int:
-    """Append rows, giving each an unused key in the column ``surrogate``, if any. Returns how many."""
+def append(change: Change, table: str, rows: DataFrame | Segment, surrogate: str | None = None) -> Segment:
+    """Append rows, giving each an unused key in the column ``surrogate``, if any."""
     if surrogate:
-        numbered = _frame(rows).selectExpr(f"{_unused_key(change, table)} AS {surrogate}", "*")
+        laid_out = partitioned(as_frame(rows), partition_of(table))
+        numbered = laid_out.selectExpr(f"{unused_key(change, table)} AS {surrogate}", "*")
         rows = write_segment(numbered, change.warehouse.new_folder(table), last_key=f"max({surrogate})")
-        _remember_last_key(change, table, rows)
-    return change.append(table, rows).row_count
-
-
-def rebuild(change: Change, table: str, rows: DataFrame, keys: Sequence[str], surrogate: str) -> Segment:
-    """Replace a table's rows. A key that it held before keeps its ``surrogate``; others get unused ones."""
-    warehouse, columns, number = change.warehouse, rows.columns, _unused_key(change, table)
-    if warehouse.has(table):
-        rows = rows.join(warehouse.read(table).selectExpr(*keys, surrogate), list(keys), "left")
-        number = f"coalesce({surrogate}, {number})"
-    numbered = rows.selectExpr(f"{number} AS {surrogate}", *columns)
-    written = write_segment(numbered, warehouse.new_folder(table), last_key=f"max({surrogate})")
-    _remember_last_key(change, table, written)
-    return change.replace(table, written)
+        remember_last_key(change, table, rows)
+    return change.append(table, rows)
 
 
-def near_keys(stored: DataFrame, rows: DataFrame | Segment, keys: Sequence[str]) -> DataFrame:
-    """At least those stored rows that share a key with ``rows``.
+def near_keys(
+    stored: DataFrame, rows: DataFrame | Segment, keys: Sequence[str], read_as: Sequence[str] = ()
+) -> DataFrame:
+    """At least those stored rows that share a key with ``rows``, where the keys may be the expressions ``read_as``.
 
     If the rows are known to be few, the rest of the table is dropped during the scan, so a daily
     delivery shuffles only what it touches. Otherwise the whole table takes part in the join.
     """
     if isinstance(rows, Segment) and rows.row_count <= MAX_BROADCAST_KEYS:
-        key_hash = f"xxhash64({', '.join(keys)})"
-        wanted = F.broadcast(rows.read().selectExpr(f"{key_hash} AS _wanted"))
-        return stored.join(wanted, F.expr(f"{key_hash} = _wanted"), "left_semi")
+        wanted = F.broadcast(rows.read().selectExpr(f"xxhash64({', '.join(read_as or keys)}) AS _wanted"))
+        return stored.join(wanted, F.expr(f"xxhash64({', '.join(keys)}) = _wanted"), "left_semi")
     return stored
 
 
-def _frame(rows: DataFrame | Segment) -> DataFrame:
+def as_frame(rows: DataFrame | Segment) -> DataFrame:
+    """Rows that may or may not have been written."""
     return rows.read() if isinstance(rows, Segment) else rows
 
 
@@ -145,12 +170,45 @@ def last_key_mark(table: str) -> str:
     return f"{table}.last_key"
 
 
-def _unused_key(change: Change, table: str) -> str:
-    """Keys above all earlier ones. Tasks number their rows independently, so there are gaps."""
+def unused_key(change: Change, table: str) -> str:
+    """Keys above all earlier ones, for use in the stage that writes. Tasks number independently, so there are gaps."""
     return f"monotonically_increasing_id() + {change.warehouse.mark(last_key_mark(table), 0) + 1}L"
 
 
-def _remember_last_key(change: Change, table: str, segment: Segment) -> None:
+def remember_last_key(change: Change, table: str, segment: Segment) -> None:
+    """Raise the table's greatest surrogate key to the ``last_key`` observed while writing a segment."""
     if (last_key := segment.metrics.get("last_key")) is not None:
         mark = last_key_mark(table)
         change.marks[mark] = max(last_key, change.warehouse.mark(mark, 0))
+
+
+def _with_homes(warehouse: Warehouse, table: str, partitions: Collection[str] | None = None) -> DataFrame:
+    """Live and archived rows, each with its table and partition as ``_home``."""
+    partition = partition_of(table) or "''"
+    return union_all(
+        warehouse.read(place, partitions).selectExpr("*", f"concat({literal(place)}, '/', {partition}) AS _home")
+        for place in warehouse.places(table)
+    )
+
+
+def _by_place(homes: Collection[str]) -> dict[str, set[str]]:
+    partitions: dict[str, set[str]] = {}
+    for place, _, partition in (home.partition("/") for home in homes):
+        partitions.setdefault(place, set()).add(partition)
+    return partitions
+
+
+def _looked_up(rows: Segment, *columns: str) -> DataFrame:
+    listed = rows.read().selectExpr(*columns)
+    return F.broadcast(listed) if rows.row_count <= MAX_BROADCAST_KEYS else listed
+
+
+def _without(stored: DataFrame, doomed: Segment, keys: Sequence[str]) -> DataFrame:
+    return stored.join(_looked_up(doomed, *keys), list(keys), "left_anti")
+
+
+def _restamped(stored: DataFrame, seen: Segment, keys: Sequence[str]) -> DataFrame:
+    if not seen.row_count:
+        return stored
+    stamped = stored.join(_looked_up(seen, *keys, f"{LAST_SEEN} AS _seen_again"), list(keys), "left")
+    return stamped.withColumn(LAST_SEEN, F.coalesce("_seen_again", LAST_SEEN)).drop("_seen_again")

@@ -1,22 +1,26 @@
 """The quarantine: one shared table with an entry for every rejected row and rule it failed."""
 
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
-
-from fundmill.files.segment import Segment, write_routed
-from fundmill.functions.sql import literal, mapped
-from fundmill.warehouse.merge import append_missing
+from pyspark.sql import functions as F
+
+from fundmill.files.scratch import materialize
+from fundmill.files.segment import PART, Segment, write_routed
+from fundmill.functions.sql import ddl, literal, mapped
+from fundmill.sources.schemas import RawTable, text_columns
+from fundmill.warehouse.layout import partition_of
+from fundmill.warehouse.merge import append_missing, near_keys, overwrite_keys
 from fundmill.warehouse.runlog import Run
-from fundmill.warehouse.store import Change
+from fundmill.warehouse.store import Change, Warehouse
 
 QUARANTINE = "silver.quarantine"
 ENTRY_KEY = ("source_table", "_bronze_record_id", "failed_rule")
 ENTRY_COLUMNS = (*ENTRY_KEY, "raw_payload", "failure_detail", "resolution_status")
 RESOLUTIONS = ("RESOLVED", "REJECTED", "REPROCESSED")
 
-_LINEAGE = ("_batch_id", "_ingested_at")
+_LINEAGE = ("_batch_id", "_ingested_at", "_source_file")
 _REJECTED = "quarantine"
 
 
@@ -39,13 +43,14 @@ def set_rejects_aside(
     examined: DataFrame,
     details: Mapping[str, str],
     routes: Mapping[str, str] | None = None,
+    **metrics: str,
 ) -> Sorted:
     """Write examined rows in one pass, quarantine the rejected ones and count both in ``run``.
 
-    ``examined`` has the columns ``_failed_rules``, ``_payload``, ``_bronze_record_id``, ``_batch_id``
-    and ``_ingested_at``. ``details`` explains the rule codes. A valid row takes the first of
-    ``routes`` whose condition it meets, and otherwise the route ``accepted``. Entries that the
-    quarantine already has are not added again, whatever has become of them.
+    ``examined`` has the columns ``_failed_rules``, ``_payload``, ``_bronze_record_id``, ``_batch_id``,
+    ``_ingested_at`` and ``_source_file``. ``details`` explains the rule codes. A valid row takes the
+    first of ``routes`` whose condition it meets, and otherwise the route ``accepted``. Entries that
+    the quarantine already has are not added again, whatever has become of them.
     """
     routes = {_REJECTED: "failed_rule IS NOT NULL", **(routes or {}), "accepted": "true"}
     route = " ".join(f"WHEN {condition} THEN {literal(name)}" for name, condition in routes.items())
@@ -58,6 +63,7 @@ def set_rejects_aside(
         "quarantined_by": literal(run.executed_by),
         "resolved_at": "timestamp(NULL)",
         "resolved_by": "string(NULL)",
+        "resolved_by_record_id": "string(NULL)",
         "resolution_notes": "string(NULL)",
     }
     failures = "CASE WHEN _failed_rules <> '' THEN split(_failed_rules, ',') END"
@@ -66,12 +72,15 @@ def set_rejects_aside(
         *(f"CASE WHEN failed_rule IS NOT NULL THEN {value} END AS {name}" for name, value in entry.items()),
         f"CASE {route} END AS _route",
     )
+    partition = partition_of(run.target_table)
+    routed = routed.selectExpr("*", f"coalesce({partition_of(QUARANTINE)}, {partition or literal('all')}) AS {PART}")
+    routed = routed.hint("rebalance", PART) if partition else routed
     folder = change.warehouse.new_folder(run.target_table)
-    segments = write_routed(routed, folder, list(routes), rejected="count_if(_failure = 0)")
+    segments = write_routed(routed, folder, list(routes), rejected="count_if(_failure = 0)", **metrics)
 
     entries = segments.pop(_REJECTED).only(dict.fromkeys([*ENTRY_COLUMNS, *_LINEAGE, *entry]))
     columns = [column for column in examined.columns if column not in ("_failed_rules", "_payload")]
-    valid = {name: segment.only(columns) for name, segment in segments.items()}
+    valid = {name: (rows if partition else replace(rows, parts=())).only(columns) for name, rows in segments.items()}
     _add_entries(change, run.target_table, entries)
 
     run.rows_rejected = entries.metrics["rejected"]
@@ -80,24 +89,51 @@ def set_rejects_aside(
     return Sorted(valid, entries)
 
 
+def _has_entries(warehouse: Warehouse, source_table: str) -> bool:
+    return warehouse.has(QUARANTINE) and bool(warehouse.folders(QUARANTINE, [source_table]))
+
+
 def _add_entries(change: Change, source_table: str, entries: Segment) -> None:
-    has_entries = f"{QUARANTINE}.has.{source_table}"
-    if change.warehouse.mark(has_entries):
+    if _has_entries(change.warehouse, source_table):
         append_missing(change, QUARANTINE, entries, ENTRY_KEY)
     else:
         change.append(QUARANTINE, entries)
-        change.marks[has_entries] = entries.row_count > 0
 
 
-def resolve_entries(change: Change, run: Run, entries: DataFrame, status: str, notes: str) -> int:
-    """Close rows of the quarantine table with one of ``RESOLUTIONS``. Returns how many."""
+def pending_entries(warehouse: Warehouse, source_table: str) -> DataFrame:
+    """The entries of one table that nobody has closed yet."""
+    return warehouse.read(QUARANTINE, [source_table]).where("resolution_status = 'PENDING'")
+
+
+def quarantined_records(entries: DataFrame, source: RawTable) -> DataFrame:
+    """The raw rows behind quarantine entries, each once, restored from their payloads."""
+    return (
+        entries.dropDuplicates(["_bronze_record_id"])
+        .withColumn("payload", F.from_json("raw_payload", ddl(text_columns(*source.payload))))
+        .selectExpr("_bronze_record_id AS _record_id", *_LINEAGE, "payload.*")
+    )
+
+
+def resolve_entries(change: Change, run: Run, entries: DataFrame, status: str, notes: str, **values: str) -> int:
+    """Close rows of the quarantine with one of ``RESOLUTIONS``, and set any other ``values``. Returns how many."""
     if status not in RESOLUTIONS:
         raise ValueError(f"{status!r} is not one of {', '.join(RESOLUTIONS)}")
-    resolved = entries.selectExpr(
-        "* EXCEPT (resolution_status, resolved_at, resolved_by, resolution_notes)",
-        f"{literal(status)} AS resolution_status",
-        f"{literal(run.start_time)} AS resolved_at",
-        f"{literal(run.executed_by)} AS resolved_by",
-        f"{literal(notes)} AS resolution_notes",
-    )
-    return change.patch(QUARANTINE, resolved, ENTRY_KEY).row_count
+    closing = {
+        "resolution_status": literal(status),
+        "resolved_at": literal(run.start_time),
+        "resolved_by": literal(run.executed_by),
+        "resolution_notes": literal(notes),
+        **values,
+    }
+    resolved = materialize(entries.withColumns({name: F.expr(value) for name, value in closing.items()}), "resolved")
+    if resolved.row_count:
+        overwrite_keys(change, QUARANTINE, resolved, ENTRY_KEY)
+    return resolved.row_count
+
+
+def close_accepted(change: Change, run: Run, accepted: Segment) -> None:
+    """Mark as REPROCESSED the pending entries of records that the run has now accepted."""
+    if accepted.row_count and _has_entries(change.warehouse, run.target_table):
+        pending = near_keys(pending_entries(change.warehouse, run.target_table), accepted, ["_bronze_record_id"])
+        passed = pending.join(accepted.read(), "_bronze_record_id", "left_semi")
+        resolve_entries(change, run, passed, "REPROCESSED", "Passed all rules when examined again")

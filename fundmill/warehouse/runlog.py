@@ -14,6 +14,7 @@ from fundmill.files.segment import scan
 from fundmill.functions.sql import ddl, literal
 from fundmill.operators.dedup import first_per_key
 from fundmill.warehouse.store import Change, Warehouse
+from fundmill.warehouse.versions import version_mark
 
 _COLUMNS = {
     **dict.fromkeys(("run_id", "job_code", "target_layer", "target_table", "operation"), "string"),
@@ -45,6 +46,7 @@ class Run:
     rows_rejected: int = 0
     rows_quarantined: int = 0
     note: str | None = None
+    version: int = 0
 
 
 class RunLog:
@@ -82,12 +84,15 @@ class RunLog:
     @contextmanager
     def change(self, job_code: str, table: str, operation: str) -> Iterator[tuple[Change, Run]]:
         """A logged run that changes one table. It succeeds only once the change is published."""
-        with self.run(job_code, table, operation) as run, self.warehouse.change(table) as change:
+        with self.run(job_code, table, operation) as run, self.warehouse.change() as change:
+            run.version = self.warehouse.mark(version_mark(table), 0) + 1
             yield change, run
+            if run.rows_inserted or run.rows_updated:
+                change.marks[version_mark(table)] = run.version
 
     def is_empty(self) -> bool:
         """Whether no run was ever logged."""
-        return self._events.last_name() is None
+        return not self._events.exists()
 
     def read(self) -> DataFrame:
         """One row per run, in its latest state."""
@@ -110,4 +115,4 @@ class RunLog:
 
     def _record(self, run: Run) -> None:
         event = json.dumps(asdict(run), default=datetime.isoformat)
-        self._events.create(f"{run.run_id}.{run.status.lower()}.json", event)
+        self._events.write(f"{run.run_id}.{run.status.lower()}.json", event)

@@ -1,19 +1,20 @@
-"""Tables on plain Parquet that change all or nothing.
+"""Tables as versioned Parquet folders behind one pointer file.
 
-Parquet has neither MERGE nor an atomic overwrite. So every write goes to a new folder, and counts
-only once a numbered JSON file in ``_catalog`` lists that folder under a table's name. One such file
-publishes any number of tables together. A reader sees a finished state or the one before, and a
-DataFrame keeps showing the state in which it was opened.
+Parquet has no atomic overwrite. So every write goes to a new folder, and counts only once
+``_current.json`` names that folder. Replacing this one file publishes any number of tables together,
+and a DataFrame keeps showing the state in which it was opened. Large tables have a folder per month,
+so a change replaces only the months that it touches.
 
-A daily change does not rewrite a table. New rows are one more folder, and changed rows are a *patch*
-that hides the earlier rows with the same key, until patches have grown enough to be worth folding in.
+Any number of processes may read a warehouse, and one at a time may write to it.
 """
 
 import json
+import math
 import threading
-from collections.abc import Callable, Iterator, Mapping, Sequence
+import time
+from collections.abc import Callable, Collection, Iterator, Mapping
 from contextlib import contextmanager
-from dataclasses import asdict, dataclass, field, replace
+from datetime import date
 from typing import Any
 from uuid import uuid4
 
@@ -21,14 +22,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fundmill.files.control import ControlFolder
 from fundmill.files.scratch import scratch_folder
-from fundmill.files.segment import Segment, scan, write_segment
-from fundmill.operators.dedup import first_per_key
-from fundmill.operators.sets import union_all
+from fundmill.files.segment import PART, Segment, scan, write_segment
+from fundmill.warehouse.layout import archive_of, partition_of, partitioned
 
-# Patches are combined beyond this number, and folded into the table beyond this share of its rows.
-MAX_PATCHES = 16
-MAX_PATCHED_SHARE = 0.5
+_POINTER = "_current.json"
 
+# What another process publishes is seen within this many seconds, and what this one publishes at once.
+_REREAD_SECONDS = 1.0
+
+# Tables load side by side in threads.
 _publishing = threading.Lock()
 
 
@@ -36,223 +38,145 @@ class MissingTableError(LookupError):
     """A table was read that the warehouse has never published."""
 
 
-class ConcurrentChangeError(RuntimeError):
-    """Another job published a table while this one was changing it. Running again is safe."""
-
-
-@dataclass(frozen=True)
-class _Table:
-    """A catalog entry. ``base`` and ``patches`` map folders below the root to their row counts."""
-
-    columns: dict[str, str]
-    base: dict[str, int] = field(default_factory=dict)
-    patches: dict[str, int] = field(default_factory=dict)
-    keys: Sequence[str] = ()
-
-
-@dataclass(frozen=True)
-class _Catalog:
-    """One published state. ``owned_in`` is the last publication that claimed each table."""
-
-    number: int = 0
-    tables: dict[str, _Table] = field(default_factory=dict)
-    owned_in: dict[str, int] = field(default_factory=dict)
-    marks: dict[str, Any] = field(default_factory=dict)
-
-
 class Warehouse:
     """The tables below one folder, named ``layer.table``; without a folder, a new scratch one."""
 
+    _last_publication = -math.inf
+
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
         self.root = str(root).rstrip("/") if root else scratch_folder(spark, "warehouse")
-        self._catalogs = ControlFolder(spark, f"{self.root}/_catalog")
-        self._last_seen = _Catalog()
+        self._control = ControlFolder(spark, self.root)
+        self._last_read: tuple[float, dict[str, dict]] = (-math.inf, {})
 
     def tables(self) -> list[str]:
         """The names of all published tables."""
-        return sorted(self._catalog().tables)
+        return sorted(self._current()["tables"])
 
     def has(self, table: str) -> bool:
         """Whether a table was ever published, even without rows."""
-        return table in self._catalog().tables
+        return table in self._current()["tables"]
 
-    def read(self, table: str) -> DataFrame:
-        """The table as it is now. Later changes do not show in the returned DataFrame."""
-        return self._rows(self._entry(table))
+    def places(self, table: str) -> list[str]:
+        """A table, and its archive if it has one."""
+        return [table, *filter(self.has, [archive_of(table)])]
 
-    def row_count(self, table: str) -> int:
-        """The size of a table, without a scan where the catalog knows it."""
-        entry = self._entry(table)
-        return self._rows(entry).count() if entry.patches else sum(entry.base.values())
+    def months(self, table: str, first_day: date = date.min, last_day: date = date.max) -> set[str]:
+        """The partitions of a monthly table and of its archive that can hold days of a period."""
+        stored = {month for place in self.places(table) for month in self._entry(place)["folders"].values()}
+        return {month for month in stored if first_day.isoformat()[:7] <= month <= last_day.isoformat()[:7]}
 
-    def folders(self, table: str) -> list[str]:
-        """The folders that a table consists of now. Folders of no table are safe to expire."""
-        entry = self._entry(table)
-        return self._paths({**entry.base, **entry.patches})
+    def folders(self, table: str, partitions: Collection[str] | None = None) -> list[str]:
+        """The folders that a table, or some of its partitions, consists of now."""
+        listed = self._entry(table)["folders"]
+        return [f"{self.root}/{folder}" for folder in listed if partitions is None or listed[folder] in partitions]
+
+    def read(self, table: str, partitions: Collection[str] | None = None) -> DataFrame:
+        """The table, or some of its partitions, as it is now."""
+        return scan(self.spark, self._entry(table)["columns"], self.folders(table, partitions))
+
+    def read_with_archive(self, table: str, partitions: Collection[str] | None = None) -> DataFrame:
+        """Like :meth:`read`, as if no row had ever been archived."""
+        folders = [folder for place in self.places(table) for folder in self.folders(place, partitions)]
+        return scan(self.spark, self._entry(table)["columns"], folders)
 
     def mark(self, name: str, default: Any = None) -> Any:
         """A small value that was published together with tables, such as a high-water mark."""
-        return self._catalog().marks.get(name, default)
+        return self._current()["marks"].get(name, default)
+
+    def folder_of(self, table: str) -> str:
+        """The folder below which all versions of a table lie."""
+        return f"{self.root}/{table.replace('.', '/')}"
 
     def new_folder(self, table: str) -> str:
         """An unused path for rows on their way into a table."""
-        return f"{self.root}/{table.replace('.', '/')}/{uuid4().hex}"
+        return f"{self.folder_of(table)}/{uuid4().hex}"
 
     @contextmanager
-    def change(self, *owned: str) -> Iterator["Change"]:
-        """Collect changes and publish them together at the end, or not at all after an error.
-
-        Publishing fails if another job has meanwhile published a change that also claimed one of
-        the ``owned`` tables. Appending to a shared table, like the quarantine, needs no claim.
-        """
-        started_from = self._catalog().number
+    def change(self) -> Iterator["Change"]:
+        """Collect changes and publish them together at the end, or not at all after an error."""
         change = Change(self)
         yield change
+        self.publish(change)
+
+    def publish(self, change: "Change") -> None:
+        """Point the tables of a change at its folders."""
         with _publishing:
-            # An attempt fails only if another process has just taken the next number.
-            while not self._publish(change, owned, started_from):
-                continue
+            current = self._read_pointer()
+            for table, segment, replaced in change.writes:
+                if replaced is None or table not in current["tables"]:
+                    current["tables"][table] = {"columns": segment.columns, "folders": {}}
+                entry = current["tables"][table]
+                if differing := entry["columns"].items() ^ segment.columns.items():
+                    raise ValueError(f"new rows of {table} differ from the stored ones in {sorted(differing)}")
+                for folder in replaced or ():
+                    del entry["folders"][self._relative(folder)]
+                entry["folders"] |= {self._relative(folder): part for folder, part in segment.folders.items()}
+            current["marks"] |= change.marks
+            self._control.write(_POINTER, json.dumps(current))
+            Warehouse._last_publication = time.monotonic()
 
     def create_if_missing(self, table: str, columns: Mapping[str, str]) -> None:
         """Publish an empty table with these columns and SQL types, unless it exists."""
         if not self.has(table):
-            with self.change() as change:
-                change.append(table, Segment(self.spark, self.new_folder(table), dict(columns), 0))
+            self.replace(table, Segment(self.spark, self.new_folder(table), dict(columns), 0))
 
-    def replace(self, table: str, rows: DataFrame) -> DataFrame:
+    def replace(self, table: str, rows: DataFrame | Segment) -> DataFrame:
         """Publish rows as a table's whole content and return the stored table."""
-        with self.change(table) as change:
+        with self.change() as change:
             change.replace(table, rows)
         return self.read(table)
 
-    def compact(self, table: str) -> None:
-        """Rewrite a table as evenly sized files without patches, for the fastest reads."""
-        with self.change(table) as change:
-            change.compact(table)
-
-    def _publish(self, change: "Change", owned: Sequence[str], started_from: int) -> bool:
-        current = self._catalog()
-        for table in owned:
-            if current.owned_in.get(table, 0) > started_from:
-                raise ConcurrentChangeError(f"{table} was changed by another job")
-        tables = dict(current.tables)
-        for table, edit in change.edits:
-            tables[table] = edit(tables.get(table))
-        number = current.number + 1
-        owned_in = {**current.owned_in, **dict.fromkeys(owned, number)}
-        following = _Catalog(number, tables, owned_in, {**current.marks, **change.marks})
-        if not self._catalogs.create(f"{number:012}.json", json.dumps(asdict(following))):
-            return False
-        self._last_seen = following
-        return True
-
-    def _catalog(self) -> _Catalog:
-        catalog = self._last_seen
-        name = self._catalogs.last_name()
-        if name and int(name.removesuffix(".json")) != catalog.number:
-            stored = json.loads(self._catalogs.read(name))
-            stored["tables"] = {table: _Table(**entry) for table, entry in stored["tables"].items()}
-            catalog = self._last_seen = _Catalog(**stored)
-        return catalog
-
-    def _entry(self, table: str) -> _Table:
-        entry = self._catalog().tables.get(table)
+    def _current(self) -> dict[str, dict]:
+        (read_at, current), now = self._last_read, time.monotonic()
+        if read_at <= max(Warehouse._last_publication, now - _REREAD_SECONDS):
+            current = self._read_pointer()
+            self._last_read = (now, current)
+        return current
+
+    def _read_pointer(self) -> dict[str, dict]:
+        return json.loads(self._control.read(_POINTER) or '{"tables": {}, "marks": {}}')
+
+    def _entry(self, table: str) -> dict[str, dict[str, str]]:
+        entry = self._current()["tables"].get(table)
         if entry is None:
             raise MissingTableError(f"the warehouse {self.root} has no table {table}")
         return entry
 
-    def _paths(self, folders: dict[str, int]) -> list[str]:
-        return [f"{self.root}/{folder}" for folder in folders]
-
-    def _patches(self, entry: _Table) -> DataFrame:
-        """The last patch of every patched key."""
-        columns = {**entry.columns, "_deleted": "boolean"}
-        patches = [scan(self.spark, columns, [path]) for path in self._paths(entry.patches)]
-        if len(patches) == 1:
-            return patches[0]
-        numbered = union_all(patch.selectExpr("*", f"{number} AS _patch") for number, patch in enumerate(patches))
-        return first_per_key(numbered, entry.keys, "_patch DESC").drop("_patch")
-
-    def _rows(self, entry: _Table) -> DataFrame:
-        base = scan(self.spark, entry.columns, self._paths(entry.base))
-        if not entry.patches:
-            return base
-        patched_keys = scan(self.spark, entry.columns, self._paths(entry.patches)).selectExpr(*entry.keys)
-        patched = self._patches(entry).where("_deleted IS NOT TRUE").drop("_deleted")
-        return patched.unionByName(base.join(patched_keys, list(entry.keys), "left_anti"))
+    def _relative(self, folder: str) -> str:
+        if not folder.startswith(f"{self.root}/"):
+            raise ValueError(f"{folder} lies outside the warehouse {self.root}")
+        return folder.removeprefix(f"{self.root}/")
 
 
 class Change:
-    """Changes to a warehouse that are written at once but published only together."""
+    """Folders that are written at once but published only together, each with those that it replaces."""
 
     def __init__(self, warehouse: Warehouse):
         self.warehouse = warehouse
-        self.edits: list[tuple[str, Callable[[_Table | None], _Table]]] = []
+        self.writes: list[tuple[str, Segment, list[str] | None]] = []
         self.marks: dict[str, Any] = {}
 
     def replace(self, table: str, rows: DataFrame | Segment) -> Segment:
         """Make the rows the table's whole content."""
-        segment = self._written(table, rows)
-        self.edits.append((table, lambda _: _Table(segment.columns, self._listed(segment))))
-        return segment
+        return self._write(table, rows, None)
 
     def append(self, table: str, rows: DataFrame | Segment) -> Segment:
-        """Add rows whose keys the table has never held, creating it if need be."""
-        segment = self._written(table, rows)
-
-        def edit(entry: _Table | None) -> _Table:
-            entry = entry or _Table(segment.columns)
-            if differing := entry.columns.items() ^ segment.columns.items():
-                raise ValueError(f"new rows of {table} differ from the stored ones in {sorted(differing)}")
-            return replace(entry, base={**entry.base, **self._listed(segment)})
-
-        self.edits.append((table, edit))
-        return segment
-
-    def patch(self, table: str, rows: DataFrame | Segment, keys: Sequence[str]) -> Segment:
-        """Insert or overwrite rows of an existing table by their unique, non-null ``keys``.
-
-        A row with a true ``_deleted`` column removes its key instead. Other columns that the table
-        lacks stay in the returned segment only.
-        """
-        before, segment = self.warehouse._entry(table), self._written(table, rows)
-        if segment.row_count:
-            after = replace(before, patches={**before.patches, **self._listed(segment)}, keys=list(keys))
-            self._swap(table, before, self._tidied(table, after))
-        return segment
-
-    def compact(self, table: str) -> None:
-        """Rewrite the table without changing its rows."""
-        before = self.warehouse._entry(table)
-        segment = self._written(table, self.warehouse._rows(before).hint("rebalance"))
-        self._swap(table, before, replace(before, base=self._listed(segment), patches={}))
-
-    def _tidied(self, table: str, entry: _Table) -> _Table:
-        if sum(entry.patches.values()) > MAX_PATCHED_SHARE * sum(entry.base.values()):
-            folded = self._written(table, self.warehouse._rows(entry))
-            return replace(entry, base=self._listed(folded), patches={})
-        if len(entry.patches) > MAX_PATCHES:
-            combined = self._written(table, self.warehouse._patches(entry))
-            return replace(entry, patches=self._listed(combined))
-        return entry
-
-    def _swap(self, table: str, before: _Table, after: _Table) -> None:
-        """Go from one entry to the other, keeping what other jobs append in the meantime."""
-
-        def edit(entry: _Table) -> _Table:
-            if entry.patches != before.patches or not before.base.keys() <= entry.base.keys():
-                raise ConcurrentChangeError(f"{table} was changed by another job")
-            appended = {folder: rows for folder, rows in entry.base.items() if folder not in before.base}
-            return replace(after, base={**after.base, **appended})
-
-        self.edits.append((table, edit))
-
-    def _written(self, table: str, rows: DataFrame | Segment) -> Segment:
-        return rows if isinstance(rows, Segment) else write_segment(rows, self.warehouse.new_folder(table))
-
-    def _listed(self, segment: Segment) -> dict[str, int]:
-        folder = segment.path.removeprefix(f"{self.warehouse.root}/")
-        if folder == segment.path:
-            raise ValueError(f"{segment.path} lies outside the warehouse {self.warehouse.root}")
-        return {folder: segment.row_count} if segment.row_count else {}
+        """Add rows to a table, creating it if need be."""
+        return self._write(table, rows, [])
+
+    def rewrite(self, table: str, partitions: Collection[str], edit: Callable[[DataFrame], DataFrame]) -> None:
+        """Replace some partitions of a table by their edited rows. An unpartitioned table is the partition ''."""
+        if replaced := self.warehouse.folders(table, partitions):
+            rows = edit(self.warehouse.read(table, partitions))
+            if partition := partition_of(table):
+                rows = rows.selectExpr("*", f"{partition} AS {PART}")
+            self._write(table, write_segment(rows, self.warehouse.new_folder(table)), replaced)
+
+    def _write(self, table: str, rows: DataFrame | Segment, replaced: list[str] | None) -> Segment:
+        if isinstance(rows, Segment) and rows.row_count and partition_of(table) and not rows.parts:
+            rows = rows.read()
+        if not isinstance(rows, Segment):
+            rows = write_segment(partitioned(rows, partition_of(table)), self.warehouse.new_folder(table))
+        self.writes.append((table, rows, replaced))
+        return rows

@@ -105,6 +105,10 @@ class RawFolder:
         for table, rows in by_table.items():
             self._write(table, rows)
 
+    def register(self, name: str, *rows: dict) -> None:
+        """Add or replace a registry or policy table."""
+        pq.write_table(pa.Table.from_struct_array(pa.array(rows)), Path(self.path, f"{name}.parquet"))
+
     def _write(self, table: RawTable, rows: list[dict]) -> None:
         types = {name: pa.string() for name in table.columns} | {"_ingested_at": pa.timestamp("us", "UTC")}
         # Hidden until it is complete, because a stream may be watching.

@@ -71,7 +71,7 @@ def test_risk_model_recovers_volatilities_and_falls_back_on_the_type(spark, raw)
         *prices,
         *(record(n, isin=f"I{n}") for n in (1, 2) for record in (security, market_security)),
         security(3),
-        *(transaction(n, "-1000", of_security=n, as_of_date="2025-07-02") for n in (1, 2, 3)),
+        *(transaction(n, "-1000", of_security=n, as_of_date="2025-07-02", quantity="4") for n in (1, 2, 3)),
     )
     calm, wild, unlisted = position_risk_model(spark, raw.path).orderBy("security_enterprise_key").collect()
     assert [calm.daily_volatility, wild.daily_volatility] == pytest.approx([0.01, 0.03], rel=0.15)
@@ -81,6 +81,25 @@ def test_risk_model_recovers_volatilities_and_falls_back_on_the_type(spark, raw)
     assert wild.expected_shortfall_usd == pytest.approx(2.665 * 1000 * wild.daily_volatility, rel=0.001)
 
 
+def test_weekly_prices_count_crashes_are_breaches_and_fees_are_no_exposure(spark, raw):
+    weekly = [price(1, (date(2025, 6, 2) + timedelta(7 * n)).isoformat(), ("100", "110")[n % 2]) for n in range(5)]
+    raw.deliver(
+        "2025-08-01",
+        *MASTERS,
+        security(1, isin="I"),
+        market_security(1, isin="I", security_type="WARRANT"),
+        *weekly,
+        price(1, "2025-07-01", "40"),
+        transaction(1, "900", quantity="10"),
+        transaction(2, "-400", transaction_type="SELL", quantity="4", as_of_date="2025-07-02"),
+        transaction(3, "-77", transaction_type="FEE", as_of_date="2025-07-03"),
+    )
+    (holding,) = position_risk_model(spark, raw.path).collect()
+    assert (holding.held_quantity, holding.exposure_usd, holding.estimated_by) == (6, 600, "wso_security_id")
+    assert holding.daily_volatility == pytest.approx(math.log(1.1) / math.sqrt(5))
+    assert values(risk_model_backtest(spark, raw.path), "return_count", "breach_count") == [(1, 1)]
+
+
 def test_held_out_returns_break_the_limit_about_as_often_as_promised(spark, tables_dir):
     backtest = risk_model_backtest(spark, tables_dir, confidence=0.95)
     ((returns, rate),) = values(backtest, "sum(return_count)", "sum(breach_count) / sum(return_count)")

@@ -2,7 +2,7 @@
 
 import pytest
 
-from fundmill.plans import gold, gold_load, silver, silver_load
+from fundmill.plans import gold, position_load, silver, silver_load
 from fundmill.plans.backfill import backfill
 from fundmill.plans.conform_jobs import conform_asset, conform_security, conform_transaction
 from fundmill.plans.load import Load
@@ -118,7 +118,7 @@ def test_facts_are_only_appended_and_positions_replaced_all_or_nothing(spark, ra
     assert facts[0][1:] == (100, True) and {fact[1:] for fact in facts[1:]} == {(5, False), (7, False)}
 
     with monkeypatch.context() as broken, pytest.raises(OSError, match="storage went away"):
-        broken.setattr(gold_load, "allocation_violations", fail)
+        broken.setattr(position_load, "allocation_violations", fail)
         position_summary_load(spark, raw.path, warehouse.root)
     assert values(StoredTables(warehouse).allocations(), "transaction_amount_usd") == [100]
     rebuilt = position_summary_load(spark, "not read", warehouse.root)
@@ -175,5 +175,5 @@ def test_backfill_equals_loading_batch_by_batch(spark, raw):
     at_once = Load.between(spark, raw.path)
     assert values(backfill(at_once, silver.ASSET).drop("rows_unchanged")) == sorted(counts)
     for table in (silver.ASSET.name, QUARANTINE):
-        stamps = "_run_id", "_conformed_at", "quarantined_at"
+        stamps = "_run_id", "_version", "_conformed_at", "quarantined_at"
         assert_same_rows(*(load.warehouse.read(table).drop(*stamps) for load in (at_once, stepwise)))

@@ -5,15 +5,16 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from fundmill.marts.positions import position_by_team, position_ownership_as_of, top_positions_by_team
+from fundmill.marts.positions import position_by_team, position_detail, position_ownership_as_of, top_positions_by_team
 from fundmill.operators.conform import latest_records
-from fundmill.operators.joins import skew_join
+from fundmill.operators.joins import fan_out_join, skew_join
 from fundmill.operators.timelines import as_of_join
 from fundmill.plans.silver import PRICE
 from fundmill.quality.ownership import overowned_periods
 from fundmill.registry.paths import key_path_walks
 from fundmill.securities.matches import security_match_cascade
 from fundmill.sources.raw import RawSource, in_batch
+from tests.comparing import values
 
 # With these, a few megabytes behave like tables that are too large to broadcast.
 LARGE_TABLE_SETTINGS = {
@@ -66,6 +67,21 @@ def test_a_hot_key_is_split_in_an_as_of_join(hot_rows, plan_of):
     assert "skew=true" in plan_of(result)
 
 
+def test_the_pairs_of_a_key_that_is_small_as_input_are_spread_over_all_tasks(spark):
+    left = spark.range(0, 3000, 1, 1).selectExpr("if(id < 2500, 0, id) AS k", "id AS a")
+    right = left.selectExpr("k", "a AS b")
+    pairs = fan_out_join(left, right, ["k"], also="a <= b")
+    per_task = values(pairs.groupBy(F.spark_partition_id()).agg(F.count("*").alias("n"), F.sum("b").alias("b")), "n", "b")
+    assert sum(size for size, _ in per_task) == 2500 * 2501 // 2 + 500
+    assert sum(total for _, total in per_task) == sum(b * (b + 1) for b in range(2500)) + sum(range(2500, 3000))
+    assert per_task[-1][0] < 0.3 * sum(size for size, _ in per_task)
+
+
+def test_position_detail_shuffles_rows_as_many_as_the_facts_at_most_five_times(spark, tables_dir, hot_rows, plan_of):
+    shuffled = re.findall(r"\) Exchange\nInput .*", plan_of(position_detail(spark, tables_dir)))
+    assert 0 < sum("transaction_type" in columns for columns in shuffled) <= 5
+
+
 def test_deduplication_filters_in_the_scan_and_reduces_before_its_one_shuffle(spark, tables_dir, plan_of):
     plan = plan_of(latest_records(PRICE, RawSource(spark, tables_dir, in_batch("B7")).read(PRICE.source)))
     assert "EqualTo(_record_type,pricing)" in plan and "EqualTo(_batch_id,B7)" in plan

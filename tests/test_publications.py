@@ -2,7 +2,7 @@
 
 from pathlib import Path
 
-from fundmill.marts.audit import auditor_extract, current_export
+from fundmill.marts.audit import auditor_extract
 from fundmill.monitoring.contracts import BLOCKED_BATCHES, delivery_contract_check
 from fundmill.monitoring.runs import (
     EXECUTION_LOG,
@@ -20,13 +20,13 @@ from tests.deliveries import MASTERS, market_security, moment, security, transac
 
 def test_a_new_export_replaces_the_one_before(spark, raw, tmp_path):
     exports = str(tmp_path / "exports")
-    assert current_export(spark, exports) is None
     raw.deliver("2025-04-01", *MASTERS, transaction(1, "0.0001"), transaction(2, "2"))
     auditor_extract(spark, raw.path, exports)
     raw.deliver("2025-04-02", *(transaction(number, "0.0001", as_of_date="2025-04-01") for number in (1, 2)))
     manifest = auditor_extract(spark, raw.path, exports)
 
-    current = Path(current_export(spark, exports))
+    (current,) = Path(exports).glob("[!_]*")
+    assert current.name == "current"
     assert [folder.name for folder in current.glob("gold.*/month=*")] == ["month=2025-04"] * 2
     assert values(manifest, "row_count", "string(total_usd)") == [(1, "0.0002"), (2, "0.0002")]
     assert_same_rows(spark.read.parquet(str(current / "manifest")), manifest)
@@ -59,7 +59,7 @@ def test_the_change_feed_holds_whole_rows(spark, raw, warehouse):
 
 def test_blocked_batches_are_listed(spark, tables_dir, warehouse):
     verdicts = delivery_contract_check(spark, tables_dir, warehouse.root)
-    assert warehouse.row_count(BLOCKED_BATCHES) > 0
+    assert warehouse.read(BLOCKED_BATCHES).count() > 0
     assert_same_rows(warehouse.read(BLOCKED_BATCHES), verdicts.where("verdict = 'BLOCK'"))
 
 
@@ -76,3 +76,9 @@ def test_a_sweep_closes_a_crashed_run_in_the_warehouse_log_once(spark, warehouse
     sweeps = [stale_run_cleanup(spark, warehouse.root, warehouse.root, now=moment("2999-01-01")) for _ in range(2)]
     assert [values(swept, "status", "was_stale") for swept in sweeps] == [[("FAILED", True)], [("FAILED", False)]]
     assert_same_rows(warehouse.read(SWEPT_RUN_LOG).drop("was_stale"), RunLog(warehouse).read())
+
+
+def test_a_live_log_is_swept_by_the_clock(spark, warehouse):
+    crashed = RunLog(warehouse).run("JOB", "silver.things", "MERGE")
+    crashed.__enter__()
+    assert values(stale_run_cleanup(spark, warehouse.root, minutes=-1), "status", "was_stale") == [("FAILED", True)]

@@ -9,6 +9,7 @@ import pytest
 from fundmill.operators.allocations import allocation_violations
 from fundmill.operators.expectations import Expectation
 from fundmill.plain_sql import plain_sql
+from fundmill.quality import registered_rules
 from fundmill.quality.allocations import check_dated_allocations
 from fundmill.quality.registered_rules import (
     CHECKED_TRANSACTIONS,
@@ -131,6 +132,14 @@ def test_broken_rules_do_not_disturb_the_others(spark, things):
     assert dict(values(results, "rule_code", "rows_failed")) == {rule.code: failed for rule, failed in expected.items()}
 
 
+def test_any_number_of_rules_is_evaluated_in_groups(spark, warehouse, things, monkeypatch):
+    monkeypatch.setattr(registered_rules, "RULES_PER_PLAN", 2)
+    rules = [rule("n > 0"), rule("true"), rule("n = 0"), rule("unknown"), rule("n IS NOT NULL", "EXPECT_OR_DROP")]
+    assert values(rule_results(spark, {"things": rules}, {"things": things}.get), "rows_failed") == [None, 0, 1, 2, 3]
+    judged = enforce(warehouse, "JOB", "silver.checked", things, rules, {}.get).where("n IS NULL")
+    assert values(judged, "disposition", "failed_rules") == [("DROP", ",".join(sorted(r.code for r in rules[::2])))]
+
+
 def test_a_fatal_failure_withholds_the_publication(warehouse, things):
     def enforced(*rules: Expectation) -> list[str]:
         judged = enforce(warehouse, "JOB", "silver.checked", things, rules, {}.get)

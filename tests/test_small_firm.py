@@ -82,7 +82,7 @@ def firm(spark, delivered, tmp_path_factory) -> Warehouse:
 
 
 def test_table_sizes(firm):
-    assert {table: firm.row_count(table) for table in firm.tables()} == {
+    assert {table: firm.read(table).count() for table in firm.tables()} == {
         "silver.investment_team": 3,
         "silver.portfolio_group": 5,
         "silver.portfolio": 7,
@@ -106,6 +106,12 @@ def test_table_sizes(firm):
         "gold.position_transactions_fact": 3,
         "gold.position_fact": 2,
         "gold.position_team_bridge": 2,
+        "waiting.gold.portfolio_group_dimension": 0,
+        "waiting.gold.portfolio_dimension": 0,
+        "waiting.gold.portfolio_entity_bridge": 0,
+        "waiting.gold.entity_asset_bridge": 0,
+        "waiting.gold.security_dimension": 1,
+        "waiting.gold.position_transactions_fact": 1,
     }
 
 
@@ -144,8 +150,6 @@ def test_positions_belong_to_the_team_of_their_security(spark, firm):
 def test_a_second_load_is_logged_but_changes_no_file(spark, firm, delivered):
     assert values(recent_runs(spark, firm.root), "status") == ["SUCCEEDED"] * 22
     before = {table: firm.folders(table) for table in firm.tables()}
-    sizes = dict(values(full_load(spark, delivered, firm.root)))
-
-    rewritten = {table for table in before if firm.folders(table) != before[table]}
-    assert {table: sizes[table] for table in rewritten} == {"gold.position_fact": 2, "gold.position_team_bridge": 2}
+    full_load(spark, delivered, firm.root)
+    assert {table: firm.folders(table) for table in firm.tables()} == before
     assert values(recent_runs(spark, firm.root), "status") == ["SUCCEEDED"] * 44

@@ -13,9 +13,10 @@ from fundmill.sources.allow_list import extraction_filter_apply
 from fundmill.sources.databases import extract_database
 from fundmill.sources.landing import REJECTED_DELIVERIES, land_csv, land_files
 from fundmill.sources.raw import RawSource
-from fundmill.sources.retention import RAW_RETENTION, Retention, archive_of, policies_in_force, raw_retention_sweep
+from fundmill.sources.retention import RAW_RETENTION, Retention, policies_in_force, raw_retention_sweep
 from fundmill.sources.schemas import ASSETS, TRANSACTIONS
 from fundmill.warehouse.runlog import RunLog
+from fundmill.warehouse.layout import archive_of
 from tests.comparing import assert_same_rows, values
 from tests.deliveries import asset
 
@@ -86,13 +87,13 @@ def test_json_lands_unchanged_and_once(spark, warehouse, records, tmp_path):
 
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
 def test_csv_lands_unchanged_unless_its_header_is_wrong(warehouse, records, tmp_path, line_end):
-    inbox = tmp_path / "inbox"
+    inbox = tmp_path / "in box"
     inbox.mkdir()
     (inbox / "good.csv").write_bytes(csv_file([COLUMNS, *records[:490], ("short", "row")], line_end))
     (inbox / "swapped.csv").write_bytes(csv_file([COLUMNS[::-1], *records[490:495]], line_end))
     (inbox / "late-header.csv").write_bytes(csv_file([*records[495:], COLUMNS], line_end))
     for _ in range(2):
-        land_csv(warehouse, ASSETS, str(inbox), line_end)
+        land_csv(warehouse, ASSETS, str(inbox))
 
     assert values(warehouse.read(ASSETS.bronze_name), *COLUMNS) == records[:490]
     assert [entry[:2] for entry in rejected(warehouse)] == [
@@ -146,9 +147,8 @@ def test_retention_archives_each_row_once_as_it_ages(spark, raw, warehouse):
 
     def sweep(source: str, run_date: date) -> list[list[str]]:
         raw_retention_sweep(spark, source, warehouse.root, run_date, policies)
-        return [
-            values(warehouse.read(table), "right(asset_id, 1)") for table in (archive_of(ASSETS), ASSETS.bronze_name)
-        ]
+        places = archive_of(ASSETS.bronze_name), ASSETS.bronze_name
+        return [values(warehouse.read(table), "right(asset_id, 1)") for table in places]
 
     assert sweep(raw.path, date(2025, 1, 10)) == sweep(raw.path, date(2025, 1, 10)) == [["1", "2"], ["3", "4"]]
     assert sweep(warehouse.root, date(2025, 1, 11)) == [["1", "2", "3"], ["4"]]

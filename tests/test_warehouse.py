@@ -1,15 +1,14 @@
-import random
+from datetime import date
 
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
-from fundmill.files.segment import write_routed, write_segment
-from fundmill.warehouse import merge, store
-from fundmill.warehouse.merge import append, append_missing, missing_rows, upsert
+from fundmill.files.segment import write_segment
+from fundmill.warehouse import merge
+from fundmill.warehouse.merge import append, append_missing, missing_rows, overwrite_keys, upsert
 from fundmill.warehouse.runlog import RunLog
-from fundmill.warehouse.store import ConcurrentChangeError, MissingTableError, Warehouse
-from fundmill.warehouse.upkeep import compact_table, warehouse_folders
+from fundmill.warehouse.store import MissingTableError, Warehouse
 from tests.comparing import values
 
 TABLE, OTHER = "silver.things", "silver.others"
@@ -17,7 +16,7 @@ TABLE, OTHER = "silver.things", "silver.others"
 
 def test_tables_are_published_together_or_not_at_all(spark, warehouse):
     warehouse.replace(TABLE, spark.range(2))
-    with pytest.raises((PySparkException, Py4JJavaError)), warehouse.change(TABLE, OTHER) as change:
+    with pytest.raises((PySparkException, Py4JJavaError)), warehouse.change() as change:
         change.replace(TABLE, spark.range(5))
         change.marks["progress"] = 1
         change.replace(OTHER, spark.range(9).selectExpr("if(id = 8, raise_error('half way'), id) AS id"))
@@ -34,59 +33,39 @@ def test_a_reader_keeps_the_state_it_opened(spark, warehouse):
     assert (values(before), values(after), after.dtypes) == ([0, 1], [], [("id", "bigint")])
 
 
-def test_the_second_of_two_jobs_on_one_table_is_refused(spark, warehouse):
-    with pytest.raises(ConcurrentChangeError), warehouse.change(TABLE) as slower:
-        slower.replace(TABLE, spark.range(1))
-        Warehouse(spark, warehouse.root).replace(TABLE, spark.range(2))
-    assert values(warehouse.read(TABLE)) == [0, 1]
-
-
 def test_rows_with_other_columns_are_refused(spark, warehouse):
     warehouse.replace(TABLE, spark.range(1))
-    with pytest.raises(ValueError, match="extra"), warehouse.change(TABLE) as change:
+    with pytest.raises(ValueError, match="extra"), warehouse.change() as change:
         change.append(TABLE, spark.range(1).selectExpr("id", "1 AS extra"))
     assert values(warehouse.read(TABLE)) == [0]
 
 
-def test_rows_appended_by_another_job_survive_a_patch(spark, warehouse, frame):
-    warehouse.replace(TABLE, frame("k INT, v INT", [(1, 0)]))
+def test_rows_appended_meanwhile_survive_an_overwrite(spark, warehouse, frame):
+    warehouse.replace(TABLE, frame("k INT, v INT", [(1, 0), (3, 0)]))
     with warehouse.change() as slower:
-        slower.patch(TABLE, frame("k INT, v INT", [(1, 1)]), ["k"])
+        overwrite_keys(slower, TABLE, frame("k INT, v INT", [(1, 1), (3, None)]), ["k"], keep_when="v IS NOT NULL")
         with Warehouse(spark, warehouse.root).change() as faster:
             faster.append(TABLE, frame("k INT, v INT", [(2, 0)]))
     assert values(warehouse.read(TABLE)) == [(1, 1), (2, 0)]
 
 
-def test_patches_behave_like_a_dictionary_through_tidying(spark, warehouse, frame, monkeypatch):
-    monkeypatch.setattr(store, "MAX_PATCHES", 2)
-    chance, expected = random.Random(3), dict.fromkeys(range(16), 0)
-    warehouse.replace(TABLE, frame("k INT, v INT", expected.items()))
-    folder_counts = []
-    for step in range(1, 8):
-        changes = {key: chance.choice([step, step, None]) for key in chance.sample(range(10, 20), 3)}
-        patch = frame("k INT, v INT", changes.items()).selectExpr("*", "v IS NULL AS _deleted")
-        with warehouse.change(TABLE) as change:
-            change.patch(TABLE, patch, ["k"])
-        expected = {key: value for key, value in (expected | changes).items() if value is not None}
-        assert values(warehouse.read(TABLE)) == sorted(expected.items())
-        folder_counts.append(len(warehouse.folders(TABLE)))
-    assert set(folder_counts) == {1, 2, 3}
-
-    assert values(compact_table(spark, warehouse.root, TABLE)) == sorted(expected.items())
-    assert warehouse.row_count(TABLE) == len(expected)
-
-
-def test_folders_are_listed_with_the_table_that_still_uses_them(spark, warehouse):
-    warehouse.replace(TABLE, spark.range(3))
-    routed = spark.range(2).selectExpr("id", "if(id = 0, 'kept', 'spare') AS _route")
-    with warehouse.change(TABLE) as change:
-        change.replace(TABLE, write_routed(routed, warehouse.new_folder(OTHER), ["kept", "spare"])["kept"])
-    listing = warehouse_folders(spark, warehouse.root)
-    assert values(listing, "regexp_replace(folder, '[0-9a-f]{32}', '*')", "table_name") == [
-        ("silver/others/*/_route=kept", TABLE),
-        ("silver/others/*/_route=spare", None),
-        ("silver/things/*", None),
-    ]
+def test_an_update_replaces_only_its_months_and_a_period_opens_only_its_own(warehouse, frame):
+    table, ddl = "gold.position_fact", "k INT, as_of_date DATE, _row_hash INT"
+    warehouse.replace(table, frame(ddl, [(key, date(2025, 1 + key // 2, 1), 0) for key in range(6)]))
+    february = warehouse.folders(table, ["2025-02"])
+    with warehouse.change() as change:
+        upsert(change, table, write_segment(frame(ddl, [(0, date(2025, 3, 9), 1)]), warehouse.new_folder(table)), ["k"])
+
+    assert values(warehouse.read(table), "k", "month(as_of_date)") == [(0, 3), (1, 1), (2, 2), (3, 2), (4, 3), (5, 3)]
+    assert warehouse.folders(table, ["2025-02"]) == february
+    march = warehouse.read(table, warehouse.months(table, date(2025, 3, 5), date(2025, 3, 20)))
+    assert values(march, "k") == [0, 4, 5] and all("=2025-03/" in file for file in march.inputFiles())
+
+
+def test_the_pointer_is_replaced_on_a_file_system_whose_rename_does_not_overwrite(spark, tmp_path):
+    spark.sparkContext._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.lake.link./all", tmp_path.as_uri())
+    mounted = Warehouse(spark, "viewfs://lake/all/warehouse")
+    assert [values(mounted.replace(TABLE, spark.range(size))) for size in (1, 2)] == [[0], [0, 1]]
 
 
 @pytest.mark.parametrize("broadcast_limit", [0, merge.MAX_BROADCAST_KEYS])
@@ -97,7 +76,7 @@ def test_upsert_writes_only_changes_and_keeps_surrogate_keys(warehouse, frame, m
         rows = frame("k STRING, _row_hash INT", hashes.items()).selectExpr(
             "*", f"{number} AS made", f"{number} AS changed"
         )
-        with warehouse.change(TABLE) as change:
+        with warehouse.change() as change:
             offered = write_segment(rows, warehouse.new_folder(TABLE))
             return upsert(change, TABLE, offered, ["k"], preserve=["made"], surrogate="id")
 
@@ -105,7 +84,7 @@ def test_upsert_writes_only_changes_and_keeps_surrogate_keys(warehouse, frame, m
     first_ids = dict(values(warehouse.read(TABLE), "k", "id"))
     merged = load(2, {"same": 1, "other": 2, "new": 1})
 
-    assert (merged.inserted, merged.updated) == (1, 1)
+    assert (merged.inserted.row_count, merged.updated.row_count) == (1, 1)
     assert values(merged.actions) == [("new", "INSERT"), ("other", "UPDATE"), ("same", "UNCHANGED")]
     stored = warehouse.read(TABLE)
     assert values(stored, "k", "made", "changed") == [("kept", 1, 1), ("new", 2, 2), ("other", 1, 2), ("same", 1, 1)]
@@ -119,7 +98,7 @@ def test_upsert_writes_only_changes_and_keeps_surrogate_keys(warehouse, frame, m
 
 def test_appending_skips_stored_keys_and_numbers_new_ones_higher(warehouse, frame):
     for rows in ([(1, "first"), (2, "first")], [(2, "second"), (3, "second")]):
-        with warehouse.change(TABLE, OTHER) as change:
+        with warehouse.change() as change:
             append(change, TABLE, missing_rows(warehouse, TABLE, frame("k INT, v STRING", rows), ["k"]), "id")
             append_missing(
                 change, OTHER, write_segment(frame("k INT, v STRING", rows), warehouse.new_folder(OTHER)), ["k"]
