@@ -1,9 +1,11 @@
 """Quality rules whose limits adapt to each language and source, in Spark SQL alone.
 
-One scan measures every text. Each signal is then summarised in a KLL quantile sketch per language
-and source, and a document is rejected if a signal lies far outside the quartiles of its group.
-Sketches merge, so a large source is reduced before the shuffle, and a small one borrows the limits
-of its language or of the corpus without another scan.
+One scan measures every text. Each signal is then summarised in a quantile sketch per language and
+source, and a document is rejected if a signal lies far outside the quartiles of its group.
+
+The sketch is DDSketch (Masson, Rim and Lee, PVLDB 2019): counts per logarithmic bucket, which merge
+by adding. So a large source is reduced before the shuffle, a small one borrows the limits of its
+language or of the corpus without another scan, and every run gives the same verdicts.
 """
 
 from dataclasses import dataclass
@@ -21,7 +23,10 @@ _WORD = literal(r"[^\x20\x09-\x0D]+")
 _SYMBOL = literal("[#*$%&|<>]")
 _CONTENT = "xxhash64(text, lang, isnull(lang), source)"
 _GROUP = "named_struct('lang', lang, 'source', source)"
-_SKETCH_SIZE = 1024
+
+# Each bucket of a sketch ends this many times higher than the one before. Smaller values share the lowest.
+_BUCKET_GROWTH = 1.005
+_LEAST_VALUE = 1e-6
 
 
 @dataclass(frozen=True)
@@ -39,7 +44,7 @@ class Signal:
 
 
 SIGNALS = (
-    Signal("word_length", "word_chars / n_words", 0.25, two_sided=True),
+    Signal("word_length", "word_chars / n_words", 0.4, two_sided=True),
     Signal("symbols", "n_symbols / n_words", 0.03),
     Signal("duplicate_lines", "n_dup_lines / n_lines", 0.12),
     Signal("repeated_words", "n_repeat_words / n_words", 0.12),
@@ -109,27 +114,42 @@ def measure(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
 
 
 def signal_sketches(measured: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
-    """Per ``lang`` and ``source``: the ``documents`` that pass the base rule, and a sketch of each signal."""
-    sketches = [f"kll_sketch_agg_double(round({s.value}, 2), {_SKETCH_SIZE}) AS {s.name}" for s in rules.signals]
-    passing = measured.where("NOT base_failed")
-    return passing.groupBy("lang", "source").agg(F.expr("count(1) AS documents"), *map(F.expr, sketches))
+    """Per ``lang``, ``source`` and ``signal``: the ``documents`` that pass the base rule, by ``bucket``."""
+    buckets = ", ".join(
+        f"'{signal.name}', ceil(log({_BUCKET_GROWTH}D, greatest({signal.value}, {_LEAST_VALUE}D)))"
+        for signal in rules.signals
+    )
+    return (
+        measured.where("NOT base_failed")
+        .selectExpr("lang", "source", f"explode(map({buckets})) AS (signal, bucket)")
+        .groupBy("lang", "source", "signal", "bucket")
+        .agg(F.expr("count(1) AS documents"))
+    )
 
 
 def learn_limits(sketches: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
     """The ``limits`` of each ``lang`` and ``source``. The sketches of several crawls may be stacked."""
+    fences = []
+    for signal in rules.signals:
+        low, high = (
+            f"power({_BUCKET_GROWTH}D, min(bucket) FILTER (WHERE signal = '{signal.name}' AND share >= {rank}) - 0.5)"
+            for rank in (0.25, 0.75)
+        )
+        reach = f"{rules.fence}D * greatest({high} - {low}, {signal.least_spread}D)"
+        least = f"{low} - {reach}" if signal.two_sided else "0D"
+        fences.append(f"struct({least} AS low, {high} + {reach} AS high) AS {signal.name}")
 
     def merged(level: str, min_size: int, *keys: str) -> DataFrame:
-        limits = [f"'{level}' AS learned_from"]
-        for signal in rules.signals:
-            low, high = (f"kll_sketch_get_quantile_double({signal.name}, {rank}D)" for rank in (0.25, 0.75))
-            reach = f"{rules.fence}D * greatest({high} - {low}, {signal.least_spread}D)"
-            least = f"{low} - {reach}" if signal.two_sided else "0D"
-            limits.append(f"struct({least} AS low, {high} + {reach} AS high) AS {signal.name}")
-        merges = [f"kll_merge_agg_double({s.name}, {_SKETCH_SIZE}) AS {s.name}" for s in rules.signals]
+        # A window holds one row per bucket, which are a few thousand at most.
+        sketch = f"PARTITION BY {', '.join([*keys, 'signal'])}"
+        limits = f"CASE WHEN max(size) >= {min_size} THEN struct('{level}' AS learned_from, {', '.join(fences)}) END"
         return (
-            sketches.groupBy(*keys)
-            .agg(F.expr("sum(documents) AS documents"), *map(F.expr, merges))
-            .selectExpr(*keys, f"CASE WHEN documents >= {min_size} THEN struct({', '.join(limits)}) END AS of_{level}")
+            sketches.groupBy(*keys, "signal", "bucket")
+            .agg(F.expr("sum(documents) AS documents"))
+            .selectExpr("*", f"sum(documents) OVER ({sketch}) AS size")
+            .selectExpr("*", f"sum(documents) OVER ({sketch} ORDER BY bucket) / size AS share")
+            .groupBy(*keys)
+            .agg(F.expr(limits).alias(f"of_{level}"))
         )
 
     sources = merged("source", rules.min_group_size, "lang", "source").selectExpr("*", "struct(lang) AS language")
@@ -141,11 +161,8 @@ def learn_limits(sketches: DataFrame, rules: QualityRules = QualityRules()) -> D
 def _judged(docs: DataFrame, rules: QualityRules) -> DataFrame:
     measured = materialize(measure(docs, rules), "measures").read()
     sketches = materialize(signal_sketches(measured, rules), "sketches").read()
-    # Sketches are randomised. Once written, the limits are the same for every attempt of a task.
     limits = materialize(learn_limits(sketches, rules).selectExpr(f"{_GROUP} AS peers", "limits"), "limits")
-    outside = {
-        s.name: f"NOT ({s.value} BETWEEN limits.{s.name}.low AND limits.{s.name}.high)" for s in rules.signals
-    }
+    outside = {s.name: f"NOT ({s.value} BETWEEN limits.{s.name}.low AND limits.{s.name}.high)" for s in rules.signals}
     return (
         skew_join(measured.selectExpr("*", f"{_GROUP} AS peers"), limits.join_side(row_bytes=512), "peers", "left")
         .selectExpr("*", f"if(base_failed, 'base', {names_where(outside)}) AS reasons", "limits.learned_from")

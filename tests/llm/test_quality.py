@@ -2,7 +2,10 @@ import random
 import re
 from collections import Counter
 
-from fundmill.llm.quality import QualityRules, drop_low_quality, judge_quality
+import numpy as np
+import pytest
+
+from fundmill.llm.quality import QualityRules, Signal, drop_low_quality, judge_quality, learn_limits, signal_sketches
 from tests.comparing import values
 from tests.llm.texts import ODD_TEXTS, prose, with_clashing_columns
 
@@ -63,6 +66,19 @@ def test_limits_follow_the_source_and_small_groups_borrow_theirs(frame):
     assert values(judged.where("doc_id = 0"), "kept") == [True] * 110
 
 
+def test_sketches_of_two_crawls_merge_to_the_quartiles_of_both(frame):
+    numbers = np.random.default_rng(1).lognormal(size=4000)
+    rules = QualityRules(fence=0.0, signals=(Signal("ratio", "x", 0.0, two_sided=True),))
+    first, second = (
+        signal_sketches(
+            frame("x double", zip(part)).selectExpr("x", "'xx' lang", "'a' source", "false base_failed"), rules
+        )
+        for part in np.split(np.sort(numbers), [700])
+    )
+    (quartiles,) = values(learn_limits(first.union(second), rules), "limits.ratio.low", "limits.ratio.high")
+    assert quartiles == pytest.approx(np.quantile(numbers, [0.25, 0.75]), rel=0.005)
+
+
 def test_filter_keeps_columns_and_tells_apart_rows_of_one_id(frame):
     good = " ".join(prose(random.Random(6), 80))
     rows = [(1, good, "xx", "a"), (1, good, "xx", "a"), (1, "short", "xx", "a"), (None, good, None, None), (None,) * 4]
