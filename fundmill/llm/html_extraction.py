@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from fundmill.files.scratch import materialize
 from fundmill.llm.batches import map_rows
 from fundmill.llm.corpus import read_table
-from fundmill.llm.html_lines import Zone, text_lines
+from fundmill.llm.html_lines import Zone, article_zone, text_lines
 from fundmill.llm.url_filter import URL_PARTS
 from fundmill.operators.joins import skew_join
 
@@ -75,7 +75,7 @@ def _parsed(pages: DataFrame, trust_articles: bool) -> DataFrame:
     def parse(rows: Iterable[tuple]) -> Iterator[tuple]:
         for *page, html in rows:
             lines = text_lines(html or "")
-            innermost = max([Zone.PLAIN, *(line.zone for line in lines)])
+            innermost = article_zone(lines)
             texts, fates = [], []
             for line in lines:
                 if trust_articles and line.zone is Zone.ARTICLE and line.prose:
@@ -83,7 +83,8 @@ def _parsed(pages: DataFrame, trust_articles: bool) -> DataFrame:
                 else:
                     fates.append(_DROP if line.zone < innermost or line.mostly_links else _UNLESS_SHARED)
                 texts.append(None if fates[-1] == _DROP else line.text)
-            yield *page, texts, fates, [zlib.crc32(line.text.encode()) << _LENGTH_BITS | len(line.text) for line in lines]
+            keys = [zlib.crc32(line.text.encode()) << _LENGTH_BITS | len(line.text) for line in lines]
+            yield *page, texts, fates, keys
 
     parsed = map_rows(
         pages.selectExpr("bigint(page_id)", "url", *URL_PARTS, "html"),
@@ -107,8 +108,8 @@ def _with_neighbours(parsed: DataFrame) -> DataFrame:
     guests = (
         ranged.read()
         .groupBy("home")
-        .agg(F.expr("array(struct(min(page) AS page, home - 1 AS at), struct(max(page) AS page, home + 1 AS at)) AS ends"))
-        .selectExpr("home", "inline(ends)")
+        .agg(F.expr("min(page) AS first_page"), F.expr("max(page) AS last_page"))
+        .selectExpr("home", "stack(2, first_page, home - 1, last_page, home + 1) AS (page, at)")
     )
     in_order = f"OVER (PARTITION BY at ORDER BY {', '.join(place)})"
     return (

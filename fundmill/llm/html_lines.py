@@ -15,8 +15,9 @@ class Zone(IntEnum):
 
     CHROME = 0
     PLAIN = 1
-    MAIN = 2
-    ARTICLE = 3
+    CONTENT = 2
+    MAIN = 3
+    ARTICLE = 4
 
 
 class Line(NamedTuple):
@@ -33,9 +34,10 @@ _UNRENDERED = "script style title textarea noscript template iframe svg".split()
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 _PROSE = set("p h1 h2 h3 h4 h5 h6 blockquote pre li dt dd th td caption figcaption".split())
 _CHROME = set("nav header footer aside form menu dialog button select".split())
-_BLOCKS = _PROSE | _CHROME | set(
-    "address article body br center details div dl fieldset figure hgroup hr main ol section summary table tr ul".split()
+_CONTAINERS = set(
+    "address article body center details div dl fieldset figure hgroup main ol section summary ul".split()
 )
+_BLOCKS = _PROSE | _CHROME | _CONTAINERS | {"br", "hr", "table", "tr"}
 _ENDED_BY_SIBLING = set("li dt dd th td".split())
 
 # Words that sites use in a class, id or role for what surrounds an article.
@@ -45,6 +47,9 @@ _CHROME_WORDS = set(
     pagination popup promo related replies share sidebar social sponsor sponsored subscribe toolbar widget""".split()
 )
 
+# Whole class names and ids that sites use for what holds an article.
+_CONTENT_LABEL = re.compile(r"(?<!\S)(?:article|content|entry|main|post|story)(?:[-_]?(?:body|content|text))?(?!\S)")
+
 _MARKUP = re.compile(
     rf"""<!--.*?(?:-->|\Z)
     | <({"|".join(_UNRENDERED)})(?=[\s>]) (?:[^>]*+(?<=/)> | .*?(?:</\1\s*>|\Z))
@@ -65,14 +70,16 @@ class _Element(NamedTuple):
     link: bool
 
 
-def _zone(tag: str, attribute_text: str, outer: Zone) -> Zone:
+def _zone(tag: str, attribute_text: str, outer: Zone, read_labels: bool) -> Zone:
     attributes = {name: value.strip("\"'") for name, value in _ATTRIBUTE.findall(attribute_text.lower())}
     names = {tag} & _CHROME
     if attributes and tag not in ("html", "body"):
         if "hidden" in attributes or "display:none" in attributes.get("style", "").replace(" ", ""):
             return Zone.CHROME
-        labels = " ".join(attributes.get(name, "") for name in ("class", "id", "role"))
+        labels = " ".join(attributes.get(name, "") for name in ("class", "id", "role")) if read_labels else ""
         names |= _CHROME_WORDS.intersection(re.findall("[a-z]+", _DESCRIBING.sub("", labels)))
+        if outer is Zone.PLAIN and tag not in _PROSE and _CONTENT_LABEL.search(labels):
+            outer = Zone.CONTENT
     if "main" in (tag, attributes.get("role")):
         return max(outer, Zone.MAIN)
     # An article's own header holds its title.
@@ -82,8 +89,9 @@ def _zone(tag: str, attribute_text: str, outer: Zone) -> Zone:
 
 
 class _Reader:
-    def __init__(self) -> None:
+    def __init__(self, read_labels: bool):
         self.lines: list[Line] = []
+        self._read_labels = read_labels
         self._stack = [_Element("", Zone.PLAIN, 0, False, False)]
         self._depths: dict[str, list[int]] = defaultdict(list)
         self._pieces: list[str] = []
@@ -113,7 +121,7 @@ class _Reader:
         if tag in _ENDED_BY_SIBLING and self._stack[self._stack[-1].block].tag == tag:
             self.close(tag)
         outer, depth = self._stack[-1], len(self._stack)
-        zone = outer.zone if tag in _PROSE and not attribute_text else _zone(tag, attribute_text, outer.zone)
+        zone = _zone(tag, attribute_text, outer.zone, self._read_labels)
         block, prose = (depth, tag in _PROSE) if is_block else (outer.block, outer.prose)
         self._stack.append(_Element(tag, zone, block, prose, outer.link or tag == "a"))
         self._depths[tag].append(depth)
@@ -129,8 +137,27 @@ class _Reader:
 
 
 def text_lines(html: str) -> list[Line]:
-    """The non-empty blocks of a page in order, with references decoded and white space collapsed."""
-    reader, position = _Reader(), 0
+    """The non-empty blocks of a page in order, with references decoded and white space collapsed.
+
+    If class names leave nothing but chrome, one of them may describe a wrapper of the whole page. Its
+    tags alone then decide, provided that they mark an article.
+    """
+    lines = _read(html, read_labels=True)
+    if all(line.zone is Zone.CHROME for line in lines):
+        by_tags = _read(html, read_labels=False)
+        return by_tags if any(line.zone is Zone.ARTICLE for line in by_tags) else lines
+    return lines
+
+
+def article_zone(lines: list[Line]) -> Zone:
+    """The innermost zone that has text. A mere class name must also hold most of the page's text to count."""
+    innermost = max([Zone.PLAIN, *(line.zone for line in lines)])
+    named, plain = (sum(len(line.text) for line in lines if line.zone is zone) for zone in (Zone.CONTENT, Zone.PLAIN))
+    return Zone.PLAIN if innermost is Zone.CONTENT and named < plain else innermost
+
+
+def _read(html: str, read_labels: bool) -> list[Line]:
+    reader, position = _Reader(read_labels), 0
     for markup in _MARKUP.finditer(html):
         if markup.start() > position:
             reader.text(html[position : markup.start()])

@@ -6,7 +6,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from fundmill.llm.html_extraction import common_subsequence, extract_main_text
-from fundmill.llm.html_lines import Zone, text_lines
+from fundmill.llm.html_lines import article_zone, text_lines
 from tests.comparing import values
 from tests.llm.texts import with_clashing_columns
 
@@ -39,14 +39,19 @@ def test_subsequence_is_common_and_longest(left, right):
         ('<p class="top-ad">x<p>y <span class=promo>x</span>z<ul><li class="share">x<li>w</ul>', ["y z", "w"]),
         ('<div id="comments"><article><p>x</article></div><div class="shadow has-sidebar">y</div>', ["y"]),
         ("<header>x</header><article><header><h1>y</h1></header><aside>x</aside></article>", ["y"]),
-        ('<form><main>y</main>x</form><p hidden>x</p><p style="display: none">x</p><svg/>z', ["y", "z"]),
+        ('<form><main>y</main>x</form><p hidden>x</p><p style="display: none">x</p><svg/><main>z', ["y", "z"]),
+        ('<div>x</div><div class="post-body">the story</div>', ["the story"]),
+        ('<div>the story</div><div id="content">y</div>', ["the story", "y"]),
+        ('<div class="layout-sidebar-left"><nav>x</nav><article>y</article></div>', ["y"]),
+        ('<div class="ad">x</div><article></article>', []),
         ("<b><nav>x</b>x</nav>y<script>never closed", ["y"]),
         ("<div>" * 20_000 + "deep" + "</p>" * 20_000 + "<a href='", ["deep"]),
     ],
     ids=lambda value: str(value)[:20],
 )
 def test_lines_outside_the_chrome(html, lines):
-    assert [line.text for line in text_lines(html) if line.zone > Zone.CHROME] == lines
+    found = text_lines(html)
+    assert [line.text for line in found if line.zone >= article_zone(found)] == lines
 
 
 def test_lines_shared_with_the_nearest_page_are_deleted_across_ranges(spark, frame):
@@ -54,7 +59,9 @@ def test_lines_shared_with_the_nearest_page_are_deleted_across_ranges(spark, fra
     for number in range(120):
         section = ("sport", "trade", "world")[number % 3]
         html = unmarked_page(f"All about {section}", f"Story {number}", "Sign in", f"End {number}")
-        rows.append((number, f"https://host{number % 20}.test/{section}/{number}", html.replace("Sign in", "Log in", 1)))
+        rows.append(
+            (number, f"https://host{number % 20}.test/{section}/{number}", html.replace("Sign in", "Log in", 1))
+        )
         expected.append((number, f"Story {number} End {number}", 5))
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     try:
