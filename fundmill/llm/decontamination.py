@@ -19,7 +19,7 @@ from fundmill.files.scratch import materialize
 from fundmill.llm.batches import map_rows
 from fundmill.llm.corpus import read_table, without
 from fundmill.llm.words import LooseWords, window_hashes
-from fundmill.operators.joins import skew_join
+from fundmill.operators.joins import fan_out_join, skew_join
 
 _MAX_FILTER_WORDS = 1 << 22
 _FILTER_SHIFTS = (32, 38, 44, 50)
@@ -154,7 +154,7 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, tiling: Tiling) -> DataFrame:
     excerpts = materialize(excerpts, "excerpts").read()
 
     promising = (
-        skew_join(excerpts.selectExpr("excerpt", "explode(seeds) AS seed"), item_seeds, "seed")
+        fan_out_join(excerpts.selectExpr("excerpt", "explode(seeds) AS seed"), item_seeds, ["seed"])
         .groupBy("excerpt", "item", "needed")
         .count()
         .where(f"count * {tiling.min_match} >= needed")
