@@ -97,7 +97,8 @@ def _count_unique(rows: pa.Table) -> pa.Table:
     has_second_owner = np.bincount(runs, owners != owners[opens][runs]) > 0
     sharers, counts = np.unique(owners[has_second_owner[runs] | known[order]], return_counts=True)
     documents = pa.Table.from_struct_array(rows["document"].drop_null().combine_chunks())
-    return pa.concat_tables([documents, pa.table({"set_hash": sharers, "n_unique": -counts})], promote_options="default")
+    corrections = pa.table({"set_hash": sharers, "n_unique": -counts})
+    return pa.concat_tables([documents, corrections], promote_options="default")
 
 
 def _screen(docs: DataFrame, similarity: Similarity) -> DataFrame:

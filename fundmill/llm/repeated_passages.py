@@ -72,7 +72,8 @@ def _units(docs: DataFrame, unit: str, rank: str) -> DataFrame:
 def _removals(units: DataFrame, min_words: int) -> DataFrame:
     """Per ``row`` that loses text: the runs of adjacent units that all occurred earlier, as ``removed``."""
     occurrences = units.selectExpr("*", "posexplode(digests) AS (place, digest)").selectExpr(
-        "row", "rank", "place", "digest", "lengths[place] AS n_words", "offsets[place] AS start", "offsets[place + 1] AS end"
+        *("row", "rank", "place", "digest"),
+        *("lengths[place] AS n_words", "offsets[place] AS start", "offsets[place + 1] AS end"),
     )
     repeated = (
         occurrences.groupBy("digest")
@@ -122,8 +123,8 @@ def remove_repeats(docs: DataFrame, unit: str = "sentence", min_words: int = 25,
     removals = materialize(_removals(units, min_words), "removals", spans="avg(size(removed))")
     side = removals.join_side(row_bytes=64 + 48 * (removals.metrics["spans"] or 0))
     texts = skew_join(docs.selectExpr(f"{_ROW} AS row", "text"), side, "row", "left")
-    spans = "array<struct<start: int, end: int, n_words: long>>"
-    return map_rows(texts.select("row.doc_id", "text", "removed"), _cut_out, f"doc_id long, text string, removed {spans}")
+    ddl = "doc_id long, text string, removed array<struct<start: int, end: int, n_words: long>>"
+    return map_rows(texts.select("row.doc_id", "text", "removed"), _cut_out, ddl)
 
 
 def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -103,7 +103,8 @@ def _spans(text: str, pattern: str, counts_if: str, kind: str, rank: int) -> str
         f"""array_compact(transform(hits, (hit, h) -> CASE WHEN {counts_if} THEN named_struct(
             'start', ends[h] - length(hit), 'rank', {rank}, 'end', ends[h], 'kind', {literal(kind)}) END))""",
     )
-    return let({"hits": f"regexp_extract_all({text}, {literal(pattern)}, 0)"}, f"if(size(hits) > 0, {located}, array())")
+    hits = f"regexp_extract_all({text}, {literal(pattern)}, 0)"
+    return let({"hits": hits}, f"if(size(hits) > 0, {located}, array())")
 
 
 def _all_spans(text: str, classes: Sequence[CharacterClass], allow_list: Sequence[str]) -> str:

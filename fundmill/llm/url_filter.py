@@ -18,11 +18,8 @@ from fundmill.llm.corpus import balanced_sample
 
 GRAM_LENGTHS = (3, 4, 5)
 
-_HOST_AND_PATH = "'://([^/?#]*)([^?#]*)'"
-URL_PARTS = (
-    f"translate(regexp_extract(coalesce(url, ''), {_HOST_AND_PATH}, 1), '{ascii_uppercase}', '{ascii_lowercase}') AS host",
-    f"regexp_extract(coalesce(url, ''), {_HOST_AND_PATH}, 2) AS path",
-)
+_HOST, _PATH = (f"regexp_extract(coalesce(url, ''), '://([^/?#]*)([^?#]*)', {group})" for group in (1, 2))
+URL_PARTS = (f"translate({_HOST}, '{ascii_uppercase}', '{ascii_lowercase}') AS host", f"{_PATH} AS path")
 
 
 @dataclass(frozen=True)

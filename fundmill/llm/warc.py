@@ -139,10 +139,10 @@ def read_warc(spark: SparkSession, path: str, split_bytes: int = 8 << 20, strict
 
 
 def archive_index(records: DataFrame) -> DataFrame:
-    """Per record of :func:`write_warc`: ``page_id``, ``payload_bytes``, ``payload_digest``, ``record_type``, ``refers_to``.
+    """The page, payload size, payload digest and type of every record that :func:`write_warc` wrote.
 
-    Size and digest are computed from the stored bytes. A revisit gets those of the response that it
-    refers to, and that one's page; all three are null if the response is not among the records.
+    Size and digest are computed from the stored bytes. A revisit gets those of its response, and that
+    one's page as ``refers_to``; all three are null if the response is not among the records.
     """
     measured = records.selectExpr(
         "bigint(fields['page-id']) AS page_id",

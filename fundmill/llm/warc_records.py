@@ -64,7 +64,9 @@ class Archive:
         length, at = min(length, self._size - offset), offset - self._start
         if length <= 0:
             return b""
-        return self._held[at : at + length] if 0 <= at <= len(self._held) - length else self._file.read_at(length, offset)
+        if 0 <= at <= len(self._held) - length:
+            return self._held[at : at + length]
+        return self._file.read_at(length, offset)
 
     def _record(self, offset: int, peek: int = 1024) -> Record | None:
         data = self._read(offset, peek)

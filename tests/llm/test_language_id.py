@@ -28,7 +28,7 @@ def test_held_out_texts_are_recognised_and_unknown_scripts_rejected(model):
     chance = random.Random(15)
     assert model.languages == list(LETTERS)
     for language in list(LETTERS) * 50:
-        predicted, score = model.predict(text_in(chance, language, 12).upper() if language == "aa" else text_in(chance, language, 12))
+        predicted, score = model.predict(text_in(chance, language, 12).title())
         assert predicted == language and model.accept_from < score <= 1
     assert model.predict("これはまったく別の言語です")[1] <= model.accept_from
 
@@ -52,7 +52,9 @@ def test_tables_with_little_or_nothing_to_learn_from(frame, model):
 
 
 def test_scores_of_held_out_documents_match_their_accuracy(spark, tables_dir):
-    predicted = document_languages(spark, tables_dir).join(spark.read.parquet(f"{tables_dir}/documents.parquet"), "doc_id")
+    predicted = document_languages(spark, tables_dir).join(
+        spark.read.parquet(f"{tables_dir}/documents.parquet"), "doc_id"
+    )
     rows = values(predicted, "doc_id", "held_out", "lang = lang_pred", "score")
     assert all(held_out == (zlib.crc32(str(doc_id).encode()) % 5 == 0) for doc_id, held_out, _, _ in rows)
     right, scores = zip(*(row[2:] for row in rows if row[1]), strict=True)

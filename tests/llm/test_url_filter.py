@@ -55,6 +55,8 @@ def test_empty_tables(frame):
 
 
 def test_sample_is_bounded_and_keeps_rare_labels_whole(spark):
-    rows = spark.range(10_000).selectExpr("id", "CASE WHEN id < 20 THEN 'rare' WHEN id > 99 THEN string(id % 2) END AS y")
+    rows = spark.range(10_000).selectExpr(
+        "id", "CASE WHEN id < 20 THEN 'rare' WHEN id > 99 THEN string(id % 2) END AS y"
+    )
     sizes = dict(values(balanced_sample(rows, "y", ["id"], 420).groupBy("y").count()))
     assert sum(sizes.values()) <= 420 and sizes == {"rare": 20, **dict.fromkeys("01", pytest.approx(200, abs=40))}
