@@ -63,11 +63,12 @@ def _write(rows: DataFrame, path: str, folders: dict[str, str], metrics: dict[st
             metrics[f"_parts_{number}"] = f"collect_set(CASE WHEN {belongs} THEN {PART} END)"
     # Observed in the writing stage itself, where Spark counts a retried task only once.
     observation = Observation()
-    rows.observe(observation, *map(F.expr, aliased(metrics))).write.partitionBy(*layout).parquet(path, compression="zstd")
+    observed = rows.observe(observation, *map(F.expr, aliased(metrics)))
+    observed.write.partitionBy(*layout).parquet(path, compression="zstd")
     seen = observation.get
     return [
-        Segment(rows.sparkSession, folder, types, seen[f"_rows_{number}"], seen, sorted(seen.get(f"_parts_{number}", ())))
-        for number, folder in enumerate(folders)
+        Segment(rows.sparkSession, folder, types, seen[f"_rows_{n}"], seen, sorted(seen.get(f"_parts_{n}", ())))
+        for n, folder in enumerate(folders)
     ]
 
 

@@ -13,7 +13,7 @@ SETTLED_TRADE = "transaction_status = 'SETTLED' AND transaction_type IN ('BUY',
 
 
 def daily_holdings(facts: DataFrame, **also: str) -> DataFrame:
-    """What each portfolio has ``held`` of each security after each ``day`` of settled trades, and ``also`` other sums."""
+    """Per portfolio, security and ``day`` of settled trades: the quantity ``held``, and ``also`` other running sums."""
     trades = facts.where(f"{SETTLED_TRADE} AND quantity IS NOT NULL").withColumnRenamed("as_of_date", "day")
     return running_totals(trades, HOLDER, held="if(transaction_type = 'BUY', quantity, -quantity)", **also)
 

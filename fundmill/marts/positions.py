@@ -37,7 +37,9 @@ def position_detail(
     funds = skew_join(funds, tables.members(gold.TEAM), TEAM.key, "left_semi").drop(TEAM.key)
     portfolios = skew_join(tables.members(gold.PORTFOLIO, "portfolio_name"), funds, FUND.key).drop(FUND.key)
 
-    securities = tables.members(gold.SECURITY, "security_type", "security_group", "security_name", "bank_loan_id", "cusip")
+    securities = tables.members(
+        gold.SECURITY, "security_type", "security_group", "security_name", "bank_loan_id", "cusip"
+    )
     securities = skew_join(securities, tables.members(gold.ENTITY), ENTITY.key, "left_semi")
     securities = skew_join(securities, tables.members(gold.ASSET, "asset_name", "asset_type"), ASSET.key)
     securities = skew_join(securities, tables.members(gold.TEAM, "investment_team_name"), TEAM.key)

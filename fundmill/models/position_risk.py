@@ -87,7 +87,9 @@ def position_risk_model(
     priced_units = "CASE WHEN transaction_amount_usd IS NOT NULL THEN abs(double(quantity)) END"
     holdings = daily_holdings(tables.facts(), usd="abs(double(transaction_amount_usd))", units=priced_units)
     unit_price = "coalesce(try_divide(usd_change, units_change), try_divide(usd, units))"
-    exposures = holdings.where(f"day >= {literal(score_from)}").selectExpr("*", f"abs(held) * {unit_price} AS exposure_usd")
+    exposures = holdings.where(f"day >= {literal(score_from)}").selectExpr(
+        "*", f"abs(held) * {unit_price} AS exposure_usd"
+    )
 
     quantile = NormalDist().inv_cdf(confidence)
     tail_mean = NormalDist().pdf(quantile) / (1 - confidence)

@@ -28,7 +28,10 @@ def table_totals(tables: Mapping[str, DataFrame]) -> DataFrame:
     def measures(name: str, rows: DataFrame) -> DataFrame:
         day, usd = (column if column in rows.columns else "NULL" for column in ("as_of_date", "transaction_amount_usd"))
         return rows.selectExpr(
-            f"{literal(name)} AS table_name", "1L AS weight", f"date({day}) AS day", f"CAST({usd} AS DECIMAL(28, 4)) AS usd"
+            f"{literal(name)} AS table_name",
+            "1L AS weight",
+            f"date({day}) AS day",
+            f"CAST({usd} AS DECIMAL(28, 4)) AS usd",
         )
 
     ones = union_all(measures(name, rows) for name, rows in tables.items())

@@ -5,6 +5,8 @@ key yet are kept in a waiting table, and are offered again when that parent arri
 shuffles follows the size of the delivery, and not that of the warehouse.
 """
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 
 from fundmill.files.scratch import materialize
@@ -72,11 +74,12 @@ def merge_gold_table(change: Change, run: Run, table: GoldTable) -> DataFrame:
 
 def _with_released(change: Change, table: GoldTable, changed: DataFrame) -> Segment:
     """The changed rows, and the waiting rows of other keys that name a parent which is new since the last load."""
+    warehouse, waiting = change.warehouse, waiting_for(table.name)
     offers = [changed.selectExpr("*", "false AS _waited")]
     for parent in table.parents:
-        if has_unread(change.warehouse, table.name, parent.name) and change.warehouse.folders(waiting_for(table.name)):
-            members = take_unread(change, table.name, parent.name).selectExpr(*parent.keys)
-            released = near_keys(change.warehouse.read(waiting_for(table.name)), materialize(members, "keys"), parent.keys)
+        if has_unread(warehouse, table.name, parent.name) and warehouse.folders(waiting):
+            members = materialize(take_unread(change, table.name, parent.name).selectExpr(*parent.keys), "keys")
+            released = near_keys(warehouse.read(waiting), members, parent.keys)
             offers.append(released.selectExpr("*", "true AS _waited"))
     latest = first_per_key(union_all(offers), table.keys, "_waited") if len(offers) > 1 else offers[0]
     return materialize(latest.drop("_waited"), "offered")
@@ -105,8 +108,10 @@ def _resolve(change: Change, run: Run, table: GoldTable, offered: DataFrame | Se
             "modified_by": literal(run.executed_by),
             "_run_id": literal(run.run_id),
         }
-    rows, metrics = partitioned(rows, partition_of(table.name)).selectExpr("*", *aliased(added)), {}
+    month = partition_of(table.name)
+    rows, metrics = partitioned(rows, month and f"if({resolved}, {month}, 'all')").selectExpr("*", *aliased(added)), {}
     if table.surrogate:
         rows = rows.selectExpr(f"{unused_key(change, table.name)} AS {table.surrogate}", "*")
         metrics["last_key"] = f"max({table.surrogate})"
-    return tuple(write_routed(rows, warehouse.new_folder(table.name), ["ready", "waiting"], **metrics).values())
+    ready, waiting = write_routed(rows, warehouse.new_folder(table.name), ["ready", "waiting"], **metrics).values()
+    return ready, replace(waiting, parts=())

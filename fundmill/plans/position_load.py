@@ -10,7 +10,7 @@ from contextlib import ExitStack
 from pyspark.sql import DataFrame
 
 from fundmill.files.scratch import materialize
-from fundmill.files.segment import Segment, write_routed
+from fundmill.files.segment import PART, Segment, write_routed
 from fundmill.functions.sql import literal
 from fundmill.operators.allocations import allocation_violations, warn_of_violations
 from fundmill.operators.joins import skew_join
@@ -58,8 +58,8 @@ def _load(log: RunLog, operation: str, write_positions: Callable[[Change, Run],
 
 
 def _allocated(positions: DataFrame, securities: DataFrame) -> DataFrame:
-    with_team = skew_join(positions.selectExpr(*_ALLOCATED), securities.selectExpr("security_key", *_TEAM), "security_key")
-    return with_team.selectExpr("*", gold.WHOLE_ALLOCATION)
+    teams = securities.selectExpr("security_key", *_TEAM)
+    return skew_join(positions.selectExpr(*_ALLOCATED), teams, "security_key").selectExpr("*", gold.WHOLE_ALLOCATION)
 
 
 def _with_place(warehouse: Warehouse, table: str, *columns: str) -> DataFrame:
@@ -79,9 +79,11 @@ def _replace_positions(change: Change, run: Run) -> Allocate:
         number, place = f"coalesce({_KEY}, {number})", f"if(_amounts = {amounts}, _place, {place})"
         run.rows_deleted = stored.count()
     rows = partitioned(rows, partition_of(_POSITIONS)).selectExpr(
-        f"{number} AS {_KEY}", *summed.columns, "_part", f"{place} AS _route"
+        f"{number} AS {_KEY}", *summed.columns, PART, f"{place} AS _route"
+    )
+    written = write_routed(
+        rows, warehouse.new_folder(_POSITIONS), warehouse.places(_POSITIONS), last_key=f"max({_KEY})"
     )
-    written = write_routed(rows, warehouse.new_folder(_POSITIONS), warehouse.places(_POSITIONS), last_key=f"max({_KEY})")
     remember_last_key(change, _POSITIONS, written[_POSITIONS])
     run.rows_inserted = sum(change.replace(table, positions).row_count for table, positions in written.items())
     run.rows_read = facts.count()
@@ -111,10 +113,11 @@ def _merge_positions(change: Change, run: Run) -> Allocate:
         surrogate=_KEY,
         within=months,
     )
-    run.rows_read, run.rows_inserted, run.rows_updated = touched.row_count, merged.inserted.row_count, merged.updated.row_count
+    run.rows_read = touched.row_count
+    run.rows_inserted, run.rows_updated = merged.inserted.row_count, merged.updated.row_count
 
     def allocate(bridge_run: Run) -> list[Segment]:
-        written = materialize(union_all(s.read().selectExpr(*_ALLOCATED) for s in (merged.inserted, merged.updated)), "keys")
+        written = materialize(merged.inserted.read().union(merged.updated.read()).selectExpr(*_ALLOCATED), "keys")
         fresh = _allocated(written.read(), near_keys(warehouse.read(_SECURITIES), written, ["security_key"]))
         moved = _moved_allocations(change).join(written.read(), _KEY, "left_anti")
         due = materialize(fresh.selectExpr("*", f"{literal(_BRIDGE)} AS _place").unionByName(moved), "allocations")

@@ -19,7 +19,9 @@ def _steps(mappings: DataFrame) -> DataFrame:
     """Each prefix rule as an edge, and a two-way one also backwards with its prefixes swapped."""
 
     def edges(rows: DataFrame, start: str, end: str, old: str, new: str) -> DataFrame:
-        return rows.selectExpr(f"{start} AS src", f"{end} AS dst", f"struct(crosswalk_id, {old} AS old, {new} AS new) AS label")
+        return rows.selectExpr(
+            f"{start} AS src", f"{end} AS dst", f"struct(crosswalk_id, {old} AS old, {new} AS new) AS label"
+        )
 
     backward = edges(mappings.where("bidirectional"), "to_key_id", "from_key_id", "add_prefix", "strip_prefix")
     return edges(mappings, "from_key_id", "to_key_id", "strip_prefix", "add_prefix").unionByName(backward)

@@ -49,7 +49,8 @@ def land_records(change: Change, table: RawTable, records: DataFrame) -> int:
 
 def land_new_records(change: Change, table: RawTable, records: Segment) -> int:
     """Like :func:`land_records`, for those whose ``_record_id`` the table has never held."""
-    return land_records(change, table, as_frame(missing_rows(change.warehouse, table.bronze_name, records, ["_record_id"])))
+    new = missing_rows(change.warehouse, table.bronze_name, records, ["_record_id"])
+    return land_records(change, table, as_frame(new))
 
 
 @dataclass(frozen=True)

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from fundmill.files.segment import PART
 from fundmill.functions.dates import month_of
 
-# Names are without their layer, so that a table's archive and waiting rows are partitioned like it.
+# Names are without their layer, so that a table's archive is partitioned like it.
 _PARTITIONS = {
     "position_transaction": month_of("as_of_date"),
     "position_transactions_fact": month_of("as_of_date"),
@@ -20,7 +20,7 @@ _PARTITIONS = {
 
 def partition_of(table: str) -> str | None:
     """The expression that names a row's partition, or None if the table has none."""
-    return _PARTITIONS.get(table.rpartition(".")[2])
+    return None if table.startswith(waiting_for("")) else _PARTITIONS.get(table.rpartition(".")[2])
 
 
 def partitioned(rows: DataFrame, partition: str | None) -> DataFrame:

@@ -42,7 +42,9 @@ def test_a_replayed_row_does_not_replace_a_later_delivery_that_changed_nothing(s
         conform_transaction(spark, raw.path, warehouse.root, batch_id=day)
     raw.deliver("2025-01-04", security(2))
     quarantine_replay(spark, raw.path, warehouse.root)
-    assert values(warehouse.read(silver.TRANSACTION.name), "transaction_amount_usd", "src_security_id") == [(100, "STM-SEC-1")]
+    assert values(
+        warehouse.read(silver.TRANSACTION.name), "transaction_amount_usd", "src_security_id"
+    ) == [(100, "STM-SEC-1")]
 
 
 def test_a_row_that_is_loaded_after_all_leaves_the_backlog(spark, raw, warehouse):
@@ -60,7 +62,9 @@ def test_two_incremental_loads_equal_one_full_load(spark, raw, warehouse):
     held = security(1, isin="LATE"), security(2, isin="GONE"), security(3, cusip="TWICE")
     raw.deliver("2025-01-01", *MASTERS, *listed, *held, transaction(1, of_security=9))
     silver_incremental_load(spark, raw.path, warehouse.root)
-    raw.deliver("2025-01-02", market_security(1, isin="LATE", cusip="C"), market_security(2), market_security(4), security(9))
+    raw.deliver(
+        "2025-01-02", market_security(1, isin="LATE", cusip="C"), market_security(2), market_security(4), security(9)
+    )
     silver_incremental_load(spark, raw.path, warehouse.root)
 
     stored, at_once = StoredTables(warehouse), open_tables(spark, raw.path)
@@ -74,7 +78,9 @@ def test_two_incremental_loads_equal_one_full_load(spark, raw, warehouse):
 
 
 def test_gold_follows_late_parents_late_deliveries_and_changed_teams(spark, raw, warehouse):
-    raw.deliver("2025-12-01", *MASTERS, team(2), security(2, of_asset=2), transaction(1), transaction(2, "7", of_security=2))
+    raw.deliver(
+        "2025-12-01", *MASTERS, team(2), security(2, of_asset=2), transaction(1), transaction(2, "7", of_security=2)
+    )
     raw.deliver("2025-12-03", asset(1), security(1, of_team=2), transaction(1, "150"), transaction(3, "20"))
     raw.deliver("2025-12-02", asset(1, asset_name="Outdated"), asset(2))
     report = gold_incremental_load(spark, raw.path, warehouse.root)
@@ -86,7 +92,10 @@ def test_gold_follows_late_parents_late_deliveries_and_changed_teams(spark, raw,
     assert runs(gold.SECURITY) == [(1, 1, 0, None), (1, 0, 1, None), (2, 1, 0, None)]
     assert runs(gold.TRANSACTION) == [(1, 1, 0, 100), (2, 1, 0, 120), (3, 1, 0, 127)]
     assert runs(gold.POSITION) == [(1, None, None, 100), (1, None, None, 120), (2, None, None, 127)]
-    assert values(StoredTables(warehouse).allocations(), silver.TEAM.key, "transaction_amount_usd") == [("IT-1", 7), ("IT-2", 120)]
+    assert values(StoredTables(warehouse).allocations(), silver.TEAM.key, "transaction_amount_usd") == [
+        ("IT-1", 7),
+        ("IT-2", 120),
+    ]
 
     before = all_folders(warehouse)
     delivery_load(spark, raw.path, warehouse.root, batch_id="2025-12-02")
@@ -95,16 +104,16 @@ def test_gold_follows_late_parents_late_deliveries_and_changed_teams(spark, raw,
 
 def test_archived_rows_count_as_stored_until_they_change(spark, raw, warehouse):
     limits = [(silver.TRANSACTION, 9000), (silver.TRANSACTION, 10), (gold.TRANSACTION, 20), (gold.POSITION, 20)]
-    raw.register(
-        "retention_policies",
-        *(dict(policy_id=n, target_table=t.name, archive_after_days=days, is_active=True) for n, (t, days) in enumerate(limits)),
-    )
+    policies = ({"target_table": table.name, "archive_after_days": days, "is_active": True} for table, days in limits)
+    raw.register("retention_policies", *({"policy_id": number, **policy} for number, policy in enumerate(policies)))
     raw.deliver("2025-04-01", *MASTERS, *(transaction(n, f"{n}00", as_of_date=f"2025-03-0{n}") for n in (1, 2, 3)))
-    raw.deliver("2025-08-01", transaction(1, "101", as_of_date="2025-03-01"), transaction(4, "5", as_of_date="2025-03-02"))
+    raw.deliver(
+        "2025-08-01", transaction(1, "101", as_of_date="2025-03-01"), transaction(4, "5", as_of_date="2025-03-02")
+    )
     report = gold_retention_sweep(spark, raw.path, warehouse.root, sweep_dates=[date(2025, 3, 12), date(2025, 3, 23)])
 
     totals = {(stage, table, place): usd for stage, table, place, *_, usd in values(report)}
-    assert {t.name: [(totals[n, t.name, "LIVE"], totals[n, t.name, "ARCHIVE"]) for n in (1, 2, 3)] for t, _ in limits} == {
+    assert {t: [(totals[n, t, "LIVE"], totals[n, t, "ARCHIVE"]) for n in (1, 2, 3)] for _, t, _ in totals} == {
         silver.TRANSACTION.name: [(500, 100), (None, 600), (106, 500)],
         gold.TRANSACTION.name: [(600, None), (300, 300), (305, 300)],
         gold.POSITION.name: [(600, None), (300, 300), (505, 100)],
@@ -112,7 +121,9 @@ def test_archived_rows_count_as_stored_until_they_change(spark, raw, warehouse):
     for _ in range(2):
         archived = [warehouse.read(archive_of(table)) for table in (gold.POSITION.name, gold.POSITION.bridge)]
         assert values(archived[1].join(archived[0], "position_fact_key", "left"), "transaction_amount_usd") == [100]
-        assert values(position_summary_load(spark, raw.path, warehouse.root), "transaction_amount_usd") == [100, 205, 300]
+        assert values(
+            position_summary_load(spark, raw.path, warehouse.root), "transaction_amount_usd"
+        ) == [100, 205, 300]
     first, again = (values(archive_old_facts(spark, warehouse.root, date(2025, 3, 23), raw.path)) for _ in range(2))
     assert first == again
 
@@ -133,7 +144,9 @@ def test_corrected_entries_are_resolved_and_later_purged(spark, raw, warehouse):
 
 
 def test_doubled_bridge_rows_and_a_lost_fact_are_reported(spark, raw, warehouse):
-    raw.deliver("2025-04-01", *MASTERS, asset_stake(1, 1, "1"), transaction(1), transaction(2, "5"), transaction(3, "?"))
+    raw.deliver(
+        "2025-04-01", *MASTERS, asset_stake(1, 1, "1"), transaction(1), transaction(2, "5"), transaction(3, "?")
+    )
     full_load(spark, raw.path, warehouse.root)
     for bridge in (gold.ASSET_STAKE.name, gold.POSITION.bridge):
         warehouse.replace(bridge, warehouse.read(bridge).union(warehouse.read(bridge)))
@@ -141,4 +154,6 @@ def test_doubled_bridge_rows_and_a_lost_fact_are_reported(spark, raw, warehouse)
 
     broken = gold_integrity_check(spark, raw.path, warehouse.root).where("outcome <> 'PASS'")
     assert values(broken, "table_name", "rows_failed") == [(gold.ASSET_STAKE.name, 2), (gold.POSITION.bridge, 2)]
-    assert values(layer_reconciliation(spark, warehouse.root, raw.path)) == [("2025-03", 3, 105, 1, 0, 0, 0, 1, 100, 1, 105)]
+    assert values(layer_reconciliation(spark, warehouse.root, raw.path)) == [
+        ("2025-03", 3, 105, 1, 0, 0, 0, 1, 100, 1, 105)
+    ]

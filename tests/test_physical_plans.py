@@ -71,7 +71,9 @@ def test_the_pairs_of_a_key_that_is_small_as_input_are_spread_over_all_tasks(spa
     left = spark.range(0, 3000, 1, 1).selectExpr("if(id < 2500, 0, id) AS k", "id AS a")
     right = left.selectExpr("k", "a AS b")
     pairs = fan_out_join(left, right, ["k"], also="a <= b")
-    per_task = values(pairs.groupBy(F.spark_partition_id()).agg(F.count("*").alias("n"), F.sum("b").alias("b")), "n", "b")
+    per_task = values(
+        pairs.groupBy(F.spark_partition_id()).agg(F.count("*").alias("n"), F.sum("b").alias("b")), "n", "b"
+    )
     assert sum(size for size, _ in per_task) == 2500 * 2501 // 2 + 500
     assert sum(total for _, total in per_task) == sum(b * (b + 1) for b in range(2500)) + sum(range(2500, 3000))
     assert per_task[-1][0] < 0.3 * sum(size for size, _ in per_task)

@@ -78,7 +78,10 @@ WORKED = {
         [("A-1", "KEPT"), ("A-2", "UNCHANGED"), ("A-3", "UPDATE"), ("A-4", "INSERT")],
     ),
     "price_watermark_merge": (["price_close", "written_in_run"], [(9, 1), (13, 2)]),
-    "ownership_bridge_merge": (["10 * ownership_pct", "action"], [(4, "KEPT"), (5, "KEPT"), (5, "UNCHANGED"), (8, "UPDATE")]),
+    "ownership_bridge_merge": (
+        ["10 * ownership_pct", "action"],
+        [(4, "KEPT"), (5, "KEPT"), (5, "UNCHANGED"), (8, "UPDATE")],
+    ),
     "transaction_fact_append": (
         ["transaction_amount_usd", "loaded_in_run", "missed_correction"],
         [(-60, 2, False), (-3, 1, True), (100, 1, False)],
@@ -105,8 +108,14 @@ WORKED = {
     "enterprise_key_format_check": (["enterprise_key"], ["P-2X"]),
     "ownership_sum_check": (["owner_enterprise_key", "total_pct"], [("P-1", Decimal("1.3"))]),
     "asset_row_hash": ([f"min_by(row_hash, {ASSET})"], [sha256(b"Site 1|LAND|1000.00").hexdigest()]),
-    "security_match_candidates": (["wso_security_id", "match_rank", "match_count"], [("M1", 1, 1), ("M2", 1, 2), ("M3", 2, 2)]),
-    "security_match_summary": (["match_status", "transaction_count"], [("AMBIGUOUS", 0), ("MATCHED", 3), ("UNMATCHED", 1)]),
+    "security_match_candidates": (
+        ["wso_security_id", "match_rank", "match_count"],
+        [("M1", 1, 1), ("M2", 1, 2), ("M3", 2, 2)],
+    ),
+    "security_match_summary": (
+        ["match_status", "transaction_count"],
+        [("AMBIGUOUS", 0), ("MATCHED", 3), ("UNMATCHED", 1)],
+    ),
     "duplicate_market_identifiers": (["identifier_value"], ["C"]),
     "security_identity_clusters": (["count(1)", "count(DISTINCT cluster_id)"], [(6, 3)]),
     "business_day_price_gaps": (["gap_start", "missing_days", "last_close"], [(date(2025, 3, 3), 2, 9)]),
@@ -116,7 +125,10 @@ WORKED = {
         [(-60, "Fund 1", "Site 1"), (-4, "Fund 1", "Site 1"), (100, "Fund 1", "Site 1")],
     ),
     "look_through_exposure": ([PORTFOLIO, "entity_count", "exposure_amount"], [("P-1", 2, 600)]),
-    "fund_cash_flow_report": (["bought_usd", "sold_usd", "fees_usd", "deployed_ratio"], [(0, -60, 0, 0.05), (100, 0, -4, 0.05)]),
+    "fund_cash_flow_report": (
+        ["bought_usd", "sold_usd", "fees_usd", "deployed_ratio"],
+        [(0, -60, 0, 0.05), (100, 0, -4, 0.05)],
+    ),
     "entity_history": (["entity_name", "is_current"], [("Company 1", True), ("Company 2", False), ("Renamed", True)]),
     "crosswalk_translate_keys": (["count(1)", "sum(row_count)", "max(enterprise_key)"], [(5, 10, "P-3")]),
     "key_paths_between": (["path_crosswalk_ids"], ["[7]", "[8]"]),
