@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundmill.files.scratch import materialize
+from fundmill.functions.sql import ddl
 from fundmill.llm.batches import map_batches, map_rows
 from fundmill.llm.corpus import read_table
 from fundmill.llm.tokenization import BatchTokenizer
@@ -105,14 +106,15 @@ def best_fit_decreasing(pieces: DataFrame, window: int = WINDOW, pool_size: int
     def place(rows: Iterable[tuple]) -> Iterator[tuple]:
         for pool, members in groupby(rows, itemgetter(0)):
             sequences = OpenSequences(window)
-            for _, piece in members:
-                number, offset = sequences.place(piece["length"])
-                yield piece, number * pools + pool, offset
+            for _, length, *piece in members:
+                number, offset = sequences.place(length)
+                yield *piece, number * pools + pool, offset
 
-    pooled = stored.read().selectExpr(f"pmod(xxhash64(*), {pools}) AS pool", "struct(*) AS piece")
+    pooled = stored.read().selectExpr(f"pmod(xxhash64(doc_id, start, length), {pools}) AS pool", "struct(*) AS piece")
     in_order = pooled.repartition(pools, "pool").sortWithinPartitions("pool", F.desc("piece.length"), "piece")
-    ddl = f"piece {dict(pooled.dtypes)['piece']}, sequence_id long, offset long"
-    return map_rows(in_order, place, ddl).select("piece.*", "sequence_id", "offset")
+    # The two names that the pieces are sure not to have.
+    flat = in_order.selectExpr("pool AS sequence_id", "piece.length AS offset", "piece.*")
+    return map_rows(flat, place, f"{ddl(stored.columns)}, sequence_id long, offset long")
 
 
 def training_sequences(placed: DataFrame, window: int = WINDOW, pad_id: int = 0) -> DataFrame:

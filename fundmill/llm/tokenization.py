@@ -1,7 +1,9 @@
 """Turning batches of texts into token ids with the ``tokenizers`` library, inside tasks."""
 
+import codecs
 import json
-from collections.abc import Iterator
+import re
+from collections.abc import Iterable, Iterator
 from itertools import chain, pairwise
 
 import numpy as np
@@ -28,12 +30,21 @@ def _byte_kind(byte: int) -> int:
 
 _BYTE_KINDS = bytes(map(_byte_kind, range(256)))
 
+# A word of Latin, Greek or Cyrillic letters, which a byte-level tokenizer hands to its model in one piece.
+_ONE_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ɏΑ-ΡΣ-ώЀ-ҁ]+")
+
+# How such a tokenizer spells bytes: a visible one as itself, the others as the characters from 256 on.
+_INVISIBLE = [byte for byte in range(256) if byte == 0x20 or not chr(byte).isprintable()]
+_SPELLING = "".join(chr(256 + _INVISIBLE.index(byte) if byte in _INVISIBLE else byte) for byte in range(256))
+
 
 def _chunk_starts(text: bytes) -> np.ndarray:
     """Offsets that no token of a byte-level tokenizer spans: a space before a word, punctuation after one."""
-    kinds = np.frombuffer(text.translate(_BYTE_KINDS), np.uint8)
+    data, kinds = np.frombuffer(text, np.uint8), np.frombuffer(text.translate(_BYTE_KINDS), np.uint8)
     cuts = np.ones(len(kinds), bool)
     cuts[1:] = (kinds[:-1] == _LETTER) & (kinds[1:] == _STOP)
+    # The two bytes of ß to ÿ, the division sign apart, are a letter too.
+    cuts[2:] |= (data[:-2] == 0xC3) & (data[1:-1] >= 0x9F) & (data[1:-1] != 0xB7) & (kinds[2:] == _STOP)
     cuts[:-1] |= (kinds[:-1] == _SPACE) & ((kinds[1:] == _LETTER) | (kinds[1:] == _VISIBLE))
     return cuts.nonzero()[0]
 
@@ -66,18 +77,18 @@ class BatchTokenizer:
             as_a_whole |= pc.match_substring(texts, token).to_numpy(zero_copy_only=False)
         by_words = self._by_words(texts.filter(~as_a_whole) if as_a_whole.any() else texts)
         for text, whole in zip(texts, as_a_whole, strict=True):
-            yield self._encode([text.as_py()])[0] if whole else next(by_words)
+            yield np.array(self._ids_of_text(text.as_py()), "<u4") if whole else next(by_words)
 
     def _by_words(self, texts: pa.Array) -> Iterator[np.ndarray]:
         chunks, chunks_per_text = self._distinct_chunks(texts.cast(pa.large_binary()))
         encoded = [
-            self._encode(chunks.dictionary.slice(start, _CHUNKS_AT_ONCE).to_pylist())
+            self._encode(chunks.dictionary.slice(start, _CHUNKS_AT_ONCE).to_numpy(zero_copy_only=False))
             for start in range(0, len(chunks.dictionary) + 1, _CHUNKS_AT_ONCE)
         ]
         ids, lengths = map(np.concatenate, zip(*encoded, strict=True))
-        starts, numbers = lengths.cumsum() - lengths, chunks.indices.to_numpy()
+        extents, numbers = np.column_stack([lengths.cumsum() - lengths, lengths]), chunks.indices.to_numpy()
         for first, last in pairwise([0, *np.cumsum(chunks_per_text)]):
-            yield ids.take(ranges(starts.take(numbers[first:last]), lengths.take(numbers[first:last])))
+            yield ids.take(ranges(*extents.take(numbers[first:last], axis=0).T))
 
     @staticmethod
     def _distinct_chunks(texts: pa.LargeBinaryArray) -> tuple[pa.DictionaryArray, list[int]]:
@@ -88,7 +99,16 @@ class BatchTokenizer:
         chunks = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), data)
         return chunks.dictionary_encode(), list(map(len, starts))
 
-    def _encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts end to end, and how many belong to each."""
-        ids = [encoding.ids for encoding in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+    def _encode(self, chunks: Iterable[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all chunks end to end, and how many belong to each. Plain words go straight to the model."""
+        tokens_of = self._tokenizer.model.tokenize
+        ids = [
+            [token.id for token in tokens_of(codecs.charmap_decode(chunk.encode(), "strict", _SPELLING)[0])]
+            if _ONE_WORD.fullmatch(chunk)
+            else self._ids_of_text(chunk)
+            for chunk in chunks
+        ]
         return np.fromiter(chain.from_iterable(ids), "<u4"), np.fromiter(map(len, ids), np.int64)
+
+    def _ids_of_text(self, text: str) -> list[int]:
+        return self._tokenizer.encode(text, add_special_tokens=False).ids
