@@ -134,15 +134,17 @@ def training_sequences(placed: DataFrame, window: int = WINDOW, pad_id: int = 0)
     )
 
 
-def packing_plan(docs: DataFrame, tokenizer_file: str | None = None) -> DataFrame:
-    """Where each piece of each document goes, with the checksum ``ids_crc32`` in place of its ids.
+def pack_documents(docs: DataFrame, tokenizer_file: str | None = None, keep_ids: bool = True) -> DataFrame:
+    """Every piece of every document with its place, its ``ids`` and their checksum ``ids_crc32``.
 
-    The tokenizer defaults to ``byte_bpe_50k.json`` in the folder that ``TOKENIZER_DIR`` names.
+    Without ``keep_ids`` the result is only a plan, for which no tokens are shuffled. The tokenizer
+    defaults to ``byte_bpe_50k.json`` in the folder that ``TOKENIZER_DIR`` names.
     """
     pieces = cut_into_pieces(docs, tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    return best_fit_decreasing(pieces.selectExpr("doc_id", "start", "length", "crc32(ids) AS ids_crc32", "doc_tokens"))
+    pieces = pieces.selectExpr("doc_id", "start", "length", "crc32(ids) AS ids_crc32", "doc_tokens", "ids")
+    return best_fit_decreasing(pieces if keep_ids else pieces.drop("ids"))
 
 
 def document_packing(spark: SparkSession, data_dir: str) -> DataFrame:
     """The place of every piece of every document in sequences of 1,024 tokens."""
-    return packing_plan(read_table(spark, data_dir, "documents"))
+    return pack_documents(read_table(spark, data_dir, "documents"), keep_ids=False)

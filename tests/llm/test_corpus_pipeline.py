@@ -5,12 +5,12 @@ import pytest
 
 import corpus_pipeline
 from fundmill.files.scratch import materialize
-from fundmill.llm.packing import packing_plan
+from fundmill.llm.packing import pack_documents
 from fundmill.llm.quality import measure
 from fundmill.llm.secret_scan import mask_secrets
 from fundmill.llm.url_filter import UrlModel, judge_urls
 from tests.comparing import values
-from tests.llm.texts import ODD_TEXTS, prose, with_clashing_columns
+from tests.llm.texts import DOCS, ODD_TEXTS, prose, with_clashing_columns
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
 
@@ -47,7 +47,7 @@ def test_every_stage_acts_on_what_the_one_before_kept(spark, frame, folder):
 
     final = [*enumerate(clean[:20]), (34, f"{clean[22]} [SECRET]")]
     assert values(docs, "doc_id", "text", "n_chars") == [(doc_id, text, len(text)) for doc_id, text in final]
-    assert values(corpus_pipeline.packing(spark, docs, path)) == values(packing_plan(frame("doc_id long, text string", final)))
+    assert values(corpus_pipeline.packing(spark, docs, path)) == values(pack_documents(frame(DOCS, final)))
 
 
 def test_empty_table(spark, frame, folder):

@@ -10,7 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from fundmill.llm.packing import OpenSequences, best_fit_decreasing, cut_into_pieces, packing_plan, training_sequences
+from fundmill.llm.packing import OpenSequences, best_fit_decreasing, cut_into_pieces, pack_documents, training_sequences
 from fundmill.llm.tokenization import BatchTokenizer
 from tests.comparing import values
 from tests.llm.texts import DOCS, ODD_TEXTS, prose, with_clashing_columns
@@ -29,7 +29,15 @@ def ids_of():
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_batches_give_the_ids_of_the_plain_tokenizer(name):
     chance, plain = random.Random(12), Tokenizer.from_file(tokenizer_file(name))
-    pieces = [*"ab.,!'1é🙂語 \n\t\r\x1c\x7f\x85\u00a0\u1680\u2003\u3000", " ", " ", "'ll", "the", "...", "<|endoftext|>"]
+    pieces = [
+        *"ab.,!'1éßí÷×жΩ🙂語 \n\t\r\x1c\x7f\x85\u00a0\u1680\u2003\u3000",
+        " ",
+        " ",
+        "'ll",
+        "the",
+        "...",
+        "<|endoftext|>",
+    ]
     texts = ["".join(chance.choices(pieces, k=chance.randint(0, 20))) for _ in range(5000)]
     found = BatchTokenizer(plain.to_str())(pa.array(["skipped", *texts]).slice(1))
     assert [ids.tolist() for ids in found] == [plain.encode(text, add_special_tokens=False).ids for text in texts]
@@ -60,16 +68,26 @@ def test_sequences_give_back_every_document(frame, ids_of):
         assert ids[sequence.n_tokens :] == [7] * (0 if sequence.n_tokens.bit_count() == 1 else 64 - sequence.n_tokens)
         restored |= {(p.doc_id, p.start): ids[p.offset : p.offset + p.length] for p in sequence.pieces}
     whole = {doc_id: ids_of(text) for doc_id, text in rows}
-    assert restored == {(doc_id, at): ids[at : at + 64] for doc_id, ids in whole.items() for at in range(0, len(ids), 64)}
-    assert sum(sequence.n_tokens for sequence in sequences) == sum(map(len, whole.values())) > 0.98 * 64 * len(sequences)
+    assert restored == {
+        (doc_id, at): ids[at : at + 64] for doc_id, ids in whole.items() for at in range(0, len(ids), 64)
+    }
+    assert sum(
+        sequence.n_tokens for sequence in sequences
+    ) == sum(map(len, whole.values())) > 0.98 * 64 * len(sequences)
 
 
 def test_plan_does_not_depend_on_partitions_and_keeps_repeated_rows(frame, ids_of):
     docs = frame(DOCS, [(None, None), (1, "same text"), (1, "same text"), (2, "some text")])
     end, same, some = (zlib.crc32(np.array(ids_of(text), "<u4")) for text in ("", "same text", "some text"))
-    expected = [(None, 0, 1, end, 1, 0, 9), (1, 0, 3, same, 3, 0, 0), (1, 0, 3, same, 3, 0, 3), (2, 0, 3, some, 3, 0, 6)]
-    assert values(packing_plan(docs)) == values(packing_plan(docs.repartition(2))) == expected
+    expected = [
+        (None, 0, 1, end, 1, 0, 9),
+        (1, 0, 3, same, 3, 0, 0),
+        (1, 0, 3, same, 3, 0, 3),
+        (2, 0, 3, some, 3, 0, 6),
+    ]
+    assert values(pack_documents(docs).drop("ids")) == expected
+    assert values(pack_documents(docs.repartition(2), keep_ids=False)) == expected
 
 
 def test_empty_table(frame):
-    assert values(packing_plan(frame(DOCS, []))) == []
+    assert values(pack_documents(frame(DOCS, []))) == []
