@@ -14,7 +14,7 @@ from fundmill.files.scratch import materialize
 from fundmill.llm.corpus import read_table
 from fundmill.llm.decontamination import drop_contaminated
 from fundmill.llm.near_duplicates import drop_near_duplicates
-from fundmill.llm.packing import packing_plan
+from fundmill.llm.packing import pack_documents
 from fundmill.llm.quality import drop_low_quality
 from fundmill.llm.secret_scan import mask_secrets
 from fundmill.session import build_session
@@ -41,8 +41,8 @@ def secret_scan(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place the tokens of every row in sequences of 1,024. A null or empty text is one end token."""
-    return packing_plan(docs)
+    """Give the token ids of every row their place in sequences of 1,024. A null or empty text is one end token."""
+    return pack_documents(docs)
 
 
 STAGES = [
@@ -65,6 +65,6 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 if __name__ == "__main__":
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("tables", help="the folder that holds documents.parquet and benchmark.parquet")
-    parser.add_argument("output", help="a new folder for the placed pieces")
+    parser.add_argument("output", help="a new folder for the placed pieces and their token ids")
     arguments = parser.parse_args()
     run(build_session("corpus pipeline"), arguments.tables).write.parquet(arguments.output)
