@@ -44,10 +44,10 @@ def daily_returns(tables: Tables) -> DataFrame:
 def _train(warehouse: Warehouse, returns: DataFrame, score_from: date, robustness: float) -> NestedMeans:
     """Learn variances from all earlier steps, by a winsorised mean.
 
-    A step counts as at most ``robustness`` times its security's median move, so that one misprinted
-    close does not outweigh years of history. Infinity gives the plain mean.
+    A step counts as at most ``robustness`` standard deviations, as its security's median move implies
+    them, so that one misprinted close does not outweigh years of history. Infinity gives the plain mean.
     """
-    usual = "median(nullif(abs(log_return), 0)) OVER (PARTITION BY wso_security_id)"
+    usual = f"median(nullif(abs(log_return), 0)) OVER (PARTITION BY wso_security_id) / {NormalDist().inv_cdf(0.75)}D"
     history = returns.where(f"return_date < {literal(score_from)}").selectExpr(
         "*", f"least(abs(log_return), double('{robustness}') * {usual}) AS move"
     )
@@ -72,7 +72,7 @@ def position_risk_model(
     warehouse_dir: str | None = None,
     score_from: date = FIRST_SCORED_DAY,
     confidence: float = 0.99,
-    robustness: float = 10.0,
+    robustness: float = 5.0,
 ) -> DataFrame:
     """Learn volatilities from prices before ``score_from``, save them, and score the holdings of later trading days.
 
@@ -112,7 +112,7 @@ def risk_model_backtest(
     data_dir: str,
     score_from: date = FIRST_SCORED_DAY,
     confidence: float = 0.99,
-    robustness: float = 10.0,
+    robustness: float = 5.0,
 ) -> DataFrame:
     """Count per security type how often returns that the risk model never saw fell below its limit.
 

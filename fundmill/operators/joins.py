@@ -77,7 +77,7 @@ def fan_out_join(left: DataFrame, right: DataFrame, keys: Sequence[str], also: s
     cell = [*keys, "_height_at", "_width_at"]
     spread = in_cells(left, "_height", "_width").join(in_cells(right, "_width", "_height"), cell).where(also)
     calm_left, calm_right = (skew_join(rows, hot.read(), keys, "left_anti") for rows in (left, right))
-    return skew_join(calm_left, calm_right, keys, also=also).unionByName(spread)
+    return skew_join(calm_left, calm_right, keys, also=also).unionByName(spread.drop(*cell[-2:]))
 
 
 def with_children(parents: DataFrame, children: DataFrame, key: str) -> DataFrame:
