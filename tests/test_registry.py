@@ -135,5 +135,7 @@ def test_lookups_by_table_match_whole_names(frame):
         ],
     )
     assert listed(lookups.rules_of_table(rules, "silver.entity"), "rule_code") == ["LAYER", "OWN"]
-    assert listed(lookups.retention_of_table(rules, "silver.entity"), "rule_code") == ["OWN"]
+    assert listed(
+        lookups.retention_of_table(rules.selectExpr("*", "1 AS policy_id"), "silver.entity"), "rule_code"
+    ) == ["OWN"]
     assert listed(lookups.consumers_of_table(consumers, "gold.a_b"), "consumer_name") == ["Desk", "Lab"]

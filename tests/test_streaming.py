@@ -21,7 +21,7 @@ STREAMS = {name: job for name, job in all_commands().items() if name.startswith(
 
 @pytest.mark.parametrize("name", STREAMS)
 def test_a_crash_between_publishing_and_checkpointing_repeats_nothing(name, spark, odd_dir, warehouse, monkeypatch):
-    publish, publications = Warehouse._publish, []
+    publish, publications = Warehouse.publish, []
 
     def publish_then_crash(*arguments):
         publications.append(publish(*arguments))
@@ -29,7 +29,7 @@ def test_a_crash_between_publishing_and_checkpointing_repeats_nothing(name, spar
             raise OSError("power cut")
         return publications[-1]
 
-    monkeypatch.setattr(Warehouse, "_publish", publish_then_crash)
+    monkeypatch.setattr(Warehouse, "publish", publish_then_crash)
     with pytest.raises(Exception, match="power cut"):
         STREAMS[name](spark, odd_dir, warehouse.root, micro_batch_bytes=1)
     resumed = STREAMS[name](spark, odd_dir, warehouse.root, micro_batch_bytes=1)
