@@ -92,8 +92,9 @@ def upsert(
 
 def remove_keys(change: Change, table: str, doomed: Segment, keys: Sequence[str]) -> None:
     """Take the rows with any of these keys out of a table, rewriting only the partitions that have some."""
-    if doomed.row_count and change.warehouse.has(table):
-        stored = near_keys(_with_homes(change.warehouse, table), doomed, keys)
+    warehouse = change.warehouse
+    if doomed.row_count and warehouse.has(table) and any(map(warehouse.folders, warehouse.places(table))):
+        stored = near_keys(_with_homes(warehouse, table), doomed, keys)
         for place, partitions in _by_place(stored.selectExpr("collect_set(_home)").first()[0]).items():
             change.rewrite(place, partitions, lambda old: _without(old, doomed, keys))
 
