@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from fundmill.files.scratch import materialize
 from fundmill.functions.sql import aliased
+from fundmill.session import shuffle_partitions
 
 # A many-to-many join gives one task about this many pairs of a key.
 PAIRS_PER_CELL = 250_000
@@ -50,7 +51,7 @@ def fan_out_join(left: DataFrame, right: DataFrame, keys: Sequence[str], also: s
     keys = list(keys)
     sides = left.selectExpr(*keys, "1 AS _left").unionByName(right.selectExpr(*keys, "0 AS _left"))
     sizes = sides.groupBy(*keys).agg(F.expr("double(sum(_left)) AS _lefts"), F.expr("count_if(_left = 0) AS _rights"))
-    partitions = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = shuffle_partitions(left.sparkSession)
     # Square cells copy the fewest rows, and a few cells per partition are enough to even out the load.
     grids = (
         sizes.where(f"_lefts * _rights > {PAIRS_PER_CELL}")

@@ -36,6 +36,11 @@ def build_session(
     return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions that the session is set to shuffle into."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def in_parallel(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """Run one Spark action per item side by side, so small tables don't leave the cluster idle."""
     with ThreadPoolExecutor() as pool:
