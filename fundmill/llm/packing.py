@@ -22,6 +22,7 @@ from fundmill.functions.sql import ddl
 from fundmill.llm.batches import map_batches, map_rows
 from fundmill.llm.corpus import read_table
 from fundmill.llm.tokenization import BatchTokenizer
+from fundmill.session import shuffle_partitions
 
 WINDOW = 1024
 _ID_BYTES = 4
@@ -111,7 +112,8 @@ def best_fit_decreasing(pieces: DataFrame, window: int = WINDOW, pool_size: int
                 yield *piece, number * pools + pool, offset
 
     pooled = stored.read().selectExpr(f"pmod(xxhash64(doc_id, start, length), {pools}) AS pool", "struct(*) AS piece")
-    in_order = pooled.repartition(pools, "pool").sortWithinPartitions("pool", F.desc("piece.length"), "piece")
+    tasks = min(pools, shuffle_partitions(pieces.sparkSession))
+    in_order = pooled.repartition(tasks, "pool").sortWithinPartitions("pool", F.desc("piece.length"), "piece")
     # The two names that the pieces are sure not to have.
     flat = in_order.selectExpr("pool AS sequence_id", "piece.length AS offset", "piece.*")
     return map_rows(flat, place, f"{ddl(stored.columns)}, sequence_id long, offset long")

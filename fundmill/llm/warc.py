@@ -19,6 +19,7 @@ from fundmill.llm.batches import map_rows
 from fundmill.llm.corpus import read_table
 from fundmill.llm.warc_records import open_archive, payload_of
 from fundmill.operators.joins import skew_join
+from fundmill.session import shuffle_partitions
 
 _HTTP_HEADER = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n\r\n"
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -117,7 +118,7 @@ def read_warc(spark: SparkSession, path: str, split_bytes: int = 8 << 20, strict
     listed = spark.read.format("binaryFile").load(path).selectExpr("_metadata.file_path AS file", "length")
     counted = listed.where("length > 0").selectExpr("*", f"ceil(length / {split_bytes}) AS splits")
     files = materialize(counted, "archives", splits="sum(splits)", most="max(splits)")
-    tasks = files.metrics["splits"] or 1
+    tasks = min(files.metrics["splits"] or 1, shuffle_partitions(spark))
 
     splits = files.read().selectExpr("file", f"explode(sequence(0L, length - 1, {split_bytes})) AS start")
     splits = splits.repartition(tasks).selectExpr("*", f"start + {split_bytes} AS end")
