@@ -26,7 +26,7 @@ def mixed(values: np.ndarray) -> np.ndarray:
     return bits.view(np.int64)
 
 
-def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+def ranges(starts: np.ndarray | int, lengths: np.ndarray) -> np.ndarray:
     """The integers of several ranges, one range after the other."""
     ends = lengths.cumsum()
     return (starts - (ends - lengths)).repeat(lengths) + np.arange(ends[-1] if len(ends) else 0)
@@ -41,7 +41,7 @@ def run_starts(values: np.ndarray) -> np.ndarray:
 
 def segment_hashes(values: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """One hash for each of the consecutive, non-empty segments of ``values``. Order within a segment matters."""
-    terms = ranges(0, lengths)
+    terms = ranges(1, lengths)
     terms <<= 21
     terms += values
     return np.add.reduceat(mixed(terms), lengths.cumsum() - lengths)
