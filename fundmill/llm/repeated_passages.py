@@ -18,13 +18,14 @@ from pyspark.sql import functions as F
 from fundmill.files.scratch import materialize
 from fundmill.llm.batches import map_rows
 from fundmill.llm.corpus import read_table
-from fundmill.llm.words import LooseWords, Words, segment_hashes, window_hashes
+from fundmill.llm.words import LooseWords, Words, run_starts, segment_hashes, window_hashes
 from fundmill.operators.joins import skew_join
 
 _UNIT_ENDS = {"paragraph": re.compile(r"\n[^\S\n]*\n"), "line": re.compile("\n"), "sentence": re.compile("[\n.!?。！？]")}
 _LONG_SENTENCE = 12
 _LANDMARK_REACH = 3
-_ROW = "named_struct('doc_id', bigint(doc_id), 'content', xxhash64(text))"
+_ROW_TYPE = "struct<doc_id: long, content: long>"
+_SPANS_TYPE = "array<struct<start: int, end: int, n_words: long>>"
 
 
 def _landmarks(words: np.ndarray) -> np.ndarray:
@@ -51,50 +52,59 @@ def unit_starts(text: str, words: Words, unit: str) -> np.ndarray:
     return opens[:-1].nonzero()[0]
 
 
-def _units(docs: DataFrame, unit: str, rank: str) -> DataFrame:
-    """Per row that has words, its units as parallel arrays. A unit reaches up to the next one's first word."""
+def _units(ranked: DataFrame, unit: str) -> DataFrame:
+    """Per row that has words, its units as parallel arrays, and the places of the ``echoes`` of its own earlier ones.
+
+    A unit reaches up to the next one's first word.
+    """
 
     def cut(rows: Iterable[tuple]) -> Iterator[tuple]:
         find_words = LooseWords()
-        for row, place, text in rows:
+        for row, row_rank, text in rows:
             words = find_words(text)
             if len(words.hashes):
                 firsts = unit_starts(text, words, unit)
                 lengths = np.diff(firsts, append=len(words.hashes))
-                offsets = np.concatenate([[0], words.starts[firsts[1:]], [len(text)]]).astype(np.int32)
-                yield row, place, segment_hashes(words.hashes, lengths), lengths.astype(np.int32), offsets
+                offsets = np.concatenate([[0], words.starts[firsts[1:]], [len(text)]])
+                digests = segment_hashes(words.hashes, lengths)
+                order = digests.argsort(kind="stable")
+                echoes = order[~run_starts(digests[order])]
+                yield row, row_rank, digests, *(array.astype(np.int32) for array in (lengths, offsets, echoes))
 
-    ranked = docs.selectExpr(f"{_ROW} AS row", f"coalesce(bigint({rank}), {2**63 - 1}) AS rank", "text")
-    arrays = "digests array<long>, lengths array<int>, offsets array<int>"
-    return map_rows(ranked, cut, f"row struct<doc_id: long, content: long>, rank long, {arrays}")
+    arrays = "digests array<long>, lengths array<int>, offsets array<int>, echoes array<int>"
+    units = map_rows(ranked, cut, f"row {_ROW_TYPE}, rank long, {arrays}")
+    return units.selectExpr("monotonically_increasing_id() AS number", "*")
 
 
 def _removals(units: DataFrame, min_words: int) -> DataFrame:
     """Per ``row`` that loses text: the runs of adjacent units that all occurred earlier, as ``removed``."""
-    occurrences = units.selectExpr("*", "posexplode(digests) AS (place, digest)").selectExpr(
-        *("row", "rank", "place", "digest"),
-        *("lengths[place] AS n_words", "offsets[place] AS start", "offsets[place + 1] AS end"),
-    )
+    occurrences = units.selectExpr("number", "rank", "posexplode(digests) AS (place, digest)")
     repeated = (
         occurrences.groupBy("digest")
-        .agg(F.expr("min(rank) AS first_rank"), F.expr("count(1) AS times"))
-        .where("times > 1")
-        .drop("times")
+        .agg(F.expr("min(rank) AS first_rank"), F.expr("max(rank) AS last_rank"))
+        .where("first_rank < last_rank")
     )
-    return (
-        skew_join(occurrences, repeated, "digest")
-        .repartition("row")
-        .selectExpr("*", "min(place) OVER (PARTITION BY row, digest) AS first_place")
-        .where("rank > first_rank OR place > first_place")
-        .dropDuplicates(["row", "place"])
-        .selectExpr("*", "place - row_number() OVER (PARTITION BY row ORDER BY place) AS run")
-        .groupBy("row", "run")
-        .agg(F.expr("struct(min(start) AS start, max(end) AS end, sum(n_words) AS n_words) AS span"))
-        .where(f"span.n_words >= {min_words}")
-        .groupBy("row")
-        .agg(F.expr("sort_array(collect_list(span)) AS removed"))
+    copied = (
+        skew_join(occurrences, repeated, "digest", also="rank > first_rank")
+        .repartition("number")
+        .groupBy("number")
+        .agg(F.expr("collect_list(place) AS copies"))
     )
 
+    def long_runs(rows: Iterable[tuple]) -> Iterator[tuple]:
+        for row, lengths, offsets, places in rows:
+            is_repeat = np.zeros(len(lengths) + 2, bool)
+            is_repeat[places + 1] = True
+            bounds = (is_repeat[1:] != is_repeat[:-1]).nonzero()[0].reshape(-1, 2)
+            words = np.diff(np.append(0, lengths.cumsum())[bounds])
+            if len(spans := np.hstack([offsets[bounds], words])[words[:, 0] >= min_words]):
+                yield row, list(map(tuple, spans.tolist()))
+
+    places = "concat(echoes, coalesce(copies, array())) AS places"
+    repeats = units.join(copied, "number", "left").selectExpr("row", "lengths", "offsets", places)
+    removals = map_rows(repeats.where("size(places) > 0"), long_runs, f"row {_ROW_TYPE}, removed {_SPANS_TYPE}")
+    return removals.distinct()
+
 
 def _cut_out(rows: Iterable[tuple]) -> Iterator[tuple]:
     for doc_id, text, removed in rows:
@@ -119,11 +129,16 @@ def remove_repeats(docs: DataFrame, unit: str = "sentence", min_words: int = 25,
     """
     if unit not in _UNIT_ENDS:
         raise ValueError(f"unit must be one of {', '.join(_UNIT_ENDS)}")
-    units = materialize(_units(docs, unit, rank), "units").read()
+    ranked = docs.selectExpr(
+        f"struct(bigint(doc_id) AS doc_id, xxhash64(text, {rank}) AS content) AS row",
+        f"coalesce(bigint({rank}), {2**63 - 1}) AS rank",
+        "text",
+    )
+    units = materialize(_units(ranked, unit), "units").read()
     removals = materialize(_removals(units, min_words), "removals", spans="avg(size(removed))")
     side = removals.join_side(row_bytes=64 + 48 * (removals.metrics["spans"] or 0))
-    texts = skew_join(docs.selectExpr(f"{_ROW} AS row", "text"), side, "row", "left")
-    ddl = "doc_id long, text string, removed array<struct<start: int, end: int, n_words: long>>"
+    texts = skew_join(ranked, side, "row", "left")
+    ddl = f"doc_id long, text string, removed {_SPANS_TYPE}"
     return map_rows(texts.select("row.doc_id", "text", "removed"), _cut_out, ddl)
 
 
