@@ -71,9 +71,8 @@ def test_sequences_give_back_every_document(frame, ids_of):
     assert restored == {
         (doc_id, at): ids[at : at + 64] for doc_id, ids in whole.items() for at in range(0, len(ids), 64)
     }
-    assert sum(
-        sequence.n_tokens for sequence in sequences
-    ) == sum(map(len, whole.values())) > 0.98 * 64 * len(sequences)
+    tokens = sum(sequence.n_tokens for sequence in sequences)
+    assert tokens == sum(map(len, whole.values())) > 0.98 * 64 * len(sequences)
 
 
 def test_plan_does_not_depend_on_partitions_and_keeps_repeated_rows(frame, ids_of):
