@@ -29,11 +29,13 @@ from fundmill.llm.set_join import Sets, SkippingJoin
 from fundmill.llm.words import mixed, run_starts, window_hashes, words_in
 from fundmill.operators.graph import connected_components
 from fundmill.operators.joins import skew_join
+from fundmill.session import shuffle_partitions
 
 _IN_WORD = np.array([not bytes([byte]).isspace() for byte in range(256)])
 _POSTINGS_AT_ONCE = 1 << 20
 _DOCUMENTS_PER_BUCKET = 4000
 _MIN_BUCKETS = 128
+_LEAST_PART_SETS = 100
 
 
 @dataclass(frozen=True)
@@ -192,16 +194,23 @@ def _prefix_anchors(percent: int) -> str:
 
 
 def _cells(sets: DataFrame, part_elements: int) -> DataFrame:
-    """Each set once per cell that needs it. A cell is an ``anchor`` with one part of its sets, or with two."""
+    """Each set once per cell that needs it. A cell is an ``anchor`` with one part of its sets, or with two.
+
+    An anchor has enough parts for each to fit a task, and for its cells to fill the share of all
+    partitions that its pairs have of all pairs.
+    """
     members = sets.selectExpr("* EXCEPT (anchors)", "explode(anchors) AS anchor")
     groups = (
         members.groupBy("anchor")
-        .agg(F.expr("count(1) AS members"), F.expr(f"ceil(sum(n_elements + 50) / {part_elements}) AS parts"))
+        .agg(F.expr("count(1) AS members"), F.expr(f"ceil(sum(n_elements + 50) / {part_elements}) AS to_fit"))
         .where("members > 1")
-        .selectExpr("anchor", "int(least(parts, members)) AS parts")
     )
+    groups = materialize(groups, "anchors", pairs="sum(power(members, 2))")
+    parts_per_member = (2 * shuffle_partitions(sets.sparkSession) / (groups.metrics["pairs"] or 1)) ** 0.5
+    to_balance = f"ceil(members * {min(parts_per_member, 1 / _LEAST_PART_SETS)}D)"
     return (
-        skew_join(members, materialize(groups, "anchors").join_side(row_bytes=24), "anchor")
+        skew_join(members, groups.join_side(row_bytes=32), "anchor")
+        .selectExpr("*", f"int(least(greatest(to_fit, {to_balance}), members)) AS parts")
         .selectExpr("*", "int(pmod(xxhash64(set_id), parts)) AS part", "explode(sequence(0, parts - 1)) AS other")
         .selectExpr(
             *("anchor", "least(part, other) AS low", "greatest(part, other) AS high", "part"),
