@@ -14,6 +14,9 @@ MAX_BROADCAST_BYTES = 64 << 20
 # Rows that have this column are written to one subfolder for each of its values.
 PART = "_part"
 
+# Nothing reads a segment before its write has returned, so it needs no marker file.
+_WRITE_OPTIONS = {"compression": "zstd", "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+
 
 def scan(spark: SparkSession, columns: Mapping[str, str], paths: Sequence[str]) -> DataFrame:
     """The rows in any number of Parquet folders, none included. ``columns`` maps names to SQL types."""
@@ -64,7 +67,7 @@ def _write(rows: DataFrame, path: str, folders: dict[str, str], metrics: dict[st
     # Observed in the writing stage itself, where Spark counts a retried task only once.
     observation = Observation()
     observed = rows.observe(observation, *map(F.expr, aliased(metrics)))
-    observed.write.partitionBy(*layout).parquet(path, compression="zstd")
+    observed.write.options(**_WRITE_OPTIONS).partitionBy(*layout).parquet(path)
     seen = observation.get
     return [
         Segment(rows.sparkSession, folder, types, seen[f"_rows_{n}"], seen, sorted(seen.get(f"_parts_{n}", ())))

@@ -9,10 +9,15 @@ from fundmill.session import build_session
 from fundmill.warehouse.store import Warehouse
 from tests.deliveries import RawFolder
 from tests.odd_tables import write_odd_tables
+from tests.side_by_side import run_modules
 
 pytest.register_assert_rewrite("tests.comparing")
 
 
+def pytest_runtestloop(session):
+    return run_modules(session)
+
+
 @pytest.fixture(scope="session")
 def spark():
     settings = {
