@@ -129,28 +129,19 @@ def signal_sketches(measured: DataFrame, rules: QualityRules = QualityRules()) -
 
 def learn_limits(sketches: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
     """The ``limits`` of each ``lang`` and ``source``. The sketches of several crawls may be stacked."""
-    fences = []
+    totals, fences = [f"sum(documents) / {len(rules.signals)} AS size"], []
     for signal in rules.signals:
-        low, high = (
-            f"power({_BUCKET_GROWTH}D, min(bucket) FILTER (WHERE signal = '{signal.name}' AND share >= {rank}) - 0.5)"
-            for rank in (0.25, 0.75)
-        )
+        of_signal = f"FILTER (WHERE signal = '{signal.name}')"
+        totals.append(f"percentile(bucket, array(0.25D, 0.75D), documents) {of_signal} AS {signal.name}")
+        low, high = (f"power({_BUCKET_GROWTH}D, {signal.name}[{quartile}] - 0.5D)" for quartile in (0, 1))
         reach = f"{rules.fence}D * greatest({high} - {low}, {signal.least_spread}D)"
         least = f"{low} - {reach}" if signal.two_sided else "0D"
         fences.append(f"struct({least} AS low, {high} + {reach} AS high) AS {signal.name}")
 
     def merged(level: str, min_size: int, *keys: str) -> DataFrame:
-        # A window holds one row per bucket, which are a few thousand at most.
-        sketch = f"PARTITION BY {', '.join([*keys, 'signal'])}"
-        limits = f"CASE WHEN max(size) >= {min_size} THEN struct('{level}' AS learned_from, {', '.join(fences)}) END"
-        return (
-            sketches.groupBy(*keys, "signal", "bucket")
-            .agg(F.expr("sum(documents) AS documents"))
-            .selectExpr("*", f"sum(documents) OVER ({sketch}) AS size")
-            .selectExpr("*", f"sum(documents) OVER ({sketch} ORDER BY bucket) / size AS share")
-            .groupBy(*keys)
-            .agg(F.expr(limits).alias(f"of_{level}"))
-        )
+        # An aggregate holds one count per bucket, and there are a few thousand buckets at most.
+        limits = f"CASE WHEN size >= {min_size} THEN struct('{level}' AS learned_from, {', '.join(fences)}) END"
+        return sketches.groupBy(*keys).agg(*map(F.expr, totals)).selectExpr(*keys, f"{limits} AS of_{level}")
 
     sources = merged("source", rules.min_group_size, "lang", "source").selectExpr("*", "struct(lang) AS language")
     languages = merged("language", rules.min_group_size, "lang").selectExpr("struct(lang) AS language", "of_language")
