@@ -41,7 +41,8 @@ def backfill(load: Load, table: SilverTable) -> DataFrame:
     """Replace a table by the outcome of loading all its batches in order, and count per batch.
 
     It takes one pass, not one load per batch: what a batch does to a key follows from the key's
-    previous valid row. Batches are ordered by their first ingest time, then by id.
+    previous valid row. Batches are ordered by their first ingest time, then by id. Archived rows whose
+    keys are rebuilt become live again.
     """
     raw = load.raw.read(table.source)
     batches = materialize(
@@ -57,6 +58,8 @@ def backfill(load: Load, table: SilverTable) -> DataFrame:
         written = silver_load.sort_out(change, run, table, acted, routes={"superseded": "NOT _final"})
         final = written.accepted
         change.replace(table.name, final.only(c for c in final.columns if c not in ("_action", "_final")))
+        for archive in load.warehouse.places(table.name)[1:]:
+            change.replace(archive, load.warehouse.read(archive).join(final.read(), list(table.keys), "left_anti"))
         close_accepted(change, run, final)
         run.rows_inserted = final.row_count
 

@@ -30,6 +30,7 @@ _KEY = "position_fact_key"
 _PARENT_KEYS = [parent.surrogate for parent in gold.POSITION.facts.parents]
 _ALLOCATED = (_KEY, "as_of_date", "security_key")
 _TEAM = (gold.TEAM.surrogate, *gold.TEAM.keys)
+_MONTHS = f"collect_set({partition_of(_FACTS)})"
 _BRIDGE_OF = {_POSITIONS: _BRIDGE, archive_of(_POSITIONS): archive_of(_BRIDGE)}
 
 Allocate = Callable[[Run], list[Segment]]
@@ -101,7 +102,7 @@ def _replace_positions(change: Change, run: Run) -> Allocate:
 def _merge_positions(change: Change, run: Run) -> Allocate:
     warehouse, grain = change.warehouse, gold.POSITION_GRAIN
     new_facts = take_unread(change, _POSITIONS, _FACTS).selectExpr(*grain)
-    touched = materialize(new_facts, "touched", months=f"collect_set({partition_of(_FACTS)})")
+    touched = materialize(new_facts, "touched", months=_MONTHS)
     months = set(touched.metrics["months"])
     facts = near_keys(warehouse.read_with_archive(_FACTS, months), touched, grain)
     merged = upsert(
@@ -120,8 +121,9 @@ def _merge_positions(change: Change, run: Run) -> Allocate:
         written = materialize(merged.inserted.read().union(merged.updated.read()).selectExpr(*_ALLOCATED), "keys")
         fresh = _allocated(written.read(), near_keys(warehouse.read(_SECURITIES), written, ["security_key"]))
         moved = _moved_allocations(change).join(written.read(), _KEY, "left_anti")
-        due = materialize(fresh.selectExpr("*", f"{literal(_BRIDGE)} AS _place").unionByName(moved), "allocations")
-        remove_keys(change, _BRIDGE, due, [_KEY])
+        fresh = fresh.selectExpr("*", f"{literal(_BRIDGE)} AS _place")
+        due = materialize(fresh.unionByName(moved), "allocations", months=_MONTHS)
+        remove_keys(change, _BRIDGE, due, [_KEY], within=due.metrics["months"])
         bridge_run.rows_read, bridge_run.rows_inserted = due.row_count, run.rows_inserted
         bridge_run.rows_updated = due.row_count - run.rows_inserted
         return [

@@ -90,11 +90,13 @@ def upsert(
     return Merged(change.append(table, inserted.only(values)), change.append(table, updated.only(values)), actions)
 
 
-def remove_keys(change: Change, table: str, doomed: Segment, keys: Sequence[str]) -> None:
+def remove_keys(
+    change: Change, table: str, doomed: Segment, keys: Sequence[str], within: Collection[str] | None = None
+) -> None:
     """Take the rows with any of these keys out of a table, rewriting only the partitions that have some."""
     warehouse = change.warehouse
     if doomed.row_count and warehouse.has(table) and any(map(warehouse.folders, warehouse.places(table))):
-        stored = near_keys(_with_homes(warehouse, table), doomed, keys)
+        stored = near_keys(_with_homes(warehouse, table, within), doomed, keys)
         for place, partitions in _by_place(stored.selectExpr("collect_set(_home)").first()[0]).items():
             change.rewrite(place, partitions, lambda old: _without(old, doomed, keys))
 
