@@ -13,7 +13,15 @@ import pyarrow.parquet as pq
 from fundmill.quality.profiles import DATE_COLUMNS, DECIMAL_COLUMNS
 from fundmill.sources.schemas import RAW_TABLES, RawTable
 
-OTHER_TABLES = ("etl_run_log", "key_registry", "key_crosswalk", "quality_rules", "data_contracts", "extraction_filters")
+OTHER_TABLES = (
+    "etl_run_log",
+    "key_registry",
+    "key_crosswalk",
+    "quality_rules",
+    "data_contracts",
+    "extraction_filters",
+    "retention_policies",
+)
 
 TEXTS = ["", "  ", " padded ", "\ttab", "a|b", 'say "hi", \\n', "line\r\nbreak\n", "\u00a0", "日本語🙂", "null", '""']
 DATES = [

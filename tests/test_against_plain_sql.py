@@ -39,7 +39,7 @@ def results(spark, odd_dir, request):
     def result(name: str):
         rows = COMMANDS[name](spark, odd_dir)
         surrogates = [column for column, kind in rows.dtypes if column.endswith("_key") and kind == "bigint"]
-        return rows.drop(*surrogates, *FREE_TEXT).toArrow()
+        return rows.drop(*set(surrogates) - {"source_system_key"}, *FREE_TEXT).toArrow()
 
     selected = [test.callspec.params["name"] for test in request.session.items if "results" in test.fixturenames]
     pool = ThreadPoolExecutor(4)
