@@ -16,12 +16,12 @@ _modules: list[list[pytest.Item]] = []
 
 
 def _run_module(number: int) -> list[dict]:
-    tests, elsewhere = _modules[number], _modules[number - 1][0]
-    config = elsewhere.config
-    # Naming another module's test as the next ends this module's fixtures, and keeps the session's.
+    tests = _modules[number]
+    session, config = tests[0].session, tests[0].config
+    # Naming the session as what follows the last test ends all fixtures but the session's own.
     return [
         config.hook.pytest_report_to_serializable(config=config, report=report)
-        for test, following in pairwise([*tests, elsewhere])
+        for test, following in pairwise([*tests, session])
         for report in runtestprotocol(test, log=False, nextitem=following)
     ]
 

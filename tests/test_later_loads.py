@@ -26,7 +26,7 @@ def all_folders(warehouse):
     return {table: warehouse.folders(table) for table in warehouse.tables()}
 
 
-@pytest.mark.parametrize("order", permutations("123"), ids="".join)
+@pytest.mark.parametrize("order", list(permutations("123")), ids="".join)
 def test_batches_give_the_same_values_in_any_order(spark, raw, warehouse, order):
     for day, name in zip("123", "ABA", strict=True):
         raw.deliver(f"2025-01-0{day}", asset(1, asset_name=name), batch_id=day)
