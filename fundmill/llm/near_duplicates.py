@@ -5,9 +5,11 @@
    out most of a corpus, for a shuffle smaller than its text.
 3. The shingles of the other sets are counted and ordered, rarest first. Those held by exactly the
    same sets merge into one weighted element, so even long near copies become short.
-4. Each set goes to the tasks that own the inverted lists of its prefix, where
-   :mod:`fundmill.llm.set_join` finds its links. Lists too large for a task are cut into parts.
-5. Tasks return link counts and a spanning forest, never pairs. Spark joins the forests.
+4. In a large family of near copies, the links among the sets close to its centre follow from their
+   overlaps with that centre (:mod:`fundmill.llm.families`), so those pairs are never formed.
+5. Each set goes to the tasks that own the inverted lists of its prefix, where
+   :mod:`fundmill.llm.set_join` finds all other links. Lists too large for a task are cut into parts.
+6. Tasks return link counts and a spanning forest, never pairs. Spark joins the forests.
 
 No step estimates: short of a collision of 64-bit hashes, every link is found and counted once.
 """
@@ -22,9 +24,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundmill.files.scratch import materialize
-from fundmill.files.segment import Segment
+from fundmill.files.segment import Segment, scan
 from fundmill.llm.batches import map_rows
 from fundmill.llm.corpus import read_table, without
+from fundmill.llm.families import FAMILY, connected_cores, large_families, mutual_cores
 from fundmill.llm.set_join import Sets, SkippingJoin
 from fundmill.llm.words import mixed, run_starts, window_hashes, words_in
 from fundmill.operators.graph import connected_components
@@ -36,18 +39,22 @@ _POSTINGS_AT_ONCE = 1 << 20
 _DOCUMENTS_PER_BUCKET = 4000
 _MIN_BUCKETS = 128
 _LEAST_PART_SETS = 100
+# In the graph of links, all sets of a core are one node.
+_NODE = "coalesce(core, set_id) AS node"
 
 
 @dataclass(frozen=True)
 class Similarity:
     """Two texts link if their sets of ``shingle_words``-word shingles reach ``percent`` Jaccard similarity.
 
-    ``part_elements`` bounds the memory of a task, and does not change the result.
+    ``part_elements`` bounds the memory of a task, and a family of ``large_family`` different texts is
+    searched for a core. Neither changes the result.
     """
 
     shingle_words: int = 5
     percent: int = 75
     part_elements: int = 250_000
+    large_family: int = 200
 
     def __post_init__(self) -> None:
         if not 0 < self.percent <= 100 or self.shingle_words < 1:
@@ -193,37 +200,61 @@ def _prefix_anchors(percent: int) -> str:
     return f"array_distinct(slice(elements.anchor, 1, {prefix_length}))"
 
 
+def _cores(sets: DataFrame, similarity: Similarity, count_links: bool) -> DataFrame:
+    """``set_id`` and ``core`` of the sets that need not be compared with the others of their core."""
+    members = large_families(sets, similarity.large_family)
+    if members is None:
+        return scan(sets.sparkSession, {"set_id": "long", "core": "long"}, [])
+    find_cores = mutual_cores if count_links else connected_cores
+    return materialize(find_cores(members, similarity.percent), "cores").read()
+
+
 def _cells(sets: DataFrame, part_elements: int) -> DataFrame:
     """Each set once per cell that needs it. A cell is an ``anchor`` with one part of its sets, or with two.
 
-    An anchor has enough parts for each to fit a task, and for its cells to fill the share of all
-    partitions that its pairs have of all pairs.
+    The sets of an anchor's largest core fill its inner parts, which meet only the outer ones. An anchor
+    has enough parts for each to fit a task, and for its cells to fill the share of all partitions that
+    its pairs have of all pairs.
     """
     members = sets.selectExpr("* EXCEPT (anchors)", "explode(anchors) AS anchor")
+    largest = "max(struct(size, load, core)) FILTER (WHERE core IS NOT NULL) AS largest"
     groups = (
-        members.groupBy("anchor")
-        .agg(F.expr("count(1) AS members"), F.expr(f"ceil(sum(n_elements + 50) / {part_elements}) AS to_fit"))
-        .where("members > 1")
+        members.groupBy("anchor", "core")
+        .agg(F.expr("count(1) AS size"), F.expr("sum(n_elements + 50) AS load"))
+        .groupBy("anchor")
+        .agg(F.expr("sum(size) AS size"), F.expr("sum(load) AS load"), F.expr(largest))
+        .where("size > coalesce(largest.size, 1)")
+        .selectExpr(
+            *("anchor", "largest.core AS inner_core"),
+            *("coalesce(largest.size, 0) AS inner_size", "size - inner_size AS outer_size"),
+            *("coalesce(largest.load, 0) AS inner_load", "load - inner_load AS outer_load"),
+        )
     )
-    groups = materialize(groups, "anchors", pairs="sum(power(members, 2))")
+    groups = materialize(groups, "anchors", pairs="sum(double(outer_size) * (outer_size + 2 * inner_size))")
     parts_per_member = (2 * shuffle_partitions(sets.sparkSession) / (groups.metrics["pairs"] or 1)) ** 0.5
-    to_balance = f"ceil(members * {min(parts_per_member, 1 / _LEAST_PART_SETS)}D)"
+
+    def parts(side: str) -> str:
+        to_balance = f"{side}_size * {min(parts_per_member, 1 / _LEAST_PART_SETS)}D"
+        return f"least(ceil(greatest({side}_load / {part_elements}, {to_balance})), {side}_size) AS {side}_parts"
+
+    part = "if(is_inner, outer_parts + pmod(xxhash64(set_id), inner_parts), pmod(xxhash64(set_id), outer_parts))"
+    others = "sequence(0, outer_parts + if(is_inner, 0, inner_parts) - 1)"
     return (
-        skew_join(members, groups.join_side(row_bytes=32), "anchor")
-        .selectExpr("*", f"int(least(greatest(to_fit, {to_balance}), members)) AS parts")
-        .selectExpr("*", "int(pmod(xxhash64(set_id), parts)) AS part", "explode(sequence(0, parts - 1)) AS other")
+        skew_join(members, groups.join_side(row_bytes=64), "anchor")
+        .selectExpr("*", parts("inner"), parts("outer"), "coalesce(core = inner_core, false) AS is_inner")
+        .selectExpr("*", f"{part} AS part", f"explode({others}) AS other")
         .selectExpr(
             *("anchor", "least(part, other) AS low", "greatest(part, other) AS high", "part"),
-            *("set_id", "n_shingles", "copies", "elements.holders", "elements.signature", "elements.weight"),
+            *("set_id", _NODE, "n_shingles", "copies", "elements.holders", "elements.signature", "elements.weight"),
             "transform(elements, element -> element.anchor = anchor) AS owned",
         )
     )
 
 
 def _join_cell(cell: pa.Table, percent: int) -> pa.Table:
-    """Per linked set of a cell: the documents that it links to here, and the ``root`` of its local group."""
+    """Per set of a cell that links to other nodes: their documents, and the ``root`` of its local group."""
     cell = cell.sort_by([("n_shingles", "ascending"), ("set_id", "ascending")]).combine_chunks()
-    ids, sizes, copies, parts = (cell[name].to_numpy() for name in ("set_id", "n_shingles", "copies", "part"))
+    nodes, sizes, copies, parts = (cell[name].to_numpy() for name in ("node", "n_shingles", "copies", "part"))
     holders, signatures, weights, owned = (
         cell[name].chunk(0).flatten().to_numpy(zero_copy_only=False)
         for name in ("holders", "signature", "weight", "owned")
@@ -233,9 +264,10 @@ def _join_cell(cell: pa.Table, percent: int) -> pa.Table:
     examples, lengths = examples[by_rarity], cell["signature"].chunk(0).value_lengths().to_numpy()
     sets = Sets(sizes, lengths, by_rarity.argsort()[numbers], weights[examples])
 
-    links, roots = np.zeros(len(ids), np.int64), ids.copy()
+    links, roots = np.zeros(len(nodes), np.int64), nodes.copy()
     two_parts = cell["low"][0] != cell["high"][0]
     for probe, partners in SkippingJoin(sets, owned[examples], percent).links():
+        partners = partners[nodes[partners] != nodes[probe]]
         if two_parts:
             partners = partners[parts[partners] != parts[probe]]
         links[probe] += copies[partners].sum()
@@ -243,11 +275,11 @@ def _join_cell(cell: pa.Table, percent: int) -> pa.Table:
         if (roots[partners] != roots[probe]).any():
             merging = np.unique(np.append(roots[partners], roots[probe]))
             roots[np.isin(roots, merging)] = merging[0]
-    return pa.table({"set_id": ids, "root": roots, "links": links}).filter(links > 0)
+    return pa.table({"set_id": cell["set_id"], "node": nodes, "root": roots, "links": links}).filter(links > 0)
 
 
-def _groups(docs: DataFrame, sets: Segment, similarity: Similarity) -> DataFrame:
-    """Per set: the ``component_id`` and ``n_links`` of its documents."""
+def _groups(docs: DataFrame, sets: Segment, similarity: Similarity, count_links: bool) -> DataFrame:
+    """Per set: the ``component_id`` of its documents, and ``n_links``, which only holds with ``count_links``."""
     linkable = materialize(sets.read().where("may_link").select("set_id", "set_hash", "first_doc"), "linkable")
     shingled = materialize(_shingles_of(linkable.join_side(row_bytes=32), docs, similarity), "shingles").read()
     weighted = (
@@ -256,30 +288,31 @@ def _groups(docs: DataFrame, sets: Segment, similarity: Similarity) -> DataFrame
         .where(f"100 * aggregate(elements.weight, 0L, (a, b) -> a + b) >= {similarity.percent} * n_shingles")
         .selectExpr("*", "size(elements) AS n_elements", f"{_prefix_anchors(similarity.percent)} AS anchors")
     )
-    cells = _cells(materialize(weighted, "elements").read(), similarity.part_elements).groupBy("anchor", "low", "high")
-    found = cells.applyInArrow(lambda cell: _join_cell(cell, similarity.percent), "set_id long, root long, links long")
-    found = materialize(found, "links").read()
-
-    components = connected_components(found.selectExpr("set_id AS src", "root AS dst"))
-    members = (
-        sets.read()
-        .join(found.groupBy("set_id").agg(F.expr("sum(links) AS links")), "set_id", "left")
-        .join(components.withColumnRenamed("node", "set_id"), "set_id", "left")
-        .selectExpr(
-            *("set_hash", "set_check", "first_doc", "coalesce(component, set_id) AS component"),
-            "copies - 1 + coalesce(links, 0) AS n_links",
-        )
+    weighted = materialize(weighted.selectExpr("*", f"{FAMILY} AS family"), "elements").read()
+    cores = _cores(weighted, similarity, count_links)
+    cells = _cells(weighted.join(cores, "set_id", "left"), similarity.part_elements).groupBy("anchor", "low", "high")
+    ddl = "set_id long, node long, root long, links long"
+    found = materialize(cells.applyInArrow(lambda cell: _join_cell(cell, similarity.percent), ddl), "links").read()
+
+    components = connected_components(found.selectExpr("node AS src", "root AS dst"))
+    members = sets.read().join(cores, "set_id", "left").selectExpr("*", _NODE)
+    core_sizes = members.where("core IS NOT NULL").groupBy("node").agg(F.expr("sum(copies) AS core_copies"))
+    members = members.join(found.groupBy("set_id").agg(F.expr("sum(links) AS links")), "set_id", "left")
+    members = skew_join(members, components.join(core_sizes, "node", "full"), "node", "left").selectExpr(
+        *("set_hash", "set_check", "first_doc", "coalesce(component, node) AS component"),
+        "coalesce(core_copies, copies) - 1 + coalesce(links, 0) AS n_links",
     )
     members = materialize(members, "members").read()
     names = members.groupBy("component").agg(F.expr("min(first_doc) AS component_id"))
     return skew_join(members, names, "component").select("set_hash", "set_check", "component_id", "n_links")
 
 
-def jaccard_components(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
+def jaccard_components(docs: DataFrame, similarity: Similarity = Similarity(), count_links: bool = True) -> DataFrame:
     """For the ``text`` of every row: ``doc_id``, ``n_shingles``, ``component_id`` and ``n_links``.
 
     Words are separated by ASCII white space, and A-Z are lower-cased. ``component_id`` is the least
     id that links reach, the row's own included, and ``n_links`` counts the other rows that link to it.
+    Without ``count_links`` that column is left out, and the same groups take fewer comparisons.
 
     A text that is null or has no word has no shingles and links to nothing; a long one is used
     whole. Similarity equal to the threshold links. Repeated rows link like any other copies, and an
@@ -288,9 +321,10 @@ def jaccard_components(docs: DataFrame, similarity: Similarity = Similarity()) -
     """
     docs = docs.selectExpr("bigint(doc_id)", "text")
     screened = materialize(_screen(docs, similarity), "screen").read()
-    groups = _groups(docs, materialize(_distinct_sets(screened, similarity.percent), "sets"), similarity)
+    groups = _groups(docs, materialize(_distinct_sets(screened, similarity.percent), "sets"), similarity, count_links)
+    links = ["coalesce(n_links, 0) AS n_links"] if count_links else []
     return skew_join(screened.where("n_shingles IS NOT NULL"), groups, ["set_hash", "set_check"], "left").selectExpr(
-        "doc_id", "n_shingles", "coalesce(component_id, doc_id) AS component_id", "coalesce(n_links, 0) AS n_links"
+        "doc_id", "n_shingles", "coalesce(component_id, doc_id) AS component_id", *links
     )
 
 
@@ -301,7 +335,7 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     same group, as repeated rows do, one row stays for each of their texts.
     """
     per_id = (
-        jaccard_components(docs, similarity)
+        jaccard_components(docs, similarity, count_links=False)
         .groupBy("doc_id")
         .agg(F.expr("count_if(doc_id <=> component_id) AS leaders"))
         .where("leaders <> 1")

@@ -9,6 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from fundmill.files import segment
+from fundmill.llm import near_duplicates
 from fundmill.llm.near_duplicates import Similarity, _posting_buckets, drop_near_duplicates, jaccard_components
 from fundmill.llm.set_join import Sets, SkippingJoin
 from tests.comparing import values
@@ -57,6 +58,20 @@ def test_result_is_the_same_with_lists_cut_into_parts_and_nothing_broadcast(fram
     assert values(found) == by_brute_force(corpus, percent=60)
 
 
+@pytest.mark.parametrize("count_links", [True, False])
+def test_result_is_the_same_when_families_are_settled_by_their_cores(frame, corpus, count_links):
+    found = jaccard_components(frame(DOCS, corpus), Similarity(part_elements=3000, large_family=2), count_links)
+    assert values(found) == [row[: 3 + count_links] for row in by_brute_force(corpus)]
+
+
+def test_variants_of_one_template_are_linked_and_counted_without_forming_their_pairs(frame, monkeypatch):
+    template, compared, cells = " ".join(prose(random.Random(2), 60)), [], near_duplicates._cells
+    monkeypatch.setattr(near_duplicates, "_cells", lambda *given: compared.append(cells(*given)) or compared[-1])
+    found = jaccard_components(frame(DOCS, [(number, f"{template} visitor {number}") for number in range(5000)]))
+    assert values(found) == [(number, 58, 0, 4999) for number in range(5000)]
+    assert compared[0].isEmpty()
+
+
 def test_ties_null_ids_and_repeated_rows(frame):
     seven, eight, nine = (" ".join("abcdefghi"[:length]) for length in (7, 8, 9))
     rows = [(1, seven), (2, eight), (3, "x " + nine), (4, "same"), (4, "same"), (None, "same"), (5, "p"), (5, "q")]
