@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from fundmill.files.scratch import materialize
 from fundmill.llm.batches import map_rows
 from fundmill.llm.corpus import read_table
-from fundmill.llm.words import LooseWords, Words, run_starts, segment_hashes, window_hashes
+from fundmill.llm.words import LooseWords, Words, ranges, run_starts, segment_hashes, window_hashes
 from fundmill.operators.joins import skew_join
 
 _UNIT_ENDS = {"paragraph": re.compile(r"\n[^\S\n]*\n"), "line": re.compile("\n"), "sentence": re.compile("[\n.!?。！？]")}
@@ -49,6 +49,8 @@ def unit_starts(text: str, words: Words, unit: str) -> np.ndarray:
         # A passage need not begin or end where a sentence does, so long sentences are cut again.
         lengths = np.diff(opens.nonzero()[0])
         opens[:-1] |= (lengths > _LONG_SENTENCE).repeat(lengths) & _landmarks(words.hashes)
+        # A word that is said over and over has no landmarks, so what is still long is cut by count.
+        opens[:-1] |= ranges(0, np.diff(opens.nonzero()[0])) % _LONG_SENTENCE == 0
     return opens[:-1].nonzero()[0]
 
 

@@ -45,6 +45,12 @@ def test_passages_inside_lines_are_removed_and_stock_phrases_are_not(frame):
     assert all(removed[number] is None and 25 <= removed[100 + number] <= 51 for number in range(60))
 
 
+def test_a_passage_that_says_one_word_over_and_over_is_removed(frame):
+    rows = [(1, "first " + "echo " * 30 + "end"), (2, "the second " + "echo " * 51 + "text"), (3, "echo " * 20)]
+    removed = dict(values(remove_repeats(frame(DOCS, rows)), "doc_id", "array_max(removed.n_words)"))
+    assert removed[1] is None and 36 <= removed[2] <= 51 and removed[3] is None
+
+
 def test_odd_rows(frame):
     rows = [*enumerate(ODD_TEXTS), (20, "tie\ntie"), (20, "tie\ntie"), (None, "tie\nmine")]
     docs = with_clashing_columns(frame(DOCS, rows), "row", "rank", "removed")
