@@ -15,7 +15,7 @@ from fundmill.plans.silver import PORTFOLIO, TRANSACTION
 from fundmill.sources.raw import RawSource
 from fundmill.streaming.conform import parent_reader
 from fundmill.warehouse.follow import MICRO_BATCH_BYTES, follow
-from fundmill.warehouse.merge import DELIVERED_LATER, DELIVERY, LAST_SEEN, near_keys, overwrite_keys, upsert
+from fundmill.warehouse.merge import DELIVERED_LATER, DELIVERY, LAST_SEEN, near_keys, overwrite_keys, possible_homes, upsert
 from fundmill.warehouse.store import Change, Warehouse
 
 PORTFOLIO_TOTALS = "gold.portfolio_daily_totals"
@@ -73,7 +73,8 @@ def update_totals(warehouse: Warehouse, valid: DataFrame) -> None:
             change.append(PORTFOLIO_TOTALS, deltas)
             return
         deltas = materialize(deltas, "deltas")
-        stored = near_keys(warehouse.read(PORTFOLIO_TOTALS), deltas, _GROUP)
+        months = possible_homes(PORTFOLIO_TOTALS, deltas, _GROUP)
+        stored = near_keys(warehouse.read(PORTFOLIO_TOTALS, months), deltas, _GROUP)
         totals = (
             deltas.read()
             .alias("delta")

@@ -1,5 +1,7 @@
 """How the large tables are partitioned, and what their companion tables are called."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from fundmill.files.segment import PART
@@ -23,6 +25,11 @@ def partition_of(table: str) -> str | None:
     return None if table.startswith(waiting_for("")) else _PARTITIONS.get(table.rpartition(".")[2])
 
 
+def keys_tell_partition(table: str, keys: Sequence[str]) -> bool:
+    """Whether a row's partition follows from its key, as the month of a price does from the price's date."""
+    return partition_of(table) in (*keys, *map(month_of, keys))
+
+
 def partitioned(rows: DataFrame, partition: str | None) -> DataFrame:
     """Rows ready to be written by that partition: a small one is gathered in one task, a large one is split."""
     return rows.selectExpr("*", f"{partition} AS {PART}").hint("rebalance", PART) if partition else rows

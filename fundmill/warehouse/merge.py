@@ -13,7 +13,7 @@ from fundmill.files.scratch import materialize
 from fundmill.files.segment import Segment, write_routed, write_segment
 from fundmill.functions.sql import aliased, literal
 from fundmill.operators.sets import union_all
-from fundmill.warehouse.layout import partition_of, partitioned
+from fundmill.warehouse.layout import keys_tell_partition, partition_of, partitioned
 from fundmill.warehouse.store import Change, Warehouse
 
 # The latest accepted delivery of a key. Unlike the row's lineage, it also moves when nothing changed.
@@ -57,14 +57,14 @@ def upsert(
 
     ``rows`` has at most one row per key. ``update_when`` compares the offered row ``new`` with the
     stored row ``old``. An update leaves the ``preserve`` columns and the ``surrogate`` key alone. If
-    the keys are known to lie ``within`` some partitions, no others are searched.
+    the keys tell their partitions, or are known to lie ``within`` some, no others are searched.
     """
     warehouse, offered = change.warehouse, rows.read()
     if not warehouse.has(table) or not rows.row_count:
         inserted = append(change, table, rows, surrogate)
         return Merged(inserted, replace(inserted, row_count=0), offered.selectExpr(*keys, "'INSERT' AS action"))
 
-    stored = near_keys(_with_homes(warehouse, table, within), rows, keys)
+    stored = near_keys(_with_homes(warehouse, table, within or possible_homes(table, rows, keys)), rows, keys)
     same_key = " AND ".join(f"new.{key} = old.{key}" for key in keys)
     pairs = offered.alias("new").join(stored.alias("old"), F.expr(same_key), "left")
     is_new = "old._home IS NULL"
@@ -96,7 +96,7 @@ def remove_keys(
     """Take the rows with any of these keys out of a table, rewriting only the partitions that have some."""
     warehouse = change.warehouse
     if doomed.row_count and warehouse.has(table) and any(map(warehouse.folders, warehouse.places(table))):
-        stored = near_keys(_with_homes(warehouse, table, within), doomed, keys)
+        stored = near_keys(_with_homes(warehouse, table, within or possible_homes(table, doomed, keys)), doomed, keys)
         for place, partitions in _by_place(stored.selectExpr("collect_set(_home)").first()[0]).items():
             change.rewrite(place, partitions, lambda old: _without(old, doomed, keys))
 
@@ -130,7 +130,8 @@ def missing_rows(
     """
     if not warehouse.has(table) or (isinstance(rows, Segment) and not rows.row_count):
         return rows
-    offered, stored = as_frame(rows), near_keys(warehouse.read_with_archive(table), rows, keys).selectExpr(*keys)
+    searched = warehouse.read_with_archive(table, possible_homes(table, rows, keys))
+    offered, stored = as_frame(rows), near_keys(searched, rows, keys).selectExpr(*keys)
     if isinstance(rows, Segment):
         missing = offered.join(stored, list(keys), "left_anti")
     else:
@@ -163,6 +164,13 @@ def near_keys(
     return stored
 
 
+def possible_homes(table: str, rows: DataFrame | Segment, keys: Sequence[str]) -> set[str] | None:
+    """The only partitions of a table that can hold the keys of written rows, or None if any can."""
+    if not isinstance(rows, Segment) or not keys_tell_partition(table, keys):
+        return None
+    return set(rows.parts or rows.read().selectExpr(f"collect_set({partition_of(table)})").first()[0])
+
+
 def as_frame(rows: DataFrame | Segment) -> DataFrame:
     """Rows that may or may not have been written."""
     return rows.read() if isinstance(rows, Segment) else rows

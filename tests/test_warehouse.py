@@ -1,4 +1,5 @@
 from datetime import date
+from pathlib import Path
 
 import pytest
 from py4j.protocol import Py4JJavaError
@@ -49,6 +50,27 @@ def test_rows_appended_meanwhile_survive_an_overwrite(spark, warehouse, frame):
     assert values(warehouse.read(TABLE)) == [(1, 1), (2, 0)]
 
 
+def test_keys_that_tell_their_month_are_searched_in_no_other(warehouse, frame):
+    table, keys, ddl = "silver.ws_online_pricing", ["k", "price_date"], "k INT, price_date DATE, _row_hash INT"
+    january, february, march = (date(2025, month, 1) for month in (1, 2, 3))
+    warehouse.replace(table, frame(ddl, [(1, january, 0), (1, february, 0), (2, february, 0)]))
+    # Damaged on purpose, so that any job which opens January fails.
+    for file in Path(*warehouse.folders(table, ["2025-01"])).glob("*.parquet"):
+        file.write_bytes(b"made-up damage")
+
+    def written(*rows):
+        return write_segment(frame(ddl, rows), warehouse.new_folder(table))
+
+    with warehouse.change() as change:
+        upsert(change, table, written((1, february, 1), (1, march, 1)), keys)
+    with warehouse.change() as change:
+        overwrite_keys(change, table, written((2, february, 2)), keys)
+    with warehouse.change() as change:
+        append_missing(change, table, written((1, march, 3), (2, march, 3)), keys)
+    stored = warehouse.read(table, ["2025-02", "2025-03"])
+    assert values(stored) == [(1, february, 1), (1, march, 1), (2, february, 2), (2, march, 3)]
+
+
 def test_an_update_replaces_only_its_months_and_a_period_opens_only_its_own(warehouse, frame):
     table, ddl = "gold.position_fact", "k INT, as_of_date DATE, _row_hash INT"
     warehouse.replace(table, frame(ddl, [(key, date(2025, 1 + key // 2, 1), 0) for key in range(6)]))
