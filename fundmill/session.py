@@ -18,6 +18,10 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Compared with the measured size of a finished shuffle, never with an estimate.
     "spark.sql.adaptive.autoBroadcastJoinThreshold": "64m",
+    # Writing a file per month takes long even for few bytes, so a small result is still shared among tasks.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    # The month folders of ten years are listed without starting a job for it.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "128",
     # Accepted and rejected rows leave a task side by side, without being sorted apart first.
     "spark.sql.maxConcurrentOutputFileWriters": "4",
     # One full load compiles several hundred classes; the default cache holds 100.
