@@ -5,7 +5,8 @@ spacing and punctuation. Digests are grouped over the whole corpus, the earliest
 stays, and the others are cut out of their texts, whose original offsets are reported.
 
 Lines and paragraphs miss a passage that was pasted into the middle of a line, so by default a line
-is cut further, into sentences.
+is cut further, into sentences. Those count only in long runs, whereas a whole line or paragraph is
+a repeat at any length, so both can be looked for in one pass.
 """
 
 import re
@@ -25,7 +26,8 @@ _UNIT_ENDS = {"paragraph": re.compile(r"\n[^\S\n]*\n"), "line": re.compile("\n")
 _LONG_SENTENCE = 12
 _LANDMARK_REACH = 3
 _ROW_TYPE = "struct<doc_id: long, content: long>"
-_SPANS_TYPE = "array<struct<start: int, end: int, n_words: long>>"
+_SPANS_TYPE = "array<struct<start: int, end: int, n_words: long, kind: string>>"
+_KINDS = ("line", "paragraph", "passage")
 
 
 def _landmarks(words: np.ndarray) -> np.ndarray:
@@ -54,10 +56,35 @@ def unit_starts(text: str, words: Words, unit: str) -> np.ndarray:
     return opens[:-1].nonzero()[0]
 
 
-def _units(ranked: DataFrame, unit: str) -> DataFrame:
+def _stretches(text: str, words: Words, kind: str) -> np.ndarray:
+    """A row per line or paragraph that has words: start and end in code points, the same in words, and the kind."""
+    edges = np.array([0, *(end.end() for end in _UNIT_ENDS[kind].finditer(text)), len(text)])
+    firsts = words.starts.searchsorted(edges)
+    kinds = np.full(len(edges) - 1, _KINDS.index(kind))
+    return np.array([edges[:-1], edges[1:], firsts[:-1], firsts[1:], kinds]).T[firsts[:-1] < firsts[1:]]
+
+
+def _blocks(text: str, words: Words) -> tuple[np.ndarray, np.ndarray]:
+    """The stretches of all lines and paragraphs in the order of the text, and their digests.
+
+    A line that is a paragraph by itself is listed once, and takes the blank line after it along.
+    """
+    lines, paragraphs = _stretches(text, words, "line"), _stretches(text, words, "paragraph")
+    openers = lines[:, 2].searchsorted(paragraphs[:, 2])
+    alone = lines[openers, 3] == paragraphs[:, 3]
+    lines[openers[alone], :2] = paragraphs[alone, :2]
+    blocks = np.concatenate([lines, paragraphs])
+    digests = segment_hashes(np.concatenate([words.hashes, words.hashes]), blocks[:, 3] - blocks[:, 2])
+    listed = np.concatenate([np.ones(len(lines), bool), ~alone]).nonzero()[0]
+    listed = listed[blocks[listed, 0].argsort(kind="stable")]
+    # Inverted, so that a whole line never equals a unit that is only part of another line.
+    return blocks[listed], ~digests[listed]
+
+
+def _units(ranked: DataFrame, unit: str, whole_lines: bool) -> DataFrame:
     """Per row that has words, its units as parallel arrays, and the places of the ``echoes`` of its own earlier ones.
 
-    A unit reaches up to the next one's first word.
+    A unit reaches up to the next one's first word. The digests of the ``blocks`` follow those of the units.
     """
 
     def cut(rows: Iterable[tuple]) -> Iterator[tuple]:
@@ -69,17 +96,34 @@ def _units(ranked: DataFrame, unit: str) -> DataFrame:
                 lengths = np.diff(firsts, append=len(words.hashes))
                 offsets = np.concatenate([[0], words.starts[firsts[1:]], [len(text)]])
                 digests = segment_hashes(words.hashes, lengths)
+                blocks = np.empty(0)
+                if whole_lines:
+                    blocks, block_digests = _blocks(text, words)
+                    digests = np.concatenate([digests, block_digests])
                 order = digests.argsort(kind="stable")
                 echoes = order[~run_starts(digests[order])]
-                yield row, row_rank, digests, *(array.astype(np.int32) for array in (lengths, offsets, echoes))
+                numbers = (lengths, offsets, blocks.ravel(), echoes)
+                yield row, row_rank, digests, *(array.astype(np.int32) for array in numbers)
 
-    arrays = "digests array<long>, lengths array<int>, offsets array<int>, echoes array<int>"
+    arrays = "digests array<long>, lengths array<int>, offsets array<int>, blocks array<int>, echoes array<int>"
     units = map_rows(ranked, cut, f"row {_ROW_TYPE}, rank long, {arrays}")
     return units.selectExpr("monotonically_increasing_id() AS number", "*")
 
 
+def _merged(stretches: list[list[int]]) -> list[tuple]:
+    """Stretches as spans in order. Those that overlap become one, of the last of their kinds in ``_KINDS``."""
+    spans = []
+    for start, end, first_word, end_word, kind in sorted(stretches):
+        if spans and start < spans[-1][1]:
+            start, other_end, other_first_word, other_end_word, other_kind = spans.pop()
+            first_word, end_word = min(first_word, other_first_word), max(end_word, other_end_word)
+            end, kind = max(end, other_end), max(kind, other_kind)
+        spans.append((start, end, first_word, end_word, kind))
+    return [(start, end, end_word - first_word, _KINDS[kind]) for start, end, first_word, end_word, kind in spans]
+
+
 def _removals(units: DataFrame, min_words: int) -> DataFrame:
-    """Per ``row`` that loses text: the runs of adjacent units that all occurred earlier, as ``removed``."""
+    """Per ``row`` that loses text: the blocks and the long runs of units that occurred earlier, as ``removed``."""
     occurrences = units.selectExpr("number", "rank", "posexplode(digests) AS (place, digest)")
     repeated = (
         occurrences.groupBy("digest")
@@ -93,18 +137,22 @@ def _removals(units: DataFrame, min_words: int) -> DataFrame:
         .agg(F.expr("collect_list(place) AS copies"))
     )
 
-    def long_runs(rows: Iterable[tuple]) -> Iterator[tuple]:
-        for row, lengths, offsets, places in rows:
+    def spans(rows: Iterable[tuple]) -> Iterator[tuple]:
+        for row, lengths, offsets, blocks, places in rows:
+            of_unit = places < len(lengths)
             is_repeat = np.zeros(len(lengths) + 2, bool)
-            is_repeat[places + 1] = True
+            is_repeat[places[of_unit] + 1] = True
             bounds = (is_repeat[1:] != is_repeat[:-1]).nonzero()[0].reshape(-1, 2)
-            words = np.diff(np.append(0, lengths.cumsum())[bounds])
-            if len(spans := np.hstack([offsets[bounds], words])[words[:, 0] >= min_words]):
-                yield row, list(map(tuple, spans.tolist()))
+            words = np.append(0, lengths.cumsum())[bounds]
+            runs = np.hstack([offsets[bounds], words])[words[:, 1] - words[:, 0] >= min_words]
+            stretches = [[*run, _KINDS.index("passage")] for run in runs.tolist()]
+            stretches += blocks.reshape(-1, 5)[places[~of_unit] - len(lengths)].tolist()
+            if stretches:
+                yield row, _merged(stretches)
 
     places = "concat(echoes, coalesce(copies, array())) AS places"
-    repeats = units.join(copied, "number", "left").selectExpr("row", "lengths", "offsets", places)
-    removals = map_rows(repeats.where("size(places) > 0"), long_runs, f"row {_ROW_TYPE}, removed {_SPANS_TYPE}")
+    repeats = units.join(copied, "number", "left").selectExpr("row", "lengths", "offsets", "blocks", places)
+    removals = map_rows(repeats.where("size(places) > 0"), spans, f"row {_ROW_TYPE}, removed {_SPANS_TYPE}")
     return removals.distinct()
 
 
@@ -116,14 +164,19 @@ def _cut_out(rows: Iterable[tuple]) -> Iterator[tuple]:
         yield doc_id, text, removed or []
 
 
-def remove_repeats(docs: DataFrame, unit: str = "sentence", min_words: int = 25, rank: str = "doc_id") -> DataFrame:
+def remove_repeats(
+    docs: DataFrame, unit: str = "sentence", min_words: int = 25, rank: str = "doc_id", whole_lines: bool = False
+) -> DataFrame:
     """For every row: ``doc_id``, its ``text`` without what occurred earlier, and the spans ``removed``.
 
     ``unit`` is "paragraph", "line" or "sentence". Occurrences are ordered by the integer expression
     ``rank``, null last, and then by position. Adjacent repeated units are removed if together they
     have ``min_words`` words: 1 removes every repeat, while the default spares stock phrases and still
-    finds a passage of 50 words whose first and last sentence differ between its copies. A span has
-    ``start`` and exclusive ``end`` in code points of the original text, and ``n_words``.
+    finds a passage of 50 words whose first and last sentence differ between its copies. With
+    ``whole_lines``, a line or paragraph that has the words of an earlier one goes too, however short.
+
+    A span has ``start`` and exclusive ``end`` in code points of the original text, ``n_words`` and a
+    ``kind``: "passage" if it holds a run of ``min_words``, else "line" or "paragraph". Spans never overlap.
 
     A text that is null or has no word stays as it is, and a long one is used whole. Rows that tie for
     the earliest rank, as repeated rows do, all keep their occurrence. Other columns are ignored, and
@@ -136,17 +189,17 @@ def remove_repeats(docs: DataFrame, unit: str = "sentence", min_words: int = 25,
         f"coalesce(bigint({rank}), {2**63 - 1}) AS rank",
         "text",
     )
-    units = materialize(_units(ranked, unit), "units").read()
+    units = materialize(_units(ranked, unit, whole_lines), "units").read()
     removals = materialize(_removals(units, min_words), "removals", spans="avg(size(removed))")
-    side = removals.join_side(row_bytes=64 + 48 * (removals.metrics["spans"] or 0))
+    side = removals.join_side(row_bytes=64 + 72 * (removals.metrics["spans"] or 0))
     texts = skew_join(ranked, side, "row", "left")
     ddl = f"doc_id long, text string, removed {_SPANS_TYPE}"
     return map_rows(texts.select("row.doc_id", "text", "removed"), _cut_out, ddl)
 
 
 def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document without the passages that an earlier one holds, and how much it lost."""
-    return remove_repeats(read_table(spark, data_dir, "documents")).selectExpr(
+    """Every document without the lines, paragraphs and passages that occurred earlier, and how much it lost."""
+    return remove_repeats(read_table(spark, data_dir, "documents"), whole_lines=True).selectExpr(
         "doc_id",
         "aggregate(removed, 0L, (words, span) -> words + span.n_words) AS n_removed_words",
         "aggregate(removed, 0L, (chars, span) -> chars + span.end - span.start) AS n_removed_chars",

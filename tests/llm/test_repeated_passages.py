@@ -4,7 +4,7 @@ import re
 import pytest
 
 from fundmill.files import segment
-from fundmill.llm.repeated_passages import remove_repeats
+from fundmill.llm.repeated_passages import documents_without_repeats, remove_repeats
 from tests.comparing import values
 from tests.llm.texts import DOCS, ODD_TEXTS, prose, with_clashing_columns
 
@@ -51,6 +51,28 @@ def test_a_passage_that_says_one_word_over_and_over_is_removed(frame):
     assert removed[1] is None and 36 <= removed[2] <= 51 and removed[3] is None
 
 
+def test_documents_lose_repeated_lines_and_paragraphs_of_any_length(spark, frame, tmp_path):
+    words = prose(random.Random(12), 30)
+    first, second, third = (" ".join(words[at : at + 10]) + "." for at in (0, 10, 20))
+    original = f"Hello. {first} {second} {third} Thanks.\nAll rights reserved.\n\nwrapped in\ntwo ways"
+    cases = [
+        (original, original, []),
+        ("Mine\n# ALL rights  reserved\n- item\nmine!\n\nEnd", "Mine\n- item\n\nEnd", ["line", "line"]),
+        ("wrapped\nin two ways\n\nOther", "Other", ["paragraph"]),
+        (f"Look. {first} {second}\n{third} Bye.\nEnd", "Look. Bye.\n", ["passage", "line"]),
+        ("Thanks.\nWe say. All rights reserved.", "Thanks.\nWe say. All rights reserved.", []),
+        ("Short\n\nnote", "Short\n\nnote", []),
+        ("Short\n\nnote", "", ["line", "line"]),
+        (original, "", ["passage"]),
+    ]
+    frame(DOCS, enumerate(case[0] for case in cases)).write.parquet(str(tmp_path / "documents.parquet"))
+    found = documents_without_repeats(spark, str(tmp_path))
+    assert values(found, "doc_id", "text", "removed.kind", "n_removed_chars", "n_removed_words") == [
+        (number, kept, kinds, len(text) - len(kept), len(re.findall(r"\w+", text)) - len(re.findall(r"\w+", kept)))
+        for number, (text, kept, kinds) in enumerate(cases)
+    ]
+
+
 def test_odd_rows(frame):
     rows = [*enumerate(ODD_TEXTS), (20, "tie\ntie"), (20, "tie\ntie"), (None, "tie\nmine")]
     docs = with_clashing_columns(frame(DOCS, rows), "row", "rank", "removed")
