@@ -48,7 +48,9 @@ SHAPES = (
 CHARACTER_CLASSES = (
     CharacterClass("entropy_hex", string.hexdigits, 20, 3.0),
     CharacterClass("entropy_base36", string.ascii_uppercase + string.digits, 20, 3.5),
-    CharacterClass("entropy_base64", string.ascii_letters + string.digits + "+/_-", 24, 4.0),
+    CharacterClass("entropy_base36_lower", string.ascii_lowercase + string.digits, 20, 3.5),
+    # Any 20 of 24 characters that reach 4 bits reach this limit, so the short window costs no long key.
+    CharacterClass("entropy_base64", string.ascii_letters + string.digits + "+/_-", 20, 3.6),
 )
 
 # Runs that look random but are harmless. Each pattern must fit the whole run.

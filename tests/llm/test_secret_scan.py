@@ -77,9 +77,19 @@ def test_entropy_finds_unknown_keys_and_the_allow_list_spares_harmless_runs(fram
         (0, "entropy_base64", 2, 30),
         (1, "entropy_base64", 2, 1030),
         (2, "entropy_base36", 2, 22),
+        (2, "entropy_base64", 2, 22),
         (2, "entropy_hex", 2, 22),
     ]
-    assert values(find_secrets(docs, allow_list=[]).where("size(spans) > 0"), "doc_id") == [0, 1, 2, 4, 5, 7, 8]
+    assert values(find_secrets(docs, allow_list=[]).where("size(spans) > 0"), "doc_id") == list(range(9))
+
+
+@pytest.mark.parametrize("letters", [string.ascii_lowercase, string.ascii_uppercase, string.ascii_letters + "+/"])
+def test_random_keys_of_each_alphabet_are_masked_without_an_assignment(frame, letters):
+    # The keys are made up for the test.
+    chance, lengths = random.Random(9), (20, 23, 24, 32, 40)
+    rows = [(n, f"use {''.join(chance.choices(letters + string.digits, k=n))} here") for n in lengths * 200]
+    masked = Counter(values(mask_secrets(frame(DOCS, rows)).where("text = 'use [SECRET] here'"), "doc_id"))
+    assert all(masked[n] >= (180 if n < 32 else 196) for n in lengths), masked
 
 
 def test_masking_changes_only_the_secrets(frame):
