@@ -5,6 +5,9 @@ ordered by path, each is aligned with its nearest neighbour by the longest commo
 their lines, and the shared lines are deleted. Only line hashes are sorted and shuffled, in ranges
 that split even the largest host over many tasks.
 
+A neighbour that shares nearly all of a page is a copy, or else the page's article is very short. The
+lines that the host's other pages share tell which, and copies are passed over for the nearest other page.
+
 Differencing is blind in two ways, and markup covers both where a page has it. Adverts and comments
 differ from page to page: what is marked as such, or lies outside a marked article, goes as well. And
 two articles may share a paragraph: the running text of a marked article stays.
@@ -19,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundmill.files.scratch import materialize
+from fundmill.files.segment import Segment
 from fundmill.llm.batches import map_rows
 from fundmill.llm.corpus import read_table
 from fundmill.llm.html_lines import Zone, article_zone, text_lines
@@ -27,8 +31,12 @@ from fundmill.operators.joins import skew_join
 
 _DROP, _UNLESS_SHARED, _KEEP = range(3)
 _LENGTH_BITS = 31
-# A neighbour that leaves less than this share of a page's text is a copy, and shows nothing of the template.
+# A neighbour that leaves less than this share of a page's text may be a copy, which shows nothing of the template.
 _LEAST_OWN_SHARE = 0.03
+_LAYOUT_TYPE = "struct<high: long, low: int>"
+_PAGE_TYPE = f"struct<host: string, path: string, layout: {_LAYOUT_TYPE}, keys: array<long>>"
+_SHARED_DDL = f"layout {_LAYOUT_TYPE}, shared array<int>"
+_PLACE = ("page.host", "page.path", "page.layout")
 
 
 def _subsequence_lengths(left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -96,14 +104,13 @@ def _parsed(pages: DataFrame, trust_articles: bool) -> DataFrame:
 
 def _with_neighbours(parsed: DataFrame) -> DataFrame:
     """Each distinct layout as ``page``, with those ``before`` and ``after`` it in the order of host and path."""
-    place = ("page.host", "page.path", "page.layout")
     layouts = (
         parsed.where("host <> '' AND size(keys) > 0")
         .groupBy("layout")
         .agg(F.expr("min(struct(host, path, layout, keys)) AS page"))
         .select("page")
     )
-    ranged = materialize(layouts.repartitionByRange(*place).selectExpr("page", "spark_partition_id() AS home"), "urls")
+    ranged = materialize(layouts.repartitionByRange(*_PLACE).selectExpr("page", "spark_partition_id() AS home"), "urls")
     # The first and last page of each range also visit the adjacent range, so the cuts change nothing.
     guests = (
         ranged.read()
@@ -111,28 +118,136 @@ def _with_neighbours(parsed: DataFrame) -> DataFrame:
         .agg(F.expr("min(page) AS first_page"), F.expr("max(page) AS last_page"))
         .selectExpr("home", "stack(2, first_page, home - 1, last_page, home + 1) AS (page, at)")
     )
-    in_order = f"OVER (PARTITION BY at ORDER BY {', '.join(place)})"
+    in_order = f"OVER (PARTITION BY at ORDER BY {', '.join(_PLACE)})"
     return (
         ranged.read()
         .selectExpr("*", "home AS at")
         .unionByName(guests)
         .selectExpr("*", f"lag(page) {in_order} AS before", f"lead(page) {in_order} AS after")
         .where("at = home")
-        .select("page", "before", "after")
+        .select("home", "page", "before", "after")
     )
 
 
+def _lengths(page: dict) -> np.ndarray:
+    return np.array(page["keys"]) & ((1 << _LENGTH_BITS) - 1)
+
+
+def _alignments(page: dict, others: Iterable[dict | None]) -> Iterator[np.ndarray]:
+    """The positions of the lines that a page shares with each of the others of its host, nearest first."""
+    neighbours = [other for other in others if other and other["host"] == page["host"]]
+    for neighbour in sorted(neighbours, key=lambda other: -len(commonprefix([page["path"], other["path"]]))):
+        yield common_subsequence(np.array(page["keys"]), np.array(neighbour["keys"])).astype(np.int32)
+
+
+def _has_own_text(lengths: np.ndarray, shared_length: int) -> bool:
+    return bool(shared_length <= (1 - _LEAST_OWN_SHARE) * lengths.sum())
+
+
+def _shared_with_nearest(page: dict, adjacent: list[dict | None]) -> np.ndarray | None:
+    """The lines that a page shares with the nearer of the adjacent ones, or None if that may be a copy."""
+    lengths, shared = _lengths(page), next(_alignments(page, adjacent), np.empty(0, np.int32))
+    return shared if _has_own_text(lengths, lengths[shared].sum()) else None
+
+
 def _shared_lines(rows: Iterable[tuple]) -> Iterator[tuple]:
     for page, *adjacent in rows:
-        keys = np.array(page["keys"])
-        lengths = keys & ((1 << _LENGTH_BITS) - 1)
-        neighbours = [other for other in adjacent if other and other["host"] == page["host"]]
-        for neighbour in sorted(neighbours, key=lambda other: -len(commonprefix([page["path"], other["path"]]))):
-            shared = common_subsequence(keys, np.array(neighbour["keys"]))
-            if lengths[shared].sum() <= (1 - _LEAST_OWN_SHARE) * lengths.sum():
-                if len(shared):
-                    yield page["layout"], shared.astype(np.int32)
+        shared = _shared_with_nearest(page, adjacent)
+        if shared is None or len(shared):
+            yield page["layout"], shared, page["host"]
+
+
+def _run_edges(rows: Iterable[tuple]) -> Iterator[tuple]:
+    """Per layout: whether its neighbour is in doubt, whether it opens and closes a run of copies, and its proven lines.
+
+    A line is proven to be template if two adjacent pages share it that both have text of their own.
+    """
+    for home, page, *adjacent in rows:
+        lengths, edges, proven = _lengths(page), [True, True], np.zeros(len(page["keys"]), bool)
+        for side, other in enumerate(adjacent):
+            for shared in _alignments(page, [other]):
+                own = [_has_own_text(of_page, lengths[shared].sum()) for of_page in (lengths, _lengths(other))]
+                edges[side] = any(own)
+                proven[shared] |= all(own)
+        yield home, page, _shared_with_nearest(page, adjacent) is None, *edges, np.array(page["keys"])[proven]
+
+
+def _template_lines(runs: DataFrame) -> DataFrame:
+    """Per ``layout`` in doubt, the keys of its ``template``: lines proven anywhere on its host, or on all its pages.
+
+    It takes a third layout to show that what two of them share is more than a copied article.
+    """
+    lines = runs.selectExpr("page.host", "page.layout", "in_doubt", "explode(array_distinct(page.keys)) AS key")
+    sizes = runs.groupBy("page.host").agg(F.expr("count(1) AS layouts")).where("layouts > 2")
+    counts = lines.groupBy("host", "key").agg(F.expr("count(1) AS holders"))
+    everywhere = skew_join(counts.where("holders > 2"), sizes, "host", also="holders = layouts").select("host", "key")
+    template = everywhere.union(runs.selectExpr("page.host", "explode(proven)")).distinct()
+    return (
+        skew_join(lines.where("in_doubt"), template, ["host", "key"])
+        .repartition("layout")
+        .groupBy("layout")
+        .agg(F.expr("collect_list(key) AS template"))
+    )
+
+
+def _with_outer_neighbours(runs: DataFrame) -> DataFrame:
+    """Each ``page`` in doubt with the ``adjacent`` layouts, and the next ones ``beyond`` its run of copies."""
+    earlier = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    runs = runs.selectExpr("home", "page", "in_doubt", "opens", "closes")
+    closer, opener = "if(closes, page, NULL)", "if(opens, page, NULL)"
+    # A run may span many ranges. One row per range carries the pages at its ends across them.
+    carried = (
+        runs.groupBy("home")
+        .agg(F.expr(f"max({closer}) AS closer"), F.expr(f"min({opener}) AS opener"))
+        .selectExpr(
+            "home",
+            f"last(closer, true) OVER (ORDER BY home {earlier}) AS before",
+            f"last(opener, true) OVER (ORDER BY home DESC {earlier}) AS after",
+        )
+    )
+    adjacent, beyond = [], []
+    for side, edge, direction in (("before", closer, "ASC"), ("after", opener, "DESC")):
+        in_order = f"PARTITION BY home ORDER BY {', '.join(f'{part} {direction}' for part in _PLACE)}"
+        adjacent.append(f"lag(page) OVER ({in_order})")
+        beyond.append(f"coalesce(last({edge}, true) OVER ({in_order} {earlier}), {side})")
+    others = f"array({', '.join(adjacent)}) AS adjacent", f"array({', '.join(beyond)}) AS beyond"
+    return runs.join(carried, "home").selectExpr("page.layout", "page", "in_doubt", *others).where("in_doubt")
+
+
+def _shared_beyond_copies(rows: Iterable[tuple]) -> Iterator[tuple]:
+    """Per layout the lines shared with the nearest page that is no copy, or else those of its host's template."""
+    for page, adjacent, beyond, template in rows:
+        lengths, is_template = _lengths(page), np.isin(page["keys"], [] if template is None else template)
+        # Two distant pages may quote one article, so a page next to the run must have the line as well.
+        if around := [key for other in beyond if other and other["host"] == page["host"] for key in other["keys"]]:
+            is_template &= np.isin(page["keys"], around)
+        article = np.where(is_template, 0, lengths)
+        for shared in _alignments(page, adjacent + beyond):
+            # A copy shares most of what is not template, and the neighbour of a short article does not.
+            if _has_own_text(lengths, lengths[shared].sum()) or 2 * article[shared].sum() < article.sum():
                 break
+        else:
+            shared = is_template.nonzero()[0].astype(np.int32)
+        if len(shared):
+            yield page["layout"], shared
+
+
+def _differenced(parsed: DataFrame) -> Segment:
+    """Per ``layout`` that has any, the positions of its ``shared`` lines."""
+    adjacent, metrics = _with_neighbours(parsed), {"lines": "avg(size(shared))", "in_doubt": "count_if(isnull(shared))"}
+    first = map_rows(adjacent.drop("home"), _shared_lines, f"{_SHARED_DDL}, host string")
+    first = materialize(first, "shared-lines", **metrics)
+    settled = first.only(["layout", "shared"])
+    if not first.metrics["in_doubt"]:
+        return settled
+
+    hosts = first.read().where("isnull(shared)").select("host").distinct()
+    adjacent = skew_join(adjacent.selectExpr("*", "page.host"), hosts, "host").drop("host")
+    ddl = f"home int, page {_PAGE_TYPE}, in_doubt boolean, opens boolean, closes boolean, proven array<long>"
+    runs = materialize(map_rows(adjacent, _run_edges, ddl), "copy-runs").read()
+    doubted = skew_join(_with_outer_neighbours(runs), _template_lines(runs), "layout", "left")
+    second = map_rows(doubted.select("page", "adjacent", "beyond", "template"), _shared_beyond_copies, _SHARED_DDL)
+    return materialize(settled.read().where("isnotnull(shared)").union(second), "shared-lines", **metrics)
 
 
 def _assembled(rows: Iterable[tuple]) -> Iterator[tuple]:
@@ -153,12 +268,12 @@ def extract_main_text(pages: DataFrame, trust_articles: bool = True) -> DataFram
 
     Null or empty HTML gives empty text, and long HTML is read whole. Of two equally near neighbours
     the earlier is taken. Copies and repeated rows are not differenced against each other. A page that
-    has no host, or is alone on it, is judged by its markup. A null id is passed on, other columns are
-    ignored, and an empty table gives no rows.
+    has no host, or is alone on it, is judged by its markup. What all of a host's three or more
+    different pages share counts as template, even if they are near copies. A null id is passed on,
+    other columns are ignored, and an empty table gives no rows.
     """
     parsed = materialize(_parsed(pages, trust_articles), "lines").read()
-    shared = map_rows(_with_neighbours(parsed), _shared_lines, "layout struct<high: long, low: int>, shared array<int>")
-    shared = materialize(shared, "shared-lines", lines="avg(size(shared))")
+    shared = _differenced(parsed)
     joined = skew_join(parsed, shared.join_side(row_bytes=64 + 4 * (shared.metrics["lines"] or 0)), "layout", "left")
     ddl = "page_id long, url string, text string, n_chars long, n_shared_lines long"
     return map_rows(joined.select("page_id", "url", "lines", "fates", "shared"), _assembled, ddl)

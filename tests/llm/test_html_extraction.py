@@ -70,6 +70,29 @@ def test_lines_shared_with_the_nearest_page_are_deleted_across_ranges(spark, fra
         spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
 
 
+def test_a_run_of_near_copies_is_differenced_against_the_pages_beyond_it(spark, frame):
+    story = " ".join(["A long story."] * 100)
+    pages = [("a", ["Other news"]), *((f"m/{n:02}", ["Our desk", story, f"Visit {n}"]) for n in range(40))]
+    pages += [("m/z", ["Our desk", "More news"]), ("x/1", [story, "One view" * 20]), ("x/2", [story, "Another" * 20])]
+    rows = [(n, f"http://a.test/{path}", unmarked_page(*lines)) for n, (path, lines) in enumerate(pages)]
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        found = values(extract_main_text(frame(PAGES, rows)), "page_id", "text")
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert found[1:41] == [(n + 1, f"{story} Visit {n}") for n in range(40)]
+
+
+def test_short_articles_are_told_from_copies_by_the_other_pages_of_the_host(frame):
+    terms, notes = " ".join(["Terms apply."] * 100), [f"Note {number}" for number in range(3)]
+    hosts = {"brief": notes, "mixed": [*notes, "Long" * 50, "Longer" * 50], "pair": notes[:2]}
+    pages = {f"http://{host}.test/{n}": text for host, texts in hosts.items() for n, text in enumerate(texts)}
+    rows = [(0, url, unmarked_page(text, terms)) for url, text in pages.items()] + [(0, "http://mixed.test/z", "Gone")]
+    whole = {url: f"The Gazette Sign in {text} {terms} Since 1901" for url, text in pages.items() if "pair" in url}
+    expected = pages | whole | {"http://mixed.test/z": "Gone"}
+    assert dict(values(extract_main_text(frame(PAGES, rows)), "url", "text")) == expected
+
+
 def test_articles_keep_their_shared_paragraphs_unless_they_are_not_trusted(frame):
     def page(number):
         return f"<div>Menu {number}</div><article><h1>No. {number}</h1><div>Print</div><p>Quoted twice</article>"
