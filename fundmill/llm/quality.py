@@ -8,6 +8,7 @@ by adding. So a large source is reduced before the shuffle, a small one borrows
 language or of the corpus without another scan, and every run gives the same verdicts.
 """
 
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,19 +28,21 @@ _GROUP = "named_struct('lang', lang, 'source', source)"
 # Each bucket of a sketch ends this many times higher than the one before. Smaller values share the lowest.
 _BUCKET_GROWTH = 1.005
 _LEAST_VALUE = 1e-6
+_ZERO_BUCKET = math.ceil(math.log(_LEAST_VALUE, _BUCKET_GROWTH))
 
 
 @dataclass(frozen=True)
 class Signal:
     """A ratio that is suspect when high and, if ``two_sided``, also when low.
 
-    ``least_spread`` stands in for the interquartile range where that is smaller, so that a group in
-    which most documents score 0 does not reject every other value.
+    Quartiles that are equal, or of which one is 0, say little of the spread, so the group's tail is
+    read instead. That tail may be the very junk to reject, and so counts for ``fallback_spread`` at
+    most. The same value serves where there is no tail, or the whole corpus is too small to learn from.
     """
 
     name: str
     value: str
-    least_spread: float
+    fallback_spread: float
     two_sided: bool = False
 
 
@@ -55,8 +58,8 @@ SIGNALS = (
 class QualityRules:
     """The base rule, and how limits are learned from the documents that pass it.
 
-    A limit lies ``fence`` interquartile ranges beyond a quartile. A group needs ``min_group_size``
-    documents to have limits of its own.
+    A limit lies ``fence`` spreads beyond a quartile: interquartile ranges, or what :class:`Signal` puts
+    in their place. A group needs ``min_group_size`` documents to have limits of its own.
     """
 
     min_words: int = 50
@@ -131,10 +134,17 @@ def learn_limits(sketches: DataFrame, rules: QualityRules = QualityRules()) -> D
     """The ``limits`` of each ``lang`` and ``source``. The sketches of several crawls may be stacked."""
     totals, fences = [f"sum(documents) / {len(rules.signals)} AS size"], []
     for signal in rules.signals:
-        of_signal = f"FILTER (WHERE signal = '{signal.name}')"
-        totals.append(f"percentile(bucket, array(0.25D, 0.75D), documents) {of_signal} AS {signal.name}")
-        low, high = (f"power({_BUCKET_GROWTH}D, {signal.name}[{quartile}] - 0.5D)" for quartile in (0, 1))
-        reach = f"{rules.fence}D * greatest({high} - {low}, {signal.least_spread}D)"
+        name, fallback = signal.name, f"{signal.fallback_spread}D"
+        of_signal = f"FILTER (WHERE signal = '{name}')"
+        totals.append(f"percentile(bucket, array(0.25D, 0.75D, 0.975D), documents) {of_signal} AS {name}")
+        totals.append(f"percentile(nullif(bucket, {_ZERO_BUCKET}), 0.5D, documents) {of_signal} AS {name}_above_zero")
+        buckets = (f"{name}[0]", f"{name}[1]", f"{name}[2]", f"{name}_above_zero")
+        low, high, far, usual = (f"power({_BUCKET_GROWTH}D, {bucket} - 0.5D)" for bucket in buckets)
+        # The median of the scores above 0 shows the tail even where too few have one to reach the far quantile.
+        tail = f"least(nullif(greatest({far}, {usual}) - {low}, 0D), {fallback})"
+        stand_in = f"""CASE WHEN size < {rules.min_group_size} THEN {fallback}
+            WHEN {name}[0] IN ({name}[1], {_ZERO_BUCKET}) THEN {tail} END"""
+        reach = f"{rules.fence}D * greatest({high} - {low}, {stand_in})"
         least = f"{low} - {reach}" if signal.two_sided else "0D"
         fences.append(f"struct({least} AS low, {high} + {reach} AS high) AS {signal.name}")
 

@@ -79,6 +79,22 @@ def test_sketches_of_two_crawls_merge_to_the_quartiles_of_both(frame):
     assert quartiles == pytest.approx(np.quantile(numbers, [0.25, 0.75]), rel=0.005)
 
 
+def test_limits_come_from_the_group_even_if_its_quartiles_are_close_or_0(frame):
+    scores = {
+        "clean": [0.0] * 200,
+        "junk in the tail": [0.0] * 180 + [3.0] * 20,
+        "loose": [0.0] * 180 + [0.1] * 20,
+        "narrow": [0.1, 0.12] * 100,
+        "rare": [0.0] * 197 + [0.04] * 3,
+        "tight": [0.0] * 180 + [0.02] * 19 + [1 / 3],
+    }
+    measured = frame("source string, x double", [(source, x) for source, xs in scores.items() for x in xs])
+    rules = QualityRules(signals=(Signal("ratio", "x", 0.12),))
+    sketches = signal_sketches(measured.selectExpr("*", "'xx' lang", "false base_failed"), rules)
+    limits = [limit for _, limit in values(learn_limits(sketches, rules), "source", "limits.ratio.high")]
+    assert limits == pytest.approx([0.36, 0.36, 0.3, 0.18, 0.12, 0.06], rel=0.02)
+
+
 def test_filter_keeps_columns_and_tells_apart_rows_of_one_id(frame):
     good = " ".join(prose(random.Random(6), 80))
     rows = [(1, good, "xx", "a"), (1, good, "xx", "a"), (1, "short", "xx", "a"), (None, good, None, None), (None,) * 4]
