@@ -1,23 +1,29 @@
 """Graph operators on edge lists with the columns ``src`` and ``dst``."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fundmill.files.scratch import materialize
-from fundmill.operators.joins import fan_out_join, skew_join
+from fundmill.operators.joins import PAIRS_PER_CELL, fan_out_join, skew_join
 from fundmill.operators.sets import union_all
 
+_PAIRS_OF_ONE_TASK = 4 * PAIRS_PER_CELL
+
 
 def _first_hops(edges: DataFrame, starts: DataFrame | None, *more: str) -> DataFrame:
     hops = edges.selectExpr("src AS origin", "dst AS reached", "array(label) AS labels", *more)
     return hops if starts is None else skew_join(hops, starts, "origin", "left_semi")
 
 
-def _next_hops(routes: DataFrame, edges: DataFrame, condition: str, more: Sequence[str] = ()) -> DataFrame:
-    onward = edges.selectExpr("src AS reached", "dst", "label")
-    return fan_out_join(routes, onward, ["reached"], also=condition).selectExpr(
+def _next_hops(
+    routes: DataFrame, edges: DataFrame, condition: str, more: Sequence[str] = (), pairs: float = math.inf
+) -> DataFrame:
+    """The routes with one more edge. If the ``pairs`` of the two are known to be few, no key can be hot."""
+    join = skew_join if pairs <= _PAIRS_OF_ONE_TASK else fan_out_join
+    return join(routes, edges.withColumnRenamed("src", "reached"), ["reached"], also=condition).selectExpr(
         "origin", "dst AS reached", "concat(labels, array(label)) AS labels", *more
     )
 
@@ -26,15 +32,23 @@ def walks(edges: DataFrame, max_hops: int, starts: DataFrame | None = None, *, r
     """All routes of up to ``max_hops`` directed edges: ``origin``, ``reached`` and the edges' ``labels``.
 
     Routes begin at every node, or only at the ``origin`` of each row of ``starts``. Unless ``revisit``
-    is set, no route visits a node twice.
+    is set, no route visits a node twice. Every edge knows how many lead on from its end, so writing
+    the routes of one length also tells the size of the next join.
     """
-    edges = materialize(edges if revisit else edges.where("src <> dst"), "edges").read()
-    allowed = "true" if revisit else "NOT array_contains(visited, dst)"
-    by_length = [_first_hops(edges, starts, "array(src, dst) AS visited")]
+    edges = (edges if revisit else edges.where("src <> dst")).select("src", "dst", "label")
+    degrees = edges.groupBy(F.expr("src AS dst")).agg(F.expr("count(1) AS onward"))
+    pairs = "coalesce(sum(onward), 0)"
+    written = materialize(skew_join(edges, degrees, "dst", "left"), "edges", pairs=pairs)
+    edges, allowed = written.read(), "true" if revisit else "NOT array_contains(visited, dst)"
+    by_length = [_first_hops(edges, starts, "array(src, dst) AS visited", "onward")]
     for length in range(2, max_hops + 1):
-        longer = _next_hops(by_length[-1], edges, allowed, ["concat(visited, array(dst)) AS visited"])
-        by_length.append(longer if length == max_hops else materialize(longer, "routes").read())
-    return union_all(by_length).drop("visited")
+        more = ["concat(visited, array(dst)) AS visited", "onward"]
+        unfinished = by_length[-1].where("onward > 0").drop("onward")
+        longer = _next_hops(unfinished, edges, allowed, more, written.metrics["pairs"])
+        if length < max_hops:
+            written = materialize(longer, "routes", pairs=pairs)
+        by_length.append(written.read() if length < max_hops else longer)
+    return union_all(by_length).drop("visited", "onward")
 
 
 def shortest_routes(edges: DataFrame, max_hops: int, starts: DataFrame | None = None) -> DataFrame:
