@@ -61,8 +61,8 @@ def raw_retention_sweep(
 ) -> DataFrame:
     """Split the raw tables by age into live and archived rows, and count what is kept, archived and purged.
 
-    The live table and the archive are published together. Purged rows are written nowhere, and no
-    input file is touched. Without ``policies``, those in force in the warehouse apply.
+    The live table and the archive are published together. Purged rows are written nowhere and leave the
+    archive, and no input file is touched. Without ``policies``, those in force in the warehouse apply.
     """
     raw, warehouse = RawSource(spark, raw_dir), Warehouse(spark, warehouse_dir)
     policies = policies or policies_in_force(warehouse)
@@ -71,9 +71,11 @@ def raw_retention_sweep(
         purge = _older_than(policies[table].purge_after_days, run_date)
         archive = _older_than(policies[table].archive_after_days, run_date)
         with warehouse.change() as change:
-            rows = raw.read(table)
+            rows, archived = raw.read(table), archive_of(table.bronze_name)
             aged = rows.where(f"{archive} AND NOT {purge}")
-            append_missing(change, archive_of(table.bronze_name), aged, ["_record_id"])
+            append_missing(change, archived, aged, ["_record_id"])
+            if warehouse.size(archived) and not warehouse.read(archived).where(purge).isEmpty():
+                change.rewrite(archived, [""], lambda stored: stored.where(f"NOT {purge}"))
             change.replace(table.bronze_name, rows.where(f"NOT {archive} AND NOT {purge}"))
         action = f"CASE WHEN {purge} THEN 'PURGE' WHEN {archive} THEN 'ARCHIVE' ELSE 'KEEP' END"
         return rows.selectExpr(f"{literal(table.name)} AS raw_table", f"{action} AS action", "_ingested_at")
