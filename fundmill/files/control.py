@@ -1,5 +1,6 @@
 """Small control files on whatever file system holds a warehouse."""
 
+import posixpath
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -40,6 +41,11 @@ class ControlFolder:
         """Whether the folder, or something in it, exists. Nothing is listed."""
         return self._files.exists(self._path_of(self._folder, name))
 
+    def matching(self, pattern: str) -> list[str]:
+        """The paths of what fits a pattern such as ``*/name`` within the folder."""
+        found = self._files.globStatus(self._path_of(self._folder, pattern))
+        return [status.getPath().toString() for status in found or ()]
+
     def read(self, name: str) -> str | None:
         """The text of a file, or None if there is none."""
         if not self.exists(name):
@@ -52,7 +58,8 @@ class ControlFolder:
 
     def write(self, name: str, text: str) -> None:
         """Create a file or replace its text. Object stores do that at once; elsewhere a draft is renamed."""
-        draft = f".{uuid4().hex}" if self._scheme in ("file", "hdfs", "viewfs") else name
+        draft = posixpath.join(posixpath.dirname(name), f".{uuid4().hex}")
+        draft = draft if self._scheme in ("file", "hdfs", "viewfs") else name
         stream = self._files.create(self._path_of(self._folder, draft), True)
         try:
             stream.write(text.encode())

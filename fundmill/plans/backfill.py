@@ -13,8 +13,8 @@ from fundmill.plans import silver_load
 from fundmill.plans.daily_jobs import JOB_CODES
 from fundmill.plans.load import Load
 from fundmill.plans.silver import TRANSACTION
-from fundmill.warehouse.merge import LAST_SEEN
 from fundmill.warehouse.quarantine import close_accepted
+from fundmill.warehouse.store import LAST_SEEN
 
 
 def _with_actions(table: SilverTable, prepared: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from fundmill.plans.daily_jobs import JOB_CODES
 from fundmill.plans.load import Load
 from fundmill.plans.security_assembly import IDENTIFIER_COLUMNS, MATCH_GRADE, MATCH_ORIGIN, assemble
 from fundmill.plans.silver import MARKET_SECURITY, SECURITY, SILVER_TABLES
-from fundmill.warehouse.merge import near_keys
+from fundmill.warehouse.merge import CONTENT_DIFFERS, near_keys
 from fundmill.warehouse.quarantine import close_accepted, pending_entries, quarantined_records
 from fundmill.warehouse.versions import has_unread, mark_read, take_unread
 
@@ -69,7 +69,7 @@ def rematch_securities(load: Load) -> None:
 
         market = silver_load.narrowed(load.read_silver, SECURITY, own)(MARKET_SECURITY)
         matched = silver_load.stamped(SECURITY, assemble(own.read(), market), run)
-        silver_load.store(change, run, SECURITY, materialize(matched, "matched"))
+        silver_load.store(change, run, SECURITY, materialize(matched, "matched"), CONTENT_DIFFERS)
 
 
 def catch_up(load: Load) -> None:

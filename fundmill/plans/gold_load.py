@@ -17,15 +17,18 @@ from fundmill.operators.dedup import first_per_key
 from fundmill.operators.joins import skew_join
 from fundmill.operators.sets import union_all
 from fundmill.plans.gold import GoldTable
-from fundmill.warehouse.layout import partition_of, partitioned, waiting_for
+from fundmill.warehouse.layout import fixed_layout, partitioned, waiting_for
 from fundmill.warehouse.merge import (
     as_frame,
+    is_broadcast,
     missing_rows,
+    named_buckets,
     near_keys,
     remember_last_key,
     remove_keys,
     unused_key,
     upsert,
+    write_referring,
 )
 from fundmill.warehouse.runlog import Run
 from fundmill.warehouse.store import Change
@@ -41,6 +44,7 @@ def merge_gold_table(change: Change, run: Run, table: GoldTable) -> DataFrame:
     offered = take_unread(change, table.name, table.source.name).selectExpr(*aliased(columns))
     mark_read(change, table.name, *parents)
 
+    change.bucket_by(table.name, table.keys, warehouse.size(table.source.name))
     run.rows_read = 0
     if not first_load:
         due = any(has_unread(warehouse, table.name, name) for name in (table.source.name, *parents))
@@ -82,16 +86,22 @@ def _with_released(change: Change, table: GoldTable, changed: DataFrame) -> Segm
             released = near_keys(warehouse.read(waiting), members, parent.keys)
             offers.append(released.selectExpr("*", "true AS _waited"))
     latest = first_per_key(union_all(offers), table.keys, "_waited") if len(offers) > 1 else offers[0]
-    return materialize(latest.drop("_waited"), "offered")
+    references = {parent.name: parent.source.key for parent in table.parents}
+    return write_referring(warehouse, latest.drop("_waited"), references)
 
 
 def _resolve(change: Change, run: Run, table: GoldTable, offered: DataFrame | Segment) -> tuple[Segment, Segment]:
     """Write the rows as gold rows in one pass: those whose parents all have surrogate keys, and the others."""
     warehouse = change.warehouse
     rows = as_frame(offered if table.update_when else missing_rows(warehouse, table.name, offered, table.keys))
+    # A first load reads its source month by month, and a broadcast join leaves the rows where they are.
+    lie_by_month = fixed_layout(table.name) and rows is offered
     for parent in table.parents:
-        members = near_keys(warehouse.read(parent.name), offered, parent.keys)
-        rows = skew_join(rows, members.selectExpr(*parent.keys, parent.surrogate), parent.keys, "left")
+        buckets = named_buckets(offered, parent.name) if isinstance(offered, Segment) else None
+        members = warehouse.read(parent.name, buckets).selectExpr(*parent.keys, parent.surrogate)
+        lie_by_month = lie_by_month and is_broadcast(warehouse, parent.name)
+        members = members.hint("broadcast") if lie_by_month else near_keys(members, offered, parent.keys)
+        rows = skew_join(rows, members, parent.keys, "left")
 
     resolved = " AND ".join(f"{parent.surrogate} IS NOT NULL" for parent in table.parents) or "true"
     added = {
@@ -108,8 +118,9 @@ def _resolve(change: Change, run: Run, table: GoldTable, offered: DataFrame | Se
             "modified_by": literal(run.executed_by),
             "_run_id": literal(run.run_id),
         }
-    month = partition_of(table.name)
-    rows, metrics = partitioned(rows, month and f"if({resolved}, {month}, 'all')").selectExpr("*", *aliased(added)), {}
+    partition, metrics = change.partition_of(table.name), {}
+    rows = partitioned(rows, partition and f"if({resolved}, {partition}, 'all')", gather=not lie_by_month)
+    rows = rows.selectExpr("*", *aliased(added))
     if table.surrogate:
         rows = rows.selectExpr(f"{unused_key(change, table.name)} AS {table.surrogate}", "*")
         metrics["last_key"] = f"max({table.surrogate})"

@@ -11,10 +11,8 @@ from uuid import uuid4
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-from fundmill.files.scratch import materialize
 from fundmill.files.segment import Segment
-from fundmill.functions.sql import literal
-from fundmill.operators.conform import SilverTable, latest_records
+from fundmill.operators.conform import SilverTable, latest_records, records_of
 from fundmill.plans import silver_load
 from fundmill.plans.daily_jobs import JOB_CODES, Table
 from fundmill.plans.gold import GOLD_TABLES, GoldTable, Summary
@@ -22,6 +20,10 @@ from fundmill.plans.gold_load import merge_gold_table
 from fundmill.plans.position_load import update_positions
 from fundmill.plans.tables import DerivedTables
 from fundmill.sources.raw import ALL_ROWS, RawSource
+from fundmill.sources.schemas import RawTable
+from fundmill.warehouse.id_filters import index_ids, is_found_by_id
+from fundmill.warehouse.layout import fixed_layout, waiting_for
+from fundmill.warehouse.merge import named_buckets, write_referring
 from fundmill.warehouse.quarantine import close_accepted
 from fundmill.warehouse.runlog import Run, RunLog
 from fundmill.warehouse.store import Change, Warehouse
@@ -77,23 +79,32 @@ class Load:
         failed = Event()
 
         def load_after(earlier: list[Future], table: Table) -> Loaded | None:
-            wait(earlier)
-            if failed.is_set():
-                return None
             try:
-                return self._load(table, wanted[table])
+                expected_rows = self._expected_rows(table, wanted[table])
+                wait(earlier)
+                return None if failed.is_set() else self._load(table, wanted[table], expected_rows)
             except BaseException:
                 failed.set()
                 raise
 
+        def index_after(load: Future, table: Table) -> None:
+            if not load.exception() and load.result():
+                index_ids(self.warehouse, table.name)
+                index_ids(self.warehouse, waiting_for(table.name))
+
         needs = {table: [need for need in self.depends_on(table) if need in wanted] for table in wanted}
         loads: dict[Table, Future] = {}
-        with ThreadPoolExecutor(len(wanted) or 1) as pool:
+        indexes, inheriting = [], inheritable_thread_target(self.warehouse.spark)
+        with ThreadPoolExecutor(2 * len(wanted) or 1) as pool:
             for table in TopologicalSorter(needs).static_order():
                 if table.name not in finished:
                     earlier = [loads[need] for need in needs[table] if need in loads]
-                    task = inheritable_thread_target(self.warehouse.spark)(load_after)
-                    loads[table] = pool.submit(task, earlier, table)
+                    loads[table] = pool.submit(inheriting(load_after), earlier, table)
+                    if is_found_by_id(table.name):
+                        # Only the next load needs a table's id filter, so no other table waits for it.
+                        indexes.append(pool.submit(inheriting(index_after), loads[table], table))
+        for index in indexes:
+            index.result()
         return {table: load.result() for table, load in loads.items()}
 
     def depends_on(self, table: Table) -> tuple[Table, ...]:
@@ -106,14 +117,39 @@ class Load:
             case _:
                 return silver_load.depends_on(table)
 
+    def delivered(self, source: RawTable) -> DataFrame:
+        """The raw rows that this load chooses from."""
+        return self.raw.read(source)
+
     def accept(self, change: Change, run: Run, table: SilverTable, raw_rows: str) -> Segment:
         """Examine the latest raw row of each key, quarantine the rejected ones and write the others."""
-        records, read = latest_records(table, self.raw.read(table.source).where(raw_rows)), self.read_silver
-        if raw_rows != ALL_ROWS and self.warehouse.has(table.name) and silver_load.depends_on(table):
-            # A delivery is usually small, and then the stored tables that it refers to need no shuffle.
-            delivered = materialize(records, "delivered")
-            records, read = delivered.read(), silver_load.narrowed(read, table, delivered)
-        return silver_load.sort_out(change, run, table, silver_load.prepare(table, records, read, run)).accepted
+        records = latest_records(table, self.delivered(table.source).where(raw_rows))
+        return silver_load.sort_out(change, run, table, self.prepare(run, table, records)).accepted
+
+    def prepare(
+        self, run: Run, table: SilverTable, records: DataFrame, read: silver_load.ReadSilver | None = None
+    ) -> DataFrame:
+        """Raw rows as the rows to store, judged against the tables that ``read`` gives or :meth:`read_silver`."""
+        return silver_load.prepare(table, *self.narrow(table, records, read or self.read_silver), run)
+
+    def narrow(
+        self, table: SilverTable, records: DataFrame, read: silver_load.ReadSilver, target: str | None = None
+    ) -> tuple[DataFrame, silver_load.ReadSilver]:
+        """The raw rows again, and a reader that opens only the buckets and keeps only the rows that they name.
+
+        A delivery is usually small, and then the tables that it refers to need no shuffle. The first
+        load of a ``target``, by default the table, is the whole history and is left as it is.
+        """
+        if not silver_load.depends_on(table) or not self.warehouse.has(target or table.name):
+            return records, read
+        references = {parent.name: table.columns[parent.key] for parent in table.parents}
+        delivered = write_referring(self.warehouse, records, references)
+
+        def read_named(other: SilverTable) -> DataFrame:
+            buckets = named_buckets(delivered, other.name)
+            return read(other) if buckets is None else self.warehouse.read(other.name, buckets)
+
+        return delivered.read(), silver_load.narrowed(read_named, table, delivered)
 
     def read_silver(self, table: SilverTable) -> DataFrame:
         """A table to validate against: the stored one, or else one conformed from all raw rows."""
@@ -123,9 +159,15 @@ class Load:
 
     def runs(self) -> DataFrame:
         """The run log entries of this load, earlier attempts under its id included."""
-        return self.log.read().where(f"load_id = {literal(self.log.load_id)}")
+        return self.log.read_own()
+
+    def _expected_rows(self, table: Table, raw_rows: str) -> int:
+        """The raw rows of a silver table that is about to be created, which decide its first number of buckets."""
+        if not isinstance(table, SilverTable) or self.warehouse.has(table.name) or fixed_layout(table.name):
+            return 0
+        return records_of(table, self.delivered(table.source).where(raw_rows)).count()
 
-    def _load(self, table: Table, raw_rows: str) -> Loaded:
+    def _load(self, table: Table, raw_rows: str, expected_rows: int) -> Loaded:
         if isinstance(table, Summary):
             return Loaded(update_positions(self.log))
         with self.log.change(JOB_CODES[table], table.name, "MERGE") as (change, run):
@@ -133,6 +175,7 @@ class Load:
                 return Loaded(run, merge_gold_table(change, run, table))
             if not self.warehouse.has(table.name):
                 mark_read(change, table.name, *(other.name for other in silver_load.depends_on(table)))
+                change.bucket_by(table.name, list(table.keys), expected_rows)
             accepted = self.accept(change, run, table, raw_rows)
             close_accepted(change, run, accepted)
             return Loaded(run, silver_load.store(change, run, table, accepted).actions)

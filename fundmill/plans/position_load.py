@@ -10,7 +10,7 @@ from contextlib import ExitStack
 from pyspark.sql import DataFrame
 
 from fundmill.files.scratch import materialize
-from fundmill.files.segment import PART, Segment, write_routed
+from fundmill.files.segment import PART, Segment, write_routed, write_segment
 from fundmill.functions.sql import literal
 from fundmill.operators.allocations import allocation_violations, warn_of_violations
 from fundmill.operators.joins import skew_join
@@ -18,11 +18,21 @@ from fundmill.operators.sets import union_all
 from fundmill.plans import gold
 from fundmill.plans.daily_jobs import JOB_CODES
 from fundmill.plans.silver import AMOUNTS
-from fundmill.warehouse.layout import archive_of, partition_of, partitioned
-from fundmill.warehouse.merge import near_keys, remember_last_key, remove_keys, unused_key, upsert
+from fundmill.warehouse.layout import archive_of, fixed_layout, partitioned
+from fundmill.warehouse.merge import (
+    Merged,
+    is_broadcast,
+    named_buckets,
+    near_keys,
+    remember_last_key,
+    remove_keys,
+    unused_key,
+    upsert,
+    write_referring,
+)
 from fundmill.warehouse.runlog import Run, RunLog
 from fundmill.warehouse.store import Change, Warehouse
-from fundmill.warehouse.versions import mark_read, take_unread
+from fundmill.warehouse.versions import has_unread, mark_read, take_unread
 
 _POSITIONS, _BRIDGE = gold.POSITION.name, gold.POSITION.bridge
 _FACTS, _SECURITIES = gold.POSITION.facts.name, gold.POSITION.securities.name
@@ -30,7 +40,8 @@ _KEY = "position_fact_key"
 _PARENT_KEYS = [parent.surrogate for parent in gold.POSITION.facts.parents]
 _ALLOCATED = (_KEY, "as_of_date", "security_key")
 _TEAM = (gold.TEAM.surrogate, *gold.TEAM.keys)
-_MONTHS = f"collect_set({partition_of(_FACTS)})"
+_MONTH = fixed_layout(_POSITIONS).partition
+_MONTHS = f"collect_set({_MONTH})"
 _BRIDGE_OF = {_POSITIONS: _BRIDGE, archive_of(_POSITIONS): archive_of(_BRIDGE)}
 
 Allocate = Callable[[Run], list[Segment]]
@@ -52,8 +63,9 @@ def _load(log: RunLog, operation: str, write_positions: Callable[[Change, Run],
         run = runs.enter_context(log.run(JOB_CODES[gold.POSITION], _POSITIONS, operation))
         allocate = write_positions(change, run)
         bridge_run = runs.enter_context(log.run(JOB_CODES[gold.POSITION], _BRIDGE, operation))
-        written = union_all(segment.read() for segment in allocate(bridge_run))
-        bridge_run.note = warn_of_violations(allocation_violations(written, [_KEY]).count(), "positions")
+        if written := [segment.read() for segment in allocate(bridge_run) if segment.row_count]:
+            violations = allocation_violations(union_all(written), [_KEY])
+            bridge_run.note = warn_of_violations(violations.count(), "positions")
         mark_read(change, _POSITIONS, _FACTS, _SECURITIES)
     return run
 
@@ -79,9 +91,7 @@ def _replace_positions(change: Change, run: Run) -> Allocate:
         rows = summed.join(stored.dropDuplicates(gold.POSITION_GRAIN), list(gold.POSITION_GRAIN), "left")
         number, place = f"coalesce({_KEY}, {number})", f"if(_amounts = {amounts}, _place, {place})"
         run.rows_deleted = stored.count()
-    rows = partitioned(rows, partition_of(_POSITIONS)).selectExpr(
-        f"{number} AS {_KEY}", *summed.columns, PART, f"{place} AS _route"
-    )
+    rows = partitioned(rows, _MONTH).selectExpr(f"{number} AS {_KEY}", *summed.columns, PART, f"{place} AS _route")
     written = write_routed(
         rows, warehouse.new_folder(_POSITIONS), warehouse.places(_POSITIONS), last_key=f"max({_KEY})"
     )
@@ -90,8 +100,13 @@ def _replace_positions(change: Change, run: Run) -> Allocate:
     run.rows_read = facts.count()
 
     def allocate(bridge_run: Run) -> list[Segment]:
-        securities = warehouse.read(_SECURITIES)
-        bridges = [change.replace(_BRIDGE_OF[t], _allocated(rows.read(), securities)) for t, rows in written.items()]
+        securities, bridges = warehouse.read(_SECURITIES), []
+        # Positions are read month by month, and a broadcast join leaves them where they are.
+        if lie_by_month := is_broadcast(warehouse, _SECURITIES):
+            securities = securities.hint("broadcast")
+        for place, positions in written.items():
+            rows = partitioned(_allocated(positions.read(), securities), _MONTH, gather=not lie_by_month)
+            bridges.append(change.replace(_BRIDGE_OF[place], write_segment(rows, warehouse.new_folder(_BRIDGE))))
         bridge_run.rows_read, bridge_run.rows_deleted = run.rows_inserted, run.rows_deleted
         bridge_run.rows_inserted = sum(bridge.row_count for bridge in bridges)
         return bridges
@@ -100,9 +115,43 @@ def _replace_positions(change: Change, run: Run) -> Allocate:
 
 
 def _merge_positions(change: Change, run: Run) -> Allocate:
+    warehouse, run.rows_read = change.warehouse, 0
+    merged = _sum_again(change, run) if has_unread(warehouse, _POSITIONS, _FACTS) else None
+
+    def allocate(bridge_run: Run) -> list[Segment]:
+        bridge_run.rows_read = 0
+        due = [_moved_allocations(change)] if has_unread(warehouse, _POSITIONS, _SECURITIES) else []
+        # Only a position that is new, or may be back from the archive, needs a new allocation.
+        replaces = bool(due) or warehouse.size(archive_of(_BRIDGE))
+        if run.rows_inserted or (run.rows_updated and replaces):
+            positions = merged.inserted.read().union(merged.updated.read()) if replaces else merged.inserted.read()
+            written = write_referring(warehouse, positions, {_SECURITIES: gold.SECURITY.source.key})
+            securities = warehouse.read(_SECURITIES, named_buckets(written, _SECURITIES))
+            fresh = _allocated(written.read(), near_keys(securities, written, ["security_key"]))
+            due = [moved.join(written.read(), _KEY, "left_anti") for moved in due]
+            due.append(fresh.selectExpr("*", f"{literal(_BRIDGE)} AS _place"))
+        if not due:
+            return []
+        rows = union_all(due)
+        if replaces:
+            replacing = materialize(rows, "allocations", months=_MONTHS)
+            remove_keys(change, _BRIDGE, replacing, [_KEY], within=replacing.metrics["months"])
+            rows = replacing.read()
+        bridges = [
+            change.append(place, rows.where(f"_place = {literal(place)}").drop("_place"))
+            for place in warehouse.places(_BRIDGE)
+        ]
+        bridge_run.rows_read, bridge_run.rows_inserted = sum(rows.row_count for rows in bridges), run.rows_inserted
+        bridge_run.rows_updated = bridge_run.rows_read - run.rows_inserted
+        return bridges
+
+    return allocate
+
+
+def _sum_again(change: Change, run: Run) -> Merged:
+    """Upsert the positions that have new facts, from all their facts."""
     warehouse, grain = change.warehouse, gold.POSITION_GRAIN
-    new_facts = take_unread(change, _POSITIONS, _FACTS).selectExpr(*grain)
-    touched = materialize(new_facts, "touched", months=_MONTHS)
+    touched = materialize(take_unread(change, _POSITIONS, _FACTS).selectExpr(*grain), "touched", months=_MONTHS)
     months = set(touched.metrics["months"])
     facts = near_keys(warehouse.read_with_archive(_FACTS, months), touched, grain)
     merged = upsert(
@@ -116,22 +165,7 @@ def _merge_positions(change: Change, run: Run) -> Allocate:
     )
     run.rows_read = touched.row_count
     run.rows_inserted, run.rows_updated = merged.inserted.row_count, merged.updated.row_count
-
-    def allocate(bridge_run: Run) -> list[Segment]:
-        written = materialize(merged.inserted.read().union(merged.updated.read()).selectExpr(*_ALLOCATED), "keys")
-        fresh = _allocated(written.read(), near_keys(warehouse.read(_SECURITIES), written, ["security_key"]))
-        moved = _moved_allocations(change).join(written.read(), _KEY, "left_anti")
-        fresh = fresh.selectExpr("*", f"{literal(_BRIDGE)} AS _place")
-        due = materialize(fresh.unionByName(moved), "allocations", months=_MONTHS)
-        remove_keys(change, _BRIDGE, due, [_KEY], within=due.metrics["months"])
-        bridge_run.rows_read, bridge_run.rows_inserted = due.row_count, run.rows_inserted
-        bridge_run.rows_updated = due.row_count - run.rows_inserted
-        return [
-            change.append(place, due.read().where(f"_place = {literal(place)}").drop("_place"))
-            for place in warehouse.places(_BRIDGE)
-        ]
-
-    return allocate
+    return merged
 
 
 def _moved_allocations(change: Change) -> DataFrame:

@@ -13,10 +13,10 @@ from fundmill.operators.dedup import first_per_key
 from fundmill.operators.sets import union_all
 from fundmill.plans.security_assembly import IDENTIFIER_COLUMNS, MATCH_GRADE, MATCH_ORIGIN, assemble
 from fundmill.plans.silver import MARKET_SECURITY, SECURITY
-from fundmill.warehouse.merge import CHANGED_SINCE, DELIVERY, LAST_SEEN, Merged, near_keys, upsert
+from fundmill.warehouse.merge import CHANGED_SINCE, DELIVERY, Merged, near_keys, upsert
 from fundmill.warehouse.quarantine import Sorted, set_rejects_aside
 from fundmill.warehouse.runlog import Run
-from fundmill.warehouse.store import Change
+from fundmill.warehouse.store import LAST_SEEN, Change
 
 ReadSilver = Callable[[SilverTable], DataFrame]
 

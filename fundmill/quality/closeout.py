@@ -17,10 +17,10 @@ from fundmill.plans.load import Load
 from fundmill.plans.silver import SILVER_TABLES
 from fundmill.quality.rejects import STEWARD_JOB
 from fundmill.sources.raw import ingested_before, ingested_since
-from fundmill.warehouse.merge import LAST_SEEN, overwrite_keys
+from fundmill.warehouse.merge import overwrite_keys, with_last_seen
 from fundmill.warehouse.quarantine import ENTRY_KEY, QUARANTINE, pending_entries, quarantined_records
 from fundmill.warehouse.runlog import RunLog
-from fundmill.warehouse.store import Warehouse
+from fundmill.warehouse.store import LAST_SEEN, Warehouse
 
 
 def _corrections(warehouse: Warehouse, table: SilverTable) -> DataFrame:
@@ -28,7 +28,8 @@ def _corrections(warehouse: Warehouse, table: SilverTable) -> DataFrame:
     rejected = quarantined_records(pending_entries(warehouse, table.name), table.source).selectExpr(
         *aliased(table.keys), "_record_id", "struct(_ingested_at AS ingested_at, _record_id AS record_id) AS delivery"
     )
-    accepted = warehouse.read_with_archive(table.name).selectExpr(*table.keys, f"{LAST_SEEN} AS correction")
+    stored = with_last_seen(warehouse, table.name, warehouse.read_with_archive(table.name), list(table.keys))
+    accepted = stored.selectExpr(*table.keys, f"{LAST_SEEN} AS correction")
     return skew_join(rejected, accepted, list(table.keys), also="correction > delivery").selectExpr(
         f"{literal(table.name)} AS source_table", "_record_id AS _bronze_record_id", "correction"
     )

@@ -15,8 +15,9 @@ from fundmill.plans.silver import PORTFOLIO, TRANSACTION
 from fundmill.sources.raw import RawSource
 from fundmill.streaming.conform import parent_reader
 from fundmill.warehouse.follow import MICRO_BATCH_BYTES, follow
-from fundmill.warehouse.merge import DELIVERED_LATER, DELIVERY, LAST_SEEN, near_keys, overwrite_keys, possible_homes, upsert
-from fundmill.warehouse.store import Change, Warehouse
+from fundmill.warehouse.id_filters import index_ids
+from fundmill.warehouse.merge import DELIVERED_LATER, DELIVERY, overwrite_keys, stored_near, upsert
+from fundmill.warehouse.store import LAST_SEEN, Change, Warehouse
 
 PORTFOLIO_TOTALS = "gold.portfolio_daily_totals"
 CONTRIBUTIONS = "gold.portfolio_daily_contributions"
@@ -39,7 +40,7 @@ def _exchange_contributions(change: Change, valid: DataFrame) -> DataFrame:
         return change.append(CONTRIBUTIONS, latest).read().selectExpr("added", "if(false, added, NULL) AS withdrawn")
 
     latest = materialize(latest, "contributions")
-    stored = near_keys(warehouse.read(CONTRIBUTIONS), latest, [key])
+    stored = stored_near(warehouse, CONTRIBUTIONS, latest, [key])
     newer = (
         latest.read()
         .alias("new")
@@ -73,8 +74,7 @@ def update_totals(warehouse: Warehouse, valid: DataFrame) -> None:
             change.append(PORTFOLIO_TOTALS, deltas)
             return
         deltas = materialize(deltas, "deltas")
-        months = possible_homes(PORTFOLIO_TOTALS, deltas, _GROUP)
-        stored = near_keys(warehouse.read(PORTFOLIO_TOTALS, months), deltas, _GROUP)
+        stored = stored_near(warehouse, PORTFOLIO_TOTALS, deltas, _GROUP)
         totals = (
             deltas.read()
             .alias("delta")
@@ -97,8 +97,10 @@ def stream_position_totals(
     read_parent = parent_reader(load, TRANSACTION)
 
     def store(records: DataFrame) -> None:
-        parents = {parent: read_parent(parent) for parent in TRANSACTION.parents}
+        records, read = load.narrow(TRANSACTION, records, read_parent, CONTRIBUTIONS)
+        parents = {parent: read(parent) for parent in TRANSACTION.parents}
         update_totals(load.warehouse, valid_rows(TRANSACTION, records, parents, latest_only=False))
+        index_ids(load.warehouse, CONTRIBUTIONS)
 
     follow(load.raw.stream(TRANSACTION.source, micro_batch_bytes), load.warehouse, PORTFOLIO_TOTALS, store, interval)
     return load.warehouse.read(PORTFOLIO_TOTALS).selectExpr(

@@ -1,38 +1,98 @@
-"""How the large tables are partitioned, and what their companion tables are called."""
+"""How tables are partitioned, when their folders are merged, and what their companion tables are called.
 
-from collections.abc import Sequence
+Dated tables have a partition per month. Any other table that is changed by key has hash buckets, whose
+number follows its size. Either way a change replaces only the partitions that it touches.
+"""
+
+import math
+from collections.abc import Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
 from fundmill.files.segment import PART
 from fundmill.functions.dates import month_of
 
-# Names are without their layer, so that a table's archive is partitioned like it.
-_PARTITIONS = {
-    "position_transaction": month_of("as_of_date"),
-    "position_transactions_fact": month_of("as_of_date"),
-    "position_fact": month_of("as_of_date"),
-    "position_team_bridge": month_of("as_of_date"),
-    "portfolio_daily_totals": month_of("as_of_date"),
-    "portfolio_daily_contributions": month_of("added.as_of_date"),
-    "ws_online_pricing": month_of("price_date"),
+MAX_FOLDERS_PER_PARTITION = 8
+
+# Opening one more folder costs about as much as rewriting this many rows.
+_ROWS_PER_FOLDER_OPENED = 256
+
+# Names are without their layer, so that a table's archive and its stamps are partitioned like it.
+_MONTHLY = {
+    "position_transaction": "as_of_date",
+    "position_transactions_fact": "as_of_date",
+    "position_fact": "as_of_date",
+    "position_team_bridge": "as_of_date",
+    "portfolio_daily_totals": "as_of_date",
+    "portfolio_daily_contributions": "added.as_of_date",
+    "ws_online_pricing": "price_date",
+}
+
+# Tables that several sources share. Each source has its own partition, so they can load side by side.
+_SHARED = {
     "quarantine": "source_table",
+    **dict.fromkeys(("delivery_fields", "unknown_fields", "schema_drift", "held_batches"), "raw_table"),
 }
 
 
-def partition_of(table: str) -> str | None:
-    """The expression that names a row's partition, or None if the table has none."""
-    return None if table.startswith(waiting_for("")) else _PARTITIONS.get(table.rpartition(".")[2])
+class Layout(NamedTuple):
+    """The expression that names a row's ``partition``, or None if there is only one, and the ``columns`` it reads."""
+
+    partition: str | None = None
+    columns: Sequence[str] = ()
+
+    def follows_from(self, keys: Sequence[str]) -> bool:
+        """Whether a row's key tells its partition, as the date of a price tells its month."""
+        return bool(self.partition) and set(self.columns) <= set(keys)
+
+
+def fixed_layout(table: str) -> Layout | None:
+    """The layout of a table that is partitioned by its content, whatever its size."""
+    name = None if table.startswith(waiting_for("")) else table.rpartition(".")[2]
+    if name in _MONTHLY:
+        return Layout(month_of(_MONTHLY[name]), [_MONTHLY[name]])
+    return Layout(_SHARED[name], [_SHARED[name]]) if name in _SHARED else None
 
 
-def keys_tell_partition(table: str, keys: Sequence[str]) -> bool:
-    """Whether a row's partition follows from its key, as the month of a price does from the price's date."""
-    return partition_of(table) in (*keys, *map(month_of, keys))
+def bucket_layout(keys: Sequence[str], buckets: int) -> Layout:
+    """Buckets by the hash of ``keys``, which may be expressions."""
+    bucket = f"concat(pmod(xxhash64({', '.join(keys)}), {buckets}), '-of-{buckets}')"
+    return Layout(bucket, keys) if buckets > 1 else Layout()
 
 
-def partitioned(rows: DataFrame, partition: str | None) -> DataFrame:
-    """Rows ready to be written by that partition: a small one is gathered in one task, a large one is split."""
-    return rows.selectExpr("*", f"{partition} AS {PART}").hint("rebalance", PART) if partition else rows
+def bucket_count(rows: int) -> int:
+    """The buckets for a table of that size: 1 up to a thousand rows, 32 for a million, 1,024 for a billion.
+
+    An update rewrites one bucket and a scan opens all. Under a square root, both costs grow equally slowly.
+    """
+    return 1 << max(math.isqrt(rows // _ROWS_PER_FOLDER_OPENED).bit_length() - 1, 0)
+
+
+def folders_to_merge(sizes: Mapping[str, int]) -> list[str]:
+    """Of one partition's folders with their rows, those to merge into one; none unless there are too many.
+
+    They are the smaller half, and any next one that would not dwarf them, so a large folder is seldom rewritten.
+    """
+    merged, rows = [], 0
+    if len(sizes) > MAX_FOLDERS_PER_PARTITION:
+        for folder in sorted(sizes, key=sizes.get):
+            if len(sizes) - len(merged) <= MAX_FOLDERS_PER_PARTITION // 2 and sizes[folder] > rows:
+                break
+            merged.append(folder)
+            rows += sizes[folder]
+    return merged
+
+
+def partitioned(rows: DataFrame, partition: str | None, gather: bool = True) -> DataFrame:
+    """Rows ready to be written by that partition: a small one is gathered in one task, a large one is split.
+
+    Rows that were read partition by partition, and not shuffled since, need not ``gather``.
+    """
+    if not partition:
+        return rows
+    named = rows.selectExpr("*", f"{partition} AS {PART}")
+    return named.hint("rebalance", PART) if gather else named
 
 
 def archive_of(table: str) -> str:
@@ -40,6 +100,11 @@ def archive_of(table: str) -> str:
     return f"archive.{table}"
 
 
+def stamps_of(table: str) -> str:
+    """The narrow table that says when the keys of another were last delivered without a change."""
+    return f"seen.{table}"
+
+
 def waiting_for(table: str) -> str:
     """The table of the rows that will enter a gold table once their parents have."""
     return f"waiting.{table}"

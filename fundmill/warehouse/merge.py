@@ -1,9 +1,10 @@
 """Upserts, appends and removals by key, with surrogate keys that survive reloads.
 
-Archived rows count as stored: they are not added again, and return to the live table if they change.
+Only the folders that can hold the keys are searched, and only the partitions with a changed row are
+rewritten. Archived rows count as stored: they are not added again, and return to the live table if they change.
 """
 
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
@@ -13,11 +14,10 @@ from fundmill.files.scratch import materialize
 from fundmill.files.segment import Segment, write_routed, write_segment
 from fundmill.functions.sql import aliased, literal
 from fundmill.operators.sets import union_all
-from fundmill.warehouse.layout import keys_tell_partition, partition_of, partitioned
-from fundmill.warehouse.store import Change, Warehouse
+from fundmill.warehouse.id_filters import possible_holders
+from fundmill.warehouse.layout import bucket_layout, partitioned, stamps_of
+from fundmill.warehouse.store import LAST_SEEN, Change, Folder, Warehouse
 
-# The latest accepted delivery of a key. Unlike the row's lineage, it also moves when nothing changed.
-LAST_SEEN = "_last_seen"
 DELIVERY = "struct(_ingested_at AS ingested_at, _bronze_record_id AS record_id)"
 
 # Conditions under which an offered row overwrites the stored one.
@@ -57,26 +57,31 @@ def upsert(
 
     ``rows`` has at most one row per key. ``update_when`` compares the offered row ``new`` with the
     stored row ``old``. An update leaves the ``preserve`` columns and the ``surrogate`` key alone. If
-    the keys tell their partitions, or are known to lie ``within`` some, no others are searched.
+    the keys are known to lie ``within`` some partitions, no others are searched. A later delivery that
+    changes nothing rewrites no row: it only adds a stamp.
     """
     warehouse, offered = change.warehouse, rows.read()
-    if not warehouse.has(table) or not rows.row_count:
+    change.bucket_by(table, keys, rows.row_count)
+    if not (folders := searched_folders(warehouse, table, rows, keys, within)):
         inserted = append(change, table, rows, surrogate)
         return Merged(inserted, replace(inserted, row_count=0), offered.selectExpr(*keys, "'INSERT' AS action"))
 
-    stored = near_keys(_with_homes(warehouse, table, within or possible_homes(table, rows, keys)), rows, keys)
+    stored = near_keys(_with_homes(warehouse, table, folders), rows, keys)
+    stored = with_last_seen(warehouse, table, stored, keys, {folder.part for folder in folders.values()}, rows)
     same_key = " AND ".join(f"new.{key} = old.{key}" for key in keys)
     pairs = offered.alias("new").join(stored.alias("old"), F.expr(same_key), "left")
     is_new = "old._home IS NULL"
     action = f"CASE WHEN {is_new} THEN 'INSERT' WHEN {update_when} THEN 'UPDATE' ELSE 'UNCHANGED' END"
+    stamp = dict.fromkeys([*keys, *warehouse.layout(table).columns, LAST_SEEN])
     seen_again = DELIVERED_LATER if LAST_SEEN in rows.columns else "false"
 
     values = {column: f"new.{column}" for column in rows.columns}
     values |= {column: f"if({is_new}, new.{column}, old.{column})" for column in preserve}
     values |= {surrogate: f"old.{surrogate}"} if surrogate else {}
-    changed = pairs.where(f"{action} <> 'UNCHANGED' OR {seen_again}")
-    changed = partitioned(changed.selectExpr(*aliased(values), "_home", f"{action} AS _route"), partition_of(table))
-    metrics = {"homes": "collect_set(_home)"}
+    values |= {column: f"if(_route <> 'UNCHANGED', {values[column]}, NULL)" for column in values.keys() - stamp}
+    changed = pairs.withColumn("_route", F.expr(action)).where(f"_route <> 'UNCHANGED' OR {seen_again}")
+    changed = partitioned(changed.selectExpr(*aliased(values), "_home", "_route"), change.partition_of(table))
+    metrics = {"homes": "collect_set(if(_route = 'UPDATE', _home, NULL))"}
     if surrogate:
         changed = changed.withColumn(surrogate, F.expr(f"coalesce({surrogate}, {unused_key(change, table)})"))
         metrics["last_key"] = f"max({surrogate})"
@@ -84,20 +89,42 @@ def upsert(
     inserted, updated, seen = write_routed(changed, warehouse.new_folder(table), routes, **metrics).values()
 
     for place, partitions in _by_place(updated.metrics["homes"]).items():
-        change.rewrite(place, partitions, lambda old: _restamped(_without(old, updated, keys), seen, keys))
+        change.rewrite(place, partitions, lambda old: _without(old, updated, keys))
+    if seen.row_count:
+        change.append(stamps_of(table), seen.only(stamp))
     remember_last_key(change, table, inserted)
     actions = pairs.selectExpr(*(f"new.{key}" for key in keys), f"{action} AS action")
     return Merged(change.append(table, inserted.only(values)), change.append(table, updated.only(values)), actions)
 
 
+def with_last_seen(
+    warehouse: Warehouse,
+    table: str,
+    stored: DataFrame,
+    keys: Sequence[str],
+    partitions: Collection[str] | None = None,
+    near: Segment | None = None,
+) -> DataFrame:
+    """Stored rows with ``_last_seen`` moved on to their latest stamp, be that a delivery which changed nothing.
+
+    Fewer stamps are read if the rows are known to lie in some ``partitions``, or ``near`` the keys of a segment.
+    """
+    if not warehouse.has(stamps_of(table)):
+        return stored
+    stamps = near_keys(warehouse.read(stamps_of(table), partitions), near, keys)
+    latest = stamps.groupBy(*keys).agg(F.expr(f"max({LAST_SEEN}) AS _seen_again"))
+    stamped = stored.join(latest, list(keys), "left")
+    return stamped.withColumn(LAST_SEEN, F.greatest("_seen_again", LAST_SEEN)).drop("_seen_again")
+
+
 def remove_keys(
     change: Change, table: str, doomed: Segment, keys: Sequence[str], within: Collection[str] | None = None
 ) -> None:
     """Take the rows with any of these keys out of a table, rewriting only the partitions that have some."""
-    warehouse = change.warehouse
-    if doomed.row_count and warehouse.has(table) and any(map(warehouse.folders, warehouse.places(table))):
-        stored = near_keys(_with_homes(warehouse, table, within or possible_homes(table, doomed, keys)), doomed, keys)
+    if folders := searched_folders(change.warehouse, table, doomed, keys, within):
+        stored = near_keys(_with_homes(change.warehouse, table, folders), doomed, keys)
         for place, partitions in _by_place(stored.selectExpr("collect_set(_home)").first()[0]).items():
+            change.bucket_by(table, keys)
             change.rewrite(place, partitions, lambda old: _without(old, doomed, keys))
 
 
@@ -110,27 +137,31 @@ def overwrite_keys(
     """
     rows = rows if isinstance(rows, Segment) else materialize(rows, "overwrites")
     columns = change.warehouse.read(table, ()).columns if change.warehouse.has(table) else rows.columns
+    change.bucket_by(table, keys, rows.row_count)
     remove_keys(change, table, rows, keys)
     change.append(table, rows.read().where(keep_when).select(*columns))
     return rows
 
 
-def append_missing(change: Change, table: str, rows: DataFrame | Segment, keys: Sequence[str]) -> int:
-    """Append the rows whose key the table lacks, leaving stored rows untouched. Returns how many."""
-    return change.append(table, missing_rows(change.warehouse, table, rows, keys)).row_count
+def append_missing(
+    change: Change, table: str, rows: DataFrame | Segment, keys: Sequence[str], among: str = "true"
+) -> int:
+    """Append the :func:`missing_rows`, leaving stored rows untouched. Returns how many."""
+    return change.append(table, missing_rows(change.warehouse, table, rows, keys, among)).row_count
 
 
 def missing_rows(
-    warehouse: Warehouse, table: str, rows: DataFrame | Segment, keys: Sequence[str]
+    warehouse: Warehouse, table: str, rows: DataFrame | Segment, keys: Sequence[str], among: str = "true"
 ) -> DataFrame | Segment:
-    """The rows whose key a table lacks; all of them, as they are, if there is no such table yet.
+    """The rows whose key a table lacks; all of them, as they are, if no folder can hold any.
 
-    Rows of unknown number are often a whole history of which little is new. So only their keys are
-    compared with the table's, and the other columns are then fetched for the missing keys alone.
+    ``among`` is a condition that every stored row with such a key is known to meet. Rows of unknown
+    number are often a whole history of which little is new. So only their keys are compared with the
+    table's, and the other columns are then fetched for the missing keys alone.
     """
-    if not warehouse.has(table) or (isinstance(rows, Segment) and not rows.row_count):
+    if not (folders := searched_folders(warehouse, table, rows, keys)):
         return rows
-    searched = warehouse.read_with_archive(table, possible_homes(table, rows, keys))
+    searched = warehouse.read_folders(table, folders).where(among)
     offered, stored = as_frame(rows), near_keys(searched, rows, keys).selectExpr(*keys)
     if isinstance(rows, Segment):
         missing = offered.join(stored, list(keys), "left_anti")
@@ -143,7 +174,7 @@ def missing_rows(
 def append(change: Change, table: str, rows: DataFrame | Segment, surrogate: str | None = None) -> Segment:
     """Append rows, giving each an unused key in the column ``surrogate``, if any."""
     if surrogate:
-        laid_out = partitioned(as_frame(rows), partition_of(table))
+        laid_out = partitioned(as_frame(rows), change.partition_of(table))
         numbered = laid_out.selectExpr(f"{unused_key(change, table)} AS {surrogate}", "*")
         rows = write_segment(numbered, change.warehouse.new_folder(table), last_key=f"max({surrogate})")
         remember_last_key(change, table, rows)
@@ -151,7 +182,7 @@ def append(change: Change, table: str, rows: DataFrame | Segment, surrogate: str
 
 
 def near_keys(
-    stored: DataFrame, rows: DataFrame | Segment, keys: Sequence[str], read_as: Sequence[str] = ()
+    stored: DataFrame, rows: DataFrame | Segment | None, keys: Sequence[str], read_as: Sequence[str] = ()
 ) -> DataFrame:
     """At least those stored rows that share a key with ``rows``, where the keys may be the expressions ``read_as``.
 
@@ -164,11 +195,49 @@ def near_keys(
     return stored
 
 
-def possible_homes(table: str, rows: DataFrame | Segment, keys: Sequence[str]) -> set[str] | None:
-    """The only partitions of a table that can hold the keys of written rows, or None if any can."""
-    if not isinstance(rows, Segment) or not keys_tell_partition(table, keys):
-        return None
-    return set(rows.parts or rows.read().selectExpr(f"collect_set({partition_of(table)})").first()[0])
+def is_broadcast(warehouse: Warehouse, table: str) -> bool:
+    """Whether a dimension has few enough members for its keys to be sent to every executor."""
+    return warehouse.size(table) <= MAX_BROADCAST_KEYS
+
+
+def searched_folders(
+    warehouse: Warehouse,
+    table: str,
+    rows: DataFrame | Segment,
+    keys: Sequence[str],
+    within: Collection[str] | None = None,
+) -> dict[str, Folder]:
+    """The live and archived folders that can hold the keys of rows which are on their way into a table.
+
+    For written rows these are the months or buckets that the keys tell, less what the id filters rule out.
+    """
+    is_written, layout = isinstance(rows, Segment), warehouse.layout(table)
+    if not any(map(warehouse.size, warehouse.places(table))) or (is_written and not rows.row_count):
+        return {}
+    if within is None and is_written and layout.follows_from(keys):
+        within = set(rows.parts or rows.read().selectExpr(f"collect_set({layout.partition})").first()[0])
+    stored = warehouse.contents_with_archive(table).items()
+    folders = {path: folder for path, folder in stored if within is None or folder.part in within}
+    return possible_holders(warehouse, table, folders, rows, keys) if is_written else folders
+
+
+def stored_near(warehouse: Warehouse, table: str, rows: Segment, keys: Sequence[str]) -> DataFrame:
+    """At least those live and archived rows that share a key with rows on their way into the table."""
+    return near_keys(warehouse.read_folders(table, searched_folders(warehouse, table, rows, keys)), rows, keys)
+
+
+def write_referring(warehouse: Warehouse, rows: DataFrame, references: Mapping[str, str]) -> Segment:
+    """Write rows that name, in some expression each, the keys of other tables. See :func:`named_buckets`."""
+    metrics = {}
+    for table, key in references.items():
+        if bucket := bucket_layout([key], warehouse.buckets(table)[1]).partition:
+            metrics[table.replace(".", "_")] = f"collect_set({bucket})"
+    return materialize(rows, "referring", **metrics)
+
+
+def named_buckets(referring: Segment, table: str) -> list[str] | None:
+    """The only buckets of a table that the rows of :func:`write_referring` name, or None if it has none."""
+    return referring.metrics.get(table.replace(".", "_"))
 
 
 def as_frame(rows: DataFrame | Segment) -> DataFrame:
@@ -193,11 +262,13 @@ def remember_last_key(change: Change, table: str, segment: Segment) -> None:
         change.marks[mark] = max(last_key, change.warehouse.mark(mark, 0))
 
 
-def _with_homes(warehouse: Warehouse, table: str, partitions: Collection[str] | None = None) -> DataFrame:
-    """Live and archived rows, each with its table and partition as ``_home``."""
-    partition = partition_of(table) or "''"
+def _with_homes(warehouse: Warehouse, table: str, folders: Collection[str]) -> DataFrame:
+    """The rows of some live and archived folders, each with its table and partition as ``_home``."""
+    partition = warehouse.layout(table).partition or "''"
     return union_all(
-        warehouse.read(place, partitions).selectExpr("*", f"concat({literal(place)}, '/', {partition}) AS _home")
+        warehouse.read_folders(place, [path for path in warehouse.folders(place) if path in folders]).selectExpr(
+            "*", f"concat({literal(place)}, '/', {partition}) AS _home"
+        )
         for place in warehouse.places(table)
     )
 
@@ -216,10 +287,3 @@ def _looked_up(rows: Segment, *columns: str) -> DataFrame:
 
 def _without(stored: DataFrame, doomed: Segment, keys: Sequence[str]) -> DataFrame:
     return stored.join(_looked_up(doomed, *keys), list(keys), "left_anti")
-
-
-def _restamped(stored: DataFrame, seen: Segment, keys: Sequence[str]) -> DataFrame:
-    if not seen.row_count:
-        return stored
-    stamped = stored.join(_looked_up(seen, *keys, f"{LAST_SEEN} AS _seen_again"), list(keys), "left")
-    return stamped.withColumn(LAST_SEEN, F.coalesce("_seen_again", LAST_SEEN)).drop("_seen_again")

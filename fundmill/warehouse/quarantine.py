@@ -10,7 +10,6 @@ from fundmill.files.scratch import materialize
 from fundmill.files.segment import PART, Segment, write_routed
 from fundmill.functions.sql import ddl, literal, mapped
 from fundmill.sources.schemas import RawTable, text_columns
-from fundmill.warehouse.layout import partition_of
 from fundmill.warehouse.merge import append_missing, near_keys, overwrite_keys
 from fundmill.warehouse.runlog import Run
 from fundmill.warehouse.store import Change, Warehouse
@@ -72,11 +71,12 @@ def set_rejects_aside(
         *(f"CASE WHEN failed_rule IS NOT NULL THEN {value} END AS {name}" for name, value in entry.items()),
         f"CASE {route} END AS _route",
     )
-    partition = partition_of(run.target_table)
-    routed = routed.selectExpr("*", f"coalesce({partition_of(QUARANTINE)}, {partition or literal('all')}) AS {PART}")
+    partition = change.partition_of(run.target_table)
+    routed = routed.selectExpr("*", f"coalesce(source_table, {partition or literal('all')}) AS {PART}")
     routed = routed.hint("rebalance", PART) if partition else routed
     folder = change.warehouse.new_folder(run.target_table)
-    segments = write_routed(routed, folder, list(routes), rejected="count_if(_failure = 0)", **metrics)
+    metrics |= {"rejected": "count_if(_failure = 0)", "earliest": "unix_micros(min(_ingested_at))"}
+    segments = write_routed(routed, folder, list(routes), **metrics)
 
     entries = segments.pop(_REJECTED).only(dict.fromkeys([*ENTRY_COLUMNS, *_LINEAGE, *entry]))
     columns = [column for column in examined.columns if column not in ("_failed_rules", "_payload")]
@@ -93,9 +93,15 @@ def _has_entries(warehouse: Warehouse, source_table: str) -> bool:
     return warehouse.has(QUARANTINE) and bool(warehouse.folders(QUARANTINE, [source_table]))
 
 
+def _not_older(records: Segment) -> str:
+    """What all entries of these records meet. Files of earlier deliveries are then skipped by their statistics."""
+    earliest = records.metrics.get("earliest")
+    return "true" if earliest is None else f"_ingested_at >= timestamp_micros({earliest})"
+
+
 def _add_entries(change: Change, source_table: str, entries: Segment) -> None:
     if _has_entries(change.warehouse, source_table):
-        append_missing(change, QUARANTINE, entries, ENTRY_KEY)
+        append_missing(change, QUARANTINE, entries, ENTRY_KEY, among=_not_older(entries))
     else:
         change.append(QUARANTINE, entries)
 
@@ -134,6 +140,7 @@ def resolve_entries(change: Change, run: Run, entries: DataFrame, status: str, n
 def close_accepted(change: Change, run: Run, accepted: Segment) -> None:
     """Mark as REPROCESSED the pending entries of records that the run has now accepted."""
     if accepted.row_count and _has_entries(change.warehouse, run.target_table):
-        pending = near_keys(pending_entries(change.warehouse, run.target_table), accepted, ["_bronze_record_id"])
+        pending = pending_entries(change.warehouse, run.target_table).where(_not_older(accepted))
+        pending = near_keys(pending, accepted, ["_bronze_record_id"])
         passed = pending.join(accepted.read(), "_bronze_record_id", "left_semi")
         resolve_entries(change, run, passed, "REPROCESSED", "Passed all rules when examined again")

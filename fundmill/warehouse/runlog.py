@@ -1,5 +1,6 @@
 """The log of every attempt to load a table."""
 
+import hashlib
 import json
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -13,8 +14,7 @@ from fundmill.files.control import ControlFolder
 from fundmill.files.segment import scan
 from fundmill.functions.sql import ddl, literal
 from fundmill.operators.dedup import first_per_key
-from fundmill.warehouse.store import Change, Warehouse
-from fundmill.warehouse.versions import version_mark
+from fundmill.warehouse.store import Change, Warehouse, version_mark
 
 _COLUMNS = {
     **dict.fromkeys(("run_id", "job_code", "target_layer", "target_table", "operation"), "string"),
@@ -53,7 +53,8 @@ class RunLog:
     """A warehouse's run log.
 
     The start and the end of a run are separate small JSON files. Writing them needs no executor,
-    so a failure is logged even when the cluster is what failed.
+    so a failure is logged even when the cluster is what failed. They lie in a folder per day and load,
+    so a load lists only its own, and old days can be expired whole.
     """
 
     def __init__(self, warehouse: Warehouse, load_id: str | None = None):
@@ -61,6 +62,8 @@ class RunLog:
         self.spark = warehouse.spark
         self.load_id = load_id
         self._events = ControlFolder(self.spark, f"{warehouse.root}/audit/run_events")
+        self._load_folder = hashlib.sha256((load_id or "").encode()).hexdigest()[:16]
+        self._provisional: list[Run] | None = None
 
     @contextmanager
     def run(self, job_code: str, table: str, operation: str) -> Iterator[Run]:
@@ -77,9 +80,28 @@ class RunLog:
             run.error_message = str(error) or repr(error)
             raise
         finally:
-            run.status = "FAILED" if run.error_message else "SUCCEEDED"
-            run.end_time = datetime.now(UTC)
-            self._record(run)
+            if self._provisional is None or run.error_message:
+                self._conclude(run)
+            else:
+                self._provisional.append(run)
+
+    @contextmanager
+    def provisional(self) -> Iterator[list[Run]]:
+        """Keep finished runs RUNNING until the end, by when they may have been given an ``error_message``.
+
+        This is for loads into a draft, which succeed only if the draft is released.
+        """
+        self._provisional = runs = []
+        try:
+            yield runs
+        except BaseException as error:
+            for run in runs:
+                run.error_message = f"Not published: {error}"
+            raise
+        finally:
+            self._provisional = None
+            for run in runs:
+                self._conclude(run)
 
     @contextmanager
     def change(self, job_code: str, table: str, operation: str) -> Iterator[tuple[Change, Run]]:
@@ -87,7 +109,7 @@ class RunLog:
         with self.run(job_code, table, operation) as run, self.warehouse.change() as change:
             run.version = self.warehouse.mark(version_mark(table), 0) + 1
             yield change, run
-            if run.rows_inserted or run.rows_updated:
+            if run.rows_inserted or run.rows_updated or run.rows_deleted:
                 change.marks[version_mark(table)] = run.version
 
     def is_empty(self) -> bool:
@@ -96,10 +118,11 @@ class RunLog:
 
     def read(self) -> DataFrame:
         """One row per run, in its latest state."""
-        if self.is_empty():
-            return scan(self.spark, _COLUMNS, [])
-        events = self.spark.read.json(self._events.path, ddl(_COLUMNS), recursiveFileLookup=True)
-        return first_per_key(events, ["run_id"], "status = 'SUCCEEDED' DESC, end_time DESC NULLS LAST")
+        return self._read([] if self.is_empty() else [self._events.path])
+
+    def read_own(self) -> DataFrame:
+        """Like :meth:`read`, for the runs of this ``load_id`` alone."""
+        return self._read(self._events.matching(f"*/{self._load_folder}"))
 
     def abandon(self, runs: DataFrame, now: datetime, message: str) -> None:
         """Record unfinished runs of this log as FAILED, because their job died before it could."""
@@ -109,10 +132,20 @@ class RunLog:
             f"{literal(now)} AS end_time",
             f"{literal(message)} AS error_message",
         )
-        closed.write.json(
-            f"{self._events.path}/abandoned-{uuid4().hex}", timestampFormat="yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
-        )
+        folder = f"{self._events.path}/{now.date()}/{self._load_folder}/abandoned-{uuid4().hex}"
+        closed.write.json(folder, timestampFormat="yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
+
+    def _read(self, folders: list[str]) -> DataFrame:
+        if not folders:
+            return scan(self.spark, _COLUMNS, [])
+        events = self.spark.read.json(folders, ddl(_COLUMNS), recursiveFileLookup=True)
+        return first_per_key(events, ["run_id"], "status = 'SUCCEEDED' DESC, end_time DESC NULLS LAST")
+
+    def _conclude(self, run: Run) -> None:
+        run.status = "FAILED" if run.error_message else "SUCCEEDED"
+        run.end_time = datetime.now(UTC)
+        self._record(run)
 
     def _record(self, run: Run) -> None:
-        event = json.dumps(asdict(run), default=datetime.isoformat)
-        self._events.write(f"{run.run_id}.{run.status.lower()}.json", event)
+        name = f"{run.start_time.date()}/{self._load_folder}/{run.run_id}.{run.status.lower()}.json"
+        self._events.write(name, json.dumps(asdict(run), default=datetime.isoformat))

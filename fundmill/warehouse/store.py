@@ -2,8 +2,8 @@
 
 Parquet has no atomic overwrite. So every write goes to a new folder, and counts only once
 ``_current.json`` names that folder. Replacing this one file publishes any number of tables together,
-and a DataFrame keeps showing the state in which it was opened. Large tables have a folder per month,
-so a change replaces only the months that it touches.
+and a DataFrame keeps showing the state in which it was opened. Large tables have folders per month or
+hash bucket, so a change replaces only the partitions that it touches.
 
 Any number of processes may read a warehouse, and one at a time may write to it.
 """
@@ -12,18 +12,33 @@ import json
 import math
 import threading
 import time
-from collections.abc import Callable, Collection, Iterator, Mapping
+from collections import defaultdict
+from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from copy import deepcopy
 from datetime import date
-from typing import Any
+from typing import Any, NamedTuple
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
 from fundmill.files.control import ControlFolder
 from fundmill.files.scratch import scratch_folder
-from fundmill.files.segment import PART, Segment, scan, write_segment
-from fundmill.warehouse.layout import archive_of, partition_of, partitioned
+from fundmill.files.segment import Segment, scan, write_segment
+from fundmill.operators.dedup import first_per_key
+from fundmill.warehouse.layout import (
+    Layout,
+    archive_of,
+    bucket_count,
+    bucket_layout,
+    fixed_layout,
+    folders_to_merge,
+    partitioned,
+    stamps_of,
+)
+
+# The latest accepted delivery of a key. A row holds that of its last change, and the table's stamps any later one.
+LAST_SEEN = "_last_seen"
 
 _POINTER = "_current.json"
 
@@ -38,6 +53,27 @@ class MissingTableError(LookupError):
     """A table was read that the warehouse has never published."""
 
 
+class Folder(NamedTuple):
+    """A published folder: its ``rows``, taken as an even share of their write, have no later ``version``."""
+
+    part: str
+    rows: int
+    version: int
+
+
+def version_mark(table: str) -> str:
+    """The name of the mark that holds a table's version."""
+    return f"{_owner(table)}.version"
+
+
+def _buckets_mark(table: str) -> str:
+    return f"{_owner(table)}.buckets"
+
+
+def _owner(table: str) -> str:
+    return table.removeprefix(stamps_of("")).removeprefix(archive_of(""))
+
+
 class Warehouse:
     """The tables below one folder, named ``layer.table``; without a folder, a new scratch one."""
 
@@ -61,24 +97,48 @@ class Warehouse:
         """A table, and its archive if it has one."""
         return [table, *filter(self.has, [archive_of(table)])]
 
+    def contents(self, table: str) -> dict[str, Folder]:
+        """The folders that a table consists of now, by path."""
+        return {f"{self.root}/{path}": Folder(*folder) for path, folder in self._entry(table)["folders"].items()}
+
+    def contents_with_archive(self, table: str) -> dict[str, Folder]:
+        """Like :meth:`contents`, with the folders of the table's archive."""
+        return {path: folder for place in self.places(table) for path, folder in self.contents(place).items()}
+
+    def size(self, table: str) -> int:
+        """About how many live rows a table has; 0 exactly if it has none or does not exist. No file is opened."""
+        return sum(folder.rows for folder in self.contents(table).values()) if self.has(table) else 0
+
+    def buckets(self, table: str) -> tuple[Sequence[str], int]:
+        """The keys by which a table is bucketed, if any, and the number of its buckets."""
+        return tuple(self.mark(_buckets_mark(table), ((), 1)))
+
+    def layout(self, table: str) -> Layout:
+        """How a table is partitioned now."""
+        return fixed_layout(table) or bucket_layout(*self.buckets(table))
+
     def months(self, table: str, first_day: date = date.min, last_day: date = date.max) -> set[str]:
         """The partitions of a monthly table and of its archive that can hold days of a period."""
-        stored = {month for place in self.places(table) for month in self._entry(place)["folders"].values()}
+        stored = {folder.part for folder in self.contents_with_archive(table).values()}
         return {month for month in stored if first_day.isoformat()[:7] <= month <= last_day.isoformat()[:7]}
 
     def folders(self, table: str, partitions: Collection[str] | None = None) -> list[str]:
-        """The folders that a table, or some of its partitions, consists of now."""
-        listed = self._entry(table)["folders"]
-        return [f"{self.root}/{folder}" for folder in listed if partitions is None or listed[folder] in partitions]
+        """The paths of a table's folders, or of those of some partitions."""
+        wanted = None if partitions is None else set(partitions)
+        return [path for path, folder in self.contents(table).items() if wanted is None or folder.part in wanted]
 
     def read(self, table: str, partitions: Collection[str] | None = None) -> DataFrame:
         """The table, or some of its partitions, as it is now."""
-        return scan(self.spark, self._entry(table)["columns"], self.folders(table, partitions))
+        return self.read_folders(table, self.folders(table, partitions))
 
     def read_with_archive(self, table: str, partitions: Collection[str] | None = None) -> DataFrame:
         """Like :meth:`read`, as if no row had ever been archived."""
         folders = [folder for place in self.places(table) for folder in self.folders(place, partitions)]
-        return scan(self.spark, self._entry(table)["columns"], folders)
+        return self.read_folders(table, folders)
+
+    def read_folders(self, table: str, folders: Collection[str]) -> DataFrame:
+        """The rows in some folders of a table or of its archive."""
+        return scan(self.spark, self._entry(table)["columns"], list(folders))
 
     def mark(self, name: str, default: Any = None) -> Any:
         """A small value that was published together with tables, such as a high-water mark."""
@@ -92,34 +152,42 @@ class Warehouse:
         """An unused path for rows on their way into a table."""
         return f"{self.folder_of(table)}/{uuid4().hex}"
 
+    def relative(self, folder: str) -> str:
+        """A folder's path within the warehouse, which stays true if the warehouse is moved."""
+        if not folder.startswith(f"{self.root}/"):
+            raise ValueError(f"{folder} lies outside the warehouse {self.root}")
+        return folder.removeprefix(f"{self.root}/")
+
     @contextmanager
     def change(self) -> Iterator["Change"]:
-        """Collect changes and publish them together at the end, or not at all after an error."""
-        change = Change(self)
+        """Collect changes and publish them together at the end, or not at all after an error.
+
+        Afterwards the partitions that were written are tidied if need be, which changes no row.
+        """
+        change, upkeep, written = Change(self), Change(self), defaultdict(set)
         yield change
         self.publish(change)
-
-    def publish(self, change: "Change") -> None:
-        """Point the tables of a change at its folders."""
+        for table, segment, _ in change.writes:
+            written[table].update(segment.folders.values())
+        for table in filter(written.get, written):
+            upkeep.tidy(table, written[table])
+        if upkeep.writes:
+            self.publish(upkeep)
+
+    def publish(self, *changes: "Change") -> None:
+        """Point the tables of some changes at their folders, in one step."""
         with _publishing:
             current = self._read_pointer()
-            for table, segment, replaced in change.writes:
-                if replaced is None or table not in current["tables"]:
-                    current["tables"][table] = {"columns": segment.columns, "folders": {}}
-                entry = current["tables"][table]
-                if differing := entry["columns"].items() ^ segment.columns.items():
-                    raise ValueError(f"new rows of {table} differ from the stored ones in {sorted(differing)}")
-                for folder in replaced or ():
-                    del entry["folders"][self._relative(folder)]
-                entry["folders"] |= {self._relative(folder): part for folder, part in segment.folders.items()}
-            current["marks"] |= change.marks
-            self._control.write(_POINTER, json.dumps(current))
+            for change in changes:
+                self._apply(change, current)
+            self._write_pointer(current)
             Warehouse._last_publication = time.monotonic()
 
     def create_if_missing(self, table: str, columns: Mapping[str, str]) -> None:
         """Publish an empty table with these columns and SQL types, unless it exists."""
         if not self.has(table):
-            self.replace(table, Segment(self.spark, self.new_folder(table), dict(columns), 0))
+            with self.change() as change:
+                change.append(table, Segment(self.spark, self.new_folder(table), dict(columns), 0))
 
     def replace(self, table: str, rows: DataFrame | Segment) -> DataFrame:
         """Publish rows as a table's whole content and return the stored table."""
@@ -127,6 +195,21 @@ class Warehouse:
             change.replace(table, rows)
         return self.read(table)
 
+    def _apply(self, change: "Change", current: dict[str, dict]) -> None:
+        current["marks"] |= change.marks
+        for table, segment, replaced in change.writes:
+            if replaced is None or table not in current["tables"]:
+                current["tables"][table] = {"columns": segment.columns, "folders": {}}
+            entry = current["tables"][table]
+            if differing := entry["columns"].items() ^ segment.columns.items():
+                raise ValueError(f"new rows of {table} differ from the stored ones in {sorted(differing)}")
+            for folder in replaced or ():
+                del entry["folders"][self.relative(folder)]
+            rows = math.ceil(segment.row_count / (len(segment.parts) or 1))
+            version = current["marks"].get(version_mark(table), 0)
+            for path, part in segment.folders.items():
+                entry["folders"][self.relative(path)] = Folder(part, rows, version)
+
     def _current(self) -> dict[str, dict]:
         (read_at, current), now = self._last_read, time.monotonic()
         if read_at <= max(Warehouse._last_publication, now - _REREAD_SECONDS):
@@ -137,16 +220,38 @@ class Warehouse:
     def _read_pointer(self) -> dict[str, dict]:
         return json.loads(self._control.read(_POINTER) or '{"tables": {}, "marks": {}}')
 
-    def _entry(self, table: str) -> dict[str, dict[str, str]]:
+    def _write_pointer(self, current: dict[str, dict]) -> None:
+        self._control.write(_POINTER, json.dumps(current))
+
+    def _entry(self, table: str) -> dict[str, dict]:
         entry = self._current()["tables"].get(table)
         if entry is None:
             raise MissingTableError(f"the warehouse {self.root} has no table {table}")
         return entry
 
-    def _relative(self, folder: str) -> str:
-        if not folder.startswith(f"{self.root}/"):
-            raise ValueError(f"{folder} lies outside the warehouse {self.root}")
-        return folder.removeprefix(f"{self.root}/")
+
+class Draft(Warehouse):
+    """A warehouse whose publications nobody else sees until they are released, so they can be audited first."""
+
+    def __init__(self, warehouse: Warehouse):
+        super().__init__(warehouse.spark, warehouse.root)
+        self._warehouse, self._pointer, self._changes = warehouse, warehouse._read_pointer(), []
+
+    def publish(self, *changes: "Change") -> None:
+        """Show the changes to this draft's readers alone."""
+        super().publish(*changes)
+        self._changes.extend(changes)
+
+    def release(self) -> None:
+        """Publish everything in one step. A draft that is never released leaves the warehouse as it was."""
+        self._warehouse.publish(*self._changes)
+        self._changes.clear()
+
+    def _read_pointer(self) -> dict[str, dict]:
+        return deepcopy(self._pointer)
+
+    def _write_pointer(self, current: dict[str, dict]) -> None:
+        self._pointer = current
 
 
 class Change:
@@ -157,6 +262,20 @@ class Change:
         self.writes: list[tuple[str, Segment, list[str] | None]] = []
         self.marks: dict[str, Any] = {}
 
+    def bucket_by(self, table: str, keys: Sequence[str], expected_rows: int = 0) -> None:
+        """Keep a table in hash buckets of its keys from now on, unless it has a layout already.
+
+        An empty table starts with the buckets that the expected rows call for. Others get theirs when tidied.
+        """
+        if not fixed_layout(table) and not self.warehouse.buckets(table)[0]:
+            buckets = 1 if self.warehouse.size(table) else bucket_count(expected_rows)
+            self.marks.setdefault(_buckets_mark(table), (list(keys), buckets))
+
+    def partition_of(self, table: str) -> str | None:
+        """The expression that names the partition of a row which this change writes, or None if there is one."""
+        buckets = self.marks.get(_buckets_mark(table))
+        return (bucket_layout(*buckets) if buckets else self.warehouse.layout(table)).partition
+
     def replace(self, table: str, rows: DataFrame | Segment) -> Segment:
         """Make the rows the table's whole content."""
         return self._write(table, rows, None)
@@ -168,15 +287,39 @@ class Change:
     def rewrite(self, table: str, partitions: Collection[str], edit: Callable[[DataFrame], DataFrame]) -> None:
         """Replace some partitions of a table by their edited rows. An unpartitioned table is the partition ''."""
         if replaced := self.warehouse.folders(table, partitions):
-            rows = edit(self.warehouse.read(table, partitions))
-            if partition := partition_of(table):
-                rows = rows.selectExpr("*", f"{partition} AS {PART}")
+            rows = partitioned(edit(self.warehouse.read(table, partitions)), self.partition_of(table), gather=False)
             self._write(table, write_segment(rows, self.warehouse.new_folder(table)), replaced)
 
+    def tidy(self, table: str, partitions: Collection[str]) -> None:
+        """Give more buckets to a table that has outgrown its own, or merge small folders in crowded partitions.
+
+        Bronze tables keep their folders, because streams follow them.
+        """
+        warehouse, (keys, buckets) = self.warehouse, self.warehouse.buckets(table)
+        if table.startswith("bronze.") or _buckets_mark(table) in self.marks:
+            return
+        owner = _owner(table)
+        if keys and (wanted := bucket_count(warehouse.size(owner))) > buckets:
+            self.marks[_buckets_mark(table)] = (keys, wanted)
+            for member in filter(warehouse.has, (owner, archive_of(owner), stamps_of(owner))):
+                self.replace(member, warehouse.read(member))
+            return
+
+        sizes = defaultdict(dict)
+        for path, folder in warehouse.contents(table).items():
+            sizes[folder.part][path] = folder.rows
+        if merged := [path for partition in partitions for path in folders_to_merge(sizes[partition])]:
+            rows = warehouse.read_folders(table, merged)
+            if table == stamps_of(owner):
+                rows = first_per_key(rows, [c for c in rows.columns if c != LAST_SEEN], f"{LAST_SEEN} DESC")
+            self._write(table, rows, merged)
+
     def _write(self, table: str, rows: DataFrame | Segment, replaced: list[str] | None) -> Segment:
-        if isinstance(rows, Segment) and rows.row_count and partition_of(table) and not rows.parts:
-            rows = rows.read()
+        partition = self.partition_of(table)
+        if isinstance(rows, Segment) and rows.row_count:
+            if (partition and not rows.parts) or not rows.path.startswith(f"{self.warehouse.root}/"):
+                rows = rows.read()
         if not isinstance(rows, Segment):
-            rows = write_segment(partitioned(rows, partition_of(table)), self.warehouse.new_folder(table))
+            rows = write_segment(partitioned(rows, partition), self.warehouse.new_folder(table))
         self.writes.append((table, rows, replaced))
         return rows

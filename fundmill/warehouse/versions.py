@@ -1,17 +1,12 @@
 """Finding the rows of a table that changed since a later table last took them in.
 
 Every logged run that changes a table has the next version number, and writes it to the column
-``_version`` of its rows. A filter on that column skips all older files by their statistics.
+``_version`` of its rows. Folders that were published before that version are not opened.
 """
 
 from pyspark.sql import DataFrame
 
-from fundmill.warehouse.store import Change, Warehouse
-
-
-def version_mark(table: str) -> str:
-    """The name of the mark that holds a table's version."""
-    return f"{table}.version"
+from fundmill.warehouse.store import Change, Warehouse, version_mark
 
 
 def _read_mark(reader: str, table: str) -> str:
@@ -35,4 +30,6 @@ def take_unread(change: Change, reader: str, table: str) -> DataFrame:
     warehouse = change.warehouse
     if not has_unread(warehouse, reader, table):
         return warehouse.read(table, ())
-    return warehouse.read_with_archive(table).where(f"_version > {warehouse.mark(_read_mark(reader, table), 0)}")
+    last_read = warehouse.mark(_read_mark(reader, table), 0)
+    newer = [path for path, folder in warehouse.contents_with_archive(table).items() if folder.version > last_read]
+    return warehouse.read_folders(table, newer).where(f"_version > {last_read}")

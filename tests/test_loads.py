@@ -12,6 +12,7 @@ from fundmill.plans.tables import StoredTables
 from fundmill.plans.watermark import high_water_mark, load_new_rows
 from fundmill.quality.rejects import quarantine_replay, quarantine_resolve, record_rejects
 from fundmill.sources.raw import in_batch
+from fundmill.warehouse.merge import with_last_seen
 from fundmill.warehouse.quarantine import QUARANTINE
 from fundmill.warehouse.runlog import RunLog
 from tests.comparing import assert_same_rows, values
@@ -176,4 +177,5 @@ def test_backfill_equals_loading_batch_by_batch(spark, raw):
     assert values(backfill(at_once, silver.ASSET).drop("rows_unchanged")) == sorted(counts)
     for table in (silver.ASSET.name, QUARANTINE):
         stamps = "_run_id", "_version", "_conformed_at", "quarantined_at"
-        assert_same_rows(*(load.warehouse.read(table).drop(*stamps) for load in (at_once, stepwise)))
+        warehouses, keys = (at_once.warehouse, stepwise.warehouse), [silver.ASSET.key]
+        assert_same_rows(*(with_last_seen(each, table, each.read(table), keys).drop(*stamps) for each in warehouses))

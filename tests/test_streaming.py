@@ -2,6 +2,7 @@
 
 import time
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from pathlib import Path
 
 import pytest
@@ -21,15 +22,17 @@ STREAMS = {name: job for name, job in all_commands().items() if name.startswith(
 
 @pytest.mark.parametrize("name", STREAMS)
 def test_a_crash_between_publishing_and_checkpointing_repeats_nothing(name, spark, odd_dir, warehouse, monkeypatch):
-    publish, publications = Warehouse.publish, []
+    publishing, publications = Warehouse.change, []
 
-    def publish_then_crash(*arguments):
-        publications.append(publish(*arguments))
+    @contextmanager
+    def publish_then_crash(target):
+        with publishing(target) as change:
+            yield change
+        publications.append(change)
         if len(publications) == 2:
             raise OSError("power cut")
-        return publications[-1]
 
-    monkeypatch.setattr(Warehouse, "publish", publish_then_crash)
+    monkeypatch.setattr(Warehouse, "change", publish_then_crash)
     with pytest.raises(Exception, match="power cut"):
         STREAMS[name](spark, odd_dir, warehouse.root, micro_batch_bytes=1)
     resumed = STREAMS[name](spark, odd_dir, warehouse.root, micro_batch_bytes=1)
