@@ -18,3 +18,6 @@ LATE_DELIVERY_DAY = date(2025, 12, 2)
 
 # The next dates on which old facts are due to be archived.
 SWEEP_DATES = (date(2027, 5, 15), date(2030, 5, 15))
+
+# The quarter ends for which ownership has been reported.
+QUARTER_ENDS = tuple(date(year, *end) for year in (2024, 2025) for end in ((3, 31), (6, 30), (9, 30), (12, 31)))

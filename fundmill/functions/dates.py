@@ -14,6 +14,16 @@ def utc_date(timestamp: str) -> str:
     return f"date_from_unix_date(int({_whole_units(timestamp, 86_400_000_000)}))"
 
 
+def utc_minute(timestamp: str) -> str:
+    """The start of a timestamp's minute."""
+    return f"timestamp_seconds({_whole_units(timestamp, 60_000_000)} * 60)"
+
+
+def end_of_utc_day(day: str) -> str:
+    """The last microsecond of a day in UTC."""
+    return f"timestamp_micros((unix_date({day}) + 1L) * 86400000000 - 1)"
+
+
 def seconds_between(start: str, end: str) -> str:
     """Second boundaries crossed between two timestamps."""
     return f"(unix_seconds({end}) - unix_seconds({start}))"

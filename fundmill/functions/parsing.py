@@ -55,9 +55,10 @@ def _json_value(column: str, field: str | None, sql_type: str) -> str:
     return f"CASE WHEN try_variant_get({listed}, '$[1]', 'string') = 'end' THEN {value} END"
 
 
-def json_strings(column: str, field: str | None = None) -> str:
-    """The different strings of a JSON list, or of the list in an object's field; empty if there is none."""
-    return f"array_distinct(array_compact(coalesce({_json_value(column, field, 'array<string>')}, array())))"
+def json_strings(column: str, field: str | None = None, distinct: bool = True) -> str:
+    """The strings of a JSON list, or of the list in an object's field, by default once each; empty without a list."""
+    strings = f"array_compact(coalesce({_json_value(column, field, 'array<string>')}, array()))"
+    return f"array_distinct({strings})" if distinct else strings
 
 
 def json_number(column: str, field: str) -> str:

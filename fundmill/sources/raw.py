@@ -33,6 +33,12 @@ def ingested_since(moment: datetime) -> str:
     return f"_ingested_at >= {literal(moment)}"
 
 
+def delivered(since: datetime | None, before: datetime | None, batch_id: str | None) -> str:
+    """The condition for the raw rows of a span of ingest time and of a batch. None sets no limit."""
+    limits = [in_batch(batch_id), since and ingested_since(since), before and ingested_before(before)]
+    return " AND ".join(filter(None, limits))
+
+
 def read_input(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """A registry or policy table: ``meta.<name>`` of a warehouse, or else ``<folder>/<name>.parquet``."""
     warehouse = Warehouse(spark, folder)
@@ -41,10 +47,14 @@ def read_input(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def arrival_folder(warehouse: Warehouse, table: RawTable) -> str:
+    """An unused path for new records of a bronze table, of the kind that streams follow."""
+    return f"{warehouse.folder_of(table.bronze_name)}/arrived-{uuid4().hex}"
+
+
 def land_records(change: Change, table: RawTable, records: DataFrame) -> int:
-    """Append records to a bronze table, in a folder of the kind that streams follow. Returns how many."""
-    folder = f"{change.warehouse.folder_of(table.bronze_name)}/arrived-{uuid4().hex}"
-    return change.append(table.bronze_name, write_segment(records, folder)).row_count
+    """Append records to a bronze table. Returns how many."""
+    return change.append(table.bronze_name, write_segment(records, arrival_folder(change.warehouse, table))).row_count
 
 
 def land_new_records(change: Change, table: RawTable, records: Segment) -> int:

@@ -280,6 +280,11 @@ class Change:
         """Make the rows the table's whole content."""
         return self._write(table, rows, None)
 
+    def clear(self, table: str) -> None:
+        """Leave a table without rows."""
+        spark, columns = self.warehouse.spark, dict(self.warehouse.read(table, ()).dtypes)
+        self.replace(table, Segment(spark, self.warehouse.new_folder(table), columns, 0))
+
     def append(self, table: str, rows: DataFrame | Segment) -> Segment:
         """Add rows to a table, creating it if need be."""
         return self._write(table, rows, [])
