@@ -53,7 +53,8 @@ def backfill(load: Load, table: SilverTable) -> DataFrame:
     ).read()
 
     with load.log.change(JOB_CODES[table], table.name, "REBUILD") as (change, run):
-        prepared = silver_load.prepare(table, latest_records(table, raw, "_batch_id"), load.read_silver, run)
+        records = latest_records(table, raw, "_batch_id")
+        prepared = silver_load.prepare(table, records, load.read_silver, run, load.links_for(table))
         acted = _with_actions(table, skew_join(prepared, batches.drop("rows_raw"), "_batch_id", "left"))
         written = silver_load.sort_out(change, run, table, acted, routes={"superseded": "NOT _final"})
         final = written.accepted

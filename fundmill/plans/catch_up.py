@@ -12,7 +12,7 @@ from fundmill.operators.sets import union_all
 from fundmill.plans import silver_load
 from fundmill.plans.daily_jobs import JOB_CODES
 from fundmill.plans.load import Load
-from fundmill.plans.security_assembly import IDENTIFIER_COLUMNS, MATCH_GRADE, MATCH_ORIGIN, assemble
+from fundmill.plans.security_assembly import IDENTIFIER_COLUMNS, MATCH_DECISIONS, MATCH_GRADE, MATCH_ORIGIN, assemble
 from fundmill.plans.silver import MARKET_SECURITY, SECURITY, SILVER_TABLES
 from fundmill.warehouse.merge import CONTENT_DIFFERS, near_keys
 from fundmill.warehouse.quarantine import close_accepted, pending_entries, quarantined_records
@@ -53,30 +53,43 @@ def retry_rejects(load: Load, table: SilverTable) -> DataFrame:
     )
 
 
-def rematch_securities(load: Load) -> None:
-    """Match again the stored securities that changed market securities can affect.
+def _is_behind(load: Load, table: SilverTable) -> bool:
+    return any(has_unread(load.warehouse, table.name, other) for other in silver_load.follows(table))
 
-    These share an identifier with one, or were matched to one, or were ambiguous and may now be clear.
+
+def rematch_securities(load: Load) -> DataFrame:
+    """Match again the stored securities that changed market securities or decisions can affect; return the updated.
+
+    These share an identifier with a changed or closed market security, or were matched or linked to one,
+    or have a new decision, or were ambiguous and may now be clear.
     """
     warehouse = load.warehouse
+    if not _is_behind(load, SECURITY):
+        return warehouse.read(SECURITY.name, ())
     with load.log.change(JOB_CODES[SECURITY], SECURITY.name, "REMATCH") as (change, run):
         changed = materialize(take_unread(change, SECURITY.name, MARKET_SECURITY.name), "market-changes")
         stored = warehouse.read(SECURITY.name).withColumns({c: F.col(f"own_{c}") for c in IDENTIFIER_COLUMNS})
-        sharing = (near_keys(stored.dropna(subset=c), changed, [c]) for c in (MARKET_SECURITY.key, *IDENTIFIER_COLUMNS))
-        affected = union_all([*sharing, stored.where("match_status = 'AMBIGUOUS'")]).dropDuplicates([SECURITY.key])
-        own = materialize(affected.drop(*MATCH_GRADE, *MATCH_ORIGIN), "affected")
+        shared = (MARKET_SECURITY.key, *IDENTIFIER_COLUMNS)
+        affected = [near_keys(stored.dropna(subset=column), changed, [column]) for column in shared]
+        affected.append(stored.where("match_status = 'AMBIGUOUS'"))
+        if warehouse.has(MATCH_DECISIONS):
+            linking = near_keys(warehouse.read(MATCH_DECISIONS), changed, [MARKET_SECURITY.key])
+            decided = materialize(take_unread(change, SECURITY.name, MATCH_DECISIONS).union(linking), "decided")
+            affected.append(near_keys(stored, decided, [SECURITY.key]))
+        once = union_all(affected).dropDuplicates([SECURITY.key])
+        own = materialize(once.drop(*MATCH_GRADE, *MATCH_ORIGIN), "affected")
         run.rows_read = own.row_count
 
         market = silver_load.narrowed(load.read_silver, SECURITY, own)(MARKET_SECURITY)
-        matched = silver_load.stamped(SECURITY, assemble(own.read(), market), run)
-        silver_load.store(change, run, SECURITY, materialize(matched, "matched"), CONTENT_DIFFERS)
+        matched = silver_load.stamped(SECURITY, assemble(own.read(), market, load.links_for(SECURITY)), run)
+        merged = silver_load.store(change, run, SECURITY, materialize(matched, "matched"), CONTENT_DIFFERS)
+    return merged.updated.read()
 
 
 def catch_up(load: Load) -> None:
-    """Revisit, parents first, each silver table whose parents or market data changed since it last did so."""
+    """Revisit, parents first, each silver table whose parents, market data or decisions changed since it last did."""
     for table in SILVER_TABLES:
-        if any(has_unread(load.warehouse, table.name, other.name) for other in silver_load.depends_on(table)):
-            if table is SECURITY:
-                rematch_securities(load)
-            else:
-                retry_rejects(load, table)
+        if table is SECURITY:
+            rematch_securities(load)
+        elif _is_behind(load, table):
+            retry_rejects(load, table)

@@ -2,10 +2,12 @@
 
 from collections.abc import Iterable
 from concurrent.futures import Future, ThreadPoolExecutor, wait
+from copy import copy
 from dataclasses import dataclass
 from datetime import UTC, datetime
 from graphlib import TopologicalSorter
 from threading import Event
+from typing import Self
 from uuid import uuid4
 
 from pyspark import inheritable_thread_target
@@ -18,6 +20,8 @@ from fundmill.plans.daily_jobs import JOB_CODES, Table
 from fundmill.plans.gold import GOLD_TABLES, GoldTable, Summary
 from fundmill.plans.gold_load import merge_gold_table
 from fundmill.plans.position_load import update_positions
+from fundmill.plans.security_assembly import MATCH_DECISIONS, manual_links
+from fundmill.plans.silver import MARKET_SECURITY, SECURITY
 from fundmill.plans.tables import DerivedTables
 from fundmill.sources.raw import ALL_ROWS, RawSource
 from fundmill.sources.schemas import RawTable
@@ -60,6 +64,12 @@ class Load:
         """A load from one folder into another, or into a new scratch warehouse."""
         return cls(RawSource(spark, raw_dir), Warehouse(spark, warehouse_dir), load_id)
 
+    def into(self, warehouse: Warehouse) -> Self:
+        """The same load, continued in a draft of its warehouse."""
+        continued = copy(self)
+        continued.warehouse, continued.log = warehouse, RunLog(warehouse, self.log.load_id)
+        return continued
+
     def run(self, tables: Iterable[Table], raw_rows: str = ALL_ROWS) -> dict[Table, Loaded]:
         """Load the tables, the silver ones from the raw rows that meet the condition ``raw_rows``."""
         return self.run_each(dict.fromkeys(tables, raw_rows))
@@ -130,7 +140,14 @@ class Load:
         self, run: Run, table: SilverTable, records: DataFrame, read: silver_load.ReadSilver | None = None
     ) -> DataFrame:
         """Raw rows as the rows to store, judged against the tables that ``read`` gives or :meth:`read_silver`."""
-        return silver_load.prepare(table, *self.narrow(table, records, read or self.read_silver), run)
+        records, read = self.narrow(table, records, read or self.read_silver)
+        return silver_load.prepare(table, records, read, run, self.links_for(table))
+
+    def links_for(self, table: SilverTable) -> DataFrame | None:
+        """The matches that stewards have decided, if the table is the security master and there are any."""
+        if table is not SECURITY or not self.warehouse.size(MATCH_DECISIONS):
+            return None
+        return manual_links(self.warehouse.read(MATCH_DECISIONS), self.read_silver(MARKET_SECURITY))
 
     def narrow(
         self, table: SilverTable, records: DataFrame, read: silver_load.ReadSilver, target: str | None = None
@@ -174,7 +191,7 @@ class Load:
             if isinstance(table, GoldTable):
                 return Loaded(run, merge_gold_table(change, run, table))
             if not self.warehouse.has(table.name):
-                mark_read(change, table.name, *(other.name for other in silver_load.depends_on(table)))
+                mark_read(change, table.name, *silver_load.follows(table))
                 change.bucket_by(table.name, list(table.keys), expected_rows)
             accepted = self.accept(change, run, table, raw_rows)
             close_accepted(change, run, accepted)

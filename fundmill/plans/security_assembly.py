@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame
 
+from fundmill.operators.joins import skew_join
 from fundmill.operators.matching import Level, best_match, level_name
 
 # The public identifiers, most trusted first.
@@ -17,26 +18,49 @@ IDENTIFIER_COLUMNS = tuple(level.column for level in LEVELS)
 MATCH_GRADE = ("match_status", "match_key", "match_confidence")
 MATCH_ORIGIN = ("wso_security_id", *(f"own_{column}" for column in IDENTIFIER_COLUMNS))
 
+# The matches that stewards have decided, and the column that says since when the vendor no longer lists a security.
+MATCH_DECISIONS = "silver.security_match_decisions"
+CLOSED_AT = "_closed_at"
+
+_SUPPLIED = ("wso_security_id", *IDENTIFIER_COLUMNS)
+
+
+def still_listed(rows: DataFrame) -> DataFrame:
+    """The rows of a silver table without those that a full snapshot has closed."""
+    return rows.where(f"{CLOSED_AT} IS NULL") if CLOSED_AT in rows.columns else rows
+
+
+def manual_links(decisions: DataFrame, market: DataFrame) -> DataFrame:
+    """Per security whose decision can apply, what its ``linked`` market security supplies."""
+    supplied = still_listed(market).selectExpr("wso_security_id", f"struct({', '.join(_SUPPLIED)}) AS linked")
+    return skew_join(decisions, supplied, "wso_security_id").select("security_enterprise_key", "linked")
+
 
 def with_best_match(own: DataFrame, market: DataFrame) -> DataFrame:
     """The firm's securities, each with the least market security at its first matching level."""
-    return best_match(own, "_bronze_record_id", market, ["wso_security_id", *IDENTIFIER_COLUMNS], LEVELS)
+    return best_match(own, "_bronze_record_id", still_listed(market), _SUPPLIED, LEVELS)
 
 
-def assemble(own: DataFrame, market: DataFrame) -> DataFrame:
+def assemble(own: DataFrame, market: DataFrame, links: DataFrame | None = None) -> DataFrame:
     """Match every security, grade the match and fill in the identifiers that the firm lacks.
 
     The firm's own values always win. A CUSIP should name one instrument, so a match on one that
     several market securities carry is graded AMBIGUOUS. Tickers get reused and earn less confidence.
+    One of the :func:`manual_links` overrides whatever the identifiers say, and is graded MANUAL.
     """
+    matched, manual = with_best_match(own, market), "false"
+    if links is not None:
+        matched, manual = skew_join(matched, links, "security_enterprise_key", "left"), "linked IS NOT NULL"
+        overridden = f"if({manual}, NULL, level) AS level", "coalesce(linked, match) AS match"
+        matched = matched.selectExpr("* EXCEPT (level, match)", *overridden)
     decided_by = level_name(LEVELS)
     ambiguous = f"{decided_by} = 'CUSIP' AND holders > 1"
-    return with_best_match(own, market).selectExpr(
+    return matched.selectExpr(
         *(f"coalesce({c}, match.{c}) AS {c}" if c in IDENTIFIER_COLUMNS else c for c in own.columns),
-        f"""CASE WHEN level IS NULL THEN 'UNMATCHED' WHEN {ambiguous} THEN 'AMBIGUOUS'
+        f"""CASE WHEN {manual} THEN 'MATCHED' WHEN level IS NULL THEN 'UNMATCHED' WHEN {ambiguous} THEN 'AMBIGUOUS'
             ELSE 'MATCHED' END AS match_status""",
         f"CASE WHEN {ambiguous} THEN 'CUSIP_AMBIGUOUS' ELSE {decided_by} END AS match_key",
-        f"""CASE WHEN {ambiguous} THEN 'LOW' WHEN {decided_by} = 'TICKER_TYPE' THEN 'MEDIUM'
+        f"""CASE WHEN {manual} THEN 'MANUAL' WHEN {ambiguous} THEN 'LOW' WHEN {decided_by} = 'TICKER_TYPE' THEN 'MEDIUM'
             WHEN level IS NOT NULL THEN 'HIGH' END AS match_confidence""",
         "match.wso_security_id",
         *(f"{column} AS own_{column}" for column in IDENTIFIER_COLUMNS),

@@ -11,7 +11,14 @@ from fundmill.functions.sql import literal
 from fundmill.operators.conform import LATEST_FIRST, SilverTable, examine
 from fundmill.operators.dedup import first_per_key
 from fundmill.operators.sets import union_all
-from fundmill.plans.security_assembly import IDENTIFIER_COLUMNS, MATCH_GRADE, MATCH_ORIGIN, assemble
+from fundmill.plans.security_assembly import (
+    CLOSED_AT,
+    IDENTIFIER_COLUMNS,
+    MATCH_DECISIONS,
+    MATCH_GRADE,
+    MATCH_ORIGIN,
+    assemble,
+)
 from fundmill.plans.silver import MARKET_SECURITY, SECURITY
 from fundmill.warehouse.merge import CHANGED_SINCE, DELIVERY, Merged, near_keys, upsert
 from fundmill.warehouse.quarantine import Sorted, set_rejects_aside
@@ -29,6 +36,11 @@ def depends_on(table: SilverTable) -> tuple[SilverTable, ...]:
     return (MARKET_SECURITY,) if table is SECURITY else table.parents
 
 
+def follows(table: SilverTable) -> list[str]:
+    """The names of the tables whose changes can affect rows of this one that are stored or rejected already."""
+    return [*(other.name for other in depends_on(table)), *([MATCH_DECISIONS] if table is SECURITY else [])]
+
+
 def narrowed(read: ReadSilver, table: SilverTable, records: Segment) -> ReadSilver:
     """A reader that leaves out rows which none of the raw ``records`` can refer to or match, if these are few."""
 
@@ -42,11 +54,13 @@ def narrowed(read: ReadSilver, table: SilverTable, records: Segment) -> ReadSilv
     return read_near
 
 
-def prepare(table: SilverTable, records: DataFrame, read: ReadSilver, run: Run) -> DataFrame:
+def prepare(
+    table: SilverTable, records: DataFrame, read: ReadSilver, run: Run, links: DataFrame | None = None
+) -> DataFrame:
     """Raw rows as the rows to store, with their row hash and lineage and the rules they fail."""
     rows = examine(table, records, {parent: read(parent) for parent in table.parents})
     if table is SECURITY:
-        rows = assemble(rows, read(MARKET_SECURITY))
+        rows = assemble(rows, read(MARKET_SECURITY), links)
     return stamped(table, rows.selectExpr("*", f"{DELIVERY} AS {LAST_SEEN}"), run)
 
 
@@ -60,6 +74,7 @@ def stamped(table: SilverTable, rows: DataFrame, run: Run) -> DataFrame:
         "_version": literal(run.version),
         "_conformed_at": literal(run.start_time),
         "_conformed_by": literal(run.executed_by),
+        **({CLOSED_AT: "timestamp(NULL)"} if table is MARKET_SECURITY else {}),
     }
     return rows.withColumns({name: F.expr(value) for name, value in stamps.items()})
 
@@ -78,6 +93,8 @@ def sort_out(
 
 def store(change: Change, run: Run, table: SilverTable, accepted: Segment, update_when: str = CHANGED_SINCE) -> Merged:
     """Upsert accepted rows, none of which takes the place of a later delivery, and count them in ``run``."""
-    merged = upsert(change, table.name, accepted, list(table.keys), update_when=update_when)
+    # Only a full snapshot says whether a market security is still listed.
+    preserve = [CLOSED_AT] if table is MARKET_SECURITY else []
+    merged = upsert(change, table.name, accepted, list(table.keys), update_when=update_when, preserve=preserve)
     run.rows_inserted, run.rows_updated = merged.inserted.row_count, merged.updated.row_count
     return merged

@@ -17,7 +17,7 @@ from fundmill.operators.conform import SilverTable, examine, latest_records, val
 from fundmill.operators.joins import skew_join
 from fundmill.operators.sets import union_all
 from fundmill.plans import gold
-from fundmill.plans.security_assembly import IDENTIFIER_COLUMNS, MATCH_GRADE, assemble
+from fundmill.plans.security_assembly import IDENTIFIER_COLUMNS, MATCH_GRADE, assemble, still_listed
 from fundmill.plans.silver import (
     ENTITY,
     MARKET_SECURITY,
@@ -58,6 +58,13 @@ class Tables(ABC):
         """Every security with the market security chosen for it and the grade of that match."""
         return self._conformed(SECURITY).selectExpr(SECURITY.key, MARKET_SECURITY.key, *MATCH_GRADE)
 
+    def gold_securities(self) -> DataFrame:
+        """The securities that reach the gold layer, because their team, entity and asset exist."""
+        securities = self._dimension(gold.SECURITY).selectExpr(*SECURITY.columns)
+        for parent in gold.SECURITY.parents:
+            securities = skew_join(securities, self._dimension(parent), parent.keys, "left_semi")
+        return securities
+
     def for_reuse(self, rows: DataFrame) -> DataFrame:
         """Rows made from these tables, in a form that is cheap to read more than once."""
         return rows
@@ -110,7 +117,7 @@ class StoredTables(Tables):
         self.warehouse = warehouse
 
     def _conformed(self, table: SilverTable) -> DataFrame:
-        return self.warehouse.read_with_archive(table.name)
+        return still_listed(self.warehouse.read_with_archive(table.name))
 
     def _dimension(self, dimension: gold.GoldTable) -> DataFrame:
         return self.warehouse.read(dimension.name if self.warehouse.has(dimension.name) else dimension.source.name)

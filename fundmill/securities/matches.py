@@ -13,7 +13,7 @@ from fundmill.operators.matching import IDENTIFIER, candidate_pairs, identifiers
 from fundmill.operators.ordering import rank_in_chunks, with_range_number
 from fundmill.plans.security_assembly import IDENTIFIER_COLUMNS, LEVELS
 from fundmill.plans.silver import MARKET_SECURITY, SECURITY, TRANSACTION
-from fundmill.plans.tables import open_tables
+from fundmill.plans.tables import Tables, open_tables
 
 _MATCHED_ON = (*IDENTIFIER_COLUMNS, "security_type")
 
@@ -27,7 +27,11 @@ def security_match_cascade(spark: SparkSession, data_dir: str) -> DataFrame:
 @command
 def security_match_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """List and rank every market security that agrees with a security on any identifier, for stewards."""
-    tables = open_tables(spark, data_dir)
+    return ranked_candidates(open_tables(spark, data_dir))
+
+
+def ranked_candidates(tables: Tables) -> DataFrame:
+    """Every pair that agrees on an identifier, ranked within its security by level and then by market id."""
     market = tables.silver(MARKET_SECURITY).selectExpr("wso_security_id", *_MATCHED_ON)
     market = with_range_number(market, "wso_security_id", "id_range")
     own = tables.for_reuse(tables.own_securities().selectExpr(SECURITY.key, *_MATCHED_ON))
