@@ -84,6 +84,16 @@ def candidate_pairs(
     return agreeing.groupBy(record_id, *other_columns).agg(F.expr("min(level) AS level"))
 
 
+def best_candidates(
+    records: DataFrame, record_id: str, others: DataFrame, other_columns: Sequence[str], levels: Sequence[Level]
+) -> DataFrame:
+    """Those :func:`candidate_pairs` that agree at their record's first matching level. No other pair is formed."""
+    offers = identifiers(others, levels, *other_columns)
+    answered = skew_join(identifiers(records, levels, record_id), offers.select(*IDENTIFIER).distinct(), IDENTIFIER)
+    first = first_per_key(answered, [record_id], "level")
+    return fan_out_join(first, offers, IDENTIFIER).select(record_id, *other_columns, "level")
+
+
 def candidate_counts(records: DataFrame, record_id: str, others: DataFrame, levels: Sequence[Level]) -> DataFrame:
     """The number of :func:`candidate_pairs` of each record that has any, without forming the pairs.
 
