@@ -29,12 +29,11 @@ from fundmill.llm.batches import map_rows
 from fundmill.llm.corpus import read_table, without
 from fundmill.llm.families import FAMILY, connected_cores, large_families, mutual_cores
 from fundmill.llm.set_join import Sets, SkippingJoin
-from fundmill.llm.words import mixed, run_starts, window_hashes, words_in
+from fundmill.llm.words import mixed, run_starts, shingle_set
 from fundmill.operators.graph import connected_components
 from fundmill.operators.joins import skew_join
 from fundmill.session import shuffle_partitions
 
-_IN_WORD = np.array([not bytes([byte]).isspace() for byte in range(256)])
 _POSTINGS_AT_ONCE = 1 << 20
 _DOCUMENTS_PER_BUCKET = 4000
 _MIN_BUCKETS = 128
@@ -62,11 +61,7 @@ class Similarity:
 
     def shingles(self, text: str | None) -> np.ndarray:
         """The distinct shingle hashes of a text, in order. With too few words, all of them are one shingle."""
-        data = np.frombuffer((text or "").encode().lower(), np.uint8)
-        words = words_in(data, _IN_WORD.take(data)).hashes
-        hashes = window_hashes(words, max(min(self.shingle_words, len(words)), 1))
-        hashes.sort()
-        return hashes[run_starts(hashes)]
+        return shingle_set(text, self.shingle_words)
 
 
 def _digest(shingles: np.ndarray) -> tuple[int, int]:

@@ -7,6 +7,7 @@ import numpy as np
 
 # The multipliers of the SplitMix64 generator.
 _GOLDEN, _MIX_1, _MIX_2 = np.array([0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB], np.uint64)
+_NOT_SPACE = np.array([not bytes([byte]).isspace() for byte in range(256)])
 
 
 class Words(NamedTuple):
@@ -72,6 +73,18 @@ def words_in(symbols: np.ndarray, in_word: np.ndarray) -> Words:
     return Words(segment_hashes(symbols[in_word], ends - starts), starts, ends)
 
 
+def shingle_set(text: str | None, width: int) -> np.ndarray:
+    """The sorted, distinct hashes of all runs of ``width`` words, or of the whole text if it has fewer.
+
+    Words are separated by ASCII white space, and A-Z are lower-cased.
+    """
+    data = np.frombuffer((text or "").encode().lower(), np.uint8)
+    words = words_in(data, _NOT_SPACE.take(data)).hashes
+    hashes = window_hashes(words, max(min(width, len(words)), 1))
+    hashes.sort()
+    return hashes[run_starts(hashes)]
+
+
 class LooseWords:
     """Finds the words of texts regardless of case, spacing and punctuation."""
 
