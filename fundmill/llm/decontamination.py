@@ -1,14 +1,14 @@
 """Finding benchmark items in documents by greedy string tiling, which also sees reordered passages.
 
-A seed is a run of ``min_match`` words. One scan cuts each document down to the stretches whose seeds
-pass a fixed-size Bloom filter of the benchmark, which leaves nothing of most. The seeds that remain
-are joined with those of the items, and each pair that shares enough of them is tiled: the longest
+A seed is a run of ``min_match`` words, or a whole item that has fewer. One scan reduces each document
+to the seeds that pass a fixed-size Bloom filter of the benchmark, which leaves nothing of most. These
+are joined with the seeds of the items, and each pair that shares enough is tiled on those alone: the longest
 common runs are marked again and again, none overlapping another, with the running Karp-Rabin search
 of Wise, "String Similarity via Greedy String Tiling and Running Karp-Rabin Matching" (1993).
 """
 
 from collections import defaultdict, deque
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass
 
 import numpy as np
@@ -31,6 +31,7 @@ class Tiling:
     """An item has leaked if tiles of at least ``min_match`` words cover ``percent`` of it.
 
     So that stock phrases prove nothing, the tiles must also cover ``min_words`` words or the whole item.
+    An item of fewer than ``min_match`` words has leaked if it occurs whole.
     """
 
     min_match: int = 4
@@ -111,83 +112,102 @@ def _items(benchmark: DataFrame, tiling: Tiling) -> DataFrame:
         find_words = LooseWords()
         for item_id, text in rows:
             words = find_words(text).hashes
-            if len(words) >= tiling.min_match:
-                yield item_id, words, window_hashes(words, tiling.min_match), tiling.words_needed(len(words))
+            if width := min(tiling.min_match, len(words)):
+                yield item_id, words, window_hashes(words, width), width, tiling.words_needed(len(words))
 
-    ddl = f"item_id {dict(benchmark.dtypes)['item_id']}, item_words array<long>, seeds array<long>, needed long"
-    described = map_rows(benchmark.select("item_id", "text").distinct(), describe, ddl)
+    described = map_rows(
+        benchmark.select("item_id", "text").distinct(),
+        describe,
+        f"item_id {dict(benchmark.dtypes)['item_id']}, words array<long>, seeds array<long>, width int, needed long",
+    )
     return described.selectExpr("monotonically_increasing_id() AS item", "*")
 
 
-def _excerpts(docs: DataFrame, bitmap: np.ndarray, least_needed: int, min_match: int) -> DataFrame:
-    """Of each document that could cover an item: the words in passing seeds, with a 0 after every stretch."""
+def _suspects(docs: DataFrame, bitmap: np.ndarray, least_needed: Mapping[int, int]) -> DataFrame:
+    """The documents that could cover an item, with their passing seeds and where these lie in words and code points.
+
+    ``least_needed`` gives, per width of seeds, the fewest words that any such item needs covered.
+    """
     shared_bitmap = docs.sparkSession.sparkContext.broadcast(bitmap)
 
-    def cut(rows: Iterable[tuple]) -> Iterator[tuple]:
+    def screen(rows: Iterable[tuple]) -> Iterator[tuple]:
         find_words = LooseWords()
         for doc_id, content, text in rows:
-            words = find_words(text)
-            seeds = window_hashes(words.hashes, min_match)
-            hits = _passing(seeds, shared_bitmap.value)
-            if len(hits) * min_match < least_needed:
-                continue
-            covered = np.zeros(len(words.hashes), bool)
-            covered[hits[:, None] + np.arange(min_match)] = True
-            if covered.sum() >= least_needed:
-                taken = covered | np.roll(covered, 1)
-                excerpt = (words.hashes * covered)[taken], words.starts[taken], words.ends[taken]
-                yield doc_id, content, np.unique(seeds[hits]), *excerpt
-
-    arrays = ", ".join(f"{name} array<long>" for name in ("seeds", "words", "starts", "ends"))
+            words, hits = find_words(text), []
+            for width, needed in least_needed.items():
+                seeds = window_hashes(words.hashes, width)
+                places = _passing(seeds, shared_bitmap.value)
+                if len(places) and width + np.minimum(np.diff(places), width).sum() >= needed:
+                    hits.append([seeds[places], places, words.starts[places], words.ends[places + width - 1]])
+            if hits:
+                yield doc_id, content, *np.hstack(hits)
+
+    arrays = ", ".join(f"{name} array<long>" for name in ("seeds", "places", "starts", "ends"))
     texts = docs.selectExpr("bigint(doc_id)", "xxhash64(text) AS content", "text")
-    return map_rows(texts, cut, f"doc_id long, content long, {arrays}").selectExpr(
-        "monotonically_increasing_id() AS excerpt", "*"
+    return map_rows(texts, screen, f"doc_id long, content long, {arrays}").selectExpr(
+        "monotonically_increasing_id() AS suspect", "*"
     )
 
 
+def _tiled(pairs: Iterable[tuple]) -> Iterator[tuple]:
+    """Tile each pair on the stretches of the document that its seeds cover, rebuilt from the item with 0 between."""
+    for doc_id, content, item_id, item_words, width, needed, places, item_places, starts, ends in pairs:
+        covered, first = np.unique(places[:, None] + np.arange(width), return_index=True)
+        packed = np.minimum(np.diff(covered, prepend=covered[0]), 2).cumsum()
+        words, seed_at = np.zeros(packed[-1] + 1, np.int64), packed[covered.searchsorted(places)]
+        words[packed] = item_words[(item_places[:, None] + np.arange(width)).ravel()[first]]
+        tiles = sorted((at, length) for _, at, length in greedy_tiles(item_words, words, width))
+        if (total := sum(length for _, length in tiles)) >= needed:
+            seeds = (seed_at.searchsorted([at, at + length - width]) for at, length in tiles)
+            yield doc_id, content, item_id, total / len(item_words), [(starts[low], ends[high]) for low, high in seeds]
+
+
 def _leaks(docs: DataFrame, benchmark: DataFrame, tiling: Tiling) -> DataFrame:
-    stored = materialize(_items(benchmark, tiling), "items", seeds="sum(size(seeds))", least_needed="min(needed)")
-    items = stored.read()
-    item_seeds = items.selectExpr("item", "needed", "explode(seeds) AS seed")
+    widths = range(1, tiling.min_match + 1)
+    needs = {f"needed_{width}": f"min(if(width = {width}, needed, NULL))" for width in widths}
+    stored = materialize(_items(benchmark, tiling), "items", seeds="sum(size(seeds))", **needs)
+    least_needed = {width: needed for width in widths if (needed := stored.metrics[f"needed_{width}"])}
+    item_seeds = (
+        stored.read()
+        .selectExpr("item", "width", "needed", "posexplode(seeds) AS (item_place, seed)")
+        .groupBy("item", "width", "needed", "seed")
+        .agg(F.expr("min(item_place) AS item_place"), F.expr("count(1) AS repeats"))
+    )
     bitmap = _seed_filter(item_seeds, stored.metrics["seeds"] or 0)
-    excerpts = _excerpts(docs, bitmap, stored.metrics["least_needed"] or 1, tiling.min_match)
-    excerpts = materialize(excerpts, "excerpts").read()
+    suspects = materialize(_suspects(docs, bitmap, least_needed), "suspects").read()
 
     promising = (
-        fan_out_join(excerpts.selectExpr("excerpt", "explode(seeds) AS seed"), item_seeds, ["seed"])
-        .groupBy("excerpt", "item", "needed")
-        .count()
-        .where(f"count * {tiling.min_match} >= needed")
-        .join(excerpts.drop("seeds"), "excerpt")
+        fan_out_join(suspects.selectExpr("suspect", "explode(array_distinct(seeds)) AS seed"), item_seeds, ["seed"])
+        .groupBy("suspect", "item", "needed")
+        .agg(F.expr("sum(repeats * width) AS reach"), F.expr("collect_list(struct(seed, item_place)) AS shared"))
+        .where("reach >= needed")
+        .selectExpr("suspect", "item", "inline(shared)")
     )
-
-    def tile(rows: Iterable[tuple]) -> Iterator[tuple]:
-        for doc_id, content, words, starts, ends, item_id, item_words, needed in rows:
-            tiles = greedy_tiles(item_words, words, tiling.min_match)
-            covered = sum(length for _, _, length in tiles)
-            if covered >= needed:
-                spans = sorted((starts[place], ends[place + length - 1]) for _, place, length in tiles)
-                yield doc_id, content, item_id, covered / len(item_words), spans
-
-    pairs = skew_join(promising, items.select("item", "item_id", "item_words"), "item")
-    return map_rows(
-        pairs.select("doc_id", "content", "words", "starts", "ends", "item_id", "item_words", "needed"),
-        tile,
-        f"""doc_id long, content long, item_id {stored.columns["item_id"]}, coverage double,
-            tiles array<struct<start: long, end: long>>""",
+    each_hit = "inline(arrays_zip(seeds, places, starts, ends)) AS (seed, place, start, end)"
+    pairs = (
+        skew_join(promising, suspects.selectExpr("suspect", "doc_id", "content", each_hit), ["suspect", "seed"])
+        .groupBy("suspect", "doc_id", "content", "item")
+        .agg(F.expr("sort_array(collect_list(struct(place, item_place, start, end))) AS hits"))
+    )
+    pairs = skew_join(pairs, stored.read().drop("seeds"), "item").select(
+        *("doc_id", "content", "item_id", "words", "width", "needed"),
+        *("hits.place", "hits.item_place", "hits.start", "hits.end"),
     )
+    leak = f"item_id {stored.columns['item_id']}, coverage double, tiles array<struct<start: long, end: long>>"
+    return map_rows(pairs, _tiled, f"doc_id long, content long, {leak}")
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, tiling: Tiling = Tiling()) -> DataFrame:
     """A row for each row of ``docs`` and each ``benchmark`` item (``item_id``, ``text``) that has leaked into it.
 
     It gives ``doc_id``, ``item_id``, the ``coverage`` of the item from 0 to 1, and the ``tiles`` as
-    code point offsets in the document, end exclusive. Case, spacing and punctuation are ignored.
+    code point offsets in the document, end exclusive. Case, spacing and punctuation are ignored, and in
+    a script without spaces every character is a word.
 
-    Null and empty texts match nothing, nor do items of fewer than ``min_match`` words; long texts are
-    searched whole. Coverage equal to the threshold is a leak. A repeated item counts once, and
-    documents with a null or repeated id are each searched by themselves. Other columns are ignored,
-    and there are no rows if either table is empty.
+    A text that is null or has no word matches nothing. Any other item is searched however short it is,
+    so one that is a single common word is found nearly everywhere. Long texts are searched whole. Coverage
+    equal to the threshold is a leak. A repeated item counts once, and documents with a null or repeated id
+    are each searched by themselves. Other columns are ignored, and there are no rows if either table is empty.
     """
     return _leaks(docs, benchmark, tiling).drop("content")
 
@@ -198,17 +218,20 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, tiling: Tiling = Ti
 
 
 def document_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document: whether it is ``contaminated``, by how many items, their best ``coverage``, and the ``leaks``."""
+    """Per document, by its own text: whether it is ``contaminated``, and by how many items.
+
+    ``coverage``, ``item_id`` and ``tiles`` are those of the best covered item, the least among equals.
+    """
     docs = read_table(spark, data_dir, "documents")
-    leaks = (
-        find_leaks(docs, read_table(spark, data_dir, "benchmark"))
-        .groupBy("doc_id")
-        .agg(F.expr("sort_array(collect_set(struct(item_id, coverage, tiles))) AS leaks"))
+    worst = F.expr("min(struct(-coverage, item_id, coverage, tiles)) AS worst")
+    verdicts = (
+        _leaks(docs, read_table(spark, data_dir, "benchmark"), Tiling())
+        .distinct()
+        .groupBy(F.expr("struct(doc_id, content) AS row"))
+        .agg(F.expr("count(1) AS n_items"), worst)
     )
-    return docs.select("doc_id").join(leaks, "doc_id", "left").selectExpr(
-        "doc_id",
-        "leaks IS NOT NULL AS contaminated",
-        "bigint(coalesce(array_size(leaks), 0)) AS n_items",
-        "coalesce(array_max(leaks.coverage), 0D) AS coverage",
-        "coalesce(leaks, array()) AS leaks",
+    rows = docs.selectExpr("struct(bigint(doc_id) AS doc_id, xxhash64(text) AS content) AS row")
+    return skew_join(rows, verdicts, "row", "left").selectExpr(
+        *("row.doc_id", "worst IS NOT NULL AS contaminated", "coalesce(n_items, 0) AS n_items"),
+        *("coalesce(worst.coverage, 0D) AS coverage", "worst.item_id", "coalesce(worst.tiles, array()) AS tiles"),
     )

@@ -9,6 +9,12 @@ import numpy as np
 _GOLDEN, _MIX_1, _MIX_2 = np.array([0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB], np.uint64)
 _NOT_SPACE = np.array([not bytes([byte]).isspace() for byte in range(256)])
 
+# Start and end of the scripts that put no space between words: Thai and Lao, Myanmar, Khmer, kana, and Han.
+_UNSPACED = np.ravel(
+    [(0xE00, 0xF00), (0x1000, 0x10A0), (0x1780, 0x1800), (0x3040, 0x3100)]
+    + [(0x3400, 0xA000), (0xF900, 0xFB00), (0x20000, 0x40000)]
+)
+
 
 class Words(NamedTuple):
     """The hash of every word of a text, and where it starts and ends."""
@@ -86,7 +92,10 @@ def shingle_set(text: str | None, width: int) -> np.ndarray:
 
 
 class LooseWords:
-    """Finds the words of texts regardless of case, spacing and punctuation."""
+    """Finds the words of texts regardless of case, spacing and punctuation.
+
+    In a script without spaces, every character is a word.
+    """
 
     def __init__(self) -> None:
         # Per code point, its lower case, or 0 if it is no letter or digit. Filled as characters turn up.
@@ -99,4 +108,10 @@ class LooseWords:
             for character in map(chr, np.unique(points[symbols < 0])):
                 self._folded[ord(character)] = ord(character.lower()[0]) if character.isalnum() else 0
             symbols = self._folded.take(points)
-        return words_in(symbols, symbols > 0)
+        in_word = symbols > 0
+        if symbols.max(initial=0) < _UNSPACED[0]:
+            return words_in(symbols, in_word)
+        spaced = in_word & (_UNSPACED.searchsorted(symbols, "right") % 2 == 0)
+        joined = spaced[:-1] & spaced[1:]
+        starts, lasts = ((in_word & ~np.insert(joined, at, False)).nonzero()[0] for at in (0, len(joined)))
+        return Words(segment_hashes(symbols[in_word], lasts + 1 - starts), starts, lasts + 1)

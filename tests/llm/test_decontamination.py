@@ -6,7 +6,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from fundmill.llm import decontamination
-from fundmill.llm.decontamination import Tiling, drop_contaminated, find_leaks, greedy_tiles
+from fundmill.llm.decontamination import Tiling, document_contamination, drop_contaminated, find_leaks, greedy_tiles
 from tests.comparing import values
 from tests.llm.texts import DOCS, ODD_TEXTS, prose, with_clashing_columns
 
@@ -44,7 +44,7 @@ def test_reordered_and_restyled_passages_are_found_where_they_stand(frame):
         6: " ".join(reversed(item)),
     }
     docs = frame(DOCS, [*texts.items(), *enumerate(ODD_TEXTS, start=10)])
-    items = frame(ITEMS, [(7, " ".join(item)), (7, " ".join(item)), (8, None), (9, "word"), (None, "")])
+    items = frame(ITEMS, [(7, " ".join(item)), (7, " ".join(item)), (8, None), (9, "?!"), (None, "")])
     leaks = values(find_leaks(with_clashing_columns(docs, "item_id", "seeds"), with_clashing_columns(items, "item")))
 
     assert [leak[:3] for leak in leaks] == [(1, 7, 1.0), (2, 7, 1.0), (3, 7, 0.5)]
@@ -77,6 +77,39 @@ def test_rows_with_null_or_repeated_ids_are_dropped_by_their_own_text(frame):
     assert kept.dtypes == docs.dtypes and values(kept, "doc_id", "text") == [(None, None), (1, "fine")]
 
 
+def test_every_row_gets_its_own_verdict_also_on_short_and_unspaced_items(spark, frame, tmp_path):
+    chinese = "长江是中国最长的河流。它流入哪个海？"
+    items = [(1, "Who wrote Middlemarch?"), (2, chinese), (3, "Xylophone"), (4, "one two three four five")]
+    rows = [
+        (None, "So, who wrote  MIDDLEMARCH then"),
+        (None, "who wrote this"),
+        (1, f"问题abc{chinese}答案"),
+        (1, "长江很长"),
+        *[(2, "a xylophone: one two three four five")] * 2,
+        (3, "xylophones"),
+        (4, None),
+    ]
+    frame(DOCS, rows).write.parquet(str(tmp_path / "documents.parquet"))
+    frame(ITEMS, items).write.parquet(str(tmp_path / "benchmark.parquet"))
+    verdicts = document_contamination(spark, str(tmp_path))
+    assert values(verdicts, "doc_id", "contaminated", "n_items", "item_id", "concat(tiles.start, tiles.end)") == [
+        (None, False, 0, None, []),
+        (None, True, 1, 1, [4, 26]),
+        (1, False, 0, None, []),
+        (1, True, 1, 2, [5, 22]),
+        *[(2, True, 2, 3, [2, 11])] * 2,
+        (3, False, 0, None, []),
+        (4, False, 0, None, []),
+    ]
+
+
+def test_a_document_that_quotes_a_whole_benchmark_is_tiled_item_by_item(frame):
+    chance = random.Random(4)
+    items = [(number, " ".join(prose(chance, 20))) for number in range(3000)]
+    leaks = find_leaks(frame(DOCS, [(1, " ".join(text for _, text in items))]), frame(ITEMS, items))
+    assert values(leaks, "item_id", "coverage", "tiles[0].end - tiles[0].start") == [(n, 1, len(t)) for n, t in items]
+
+
 def test_empty_tables(frame):
     assert values(find_leaks(frame(DOCS, [(1, "a b c d e")]), frame(ITEMS, []))) == []
     assert values(find_leaks(frame(DOCS, []), frame(ITEMS, [(1, "a b c d e")]))) == []
