@@ -2,7 +2,8 @@
 
 Known shapes are matched by patterns. Unknown ones are found by their randomness: a window slides
 over every long run of one character class, its character counts and Shannon entropy are updated
-step by step, and the run is reported if some window is random enough and no allow-list entry fits.
+step by step, and the run is reported once a window is random enough. Paths and identifiers can reach the
+entropy of a key, so a window does not count if most of it lies in words or other allow-listed stretches.
 """
 
 import math
@@ -53,57 +54,97 @@ CHARACTER_CLASSES = (
     CharacterClass("entropy_base64", string.ascii_letters + string.digits + "+/_-", 20, 3.6),
 )
 
-# Runs that look random but are harmless. Each pattern must fit the whole run.
+# Stretches of a run that are harmless, however random they look. A segment is all between two separators.
+_OPENS, _CLOSES = "(?<![A-Za-z0-9])", "(?![A-Za-z0-9])[/_-]*+"
 ALLOW_LIST = (
-    "[0-9]+",
-    "[A-Z_-]+",
-    "(?:[A-Z]?[a-z]{2,}+|[/_+-][0-9]*+)++[0-9]{0,4}",
-    "(?i)[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12}",
+    # A segment that says it is made up, a UUID, and an integrity hash.
+    f"{_OPENS}(?=[A-Za-z0-9]*?(?i:example|placeholder|changeme|abcdefgh|01234567))[A-Za-z0-9]++",
+    "(?i:[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12})",
     "sha(?:256|384|512)-.*",
-    "(?i).*(?:example|placeholder|changeme|abcdefgh|01234567).*",
+    # A segment that is a number, words in one case or in camel case, or a short word with a number.
+    f"{_OPENS}(?:[0-9]++|(?:[A-Z]?[a-z]{{2,}}+)++|[A-Z]++|[0-9]{{0,3}}+[a-z]{{1,8}}+[0-9]{{0,3}}+){_CLOSES}",
+    # Within any other segment, a word that has an early vowel and no five consonants in a row.
+    f"(?:[A-Z]|{_OPENS})(?=[a-z]{{0,4}}[aeiouy])(?![a-z]{{0,40}}?[b-df-hj-np-tv-xz]{{5}})"
+    "[a-z]{3,}+(?![0-9]++[a-z])[/_-]*+",
 )
 
+# The folders that lead up to a key in a path are no part of it.
+_LEADING_FOLDERS = "^(?:/?[a-z]{3,}+/)*+"
+
 # Sums of c * log2(c) are kept in fixed point, so that no rounding error builds up along a run.
 _ONE = 1 << 30
+_WINDOWS_PER_BLOCK = 128
 
 
-def peak_entropy(run: str, characters: CharacterClass) -> str:
+def peak_entropy(run: str, characters: CharacterClass, excused: str | None = None) -> str:
     """The greatest entropy, in bits per character, of any window of a run that fills at least one.
 
-    With counts c in a window of w, entropy is log2(w) - sum(c * log2(c)) / w. A step changes only
-    the terms of the character that enters and of the one that leaves.
+    With counts c in a window of w, entropy is log2(w) - sum(c * log2(c)) / w. A step changes only the
+    counts of the character that enters and of the one that leaves, which lie packed in a few integers.
+    ``excused`` has a 0 or 1 for each character, and a window with more 1s than 0s has no entropy.
     """
-    width = characters.window
+    width, bits = characters.window, characters.window.bit_length()
+    per_lane = 63 // bits
     terms = [round(_ONE * count * math.log2(count or 1)) for count in range(width + 2)]
     gain = f"array({', '.join(f'{after - before}L' for before, after in zip(terms, terms[1:]))})"
-    start = f"struct(array_repeat(0, {len(characters.alphabet)}) AS counts, 0L AS mass, {terms[width]}L AS lowest)"
+
+    def count(symbol: str) -> str:
+        return f"int(state.counts[{symbol}.lane] DIV {symbol}.unit % {1 << bits})"
+
+    number = f"(instr({literal(characters.alphabet)}, letter) - 1)"
+    symbol = f"""struct(int({number} DIV {per_lane}) AS lane, shiftleft(1L, {number} % {per_lane} * {bits}) AS unit,
+        {f"int(substr({excused}, n + 1, 1))" if excused else 0} AS excused)"""
+    lanes = math.ceil(len(characters.alphabet) / per_lane)
+    start = f"struct(array_repeat(0L, {lanes}) AS counts, 0L AS mass, 0 AS spared, {terms[width]}L AS lowest)"
     step = let(
         {
-            "move": f"struct(symbols[i] AS enters, coalesce(get(symbols, i - {width}), -1) AS leaves)",
-            "new_mass": f"""state.mass + if(move.enters = move.leaves, 0, {gain}[state.counts[move.enters]]
-                - if(move.leaves < 0, 0, {gain}[state.counts[move.leaves] - 1]))""",
+            "enters": "symbols[i]",
+            "leaves": f"if(i < {width}, struct(0 AS lane, 0L AS unit, 0 AS excused), symbols[i - {width}])",
+            "new_mass": f"""state.mass + if(enters.lane = leaves.lane AND enters.unit = leaves.unit, 0,
+                {gain}[{count("enters")}] - if(i < {width}, 0, {gain}[{count("leaves")} - 1]))""",
+            "new_spared": "state.spared + enters.excused - leaves.excused",
         },
         f"""struct(
-            transform(state.counts, (n, symbol) -> n + int(symbol = move.enters) - int(symbol = move.leaves)) AS counts,
+            transform(state.counts, (packed, lane) ->
+                packed - if(lane = leaves.lane, leaves.unit, 0) + if(lane = enters.lane, enters.unit, 0)) AS counts,
             new_mass AS mass,
-            if(i + 1 < {width}, state.lowest, least(state.lowest, new_mass)) AS lowest)""",
+            new_spared AS spared,
+            if(i + 1 < {width} OR 2 * new_spared > {width}, state.lowest, least(state.lowest, new_mass)) AS lowest)""",
     )
     lowest = let(
-        {"symbols": f"transform(split({run}, ''), letter -> instr({literal(characters.alphabet)}, letter) - 1)"},
+        {"symbols": f"transform(split({run}, ''), (letter, n) -> {symbol})"},
         f"aggregate(sequence(0, size(symbols) - 1), {start}, (state, i) -> {step}).lowest",
     )
     return f"({terms[width]}L - {lowest}) / {_ONE * width}D"
 
 
-def _spans(text: str, pattern: str, counts_if: str, kind: str, rank: int) -> str:
-    """The leftmost, non-overlapping matches for which ``counts_if``, a condition on ``hit``, holds."""
+def _is_random(run: str, characters: CharacterClass, allow_list: Sequence[str]) -> str:
+    """Whether a run has a random window. It is searched block by block, and only up to the first that has one."""
+    width, allowed = characters.window, "|".join(f"(?:{pattern})" for pattern in allow_list) or "(?!)"
+    # With spaces around them, the allowed stretches are every second piece.
+    pieces = f"split(regexp_replace({run}, {literal(allowed)}, ' $0 '), ' ')"
+    marks = f"concat_ws('', transform({pieces}, (piece, p) -> repeat(string(p % 2), length(piece))))"
+    # Unlike text, bytes are cut without being read from their start.
+    cut = {name: f"string(substr(all_{name}, at + 1, {_WINDOWS_PER_BLOCK + width - 1}))" for name in ("block", "marks")}
+    may_pass = f"""2 * length(replace(marks, '1')) >= {width}
+        AND log2(size(array_distinct(split(block, '')))) >= {characters.min_bits}"""
+    passes = let(cut, f"{may_pass} AND {peak_entropy('block', characters, 'marks')} >= {characters.min_bits}")
+    return let(
+        {"all_block": f"binary({run})", "all_marks": f"binary({marks})"},
+        f"exists(sequence(0, length({run}) - {width}, {_WINDOWS_PER_BLOCK}), at -> {passes})",
+    )
+
+
+def _spans(text: str, pattern: str, counts_if: str, kind: str, rank: int, spared: str = "0") -> str:
+    """The leftmost, non-overlapping matches whose ``hit`` meets ``counts_if``, less ``spared`` leading characters."""
     located = let(
         {
             "gaps": f"split({text}, {literal(pattern)})",
             "ends": running_totals("transform(hits, (hit, h) -> length(gaps[h]) + length(hit))"),
         },
         f"""array_compact(transform(hits, (hit, h) -> CASE WHEN {counts_if} THEN named_struct(
-            'start', ends[h] - length(hit), 'rank', {rank}, 'end', ends[h], 'kind', {literal(kind)}) END))""",
+            'start', ends[h] - length(hit) + {spared}, 'rank', {rank}, 'end', ends[h], 'kind', {literal(kind)}
+        ) END))""",
     )
     hits = f"regexp_extract_all({text}, {literal(pattern)}, 0)"
     return let({"hits": hits}, f"if(size(hits) > 0, {located}, array())")
@@ -114,11 +155,10 @@ def _all_spans(text: str, classes: Sequence[CharacterClass], allow_list: Sequenc
     for rank, shape in enumerate(SHAPES):
         long_enough = f"length(regexp_extract(hit, {literal(shape.pattern)}, {shape.group})) >= {shape.min_length}"
         known.append(_spans(text, shape.pattern, long_enough, shape.kind, rank))
-    allowed = " OR ".join(f"hit RLIKE {literal(f'^(?:{pattern})$')}" for pattern in allow_list) or "false"
+    folders = f"length(regexp_extract(hit, {literal(_LEADING_FOLDERS)}, 0)) % length(hit)"
     for rank, characters in enumerate(classes, len(SHAPES)):
         run = f"[{re.escape(characters.alphabet)}]{{{characters.window},}}"
-        suspect = f"NOT ({allowed}) AND {peak_entropy('hit', characters)} >= {characters.min_bits}"
-        random.append(_spans(text, run, suspect, characters.kind, rank))
+        random.append(_spans(text, run, _is_random("hit", characters, allow_list), characters.kind, rank, folders))
     if random:
         # Most texts have no long run of printable ASCII at all, which one quick search shows.
         any_run = literal(f"(?<![!-~])[!-~]{{{min(characters.window for characters in classes)}}}")

@@ -92,6 +92,27 @@ def test_random_keys_of_each_alphabet_are_masked_without_an_assignment(frame, le
     assert all(masked[n] >= (180 if n < 32 else 196) for n in lengths), masked
 
 
+def test_addresses_paths_and_identifiers_stay_and_keys_among_them_do_not(frame):
+    ordinary = """https://en.wikipedia.org/wiki/List_of_HTTP_status_codes XMLHttpRequestEventTarget
+        https://docs.example.org/en/v2.14/user_guide/quickstart.html#working-with-JSON-files
+        /usr/lib/x86_64-linux-gnu/gdk-pixbuf-2.0/loaders org/apache/spark/sql/catalyst/UnsafeRowConverter
+        numpy-2.1.0-cp313-cp313-manylinux_2_17_x86_64.whl MAX_BROADCAST_JOIN_THRESHOLD_KB getElementsByTagNameNS
+        https://news.example.com/2024/05/17/why-the-UK-voted-for-change-48213 convertUTF16ToBase64String
+        https://img.example.io/badge/powered%20by-OpenFOCUS-orange.svg""".split()
+    keyed = {
+        f"https://host.test/example/{RANDOM_KEY}": "https://host.test/example/*",
+        f"live_key_{RANDOM_KEY} here": "* here",
+        f"data:image/png;base64,{RANDOM_KEY * 40_000}": "data:image/png;base64,*",
+    }
+    masked = values(mask_secrets(frame(DOCS, enumerate([*ordinary, *keyed])), "*"), "doc_id", "text")
+    assert [text for _, text in masked] == [*ordinary, *keyed.values()]
+
+
+def test_a_key_is_found_wherever_the_blocks_of_a_long_run_cut_it(frame):
+    docs = frame(DOCS, [(at, "Z9" * (at // 2) + "9" * (at % 2) + RANDOM_KEY[:16] + "Z9" * 9) for at in range(100, 160)])
+    assert values(mask_secrets(docs, "*"), "text") == ["*"] * 60
+
+
 def test_masking_changes_only_the_secrets(frame):
     rows = [
         (1, f'🙂 token = "00ff00ff00ff00ff" or {RANDOM_KEY}', 0),
