@@ -9,12 +9,14 @@ A neighbour that shares nearly all of a page is a copy, or else the page's artic
 lines that the host's other pages share tell which, and copies are passed over for the nearest other page.
 
 Differencing is blind in two ways, and markup covers both where a page has it. Adverts and comments
-differ from page to page: what is marked as such, or lies outside a marked article, goes as well. And
-two articles may share a paragraph: the running text of a marked article stays.
+differ from page to page: what is surely marked as such goes first, and what lies outside a marked
+article goes afterwards. And two articles may share text: the paragraphs of an article element stay, and
+no neighbour takes more than half of a marked text.
 """
 
 import zlib
 from collections.abc import Iterable, Iterator
+from itertools import compress
 from os.path import commonprefix
 
 import numpy as np
@@ -25,11 +27,10 @@ from fundmill.files.scratch import materialize
 from fundmill.files.segment import Segment
 from fundmill.llm.batches import map_rows
 from fundmill.llm.corpus import read_table
-from fundmill.llm.html_lines import Zone, article_zone, text_lines
+from fundmill.llm.html_lines import Line, Zone, in_article, text_lines
 from fundmill.llm.url_filter import URL_PARTS
 from fundmill.operators.joins import skew_join
 
-_DROP, _UNLESS_SHARED, _KEEP = range(3)
 _LENGTH_BITS = 31
 # A neighbour that leaves less than this share of a page's text may be a copy, which shows nothing of the template.
 _LEAST_OWN_SHARE = 0.03
@@ -74,31 +75,21 @@ def common_subsequence(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return np.concatenate([positions[:head], positions[head + middle], positions[len(positions) - tail :]])
 
 
-def _parsed(pages: DataFrame, trust_articles: bool) -> DataFrame:
-    """Per page its ``lines``, the ``fates`` that markup gives them, and ``keys`` made of a hash and a length.
+def _parsed(pages: DataFrame) -> DataFrame:
+    """Per page the lines that are not surely chrome, as parallel arrays, with ``keys`` made of a hash and a length.
 
-    Pages of one host with the same lines have the same ``layout``.
+    Pages of one host with the same such lines have the same ``layout``.
     """
 
     def parse(rows: Iterable[tuple]) -> Iterator[tuple]:
         for *page, html in rows:
-            lines = text_lines(html or "")
-            innermost = article_zone(lines)
-            texts, fates = [], []
-            for line in lines:
-                if trust_articles and line.zone is Zone.ARTICLE and line.prose:
-                    fates.append(_KEEP)
-                else:
-                    fates.append(_DROP if line.zone < innermost or line.mostly_links else _UNLESS_SHARED)
-                texts.append(None if fates[-1] == _DROP else line.text)
+            lines = [line for line in text_lines(html or "") if line.zone is not Zone.CHROME]
             keys = [zlib.crc32(line.text.encode()) << _LENGTH_BITS | len(line.text) for line in lines]
-            yield *page, texts, fates, keys
+            yield *page, *([line[field] for line in lines] for field in range(len(Line._fields))), keys
 
-    parsed = map_rows(
-        pages.selectExpr("bigint(page_id)", "url", *URL_PARTS, "html"),
-        parse,
-        "page_id long, url string, host string, path string, lines array<string>, fates array<byte>, keys array<long>",
-    )
+    lines = "texts array<string>, zones array<byte>, prose array<boolean>, links array<boolean>, keys array<long>"
+    located = pages.selectExpr("bigint(page_id)", "url", *URL_PARTS, "html")
+    parsed = map_rows(located, parse, f"page_id long, url string, host string, path string, {lines}")
     return parsed.selectExpr("*", "struct(xxhash64(host, keys) AS high, hash(host, keys) AS low) AS layout")
 
 
@@ -173,17 +164,10 @@ def _run_edges(rows: Iterable[tuple]) -> Iterator[tuple]:
 
 
 def _template_lines(runs: DataFrame) -> DataFrame:
-    """Per ``layout`` in doubt, the keys of its ``template``: lines proven anywhere on its host, or on all its pages.
-
-    It takes a third layout to show that what two of them share is more than a copied article.
-    """
-    lines = runs.selectExpr("page.host", "page.layout", "in_doubt", "explode(array_distinct(page.keys)) AS key")
-    sizes = runs.groupBy("page.host").agg(F.expr("count(1) AS layouts")).where("layouts > 2")
-    counts = lines.groupBy("host", "key").agg(F.expr("count(1) AS holders"))
-    everywhere = skew_join(counts.where("holders > 2"), sizes, "host", also="holders = layouts").select("host", "key")
-    template = everywhere.union(runs.selectExpr("page.host", "explode(proven)")).distinct()
+    """Per ``layout`` in doubt, the keys of its ``template``: its lines that are proven anywhere on its host."""
+    lines = runs.where("in_doubt").selectExpr("page.host", "page.layout", "explode(array_distinct(page.keys)) AS key")
     return (
-        skew_join(lines.where("in_doubt"), template, ["host", "key"])
+        skew_join(lines, runs.selectExpr("page.host", "explode(proven) AS key").distinct(), ["host", "key"])
         .repartition("layout")
         .groupBy("layout")
         .agg(F.expr("collect_list(key) AS template"))
@@ -250,33 +234,42 @@ def _differenced(parsed: DataFrame) -> Segment:
     return materialize(settled.read().where("isnotnull(shared)").union(second), "shared-lines", **metrics)
 
 
-def _assembled(rows: Iterable[tuple]) -> Iterator[tuple]:
-    for page_id, url, lines, fates, shared in rows:
-        shared = [] if shared is None else shared
-        for index in shared:
-            if fates[index] != _KEEP:
-                lines[index] = None
-        text = " ".join(filter(None, lines))
-        yield page_id, url, text, len(text), sum(lines[index] is None for index in shared)
+def _deleted(lines: list[Line], shared: Iterable[int], trust_articles: bool) -> set[int]:
+    """The positions of those shared lines that go."""
+    if not trust_articles:
+        return set(shared)
+    doomed = {at for at in shared if not (lines[at].zone is Zone.ARTICLE and lines[at].prose)}
+    marked = [len(line.text) * (line.zone > Zone.PLAIN) for line in lines]
+    is_copy = 2 * sum(marked[at] for at in doomed) > sum(marked)
+    return {at for at in doomed if not (is_copy and marked[at])}
+
+
+def _assembled(rows: Iterable[tuple], trust_articles: bool) -> Iterator[tuple]:
+    for page_id, url, texts, zones, prose, links, shared in rows:
+        lines = list(map(Line, texts, map(Zone, zones.tolist()), prose, links))
+        deleted = _deleted(lines, () if shared is None else shared.tolist(), trust_articles)
+        own = [line for at, line in enumerate(lines) if at not in deleted]
+        text = " ".join(line.text for line in compress(own, in_article(own)))
+        yield page_id, url, text, len(text), sum(map(in_article(lines).__getitem__, deleted)) if deleted else 0
 
 
 def extract_main_text(pages: DataFrame, trust_articles: bool = True) -> DataFrame:
     """For the ``html`` of every row: ``page_id``, ``url``, the main ``text``, ``n_chars`` and ``n_shared_lines``.
 
-    Blocks are joined by one space, and the last column counts those deleted as shared. Without
-    ``trust_articles``, shared paragraphs are deleted even within an ``article`` element.
+    Blocks are joined by one space, and the last column counts those that only differencing deleted.
+    Without ``trust_articles``, shared lines are deleted whatever marks them as an article.
 
     Null or empty HTML gives empty text, and long HTML is read whole. Of two equally near neighbours
     the earlier is taken. Copies and repeated rows are not differenced against each other. A page that
-    has no host, or is alone on it, is judged by its markup. What all of a host's three or more
-    different pages share counts as template, even if they are near copies. A null id is passed on,
-    other columns are ignored, and an empty table gives no rows.
+    has no host, or only near copies of itself on it, however many, is judged by its markup. A null id
+    is passed on, other columns are ignored, and an empty table gives no rows.
     """
-    parsed = materialize(_parsed(pages, trust_articles), "lines").read()
+    parsed = materialize(_parsed(pages), "lines").read()
     shared = _differenced(parsed)
     joined = skew_join(parsed, shared.join_side(row_bytes=64 + 4 * (shared.metrics["lines"] or 0)), "layout", "left")
     ddl = "page_id long, url string, text string, n_chars long, n_shared_lines long"
-    return map_rows(joined.select("page_id", "url", "lines", "fates", "shared"), _assembled, ddl)
+    lines = joined.select("page_id", "url", "texts", "zones", "prose", "links", "shared")
+    return map_rows(lines, lambda rows: _assembled(rows, trust_articles), ddl)
 
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:

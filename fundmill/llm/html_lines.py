@@ -1,10 +1,12 @@
 """Reading the text lines of an HTML page, with what the markup says about each.
 
-Real pages leave tags unclosed and put markup into scripts, so the reader accepts any input.
+Real pages leave tags unclosed and put markup into scripts, so the reader accepts any input. Markup
+calls a line chrome only where it is sure, and the amount of text decides between rival marks.
 """
 
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
+from collections.abc import Sequence
 from enum import IntEnum
 from html import unescape
 from typing import NamedTuple
@@ -21,7 +23,7 @@ class Zone(IntEnum):
 
 
 class Line(NamedTuple):
-    """The text of one block. It is ``prose`` if its tag is one for running text, such as a paragraph."""
+    """The text of one block. It is ``prose`` if its tag is one for running text and no class casts doubt on it."""
 
     text: str
     zone: Zone
@@ -33,11 +35,11 @@ class Line(NamedTuple):
 _UNRENDERED = "script style title textarea noscript template iframe svg".split()
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 _PROSE = set("p h1 h2 h3 h4 h5 h6 blockquote pre li dt dd th td caption figcaption".split())
-_CHROME = set("nav header footer aside form menu dialog button select".split())
+_CHROME = set("nav header footer aside menu dialog button select".split())
 _CONTAINERS = set(
     "address article body center details div dl fieldset figure hgroup main ol section summary ul".split()
 )
-_BLOCKS = _PROSE | _CHROME | _CONTAINERS | {"br", "hr", "table", "tr"}
+_BLOCKS = _PROSE | _CHROME | _CONTAINERS | {"br", "form", "hr", "table", "tr"}
 _ENDED_BY_SIBLING = set("li dt dd th td".split())
 
 # Words that sites use in a class, id or role for what surrounds an article.
@@ -47,6 +49,21 @@ _CHROME_WORDS = set(
     pagination popup promo related replies share sidebar social sponsor sponsored subscribe toolbar widget""".split()
 )
 
+# Those of them that are also put on the wrapper of a whole page, and those that need no further evidence.
+_LAYOUT_WORDS = set("banner footer header menu nav navbar navigation sidebar toolbar widget".split())
+_ADVERT_WORDS = set("ad ads advert advertisement adverts promo sponsored".split())
+
+# Words that only say where or in what form a part stands. Any other word may change a label's meaning.
+_NEUTRAL_WORDS = set(
+    """area article articles bar block body bottom box button buttons container content form global icons inner item
+    items layout left link links list main media mobile page panel post posts primary reader right secondary section
+    side signup site stories text thread tools top user wrap wrapper""".split()
+)
+
+# A mark counts for this much text against none, and so does standing outside all forms and layout labels.
+_MARK_WEIGHT = 4
+_LEAST_UNMARKED_ARTICLE = 200
+
 # Whole class names and ids that sites use for what holds an article.
 _CONTENT_LABEL = re.compile(r"(?<!\S)(?:article|content|entry|main|post|story)(?:[-_]?(?:body|content|text))?(?!\S)")
 
@@ -63,39 +80,47 @@ _DESCRIBING = re.compile(r"(?<!\S)(?:has|no|with|is|tag|category)[-_]\S*")
 
 
 class _Element(NamedTuple):
+    """An open element. ``shell`` numbers the innermost form or layout label around it, which may be a mere wrapper."""
+
     tag: str
-    zone: Zone
-    block: int
-    prose: bool
-    link: bool
+    zone: Zone = Zone.PLAIN
+    block: int = 0
+    shell: int = 0
+    link: bool = False
+    in_doubt: bool = False
 
 
-def _zone(tag: str, attribute_text: str, outer: Zone, read_labels: bool) -> Zone:
-    attributes = {name: value.strip("\"'") for name, value in _ATTRIBUTE.findall(attribute_text.lower())}
-    names = {tag} & _CHROME
-    if attributes and tag not in ("html", "body"):
-        if "hidden" in attributes or "display:none" in attributes.get("style", "").replace(" ", ""):
-            return Zone.CHROME
-        labels = " ".join(attributes.get(name, "") for name in ("class", "id", "role")) if read_labels else ""
-        names |= _CHROME_WORDS.intersection(re.findall("[a-z]+", _DESCRIBING.sub("", labels)))
-        if outer is Zone.PLAIN and tag not in _PROSE and _CONTENT_LABEL.search(labels):
-            outer = Zone.CONTENT
-    if "main" in (tag, attributes.get("role")):
-        return max(outer, Zone.MAIN)
-    # An article's own header holds its title.
-    if outer is Zone.CHROME or names and (names != {"header"} or outer is not Zone.ARTICLE):
-        return Zone.CHROME
-    return Zone.ARTICLE if tag == "article" or attributes.get("itemprop") == "articlebody" else outer
+def _chrome_words(tag: str, attributes: dict[str, str]) -> tuple[set[str], bool]:
+    """The words by which an element's labels surely call it chrome, and whether another class may."""
+    classes = _DESCRIBING.sub("", f"{attributes.get('class', '')} {attributes.get('role', '')}").split()
+    # The id of a heading or paragraph is an anchor made from its own words.
+    anchor = "" if tag in _PROSE else attributes.get("id", "")
+    sure, in_doubt = set(), False
+    for is_class, label in [*((True, name) for name in classes), (False, anchor)]:
+        words = set(re.findall("[a-z]+", label))
+        if words - _CHROME_WORDS <= _NEUTRAL_WORDS or (is_class and words & _ADVERT_WORDS):
+            sure |= words & _CHROME_WORDS
+        elif is_class and words & _CHROME_WORDS:
+            in_doubt = True
+    return sure, in_doubt
+
+
+def _marked_zone(tag: str, attributes: dict[str, str], outer: Zone) -> Zone:
+    if tag == "article" or attributes.get("itemprop") == "articlebody":
+        return Zone.ARTICLE
+    labels = f"{attributes.get('class', '')} {attributes.get('id', '')}"
+    return Zone.CONTENT if outer is Zone.PLAIN and tag not in _PROSE and _CONTENT_LABEL.search(labels) else outer
 
 
 class _Reader:
-    def __init__(self, read_labels: bool):
-        self.lines: list[Line] = []
-        self._read_labels = read_labels
-        self._stack = [_Element("", Zone.PLAIN, 0, False, False)]
+    def __init__(self) -> None:
+        # Each line with its shell, and whether it lies in the page's main element.
+        self.lines: list[tuple[Line, int, bool]] = []
+        self.outer_shells, self.marks_article = [0], False
+        self._stack = [_Element("")]
         self._depths: dict[str, list[int]] = defaultdict(list)
         self._pieces: list[str] = []
-        self._zone, self._linked = Zone.CHROME, 0
+        self._zone, self._linked, self._main_depth = Zone.CHROME, 0, 0
 
     def text(self, raw: str) -> None:
         inner = self._stack[-1]
@@ -108,7 +133,10 @@ class _Reader:
     def end_line(self) -> None:
         if self._pieces:
             if text := " ".join("".join(self._pieces).split()):
-                self.lines.append(Line(text, self._zone, self._stack[-1].prose, 3 * self._linked > 2 * len(text)))
+                block = self._stack[self._stack[-1].block]
+                mostly_links = block.tag != "p" and 3 * self._linked > 2 * len(text)
+                line = Line(text, self._zone, block.tag in _PROSE and not block.in_doubt, mostly_links)
+                self.lines.append((line, block.shell, self._main_depth > 0))
             self._pieces, self._zone, self._linked = [], Zone.CHROME, 0
 
     def open(self, tag: str, attribute_text: str) -> None:
@@ -120,11 +148,30 @@ class _Reader:
             self.close("p")
         if tag in _ENDED_BY_SIBLING and self._stack[self._stack[-1].block].tag == tag:
             self.close(tag)
+        found = () if tag in ("html", "body") else _ATTRIBUTE.findall(attribute_text.lower())
+        self._stack.append(self._element(tag, {name: value.strip("\"'") for name, value in found}, is_block))
+        self._depths[tag].append(len(self._stack) - 1)
+
+    def _element(self, tag: str, attributes: dict[str, str], is_block: bool) -> _Element:
         outer, depth = self._stack[-1], len(self._stack)
-        zone = _zone(tag, attribute_text, outer.zone, self._read_labels)
-        block, prose = (depth, tag in _PROSE) if is_block else (outer.block, outer.prose)
-        self._stack.append(_Element(tag, zone, block, prose, outer.link or tag == "a"))
-        self._depths[tag].append(depth)
+        # Within code, a class such as "comment" names a kind of token.
+        labelled = attributes and not (self._depths["pre"] or self._depths["code"])
+        words, in_doubt = _chrome_words(tag, attributes) if labelled else (set(), False)
+        # An article's own header holds its title.
+        spared = {"header"} if outer.zone >= Zone.MAIN else set()
+        zone, shell, words = _marked_zone(tag, attributes, outer.zone), outer.shell, words - spared
+        if "hidden" in attributes or "display:none" in attributes.get("style", "").replace(" ", ""):
+            zone = Zone.CHROME
+        elif "main" in (tag, attributes.get("role")):
+            zone, shell, self._main_depth = max(zone, Zone.MAIN), 0, self._main_depth or depth
+        elif outer.zone is Zone.CHROME or tag in _CHROME - spared or words - (_LAYOUT_WORDS if is_block else set()):
+            zone = Zone.CHROME
+        elif words or tag == "form":
+            shell = len(self.outer_shells)
+            self.outer_shells.append(outer.shell)
+        self.marks_article |= zone >= Zone.MAIN
+        block, link = depth if is_block else outer.block, outer.link or tag == "a"
+        return _Element(tag, zone, block, shell, link, zone is outer.zone and (in_doubt or outer.in_doubt))
 
     def close(self, tag: str) -> None:
         if is_block := tag in _BLOCKS:
@@ -134,30 +181,68 @@ class _Reader:
         if depths and (is_block or depths[-1] > self._stack[-1].block):
             for _ in range(len(self._stack) - depths[-1]):
                 self._depths[self._stack.pop().tag].pop()
+            if self._main_depth >= len(self._stack):
+                self._main_depth = 0
+
+
+def _wrappers(reader: _Reader) -> set[int]:
+    """The shells around the article, which lies where most text does. Marked text, and text in no shell, count more."""
+    weights, marked = Counter(), set()
+    for line, shell, _ in reader.lines:
+        if line.zone is not Zone.CHROME and not line.mostly_links:
+            weights[shell] += len(line.text) * _MARK_WEIGHT ** ((line.zone > Zone.PLAIN) + (shell == 0))
+            marked |= {shell} if line.zone > Zone.PLAIN else set()
+    if not marked and not reader.marks_article:
+        marked = {shell for shell in weights if shell == 0 or weights[shell] >= _LEAST_UNMARKED_ARTICLE}
+    shell, wrappers = max(sorted(marked), key=weights.get, default=0), {0}
+    while shell:
+        wrappers.add(shell)
+        shell = reader.outer_shells[shell]
+    return wrappers
 
 
 def text_lines(html: str) -> list[Line]:
     """The non-empty blocks of a page in order, with references decoded and white space collapsed.
 
-    If class names leave nothing but chrome, one of them may describe a wrapper of the whole page. Its
-    tags alone then decide, provided that they mark an article.
+    A form, or what a class calls a sidebar or the like, is chrome unless it wraps the article. Articles
+    outside a main element that has more text than they do are teasers, and count as unmarked.
+    """
+    reader = _read(html)
+    wrappers = _wrappers(reader)
+    placed, marked = [], Counter()
+    for line, shell, in_main in reader.lines:
+        line = line if shell in wrappers else line._replace(zone=Zone.CHROME)
+        placed.append((line, in_main))
+        marked[in_main] += len(line.text) * (line.zone >= Zone.MAIN)
+    if marked[True] <= marked[False]:
+        return [line for line, _ in placed]
+    return [line if in_main else line._replace(zone=min(line.zone, Zone.PLAIN)) for line, in_main in placed]
+
+
+def article_zone(lines: Sequence[Line]) -> Zone:
+    """The zone from which on lines belong to the article: the innermost whose text is not outweighed by that around it.
+
+    A class name must hold more than the unmarked text, and an article more than the rest of the main
+    element. The elements main and article give way only to several times as much prose outside of them.
     """
-    lines = _read(html, read_labels=True)
-    if all(line.zone is Zone.CHROME for line in lines):
-        by_tags = _read(html, read_labels=False)
-        return by_tags if any(line.zone is Zone.ARTICLE for line in by_tags) else lines
-    return lines
+    text, prose = Counter(), Counter()
+    for line in lines:
+        if line.zone is Zone.ARTICLE or not line.mostly_links:
+            text[line.zone] += len(line.text)
+            prose[line.zone] += len(line.text) * line.prose
+    if _MARK_WEIGHT * (text[Zone.ARTICLE] + text[Zone.MAIN]) > prose[Zone.CONTENT] + prose[Zone.PLAIN]:
+        return Zone.ARTICLE if text[Zone.ARTICLE] >= text[Zone.MAIN] else Zone.MAIN
+    return Zone.CONTENT if text[Zone.CONTENT] >= max(text[Zone.PLAIN], 1) else Zone.PLAIN
 
 
-def article_zone(lines: list[Line]) -> Zone:
-    """The innermost zone that has text. A mere class name must also hold most of the page's text to count."""
-    innermost = max([Zone.PLAIN, *(line.zone for line in lines)])
-    named, plain = (sum(len(line.text) for line in lines if line.zone is zone) for zone in (Zone.CONTENT, Zone.PLAIN))
-    return Zone.PLAIN if innermost is Zone.CONTENT and named < plain else innermost
+def in_article(lines: Sequence[Line]) -> list[bool]:
+    """For each line, whether markup takes it for part of the article. Unmarked lists of links are menus."""
+    zone = article_zone(lines)
+    return [line.zone >= zone and not (line.mostly_links and line.zone is Zone.PLAIN) for line in lines]
 
 
-def _read(html: str, read_labels: bool) -> list[Line]:
-    reader, position = _Reader(read_labels), 0
+def _read(html: str) -> _Reader:
+    reader, position = _Reader(), 0
     for markup in _MARKUP.finditer(html):
         if markup.start() > position:
             reader.text(html[position : markup.start()])
@@ -169,4 +254,4 @@ def _read(html: str, read_labels: bool) -> list[Line]:
             reader.open(tag.lower(), attribute_text)
     reader.text(html[position:])
     reader.end_line()
-    return reader.lines
+    return reader

@@ -1,12 +1,15 @@
 """All pages and reader comments are made up, and some are broken on purpose."""
 
+import random
+from os.path import commonprefix
+
 import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from fundmill.llm.html_extraction import common_subsequence, extract_main_text
-from fundmill.llm.html_lines import article_zone, text_lines
+from fundmill.llm.html_extraction import common_subsequence, extract_main_text, page_texts
+from fundmill.llm.html_lines import in_article, text_lines
 from tests.comparing import values
 from tests.llm.texts import with_clashing_columns
 
@@ -44,6 +47,17 @@ def test_subsequence_is_common_and_longest(left, right):
         ('<div>the story</div><div id="content">y</div>', ["the story", "y"]),
         ('<div class="layout-sidebar-left"><nav>x</nav><article>y</article></div>', ["y"]),
         ('<div class="ad">x</div><article></article>', []),
+        ("<div>x</div><form><nav>x</nav><article><p>y<form><p>x</form></article></form>", ["y"]),
+        ("<form><p>Sign up</p></form>", []),
+        ('<div class="layout sidebar-left"><div class="content">y</div><div class="sidebar">x</div></div>', ["y"]),
+        (f'<article>y</article><div class="sidebar"><p>{"x" * 900}</div>', ["y"]),
+        (f'<div class="page sidebar"><div>{"y" * 200}</div></div>z', ["y" * 200, "z"]),
+        ("<main><h1>y</h1><p>the story</main><div><article><p>teaser</article></div>", ["y", "the story"]),
+        ("<main><p>the story</p><article>more</article></main>", ["the story", "more"]),
+        ('<article><section id="related-work"><p>y</section><h2 id="social-security">z</h2>', ["y", "z"]),
+        ('<article><h2 id="comments">y</h2><div class="related-posts">x</div><div class="ad-slot-9">x', ["y"]),
+        ('<article><pre><code>y <span class="token comment"># z</span></code></pre>', ["y # z"]),
+        ('<main><p>See <a href="/">the whole report</a></p></main>', ["See the whole report"]),
         ("<b><nav>x</b>x</nav>y<script>never closed", ["y"]),
         ("<div>" * 20_000 + "deep" + "</p>" * 20_000 + "<a href='", ["deep"]),
     ],
@@ -51,7 +65,7 @@ def test_subsequence_is_common_and_longest(left, right):
 )
 def test_lines_outside_the_chrome(html, lines):
     found = text_lines(html)
-    assert [line.text for line in found if line.zone >= article_zone(found)] == lines
+    assert [line.text for line, kept in zip(found, in_article(found), strict=True) if kept] == lines
 
 
 def test_lines_shared_with_the_nearest_page_are_deleted_across_ranges(spark, frame):
@@ -88,7 +102,9 @@ def test_short_articles_are_told_from_copies_by_the_other_pages_of_the_host(fram
     hosts = {"brief": notes, "mixed": [*notes, "Long" * 50, "Longer" * 50], "pair": notes[:2]}
     pages = {f"http://{host}.test/{n}": text for host, texts in hosts.items() for n, text in enumerate(texts)}
     rows = [(0, url, unmarked_page(text, terms)) for url, text in pages.items()] + [(0, "http://mixed.test/z", "Gone")]
-    whole = {url: f"The Gazette Sign in {text} {terms} Since 1901" for url, text in pages.items() if "pair" in url}
+    # Nothing tells a host of only such pages from one of only copies, so these stay whole, be they two or more.
+    unproven = {url: text for url, text in pages.items() if "mixed" not in url}
+    whole = {url: f"The Gazette Sign in {text} {terms} Since 1901" for url, text in unproven.items()}
     expected = pages | whole | {"http://mixed.test/z": "Gone"}
     assert dict(values(extract_main_text(frame(PAGES, rows)), "url", "text")) == expected
 
@@ -102,6 +118,44 @@ def test_articles_keep_their_shared_paragraphs_unless_they_are_not_trusted(frame
     assert values(extract_main_text(pages, trust_articles=False), "text") == ["No. 1", "No. 2"]
 
 
+def test_any_number_of_near_copies_keep_a_marked_story_and_other_pages_lose_what_they_share(frame):
+    def page(story, last):
+        return f"<nav>Menu</nav><div>The Gazette</div><main><p>{story}</p><p>Follow us</p><div>{last}</div></main>"
+
+    rows = [(size, f"http://{size}.test/{n}", page("The story", f"Views {n}")) for size in (2, 3) for n in range(size)]
+    rows += [(9, f"http://news.test/{n}", page(f"Story number {n}", "Print")) for n in (10, 11)]
+    assert values(extract_main_text(frame(PAGES, rows)), "page_id", "text", "n_shared_lines") == [
+        *((size, f"The story Follow us Views {n}", 0) for size in (2, 3) for n in range(size)),
+        *((9, f"Story number {n}", 2) for n in (10, 11)),
+    ]
+
+
+def test_pages_equal_pairing_and_aligning_by_brute_force(spark, frame, tmp_path):
+    def longest_common(left, right):
+        best = [[[]] * (len(right) + 1) for _ in range(len(left) + 1)]
+        for i, a in enumerate(left):
+            for j, b in enumerate(right):
+                best[i + 1][j + 1] = [*best[i][j], a] if a == b else max(best[i][j + 1], best[i + 1][j], key=len)
+        return best[-1][-1]
+
+    chance, pages, expected = random.Random(14), {}, {}
+    for number in range(150):
+        lines = [f"Template line {n}" for n in range(12) if chance.random() < 0.7]
+        for own in range(3):
+            lines.insert(chance.randint(0, len(lines)), f"Story {number}, part {own}")
+        pages[f"h{number % 4}.test", "/" + "".join(chance.choices("ab/", k=6))] = lines
+    for (host, path), lines in pages.items():
+        paths = sorted(other for other_host, other in pages if other_host == host)
+        distances = {other: place - paths.index(path) for place, other in enumerate(paths) if other != path}
+        nearest = min(distances, key=lambda p: (-len(commonprefix([p, path])), abs(distances[p]), distances[p]))
+        shared = longest_common(lines, pages[host, nearest])
+        expected[f"http://{host}{path}"] = " ".join(line for line in lines if line not in shared), len(shared)
+
+    rows = [(0, f"http://{host}{path}", "<div>".join(lines)) for (host, path), lines in pages.items()]
+    frame(PAGES, rows).write.parquet(str(tmp_path / "pages.parquet"))
+    assert {url: (text, n) for _, url, text, _, n in values(page_texts(spark, str(tmp_path)))} == expected
+
+
 def test_odd_rows(frame):
     many = [f"Line {number}" for number in range(20_000)]
     rows = [
