@@ -1,8 +1,8 @@
 """Removing repeated lines, paragraphs and passages from a corpus by hashing units of text.
 
 Each text is cut into units, and each unit is reduced to a digest of its words regardless of case,
-spacing and punctuation. Digests are grouped over the whole corpus, the earliest occurrence of each
-stays, and the others are cut out of their texts, whose original offsets are reported.
+spacing and punctuation, though not of signs and operators. Digests are grouped over the whole corpus, the
+earliest occurrence of each stays, and the others are cut out of their texts, whose original offsets are reported.
 
 Lines and paragraphs miss a passage that was pasted into the middle of a line, so by default a line
 is cut further, into sentences. Those count only in long runs, whereas a whole line or paragraph is
@@ -10,6 +10,7 @@ a repeat at any length, so both can be looked for in one pass.
 """
 
 import re
+import zlib
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -19,10 +20,12 @@ from pyspark.sql import functions as F
 from fundmill.files.scratch import materialize
 from fundmill.llm.batches import map_rows
 from fundmill.llm.corpus import read_table
-from fundmill.llm.words import LooseWords, Words, ranges, run_starts, segment_hashes, window_hashes
+from fundmill.llm.words import LooseWords, Words, mixed, ranges, run_starts, segment_hashes, window_hashes
 from fundmill.operators.joins import skew_join
 
 _UNIT_ENDS = {"paragraph": re.compile(r"\n[^\S\n]*\n"), "line": re.compile("\n"), "sentence": re.compile("[\n.!?。！？]")}
+# Signs, operators and decimal marks that touch a word, or that come shortly before one in its line.
+_SIGNS = re.compile(r"(?=[-+−*/=<>%^&|~$€£.,])(?:(?<=\d)[.,](?=\d)|(?<=[^\W_])[^\w\s.,]+|[^.,](?=[^\w\n]{0,8}[^\W_]))")
 _LONG_SENTENCE = 12
 _LANDMARK_REACH = 3
 _ROW_TYPE = "struct<doc_id: long, content: long>"
@@ -30,6 +33,15 @@ _SPANS_TYPE = "array<struct<start: int, end: int, n_words: long, kind: string>>"
 _KINDS = ("line", "paragraph", "passage")
 
 
+def _with_signs(text: str, words: Words) -> Words:
+    """The words with each sign hashed into the one that it follows directly, or else into the next."""
+    if signs := [(found.start(), zlib.crc32(found[0].encode())) for found in _SIGNS.finditer(text)]:
+        starts, codes = np.array(signs).T
+        owners = words.ends.searchsorted(starts)
+        np.add.at(words.hashes, owners, mixed(2 * codes + (words.ends[owners] == starts)))
+    return words
+
+
 def _landmarks(words: np.ndarray) -> np.ndarray:
     """True for the words whose pair with the next hashes lower than all pairs nearby, about one in seven.
 
@@ -92,6 +104,7 @@ def _units(ranked: DataFrame, unit: str, whole_lines: bool) -> DataFrame:
         for row, row_rank, text in rows:
             words = find_words(text)
             if len(words.hashes):
+                words = _with_signs(text, words)
                 firsts = unit_starts(text, words, unit)
                 lengths = np.diff(firsts, append=len(words.hashes))
                 offsets = np.concatenate([[0], words.starts[firsts[1:]], [len(text)]])

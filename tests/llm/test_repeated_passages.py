@@ -1,10 +1,12 @@
 import random
 import re
+from itertools import groupby, pairwise
 
 import pytest
 
 from fundmill.files import segment
-from fundmill.llm.repeated_passages import documents_without_repeats, remove_repeats
+from fundmill.llm.repeated_passages import documents_without_repeats, remove_repeats, unit_starts
+from fundmill.llm.words import LooseWords
 from tests.comparing import values
 from tests.llm.texts import DOCS, ODD_TEXTS, prose, with_clashing_columns
 
@@ -73,6 +75,39 @@ def test_documents_lose_repeated_lines_and_paragraphs_of_any_length(spark, frame
     ]
 
 
+def test_lines_that_differ_in_a_sign_or_an_operator_are_no_repeats(frame):
+    lines = ["x = a + b", "x = a - b", "Balance: -5.00", "Balance: 5.00", "Balance: 5,00", "i++", "i--", "--i", "="]
+    rows = [*enumerate(lines), (20, "X = A  + B."), (21, "balance: -5.00!")]
+    found = values(remove_repeats(frame(DOCS, rows), whole_lines=True), "doc_id", "text")
+    assert found == [*enumerate(lines), (20, ""), (21, "")]
+
+
+def test_lines_and_runs_of_sentences_equal_one_pass_over_all_documents(spark, frame, tmp_path):
+    chance, seen, texts, expected = random.Random(13), set(), [], []
+    stock = [" ".join(prose(chance, chance.choice([3, 9, 11, 30]))) + "." for _ in range(12)]
+
+    def repeats(unit) -> bool:
+        return unit in seen or bool(seen.add(unit))
+
+    for _ in range(60):
+        choices = [*stock, *(" ".join(prose(chance, 6)) + "." for _ in range(6))]
+        lines = [" ".join(chance.choices(choices, k=chance.randint(1, 3))) for _ in range(chance.randint(1, 4))]
+        text = "\n\n".join(lines)
+        words = re.findall(r"\w+", text)
+        gone = [again for line in lines for again in [repeats(line)] * len(line.split())]
+        units = pairwise([*unit_starts(text, LooseWords()(text), "sentence"), len(words)])
+        for again, run in groupby([(repeats(tuple(words[a:b])), a, b) for a, b in units], key=lambda unit: unit[0]):
+            places = [place for _, start, end in run for place in range(start, end)]
+            for place in places * (again and len(places) >= 25):
+                gone[place] = True
+        texts.append(text)
+        expected.append([word for word, removed in zip(words, gone, strict=True) if not removed])
+
+    frame(DOCS, enumerate(texts)).write.parquet(str(tmp_path / "documents.parquet"))
+    found = values(documents_without_repeats(spark, str(tmp_path)), "doc_id", "text")
+    assert [re.findall(r"\w+", text) for _, text in found] == expected
+
+
 def test_odd_rows(frame):
     rows = [*enumerate(ODD_TEXTS), (20, "tie\ntie"), (20, "tie\ntie"), (None, "tie\nmine")]
     docs = with_clashing_columns(frame(DOCS, rows), "row", "rank", "removed")
