@@ -123,6 +123,9 @@ def training_sequences(placed: DataFrame, window: int = WINDOW, pad_id: int = 0)
     """Join placed pieces into ``sequence_id``, ``n_tokens``, the ``pieces`` in order, and all their ``ids``.
 
     The ids are padded to the window, unless their number is a power of two and so a batch shape of its own.
+
+    Null, empty and long texts arrive here as pieces like any other. Pieces with a null or repeated
+    ``doc_id`` each keep their place. Other columns are ignored, and an empty table gives no rows.
     """
     padding = f"X'{pad_id.to_bytes(_ID_BYTES, 'little').hex()}'"
     return (

@@ -36,6 +36,16 @@ class UrlRule:
         return self.host + self.path
 
 
+# The rules that apply unless a caller passes its own.
+STANDARD_RULES = (
+    UrlRule("allow", "org", "/"),
+    UrlRule("block", "example.org", "/es/"),
+    UrlRule("block", "example.org", "/en/1"),
+    UrlRule("allow", "com", "/fr/"),
+    UrlRule("block", "com", "/de/"),
+)
+
+
 @dataclass(frozen=True)
 class UrlModel:
     """One weight per hash bucket. Positive weights speak for blocking."""
@@ -116,3 +126,8 @@ def judge_urls(pages: DataFrame, rules: Sequence[UrlRule], model: UrlModel, bloc
         .withColumn("verdict", F.expr(f"coalesce({by_rule}, if(block_probability > {block_above}, 'block', 'allow'))"))
         .select("page_id", "host", "path", "rule", "verdict", "block_probability")
     )
+
+
+def filter_pages(pages: DataFrame, labelled: DataFrame, rules: Sequence[UrlRule] = STANDARD_RULES) -> DataFrame:
+    """The verdicts of :func:`judge_urls`, with a model fitted to the ``labelled`` URLs."""
+    return judge_urls(pages, rules, train_url_model(labelled))

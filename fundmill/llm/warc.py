@@ -44,9 +44,9 @@ def write_warc(pages: DataFrame, folder: str, captured_at: datetime, min_revisit
     ``response``, and the others are ``revisit`` records that refer to it. Spark's own writer commits
     the files, so a failed task leaves none behind.
 
-    Null HTML is an empty payload, and a null URL is ``about:blank``; line breaks in a URL are
-    percent-encoded. A null id ranks last. Rows that tie for the least id are all responses. Other
-    columns are ignored, and an empty table gives an archive without records.
+    Null HTML is an empty payload, and long HTML is one record, whole. A null URL is ``about:blank``; line
+    breaks in a URL are percent-encoded. A null id ranks last. Rows that tie for the least id are all
+    responses. Other columns are ignored, and an empty table gives an archive without records.
     """
     hashed = pages.selectExpr("bigint(page_id) AS page_id", "url", "coalesce(html, '') AS payload").selectExpr(
         "*", "sha1(payload) AS sha1"

@@ -38,6 +38,7 @@ def test_every_stage_acts_on_what_the_one_before_kept(spark, frame, folder):
     rows = [(doc_id, text, None, "web", len(text or "")) for doc_id, text in [*texts.items(), (19, clean[19])]]
     docs = with_clashing_columns(frame(DOCUMENTS, rows), "kept", "component_id", "item_id", "spans", "start")
 
+    docs.write.parquet(f"{path}/documents.parquet")
     survivors, columns = {}, docs.dtypes
     for name, stage in corpus_pipeline.STAGES[:-1]:
         docs = materialize(stage(spark, docs, path), name).read()
@@ -47,7 +48,7 @@ def test_every_stage_acts_on_what_the_one_before_kept(spark, frame, folder):
 
     final = [*enumerate(clean[:20]), (34, f"{clean[22]} [SECRET]")]
     assert values(docs, "doc_id", "text", "n_chars") == [(doc_id, text, len(text)) for doc_id, text in final]
-    assert values(corpus_pipeline.packing(spark, docs, path)) == values(pack_documents(frame(DOCS, final)))
+    assert values(corpus_pipeline.run(spark, path)) == values(pack_documents(frame(DOCS, final)))
 
 
 def test_empty_table(spark, frame, folder):

@@ -1,6 +1,7 @@
 import random
 import zlib
 
+import numpy as np
 import pytest
 
 from fundmill.llm.language_id import Training, document_languages, identify_languages, train_language_model
@@ -59,3 +60,19 @@ def test_scores_of_held_out_documents_match_their_accuracy(spark, tables_dir):
     assert all(held_out == (zlib.crc32(str(doc_id).encode()) % 5 == 0) for doc_id, held_out, _, _ in rows)
     right, scores = zip(*(row[2:] for row in rows if row[1]), strict=True)
     assert sum(right) >= 0.98 * len(right) and sum(scores) == pytest.approx(sum(right), rel=0.02)
+
+
+def test_predictions_equal_averaging_the_embeddings_gram_by_gram(frame, model):
+    def bucket(gram):
+        hashed = 0
+        for character in gram:
+            hashed = (hashed ^ ord(character)) * 0x9E3779B1 % 2**32
+        return hashed >> 15
+
+    chance = random.Random(27)
+    texts = [text_in(chance, language, words).title() for language in LETTERS for words in (1, 5, 3000)] + ["ae\nio 🙂"]
+    for (_, language, score, _), text in zip(values(identify_languages(frame(DOCS, enumerate(texts)), model)), texts):
+        spaced = f" {text.lower()} ".replace("\n", " ")
+        grams = [spaced[at : at + n] for n in (2, 3, 4) for at in range(len(spaced) - n + 1)]
+        odds = np.exp(model.embeddings[list(map(bucket, grams))].mean(axis=0, dtype=float) @ model.output)
+        assert (language, score) == (model.languages[odds.argmax()], pytest.approx(odds.max() / odds.sum(), abs=1e-4))

@@ -1,11 +1,13 @@
 """All hosts and their labels are made up."""
 
 import random
+from itertools import product
 
+import numpy as np
 import pytest
 
 from fundmill.llm.corpus import balanced_sample
-from fundmill.llm.url_filter import UrlModel, UrlRule, judge_urls, train_url_model
+from fundmill.llm.url_filter import STANDARD_RULES, UrlModel, UrlRule, filter_pages, judge_urls, train_url_model
 from tests.comparing import values
 from tests.llm.texts import prose, with_clashing_columns
 
@@ -60,3 +62,31 @@ def test_sample_is_bounded_and_keeps_rare_labels_whole(spark):
     )
     sizes = dict(values(balanced_sample(rows, "y", ["id"], 420).groupBy("y").count()))
     assert sum(sizes.values()) <= 420 and sizes == {"rare": 20, **dict.fromkeys("01", pytest.approx(200, abs=40))}
+
+
+def test_verdicts_equal_the_rules_and_a_dense_logistic_regression(frame):
+    def grams(host, path):
+        marked = {"host": f"^{host}$", "path": f"^{path}$"}
+        return [(part, t[at : at + n]) for part, t in marked.items() for n in (3, 4, 5) for at in range(len(t) - n + 1)]
+
+    hosts = ["example.org", "www.example.org", "example.com", "win-big.com", "win-cash.net", "daily.net", "win-now.io"]
+    pages = list(product(hosts, ["", "/es/a", "/en/12", "/en/2", "/fr/", "/de/x"]))
+    every_gram = frame("part string, gram string", {gram for page in pages for gram in grams(*page)})
+    buckets = {(part, gram): n for part, gram, n in values(every_gram, "*", "1 + pmod(hash(part, gram), 8191)")}
+    counts = np.array([np.bincount([0, *map(buckets.get, grams(*page))], minlength=8192) for page in pages])
+    features, blocked = counts / counts.sum(axis=1, keepdims=True) ** 0.5, np.array(["win" in h for h, _ in pages[:36]])
+    shares = np.where(blocked, 0.5 / blocked.sum(), 0.5 / (~blocked).sum())
+    weights = ahead = np.zeros(8192)
+    for step in range(25):
+        errors = 1 / (1 + np.exp(-features[:36] @ ahead)) - blocked
+        moved = ahead - (features[:36].T @ (shares * errors) + 1e-4 * ahead) / 0.2501
+        weights, ahead = moved, moved + step / (step + 3) * (moved - weights)
+    chances = 1 / (1 + np.exp(-features @ weights))
+
+    urls = [f"https://{host}{path}" for host, path in pages]
+    found = values(filter_pages(frame(PAGES, enumerate(urls)), frame(LABELS, zip(urls, blocked.tolist()))))
+    assert [row[-1] for row in found] == pytest.approx(chances, abs=1e-3) and chances[36:].min() > 0.5
+    for (_, host, path, *judged, _), chance in zip(found, chances, strict=True):
+        fitting = [r for r in STANDARD_RULES if f".{host}".endswith(f".{r.host}") and path.startswith(r.path)]
+        rule = max(fitting, key=lambda rule: len(rule.name), default=None)
+        assert judged == ([rule.name, rule.verdict] if rule else [None, "block" if chance > 0.5 else "allow"])
