@@ -21,27 +21,47 @@ from fundmill.session import build_session
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts that are null, short, repetitive, or far off the norm of their language and source."""
+    """Drop texts that are null, empty, short, repetitive, or far off the norm of their language and source.
+
+    Long texts are measured whole, and a value on a limit passes. A null language or source is a group
+    of its own. Repeated rows share their verdict, extra columns stay, and an empty table stays empty.
+    """
     return drop_low_quality(docs)
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the least id of each group of copies and near copies, and one of repeated rows."""
+    """Keep the document with the least id of each group of copies and near copies, and one of repeated rows.
+
+    Null and empty texts are nobody's copy, and long ones are compared whole. A null id loses to any other,
+    and similarity on the threshold links. Extra columns stay, and an empty table stays empty.
+    """
     return drop_near_duplicates(docs)
 
 
 def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that hold half of an item of the table ``benchmark``. Null and empty texts stay."""
+    """Drop documents that hold half of an item of the table ``benchmark``, or all of a short one.
+
+    Null and empty texts stay, and long ones are searched whole. Rows with a null or repeated id are judged
+    by their own text. Extra columns stay, and an empty table stays empty.
+    """
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def secret_scan(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Mask credentials and correct ``n_chars``. Every row stays, and those without a secret are unchanged."""
+    """Mask credentials and correct ``n_chars``. Every row stays, repeated ones too, with all its columns.
+
+    Null and empty texts, and all others in which nothing is found, are unchanged. Long texts are
+    searched whole, spans that overlap share one mask, and an empty table stays empty.
+    """
     return mask_secrets(docs)
 
 
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give the token ids of every row their place in sequences of 1,024. A null or empty text is one end token."""
+    """Give the token ids of every row their place in sequences of 1,024.
+
+    A null or empty text is one end token, and a long one is cut into full windows and a rest. Rows with
+    a null or repeated id are each packed. Extra columns are left out, and an empty table gives no pieces.
+    """
     return pack_documents(docs)
 
 
