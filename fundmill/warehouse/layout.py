@@ -29,6 +29,9 @@ _MONTHLY = {
     "ws_online_pricing": "price_date",
 }
 
+# Surrogate keys of dated rows. All rows that carry the same one have the same date.
+_DATED_KEYS = {"position_fact_key", "position_transaction_fact_key"}
+
 # Tables that several sources share. Each source has its own partition, so they can load side by side.
 _SHARED = {
     "quarantine": "source_table",
@@ -46,6 +49,10 @@ class Layout(NamedTuple):
         """Whether a row's key tells its partition, as the date of a price tells its month."""
         return bool(self.partition) and set(self.columns) <= set(keys)
 
+    def keeps_together(self, columns: Sequence[str]) -> bool:
+        """Whether rows that agree in these columns lie in one partition."""
+        return self.follows_from([*columns, *(["as_of_date"] if _DATED_KEYS.intersection(columns) else [])])
+
 
 def fixed_layout(table: str) -> Layout | None:
     """The layout of a table that is partitioned by its content, whatever its size."""

@@ -158,6 +158,10 @@ class Warehouse:
             raise ValueError(f"{folder} lies outside the warehouse {self.root}")
         return folder.removeprefix(f"{self.root}/")
 
+    def is_on_disk(self, relative_path: str) -> bool:
+        """Whether a folder can still be read. One that no table has any more may have been expired."""
+        return self._control.exists(relative_path)
+
     @contextmanager
     def change(self) -> Iterator["Change"]:
         """Collect changes and publish them together at the end, or not at all after an error.
@@ -295,6 +299,10 @@ class Change:
             rows = partitioned(edit(self.warehouse.read(table, partitions)), self.partition_of(table), gather=False)
             self._write(table, write_segment(rows, self.warehouse.new_folder(table)), replaced)
 
+    def replace_folders(self, table: str, folders: Collection[str], rows: DataFrame | Segment) -> Segment:
+        """Put rows in the place of some of a table's folders."""
+        return self._write(table, rows, list(folders))
+
     def tidy(self, table: str, partitions: Collection[str]) -> None:
         """Give more buckets to a table that has outgrown its own, or merge small folders in crowded partitions.
 
