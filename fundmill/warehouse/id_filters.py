@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from fundmill.files.segment import Segment, scan
 from fundmill.functions.sql import literal, one_of
 from fundmill.operators.sets import union_all
+from fundmill.warehouse.layout import folders_to_merge
 from fundmill.warehouse.store import Change, Folder, Warehouse
 
 # Fewer rows than this are scanned in less time than their filter takes to build.
@@ -92,11 +93,16 @@ def build_filter(rows: DataFrame, id_column: str, partition: str, blocks: int) -
 
 
 def index_ids(warehouse: Warehouse, table: str) -> None:
-    """Build and publish a filter for the live and archived folders that have none, if the table is found by ids."""
+    """Build and publish a filter for the live and archived folders that have none, if the table is found by ids.
+
+    Once there are many filters, it also takes the place of the smaller ones, so a lookup always probes few.
+    """
     if not is_found_by_id(table) or not warehouse.has(table):
         return
     folders = warehouse.contents_with_archive(table)
     filters = _filters(warehouse, table, folders)
+    outgrown = folders_to_merge({stored["path"]: stored["blocks"] for stored in filters})
+    filters = [stored for stored in filters if stored["path"] not in outgrown]
     new = _uncovered(warehouse, filters, folders)
     if (ids := sum(folder.rows for folder in new.values())) < MIN_FILTERED_ROWS:
         return

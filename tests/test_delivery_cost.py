@@ -144,6 +144,19 @@ def test_id_filters_find_every_stored_id_and_hardly_any_other(spark, warehouse,
     assert months(trades(30_001, 30_002)) == ["2025-01"]
 
 
+def test_many_deliveries_leave_few_id_filters_that_still_find_every_id(spark, warehouse, monkeypatch):
+    def trades(*ids):
+        return spark.range(*ids, 1, 1).selectExpr(f"concat('T', id) AS {TRADE_ID}", "make_date(2000 + id, 1, 1) AS as_of_date")
+
+    monkeypatch.setattr(id_filters, "MIN_FILTERED_ROWS", 1)
+    for day in range(12):
+        with warehouse.change() as change:
+            change.append(TRADES, trades(day, day + 1))
+        index_ids(warehouse, TRADES)
+    assert len(warehouse.mark(id_filters._mark(TRADES))) <= MAX_FOLDERS_PER_PARTITION
+    assert len(searched_folders(warehouse, TRADES, materialize(trades(3, 20), "probe"), [TRADE_ID])) == 9
+
+
 @pytest.mark.parametrize("broadcast_limit", [0, merge.MAX_BROADCAST_KEYS])
 def test_a_new_transaction_opens_no_stored_month_and_a_correction_only_its_own(
     spark, raw, warehouse, monkeypatch, broadcast_limit
