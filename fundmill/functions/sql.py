@@ -40,6 +40,11 @@ def one_of(column: str, values: Iterable[Scalar]) -> str:
     return f"{column} IN ({listed})" if listed else "false"
 
 
+def text_array(values: Iterable[str]) -> str:
+    """An array of texts, which may be empty."""
+    return f"CAST(array({', '.join(map(literal, values))}) AS ARRAY<STRING>)"
+
+
 def mapped(column: str, values: Mapping[Scalar, Scalar]) -> str:
     """The column looked up in a small fixed mapping; null where the mapping has no entry."""
     branches = " ".join(f"WHEN {literal(key)} THEN {literal(value)}" for key, value in values.items())

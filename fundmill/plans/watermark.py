@@ -25,6 +25,7 @@ def load_new_rows(load: Load, tables: Iterable[SilverTable]) -> dict[Table, Load
 
     A table without such rows is left alone. Rows that arrive while the load runs lie above the new
     mark and wait for the next one. If the load fails, the marks stay and the rows are read again.
+    Where older records have since been released or repaired, the load reaches back to the earliest of them.
     """
     tables = list(tables)
     warehouse = load.warehouse
@@ -33,12 +34,17 @@ def load_new_rows(load: Load, tables: Iterable[SilverTable]) -> dict[Table, Load
         return load.raw.read(source).selectExpr("unix_micros(max(_ingested_at))").first()[0]
 
     sources = list(dict.fromkeys(table.source for table in tables))
+    backdated = {source: load.raw.backdated(source) for source in sources}
     highs = dict(zip(sources, in_parallel(warehouse.spark, last_ingest, sources), strict=True))
 
     due: dict[Table, str] = {}
     marks = {}
     for table in tables:
         low, high = warehouse.mark(high_water_mark(table)), highs[table.source]
+        heeded = f"{table.name}.backdated_read"
+        if missed := backdated[table.source][warehouse.mark(heeded, 0) :]:
+            low = None if low is None else min(low, min(missed) - 1)
+            marks[heeded] = len(backdated[table.source])
         if high is not None and (low is None or high > low):
             above = "true" if low is None else f"_ingested_at > timestamp_micros({low})"
             due[table] = f"{above} AND _ingested_at <= timestamp_micros({high})"

@@ -7,20 +7,24 @@ the keys of every line are profiled first, and each batch is judged by its data
   listed in ``audit.held_batches``. They are released once later files or an amended contract clear it.
 * A field that the table lacks is kept as a VARIANT in ``audit.unknown_fields``, under its record's id.
 * ``audit.schema_drift`` has every batch's verdict, with its missing and unknown fields.
+* A field that ``meta.field_aliases`` names stands for its column (:mod:`fundmill.sources.renames`).
 """
 
+from collections.abc import Iterable, Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundmill.commands import command
 from fundmill.files.scratch import materialize
-from fundmill.files.segment import Segment, write_routed
-from fundmill.functions.sql import literal
+from fundmill.files.segment import Segment, write_routed, write_segment
+from fundmill.functions.sql import literal, mapped, one_of, text_array
 from fundmill.monitoring.contracts import BATCH, judge_batches
 from fundmill.operators.joins import skew_join
 from fundmill.operators.sets import union_all
+from fundmill.registry.definitions import FIELD_ALIASES
 from fundmill.sources.landing import LANDING_JOB, line_schema, once_each, set_lines_aside
-from fundmill.sources.raw import land_records, read_input
+from fundmill.sources.raw import arrival_folder, land_records, note_backdated, read_input
 from fundmill.sources.schemas import RawTable, raw_table_named, text_columns
 from fundmill.warehouse.follow import MICRO_BATCH_BYTES, follow
 from fundmill.warehouse.id_filters import index_ids
@@ -43,12 +47,50 @@ _COLUMNS = {
 }
 _BLOCKED = "verdict = 'BLOCK'"
 
+# Names of delivered fields, each with the column that it stands for.
+Aliases = Mapping[str, str]
+
 
 def held_from(table: RawTable) -> str:
     """The table of the records that are kept out of a bronze table."""
     return f"held.{table.bronze_name}"
 
 
+def active_aliases(warehouse: Warehouse, table: RawTable) -> Aliases:
+    """The registered aliases of a table's columns. They are written by hand, and become part of the plans."""
+    if not warehouse.size(FIELD_ALIASES.name):
+        return {}
+    usable = f"is_active AND raw_table = {literal(table.name)} AND {one_of('column_name', table.payload)}"
+    return dict(sorted(warehouse.read(FIELD_ALIASES.name).where(usable).select("field_name", "column_name").collect()))
+
+
+def unknown_among(fields: str, table: RawTable, aliases: Iterable[str] = ()) -> str:
+    """Those names in an array that are neither columns of the table nor aliases."""
+    return f"array_except({fields}, {text_array([*table.delivered_columns, *aliases])})"
+
+
+def kept_texts(warehouse: Warehouse, table: RawTable) -> DataFrame:
+    """Per ``_record_id`` and unknown ``field_name``, the ``value`` as text, unless it is null."""
+    kept = warehouse.read(UNKNOWN_FIELDS, [table.name])
+    return kept.selectExpr("_record_id", "field_name", "string(value) AS value").dropna()
+
+
+def restored(warehouse: Warehouse, table: RawTable, records: DataFrame, aliases: Aliases) -> DataFrame:
+    """Stored records whose null columns have the values that were kept of their aliases."""
+    if not aliases:
+        return records
+    kept = kept_texts(warehouse, table).where(one_of("field_name", aliases))
+    entries = (f"{name}, max(if(field_name = {name}, value, NULL))" for name in map(literal, aliases))
+    by_record = kept.groupBy("_record_id").agg(F.expr(f"map({', '.join(entries)}) AS unknown"))
+    return _with_aliased_values(records.join(by_record, "_record_id", "left"), aliases).select(records.columns)
+
+
+def _with_aliased_values(records: DataFrame, aliases: Aliases) -> DataFrame:
+    for name, column in aliases.items():
+        records = records.withColumn(column, F.expr(f"coalesce({column}, string(unknown[{literal(name)}]))"))
+    return records
+
+
 def land_under_contract(
     warehouse: Warehouse,
     table: RawTable,
@@ -78,7 +120,10 @@ def land_under_contract(
             unknown = named.selectExpr(*BATCH, "_record_id", "explode(unknown) AS (field_name, value)")
             change.append(UNKNOWN_FIELDS, unknown)
             profile = change.append(DELIVERY_FIELDS, _profile(named, delivery_notes)).read()
-            _land_or_hold(change, run, table, new.select(*table.columns), profile, contracts)
+            aliases = active_aliases(warehouse, table)
+            blocked = _judge(change, table, contracts, aliases, profile, profile)
+            _land_or_hold(change, run, table, _with_aliased_values(new, aliases).select(*table.columns), blocked)
+            _release(change, run, table, aliases, blocked)
         index_ids(warehouse, table.bronze_name)
 
     options = {"recursiveFileLookup": True, "maxBytesPerTrigger": micro_batch_bytes, "maxFileAge": "36500d"}
@@ -87,6 +132,16 @@ def land_under_contract(
     follow(lines, warehouse, f"{table.bronze_name}.contracted-json", store)
 
 
+def judge_again(warehouse: Warehouse, table: RawTable, contracts: DataFrame, batches: DataFrame | None = None) -> None:
+    """Judge the held batches and any other ``batches`` by today's contracts and aliases, and release what passes."""
+    _create_tables(warehouse, table)
+    aliases, no_profile = active_aliases(warehouse, table), warehouse.read(DELIVERY_FIELDS, ())
+    with RunLog(warehouse).change(LANDING_JOB, table.bronze_name, "RELEASE") as (change, run):
+        blocked = _judge(change, table, contracts, aliases, no_profile if batches is None else batches, no_profile)
+        _release(change, run, table, aliases, blocked)
+    index_ids(warehouse, table.bronze_name)
+
+
 def drift_report(warehouse: Warehouse, table: RawTable) -> DataFrame:
     """Every batch's verdict, with the stored rows that were landed and held and the unknown values that were kept."""
     unknown = warehouse.read(UNKNOWN_FIELDS, [table.name]).where("value IS NOT NULL AND NOT is_variant_null(value)")
@@ -119,11 +174,7 @@ def release_held_batches(
 ) -> DataFrame:
     """Judge the held batches again by today's contracts, land those that pass, and report each batch's drift."""
     warehouse, table = Warehouse(spark, warehouse_dir), raw_table_named(raw_table)
-    contracts = read_input(spark, contracts_dir or warehouse_dir, "data_contracts")
-    _create_tables(warehouse, table)
-    with RunLog(warehouse).change(LANDING_JOB, table.bronze_name, "RELEASE") as (change, run):
-        nothing_new = (warehouse.read(name, ()) for name in (table.bronze_name, DELIVERY_FIELDS))
-        _land_or_hold(change, run, table, *nothing_new, contracts)
+    judge_again(warehouse, table, read_input(spark, contracts_dir or warehouse_dir, "data_contracts"))
     return drift_report(warehouse, table)
 
 
@@ -132,10 +183,6 @@ def _create_tables(warehouse: Warehouse, table: RawTable) -> None:
         warehouse.create_if_missing(name, columns)
 
 
-def _unknown(fields: str, table: RawTable) -> str:
-    return f"array_except({fields}, array({', '.join(map(literal, table.delivered_columns))}))"
-
-
 def _parsed(lines: DataFrame, table: RawTable, run: Run) -> DataFrame:
     """Lines as records with the names of all their ``fields`` and the ``unknown`` values, or else as malformed."""
     record = f"from_json(line, {literal(line_schema(table))}, map('columnNameOfCorruptRecord', '_corrupt_record'))"
@@ -145,7 +192,7 @@ def _parsed(lines: DataFrame, table: RawTable, run: Run) -> DataFrame:
     malformed = f"{unreadable} OR record._record_id IS NULL OR record._batch_id IS NULL"
     return (
         lines.selectExpr("*", f"{record} AS record", "sort_array(json_object_keys(line)) AS fields")
-        .selectExpr("*", f"{_unknown('fields', table)} AS strangers")
+        .selectExpr("*", f"{unknown_among('fields', table)} AS strangers")
         .selectExpr("*", f"{unknown} AS unknown")
         .selectExpr(
             *(f"record.{column}" for column in table.delivered_columns),
@@ -174,30 +221,41 @@ def _profile(records: DataFrame, delivery_notes: DataFrame | None) -> DataFrame:
     return noted.withColumn("began", F.coalesce("sent_at", "began")).drop("sent_at")
 
 
-def _land_or_hold(
-    change: Change, run: Run, table: RawTable, records: DataFrame, profile: DataFrame, contracts: DataFrame
-) -> None:
-    """Judge the batches of a new profile and the held ones, and put their new and held records where they belong."""
-    warehouse, held, own = change.warehouse, held_from(table), [table.name]
-    in_question = profile.select("_batch_id").union(warehouse.read(HELD_BATCHES, own).select("_batch_id"))
-    so_far = warehouse.read(DELIVERY_FIELDS, own).join(in_question, "_batch_id", "left_semi").unionByName(profile)
-    verdicts = judge_batches(so_far, contracts).selectExpr(
+def _judge(
+    change: Change, table: RawTable, contracts: DataFrame, aliases: Aliases, batches: DataFrame, new_profile: DataFrame
+) -> DataFrame:
+    """Store the verdicts on some batches and on the held ones, by all their lines so far. Returns the blocked."""
+    warehouse, own = change.warehouse, [table.name]
+    in_question = batches.select("_batch_id").union(warehouse.read(HELD_BATCHES, own).select("_batch_id"))
+    so_far = warehouse.read(DELIVERY_FIELDS, own).join(in_question, "_batch_id", "left_semi").unionByName(new_profile)
+    with_meant = f"concat(fields, array_compact(transform(fields, name -> string({mapped('name', aliases)}))))"
+    verdicts = judge_batches(so_far.withColumn("fields", F.expr(with_meant)), contracts).selectExpr(
         *(*BATCH, "contract_id"),
         "array_join(sort_array(coalesce(missing, array())), ',') AS missing_fields",
-        f"array_join(sort_array({_unknown('fields', table)}), ',') AS unknown_fields",
+        f"array_join(sort_array({unknown_among('fields', table, aliases)}), ',') AS unknown_fields",
         "verdict",
     )
     verdicts = overwrite_keys(change, SCHEMA_DRIFT, verdicts, BATCH)
     overwrite_keys(change, HELD_BATCHES, verdicts, BATCH, keep_when=_BLOCKED)
-    blocked = verdicts.read().where(_BLOCKED)
+    return verdicts.read().where(_BLOCKED)
+
 
+def _land_or_hold(change: Change, run: Run, table: RawTable, records: DataFrame, blocked: DataFrame) -> None:
     run.rows_inserted = land_records(change, table, skew_join(records, blocked, "_batch_id", "left_anti"))
-    newly_held = change.append(held, skew_join(records, blocked, "_batch_id", "left_semi")).row_count
-    released = 0
-    if warehouse.size(held):
-        # Released records arrive now, or they would lie below the high-water marks of the loads.
-        cleared = skew_join(warehouse.read(held), blocked, "_batch_id", "left_anti")
-        if released := land_records(change, table, cleared.withColumn("_ingested_at", F.expr(literal(run.start_time)))):
-            change.rewrite(held, [""], lambda rows: skew_join(rows, blocked, "_batch_id", "left_semi"))
-    run.rows_inserted += released
-    run.note = f"{newly_held} rows held, {released} released"
+    held = change.append(held_from(table), skew_join(records, blocked, "_batch_id", "left_semi"))
+    run.note = f"{held.row_count} rows held"
+
+
+def _release(change: Change, run: Run, table: RawTable, aliases: Aliases, blocked: DataFrame) -> None:
+    """Land the held records of other batches. They keep their ingest time, so they overwrite no later delivery."""
+    warehouse, held = change.warehouse, held_from(table)
+    if not warehouse.size(held):
+        return
+    cleared = restored(warehouse, table, skew_join(warehouse.read(held), blocked, "_batch_id", "left_anti"), aliases)
+    released = write_segment(cleared, arrival_folder(warehouse, table), earliest="unix_micros(min(_ingested_at))")
+    if released.row_count:
+        change.append(table.bronze_name, released)
+        change.rewrite(held, [""], lambda rows: skew_join(rows, blocked, "_batch_id", "left_semi"))
+        note_backdated(change, table, released.metrics["earliest"])
+        run.rows_inserted += released.row_count
+        run.note = "; ".join(filter(None, [run.note, f"{released.row_count} rows released"]))

@@ -63,6 +63,15 @@ def land_new_records(change: Change, table: RawTable, records: Segment) -> int:
     return land_records(change, table, as_frame(new))
 
 
+def _backdated_mark(table: RawTable) -> str:
+    return f"{table.bronze_name}.backdated"
+
+
+def note_backdated(change: Change, table: RawTable, earliest: int) -> None:
+    """Tell incremental loads that the change adds or mends records ingested as long ago as ``earliest`` microseconds."""
+    change.marks[_backdated_mark(table)] = [*change.warehouse.mark(_backdated_mark(table), []), earliest]
+
+
 @dataclass(frozen=True)
 class RawSource:
     """The raw tables in a folder, limited to the rows that meet ``condition``.
@@ -91,6 +100,10 @@ class RawSource:
             rows = self.spark.read.schema(ddl(table.columns)).parquet(f"{self.folder}/{table.name}.parquet")
         return rows if self.condition == ALL_ROWS else rows.where(self.condition)
 
+    def backdated(self, table: RawTable) -> list[int]:
+        """The times given to :func:`note_backdated` so far, in order."""
+        return self._landed.mark(_backdated_mark(table), [])
+
     def read_as_stored(self, table: RawTable) -> DataFrame:
         """A raw table with the columns that its files really have, for checks of the schema."""
         if self._landed.has(table.bronze_name):

@@ -6,6 +6,11 @@ from datetime import date
 import pytest
 
 from fundmill.plans.conform_jobs import conform_asset
+from fundmill.plans.load import Load
+from fundmill.plans.silver import ASSET
+from fundmill.plans.watermark import load_new_rows
+from fundmill.registry.changes import Decision, upsert_registry
+from fundmill.registry.definitions import FIELD_ALIASES
 from fundmill.sources.drift import (
     HELD_BATCHES,
     UNKNOWN_FIELDS,
@@ -17,7 +22,9 @@ from fundmill.sources.drift import (
 )
 from fundmill.sources.landing import REJECTED_DELIVERIES
 from fundmill.sources.raw import read_input
+from fundmill.sources.renames import field_rename_suggestions, repair_renamed_fields
 from fundmill.sources.schemas import ASSETS
+from fundmill.warehouse.quarantine import QUARANTINE
 from tests.comparing import values
 from tests.deliveries import moment
 
@@ -103,3 +110,50 @@ def test_a_lenient_contract_warns_and_a_day_without_one_lands_everything(spark,
         (None, "", "NO_CONTRACT", 1),
         (7, "asset_type", "WARN", 1),
     ]
+
+
+def test_renames_are_told_by_values_and_shapes_where_names_say_nothing(spark, raw, warehouse, land):
+    agree(raw, "asset_id")
+    usual = [("LAND", "US", "2020-01-01"), ("LAND", "DE", "2021-02-03"), ("PIER", "US", "junk"), ("MINE", "US", None)]
+    renamed = [("LAND", "US", "2024-05-06"), ("PIER", "FR", "2021-02-03")]
+    land(
+        "both.json",
+        *(line(n, "old", asset_type=a, location_country=b, acquisition_date=c) for n, (a, b, c) in enumerate(usual)),
+        *(line(n, "new", f1=a, f2=b, f3=c, audit={"rev": 2}) for n, (a, b, c) in enumerate(renamed, start=4)),
+    )
+    suggested = field_rename_suggestions(spark, warehouse.root, ASSETS.name).where("is_suggested")
+    assert values(suggested, "field_name", "column_name", "batches", "value_overlap", "shape_overlap") == [
+        ("f1", "asset_type", 1, 0.75, 1),
+        ("f2", "location_country", 1, 0.5, 1),
+    ]
+
+
+def test_an_alias_repairs_landed_and_held_batches_and_overwrites_no_later_delivery(spark, raw, warehouse, land, frame):
+    def repair():
+        return values(repair_renamed_fields(spark, warehouse.root, ASSETS.name, raw.path).drop("raw_table"))
+
+    def loaded():
+        load_new_rows(load, [ASSET])
+        return values(load.warehouse.read(ASSET.name), ASSET.key, "asset_type")
+
+    load = Load.between(spark, warehouse.root)
+    agree(raw, "asset_type", policy="WARN")
+    land("1.json", line(1, "warned", kind="PIER"))
+    agree(raw, "asset_type")
+    land("2.json", line(2, "held", kind="STALE"), line(3, "held", kind=7), line(4, "held", kind=None))
+    land("3.json", line(5, "later", asset_id="SAM-A-2", asset_type="LAND"))
+    assert loaded() == [("A-2", "LAND")] and repair() == []
+
+    alias = frame("raw_table STRING, field_name STRING, column_name STRING", [(ASSETS.name, "kind", "asset_type")])
+    upsert_registry(warehouse, FIELD_ALIASES, alias, Decision())
+    untouched = warehouse.folders(ASSETS.bronze_name)[-1]
+    assert repair() == [("held", "BLOCK", "OK", 3, 0, 2, 6), ("warned", "WARN", "OK", 1, 0, 1, 4)]
+    assert untouched in (folders := warehouse.folders(ASSETS.bronze_name))
+    assert loaded() == [("A-1", "PIER"), ("A-2", "LAND"), ("A-3", "7")]
+    entries = load.warehouse.read(QUARANTINE)
+    assert values(entries, "_bronze_record_id", "resolution_status") == [("r1", "REPROCESSED"), ("r4", "PENDING")]
+
+    assert [row[1] for row in repair()] == ["OK", "OK"] and warehouse.folders(ASSETS.bronze_name) == folders
+    assert load_new_rows(load, [ASSET]) == {}
+    assert land("4.json", line(6, "next", kind="MINE"))["next"] == ("", "", "OK", 1, 0, 1, 4)
+    assert loaded()[-1] == ("A-6", "MINE")
