@@ -53,7 +53,7 @@ def merge_gold_table(change: Change, run: Run, table: GoldTable) -> DataFrame:
         run.rows_read = offered.row_count
         remove_keys(change, waiting_table, offered, table.keys)
 
-    ready, waiting = _resolve(change, run, table, offered)
+    ready, waiting = resolve_parents(change, run, table, offered)
     if parents:
         change.append(waiting_table, waiting.only(columns))
     if first_load:
@@ -86,11 +86,17 @@ def _with_released(change: Change, table: GoldTable, changed: DataFrame) -> Segm
             released = near_keys(warehouse.read(waiting), members, parent.keys)
             offers.append(released.selectExpr("*", "true AS _waited"))
     latest = first_per_key(union_all(offers), table.keys, "_waited") if len(offers) > 1 else offers[0]
-    references = {parent.name: parent.source.key for parent in table.parents}
-    return write_referring(warehouse, latest.drop("_waited"), references)
+    return write_referring(warehouse, latest.drop("_waited"), parent_references(table))
 
 
-def _resolve(change: Change, run: Run, table: GoldTable, offered: DataFrame | Segment) -> tuple[Segment, Segment]:
+def parent_references(table: GoldTable) -> dict[str, str]:
+    """The dimensions that a table's rows name, each with the column that names it."""
+    return {parent.name: parent.source.key for parent in table.parents}
+
+
+def resolve_parents(
+    change: Change, run: Run, table: GoldTable, offered: DataFrame | Segment
+) -> tuple[Segment, Segment]:
     """Write the rows as gold rows in one pass: those whose parents all have surrogate keys, and the others."""
     warehouse = change.warehouse
     rows = as_frame(offered if table.update_when else missing_rows(warehouse, table.name, offered, table.keys))

@@ -125,7 +125,7 @@ def ownership_bridge_merge(
 def with_missed_corrections(warehouse: Warehouse) -> DataFrame:
     """The stored facts with ``missed_correction``: silver now has another date, status or dollar amount.
 
-    Facts are never updated, so this is where they have fallen behind. A correction that names a
+    No load updates a fact, so this is where they have fallen behind. A correction that names a
     security outside the dimension could not have been loaded, and does not count.
     """
     values = "struct(as_of_date, transaction_status, transaction_amount_usd)"

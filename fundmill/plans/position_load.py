@@ -4,8 +4,9 @@ Positions sum live and archived facts. An archived position stays archived, with
 until its amounts change.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from contextlib import ExitStack
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -57,6 +58,27 @@ def update_positions(log: RunLog) -> Run:
     return _load(log, "MERGE", _merge_positions) if log.warehouse.has(_POSITIONS) else rebuild_positions(log)
 
 
+def retract_from_positions(log: RunLog, retracted: DataFrame) -> Run:
+    """Like :func:`update_positions`, after facts were overwritten. ``retracted`` has them as they were.
+
+    A position that has lost all its facts is removed with its allocation. Use the log of a draft, so
+    that this is published together with the new sums.
+    """
+    warehouse, grain = log.warehouse, list(gold.POSITION_GRAIN)
+    with log.change(JOB_CODES[gold.POSITION], _POSITIONS, "RETRACT") as (change, run):
+        left = materialize(retracted.select(grain), "left-positions", months=_MONTHS)
+        positions, facts = (
+            near_keys(warehouse.read_with_archive(table, left.metrics["months"]), left, grain)
+            for table in (_POSITIONS, _FACTS)
+        )
+        emptied = positions.join(facts.select(grain).distinct(), grain, "left_anti").select(_KEY, "as_of_date")
+        emptied = materialize(emptied, "emptied-positions", months=_MONTHS)
+        for table in (_POSITIONS, _BRIDGE):
+            remove_keys(change, table, emptied, [_KEY], within=emptied.metrics["months"])
+        run.rows_read, run.rows_deleted = left.row_count, emptied.row_count
+    return _load(log, "MERGE", partial(_merge_positions, also_touched=[left.read()]))
+
+
 def _load(log: RunLog, operation: str, write_positions: Callable[[Change, Run], Allocate]) -> Run:
     # The bridge's run starts only once the positions are written, and both runs end after publication.
     with ExitStack() as runs, log.warehouse.change() as change:
@@ -114,9 +136,9 @@ def _replace_positions(change: Change, run: Run) -> Allocate:
     return allocate
 
 
-def _merge_positions(change: Change, run: Run) -> Allocate:
+def _merge_positions(change: Change, run: Run, also_touched: Sequence[DataFrame] = ()) -> Allocate:
     warehouse, run.rows_read = change.warehouse, 0
-    merged = _sum_again(change, run) if has_unread(warehouse, _POSITIONS, _FACTS) else None
+    merged = _sum_again(change, run, also_touched) if has_unread(warehouse, _POSITIONS, _FACTS) else None
 
     def allocate(bridge_run: Run) -> list[Segment]:
         bridge_run.rows_read = 0
@@ -148,10 +170,11 @@ def _merge_positions(change: Change, run: Run) -> Allocate:
     return allocate
 
 
-def _sum_again(change: Change, run: Run) -> Merged:
-    """Upsert the positions that have new facts, from all their facts."""
+def _sum_again(change: Change, run: Run, also_touched: Sequence[DataFrame]) -> Merged:
+    """Upsert the positions that have new facts or were touched otherwise, from all their facts."""
     warehouse, grain = change.warehouse, gold.POSITION_GRAIN
-    touched = materialize(take_unread(change, _POSITIONS, _FACTS).selectExpr(*grain), "touched", months=_MONTHS)
+    joined = take_unread(change, _POSITIONS, _FACTS).selectExpr(*grain)
+    touched = materialize(union_all([joined, *also_touched]), "touched", months=_MONTHS)
     months = set(touched.metrics["months"])
     facts = near_keys(warehouse.read_with_archive(_FACTS, months), touched, grain)
     merged = upsert(
