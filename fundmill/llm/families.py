@@ -1,26 +1,37 @@
-"""Settling a large family of near copies without comparing its pairs.
+"""Joining a large family of near copies by way of its centre.
 
-A page template or a licence can have millions of variants that all link to each other. The *core* of
-such a family is found in linear time, by comparing each set with one centre, and the join then leaves
-out the pairs within a core. Both kinds of core rest on proof, so they change the work but no result.
+A page template or a licence can have millions of variants. Their *centre* is the elements that most of
+them hold. Two sets that hold a and b of a centre of weight c overlap in a + b - c, and beyond that in
+what their *differences* from the centre have in common. So the answers of every set derive from those of
+the centre, through only the few elements in which they differ.
 
-Sets have a ``set_id``, their size ``n_shingles``, their weighted shared ``elements`` and a ``family``.
+A set's *shortfall* is what its half of a + b - c lacks of its half of a link. Sets without one all link to
+each other. They are the family's *core*, whose pairs are never formed. All of this changes the work but no result.
+
+Sets have a ``set_id``, their size ``n_shingles``, their weighted shared ``elements`` and their prefix's ``anchors``.
 """
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fundmill.files.scratch import materialize
+from fundmill.llm.arrays import let, total
+from fundmill.llm.inverted_lists import InvertedLists
 from fundmill.operators.joins import skew_join
 
-# The anchor under which a set has most of its weight, if there is one, by a Boyer-Moore majority vote.
-FAMILY = """aggregate(elements, struct(0L AS anchor, 0L AS lead), (best, next) -> struct(
-    if(next.weight > best.lead, next.anchor, best.anchor) AS anchor,
-    abs(best.lead + if(next.anchor = best.anchor, next.weight, -next.weight)) AS lead
-)).anchor"""
-
-# Negative, and so never the id of a set.
-_CORE = "~family AS core"
+# Of its prefix's anchors, that under which a set has most weight, if there is one, by a Boyer-Moore majority vote.
+FAMILY = """aggregate(
+    filter(elements, element -> array_contains(anchors, element.anchor)),
+    struct(0L AS anchor, 0L AS lead),
+    (best, next) -> struct(
+        if(next.weight > best.lead, next.anchor, best.anchor) AS anchor,
+        abs(best.lead + if(next.anchor = best.anchor, next.weight, -next.weight)) AS lead
+    )
+).anchor"""
 
 
 def large_families(sets: DataFrame, least_members: int) -> DataFrame | None:
@@ -30,53 +41,57 @@ def large_families(sets: DataFrame, least_members: int) -> DataFrame | None:
     return skew_join(sets, large.join_side(row_bytes=32), "family") if large.row_count else None
 
 
-def mutual_cores(members: DataFrame, percent: int) -> DataFrame:
-    """``set_id`` and ``core`` of the sets that reach ``percent`` similarity with every other set of their core.
+def around_centres(members: DataFrame, percent: int, count_links: bool) -> DataFrame:
+    """Each set's ``differences`` from the centre of its family, its ``shortfall``, and its ``core`` if it is in one.
 
-    Two sets that hold a and b of a centre of weight c overlap in at least a + b - c. A set belongs to
-    the core if it meets its half of what that bound needs for a link.
+    Without ``count_links``, a core need only be connected, and takes in all sets that link to its most typical one.
     """
-    centres = _consensus(members)
-    weights = centres.groupBy("family").agg(F.expr("sum(weight) AS centre"))
-    return (
-        skew_join(_overlaps(members, centres), weights, "family")
-        .where(f"{100 + percent} * (2 * overlap - centre) >= {2 * percent} * n_shingles")
-        .selectExpr("set_id", _CORE)
-    )
-
-
-def connected_cores(members: DataFrame, percent: int) -> DataFrame:
-    """``set_id`` and ``core`` of the sets that link to the most typical set of their family.
-
-    These cores are wider than :func:`mutual_cores`. They tell which sets share a group, but not their links.
-    """
-    typical = (
-        _overlaps(members, _consensus(members))
+    centres = (
+        members.selectExpr("family", "members", "inline(elements)")
+        .groupBy("family", "members", "signature", "weight")
+        .count()
+        .where("2 * count > members")
+        # A centre has fewer than twice the elements of an average member.
         .groupBy("family")
-        .agg(F.expr("max(struct(2 * overlap - n_shingles, set_id)).set_id AS set_id"))
+        .agg(F.expr("collect_list(struct(signature, weight)) AS centre"))
     )
-    pivots = members.join(typical.select("set_id"), "set_id").selectExpr("family", "n_shingles AS centre", "elements")
-    pivots = materialize(pivots, "pivots").read()
-    overlaps = _overlaps(members, pivots.selectExpr("family", "inline(elements)"))
-    return (
-        skew_join(overlaps, pivots.select("family", "centre"), "family")
-        .where(f"{100 + percent} * overlap >= {percent} * (n_shingles + centre)")
-        .selectExpr("set_id", _CORE)
-    )
-
-
-def _consensus(members: DataFrame) -> DataFrame:
-    """Per family, the elements that most of its sets hold."""
-    held = members.selectExpr("family", "members", "inline(elements)")
-    votes = held.groupBy("family", "members", "signature", "weight").count()
-    return materialize(votes.where("2 * count > members").select("family", "signature", "weight"), "centres").read()
-
-
-def _overlaps(members: DataFrame, centres: DataFrame) -> DataFrame:
-    """The ``overlap`` of each set with the centre of its family, if it has any."""
-    held = members.selectExpr("family", "set_id", "n_shingles", "inline(elements)")
-    return (
-        skew_join(held, centres.select("family", "signature"), ["family", "signature"])
-        .groupBy("family", "set_id", "n_shingles")
-        .agg(F.expr("sum(weight) AS overlap"))
+    own = "transform(elements, element -> struct(element.signature AS signature, element.weight AS weight))"
+    closeness = f"{total('elements.weight')} - {total('differences.weight')}"
+    shortfall = f"{2 * percent} * n_shingles - {100 + percent} * ({closeness}) AS shortfall"
+    placed = (
+        skew_join(members, centres, "family", "left")
+        .selectExpr("*", f"{_unmatched(own, 'coalesce(centre, array())')} AS differences")
+        .selectExpr("set_id", "family", "copies", "differences", shortfall)
     )
+    placed, in_core = materialize(placed, "differences").read(), "shortfall <= 0"
+    columns = placed.columns
+    if not count_links:
+        typical = placed.groupBy("family").agg(F.expr("min(struct(shortfall, set_id, differences)) AS typical"))
+        together, apart = "concat(differences, typical.differences)", _unmatched("differences", "typical.differences")
+        twice_common = f"{total(f'{together}.weight')} - {total(f'{apart}.weight')}"
+        placed = skew_join(placed, materialize(typical, "typical").read(), "family")
+        in_core = f"{100 + percent} * ({twice_common}) >= shortfall + typical.shortfall"
+    # Negative, and so never the id of a set.
+    return placed.selectExpr(*columns, f"CASE WHEN {in_core} THEN ~family END AS core")
+
+
+def derived_links(cell: pa.Table, percent: int) -> Iterator[tuple[int, np.ndarray]]:
+    """Each set of a cell's ``low`` part, with the later sets of its ``high`` part that it links to.
+
+    The cell holds sets of one family, ordered by ``part``.
+    """
+    differences = cell["differences"].combine_chunks()
+    signatures, weights = (column.to_numpy() for column in differences.flatten().flatten())
+    lists = InvertedLists(len(cell), differences.value_parent_indices().to_numpy(), signatures, weights)
+    shortfalls, parts = cell["shortfall"].to_numpy(), cell["part"].to_numpy()
+    high_start = parts.searchsorted(cell["high"][0].as_py())
+    for probe in range(parts.searchsorted(cell["low"][0].as_py(), "right")):
+        first = max(probe + 1, high_start)
+        made_up = 2 * (100 + percent) * lists.overlaps(probe, first)
+        yield probe, first + (made_up >= shortfalls[probe] + shortfalls[first:]).nonzero()[0]
+
+
+def _unmatched(left: str, right: str) -> str:
+    """The elements that only one of two arrays has."""
+    alone = "NOT element <=> get(merged, at - 1) AND NOT element <=> get(merged, at + 1)"
+    return let({"merged": f"sort_array(concat({left}, {right}))"}, f"filter(merged, (element, at) -> {alone})")

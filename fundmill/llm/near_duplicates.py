@@ -5,8 +5,8 @@
    out most of a corpus, for a shuffle smaller than its text.
 3. The shingles of the other sets are counted and ordered, rarest first. Those held by exactly the
    same sets merge into one weighted element, so even long near copies become short.
-4. In a large family of near copies, the links among the sets close to its centre follow from their
-   overlaps with that centre (:mod:`fundmill.llm.families`), so those pairs are never formed.
+4. Within a large family of near copies, all overlaps derive from those with its centre
+   (:mod:`fundmill.llm.families`), and the pairs of the sets close to that centre are never formed.
 5. Each set goes to the tasks that own the inverted lists of its prefix, where
    :mod:`fundmill.llm.set_join` finds all other links. Lists too large for a task are cut into parts.
 6. Tasks return link counts and a spanning forest, never pairs. Spark joins the forests.
@@ -14,7 +14,7 @@
 No step estimates: short of a collision of 64-bit hashes, every link is found and counted once.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -27,11 +27,12 @@ from fundmill.files.scratch import materialize
 from fundmill.files.segment import Segment, scan
 from fundmill.llm.batches import map_rows
 from fundmill.llm.corpus import read_table, without
-from fundmill.llm.families import FAMILY, connected_cores, large_families, mutual_cores
+from fundmill.llm.families import FAMILY, around_centres, derived_links, large_families
 from fundmill.llm.set_join import Sets, SkippingJoin
 from fundmill.llm.words import mixed, run_starts, shingle_set
 from fundmill.operators.graph import connected_components
 from fundmill.operators.joins import skew_join
+from fundmill.operators.sets import union_all
 from fundmill.session import shuffle_partitions
 
 _POSTINGS_AT_ONCE = 1 << 20
@@ -41,13 +42,16 @@ _LEAST_PART_SETS = 100
 # In the graph of links, all sets of a core are one node.
 _NODE = "coalesce(core, set_id) AS node"
 
+# The places of sets in a cell, each with those of sets that it links to. Every link comes once.
+Links = Iterator[tuple[int, np.ndarray]]
+
 
 @dataclass(frozen=True)
 class Similarity:
     """Two texts link if their sets of ``shingle_words``-word shingles reach ``percent`` Jaccard similarity.
 
     ``part_elements`` bounds the memory of a task, and a family of ``large_family`` different texts is
-    searched for a core. Neither changes the result.
+    joined by way of its centre. Neither changes the result.
     """
 
     shingle_words: int = 5
@@ -195,38 +199,28 @@ def _prefix_anchors(percent: int) -> str:
     return f"array_distinct(slice(elements.anchor, 1, {prefix_length}))"
 
 
-def _cores(sets: DataFrame, similarity: Similarity, count_links: bool) -> DataFrame:
-    """``set_id`` and ``core`` of the sets that need not be compared with the others of their core."""
-    members = large_families(sets, similarity.large_family)
-    if members is None:
-        return scan(sets.sparkSession, {"set_id": "long", "core": "long"}, [])
-    find_cores = mutual_cores if count_links else connected_cores
-    return materialize(find_cores(members, similarity.percent), "cores").read()
-
+def _cells(members: DataFrame, part_elements: int, *carried: str) -> DataFrame:
+    """Each member of an ``anchor`` once per cell that needs it. A cell has one part of the anchor's sets, or two.
 
-def _cells(sets: DataFrame, part_elements: int) -> DataFrame:
-    """Each set once per cell that needs it. A cell is an ``anchor`` with one part of its sets, or with two.
-
-    The sets of an anchor's largest core fill its inner parts, which meet only the outer ones. An anchor
-    has enough parts for each to fit a task, and for its cells to fill the share of all partitions that
-    its pairs have of all pairs.
+    Sets of one ``clique`` need not meet. Those of an anchor's largest fill its inner parts, which meet only
+    the outer ones. An anchor has enough parts for each to fit a task, and for its cells to fill the share
+    of all partitions that its pairs have of all pairs.
     """
-    members = sets.selectExpr("* EXCEPT (anchors)", "explode(anchors) AS anchor")
-    largest = "max(struct(size, load, core)) FILTER (WHERE core IS NOT NULL) AS largest"
+    largest = "max(struct(size, load, clique)) FILTER (WHERE clique IS NOT NULL) AS largest"
     groups = (
-        members.groupBy("anchor", "core")
+        members.groupBy("anchor", "clique")
         .agg(F.expr("count(1) AS size"), F.expr("sum(n_elements + 50) AS load"))
         .groupBy("anchor")
         .agg(F.expr("sum(size) AS size"), F.expr("sum(load) AS load"), F.expr(largest))
         .where("size > coalesce(largest.size, 1)")
         .selectExpr(
-            *("anchor", "largest.core AS inner_core"),
+            *("anchor", "largest.clique AS inner_clique"),
             *("coalesce(largest.size, 0) AS inner_size", "size - inner_size AS outer_size"),
             *("coalesce(largest.load, 0) AS inner_load", "load - inner_load AS outer_load"),
         )
     )
     groups = materialize(groups, "anchors", pairs="sum(double(outer_size) * (outer_size + 2 * inner_size))")
-    parts_per_member = (2 * shuffle_partitions(sets.sparkSession) / (groups.metrics["pairs"] or 1)) ** 0.5
+    parts_per_member = (2 * shuffle_partitions(members.sparkSession) / (groups.metrics["pairs"] or 1)) ** 0.5
 
     def parts(side: str) -> str:
         to_balance = f"{side}_size * {min(parts_per_member, 1 / _LEAST_PART_SETS)}D"
@@ -236,20 +230,18 @@ def _cells(sets: DataFrame, part_elements: int) -> DataFrame:
     others = "sequence(0, outer_parts + if(is_inner, 0, inner_parts) - 1)"
     return (
         skew_join(members, groups.join_side(row_bytes=64), "anchor")
-        .selectExpr("*", parts("inner"), parts("outer"), "coalesce(core = inner_core, false) AS is_inner")
+        .selectExpr("*", parts("inner"), parts("outer"), "coalesce(clique = inner_clique, false) AS is_inner")
         .selectExpr("*", f"{part} AS part", f"explode({others}) AS other")
         .selectExpr(
             *("anchor", "least(part, other) AS low", "greatest(part, other) AS high", "part"),
-            *("set_id", _NODE, "n_shingles", "copies", "elements.holders", "elements.signature", "elements.weight"),
-            "transform(elements, element -> element.anchor = anchor) AS owned",
+            *("set_id", _NODE, "copies", *carried),
         )
     )
 
 
-def _join_cell(cell: pa.Table, percent: int) -> pa.Table:
-    """Per set of a cell that links to other nodes: their documents, and the ``root`` of its local group."""
-    cell = cell.sort_by([("n_shingles", "ascending"), ("set_id", "ascending")]).combine_chunks()
-    nodes, sizes, copies, parts = (cell[name].to_numpy() for name in ("node", "n_shingles", "copies", "part"))
+def _skipping_links(cell: pa.Table, percent: int) -> Links:
+    """The links between the cliques of a cell, whose sets are in order of size."""
+    sizes, parts, cliques = (cell[name].to_numpy() for name in ("n_shingles", "part", "clique"))
     holders, signatures, weights, owned = (
         cell[name].chunk(0).flatten().to_numpy(zero_copy_only=False)
         for name in ("holders", "signature", "weight", "owned")
@@ -259,18 +251,48 @@ def _join_cell(cell: pa.Table, percent: int) -> pa.Table:
     examples, lengths = examples[by_rarity], cell["signature"].chunk(0).value_lengths().to_numpy()
     sets = Sets(sizes, lengths, by_rarity.argsort()[numbers], weights[examples])
 
-    links, roots = np.zeros(len(nodes), np.int64), nodes.copy()
     two_parts = cell["low"][0] != cell["high"][0]
     for probe, partners in SkippingJoin(sets, owned[examples], percent).links():
-        partners = partners[nodes[partners] != nodes[probe]]
-        if two_parts:
-            partners = partners[parts[partners] != parts[probe]]
-        links[probe] += copies[partners].sum()
-        links[partners] += copies[probe]
-        if (roots[partners] != roots[probe]).any():
-            merging = np.unique(np.append(roots[partners], roots[probe]))
-            roots[np.isin(roots, merging)] = merging[0]
-    return pa.table({"set_id": cell["set_id"], "node": nodes, "root": roots, "links": links}).filter(links > 0)
+        partners = partners[cliques[partners] != cliques[probe]]
+        yield probe, partners[parts[partners] != parts[probe]] if two_parts else partners
+
+
+def _joined(cells: DataFrame, order: str, find_links: Callable[[pa.Table, int], Links], percent: int) -> DataFrame:
+    """Per cell and set that links to others there: their documents, and the ``root`` of its local group."""
+
+    def join_cell(cell: pa.Table) -> pa.Table:
+        cell = cell.sort_by([(order, "ascending"), ("set_id", "ascending")]).combine_chunks()
+        nodes, copies = cell["node"].to_numpy(), cell["copies"].to_numpy()
+        links, roots = np.zeros(len(nodes), np.int64), nodes.copy()
+        for probe, partners in find_links(cell, percent):
+            links[probe] += copies[partners].sum()
+            links[partners] += copies[probe]
+            if (roots[partners] != roots[probe]).any():
+                merging = np.unique(np.append(roots[partners], roots[probe]))
+                roots[np.isin(roots, merging)] = merging[0]
+        return pa.table({"set_id": cell["set_id"], "node": nodes, "root": roots, "links": links}).filter(links > 0)
+
+    return cells.groupBy("anchor", "low", "high").applyInArrow(join_cell, "set_id long, node long, root long, links long")
+
+
+def _links(weighted: DataFrame, similarity: Similarity, count_links: bool) -> tuple[DataFrame, DataFrame]:
+    """What :func:`_joined` finds within large families and everywhere else, and the ``core`` of each set in one."""
+    percent, part_elements, found = similarity.percent, similarity.part_elements, []
+    placed = scan(weighted.sparkSession, dict.fromkeys(("set_id", "family", "core"), "long"), [])
+    if (members := large_families(weighted, similarity.large_family)) is not None:
+        placed = around_centres(members, percent, count_links)
+        members = placed.selectExpr("*", "family AS anchor", "core AS clique", "size(differences) AS n_elements")
+        found.append(_joined(_cells(members, part_elements, "shortfall", "differences"), "part", derived_links, percent))
+
+    members = weighted.join(placed.selectExpr("set_id", "core", "~family AS clique"), "set_id", "left")
+    cells = _cells(
+        members.selectExpr("* EXCEPT (anchors)", "explode(anchors) AS anchor"),
+        part_elements,
+        *("coalesce(clique, set_id) AS clique", "n_shingles", "elements.holders", "elements.signature"),
+        *("elements.weight", "transform(elements, element -> element.anchor = anchor) AS owned"),
+    )
+    found.append(_joined(cells, "n_shingles", _skipping_links, percent))
+    return materialize(union_all(found), "links").read(), placed.select("set_id", "core")
 
 
 def _groups(docs: DataFrame, sets: Segment, similarity: Similarity, count_links: bool) -> DataFrame:
@@ -284,10 +306,7 @@ def _groups(docs: DataFrame, sets: Segment, similarity: Similarity, count_links:
         .selectExpr("*", "size(elements) AS n_elements", f"{_prefix_anchors(similarity.percent)} AS anchors")
     )
     weighted = materialize(weighted.selectExpr("*", f"{FAMILY} AS family"), "elements").read()
-    cores = _cores(weighted, similarity, count_links)
-    cells = _cells(weighted.join(cores, "set_id", "left"), similarity.part_elements).groupBy("anchor", "low", "high")
-    ddl = "set_id long, node long, root long, links long"
-    found = materialize(cells.applyInArrow(lambda cell: _join_cell(cell, similarity.percent), ddl), "links").read()
+    found, cores = _links(weighted, similarity, count_links)
 
     components = connected_components(found.selectExpr("node AS src", "root AS dst"))
     members = sets.read().join(cores, "set_id", "left").selectExpr("*", _NODE)

@@ -59,7 +59,7 @@ def test_result_is_the_same_with_lists_cut_into_parts_and_nothing_broadcast(fram
 
 
 @pytest.mark.parametrize("count_links", [True, False])
-def test_result_is_the_same_when_families_are_settled_by_their_cores(frame, corpus, count_links):
+def test_result_is_the_same_when_families_are_joined_by_way_of_their_centres(frame, corpus, count_links):
     found = jaccard_components(frame(DOCS, corpus), Similarity(part_elements=3000, large_family=2), count_links)
     assert values(found) == [row[: 3 + count_links] for row in by_brute_force(corpus)]
 
@@ -69,7 +69,22 @@ def test_variants_of_one_template_are_linked_and_counted_without_forming_their_p
     monkeypatch.setattr(near_duplicates, "_cells", lambda *given: compared.append(cells(*given)) or compared[-1])
     found = jaccard_components(frame(DOCS, [(number, f"{template} visitor {number}") for number in range(5000)]))
     assert values(found) == [(number, 58, 0, 4999) for number in range(5000)]
-    assert compared[0].isEmpty()
+    assert [cells.isEmpty() for cells in compared] == [True, True]
+
+
+def test_a_loose_family_is_compared_by_its_differences_alone(frame, monkeypatch):
+    chance, compared, cells = random.Random(3), [], near_duplicates._cells
+    template = prose(chance, 200)
+
+    def variant():
+        changed = dict(zip(chance.sample(range(200), 4), prose(chance, 4), strict=True))
+        return " ".join(changed.get(at, word) for at, word in enumerate(template))
+
+    rows = [(number, variant()) for number in range(400)]
+    monkeypatch.setattr(near_duplicates, "_cells", lambda *given: compared.append(cells(*given)) or compared[-1])
+    found = values(jaccard_components(frame(DOCS, rows)))
+    assert found == by_brute_force(rows) and 10 < len({component for _, _, component, _ in found}) < 390
+    assert values(compared[0], "max(size(differences))") <= [20] and compared[1].isEmpty()
 
 
 def test_ties_null_ids_and_repeated_rows(frame):
