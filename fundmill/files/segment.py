@@ -14,8 +14,17 @@ MAX_BROADCAST_BYTES = 64 << 20
 # Rows that have this column are written to one subfolder for each of its values.
 PART = "_part"
 
-# Nothing reads a segment before its write has returned, so it needs no marker file.
-_WRITE_OPTIONS = {"compression": "zstd", "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+# Columns whose values hardly ever repeat. Parquet would build a dictionary of each, only to discard it.
+_UNREPEATED = """_record_id _bronze_record_id _last_seen.record_id _row_hash raw_payload
+    stm_transaction_id source_system_transaction_id position_transaction_fact_key position_fact_key
+    transaction_amount_portfolio transaction_amount_local transaction_amount_usd""".split()
+
+_WRITE_OPTIONS = {
+    "compression": "zstd",
+    **{f"parquet.enable.dictionary#{column}": "false" for column in _UNREPEATED},
+    # Nothing reads a segment before its write has returned, so it needs no marker file.
+    "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
+}
 
 
 def scan(spark: SparkSession, columns: Mapping[str, str], paths: Sequence[str]) -> DataFrame:

@@ -24,6 +24,15 @@ def literal(value: Scalar) -> str:
             return str(value)
 
 
+def parameter(value: Scalar, any_column: str) -> str:
+    """Like :func:`literal`, for a value that differs from run to run, in rows that have ``any_column``.
+
+    Spark writes literal numbers and times into the code that it generates, and would so compile a whole stage
+    anew for every load. An array is handed to that code instead, and the column keeps it from being folded away.
+    """
+    return f"get(array({literal(value)}, {literal(value)}), int({any_column} IS NULL))"
+
+
 def quoted(name: str) -> str:
     """A column name that came from data, made safe to use in an expression."""
     return "`" + name.replace("`", "``") + "`"

@@ -4,16 +4,19 @@ A reference to a dimension is stored twice, as the surrogate key and as the dura
 In Parquet the second costs little, and it spares most readers a join per dimension.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fundmill.operators.conform import SilverTable
 from fundmill.plans import silver
 from fundmill.warehouse.merge import CONTENT_DIFFERS
 
+# The version of its table in which a row last went to another parent, or 0 if it never has.
+MOVED_IN = "_moved_in_version"
+
 
 @dataclass(frozen=True, eq=False)
 class GoldTable:
@@ -97,7 +100,7 @@ POSITION_GRAIN = (
 WHOLE_ALLOCATION = "1.0000BD AS allocation_pct"
 
 
-def summarize_positions(facts: DataFrame, *carried: str) -> DataFrame:
-    """Sum transactions to positions. The ``carried`` columns must follow from the grain."""
+def summarize_positions(facts: DataFrame, *carried: str, also: Sequence[Column] = ()) -> DataFrame:
+    """Sum transactions to positions, with any other aggregates. The ``carried`` columns must follow from the grain."""
     totals = [F.expr(f"sum({amount}) AS {amount}") for amount in silver.AMOUNTS]
-    return facts.groupBy(*POSITION_GRAIN, *carried).agg(F.expr("'DAILY_SUMMARY' AS position_type"), *totals)
+    return facts.groupBy(*POSITION_GRAIN, *carried).agg(F.expr("'DAILY_SUMMARY' AS position_type"), *totals, *also)

@@ -12,11 +12,11 @@ from pyspark.sql import DataFrame
 from fundmill.files.scratch import materialize
 from fundmill.files.segment import Segment, write_routed
 from fundmill.functions.hashing import row_hash
-from fundmill.functions.sql import aliased, literal
+from fundmill.functions.sql import aliased, literal, parameter
 from fundmill.operators.dedup import first_per_key
 from fundmill.operators.joins import skew_join
 from fundmill.operators.sets import union_all
-from fundmill.plans.gold import GoldTable
+from fundmill.plans.gold import MOVED_IN, GoldTable
 from fundmill.warehouse.layout import fixed_layout, partitioned, waiting_for
 from fundmill.warehouse.merge import (
     as_frame,
@@ -63,6 +63,7 @@ def merge_gold_table(change: Change, run: Run, table: GoldTable) -> DataFrame:
         run.rows_inserted = change.append(table.name, ready).row_count
         return ready.read().selectExpr(*table.keys, "'INSERT' AS action")
 
+    moves = " OR ".join(f"new.{parent.surrogate} <> old.{parent.surrogate}" for parent in table.parents) or "false"
     merged = upsert(
         change,
         table.name,
@@ -70,6 +71,7 @@ def merge_gold_table(change: Change, run: Run, table: GoldTable) -> DataFrame:
         table.keys,
         update_when=table.update_when,
         preserve=("created_date", "_created_run_id"),
+        derive={MOVED_IN: f"if({moves}, new._version, coalesce(old.{MOVED_IN}, 0))"},
         surrogate=table.surrogate,
     )
     run.rows_inserted, run.rows_updated = merged.inserted.row_count, merged.updated.row_count
@@ -110,19 +112,21 @@ def resolve_parents(
         rows = skew_join(rows, members, parent.keys, "left")
 
     resolved = " AND ".join(f"{parent.surrogate} IS NOT NULL" for parent in table.parents) or "true"
+    now, version = (parameter(value, table.keys[0]) for value in (run.start_time, run.version))
     added = {
         "source_system_key": table.source.source.source_system_id,
-        "created_date": literal(run.start_time),
+        "created_date": now,
         "_created_run_id": literal(run.run_id),
-        "_version": run.version,
+        "_version": version,
         "_route": f"if({resolved}, 'ready', 'waiting')",
     }
     if table.update_when:
         added |= {
             "_row_hash": row_hash(table.source.attributes),
-            "modified_date": literal(run.start_time),
+            "modified_date": now,
             "modified_by": literal(run.executed_by),
             "_run_id": literal(run.run_id),
+            MOVED_IN: 0,
         }
     partition, metrics = change.partition_of(table.name), {}
     rows = partitioned(rows, partition and f"if({resolved}, {partition}, 'all')", gather=not lie_by_month)

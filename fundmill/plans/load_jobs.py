@@ -17,7 +17,7 @@ from fundmill.operators.sets import count_rows, union_all
 from fundmill.plans import daily_jobs, gold, silver
 from fundmill.plans.daily_jobs import Table
 from fundmill.plans.load import Load
-from fundmill.plans.position_load import rebuild_positions, update_positions
+from fundmill.plans.position_load import rebuild_positions
 from fundmill.plans.tables import StoredTables
 from fundmill.sources.raw import in_batch
 from fundmill.warehouse.quarantine import QUARANTINE
@@ -222,8 +222,10 @@ def position_summary_load(
     facts. ``raw_dir`` is read only if the warehouse doesn't hold the facts yet.
     """
     load = Load.between(spark, raw_dir, warehouse_dir)
-    load.run(table for table in load.depends_on(gold.POSITION) if not load.warehouse.has(table.name))
-    (update_positions if changes_only else rebuild_positions)(load.log)
+    if changes_only or not load.warehouse.has(gold.POSITION.name):
+        load.run([gold.POSITION])
+    else:
+        rebuild_positions(load.log)
     return (
         StoredTables(load.warehouse)
         .allocations()

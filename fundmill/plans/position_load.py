@@ -9,6 +9,7 @@ from contextlib import ExitStack
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from fundmill.files.scratch import materialize
 from fundmill.files.segment import PART, Segment, write_routed, write_segment
@@ -45,6 +46,7 @@ _MONTH = fixed_layout(_POSITIONS).partition
 _MONTHS = f"collect_set({_MONTH})"
 _BRIDGE_OF = {_POSITIONS: _BRIDGE, archive_of(_POSITIONS): archive_of(_BRIDGE)}
 
+# Writes the allocations, and returns those that are not yet known to add up to 1.
 Allocate = Callable[[Run], list[Segment]]
 
 
@@ -85,9 +87,9 @@ def _load(log: RunLog, operation: str, write_positions: Callable[[Change, Run],
         run = runs.enter_context(log.run(JOB_CODES[gold.POSITION], _POSITIONS, operation))
         allocate = write_positions(change, run)
         bridge_run = runs.enter_context(log.run(JOB_CODES[gold.POSITION], _BRIDGE, operation))
-        if written := [segment.read() for segment in allocate(bridge_run) if segment.row_count]:
-            violations = allocation_violations(union_all(written), [_KEY])
-            bridge_run.note = warn_of_violations(violations.count(), "positions")
+        unchecked = [segment.read() for segment in allocate(bridge_run) if segment.row_count]
+        violations = allocation_violations(union_all(unchecked), [_KEY]).count() if unchecked else 0
+        bridge_run.note = warn_of_violations(violations, "positions")
         mark_read(change, _POSITIONS, _FACTS, _SECURITIES)
     return run
 
@@ -106,7 +108,7 @@ def _with_place(warehouse: Warehouse, table: str, *columns: str) -> DataFrame:
 def _replace_positions(change: Change, run: Run) -> Allocate:
     warehouse, amounts = change.warehouse, f"struct({', '.join(AMOUNTS)})"
     facts = warehouse.read_with_archive(_FACTS)
-    rows = summed = gold.summarize_positions(facts, *_PARENT_KEYS)
+    rows = summed = gold.summarize_positions(facts, *_PARENT_KEYS, also=[F.expr("count(1) AS _facts")])
     number, place = unused_key(change, _POSITIONS), literal(_POSITIONS)
     if warehouse.has(_POSITIONS):
         stored = _with_place(warehouse, _POSITIONS, *gold.POSITION_GRAIN, _KEY, f"{amounts} AS _amounts")
@@ -114,12 +116,12 @@ def _replace_positions(change: Change, run: Run) -> Allocate:
         number, place = f"coalesce({_KEY}, {number})", f"if(_amounts = {amounts}, _place, {place})"
         run.rows_deleted = stored.count()
     rows = partitioned(rows, _MONTH).selectExpr(f"{number} AS {_KEY}", *summed.columns, PART, f"{place} AS _route")
-    written = write_routed(
-        rows, warehouse.new_folder(_POSITIONS), warehouse.places(_POSITIONS), last_key=f"max({_KEY})"
-    )
+    metrics = {"last_key": f"max({_KEY})", "facts": "coalesce(sum(_facts), 0)", "checksum": f"sum(hash({_KEY}))"}
+    routed = write_routed(rows, warehouse.new_folder(_POSITIONS), warehouse.places(_POSITIONS), **metrics)
+    written = {place: positions.only([_KEY, *summed.drop("_facts").columns]) for place, positions in routed.items()}
     remember_last_key(change, _POSITIONS, written[_POSITIONS])
     run.rows_inserted = sum(change.replace(table, positions).row_count for table, positions in written.items())
-    run.rows_read = facts.count()
+    run.rows_read = written[_POSITIONS].metrics["facts"]
 
     def allocate(bridge_run: Run) -> list[Segment]:
         securities, bridges = warehouse.read(_SECURITIES), []
@@ -128,10 +130,13 @@ def _replace_positions(change: Change, run: Run) -> Allocate:
             securities = securities.hint("broadcast")
         for place, positions in written.items():
             rows = partitioned(_allocated(positions.read(), securities), _MONTH, gather=not lie_by_month)
-            bridges.append(change.replace(_BRIDGE_OF[place], write_segment(rows, warehouse.new_folder(_BRIDGE))))
+            rows = write_segment(rows, warehouse.new_folder(_BRIDGE), checksum=f"sum(hash({_KEY}) * allocation_pct)")
+            bridges.append(change.replace(_BRIDGE_OF[place], rows))
         bridge_run.rows_read, bridge_run.rows_deleted = run.rows_inserted, run.rows_deleted
         bridge_run.rows_inserted = sum(bridge.row_count for bridge in bridges)
-        return bridges
+        # The two checksums agree if every position is allocated exactly whole, which spares grouping the bridge.
+        allocated = sum(bridge.metrics["checksum"] or 0 for bridge in bridges)
+        return [] if allocated == written[_POSITIONS].metrics["checksum"] else bridges
 
     return allocate
 
@@ -142,7 +147,7 @@ def _merge_positions(change: Change, run: Run, also_touched: Sequence[DataFrame]
 
     def allocate(bridge_run: Run) -> list[Segment]:
         bridge_run.rows_read = 0
-        due = [_moved_allocations(change)] if has_unread(warehouse, _POSITIONS, _SECURITIES) else []
+        due = _moved_allocations(change)
         # Only a position that is new, or may be back from the archive, needs a new allocation.
         replaces = bool(due) or warehouse.size(archive_of(_BRIDGE))
         if run.rows_inserted or (run.rows_updated and replaces):
@@ -191,10 +196,13 @@ def _sum_again(change: Change, run: Run, also_touched: Sequence[DataFrame]) -> M
     return merged
 
 
-def _moved_allocations(change: Change) -> DataFrame:
-    """The stored allocations whose security has gone to another team, as they should be now."""
-    teams = take_unread(change, _POSITIONS, _SECURITIES).selectExpr("security_key", *_TEAM)
-    teams = materialize(teams, "teams")
+def _moved_allocations(change: Change) -> list[DataFrame]:
+    """The stored allocations whose security has gone to another team, as they should be now, if any has moved."""
+    if not has_unread(change.warehouse, _POSITIONS, _SECURITIES):
+        return []
+    teams = take_unread(change, _POSITIONS, _SECURITIES, gold.MOVED_IN).selectExpr("security_key", *_TEAM)
+    if not (teams := materialize(teams, "teams")).row_count:
+        return []
     stored = _with_place(change.warehouse, _BRIDGE, *_ALLOCATED, "allocation_pct", f"{_TEAM[0]} AS _old_team")
     joined = skew_join(near_keys(stored, teams, ["security_key"]), teams.read(), "security_key")
-    return joined.where(f"{_TEAM[0]} <> _old_team").drop("_old_team")
+    return [joined.where(f"{_TEAM[0]} <> _old_team").drop("_old_team")]

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from fundmill.files.segment import Segment
 from fundmill.functions.hashing import row_hash
-from fundmill.functions.sql import literal
+from fundmill.functions.sql import literal, parameter
 from fundmill.operators.conform import LATEST_FIRST, SilverTable, examine
 from fundmill.operators.dedup import first_per_key
 from fundmill.operators.sets import union_all
@@ -71,8 +71,8 @@ def stamped(table: SilverTable, rows: DataFrame, run: Run) -> DataFrame:
         "_row_hash": row_hash(content),
         "_source_system_id": literal(table.source.source_system_id),
         "_run_id": literal(run.run_id),
-        "_version": literal(run.version),
-        "_conformed_at": literal(run.start_time),
+        "_version": parameter(run.version, "_bronze_record_id"),
+        "_conformed_at": parameter(run.start_time, "_bronze_record_id"),
         "_conformed_by": literal(run.executed_by),
         **({CLOSED_AT: "timestamp(NULL)"} if table is MARKET_SECURITY else {}),
     }

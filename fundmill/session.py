@@ -26,6 +26,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.maxConcurrentOutputFileWriters": "4",
     # One full load compiles several hundred classes; the default cache holds 100.
     "spark.sql.codegen.cache.maxEntries": "4000",
+    # Equal stages share their compiled class, in whichever order adaptive execution comes to them.
+    "spark.sql.codegen.useIdInClassName": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

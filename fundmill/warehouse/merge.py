@@ -50,15 +50,16 @@ def upsert(
     *,
     update_when: str = CONTENT_DIFFERS,
     preserve: Sequence[str] = (),
+    derive: Mapping[str, str] | None = None,
     surrogate: str | None = None,
     within: Collection[str] | None = None,
 ) -> Merged:
     """Insert new keys and overwrite stored rows that meet ``update_when``, rewriting only their partitions.
 
     ``rows`` has at most one row per key. ``update_when`` compares the offered row ``new`` with the
-    stored row ``old``. An update leaves the ``preserve`` columns and the ``surrogate`` key alone. If
-    the keys are known to lie ``within`` some partitions, no others are searched. A later delivery that
-    changes nothing rewrites no row: it only adds a stamp.
+    stored row ``old``, and ``derive`` computes columns from both. An update leaves the ``preserve`` columns
+    and the ``surrogate`` key alone. If the keys are known to lie ``within`` some partitions, no others are
+    searched. A later delivery that changes nothing rewrites no row: it only adds a stamp.
     """
     warehouse, offered = change.warehouse, rows.read()
     change.bucket_by(table, keys, rows.row_count)
@@ -75,7 +76,7 @@ def upsert(
     stamp = dict.fromkeys([*keys, *warehouse.layout(table).columns, LAST_SEEN])
     seen_again = DELIVERED_LATER if LAST_SEEN in rows.columns else "false"
 
-    values = {column: f"new.{column}" for column in rows.columns}
+    values = {column: f"new.{column}" for column in rows.columns} | dict(derive or {})
     values |= {column: f"if({is_new}, new.{column}, old.{column})" for column in preserve}
     values |= {surrogate: f"old.{surrogate}"} if surrogate else {}
     values |= {column: f"if(_route <> 'UNCHANGED', {values[column]}, NULL)" for column in values.keys() - stamp}

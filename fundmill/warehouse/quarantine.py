@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from fundmill.files.scratch import materialize
 from fundmill.files.segment import PART, Segment, write_routed
-from fundmill.functions.sql import ddl, literal, mapped
+from fundmill.functions.sql import ddl, literal, mapped, parameter
 from fundmill.sources.schemas import RawTable, text_columns
 from fundmill.warehouse.merge import append_missing, near_keys, overwrite_keys
 from fundmill.warehouse.runlog import Run
@@ -58,7 +58,7 @@ def set_rejects_aside(
         "raw_payload": "_payload",
         "failure_detail": f"string({mapped('failed_rule', details)})",
         "resolution_status": "'PENDING'",
-        "quarantined_at": literal(run.start_time),
+        "quarantined_at": parameter(run.start_time, "_bronze_record_id"),
         "quarantined_by": literal(run.executed_by),
         "resolved_at": "timestamp(NULL)",
         "resolved_by": "string(NULL)",

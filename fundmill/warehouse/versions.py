@@ -24,12 +24,15 @@ def mark_read(change: Change, reader: str, *tables: str) -> None:
         change.marks[_read_mark(reader, table)] = change.warehouse.mark(version_mark(table), 0)
 
 
-def take_unread(change: Change, reader: str, table: str) -> DataFrame:
-    """The rows of ``table`` that ``reader`` has not taken in yet. They count as read if the change is published."""
+def take_unread(change: Change, reader: str, table: str, changed_in: str = "_version") -> DataFrame:
+    """The rows of ``table`` that ``reader`` has not taken in yet. They count as read if the change is published.
+
+    A reader that minds only some changes names the column with the version of a row's last such change.
+    """
     mark_read(change, reader, table)
     warehouse = change.warehouse
     if not has_unread(warehouse, reader, table):
         return warehouse.read(table, ())
     last_read = warehouse.mark(_read_mark(reader, table), 0)
     newer = [path for path, folder in warehouse.contents_with_archive(table).items() if folder.version > last_read]
-    return warehouse.read_folders(table, newer).where(f"_version > {last_read}")
+    return warehouse.read_folders(table, newer).where(f"{changed_in} > {last_read}")

@@ -21,7 +21,7 @@ from fundmill.warehouse.merge import CHANGED_SINCE, searched_folders, upsert
 from fundmill.warehouse.runlog import RunLog
 from fundmill.warehouse.store import Draft, Warehouse
 from tests.comparing import values
-from tests.deliveries import MASTERS, asset, transaction
+from tests.deliveries import MASTERS, asset, security, transaction
 
 TABLE = "silver.things"
 TRADES, TRADE_ID = silver.TRANSACTION.name, silver.TRANSACTION.key
@@ -176,6 +176,16 @@ def test_a_new_transaction_opens_no_stored_month_and_a_correction_only_its_own(
     ]
 
 
+def test_securities_that_stay_with_their_team_open_no_stored_allocation(spark, raw, warehouse):
+    raw.deliver("2025-04-01", *MASTERS, transaction(1))
+    raw.deliver("2025-04-02", security(1, security_name="Renamed"), security(2))
+    load = Load.between(spark, raw.path, warehouse.root)
+    load.run([silver.SECURITY, gold.POSITION], in_batch("2025-04-01"))
+    damage(warehouse.folders(gold.POSITION.bridge))
+    run = load.run([silver.SECURITY, gold.SECURITY, gold.POSITION], in_batch("2025-04-02"))[gold.SECURITY].run
+    assert (run.rows_inserted, run.rows_updated) == (1, 1)
+
+
 def test_a_draft_is_seen_by_nobody_until_it_is_released(spark, warehouse):
     warehouse.replace(TABLE, spark.range(1))
     draft = Draft(warehouse)

@@ -119,7 +119,7 @@ def test_facts_are_only_appended_and_positions_replaced_all_or_nothing(spark, ra
     assert facts[0][1:] == (100, True) and {fact[1:] for fact in facts[1:]} == {(5, False), (7, False)}
 
     with monkeypatch.context() as broken, pytest.raises(OSError, match="storage went away"):
-        broken.setattr(position_load, "allocation_violations", fail)
+        broken.setattr(position_load, "warn_of_violations", fail)
         position_summary_load(spark, raw.path, warehouse.root)
     assert values(StoredTables(warehouse).allocations(), "transaction_amount_usd") == [100]
     rebuilt = position_summary_load(spark, "not read", warehouse.root)
@@ -179,3 +179,22 @@ def test_backfill_equals_loading_batch_by_batch(spark, raw):
         stamps = "_run_id", "_version", "_conformed_at", "quarantined_at"
         warehouses, keys = (at_once.warehouse, stepwise.warehouse), [silver.ASSET.key]
         assert_same_rows(*(with_last_seen(each, table, each.read(table), keys).drop(*stamps) for each in warehouses))
+
+
+def test_allocations_that_miss_one_are_counted_in_a_warning(spark, raw, warehouse, monkeypatch):
+    raw.deliver("2025-04-01", *MASTERS, transaction(1), transaction(2), transaction(3, transaction_type="FEE"))
+    for share in ("1.0000", "0.9995", "0.9000"):
+        monkeypatch.setattr(gold, "WHOLE_ALLOCATION", f"CAST({share} AS DECIMAL(5, 4)) AS allocation_pct")
+        position_summary_load(spark, raw.path, warehouse.root)
+    runs = values(RunLog(warehouse).read().where("operation = 'REBUILD'"), "start_time", "rows_read", "note")
+    warned = [(3, None), (2, "The allocations of 2 positions do not add up to 1")]
+    assert [run[1:] for run in runs] == [(3, None), (2, None)] * 2 + warned
+
+
+def test_a_load_like_an_earlier_one_compiles_no_code(spark, raw):
+    compilations = spark._jvm.org.apache.spark.metrics.source.CodegenMetrics.METRIC_COMPILATION_TIME()
+    raw.deliver("2025-01-01", asset(1), asset(2, asset_name=""))
+    Load.between(spark, raw.path).run([silver.ASSET, gold.ASSET])
+    compiled = compilations.getCount()
+    Load.between(spark, raw.path).run([silver.ASSET, gold.ASSET])
+    assert compilations.getCount() == compiled
