@@ -1,16 +1,14 @@
 """Graph operators on edge lists with the columns ``src`` and ``dst``."""
 
-import math
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fundmill.files.scratch import materialize
-from fundmill.operators.joins import PAIRS_PER_CELL, fan_out_join, skew_join
+from fundmill.operators.joins import fan_out_join, skew_join
 from fundmill.operators.sets import union_all
+from fundmill.session import shuffle_partitions
 
-_PAIRS_OF_ONE_TASK = 4 * PAIRS_PER_CELL
+_EDGES_PER_BUNDLE = 32
 
 
 def _first_hops(edges: DataFrame, starts: DataFrame | None, *more: str) -> DataFrame:
@@ -18,37 +16,34 @@ def _first_hops(edges: DataFrame, starts: DataFrame | None, *more: str) -> DataF
     return hops if starts is None else skew_join(hops, starts, "origin", "left_semi")
 
 
-def _next_hops(
-    routes: DataFrame, edges: DataFrame, condition: str, more: Sequence[str] = (), pairs: float = math.inf
-) -> DataFrame:
-    """The routes with one more edge. If the ``pairs`` of the two are known to be few, no key can be hot."""
-    join = skew_join if pairs <= _PAIRS_OF_ONE_TASK else fan_out_join
-    return join(routes, edges.withColumnRenamed("src", "reached"), ["reached"], also=condition).selectExpr(
-        "origin", "dst AS reached", "concat(labels, array(label)) AS labels", *more
-    )
-
-
 def walks(edges: DataFrame, max_hops: int, starts: DataFrame | None = None, *, revisit: bool) -> DataFrame:
     """All routes of up to ``max_hops`` directed edges: ``origin``, ``reached`` and the edges' ``labels``.
 
     Routes begin at every node, or only at the ``origin`` of each row of ``starts``. Unless ``revisit``
-    is set, no route visits a node twice. Every edge knows how many lead on from its end, so writing
-    the routes of one length also tells the size of the next join.
+    is set, no route visits a node twice. A node's edges are dealt into small bundles, and a route is copied
+    to each before the join. So a hub shows in the size of the join's input, which adaptive execution splits.
     """
     edges = (edges if revisit else edges.where("src <> dst")).select("src", "dst", "label")
-    degrees = edges.groupBy(F.expr("src AS dst")).agg(F.expr("count(1) AS onward"))
-    pairs = "coalesce(sum(onward), 0)"
-    written = materialize(skew_join(edges, degrees, "dst", "left"), "edges", pairs=pairs)
-    edges, allowed = written.read(), "true" if revisit else "NOT array_contains(visited, dst)"
-    by_length = [_first_hops(edges, starts, "array(src, dst) AS visited", "onward")]
-    for length in range(2, max_hops + 1):
-        more = ["concat(visited, array(dst)) AS visited", "onward"]
-        unfinished = by_length[-1].where("onward > 0").drop("onward")
-        longer = _next_hops(unfinished, edges, allowed, more, written.metrics["pairs"])
-        if length < max_hops:
-            written = materialize(longer, "routes", pairs=pairs)
-        by_length.append(written.read() if length < max_hops else longer)
-    return union_all(by_length).drop("visited", "onward")
+    bundles = edges.groupBy("src").agg(F.expr(f"int(ceil(count(1) / {_EDGES_PER_BUNDLE})) AS bundles"))
+    dealt = skew_join(edges, bundles, "src").selectExpr(*edges.columns, "1 + pmod(hash(dst, label), bundles) AS bundle")
+    edges = materialize(skew_join(dealt, bundles.toDF("dst", "onward"), "dst", "left"), "edges").read()
+
+    routes = _first_hops(edges, starts, "array(src, dst) AS visited", "onward")
+    routes = routes.repartition(shuffle_partitions(edges.sparkSession), "origin", "reached")
+    leaving, allowed = edges.withColumnRenamed("src", "reached"), f"{revisit} OR NOT array_contains(visited, dst)"
+    for _ in range(max_hops - 1):
+        # Bundle 0 has no edges. It keeps a route as it is, with nothing onward.
+        offered = routes.selectExpr("* EXCEPT (onward)", "explode(sequence(0, coalesce(onward, 0))) AS bundle")
+        routes = (
+            skew_join(offered, leaving, ["reached", "bundle"], "left", allowed)
+            .where("bundle = 0 OR dst IS NOT NULL")
+            .selectExpr(
+                *("origin", "coalesce(dst, reached) AS reached"),
+                "if(bundle = 0, labels, concat(labels, array(label))) AS labels",
+                *("concat(visited, array(dst)) AS visited", "onward"),
+            )
+        )
+    return routes.drop("visited", "onward")
 
 
 def shortest_routes(edges: DataFrame, max_hops: int, starts: DataFrame | None = None) -> DataFrame:
@@ -62,7 +57,8 @@ def shortest_routes(edges: DataFrame, max_hops: int, starts: DataFrame | None =
     found = [_first_hops(links, starts)]
     for _ in range(max_hops - 1):
         frontier = materialize(
-            _next_hops(found[-1], links, "dst <> origin")
+            fan_out_join(found[-1], links.withColumnRenamed("src", "reached"), ["reached"], also="dst <> origin")
+            .selectExpr("origin", "dst AS reached", "concat(labels, array(label)) AS labels")
             .groupBy("origin", "reached")
             .agg(F.expr("min(labels) AS labels"))
             .join(union_all(found), ["origin", "reached"], "left_anti"),

@@ -13,6 +13,8 @@ Result = TypeVar("Result")
 # Results do not depend on these settings; they only make the jobs faster.
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
+    # Every plan is printed for the listeners after each of its stages. The default form takes a tenth of planning.
+    "spark.sql.ui.explainMode": "simple",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",

@@ -24,7 +24,9 @@ def spark():
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "4g",
         # The tests run many short queries, for which thorough compilation never pays off.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.driver.extraJavaOptions": (
+            "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseSerialGC -XX:+UseTransparentHugePages"
+        ),
         "spark.buffer.pageSize": "2m",
         "spark.ui.showConsoleProgress": "false",
         # Far from UTC, so that any result that depends on the session's zone fails.

@@ -74,7 +74,8 @@ def test_components_of_no_edges(frame):
     assert values(graph.connected_components(frame("src INT, dst INT", [(1, 1)]))) == []
 
 
-def test_walks_paths_and_shortest_routes(frame, chance):
+def test_walks_paths_and_shortest_routes(frame, chance, monkeypatch):
+    monkeypatch.setattr(graph, "_EDGES_PER_BUNDLE", 2)
     edges = [(chance.randrange(9), chance.randrange(9), label) for label in range(16)] + [
         (0, 0, 16),
         (0, 1, 17),
