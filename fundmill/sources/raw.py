@@ -68,7 +68,7 @@ def _backdated_mark(table: RawTable) -> str:
 
 
 def note_backdated(change: Change, table: RawTable, earliest: int) -> None:
-    """Tell incremental loads that the change adds or mends records ingested as long ago as ``earliest`` microseconds."""
+    """Tell incremental loads that the change adds or mends records ingested since ``earliest``, in microseconds."""
     change.marks[_backdated_mark(table)] = [*change.warehouse.mark(_backdated_mark(table), []), earliest]
 
 

@@ -41,8 +41,8 @@ _PAIR = ["field_name", "column_name"]
 
 def _distribution(values: DataFrame, name: str, share: str) -> DataFrame:
     """Per ``name``, the ``share`` of its values that has each ``trait`` of two aspects: the value, and its shape."""
-    traits = values.selectExpr(name, f"stack(2, 'value', xxhash64(value), 'shape', xxhash64({_SHAPE})) AS (aspect, trait)")
-    counts = materialize(traits.groupBy(name, "aspect", "trait").count(), "traits").read()
+    traits = f"stack(2, 'value', xxhash64(value), 'shape', xxhash64({_SHAPE})) AS (aspect, trait)"
+    counts = materialize(values.selectExpr(name, traits).groupBy(name, "aspect", "trait").count(), "traits").read()
     totals = counts.groupBy(name, "aspect").agg(F.expr("sum(count) AS total"))
     return skew_join(counts, totals, [name, "aspect"]).selectExpr(name, "aspect", "trait", f"count / total AS {share}")
 
@@ -123,8 +123,8 @@ def repair_deliveries(warehouse: Warehouse, table: RawTable, contracts: DataFram
     judge_again(warehouse, table, contracts, batches)
 
     values = f"explode(array({', '.join(set(aliases.values()))})) AS value"
-    landed = skew_join(warehouse.read(table.bronze_name), batches, "_batch_id", "left_semi").selectExpr("_batch_id", values)
-    totals = landed.groupBy("_batch_id").agg(
+    landed = skew_join(warehouse.read(table.bronze_name), batches, "_batch_id", "left_semi")
+    totals = landed.selectExpr("_batch_id", values).groupBy("_batch_id").agg(
         F.expr("count(value) AS restored_values"), F.expr("sum(length(value)) AS restored_chars")
     )
     report = drift_report(warehouse, table).join(batches, "_batch_id").join(totals, "_batch_id", "left").fillna(0)

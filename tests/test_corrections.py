@@ -27,8 +27,8 @@ def test_corrections_reach_facts_positions_and_allocations_together_or_not_at_al
     raw.deliver("2025-04-01", *MASTERS, *securities, *booked)
     raw.deliver(
         "2025-04-02",
-        *(transaction(1, "150"), transaction(2, as_of_date=str(FEBRUARY)), transaction(3), transaction(4, of_security=3)),
-        transaction(5, "7", of_security=2, transaction_type="FEE"),
+        *(transaction(1, "150"), transaction(2, as_of_date=str(FEBRUARY)), transaction(3)),
+        *(transaction(4, of_security=3), transaction(5, "7", of_security=2, transaction_type="FEE")),
     )
     load = Load.between(spark, raw.path, warehouse.root)
     for day in ("2025-04-01", "2025-04-02"):

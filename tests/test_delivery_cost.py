@@ -146,7 +146,8 @@ def test_id_filters_find_every_stored_id_and_hardly_any_other(spark, warehouse,
 
 def test_many_deliveries_leave_few_id_filters_that_still_find_every_id(spark, warehouse, monkeypatch):
     def trades(*ids):
-        return spark.range(*ids, 1, 1).selectExpr(f"concat('T', id) AS {TRADE_ID}", "make_date(2000 + id, 1, 1) AS as_of_date")
+        day = "make_date(2000 + id, 1, 1) AS as_of_date"
+        return spark.range(*ids, 1, 1).selectExpr(f"concat('T', id) AS {TRADE_ID}", day)
 
     monkeypatch.setattr(id_filters, "MIN_FILTERED_ROWS", 1)
     for day in range(12):
