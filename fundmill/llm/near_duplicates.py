@@ -272,7 +272,8 @@ def _joined(cells: DataFrame, order: str, find_links: Callable[[pa.Table, int],
                 roots[np.isin(roots, merging)] = merging[0]
         return pa.table({"set_id": cell["set_id"], "node": nodes, "root": roots, "links": links}).filter(links > 0)
 
-    return cells.groupBy("anchor", "low", "high").applyInArrow(join_cell, "set_id long, node long, root long, links long")
+    ddl = "set_id long, node long, root long, links long"
+    return cells.groupBy("anchor", "low", "high").applyInArrow(join_cell, ddl)
 
 
 def _links(weighted: DataFrame, similarity: Similarity, count_links: bool) -> tuple[DataFrame, DataFrame]:
@@ -282,7 +283,8 @@ def _links(weighted: DataFrame, similarity: Similarity, count_links: bool) -> tu
     if (members := large_families(weighted, similarity.large_family)) is not None:
         placed = around_centres(members, percent, count_links)
         members = placed.selectExpr("*", "family AS anchor", "core AS clique", "size(differences) AS n_elements")
-        found.append(_joined(_cells(members, part_elements, "shortfall", "differences"), "part", derived_links, percent))
+        cells = _cells(members, part_elements, "shortfall", "differences")
+        found.append(_joined(cells, "part", derived_links, percent))
 
     members = weighted.join(placed.selectExpr("set_id", "core", "~family AS clique"), "set_id", "left")
     cells = _cells(
