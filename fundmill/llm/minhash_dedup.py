@@ -6,7 +6,9 @@
    dealt into *cells* of bounded size, each joined by the leader, and every cell is verified on full
    sets. So a set travels once rather than once per band, and a family around one template takes linear work.
 3. A bucket is unsettled if it still spans several cells and several groups. Its sets that provably have too
-   many shingles of their own are ruled out, and the cells of the others meet two at a time.
+   many shingles of their own are ruled out, and the others are dealt into new cells, which meet two at a time.
+   Those connected to their leader fill cells that need not meet each other, so only stragglers make work.
+4. Spark joins the few links that remain between the groups of the cells.
 
 Every pair that shares a band is verified or known to be connected; no bucket is capped. The only
 estimate is the banding, which by default misses a pair at the threshold once in eight million times.
@@ -35,7 +37,7 @@ from fundmill.operators.joins import fan_out_join, skew_join
 _CHUNK_BYTES, _CHUNK_ROWS = 2 << 20, 4096
 _SET = ("set_hash", "set_check")
 # A set weighs this many shingles more than it has, which also bounds the number of small sets in a cell.
-_SET_OVERHEAD = 400
+_LOAD = "sum(n_shingles + 400)"
 
 
 @dataclass(frozen=True)
@@ -102,15 +104,15 @@ def _candidates(sets: DataFrame) -> DataFrame:
 
 
 def _placed(candidates: DataFrame, cell_shingles: int) -> DataFrame:
-    """The candidates with their home ``cell``, and the number of cells that they lead as ``led_parts``."""
+    """The candidates with their ``leader``, their home ``cell``, and how many cells they lead as ``led_parts``."""
     members = _by_band(candidates, "popularity", "n_shingles")
     favourites = members.groupBy("band").agg(F.expr("max(struct(popularity, set_id)) AS favourite"))
     following = skew_join(members, favourites, "band").groupBy("set_id", "n_shingles")
     led = materialize(following.agg(F.expr("max(favourite).set_id AS leader")), "leaders").read()
-    parts = F.expr(f"least(count(1), ceil(sum(n_shingles + {_SET_OVERHEAD}) / {cell_shingles})) AS parts")
+    parts = F.expr(f"least(count(1), ceil({_LOAD} / {cell_shingles})) AS parts")
     families = led.groupBy("leader").agg(parts)
     homes = skew_join(led, families, "leader").selectExpr(
-        "set_id", "xxhash64(leader, pmod(xxhash64(set_id), parts)) AS cell"
+        "set_id", "leader", "xxhash64(leader, pmod(xxhash64(set_id), parts)) AS cell"
     )
     return candidates.join(homes, "set_id").join(families.toDF("set_id", "led_parts"), "set_id", "left")
 
@@ -135,28 +137,35 @@ def _with_shingles(placed: Segment, docs: DataFrame, settings: MinHash) -> DataF
 def _verified(visits: DataFrame, percent: int) -> DataFrame:
     columns = ("meeting", "set_id", "node", "side", "popularity", "bands", "shingles")
     meetings = visits.select(*columns).groupBy("meeting")
-    return meetings.applyInArrow(lambda cell: verified_forest(cell, percent), "src long, dst long")
+    return meetings.applyInArrow(lambda meeting: verified_forest(meeting, percent), "src long, dst long")
 
 
 def _home_visits(shingled: DataFrame) -> DataFrame:
     led = "if(led_parts IS NULL, array(), transform(sequence(0L, led_parts - 1), part -> xxhash64(set_id, part)))"
     meetings = f"explode(array_union(array(cell), {led})) AS meeting"
-    return shingled.selectExpr("*", "set_id AS node", "set_id AS side", meetings)
+    return shingled.selectExpr("*", "set_id AS node", "0L AS side", meetings)
 
 
-def _unsettled(placed: DataFrame, groups: DataFrame) -> DataFrame:
-    """The members of the buckets that span cells and groups, with their group as ``node`` and the ``smallest`` size."""
-    grouped = placed.join(groups.toDF("set_id", "component"), "set_id", "left")
-    members = _by_band(grouped, "cell", "n_shingles", "coalesce(component, set_id) AS node")
+def _with_node(sets: DataFrame, roots: DataFrame) -> DataFrame:
+    return sets.join(roots, "set_id", "left").selectExpr("*", "coalesce(root, set_id) AS node")
+
+
+def _unsettled(placed: DataFrame) -> DataFrame:
+    """The sets that lie in ``buckets`` which span cells and nodes, each with the size of its ``smallest`` set."""
+    members = _by_band(placed, "leader", "cell", "n_shingles", "node")
     spanning = F.expr("min(cell) < max(cell) AND min(node) < max(node) AS spans")
     buckets = members.groupBy("band").agg(F.expr("min(n_shingles) AS smallest"), spanning)
-    return skew_join(members, buckets.where("spans").drop("spans"), "band")
+    return (
+        skew_join(members, buckets.where("spans").drop("spans"), "band")
+        .groupBy("set_id", "leader", "node", "n_shingles")
+        .agg(F.expr("collect_list(struct(band, smallest)) AS buckets"))
+    )
 
 
 def _hopeful(unsettled: DataFrame, shingled: DataFrame, percent: int) -> DataFrame:
-    """Those members that share enough shingles with all unsettled sets together to link within their bucket."""
+    """Those sets that share enough shingles with all the others together to link in a bucket, with these ``bands``."""
     own_shingles = (
-        shingled.join(unsettled.select("set_id").distinct(), "set_id", "left_semi")
+        shingled.join(unsettled, "set_id", "left_semi")
         .selectExpr("set_id", "explode(shingles) AS shingle")
         .groupBy("shingle")
         .agg(F.expr("min(set_id) AS set_id"), F.expr("count(1) AS holders"))
@@ -164,36 +173,52 @@ def _hopeful(unsettled: DataFrame, shingled: DataFrame, percent: int) -> DataFra
         .groupBy("set_id")
         .agg(F.expr("count(1) AS n_own"))
     )
+    may_link = f"{100 + percent} * n_shared >= {percent} * (n_shingles + greatest(bucket.smallest, n_shared))"
     return (
         unsettled.join(own_shingles, "set_id", "left")
         .selectExpr("*", "n_shingles - coalesce(n_own, 0) AS n_shared")
-        .where(f"{100 + percent} * n_shared >= {percent} * (n_shingles + greatest(smallest, n_shared))")
-        .select("set_id", "band", "cell", "node")
+        .selectExpr("set_id", "leader", "node", "n_shingles", f"filter(buckets, bucket -> {may_link}).band AS bands")
+        .where("size(bands) > 0")
     )
 
 
-def _guest_visits(hopeful: DataFrame, shingled: DataFrame) -> DataFrame:
-    """Each set once for every other cell in which a set of another group shares a band with it."""
-    hosts = hopeful.groupBy("band", F.expr("cell AS host")).agg(F.expr("min(node) AS low"), F.expr("max(node) AS high"))
+def _dealt_again(hopeful: DataFrame, cell_shingles: int) -> DataFrame:
+    """The sets with a new ``cell``: an inner one if they are connected to their leader, else an outer one."""
+    sides = {"inner": "node = leader", "outer": "node <> leader"}
+    loads = (F.expr(f"{_LOAD} FILTER (WHERE {belongs}) AS {side}_load") for side, belongs in sides.items())
+    # Few stragglers are cheap to copy, so the cells that they visit can be small and share the work among more tasks.
+    room = f"least(greatest(outer_load, {cell_shingles} / 8), {cell_shingles})"
+    parts = f"ceil(if(node = leader, inner_load, outer_load) / {room})"
+    cell = f"xxhash64(leader, node = leader, pmod(xxhash64(set_id), {parts})) AS cell"
+    return skew_join(hopeful, hopeful.groupBy("leader").agg(*loads), "leader").selectExpr("*", cell)
+
+
+def _guest_visits(dealt: DataFrame, shingled: DataFrame) -> DataFrame:
+    """Each set once for every cell, its own included, in which a set of another node shares a band with it."""
+    guests = _by_band(dealt, "node", "cell")
+    hosts = guests.groupBy("band", F.expr("cell AS host")).agg(F.expr("min(node) AS low"), F.expr("max(node) AS high"))
     invited = (
-        fan_out_join(hopeful, hosts, ["band"], also="cell <> host AND NOT (node = low AND node = high)")
-        .groupBy("set_id", "node")
+        fan_out_join(guests, hosts, ["band"], also="NOT (node = low AND node = high)")
+        .groupBy("set_id", "node", F.expr("cell AS side"))
         .agg(F.expr("collect_set(xxhash64(least(cell, host), greatest(cell, host))) AS meetings"))
     )
-    return shingled.join(invited, "set_id").selectExpr("*", "cell AS side", "explode(meetings) AS meeting")
+    return shingled.join(invited, "set_id").selectExpr("*", "explode(meetings) AS meeting")
 
 
-def _linked_sets(docs: DataFrame, sets: DataFrame, settings: MinHash) -> DataFrame:
-    """``set_id`` and ``component`` of the sets that link to another."""
+def _components(docs: DataFrame, sets: DataFrame, settings: MinHash) -> DataFrame:
+    """Every set with its ``first_doc`` and its ``component``."""
     candidates = materialize(_candidates(sets), "candidates").read()
     placed = materialize(_placed(candidates, settings.cell_shingles), "cells")
     shingled = materialize(_with_shingles(placed, docs, settings), "shingles").read()
-    groups = materialize(connected_components(_verified(_home_visits(shingled), settings.percent)), "groups").read()
-    if (unsettled := materialize(_unsettled(placed.read(), groups), "unsettled")).row_count:
+    # A leader comes first in the cells that it leads, so a set has a root only in its home cell.
+    roots = materialize(_verified(_home_visits(shingled), settings.percent).toDF("set_id", "root"), "roots").read()
+    links = roots.join(roots.selectExpr("root AS set_id").distinct(), "set_id").toDF("src", "dst")
+    if (unsettled := materialize(_unsettled(_with_node(placed.read(), roots)), "unsettled")).row_count:
         hopeful = materialize(_hopeful(unsettled.read(), shingled, settings.percent), "hopeful").read()
-        if (more := materialize(_verified(_guest_visits(hopeful, shingled), settings.percent), "links")).row_count:
-            groups = materialize(connected_components(groups.toDF("src", "dst").union(more.read())), "groups").read()
-    return groups.toDF("set_id", "component")
+        visits = _guest_visits(_dealt_again(hopeful, settings.cell_shingles), shingled)
+        links = links.union(_verified(visits, settings.percent))
+    members = skew_join(_with_node(sets, roots), connected_components(links), "node", "left")
+    return members.selectExpr(*_SET, "first_doc", "coalesce(component, node) AS component")
 
 
 def minhash_components(docs: DataFrame, settings: MinHash = MinHash()) -> DataFrame:
@@ -210,10 +235,9 @@ def minhash_components(docs: DataFrame, settings: MinHash = MinHash()) -> DataFr
     docs = docs.selectExpr("bigint(doc_id)", "text")
     signed = materialize(_signed(docs, settings), "signatures").read()
     sets = materialize(_distinct_sets(signed), "sets").read()
-    members = sets.join(_linked_sets(docs, sets, settings), "set_id", "left")
-    names = members.dropna(subset="component").groupBy("component").agg(F.expr("min(first_doc) AS least_doc"))
-    named = skew_join(members.withColumn("component", F.coalesce("component", "set_id")), names, "component", "left")
-    named = named.selectExpr(*_SET, "coalesce(least_doc, first_doc) AS least_doc")
+    members = materialize(_components(docs, sets, settings), "members").read()
+    names = members.groupBy("component").agg(F.expr("min(first_doc) AS least_doc"))
+    named = skew_join(members, names, "component").select(*_SET, "least_doc")
     return skew_join(signed, named, _SET, "left").selectExpr(
         "doc_id", "n_shingles", "coalesce(least_doc, doc_id) AS component_id", "doc_id <=> component_id AS kept"
     )

@@ -6,7 +6,8 @@ See Ertl, "SuperMinHash - A New Minwise Hashing Algorithm for Jaccard Similarity
 import numpy as np
 import pyarrow as pa
 
-from fundmill.llm.words import mixed, ranges
+from fundmill.llm.inverted_lists import InvertedLists
+from fundmill.llm.words import mixed
 
 _EMPTY = np.iinfo(np.int64).max
 _CHOICE_BITS, _FRACTION_BITS = 24, 40
@@ -52,47 +53,45 @@ def band_hashes(signed: np.ndarray, bands: int) -> np.ndarray:
 
 
 class _Sets:
-    """The sets in a column, kept without the elements that only one of them has."""
+    """The sets in a column, each kept as its difference from the *centre*: the elements that most of them hold.
+
+    Two sets that hold a and b of a centre of c overlap in a + b - c, plus what their differences share.
+    """
 
     def __init__(self, column: pa.ChunkedArray):
         lists = column.combine_chunks()
-        self.sizes = lists.value_lengths().to_numpy().astype(np.int64)
-        _, numbers, holders = np.unique(lists.flatten().to_numpy(), return_inverse=True, return_counts=True)
-        is_shared = holders[numbers] > 1
-        self.shared = _segment_sums(is_shared, self.sizes)
-        self._numbers, self._starts = numbers[is_shared], self.shared.cumsum() - self.shared
-        self._marked = np.zeros(len(holders), bool)
-
-    def overlaps(self, probe: int, others: np.ndarray) -> np.ndarray:
-        own = self._numbers[self._starts[probe] :][: self.shared[probe]]
-        self._marked[own] = True
-        hits = self._marked[self._numbers[ranges(self._starts[others], self.shared[others])]]
-        self._marked[own] = False
-        return _segment_sums(hits, self.shared[others])
-
+        self.sizes, sets = lists.value_lengths().to_numpy().astype(np.int64), lists.value_parent_indices().to_numpy()
+        _, elements, holders = np.unique(lists.flatten().to_numpy(), return_inverse=True, return_counts=True)
+        centre, is_central = (2 * holders > len(lists)).nonzero()[0], 2 * holders[elements] > len(lists)
+        holds = np.zeros((len(lists), len(centre)), bool)
+        holds[sets[is_central], centre.searchsorted(elements[is_central])] = True
+        (lacking, lacked), is_extra = (~holds).nonzero(), ~is_central & (holders[elements] > 1)
+        differences = np.append(lacking, sets[is_extra]), np.append(centre[lacked], elements[is_extra])
+        self._held, self._centre, self._lists = holds.sum(axis=1), len(centre), InvertedLists(len(lists), *differences)
 
-def _segment_sums(flags: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    return np.diff(np.append(0, flags.cumsum())[lengths.cumsum()], prepend=0)
+    def overlaps(self, probe: int, first: int) -> np.ndarray:
+        return self._held[probe] + self._held[first:] - self._centre + self._lists.overlaps(probe, first)
 
 
-def verified_forest(cell: pa.Table, percent: int) -> pa.Table:
-    """Edges (``src``, ``dst``) that connect the ``node`` values of a cell's sets just as all their links do.
+def verified_forest(meeting: pa.Table, percent: int) -> pa.Table:
+    """For the sets of a meeting, edges from each ``node`` (``src``) to that of the first set it is connected with.
 
-    Two sets of different ``side`` link if they share one of their ``bands`` and their ``shingles`` reach
-    ``percent`` similarity. A union-find skips pairs that are connected already. Sets go by falling
-    ``popularity``, so the centre of a family unites most of it in one pass.
+    Two sets link if they share one of their ``bands`` and their ``shingles`` reach ``percent`` similarity.
+    If the sets come from two ``side``s, only pairs across are verified. A union-find skips a set that is connected
+    to all later ones. Sets go by falling ``popularity``, so the centre of a family unites most of it in one pass.
     """
-    cell = cell.sort_by([("popularity", "descending"), ("set_id", "ascending")])
-    shingles, bands = _Sets(cell["shingles"]), _Sets(cell["bands"])
-    nodes, sides = cell["node"].to_numpy(), cell["side"].to_numpy()
-    roots = nodes.copy()
-    for probe in range(len(cell) - 1):
-        others = np.arange(probe + 1, len(cell))
-        needed = -(-percent * (shingles.sizes + shingles.sizes[probe]) // (100 + percent))
-        may_link = np.minimum(shingles.shared, shingles.shared[probe]) >= needed
-        others = others[(may_link & (roots != roots[probe]) & (sides != sides[probe]))[others]]
-        if len(others):
-            others = others[bands.overlaps(probe, others) > 0]
-            linked = others[shingles.overlaps(probe, others) >= needed[others]]
-            roots[np.isin(roots, roots[linked])] = roots[probe]
-    return pa.table({"src": nodes, "dst": roots}).filter(nodes != roots)
+    meeting = meeting.sort_by([("side", "ascending"), ("popularity", "descending"), ("set_id", "descending")])
+    shingles, bands = _Sets(meeting["shingles"]), _Sets(meeting["bands"])
+    nodes, sides = meeting["node"].to_numpy(), meeting["side"].to_numpy()
+    roots, second_side = np.arange(len(meeting)), sides.searchsorted(sides[-1])
+    for probe in range(second_side or len(meeting) - 1):
+        first = second_side or probe + 1
+        if (linked := roots[first:] != roots[probe]).any():
+            linked &= bands.overlaps(probe, first) > 0
+        if linked.any():
+            both_sizes = shingles.sizes[probe] + shingles.sizes[first:]
+            linked &= (100 + percent) * shingles.overlaps(probe, first) >= percent * both_sizes
+        if linked.any():
+            merging = np.append(roots[first:][linked], roots[probe])
+            roots[np.isin(roots, merging)] = merging.min()
+    return pa.table({"src": nodes, "dst": nodes[roots]}).filter(nodes != nodes[roots])

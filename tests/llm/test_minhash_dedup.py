@@ -3,11 +3,15 @@ from dataclasses import replace
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from fundmill.files import segment
+from fundmill.llm import minhash_dedup
 from fundmill.llm.minhash_dedup import CLOSE_COPIES, MinHash, document_minhash_groups, minhash_components
-from fundmill.llm.superminhash import band_hashes, draws, signatures
+from fundmill.llm.superminhash import band_hashes, draws, signatures, verified_forest
 from fundmill.plain_sql import plain_sql
 from tests.comparing import assert_same_rows, connect, values
 from tests.llm.texts import DOCS, ODD_TEXTS, edited, prose, with_clashing_columns
@@ -82,6 +86,44 @@ def test_groups_equal_comparing_all_pairs_however_families_are_cut(frame, monkey
     assert 50 < sum(kept for *_, kept in found) < len(rows) - 50
 
 
+@settings(max_examples=300, deadline=None)
+@given(
+    st.lists(
+        st.tuples(st.sets(st.integers(0, 7), min_size=1), st.sets(st.integers(0, 3), min_size=1), st.integers(0, 1)),
+        min_size=1,
+        max_size=10,
+    ),
+    st.integers(30, 100),
+)
+def test_a_meeting_connects_exactly_what_its_verified_pairs_do(sets, percent):
+    groups = {number: {number} for number in range(len(sets))}
+    shingles, bands, sides = zip(*sets, strict=True)
+    for a, b in combinations(groups, 2):
+        is_similar = 100 * len(shingles[a] & shingles[b]) >= percent * len(shingles[a] | shingles[b])
+        if is_similar and bands[a] & bands[b] and (sides[a] != sides[b] or len(set(sides)) == 1):
+            groups |= dict.fromkeys(merged := groups[a] | groups[b], merged)
+
+    columns = {"shingles": [*map(list, shingles)], "bands": [*map(list, bands)], "side": sides}
+    edges = verified_forest(pa.table(columns | dict.fromkeys(("set_id", "node", "popularity"), [*groups])), percent)
+    roots = {number: number for number in groups} | dict(zip(*edges.to_pydict().values(), strict=True))
+    assert {a: {b for b in roots if roots[b] == roots[a]} for a in roots} == groups
+
+
+def test_the_settled_part_of_a_large_family_travels_only_to_meet_its_stragglers(frame, monkeypatch):
+    chance, visits, guest_visits = random.Random(27), [], minhash_dedup._guest_visits
+    template = prose(chance, 100)
+    texts = [[*template, f"visitor{number}"] for number in range(600)]
+    for place in range(4):
+        # A pair of texts that is too far from the template, but holds enough of it that no bound rules it out.
+        texts += [[*template[place:], *ending, last] for ending in [prose(chance, 25)] for last in ("a", "b")]
+    rows = list(enumerate(map(" ".join, texts)))
+    monkeypatch.setattr(minhash_dedup, "_guest_visits", lambda *given: visits.append(guest_visits(*given)) or visits[0])
+    found = values(minhash_components(frame(DOCS, rows), replace(CLOSE_COPIES, cell_shingles=30_000)))
+    assert found == components_by_all_pairs(rows) and sum(kept for *_, kept in found) == 5
+    # With ten home cells that all meet, there would be over 5,000 visits.
+    assert 600 < visits[0].count() < 1400
+
+
 def test_null_and_repeated_ids(frame):
     long, other = (" ".join(prose(random.Random(seed), 30_000)) for seed in (25, 26))
     rows = [(None, long), (5, f"{long} more"), (5, f"{long} more"), (5, other), (3, f"{other} too"), (None, "alone")]
