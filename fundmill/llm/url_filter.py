@@ -55,8 +55,12 @@ class UrlModel:
     def block_probability(self, features: Column) -> Column:
         """The model's output for an array of bucket numbers, taken as a vector of unit length."""
         weights = F.from_json(F.lit(json.dumps([round(weight, 5) for weight in self.weights])), "array<double>")
-        margin = F.aggregate(features, F.lit(0.0), lambda so_far, bucket: so_far + F.get(weights, bucket))
-        return 1 / (1 + F.exp(-margin / F.sqrt(F.size(features))))
+
+        def margin(parsed: Column) -> Column:
+            return F.aggregate(features, F.lit(0.0), lambda so_far, bucket: so_far + F.get(parsed, bucket))
+
+        # Bound outside the loop: on rows held in memory, Spark evaluates the expression before it folds constants.
+        return 1 / (1 + F.exp(-F.transform(F.array(weights), margin)[0] / F.sqrt(F.size(features))))
 
 
 def _features(buckets: int) -> str:
