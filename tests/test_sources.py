@@ -151,7 +151,8 @@ def test_retention_archives_each_row_once_as_it_ages(spark, raw, warehouse):
         return [values(warehouse.read(table), "right(asset_id, 1)") for table in places]
 
     assert sweep(raw.path, date(2025, 1, 10)) == sweep(raw.path, date(2025, 1, 10)) == [["1", "2"], ["3", "4"]]
-    assert sweep(warehouse.root, date(2025, 1, 11)) == [["1", "2", "3"], ["4"]]
+    # A day later, row 1 is six days old and leaves the archive.
+    assert sweep(warehouse.root, date(2025, 1, 11)) == [["2", "3"], ["4"]]
     assert RawSource(spark, raw.path).read(ASSETS).count() == 5
 
 
