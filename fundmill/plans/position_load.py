@@ -4,7 +4,7 @@ Positions sum live and archived facts. An archived position stays archived, with
 until its amounts change.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 from contextlib import ExitStack
 from functools import partial
 
@@ -20,6 +20,7 @@ from fundmill.operators.sets import union_all
 from fundmill.plans import gold
 from fundmill.plans.daily_jobs import JOB_CODES
 from fundmill.plans.silver import AMOUNTS
+from fundmill.warehouse.id_filters import index_ids
 from fundmill.warehouse.layout import archive_of, fixed_layout, partitioned
 from fundmill.warehouse.merge import (
     Merged,
@@ -28,6 +29,7 @@ from fundmill.warehouse.merge import (
     near_keys,
     remember_last_key,
     remove_keys,
+    searched_folders,
     unused_key,
     upsert,
     write_referring,
@@ -99,9 +101,10 @@ def _allocated(positions: DataFrame, securities: DataFrame) -> DataFrame:
     return skew_join(positions.selectExpr(*_ALLOCATED), teams, "security_key").selectExpr("*", gold.WHOLE_ALLOCATION)
 
 
-def _with_place(warehouse: Warehouse, table: str, *columns: str) -> DataFrame:
+def _with_place(warehouse: Warehouse, table: str, *columns: str, months: Collection[str] | None = None) -> DataFrame:
     return union_all(
-        warehouse.read(place).selectExpr(*columns, f"{literal(place)} AS _place") for place in warehouse.places(table)
+        warehouse.read(place, months).selectExpr(*columns, f"{literal(place)} AS _place")
+        for place in warehouse.places(table)
     )
 
 
@@ -197,12 +200,19 @@ def _sum_again(change: Change, run: Run, also_touched: Sequence[DataFrame]) -> M
 
 
 def _moved_allocations(change: Change) -> list[DataFrame]:
-    """The stored allocations whose security has gone to another team, as they should be now, if any has moved."""
+    """The stored allocations whose security has gone to another team, as they should be now, if any has moved.
+
+    A filter tells the months in which those securities have any. Only a move brings it up to date, by reading
+    the folders written since the last one, so other loads pay nothing for it.
+    """
     if not has_unread(change.warehouse, _POSITIONS, _SECURITIES):
         return []
     teams = take_unread(change, _POSITIONS, _SECURITIES, gold.MOVED_IN).selectExpr("security_key", *_TEAM)
     if not (teams := materialize(teams, "teams")).row_count:
         return []
-    stored = _with_place(change.warehouse, _BRIDGE, *_ALLOCATED, "allocation_pct", f"{_TEAM[0]} AS _old_team")
+    index_ids(change.warehouse, _BRIDGE)
+    months = {folder.part for folder in searched_folders(change.warehouse, _BRIDGE, teams, ["security_key"]).values()}
+    columns = *_ALLOCATED, "allocation_pct", f"{_TEAM[0]} AS _old_team"
+    stored = _with_place(change.warehouse, _BRIDGE, *columns, months=months)
     joined = skew_join(near_keys(stored, teams, ["security_key"]), teams.read(), "security_key")
     return [joined.where(f"{_TEAM[0]} <> _old_team").drop("_old_team")]

@@ -38,8 +38,12 @@ _ID_COLUMNS = {
     "position_transaction": "stm_transaction_id",
     "position_transactions_fact": "source_system_transaction_id",
     "portfolio_daily_contributions": "stm_transaction_id",
+    "position_team_bridge": "security_key",
 }
 
+# Ids of parents, any of which may stand in a large share of the rows.
+_REPEATED_IDS = {"security_key"}
+
 
 def _id_column(table: str) -> str | None:
     return "_record_id" if table.startswith("bronze.") else _ID_COLUMNS.get(table.rpartition(".")[2])
@@ -80,8 +84,9 @@ def _uncovered(warehouse: Warehouse, filters: Sequence[dict], folders: Mapping[s
 
 def build_filter(rows: DataFrame, id_column: str, partition: str, blocks: int) -> DataFrame:
     """The non-empty blocks of the filter of the rows' ids, in order within each task."""
+    ids = rows.selectExpr(f"xxhash64({id_column}) AS id_hash", f"{partition} AS part", _block(blocks))
     return (
-        rows.selectExpr(f"xxhash64({id_column}) AS id_hash", f"{partition} AS part", _block(blocks))
+        (ids.distinct() if id_column in _REPEATED_IDS else ids)
         .selectExpr("*", f"block DIV {_BLOCKS_PER_FILE} AS stretch")
         # A task's ids seldom share a block, so aggregating before the shuffle would only widen the rows.
         .repartition("stretch")

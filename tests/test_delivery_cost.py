@@ -21,7 +21,7 @@ from fundmill.warehouse.merge import CHANGED_SINCE, searched_folders, upsert
 from fundmill.warehouse.runlog import RunLog
 from fundmill.warehouse.store import Draft, Warehouse
 from tests.comparing import values
-from tests.deliveries import MASTERS, asset, security, transaction
+from tests.deliveries import MASTERS, asset, security, team, transaction
 
 TABLE = "silver.things"
 TRADES, TRADE_ID = silver.TRANSACTION.name, silver.TRANSACTION.key
@@ -187,6 +187,23 @@ def test_securities_that_stay_with_their_team_open_no_stored_allocation(spark, r
     assert (run.rows_inserted, run.rows_updated) == (1, 1)
 
 
+def test_a_security_that_changes_teams_opens_only_the_months_of_its_allocations(spark, raw, warehouse, monkeypatch):
+    monkeypatch.setattr(id_filters, "MIN_FILTERED_ROWS", 1)
+    trades = (transaction(n, of_security=n, as_of_date=f"2025-0{n}-01") for n in (1, 2, 3))
+    raw.deliver("2025-05-01", *MASTERS, team(2), security(2), security(3), *trades)
+    raw.deliver("2025-05-02", security(1, of_team=2), transaction(4, of_security=2, as_of_date="2025-04-01"))
+    raw.deliver("2025-05-03", security(2, of_team=2))
+    load, bridge = Load.between(spark, raw.path, warehouse.root), gold.POSITION.bridge
+    tables = [silver.SECURITY, gold.SECURITY, gold.POSITION]
+    for batch in ("2025-05-01", "2025-05-02"):
+        load.run([*tables, silver.TRANSACTION, gold.TRANSACTION], in_batch(batch))
+    damage(warehouse.folders(bridge, ["2025-03"]))
+
+    load.run(tables, in_batch("2025-05-03"))
+    allocations = warehouse.read(bridge, ["2025-01", "2025-02", "2025-04"])
+    assert values(allocations, "month(as_of_date)", *gold.TEAM.keys) == [(1, "IT-2"), (2, "IT-2"), (4, "IT-2")]
+
+
 def test_a_draft_is_seen_by_nobody_until_it_is_released(spark, warehouse):
     warehouse.replace(TABLE, spark.range(1))
     draft = Draft(warehouse)
