@@ -4,9 +4,13 @@ Each task turns its texts into shards of an inverted index where they lie, so ne
 are shuffled. The corpus statistics are summed over all shards. Queries then visit the shards in
 blocks of bounded size, each task keeps a top list per query (:mod:`fundmill.llm.mask_search`), and
 Spark merges those lists. Scores are integers, so they do not depend on how the corpus is cut.
+
+In an index of S shards, about sqrt(S) are searched first if S is large. The last score of a full list there is a
+floor for the final one. All tasks start from it, so they score few masks, and send on the order of sqrt(S) lists'
+worth of hits per query instead of one list each. The result is the same with any floor found this way.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass
 
 import numpy as np
@@ -16,7 +20,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from fundmill.files.scratch import materialize
-from fundmill.files.segment import scan
+from fundmill.files.segment import Segment, scan
 from fundmill.functions.sql import ddl
 from fundmill.llm.batches import map_batches
 from fundmill.llm.corpus import read_table
@@ -30,6 +34,8 @@ from fundmill.operators.joins import skew_join
 _SHARD_BYTES, _SHARD_DOCUMENTS = 16 << 20, 1 << 13
 _SHARD = "doc_ids array<long>, sizes array<long>, terms array<string>, holders array<int>, places binary, counts binary"
 _HITS = {"query": "long", "doc_id": "long", "score": "long"}
+# With fewer shards, finding floors costs more than it saves.
+_MIN_SHARDS_FOR_FLOORS = 256
 
 
 @dataclass(frozen=True)
@@ -117,16 +123,18 @@ def _opened(
     return Shard(identities, holders[found], places, ranking.gains(counts, sizes.to_numpy()[places], *corpus)), in_shard
 
 
-def _search_block(index: DataFrame, block: list[Row], ranking: Ranking, corpus: tuple[int, int]) -> list[str]:
-    """Write the hits of a block of queries, and return their folders."""
+def _search_block(
+    index: DataFrame, block: list[Row], ranking: Ranking, corpus: tuple[int, int], floors: Mapping[int, int]
+) -> Segment:
+    """Write the ranked hits of a block of queries, among the scores that reach their ``floors``."""
     encoded = pa.array([entry.term for query in block for entry in query.terms]).dictionary_encode()
     numbers = np.split(encoded.indices.to_numpy(), np.cumsum([len(query.terms) for query in block])[:-1])
     weighted = [(query.query, np.array([entry.weight for entry in query.terms])) for query in block]
-    shared = index.sparkSession.sparkContext.broadcast((encoded.dictionary, numbers, weighted))
+    shared = index.sparkSession.sparkContext.broadcast((encoded.dictionary, numbers, weighted, floors))
 
     def search_shards(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
-        vocabulary, terms_of, queries = shared.value
-        best = {query: TopList(ranking.top) for query, _ in queries}
+        vocabulary, terms_of, queries, floor_of = shared.value
+        best = {query: TopList(ranking.top, floor_of.get(query, 1)) for query, _ in queries}
         for stored in (batch.slice(row, 1) for batch in batches for row in range(len(batch))):
             shard, in_shard = _opened(stored, vocabulary, ranking, corpus)
             for (query, weights), terms in zip(queries, map(in_shard.take, terms_of), strict=True):
@@ -137,16 +145,26 @@ def _search_block(index: DataFrame, block: list[Row], ranking: Ranking, corpus:
     hits = map_batches(index, search_shards, ddl(_HITS))
     written = materialize(top_per_key(hits, ["query"], "score DESC, doc_id NULLS LAST", ranking.top, "rank"), "hits")
     shared.destroy()
-    return list(written.folders)
+    return written
+
+
+def _floors(pilot: Segment, block: list[Row], ranking: Ranking, corpus: tuple[int, int]) -> dict[int, int]:
+    """For those queries of a block whose list some shards fill by themselves, its last score."""
+    hits = _search_block(pilot.read(), block, ranking, corpus, {}).read()
+    return dict(hits.where(f"rank = {ranking.top}").select("query", "score").collect())
 
 
 def search(index: DataFrame, queries: DataFrame, ranking: Ranking = Ranking()) -> DataFrame:
     """Like :func:`rank_documents`, in an index of :func:`build_index`, which is read more than once."""
-    documents, all_terms = index.selectExpr("explode(sizes) AS n").selectExpr("count_if(n > 0)", "sum(n)").first()
+    sizes = index.selectExpr("posexplode(sizes) AS (place, n)")
+    shards, documents, all_terms = sizes.selectExpr("count_if(place = 0)", "count_if(n > 0)", "sum(n)").first()
+    pilot = materialize(index.sample(shards**-0.5, seed=0), "pilot") if shards >= _MIN_SHARDS_FOR_FLOORS else None
     numbered = queries.select("item_id", "text").distinct().selectExpr("*", "monotonically_increasing_id() AS query")
     numbered = materialize(numbered, "queries").read()
-    blocks = _blocks(_weighted_queries(index, numbered, documents), ranking.block_terms)
-    folders = [folder for block in blocks for folder in _search_block(index, block, ranking, (documents, all_terms))]
+    corpus, folders = (documents, all_terms), []
+    for block in _blocks(_weighted_queries(index, numbered, documents), ranking.block_terms):
+        floors = _floors(pilot, block, ranking, corpus) if pilot else {}
+        folders += _search_block(index, block, ranking, corpus, floors).folders
     hits = scan(index.sparkSession, _HITS | {"rank": "int"}, folders)
     return hits.join(numbered, "query").select("item_id", "rank", "doc_id", "score")
 

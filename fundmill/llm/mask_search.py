@@ -14,15 +14,18 @@ _MAX_MASK_BITS = 1 << 22
 
 
 class TopList:
-    """The best documents of one query so far. ``entries`` has a score, a flag for a null id, and an id in each row."""
+    """The best documents of one query so far. ``entries`` has a score, a flag for a null id, and an id in each row.
 
-    def __init__(self, length: int):
-        self._length, self.entries = length, np.empty((0, 3), np.int64)
+    No score under the ``floor`` enters, even while the list has room.
+    """
+
+    def __init__(self, length: int, floor: int = 1):
+        self._length, self._floor, self.entries = length, floor, np.empty((0, 3), np.int64)
 
     @property
     def threshold(self) -> int:
         """The least score that may still enter; one that ties can win by its id."""
-        return self.entries[-1, 0] if len(self.entries) == self._length else 1
+        return self.entries[-1, 0] if len(self.entries) == self._length else self._floor
 
     def offer(self, scores: np.ndarray, identities: np.ndarray) -> None:
         """Take in documents, whose ``identities`` are rows of the flag and the id."""

@@ -4,6 +4,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pytest
 
 from fundmill.llm import lexical_search, mask_search
 from fundmill.llm.lexical_search import Ranking, benchmark_search, build_index, rank_documents, search
@@ -33,7 +34,9 @@ def score_every_document(docs, items, top):
     return found
 
 
-def test_masks_give_what_scoring_every_document_does_across_shards_and_blocks(frame, monkeypatch):
+@pytest.mark.parametrize("floors_from", [2, lexical_search._MIN_SHARDS_FOR_FLOORS])
+def test_masks_give_what_scoring_every_document_does_across_shards_and_blocks(frame, monkeypatch, floors_from):
+    monkeypatch.setattr(lexical_search, "_MIN_SHARDS_FOR_FLOORS", floors_from)
     monkeypatch.setattr(lexical_search, "_SHARD_DOCUMENTS", 64)
     monkeypatch.setattr(mask_search, "_MAX_MASK_BITS", 500)
     chance = random.Random(21)
@@ -62,6 +65,25 @@ def test_masks_that_cannot_reach_the_list_are_not_scored():
     assert best.entries[:, 0].tolist() == sorted(np.bincount(places, weights.repeat(holders)))[:-4:-1]
 
 
+def test_floors_from_some_shards_lose_no_document_that_ties_with_them(frame, monkeypatch):
+    floors, find_floors = [], lexical_search._floors
+    monkeypatch.setattr(lexical_search, "_floors", lambda *given: floors.append(find_floors(*given)) or floors[-1])
+    monkeypatch.setattr(lexical_search, "_MIN_SHARDS_FOR_FLOORS", 2)
+    docs = [(number, "tied words" if number % 2 else "other words") for number in range(300)] + [(300, "rare")]
+    items = [(1, "tied"), (2, "rare")]
+    found = rank_documents(frame(DOCS, docs).repartition(16), frame(ITEMS, items), Ranking(top=3))
+    assert Counter(values(found)) == score_every_document(docs, items, 3)
+    assert [list(block.values()) for block in floors] == [values(found.where("item_id = 1"), "min(score)")]
+
+
+def test_a_shard_under_the_floor_scores_nothing():
+    identities = np.column_stack([np.zeros(50, int), np.arange(50)])
+    shard, query = Shard(identities, np.array([50]), np.arange(50), np.arange(50)), (np.array([0]), np.array([2]))
+    assert shard.search(*query, TopList(3, floor=99)) == 0
+    shard.search(*query, best := TopList(3, floor=98))
+    assert best.entries.tolist() == [[98, 0, 49]]
+
+
 def test_stored_indexes_are_searched_as_one(spark, frame, tmp_path):
     docs, items = [(1, "old news"), (2, "old old story"), (3, "fresh news"), (4, None)], [(1, "news story")]
     for part in (docs[:2], docs[2:3], docs[3:]):
