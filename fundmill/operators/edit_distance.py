@@ -4,7 +4,8 @@ A text is cut into a fixed number of q-grams that do not overlap. k edits spoil
 near text has all the others, in order and almost in place. Joining on single q-grams would pair up
 all names that say "TERM LOAN". The join key is therefore all surviving q-grams together: one key per
 choice of k to leave out, and on the probing side also per change in the length of each that is left out.
-Texts meet only if they agree outside of k short stretches, so the pairs follow the result in number.
+Texts meet only if they agree outside of k short stretches. Short texts are measured where they meet,
+so the pairs that are shuffled follow the result in number.
 """
 
 import math
@@ -20,6 +21,9 @@ from fundmill.session import in_parallel, shuffle_partitions
 _MAX_GRAMS = 8
 _MAX_KEYS_PER_PROBE = 400
 
+# A text up to this length goes along with each of its keys. A longer one is fetched for each of its pairs.
+_MAX_CARRIED_LENGTH = 64
+
 
 def _growths(gaps: int, edits: int) -> Iterator[tuple[int, ...]]:
     """All ways in which so many gaps can grow or shrink by at most ``edits`` characters in total."""
@@ -61,7 +65,11 @@ def _keys(texts: DataFrame, side: str, max_distance: int, edits: int) -> DataFra
         .selectExpr("*", f"inline(array({listed})) AS ({', '.join(names)})")
         .selectExpr("*", "own_length - growth AS cut_length")
         .where("cut_length >= 0")
-        .selectExpr(side, f"xxhash64(cut_length, gaps, {', '.join(map(kept, runs))}) AS key")
+        .selectExpr(
+            side,
+            f"if(own_length <= {_MAX_CARRIED_LENGTH}, text, NULL) AS {side}_of",
+            f"xxhash64(cut_length, gaps, {', '.join(map(kept, runs))}) AS key",
+        )
     )
 
 
@@ -77,8 +85,13 @@ def edit_distance_join(probes: DataFrame, others: DataFrame, max_distance: int)
     distinct = (texts.toDF("text").dropna().distinct() for texts in (probes, others))
     probes, others = in_parallel(probes.sparkSession, lambda texts: materialize(texts, "texts").read(), distinct)
     probe_keys = _keys(probes, "probe_hash", max_distance, edits=max_distance)
-    pairs = fan_out_join(probe_keys, _keys(others, "other_hash", max_distance, edits=0), ["key"]).drop("key").distinct()
+    other_keys = _keys(others, "other_hash", max_distance, edits=0)
+    may_be_near = f"(levenshtein(probe_hash_of, other_hash_of, {max_distance}) >= 0) IS NOT FALSE"
+    met = fan_out_join(probe_keys, other_keys, ["key"], may_be_near, exploded=True)
+    pairs = met.select("probe_hash", "other_hash").distinct()
     for side, texts in {"probe": probes, "other": others}.items():
-        pairs = skew_join(pairs, texts.selectExpr(f"xxhash64(text) AS {side}_hash", f"text AS {side}"), f"{side}_hash")
+        # Texts compress so well that their files say little about the size of a broadcast.
+        by_hash = texts.selectExpr(f"xxhash64(text) AS {side}_hash", f"text AS {side}").hint("merge")
+        pairs = skew_join(pairs, by_hash, f"{side}_hash")
     measured = pairs.selectExpr("probe", "other", f"levenshtein(probe, other, {max_distance}) AS distance")
     return measured.where("distance >= 0")

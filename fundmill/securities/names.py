@@ -33,16 +33,18 @@ def name_candidates(tables: Tables, max_distance: int = 2, listed: int = 5) -> D
     own, market = in_parallel(own.sparkSession, tables.for_reuse, [own, market.where("other <> ''")])
     near = materialize(edit_distance_join(own.select("probe"), market.select("other"), max_distance), "names").read()
 
+    # Both sides of these joins grow with the tables, however small their files look, so neither is broadcast.
     counts = (
-        skew_join(near, market.groupBy("other").count(), "other")
+        skew_join(near, market.groupBy("other").count().hint("merge"), "other")
         .groupBy("probe", "distance")
         .agg(F.expr("sum(count) AS count"))
         .groupBy("probe")
         .agg(F.expr("sum(count) AS candidate_count"), F.expr("min_by(count, distance) AS closest_count"))
     )
-    offers = skew_join(near, top_per_key(market, ["other"], MARKET_SECURITY.key, listed).drop("_rank"), "other")
+    first_holders = top_per_key(market, ["other"], MARKET_SECURITY.key, listed).drop("_rank")
+    offers = skew_join(near, first_holders.hint("merge"), "other")
     ranked = top_per_key(offers, ["probe"], f"distance, {MARKET_SECURITY.key}", listed, "candidate_rank")
-    return skew_join(own, ranked.join(counts, "probe"), "probe").selectExpr(
+    return skew_join(own, ranked.join(counts.hint("merge"), "probe").hint("merge"), "probe").selectExpr(
         *(SECURITY.key, MARKET_SECURITY.key, "distance AS name_distance", "candidate_rank", "candidate_count"),
         "CASE WHEN candidate_rank = 1 AND closest_count = 1 THEN 'FUZZY' END AS match_confidence",
         *("security_name", "market_name"),

@@ -1,10 +1,12 @@
 import os
+import re
 
 import pyarrow as pa
 import pytest
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from fundmill.files import segment
 from fundmill.session import build_session
 from fundmill.warehouse.store import Warehouse
 from tests.deliveries import RawFolder
@@ -67,3 +69,20 @@ def frame(spark):
         return spark.createDataFrame(pa.Table.from_pylist(named, to_arrow_schema(schema)))
 
     return build
+
+
+@pytest.fixture
+def moved(monkeypatch):
+    """Lists the input columns of each step of a kind, such as ``BroadcastExchange``, in the writes planned so far."""
+    plans, write = [], segment._write
+
+    def recording(rows, path, *more):
+        plans.append((path, rows._sc._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")))
+        return write(rows, path, *more)
+
+    def inputs(step: str, into: str = "") -> list[set[str]]:
+        found = (re.findall(rf"\) {step}\nInput (.*)", plan) for path, plan in plans if into in path)
+        return [set(re.findall(r"(\w+)#", columns)) for of_plan in found for columns in of_plan]
+
+    monkeypatch.setattr(segment, "_write", recording)
+    return inputs
