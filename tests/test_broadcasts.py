@@ -2,7 +2,9 @@
 
 import pytest
 
+from fundmill.files.scratch import materialize
 from fundmill.operators import joins
+from fundmill.operators.matching import Level, best_match, candidate_pairs
 from fundmill.securities.names import security_name_candidates
 from tests.comparing import values
 from tests.deliveries import market_security, security
@@ -22,3 +24,12 @@ def test_texts_too_long_to_go_along_with_their_keys_are_measured_all_the_same(fr
     probes, others = ["a" * 64, "b" * 90], ["a" * 63, "a" * 66, "b" * 89 + "c", "b" * 87 + "ccc"]
     near = edit_distance_join(frame("text STRING", zip(probes)), frame("text STRING", zip(others)), 2)
     assert values(near) == [(probes[0], others[0], 1), (probes[0], others[1], 2), (probes[1], others[2], 1)]
+
+
+def test_listing_candidates_broadcasts_no_identifiers(frame, moved):
+    own = materialize(frame("id INT, cusip STRING, isin STRING", [(1, "c", "i"), (2, None, None)]), "own")
+    market = materialize(frame("other INT, cusip STRING, isin STRING", [(7, "c", "i"), (8, None, "i")]), "market")
+    matched = own.read(), "id", market.read(), ["other"], [Level("C", "cusip"), Level("I", "isin")]
+    assert values(materialize(candidate_pairs(*matched), "pairs").read()) == [(1, 7, 0), (1, 8, 1)]
+    assert values(materialize(best_match(*matched), "best").read(), "id", "match.other") == [(1, 7), (2, None)]
+    assert moved("BroadcastExchange") == []
