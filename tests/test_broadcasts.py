@@ -1,13 +1,19 @@
 """What grows with the tables is not broadcast, however small its files are. All records are made up."""
 
+from datetime import date
+
 import pytest
 
 from fundmill.files.scratch import materialize
 from fundmill.operators import joins
 from fundmill.operators.matching import Level, best_match, candidate_pairs
+from fundmill.plans.filter_backfill import backfill_after, pull_and_load
+from fundmill.registry.changes import Decision
 from fundmill.securities.names import security_name_candidates
+from fundmill.sources.raw import RawSource
+from fundmill.sources.schemas import TRANSACTIONS
 from tests.comparing import values
-from tests.deliveries import market_security, security
+from tests.deliveries import MASTERS, asset, entity, market_security, security, team, transaction
 
 
 @pytest.mark.parametrize("pairs_per_cell", [1, joins.PAIRS_PER_CELL])
@@ -33,3 +39,22 @@ def test_listing_candidates_broadcasts_no_identifiers(frame, moved):
     assert values(materialize(candidate_pairs(*matched), "pairs").read()) == [(1, 7, 0), (1, 8, 1)]
     assert values(materialize(best_match(*matched), "best").read(), "id", "match.other") == [(1, 7), (2, None)]
     assert moved("BroadcastExchange") == []
+
+
+def test_a_backfill_of_many_records_broadcasts_none_of_their_ids(spark, raw, warehouse, frame, moved, monkeypatch):
+    monkeypatch.setattr(joins, "BULK_ROWS", 3)
+    allowed = [("CATEGORY", "TRADE", True), ("CATEGORY", "FEE", False), ("GROUP", "CORE", True)]
+    usual = {"raw_table": TRANSACTIONS.name, "effective_date": date(2025, 1, 1), "expiration_date": date(2025, 6, 1)}
+    filters = (dict(zip(("filter_type", "filter_value", "is_active"), row, strict=True)) for row in allowed)
+    raw.register("extraction_filters", *({"filter_id": n, **usual, **row} for n, row in enumerate(filters)))
+    trades = (transaction(n, transaction_category="FEE" if n % 2 else "TRADE") for n in range(10))
+    masters = (make(n) for make in (team, entity, asset) for n in range(2, 6))
+    securities = (security(n, security_group="CORE") for n in range(1, 6))
+    raw.deliver("2025-01-01", *MASTERS[:-1], *masters, *securities, *trades)
+    sources = RawSource(spark, raw.path)
+    pull_and_load(sources, warehouse)
+
+    changes = frame("filter_id LONG, is_active BOOLEAN", [(1, True)])
+    facts = materialize(backfill_after(sources, warehouse, changes, Decision(rationale="Wanted")), "facts").read()
+    assert values(facts, "source_system_transaction_id", "cause") == [(f"T{n}", "PULLED") for n in range(1, 10, 2)]
+    assert not any(columns & {"_record_id", "_bronze_record_id"} for columns in moved("BroadcastExchange"))
