@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from fundmill.commands import command
 from fundmill.files.scratch import materialize
 from fundmill.functions.sql import aliased
-from fundmill.operators.conform import SilverTable, latest_records, records_of
+from fundmill.operators.conform import SilverTable, records_of
 from fundmill.operators.joins import skew_join
 from fundmill.operators.sets import union_all
 from fundmill.plans import silver_load
@@ -53,8 +53,7 @@ def backfill(load: Load, table: SilverTable) -> DataFrame:
     ).read()
 
     with load.log.change(JOB_CODES[table], table.name, "REBUILD") as (change, run):
-        records = latest_records(table, raw, "_batch_id")
-        prepared = silver_load.prepare(table, records, load.read_silver, run, load.links_for(table))
+        prepared = load.prepare_latest(run, table, raw, "_batch_id")
         acted = _with_actions(table, skew_join(prepared, batches.drop("rows_raw"), "_batch_id", "left"))
         written = silver_load.sort_out(change, run, table, acted, routes={"superseded": "NOT _final"})
         final = written.accepted

@@ -7,6 +7,7 @@ from fundmill.operators import joins, sieves
 from fundmill.operators.conform import examine, examine_in_bulk, latest_records
 from fundmill.operators.sieves import Sieve, key_hash, sift
 from fundmill.plans import silver
+from fundmill.plans.backfill import backfill
 from fundmill.plans.load import Load
 from tests.comparing import assert_same_rows, values
 from tests.deliveries import MASTERS, transaction
@@ -52,3 +53,10 @@ def test_a_bulk_load_joins_no_whole_row_with_a_parent_table(history, in_bulk, mo
     assert (run.rows_inserted, run.rows_rejected) == (39, 5)
     sent = set().union(*moved("(?:Broadcast)?Exchange", "silver/position_transaction"))
     assert sent and not any(column.startswith("_found_") for column in sent)
+
+
+def test_a_bulk_backfill_joins_no_whole_row_with_a_parent_table(history, in_bulk, moved):
+    counts = values(backfill(history, TRADES), "rows_inserted", "rows_updated", "rows_unchanged", "rows_rejected")
+    assert counts == [(10, 1, 1, 5), (30, 0, 0, 0)]
+    sent = set().union(*moved("(?:Broadcast)?Exchange", "silver/position_transaction"))
+    assert sent and not any(column.startswith("_found_") for column in sent)
