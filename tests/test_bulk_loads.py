@@ -9,6 +9,9 @@ from fundmill.operators.sieves import Sieve, key_hash, sift
 from fundmill.plans import silver
 from fundmill.plans.backfill import backfill
 from fundmill.plans.load import Load
+from fundmill.sources.raw import in_batch
+from fundmill.warehouse import merge
+from fundmill.warehouse.layout import stamps_of
 from tests.comparing import assert_same_rows, values
 from tests.deliveries import MASTERS, transaction
 
@@ -60,3 +63,19 @@ def test_a_bulk_backfill_joins_no_whole_row_with_a_parent_table(history, in_bulk
     assert counts == [(10, 1, 1, 5), (30, 0, 0, 0)]
     sent = set().union(*moved("(?:Broadcast)?Exchange", "silver/position_transaction"))
     assert sent and not any(column.startswith("_found_") for column in sent)
+
+
+def test_a_bulk_upsert_inserts_updates_and_stamps(history, warehouse, monkeypatch):
+    monkeypatch.setattr(joins, "BULK_ROWS", 0)
+    history.run([TRADES], in_batch("2025-04-01"))
+    actions = history.run([TRADES], in_batch("2025-04-02"))[TRADES].actions
+    assert values(actions) == [("T0", "UNCHANGED"), ("T1", "UPDATE"), *((f"T{n}", "INSERT") for n in range(30, 40))]
+    assert values(warehouse.read(TRADES.name), "count(1)", "sum(transaction_amount_usd)") == [(40, 3812)]
+    assert values(warehouse.read(TRADES.name, ["2025-03"]), "count(1)") == [21]
+    assert values(warehouse.read(stamps_of(TRADES.name)), TRADES.key) == ["T0"]
+
+
+def test_keys_too_many_to_broadcast_still_narrow_the_stored_rows(spark, monkeypatch):
+    monkeypatch.setattr(merge, "MAX_BROADCAST_KEYS", 10)
+    near = values(merge.near_keys(spark.range(10_000), materialize(spark.range(100), "keys"), ["id"]))
+    assert near[:100] == list(range(100)) and len(near) < 400
