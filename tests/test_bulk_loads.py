@@ -6,14 +6,14 @@ from fundmill.files.scratch import materialize
 from fundmill.operators import joins, sieves
 from fundmill.operators.conform import examine, examine_in_bulk, latest_records
 from fundmill.operators.sieves import Sieve, key_hash, sift
-from fundmill.plans import silver
+from fundmill.plans import gold, silver
 from fundmill.plans.backfill import backfill
 from fundmill.plans.load import Load
 from fundmill.sources.raw import in_batch
 from fundmill.warehouse import merge
 from fundmill.warehouse.layout import stamps_of
 from tests.comparing import assert_same_rows, values
-from tests.deliveries import MASTERS, transaction
+from tests.deliveries import MASTERS, security, team, transaction
 
 TRADES = silver.TRANSACTION
 
@@ -79,3 +79,21 @@ def test_keys_too_many_to_broadcast_still_narrow_the_stored_rows(spark, monkeypa
     monkeypatch.setattr(merge, "MAX_BROADCAST_KEYS", 10)
     near = values(merge.near_keys(spark.range(10_000), materialize(spark.range(100), "keys"), ["id"]))
     assert near[:100] == list(range(100)) and len(near) < 400
+
+
+@pytest.mark.parametrize("broadcast_limit, most_shuffles", [(merge.MAX_BROADCAST_KEYS, 1), (0, 5)])
+def test_facts_in_bulk_get_their_parents_keys_in_few_shuffles(
+    history, raw, warehouse, in_bulk, moved, monkeypatch, broadcast_limit, most_shuffles
+):
+    monkeypatch.setattr(merge, "MAX_BROADCAST_KEYS", broadcast_limit)
+    raw.deliver("2025-04-01", security(2, of_team=2), transaction(60, of_security=2), transaction(61, of_security=2))
+    tables = [silver.TEAM, silver.SECURITY, TRADES, gold.TEAM, gold.SECURITY, gold.TRANSACTION]
+    history.run(tables, in_batch("2025-04-01"))
+    raw.deliver("2025-04-02", team(2), transaction(61, "3", of_security=2))
+    assert history.run(tables, in_batch("2025-04-02"))[gold.TRANSACTION].run.rows_inserted == 12
+
+    facts = warehouse.read(gold.TRANSACTION.name)
+    for parent in gold.TRANSACTION.parents:
+        facts = facts.join(warehouse.read(parent.name), [*parent.keys, parent.surrogate], "left_semi")
+    assert values(facts, f"count(DISTINCT {gold.TRANSACTION.surrogate})", "sum(transaction_amount_usd)") == [(42, 4010)]
+    assert sum("order_id" in columns for columns in moved("Exchange", "warehouse/gold/")) <= most_shuffles
