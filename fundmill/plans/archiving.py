@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fundmill.commands import command
 from fundmill.defaults import PERIOD_START, SWEEP_DATES
+from fundmill.files.segment import write_segment
 from fundmill.functions.sql import literal
 from fundmill.operators.sets import table_totals, union_all
 from fundmill.plans import gold, silver
@@ -14,7 +15,7 @@ from fundmill.plans.load import Load
 from fundmill.registry.lookups import retention_of_table
 from fundmill.session import in_parallel
 from fundmill.sources.raw import ingested_before, read_input
-from fundmill.warehouse.layout import archive_of
+from fundmill.warehouse.layout import archive_of, partitioned
 from fundmill.warehouse.runlog import RunLog
 from fundmill.warehouse.store import Change, Warehouse
 
@@ -27,7 +28,8 @@ SWEPT_TABLES = {silver.TRANSACTION.name: (), gold.TRANSACTION.name: (), gold.POS
 def _archive_before(change: Change, table: str, first_live_day: date) -> int:
     """Move the rows of earlier days, touching no later month. Returns how many."""
     months, is_old = change.warehouse.months(table, last_day=first_live_day), f"as_of_date < {literal(first_live_day)}"
-    moved = change.append(archive_of(table), change.warehouse.read(table, months).where(is_old))
+    old = partitioned(change.warehouse.read(table, months).where(is_old), change.partition_of(table), gather=False)
+    moved = change.append(archive_of(table), write_segment(old, change.warehouse.new_folder(archive_of(table))))
     change.rewrite(table, moved.parts, lambda rows: rows.where(f"NOT {is_old}"))
     return moved.row_count
 

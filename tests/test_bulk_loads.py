@@ -1,5 +1,7 @@
 """Loads of very many rows store what small ones do, but shuffle few rows whole. All records are made up."""
 
+from datetime import date
+
 import pytest
 
 from fundmill.files.scratch import materialize
@@ -7,11 +9,12 @@ from fundmill.operators import joins, sieves
 from fundmill.operators.conform import examine, examine_in_bulk, latest_records
 from fundmill.operators.sieves import Sieve, key_hash, sift
 from fundmill.plans import gold, silver
+from fundmill.plans.archiving import archive_old_facts
 from fundmill.plans.backfill import backfill
 from fundmill.plans.load import Load
 from fundmill.sources.raw import in_batch
 from fundmill.warehouse import merge
-from fundmill.warehouse.layout import stamps_of
+from fundmill.warehouse.layout import archive_of, stamps_of
 from tests.comparing import assert_same_rows, values
 from tests.deliveries import MASTERS, security, team, transaction
 
@@ -97,3 +100,12 @@ def test_facts_in_bulk_get_their_parents_keys_in_few_shuffles(
         facts = facts.join(warehouse.read(parent.name), [*parent.keys, parent.surrogate], "left_semi")
     assert values(facts, f"count(DISTINCT {gold.TRANSACTION.surrogate})", "sum(transaction_amount_usd)") == [(42, 4010)]
     assert sum("order_id" in columns for columns in moved("Exchange", "warehouse/gold/")) <= most_shuffles
+
+
+def test_archiving_shuffles_no_row(spark, history, raw, warehouse, moved):
+    policy = {"policy_id": 1, "is_active": True, "layer": "silver", "retention_days": 3650, "archive_after_days": 30}
+    raw.register("retention_policies", {**policy, "target_table": TRADES.name})
+    history.run([TRADES, gold.POSITION], in_batch("2025-04-01"))
+    archive_old_facts(spark, warehouse.root, date(2025, 3, 20), raw.path)
+    assert [warehouse.read(place).count() for place in (TRADES.name, archive_of(TRADES.name))] == [10, 20]
+    assert moved("Exchange", "/archive/") == []
