@@ -49,3 +49,13 @@ def test_a_write_by_part_sorts_a_large_file_in_several_tasks(spark, tmp_path):
     assert (written.row_count, written.metrics["tasks"]) == (400_000, 2)
     assert session.conf.get(SPLIT_SIZE) == "1GB"
     assert session.conf.get("spark.sql.files.openCostInBytes", None) is None
+
+
+def test_many_changed_rows_are_not_copied_on_their_way_to_gold(history, warehouse, moved):
+    history.run([TRADES, gold.TRANSACTION], in_batch("2025-04-01"))
+    history.run([TRADES], in_batch("2025-08-01"))
+    copies = len(moved(r"ColumnarToRow.*", "/referring-"))
+    run = history.run([gold.TRANSACTION])[gold.TRANSACTION].run
+    assert (run.rows_read, run.rows_inserted) == (11, 10)
+    assert values(warehouse.read(gold.TRANSACTION.name), "sum(transaction_amount_usd)") == [4000]
+    assert len(moved(r"ColumnarToRow.*", "/referring-")) == copies
