@@ -3,10 +3,12 @@
 import pytest
 
 from fundmill.files import segment
+from fundmill.files.scratch import materialize
 from fundmill.operators import joins
 from fundmill.plans import gold, silver
 from fundmill.plans.load import Load
 from fundmill.sources.raw import in_batch
+from fundmill.warehouse.merge import upsert
 from tests.comparing import values
 from tests.deliveries import MASTERS, transaction
 
@@ -59,3 +61,13 @@ def test_many_changed_rows_are_not_copied_on_their_way_to_gold(history, warehous
     assert (run.rows_read, run.rows_inserted) == (11, 10)
     assert values(warehouse.read(gold.TRANSACTION.name), "sum(transaction_amount_usd)") == [4000]
     assert len(moved(r"ColumnarToRow.*", "/referring-")) == copies
+
+
+def test_an_upsert_gathers_only_the_dated_rows_that_may_be_stored(spark, warehouse, moved, monkeypatch):
+    monkeypatch.setattr(joins, "BULK_ROWS", 5)
+    for first, amount in ((0, 1), (9, 2)):
+        rows = spark.range(first, first + 10).selectExpr("id", "DATE '2025-01-01' AS as_of_date", f"{amount} AS amount")
+        with warehouse.change() as change:
+            upsert(change, gold.POSITION.name, materialize(rows, "offered"), ["id"], update_when="true")
+    assert values(warehouse.read(gold.POSITION.name, ["2025-01"]), "count(1)", "sum(amount)") == [(19, 29)]
+    assert sum(segment.PART in columns for columns in moved("Exchange") if "_route" in columns) == 1
