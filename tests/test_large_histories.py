@@ -6,6 +6,7 @@ from fundmill.files import segment
 from fundmill.files.scratch import materialize
 from fundmill.operators import joins
 from fundmill.plans import gold, silver
+from fundmill.plans.corrections import transaction_fact_corrections
 from fundmill.plans.load import Load
 from fundmill.sources.raw import in_batch
 from fundmill.warehouse.merge import upsert
@@ -71,3 +72,10 @@ def test_an_upsert_gathers_only_the_dated_rows_that_may_be_stored(spark, warehou
             upsert(change, gold.POSITION.name, materialize(rows, "offered"), ["id"], update_when="true")
     assert values(warehouse.read(gold.POSITION.name, ["2025-01"]), "count(1)", "sum(amount)") == [(19, 29)]
     assert sum(segment.PART in columns for columns in moved("Exchange") if "_route" in columns) == 1
+
+
+def test_corrections_of_a_large_history_gather_no_new_transactions(spark, history, raw, warehouse, moved):
+    entries = transaction_fact_corrections(spark, raw.path, warehouse.root)
+    expected = [("REBOOKING", 5, 905), ("REVERSAL", -100, 905)]
+    assert values(entries, "entry_type", "transaction_amount_usd", "position_usd") == expected
+    assert not gathered(moved, TRADES.name)
