@@ -1,5 +1,7 @@
 """What loads of very many rows shuffle, copy and sort. All records are made up."""
 
+from datetime import date
+
 import pytest
 
 from fundmill.files import segment
@@ -79,3 +81,12 @@ def test_corrections_of_a_large_history_gather_no_new_transactions(spark, histor
     expected = [("REBOOKING", 5, 905), ("REVERSAL", -100, 905)]
     assert values(entries, "entry_type", "transaction_amount_usd", "position_usd") == expected
     assert not gathered(moved, TRADES.name)
+
+
+def test_new_positions_are_allocated_without_their_amounts(history, warehouse, moved):
+    for batch in ("2025-04-01", "2025-08-01"):
+        history.run(TO_POSITIONS, in_batch(batch))
+    allocated = values(warehouse.read(gold.POSITION.bridge), "sum(allocation_pct)", "max(as_of_date)")
+    assert allocated == [(13, date(2025, 7, 19))]
+    copied = [columns for columns in moved(r"ColumnarToRow.*", "/referring-") if "position_fact_key" in columns]
+    assert copied and not any(columns.intersection(silver.AMOUNTS) for columns in copied)
