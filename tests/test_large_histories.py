@@ -90,3 +90,10 @@ def test_new_positions_are_allocated_without_their_amounts(history, warehouse, m
     assert allocated == [(13, date(2025, 7, 19))]
     copied = [columns for columns in moved(r"ColumnarToRow.*", "/referring-") if "position_fact_key" in columns]
     assert copied and not any(columns.intersection(silver.AMOUNTS) for columns in copied)
+
+
+def test_many_positions_are_shuffled_once(history, warehouse, moved):
+    history.run(TO_POSITIONS)
+    assert len(moved("Exchange", "gold/position_fact/")) == 1
+    assert values(warehouse.read(gold.POSITION.name, ["2025-01"]), "transaction_amount_usd") == [905]
+    assert values(warehouse.read(gold.POSITION.name), "count(DISTINCT position_fact_key)") == [13]
