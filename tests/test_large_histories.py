@@ -11,6 +11,7 @@ from fundmill.plans import gold, silver
 from fundmill.plans.corrections import transaction_fact_corrections
 from fundmill.plans.load import Load
 from fundmill.sources.raw import in_batch
+from fundmill.warehouse.id_filters import build_filter
 from fundmill.warehouse.merge import upsert
 from tests.comparing import values
 from tests.deliveries import MASTERS, transaction
@@ -97,3 +98,8 @@ def test_many_positions_are_shuffled_once(history, warehouse, moved):
     assert len(moved("Exchange", "gold/position_fact/")) == 1
     assert values(warehouse.read(gold.POSITION.name, ["2025-01"]), "transaction_amount_usd") == [905]
     assert values(warehouse.read(gold.POSITION.name), "count(DISTINCT position_fact_key)") == [13]
+
+
+def test_an_id_filter_does_not_shuffle_what_the_hash_tells(spark, moved):
+    assert materialize(build_filter(spark.range(1000), "id", "'2025-01'", 4), "filter").row_count == 4
+    assert moved("Exchange") == [{"id_hash", "stretch"}]
