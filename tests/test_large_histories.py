@@ -6,7 +6,8 @@ import pytest
 
 from fundmill.files import segment
 from fundmill.files.scratch import materialize
-from fundmill.operators import joins
+from fundmill.operators import expectations, joins
+from fundmill.operators.expectations import Expectation, count_failures
 from fundmill.plans import gold, silver
 from fundmill.plans.corrections import transaction_fact_corrections
 from fundmill.plans.load import Load
@@ -103,3 +104,18 @@ def test_many_positions_are_shuffled_once(history, warehouse, moved):
 def test_an_id_filter_does_not_shuffle_what_the_hash_tells(spark, moved):
     assert materialize(build_filter(spark.range(1000), "id", "'2025-01'", 4), "filter").row_count == 4
     assert moved("Exchange") == [{"id_hash", "stretch"}]
+
+
+def test_composite_keys_are_searched_by_hash_and_then_compared(frame, moved):
+    rows = frame("a int, b int", [(1, None), (None, 1), (2, 2), (2, 2), (None, None), (None, None), (3, 4)])
+    rule = Expectation("UNIQUE", "UNIQUENESS", "key", "", "EXPECT_OR_FAIL")
+    # The first two keys differ, but have the same hash.
+    assert count_failures(rows.selectExpr("struct(a, b) AS key"), [rule], lambda _: None) == (7, {rule: 4})
+    assert moved("Exchange") == [{"key_hash", "count"}]
+
+
+def test_references_are_counted_by_value_without_joining_rows(frame, monkeypatch):
+    monkeypatch.delattr(expectations, "with_failure_flag")
+    rows, known = frame("id int", [(1,), (1,), (2,), (2,), (None,)]), frame("id int", [(1,), (1,), (None,)])
+    rule = Expectation("EXISTS", "REFERENTIAL", "id", "known", "EXPECT_OR_FAIL")
+    assert count_failures(rows, [rule], lambda _: known) == (5, {rule: 3})
