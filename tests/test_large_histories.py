@@ -11,6 +11,7 @@ from fundmill.operators.expectations import Expectation, count_failures
 from fundmill.plans import gold, silver
 from fundmill.plans.corrections import transaction_fact_corrections
 from fundmill.plans.load import Load
+from fundmill.plans.load_jobs import position_summary_load
 from fundmill.sources.raw import in_batch
 from fundmill.warehouse.id_filters import build_filter
 from fundmill.warehouse.merge import upsert
@@ -119,3 +120,10 @@ def test_references_are_counted_by_value_without_joining_rows(frame, monkeypatch
     rows, known = frame("id int", [(1,), (1,), (2,), (2,), (None,)]), frame("id int", [(1,), (1,), (None,)])
     rule = Expectation("EXISTS", "REFERENTIAL", "id", "known", "EXPECT_OR_FAIL")
     assert count_failures(rows, [rule], lambda _: known) == (5, {rule: 3})
+
+
+def test_the_summary_of_a_large_history_gathers_no_positions(spark, history, raw, warehouse, moved):
+    first, rebuilt = (position_summary_load(spark, raw.path, warehouse.root) for _ in range(2))
+    assert values(first, "count(1)", "sum(transaction_amount_usd)") == [(13, 3905)]
+    assert values(rebuilt) == values(first)
+    assert not gathered(moved, gold.POSITION.name)
