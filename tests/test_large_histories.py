@@ -11,7 +11,7 @@ from fundmill.operators.expectations import Expectation, count_failures
 from fundmill.plans import gold, silver
 from fundmill.plans.corrections import transaction_fact_corrections
 from fundmill.plans.load import Load
-from fundmill.plans.load_jobs import position_summary_load
+from fundmill.plans.load_jobs import gold_load_all, position_summary_load
 from fundmill.sources.raw import in_batch
 from fundmill.warehouse.id_filters import build_filter
 from fundmill.warehouse.merge import upsert
@@ -127,3 +127,10 @@ def test_the_summary_of_a_large_history_gathers_no_positions(spark, history, raw
     assert values(first, "count(1)", "sum(transaction_amount_usd)") == [(13, 3905)]
     assert values(rebuilt) == values(first)
     assert not gathered(moved, gold.POSITION.name)
+
+
+def test_a_large_gold_load_gathers_no_dated_rows(spark, history, raw, warehouse, moved):
+    written = dict(values(gold_load_all(spark, raw.path, warehouse.root), "table_name", "rows_written"))
+    dated = [gold.TRANSACTION.name, gold.POSITION.name, gold.POSITION.bridge]
+    assert [written[table] for table in dated] == [40, 13, 13]
+    assert not any(gathered(moved, table) for table in dated)
