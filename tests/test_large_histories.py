@@ -6,6 +6,7 @@ import pytest
 
 from fundmill.files import segment
 from fundmill.files.scratch import materialize
+from fundmill.marts.lineage import transaction_lineage
 from fundmill.operators import expectations, joins
 from fundmill.operators.expectations import Expectation, count_failures
 from fundmill.plans import gold, silver
@@ -134,3 +135,9 @@ def test_a_large_gold_load_gathers_no_dated_rows(spark, history, raw, warehouse,
     dated = [gold.TRANSACTION.name, gold.POSITION.name, gold.POSITION.bridge]
     assert [written[table] for table in dated] == [40, 13, 13]
     assert not any(gathered(moved, table) for table in dated)
+
+
+def test_the_lineage_of_a_large_history_gathers_no_transactions(spark, history, raw, warehouse, moved):
+    traced = transaction_lineage(spark, raw.path, warehouse.root)
+    assert values(traced, "count(_batch_id)", "sum(delivery_count)") == [(40, 41)]
+    assert not gathered(moved, TRADES.name)
