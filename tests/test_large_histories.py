@@ -12,7 +12,7 @@ from fundmill.operators.expectations import Expectation, count_failures
 from fundmill.plans import gold, silver
 from fundmill.plans.corrections import transaction_fact_corrections
 from fundmill.plans.load import Load
-from fundmill.plans.load_jobs import gold_load_all, position_summary_load
+from fundmill.plans.load_jobs import gold_load_all, position_summary_load, silver_load_all
 from fundmill.sources.raw import in_batch
 from fundmill.warehouse.id_filters import build_filter
 from fundmill.warehouse.merge import upsert
@@ -141,3 +141,9 @@ def test_the_lineage_of_a_large_history_gathers_no_transactions(spark, history,
     traced = transaction_lineage(spark, raw.path, warehouse.root)
     assert values(traced, "count(_batch_id)", "sum(delivery_count)") == [(40, 41)]
     assert not gathered(moved, TRADES.name)
+
+
+def test_a_large_silver_load_gathers_no_transactions(spark, history, raw, warehouse, moved):
+    report = silver_load_all(spark, raw.path, warehouse.root).where(f"table_name = '{TRADES.name}'")
+    assert values(report, "rows_raw", "rows_read", "rows_loaded") == [(41, 40, 40)]
+    assert not gathered(moved, TRADES.name)
