@@ -13,6 +13,7 @@ from fundmill.plans import gold, silver
 from fundmill.plans.corrections import transaction_fact_corrections
 from fundmill.plans.load import Load
 from fundmill.plans.load_jobs import gold_load_all, position_summary_load, silver_load_all
+from fundmill.plans.watermark import silver_incremental_load
 from fundmill.sources.raw import in_batch
 from fundmill.warehouse.id_filters import build_filter
 from fundmill.warehouse.merge import upsert
@@ -147,3 +148,9 @@ def test_a_large_silver_load_gathers_no_transactions(spark, history, raw, wareho
     report = silver_load_all(spark, raw.path, warehouse.root).where(f"table_name = '{TRADES.name}'")
     assert values(report, "rows_raw", "rows_read", "rows_loaded") == [(41, 40, 40)]
     assert not gathered(moved, TRADES.name)
+
+
+def test_a_large_backlog_above_the_high_water_mark_is_not_gathered(spark, history, raw, warehouse, moved):
+    report = silver_incremental_load(spark, raw.path, warehouse.root).where(f"table_name = '{TRADES.name}'")
+    assert values(report, "rows_read", "rows_inserted") == [(40, 40)]
+    assert not gathered(moved, TRADES.name)
