@@ -4,11 +4,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundmill.commands import command
+from fundmill.files.scratch import materialize
 from fundmill.functions.sql import aliased
+from fundmill.operators.joins import is_bulk
+from fundmill.operators.sieves import Sieve, key_hash, sift
 from fundmill.plans import gold
 from fundmill.plans.load import Load
 from fundmill.plans.silver import TRANSACTION
 
+_ID, _RAW_ID = gold.TRANSACTION.keys[0], TRANSACTION.keys[TRANSACTION.key]
+_FACT = (_ID, "bigint(source_system_key) AS source_system_key", "source_system_transaction_type")
+_RECORD = {
+    **TRANSACTION.source_ids,
+    "_bronze_record_id": "_record_id",
+    "_source_modified_at": "_ingested_at",
+    "_batch_id": "_batch_id",
+    "_source_file": "_source_file",
+}
+
 
 @command
 def transaction_lineage(spark: SparkSession, raw_dir: str, warehouse_dir: str | None = None) -> DataFrame:
@@ -20,27 +33,37 @@ def transaction_lineage(spark: SparkSession, raw_dir: str, warehouse_dir: str |
     load = Load.between(spark, raw_dir, warehouse_dir)
     if not load.warehouse.has(gold.TRANSACTION.name):
         load.run([gold.TRANSACTION])
-    (key,), raw = gold.TRANSACTION.keys, load.raw.read(TRANSACTION.source)
-    records = raw.selectExpr(
-        *aliased(TRANSACTION.source_ids),
-        "_record_id AS _bronze_record_id",
-        "_ingested_at AS _source_modified_at",
-        "_batch_id",
-        "_source_file",
-    )
-    deliveries = raw.groupBy(F.expr(TRANSACTION.keys[TRANSACTION.key]).alias(key)).agg(
-        F.expr("count(1) AS delivery_count"), F.expr("min(_ingested_at) AS first_ingested_at")
+    facts = load.warehouse.read_with_archive(gold.TRANSACTION.name)
+    records = load.raw.read(TRANSACTION.source).selectExpr(*aliased({_ID: _RAW_ID, **_RECORD}))
+    fact_count = sum(map(load.warehouse.size, load.warehouse.places(gold.TRANSACTION.name)))
+    return _traced_in_bulk(facts, records) if is_bulk(fact_count) else _traced(facts, records)
+
+
+def _traced(facts: DataFrame, records: DataFrame) -> DataFrame:
+    deliveries = records.groupBy(_ID).agg(
+        F.expr("count(1) AS delivery_count"), F.expr("min(_source_modified_at) AS first_ingested_at")
     )
     return (
-        load.warehouse.read_with_archive(gold.TRANSACTION.name)
-        .join(deliveries, key, "left")
-        .join(records, "_bronze_record_id", "left")
-        .selectExpr(
-            key,
-            "bigint(source_system_key) AS source_system_key",
-            "source_system_transaction_type",
-            *records.columns,
-            "delivery_count",
-            "first_ingested_at",
-        )
+        facts.join(deliveries, _ID, "left")
+        .join(records.drop(_ID), "_bronze_record_id", "left")
+        .selectExpr(*_FACT, *_RECORD, "delivery_count", "first_ingested_at")
     )
+
+
+def _traced_in_bulk(facts: DataFrame, records: DataFrame) -> DataFrame:
+    """Like :func:`_traced`, but only facts whose id may have several records are shuffled twice.
+
+    For any other, one join by id finds its only delivery. That is its own record, unless this was purged.
+    """
+    counts = records.selectExpr(f"{key_hash([_ID])} AS key_hash").groupBy("key_hash").count()
+    repeated = Sieve([_ID], materialize(counts.where("count > 1").drop("count"), "repeated-ids"))
+    (doubtful, plain), (repeats, singles) = sift(facts, repeated), sift(records, repeated)
+    paired = plain.alias("fact").join(singles.hint("merge").alias("delivery"), _ID, "left")
+    is_own = "fact._bronze_record_id = delivery._bronze_record_id"
+    record = {column: f"if({is_own}, delivery.{column}, NULL)" for column in _RECORD}
+    return paired.selectExpr(
+        *_FACT,
+        *aliased(record | {"_bronze_record_id": "fact._bronze_record_id"}),
+        f"if(delivery.{_ID} IS NULL, NULL, 1L) AS delivery_count",
+        "delivery._source_modified_at AS first_ingested_at",
+    ).unionByName(_traced(doubtful, repeats))

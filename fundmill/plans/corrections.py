@@ -15,11 +15,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fundmill.commands import command
 from fundmill.defaults import PERIOD_START
-from fundmill.files.scratch import materialize
+from fundmill.files.scratch import in_place, materialize
 from fundmill.files.segment import Segment
 from fundmill.functions.hashing import row_hash
 from fundmill.functions.sql import aliased, literal
-from fundmill.operators.joins import skew_join
+from fundmill.operators.joins import is_bulk, shuffled_if_bulk, skew_join
 from fundmill.plans import gold, silver
 from fundmill.plans.daily_jobs import JOB_CODES
 from fundmill.plans.gold_load import parent_references, resolve_parents
@@ -47,11 +47,18 @@ def _outdated(change: Change, run: Run) -> tuple[Segment, DataFrame]:
     offered = take_unread(change, CORRECTIONS, _FACTS.source.name).selectExpr(*aliased(_BOOKED))
     if warehouse.size(_WAITING):
         offered = offered.unionByName(warehouse.read(_WAITING).join(offered.select(keys), keys, "left_anti"))
-    digests = materialize(offered.selectExpr(*keys, f"{_CONTENT} AS current"), "digests")
+    digests = offered.selectExpr(*keys, f"{_CONTENT} AS current")
+    stored_rows = warehouse.size(_FACTS.source.name)
+    if is_bulk(stored_rows) and (row_count := digests.count()) > stored_rows // 2:
+        # Narrowing the facts to most of the history would drop too few of them to pay for a copy of its ids.
+        digests, facts = in_place(digests, row_count), warehouse.read_with_archive(_FACTS.name)
+    else:
+        digests = materialize(digests, "digests")
+        facts = stored_near(warehouse, _FACTS.name, digests, keys)
     run.rows_read = digests.row_count
 
-    facts = stored_near(warehouse, _FACTS.name, digests, keys)
-    compared = facts.selectExpr(*keys, f"{_CONTENT} AS booked").join(digests.read(), keys)
+    current = shuffled_if_bulk(digests.read(), digests.row_count)
+    compared = facts.selectExpr(*keys, f"{_CONTENT} AS booked").join(current, keys)
     ids = materialize(compared.where("booked <> current").select(keys), "outdated")
     corrected = near_keys(offered, ids, keys).join(ids.read(), keys, "left_semi")
     return write_referring(warehouse, corrected, parent_references(_FACTS)), near_keys(facts, ids, keys)
@@ -111,7 +118,8 @@ def transaction_fact_corrections(
     for raw_rows in (ingested_before(period_start), ingested_since(period_start)):
         load.run([silver.TRANSACTION, gold.TRANSACTION, gold.POSITION], raw_rows)
     entries, grain = correct_facts(spark, load.warehouse.root), gold.POSITION_GRAIN
-    positions = load.warehouse.read_with_archive(gold.POSITION.name)
+    posted = in_place(entries, entries.count())
+    positions = near_keys(load.warehouse.read_with_archive(gold.POSITION.name), posted, grain)
     positions = positions.selectExpr(*grain, "position_fact_key", "transaction_amount_usd AS position_usd")
     return skew_join(entries, positions, grain, "left").selectExpr(
         *(*_FACTS.keys, "entry_type", *grain, "transaction_status", "transaction_amount_usd"),

@@ -154,3 +154,63 @@ def test_a_large_backlog_above_the_high_water_mark_is_not_gathered(spark, histor
     report = silver_incremental_load(spark, raw.path, warehouse.root).where(f"table_name = '{TRADES.name}'")
     assert values(report, "rows_read", "rows_inserted") == [(40, 40)]
     assert not gathered(moved, TRADES.name)
+
+
+def test_a_write_by_part_generates_only_methods_that_the_jvm_compiles(spark, tmp_path, monkeypatch):
+    rows, setting, limits = spark.range(3).selectExpr("id", "'a' AS _part"), "spark.sql.codegen.hugeMethodLimit", []
+    write = type(rows.write).parquet
+
+    def recording(writer, path):
+        limits.append(spark.conf.get(setting))
+        write(writer, path)
+
+    monkeypatch.setattr(type(rows.write), "parquet", recording)
+    assert segment.write_segment(rows, str(tmp_path / "parts")).row_count == 3
+    assert limits == ["8000"] and spark.conf.get(setting, None) is None
+
+
+def test_a_whole_history_is_compared_with_its_facts_without_a_copy(spark, history, raw, warehouse, moved):
+    entries = materialize(transaction_fact_corrections(spark, raw.path, warehouse.root), "entries").read()
+    assert values(entries, "entry_type", "position_usd") == [("REBOOKING", 905), ("REVERSAL", 905)]
+    assert not moved(r"ColumnarToRow.*", "/digests-")
+    assert {"_wanted"} in moved("BroadcastExchange", "/entries-")
+
+
+def test_allocations_to_many_securities_are_shuffled_once(spark, history, raw, warehouse, moved, monkeypatch):
+    monkeypatch.setattr("fundmill.warehouse.merge.MAX_BROADCAST_KEYS", 0)
+    positions = position_summary_load(spark, raw.path, warehouse.root)
+    assert values(positions, "sum(allocation_pct)", "sum(transaction_amount_usd)") == [(13, 3905)]
+    assert warehouse.read(gold.POSITION.bridge, ["2025-07"]).count() == 10
+    assert not gathered(moved, gold.POSITION.bridge)
+    assert not moved("BroadcastExchange", "gold/position_team_bridge/")
+
+
+def test_many_facts_are_shuffled_once_if_their_dimensions_are_large(spark, history, raw, warehouse, moved, monkeypatch):
+    monkeypatch.setattr("fundmill.warehouse.merge.MAX_BROADCAST_KEYS", 0)
+    gold_load_all(spark, raw.path, warehouse.root)
+    assert sum("order_id" in columns for columns in moved("Exchange", "warehouse/gold/")) == 1
+    january = warehouse.read(gold.TRANSACTION.name, ["2025-01"])
+    assert values(january, "count(security_key)", "sum(transaction_amount_usd)") == [(10, 905)]
+    assert values(warehouse.read(gold.TRANSACTION.name), f"count(DISTINCT {gold.TRANSACTION.surrogate})") == [40]
+
+
+def test_many_facts_are_traced_like_few_even_if_records_were_purged(spark, history, raw, tmp_path, moved, monkeypatch):
+    history.run([TRADES, gold.TRANSACTION], in_batch("2025-04-01"))
+    raw.deliver("2025-09-01", transaction(1, "6"), transaction(2, "7"), transaction("2 ", "8"))
+    purged = "_batch_id = '2025-04-01' AND transaction_id IN ('T0', 'T2', 'T3')"
+    kept = history.raw.read(TRADES.source).where(f"NOT ({purged})")
+    kept.write.parquet(str(tmp_path / "kept" / f"{TRADES.source.name}.parquet"))
+    folders = str(tmp_path / "kept"), history.warehouse.root
+
+    traced = materialize(transaction_lineage(spark, *folders), "traced").read()
+    first_five = traced.where("source_system_transaction_id RLIKE '^T[0-4]$'")
+    assert values(first_five, "source_system_transaction_id", "_batch_id", "delivery_count") == [
+        ("T0", None, 1),
+        ("T1", "2025-04-01", 2),
+        ("T2", None, 2),
+        ("T3", None, None),
+        ("T4", "2025-04-01", 1),
+    ]
+    assert any({"source_system_transaction_id", "_source_file"} <= sent for sent in moved("Exchange", "/traced-"))
+    monkeypatch.setattr(joins, "BULK_ROWS", 1000)
+    assert values(traced) == values(transaction_lineage(spark, *folders))
