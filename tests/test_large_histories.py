@@ -214,3 +214,15 @@ def test_many_facts_are_traced_like_few_even_if_records_were_purged(spark, histo
     assert any({"source_system_transaction_id", "_source_file"} <= sent for sent in moved("Exchange", "/traced-"))
     monkeypatch.setattr(joins, "BULK_ROWS", 1000)
     assert values(traced) == values(transaction_lineage(spark, *folders))
+
+
+def test_many_new_transactions_join_a_filled_table_without_a_second_copy(history, raw, warehouse):
+    history.run([TRADES], in_batch("2025-04-01"))
+    raw.deliver("2025-09-01", transaction(1, as_of_date="2025-02-01"), transaction(40, of_security=9))
+    loaded = history.run([TRADES], "_batch_id > '2025-04-01'")[TRADES]
+    run = loaded.run
+    assert (run.rows_read, run.rows_inserted, run.rows_updated, run.rows_rejected) == (13, 10, 1, 1)
+    assert values(loaded.actions, "action") == ["INSERT"] * 10 + ["UNCHANGED", "UPDATE"]
+    assert values(warehouse.read(TRADES.name), "count(1)", "sum(transaction_amount_usd)") == [(40, 3905)]
+    ever_written = warehouse.read_folders(TRADES.name, [warehouse.folder_of(TRADES.name)])
+    assert ever_written.where("as_of_date >= DATE '2025-07-01'").count() == 10
