@@ -226,3 +226,16 @@ def test_many_new_transactions_join_a_filled_table_without_a_second_copy(history
     assert values(warehouse.read(TRADES.name), "count(1)", "sum(transaction_amount_usd)") == [(40, 3905)]
     ever_written = warehouse.read_folders(TRADES.name, [warehouse.folder_of(TRADES.name)])
     assert ever_written.where("as_of_date >= DATE '2025-07-01'").count() == 10
+
+
+def test_rebuilt_positions_are_shuffled_once_and_reported_without_a_broadcast(spark, history, raw, warehouse, moved):
+    history.run(TO_POSITIONS)
+    earlier = len(moved("Exchange", "gold/position_fact/"))
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    position_summary_load(session, raw.path, warehouse.root)
+    # One shuffle sums the facts, and one brings the stored keys.
+    assert len(moved("Exchange", "gold/position_fact/")) - earlier == 2
+    report = materialize(position_summary_load(spark, raw.path, warehouse.root, changes_only=True), "report")
+    assert values(report.read(), "count(1)", "sum(transaction_amount_usd)") == [(13, 3905)]
+    assert not moved("BroadcastExchange", "/report-")
