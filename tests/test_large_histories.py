@@ -18,7 +18,7 @@ from fundmill.sources.raw import in_batch
 from fundmill.warehouse.id_filters import build_filter
 from fundmill.warehouse.merge import upsert
 from tests.comparing import values
-from tests.deliveries import MASTERS, transaction
+from tests.deliveries import MASTERS, portfolio, transaction
 
 TRADES = silver.TRANSACTION
 TO_POSITIONS = [TRADES, gold.TRANSACTION, gold.POSITION]
@@ -239,3 +239,14 @@ def test_rebuilt_positions_are_shuffled_once_and_reported_without_a_broadcast(sp
     report = materialize(position_summary_load(spark, raw.path, warehouse.root, changes_only=True), "report")
     assert values(report.read(), "count(1)", "sum(transaction_amount_usd)") == [(13, 3905)]
     assert not moved("BroadcastExchange", "/report-")
+
+
+def test_a_large_dimension_takes_its_buckets_from_silver_without_a_shuffle(history, raw, warehouse, moved):
+    raw.deliver("2025-09-01", *(portfolio(number, 1) for number in range(1, 1101)))
+    history.run([gold.PORTFOLIO])
+    dimension = gold.PORTFOLIO.name
+    assert not moved("Exchange", "gold/portfolio_dimension/")
+    counts = "count(DISTINCT portfolio_key)", "count(portfolio_group_key)"
+    assert values(warehouse.read(dimension), *counts) == [(1100, 1100)]
+    for bucket in ("0-of-2", "1-of-2"):
+        assert set(values(warehouse.read(dimension, [bucket]), warehouse.layout(dimension).partition)) == {bucket}
