@@ -18,7 +18,7 @@ from fundmill.sources.raw import in_batch
 from fundmill.warehouse.id_filters import build_filter
 from fundmill.warehouse.merge import upsert
 from tests.comparing import values
-from tests.deliveries import MASTERS, portfolio, transaction
+from tests.deliveries import MASTERS, portfolio, security, transaction
 
 TRADES = silver.TRANSACTION
 TO_POSITIONS = [TRADES, gold.TRANSACTION, gold.POSITION]
@@ -250,3 +250,12 @@ def test_a_large_dimension_takes_its_buckets_from_silver_without_a_shuffle(histo
     assert values(warehouse.read(dimension), *counts) == [(1100, 1100)]
     for bucket in ("0-of-2", "1-of-2"):
         assert set(values(warehouse.read(dimension, [bucket]), warehouse.layout(dimension).partition)) == {bucket}
+
+
+def test_facts_meet_their_only_large_dimension_in_one_join(spark, history, raw, warehouse, moved, monkeypatch):
+    monkeypatch.setattr("fundmill.warehouse.merge.MAX_BROADCAST_KEYS", 3)
+    raw.deliver("2025-09-01", *map(security, range(2, 5)), security(5, of_asset=9), transaction(40, of_security=5))
+    traced = transaction_lineage(spark, raw.path, warehouse.root)
+    assert values(traced, "count(_batch_id)", "sum(delivery_count)") == [(40, 41)]
+    assert values(warehouse.read(f"waiting.{gold.TRANSACTION.name}"), *gold.TRANSACTION.keys) == ["T40"]
+    assert len(moved("Exchange", "warehouse/gold/position_transactions_fact/")) == 2
