@@ -7,7 +7,7 @@ import pytest
 from fundmill.files import segment
 from fundmill.files.scratch import materialize
 from fundmill.marts.lineage import transaction_lineage
-from fundmill.operators import expectations, joins
+from fundmill.operators import conform, expectations, joins
 from fundmill.operators.expectations import Expectation, count_failures
 from fundmill.plans import gold, silver
 from fundmill.plans.corrections import transaction_fact_corrections
@@ -35,6 +35,19 @@ def history(spark, raw, warehouse, monkeypatch) -> Load:
     return Load.between(spark, raw.path, warehouse.root)
 
 
+@pytest.fixture
+def ranked(monkeypatch) -> list[str]:
+    """The ids of the raw transactions that were shuffled whole to find the latest of their key."""
+    ids, latest = [], conform.latest_records
+
+    def recording(table, records, *within):
+        ids.extend(values(records, "transaction_id") if table is TRADES else ())
+        return latest(table, records, *within)
+
+    monkeypatch.setattr(conform, "latest_records", recording)
+    return ids
+
+
 def gathered(moved, table: str) -> list[set[str]]:
     """The shuffles by partition on the way into a table, but for those of rows that an upsert had to compare."""
     sent = moved("Exchange", f"warehouse/{table.replace('.', '/')}/")
@@ -259,3 +272,10 @@ def test_facts_meet_their_only_large_dimension_in_one_join(spark, history, raw,
     assert values(traced, "count(_batch_id)", "sum(delivery_count)") == [(40, 41)]
     assert values(warehouse.read(f"waiting.{gold.TRANSACTION.name}"), *gold.TRANSACTION.keys) == ["T40"]
     assert len(moved("Exchange", "warehouse/gold/position_transactions_fact/")) == 2
+
+
+def test_many_rows_of_few_unknown_parents_are_rejected_without_a_shuffle(spark, history, raw, warehouse, ranked):
+    raw.deliver("2025-09-01", *(transaction(number, of_security=9) for number in range(39, 60)))
+    report = silver_load_all(spark, raw.path, warehouse.root).where(f"table_name = '{TRADES.name}'")
+    assert values(report, "rows_read", "rows_loaded", "rows_rejected") == [(60, 39, 21)]
+    assert ranked == ["T0", "T0", "T39", "T39"]
