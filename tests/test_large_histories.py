@@ -279,3 +279,15 @@ def test_many_rows_of_few_unknown_parents_are_rejected_without_a_shuffle(spark,
     report = silver_load_all(spark, raw.path, warehouse.root).where(f"table_name = '{TRADES.name}'")
     assert values(report, "rows_read", "rows_loaded", "rows_rejected") == [(60, 39, 21)]
     assert ranked == ["T0", "T0", "T39", "T39"]
+
+
+def test_a_backlog_waits_for_its_late_security_without_a_shuffle(spark, history, raw, warehouse, ranked):
+    def load():
+        report = silver_incremental_load(spark, raw.path, warehouse.root).where(f"table_name = '{TRADES.name}'")
+        return values(report, "rows_inserted", "rows_rejected")
+
+    raw.deliver("2025-09-01", *(transaction(number, of_security=9) for number in range(40, 60)))
+    assert load() == [(40, 20)]
+    raw.deliver("2025-09-02", security(9))
+    assert load()[0][0] == 20
+    assert ranked == ["T0", "T0"]
