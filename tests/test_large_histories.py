@@ -1,5 +1,6 @@
 """What loads of very many rows shuffle, copy and sort. All records are made up."""
 
+import time
 from datetime import date
 
 import pytest
@@ -23,6 +24,7 @@ from tests.deliveries import MASTERS, portfolio, security, transaction
 TRADES = silver.TRANSACTION
 TO_POSITIONS = [TRADES, gold.TRANSACTION, gold.POSITION]
 SPLIT_SIZE = "spark.sql.files.maxPartitionBytes"
+OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
 
 
 @pytest.fixture
@@ -291,3 +293,34 @@ def test_a_backlog_waits_for_its_late_security_without_a_shuffle(spark, history,
     raw.deliver("2025-09-02", security(9))
     assert load()[0][0] == 20
     assert ranked == ["T0", "T0"]
+
+
+@pytest.mark.parametrize("folder", [segment.PART, "_route"])
+def test_rows_reach_their_folders_without_waiting_for_a_sort(spark, tmp_path, folder):
+    session = spark.newSession()
+    session.conf.unset(OPEN_FILES)
+
+    def hold_back_the_end(batches):
+        yield from batches
+        deadline = time.monotonic() + 30
+        while len(list(tmp_path.rglob("*.parquet"))) < 36:
+            assert time.monotonic() < deadline, "the task writes nothing until it has read all its rows"
+            time.sleep(0.1)
+
+    rows = session.range(0, 72_000, 1, 1).selectExpr("id", f"concat('m', id % 36) AS {folder}")
+    written = segment.write_segment(rows.mapInArrow(hold_back_the_end, rows.schema), str(tmp_path / "parts"))
+    assert values(written.read(), "count(1)", "count(DISTINCT id)") == [(72_000, 72_000)]
+    assert len(list(tmp_path.rglob("*.parquet"))) == 36
+    assert session.conf.get(OPEN_FILES, None) is None
+
+
+def test_a_backlog_of_more_months_than_open_files_is_stored_whole(spark, raw, warehouse, monkeypatch):
+    monkeypatch.setattr(joins, "BULK_ROWS", 5)
+    session, months = spark.newSession(), [f"{2019 + n // 12}-{1 + n % 12:02}" for n in range(72)]
+    session.conf.unset(OPEN_FILES)
+    raw.deliver("2025-04-01", *MASTERS, *(transaction(n, as_of_date=f"{months[n % 72]}-01") for n in range(144)))
+    report = silver_incremental_load(session, raw.path, warehouse.root).where(f"table_name = '{TRADES.name}'")
+    assert values(report, "rows_read", "rows_inserted") == [(144, 144)]
+    assert warehouse.months(TRADES.name) == set(months)
+    for month in (months[0], months[-1]):
+        assert values(warehouse.read(TRADES.name, [month]), "string(as_of_date)") == [f"{month}-01"] * 2
